@@ -1,0 +1,32 @@
+"""Keeping a duration model current while labeled trips arrive."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+from tripclock.operators.moments import Cells
+from tripclock.operators.ridge import PENALTY, fit_cells, training_cells
+from tripclock.sources.store import Store
+from tripclock.streaming.plumbing import for_each_batch
+
+
+def refresh_model(
+    trips: DataFrame, store: Store, model_name: str, penalty: float = PENALTY, interval: str | None = None
+) -> StreamingQuery:
+    """Replace a saved model after each batch of prepared trips by the fit on all trips so far.
+
+    The moments of each month and hour are saved with the model, and a batch only adds its own to
+    them. No trip is read twice, and a later batch may bring a new largest month or hour.
+    """
+
+    def refit(batch: DataFrame, label: str) -> None:
+        if store.has(model_name, label):
+            return
+        cells = training_cells(batch)
+        earlier = store.document(model_name).get("cells") if store.has(model_name) else None
+        if earlier:
+            cells = Cells.from_document(earlier).merged_with(cells)
+        store.save_document(model_name, {**fit_cells(cells, penalty).to_document(), "cells": cells.to_document()}, label)
+
+    return for_each_batch(trips, "append", refit, store, model_name, interval)
