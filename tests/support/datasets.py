@@ -198,11 +198,12 @@ def awkward_rows() -> dict[str, Rows]:
         meter_trip(held_out[39], datetime(2016, 6, 24, 23, 0), 5000),
     ]
     copies = [{**ordinary[0], "trip_id": 3000 + place} for place in range(600)]
-    meter = ordinary + odd + copies
+    resent = [{**trip, "trip_id": 4000 + place} for place, trip in enumerate(ordinary[-3:] * 2)]
+    meter = ordinary + odd + copies + resent
 
     # The contest ends in May and has no trip after 23:00, which leaves some meter trips out of range.
     own = [random_trip(draw, 0, days=150) for _ in range(400)]
-    contest = [as_contest(trip, place) for place, trip in enumerate(own + ordinary[:150] + odd + copies[:300])]
+    contest = [as_contest(trip, place) for place, trip in enumerate(own + ordinary[:140] + ordinary[-10:] + odd + copies[:300])]
     for trip in contest:
         pickup = trip["pickup_datetime"]
         if pickup and (pickup.month > 5 or pickup.hour == 23):

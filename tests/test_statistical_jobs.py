@@ -52,8 +52,8 @@ def test_paired_model_tests(spark, data):
 
 def test_compare_exports(spark, data, store):
     for name, scores in inputs.model_scores(spark, data.folder).items():
-        exports.write_predictions(scores, store.path(name))
-    found = comparison.compare_exports(store, store.path("meter"), store.path("contest"))
+        exports.write_predictions(scores, store.path(f"{name}_predictions"))
+    found = comparison.compare_exports(spark, store.root, store.root)
 
     meter, contest = data.frame("meter_model_scores"), data.frame("contest_model_scores")
     assert_rows(found, [(name, *welch(meter[name], contest[name])) for name in ("prediction", "trip_duration")], TOLERANCE)

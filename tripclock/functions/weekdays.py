@@ -12,11 +12,15 @@ WEEKDAYS = ("Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "S
 SHORT_NAMES = {number: name[:3] for number, name in enumerate(WEEKDAYS, start=1)}
 
 
+def weekday_name_sql(time: str) -> str:
+    """SQL for :func:`weekday_name`."""
+    # About twice as fast as dayname, which consults a locale for every row.
+    return f"elt(dayofweek({quoted(time)}), {', '.join(map(literal, SHORT_NAMES.values()))})"
+
+
 def weekday_name(time: str) -> Column:
     """The short name of a time's weekday, ``Mon`` to ``Sun``."""
-    # About twice as fast as dayname, which consults a locale for every row.
-    names = ", ".join(map(literal, SHORT_NAMES.values()))
-    return F.expr(f"elt(dayofweek({quoted(time)}), {names})")
+    return F.expr(weekday_name_sql(time))
 
 
 def weekday_number_sql(name: str) -> str:

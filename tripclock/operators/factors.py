@@ -15,6 +15,8 @@ LEVEL_LIMIT = 10_000
 
 OTHER = "(Other)"
 
+_MASK_BITS = 64
+
 
 def level_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count the levels of all ``columns`` in one pass.
@@ -73,6 +75,19 @@ def level_code(column: str, levels: Sequence[Scalar], first_code: int = 1) -> Co
     return F.expr(f"{position} + {first_code - 1}")
 
 
+def count_distinct(column: str, known: DataFrame) -> Column:
+    """The aggregate ``count(DISTINCT column)``, given a table that has a row for each of its values.
+
+    Spark shuffles twice for a distinct count. Up to 64 values fit in the bits of one number
+    instead, which is aggregated like any other.
+    """
+    levels = [row[0] for row in known.select(column).dropna().head(_MASK_BITS + 1)]
+    if len(levels) > _MASK_BITS:
+        return F.count_distinct(column)
+    bit = f"shiftleft(1L, int(array_position({array_literal(levels)}, {quoted(column)})) - 1)"
+    return F.expr(f"bigint(coalesce(bit_count(bit_or({bit})), 0))")
+
+
 def level_table(spark: SparkSession, levels: Mapping[str, Sequence[Scalar]]) -> DataFrame:
     """The levels as text, with the codes from 1 that :func:`level_code` gives them."""
     codes = [

@@ -17,9 +17,6 @@ from tripclock.sources.store import materialize
 # A lookup of up to this many rows, a few megabytes, is broadcast.
 BROADCAST_ROW_LIMIT = 100_000
 
-# Over how many tasks the rows of one key can spread in a salted join.
-SALTS = 1024
-
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: str) -> DataFrame:
     """A few rows as a table that needs no Python worker. NaN and infinities become null."""
@@ -75,17 +72,3 @@ class Lookup:
         matches = " AND ".join(f"{quoted(own)} <=> {quoted(other)}" for own, other in renamed.items())
         joined = rows.join(F.broadcast(side) if self.is_small else side, F.expr(matches), how)
         return joined.drop(*renamed.values())
-
-
-def salted_left_join(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], row_id: str
-) -> DataFrame:
-    """Left-join ``rows`` to a large ``table`` with unique keys, spreading each key over tasks.
-
-    Adaptive execution can't split a hot key when the other side comes straight from an aggregate.
-    So each row draws a salt from its id, and a row of ``table`` is copied only for the salts that
-    its key drew: once for an ordinary key, and up to ``SALTS`` times for a hot one.
-    """
-    salted = rows.selectExpr("*", f"pmod(xxhash64({quoted(row_id)}), {SALTS}) AS _salt")
-    copies = salted.select(*on, "_salt").distinct().join(table, list(on))
-    return salted.join(copies, [*on, "_salt"], "left").drop("_salt")

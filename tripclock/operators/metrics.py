@@ -1,4 +1,4 @@
-"""Error metrics of predictions."""
+"""Error metrics of predictions, over the rows that have a label and a finite prediction."""
 
 from __future__ import annotations
 
@@ -8,59 +8,62 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripclock.functions.numbers import finite_sql
-from tripclock.functions.sqltext import literal, quoted
-from tripclock.operators.lookups import fill_groups, local_table
+from tripclock.functions.sqltext import quoted
 from tripclock.operators.ridge import DurationModel
+from tripclock.operators.summaries import figures_by_column
 from tripclock.sources.layouts import DURATION, PREDICTION
 
 METRICS = ("n", "mse", "rmse", "r2", "mae", "explained_variance")
 
 
-def usable_scores(scored: DataFrame, *, label: str = DURATION, prediction: str = PREDICTION) -> DataFrame:
-    """The rows that have both a label and a finite prediction."""
-    return scored.where(finite_sql(label, prediction))
+def _figures(label: str, prediction: str, names: Sequence[str]) -> dict[str, str]:
+    """SQL for the aggregates ``names``."""
+    # Unusable rows become nulls. A filter would make Spark compute each prediction twice.
+    y, p = (f"if({finite_sql(label, prediction)}, double({quoted(name)}), NULL)" for name in (label, prediction))
+    mse = f"avg(({y} - {p}) * ({y} - {p}))"
+    figures = {
+        "n": f"count({y})",
+        "mse": mse,
+        "rmse": f"sqrt({mse})",
+        "r2": f"if(min({y}) < max({y}), 1 - try_divide({mse}, var_pop({y})), NULL)",
+        "mae": f"avg(abs({y} - {p}))",
+        "explained_variance": f"var_pop({p}) + pow(avg({p}) - avg({y}), 2)",
+        "mean_duration": f"avg({y})",
+        "mean_prediction": f"avg({p})",
+    }
+    return {name: figures[name] for name in names}
 
 
 def error_metrics(
     scored: DataFrame,
     by: Sequence[str] = (),
+    metrics: Sequence[str] = METRICS,
     *,
     label: str = DURATION,
     prediction: str = PREDICTION,
 ) -> DataFrame:
-    """For each group with usable rows, the ``METRICS`` and the two columns' means.
+    """The ``metrics`` of each group, in a batch or a stream. They are null where ``n`` is 0.
 
-    ``r2`` is null if the labels are all equal. ``explained_variance`` is the mean squared distance
-    of the predictions from the mean label, in squared units. These two change if label and
-    prediction are swapped, which is why both must be passed by name. Works on streams too.
+    Besides the ``METRICS`` there are ``mean_duration`` and ``mean_prediction``. ``r2`` is null if
+    the labels are all equal. ``explained_variance`` is the mean squared distance of the predictions
+    from the mean label, in squared units. These two change if label and prediction are swapped,
+    which is why both must be passed by name.
     """
-    y, p = f"double({quoted(label)})", quoted(prediction)
-    mse = f"avg(({y} - {p}) * ({y} - {p}))"
-    figures = (
-        "count(*) AS n",
-        f"{mse} AS mse",
-        f"sqrt({mse}) AS rmse",
-        f"if(min({y}) < max({y}), 1 - try_divide({mse}, var_pop({y})), NULL) AS r2",
-        f"avg(abs({y} - {p})) AS mae",
-        f"var_pop({p}) + pow(avg({p}) - avg({y}), 2) AS explained_variance",
-        f"avg({y}) AS mean_duration",
-        f"avg({p}) AS mean_prediction",
-    )
-    usable = usable_scores(scored, label=label, prediction=prediction)
-    return usable.groupBy(*by).agg(*map(F.expr, figures))
-
+    figures = _figures(label, prediction, metrics)
+    return scored.groupBy(*by).agg(*(F.expr(f"{sql} AS {name}") for name, sql in figures.items()))
 
-def score_models(trips: DataFrame, models: Mapping[str, DurationModel]) -> DataFrame:
-    """Score prepared trips with all ``models`` in one pass, adding ``model`` and ``prediction``."""
-    scores = ", ".join(
-        f"struct({literal(name)} AS model, {model.prediction_sql()} AS {PREDICTION})"
-        for name, model in models.items()
-    )
-    return trips.selectExpr("*", f"inline(array({scores}))")
 
+def compare_models(
+    trips: DataFrame, models: Mapping[str, DurationModel], metrics: Sequence[str] = METRICS
+) -> DataFrame:
+    """Score prepared trips with all ``models`` in one pass.
 
-def compare_models(trips: DataFrame, models: Mapping[str, DurationModel]) -> DataFrame:
-    """One row per model: its ``training_trips`` and its ``METRICS`` on the trips it can score."""
-    metrics = error_metrics(score_models(trips, models), ["model"]).selectExpr("model", *METRICS)
-    sizes = [(name, model.training_trips) for name, model in models.items()]
-    return fill_groups(metrics, local_table(trips.sparkSession, sizes, "model string, training_trips bigint"))
+    Each ``model`` gets a row with its ``training_trips`` and its ``metrics`` on the trips it can score.
+    """
+    columns = {name: f"prediction_{place}" for place, name in enumerate(models)}
+    scored = trips.selectExpr(DURATION, *(f"{models[name].prediction_sql()} AS {column}" for name, column in columns.items()))
+    figures = {
+        name: {"training_trips": f"{models[name].training_trips}L", **_figures(DURATION, column, metrics)}
+        for name, column in columns.items()
+    }
+    return figures_by_column(scored, figures).withColumnRenamed("column_name", "model")

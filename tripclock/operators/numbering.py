@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripclock.operators.lookups import Lookup
+
 # Line ids are unique, so a block holds at most 2^18 lines and a span at most 2^22 blocks.
 BLOCK_BITS = 18
 SPAN_BITS = 22
@@ -18,11 +20,8 @@ def number_lines(lines: DataFrame, first_id: int = 1) -> DataFrame:
     of neighbouring ids; running totals of the blocks' sizes supply the rest.
     """
     blocked = lines.selectExpr("*", f"shiftright(line_id, {BLOCK_BITS}) AS block")
-    blocks = (
-        blocked.groupBy("file_name", "block")
-        .agg(F.expr("count(*) AS size"))
-        .selectExpr("*", f"shiftright(block, {SPAN_BITS}) AS span")
-    )
+    sizes = Lookup.of(blocked.groupBy("file_name", "block").agg(F.expr("count(*) AS size")))
+    blocks = sizes.table.selectExpr("*", f"shiftright(block, {SPAN_BITS}) AS span")
     # Normally one row per file, so ordering all of them in one task is cheap.
     spans = (
         blocks.groupBy("file_name", "span")

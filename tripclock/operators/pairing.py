@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripclock.functions.numbers import finite_sql
+from tripclock.functions.sqltext import literal, quoted
 from tripclock.operators.cleaning import IS_LOCATED, with_duration
-from tripclock.operators.lookups import salted_left_join
+from tripclock.operators.lookups import Lookup
+from tripclock.operators.summaries import union_labeled
 from tripclock.sources.layouts import (
     CONTEST_PICKUP,
     COORDINATES,
@@ -16,36 +20,44 @@ from tripclock.sources.layouts import (
     PREDICTION,
     TRIP_ID,
 )
+from tripclock.sources.store import materialize
+
+PAIR_COLUMNS = (TRIP_ID, DURATION, "prediction_meter", "prediction_contest")
+IS_PAIRED = "meter_rows > 0 AND contest_rows > 0"
+
+# As many as there are bits in the number that notes them.
+_SALTS = 64
+
+
+def score_arrivals(meter: DataFrame, contest: DataFrame) -> DataFrame:
+    """The rows of both exports in one table, each filling only the columns of its own model."""
+    first = meter.selectExpr(TRIP_ID, "1L AS meter_rows", "0L AS contest_rows", DURATION, f"{PREDICTION} AS prediction_meter")
+    second = contest.selectExpr(
+        TRIP_ID, "0L AS meter_rows", "1L AS contest_rows", f"{DURATION} AS other_duration", f"{PREDICTION} AS prediction_contest"
+    )
+    return first.unionByName(second, allowMissingColumns=True)
+
+
+def scores_by_trip(arrivals: DataFrame) -> DataFrame:
+    """Merge :func:`score_arrivals` into one row per trip, adding up the row counts.
+
+    Within one export, rows with the same id must be copies, so the largest value is their value.
+    """
+    counts = (f"sum({name}) AS {name}" for name in ("meter_rows", "contest_rows"))
+    values = (f"max({name}) AS {name}" for name in (DURATION, "other_duration", "prediction_meter", "prediction_contest"))
+    return arrivals.groupBy(TRIP_ID).agg(*map(F.expr, [*counts, *values]))
 
 
 def pair_scores(meter: DataFrame, contest: DataFrame) -> DataFrame:
-    """The two models' predictions for each trip that both scored.
+    """The two models' predictions for each trip that both scored; a repeated trip counts once.
 
-    ``trip_duration`` is the meter export's, and ``same_label`` tells whether the other agrees.
-    Within one export, rows with the same id must be copies; they count once. A single aggregate
-    both drops the copies and pairs the rest, so there is one shuffle and no hot key.
+    ``trip_duration`` is the meter export's, and ``same_label`` tells whether the other agrees. A
+    single aggregate both drops the copies and pairs the rest, so no trip can swamp a task.
     """
-    both = meter.selectExpr(TRIP_ID, DURATION, PREDICTION, "true AS is_meter").unionByName(
-        contest.selectExpr(TRIP_ID, DURATION, PREDICTION, "false AS is_meter")
-    )
-    figures = (
-        "bool_or(is_meter) AND NOT bool_and(is_meter) AS is_paired",
-        f"max({DURATION}) FILTER (WHERE is_meter) AS {DURATION}",
-        f"max({DURATION}) FILTER (WHERE NOT is_meter) AS other_duration",
-        f"max({PREDICTION}) FILTER (WHERE is_meter) AS prediction_meter",
-        f"max({PREDICTION}) FILTER (WHERE NOT is_meter) AS prediction_contest",
-    )
     return (
-        both.groupBy(TRIP_ID)
-        .agg(*map(F.expr, figures))
-        .where("is_paired")
-        .selectExpr(
-            TRIP_ID,
-            DURATION,
-            "prediction_meter",
-            "prediction_contest",
-            f"{DURATION} <=> other_duration AS same_label",
-        )
+        scores_by_trip(score_arrivals(meter, contest))
+        .where(IS_PAIRED)
+        .selectExpr(*PAIR_COLUMNS, f"{DURATION} <=> other_duration AS same_label")
     )
 
 
@@ -54,16 +66,44 @@ def match_meter_records(contest: DataFrame, meter: DataFrame) -> DataFrame:
 
     ``matches`` counts them, ``meter_trip_id`` is the smallest of their ids and ``meter_duration``
     is that record's duration. A null, zero or non-finite value never matches.
+
+    Copies of one trip can't swamp a task on either side. The meter records are aggregated before
+    their only shuffle. Each contest trip draws a salt, the same aggregate notes the salts drawn for
+    each key, and a match is joined back once per such salt.
     """
     keys = [CONTEST_PICKUP, *COORDINATES]
-    records = (
-        with_duration(meter.where(f"{IS_LOCATED} AND {finite_sql(*COORDINATES)}"))
-        .withColumnRenamed(METER_PICKUP, CONTEST_PICKUP)
+    salted = contest.selectExpr("*", f"int(pmod(xxhash64({TRIP_ID}), {_SALTS})) AS salt")
+    records = with_duration(meter).selectExpr(f"{METER_PICKUP} AS {CONTEST_PICKUP}", *COORDINATES, TRIP_ID, DURATION)
+    matches = (
+        records.unionByName(salted.selectExpr(*keys, "shiftleft(1L, salt) AS salts"), allowMissingColumns=True)
+        .where(f"{CONTEST_PICKUP} IS NOT NULL AND {IS_LOCATED} AND {finite_sql(*COORDINATES)}")
         .groupBy(*keys)
         .agg(
-            F.expr("count(*) AS matches"),
+            F.expr(f"count({TRIP_ID}) AS matches"),
             F.expr(f"min({TRIP_ID}) AS meter_trip_id"),
             F.expr(f"min_by({DURATION}, {TRIP_ID}) AS meter_duration"),
+            F.expr("bit_or(salts) AS salts"),
         )
+        .where("matches > 0 AND salts IS NOT NULL")
+        .selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS salt")
+        .where("bit_get(salts, salt) = 1")
+    )
+    return salted.join(matches, [*keys, "salt"], "left").drop("salt", "salts").fillna(0, ["matches"])
+
+
+def count_copies(sample: DataFrame, others: Mapping[str, DataFrame]) -> DataFrame:
+    """The trips of ``sample`` whose pickup time and finite coordinates recur in the ``others``.
+
+    Each gets its ``trip_id`` and, under each other table's name, its number of copies there. The
+    others are matched against the sample's distinct keys first, so only their copies are counted.
+    """
+    keys = [METER_PICKUP, *COORDINATES]
+    sample = materialize(sample.where(finite_sql(*COORDINATES)).select(TRIP_ID, *keys))
+    wanted = Lookup.of(sample.select(*keys).distinct())
+    candidates = union_labeled({name: trips.select(*keys) for name, trips in others.items()}, "holder")
+    copies = (
+        wanted.attach(candidates, keys, "left_semi")
+        .groupBy(*keys)
+        .agg(*(F.expr(f"count_if(holder = {literal(name)}) AS {quoted(name)}") for name in others))
     )
-    return salted_left_join(contest, records, keys, TRIP_ID).fillna(0, ["matches"])
+    return Lookup.of(copies).attach(sample, keys).select(TRIP_ID, *others)

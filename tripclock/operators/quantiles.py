@@ -38,14 +38,17 @@ def quantile_position(share: float) -> str:
     return f"1 + (n - 1) * {literal(float(share))}"
 
 
-def weighted_values(rows: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
+def weighted_values(rows: DataFrame, column: str, by: Sequence[str], tally: bool | None = None) -> DataFrame:
     """The ``by`` columns, ``value`` and ``weight``, for figures that take several passes.
 
-    ``value`` is null where the column isn't finite. Whole numbers such as durations repeat a lot,
-    so they are counted once into the shared folder, and the passes read only those counts.
+    ``value`` is null where the column isn't finite. With ``tally``, equal values are counted once
+    into the shared folder and the passes read only those counts. That pays for values that repeat
+    a lot, and is the default for whole numbers. It never changes a result.
     """
     values = rows.selectExpr(*map(quoted, by), f"{finite_or_null_sql(column)} AS value")
-    if dict(rows.dtypes)[column] in _WHOLE_NUMBER_TYPES:
+    if tally is None:
+        tally = dict(rows.dtypes)[column] in _WHOLE_NUMBER_TYPES
+    if tally:
         return materialize(values.groupBy(*by, "value").agg(F.expr("count(*) AS weight")))
     return values.selectExpr("*", "1L AS weight")
 

@@ -91,6 +91,11 @@ class DurationModel:
         return cls.from_document(store.document(name))
 
 
+def model_name(source: str) -> str:
+    """The name in a store of the model that was trained on ``source``."""
+    return f"{source}_model"
+
+
 def training_cells(
     trips: DataFrame, keys: Mapping[str, str] | None = None, extras: Sequence[Indicators] = ()
 ) -> Cells:

@@ -7,19 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripclock.functions.numbers import finite_or_null_sql
 from tripclock.functions.sqltext import literal, quoted
 from tripclock.functions.tails import t_critical_value, t_p_value
-from tripclock.operators.summaries import figures_by_column
+from tripclock.operators.summaries import figures_by_column, finite_values
 
 _TEST_COLUMNS = ("t_value", "df", "p_value", "ci_low", "ci_high")
 
 
 def _samples(rows: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
     """For each group and column: ``n``, ``mean`` and the ``mean_variance`` of its finite values."""
-    values = rows.selectExpr(
-        *map(quoted, by), *(f"{finite_or_null_sql(name)} AS {quoted(name)}" for name in columns)
-    )
 
     def figures(value: str) -> dict[str, str]:
         # Rounding can leave equal values a tiny variance, which would make any difference significant.
@@ -30,7 +26,7 @@ def _samples(rows: DataFrame, columns: Sequence[str], by: Sequence[str]) -> Data
             "mean_variance": f"if(count({value}) < 2, NULL, {variance} / count({value}))",
         }
 
-    return figures_by_column(values, {name: figures(quoted(name)) for name in columns}, by)
+    return figures_by_column(finite_values(rows, columns, by), {name: figures(quoted(name)) for name in columns}, by)
 
 
 def _with_test(estimates: DataFrame, confidence: float) -> DataFrame:

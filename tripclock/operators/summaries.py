@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripclock.functions.numbers import finite_or_null_sql, finite_sql
-from tripclock.functions.sqltext import array_literal, literal, quoted
+from tripclock.functions.sqltext import literal, quoted
 from tripclock.operators.lookups import Lookup, fill_groups, local_table
 from tripclock.operators.quantiles import order_statistics, quantile_position, weighted_values
 
@@ -23,11 +23,13 @@ SUMMARY_COLUMNS = ("n", "missing", "min_value", "q1", "median", "mean", "q3", "m
 _HINGE_DEPTH = "((n + 3) DIV 2) / 2"
 _WHISKER_REACH = 1.5
 
-# An approximate quantile is off by at most one 2,000th of the rows.
-_QUANTILE_ACCURACY = 2000
+# A KLL sketch of this size places a quantile within 0.03% of the rows, 99 times in 100.
+_QUANTILE_SKETCH_SIZE = 12_000
 
-# 2^14 registers estimate a distinct count with a standard error of 0.8%.
-_SKETCH_BITS = 14
+# 2^14 HyperLogLog registers estimate a distinct count with a standard error of 0.8%.
+_DISTINCT_SKETCH_BITS = 14
+
+_MERGING_TASKS = 256
 
 
 def union_labeled(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
@@ -36,10 +38,9 @@ def union_labeled(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
     return reduce(DataFrame.unionByName, labeled)
 
 
-def long_form(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """One row per value of ``columns``: the ``by`` columns, ``column_name`` and ``value``."""
-    numbers = rows.selectExpr(*map(quoted, by), *(f"double({quoted(name)}) AS {quoted(name)}" for name in columns))
-    return numbers.unpivot(list(by), list(columns), "column_name", "value")
+def finite_values(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """The ``keep`` columns, and the ``columns`` as doubles that are null unless finite."""
+    return rows.selectExpr(*map(quoted, keep), *(f"{finite_or_null_sql(name)} AS {quoted(name)}" for name in columns))
 
 
 def figures_by_column(
@@ -59,56 +60,79 @@ def figures_by_column(
     return wide.selectExpr(*map(quoted, by), "inline(figures)")
 
 
-def six_number_summary(rows: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
+def six_number_summary(rows: DataFrame, column: str, by: Sequence[str] = (), tally: bool = False) -> DataFrame:
     """The exact extremes, quartiles and mean of ``column`` for each group.
 
-    To summarise several columns in the same passes, group their :func:`long_form` by
-    ``column_name``.
+    ``tally`` saves passes over values that repeat a lot, such as GPS readings.
     """
-    values = rows.selectExpr(*map(quoted, by), f"{finite_or_null_sql(column)} AS value", "1L AS weight")
     positions = {name: quantile_position(share) for name, share in QUARTILES.items()}
-    return order_statistics(values, by, positions).selectExpr(*map(quoted, by), *SUMMARY_COLUMNS)
+    figures = order_statistics(weighted_values(rows, column, by, tally), by, positions)
+    return figures.selectExpr(*map(quoted, by), *SUMMARY_COLUMNS)
 
 
-def summarize_tables(tables: Mapping[str, tuple[DataFrame, Sequence[str]]], label: str) -> DataFrame:
+def summarize_tables(
+    tables: Mapping[str, tuple[DataFrame, Sequence[str]]], label: str, tally: bool = False
+) -> DataFrame:
     """The :func:`six_number_summary` of some columns of several named tables, in shared passes.
 
     There is one row per table and ``column_name``, also for an empty table.
     """
-    values = union_labeled({name: long_form(*table) for name, table in tables.items()}, label)
-    groups = [(name, column) for name, (_, columns) in tables.items() for column in columns]
-    return fill_groups(
-        six_number_summary(values, "value", [label, "column_name"]),
-        local_table(values.sparkSession, groups, f"{quoted(label)} string, column_name string"),
-        ["n", "missing"],
+    # Each column becomes a numbered series, since numbers are much cheaper to group by than names.
+    series = [(name, column) for name, (_, columns) in tables.items() for column in columns]
+    stacked = []
+    for name, (rows, columns) in tables.items():
+        pairs = ", ".join(f"{series.index((name, column))}, double({quoted(column)})" for column in columns)
+        stacked.append(rows.selectExpr(f"stack({len(columns)}, {pairs}) AS (series, value)"))
+    values = reduce(DataFrame.union, stacked)
+    names = local_table(
+        values.sparkSession,
+        [(number, *names) for number, names in enumerate(series)],
+        f"series int, {quoted(label)} string, column_name string",
     )
+    return fill_groups(six_number_summary(values, "value", ["series"], tally), names, ["n", "missing"]).drop("series")
 
 
-def approximate_summary(
-    rows: DataFrame,
-    columns: Sequence[str],
-    by: Sequence[str] = (),
-    quantiles: Mapping[str, float] = QUARTILES,
+def _merged_sketches(
+    rows: DataFrame, partial: Mapping[str, Mapping[str, str]], merged: Mapping[str, str]
 ) -> DataFrame:
-    """Like :func:`six_number_summary`, in one pass: only the ``quantiles`` are estimates."""
-    shares = array_literal(map(float, quantiles.values()))
-    values = rows.selectExpr(
-        *map(quoted, by), *(f"{finite_or_null_sql(name)} AS {quoted(name)}" for name in columns)
+    """Aggregate each column in two steps, so that no task has to merge the sketches of all others."""
+    spread = rows.selectExpr("*", f"spark_partition_id() % {_MERGING_TASKS} AS _merger")
+    return figures_by_column(spread, partial, ["_merger"]).groupBy("column_name").agg(
+        *(F.expr(f"{sql} AS {quoted(name)}") for name, sql in merged.items())
     )
 
+
+def _names(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return local_table(rows.sparkSession, [(name,) for name in columns], "column_name string")
+
+
+def approximate_summary(rows: DataFrame, columns: Sequence[str], quantiles: Mapping[str, float] = QUARTILES) -> DataFrame:
+    """Like :func:`six_number_summary` for each column, in one pass: the ``quantiles`` are estimates."""
+
     def figures(value: str) -> dict[str, str]:
         return {
+            "rows": "count(*)",
             "n": f"count({value})",
-            "missing": f"count(*) - count({value})",
-            "min_value": f"min({value})",
-            "mean": f"avg({value})",
-            "max_value": f"max({value})",
-            "estimates": f"percentile_approx({value}, {shares}, {_QUANTILE_ACCURACY})",
+            "low": f"min({value})",
+            "total": f"sum({value})",
+            "high": f"max({value})",
+            "sketch": f"kll_sketch_agg_double({value}, {_QUANTILE_SKETCH_SIZE})",
         }
 
-    summary = figures_by_column(values, {name: figures(quoted(name)) for name in columns}, by)
-    estimates = (f"estimates[{place}] AS {quoted(name)}" for place, name in enumerate(quantiles))
-    return summary.selectExpr("*", *estimates).drop("estimates")
+    sketch = f"kll_merge_agg_double(sketch, {_QUANTILE_SKETCH_SIZE})"
+    merged = {
+        "n": "sum(n)",
+        "missing": "sum(rows - n)",
+        "min_value": "min(low)",
+        "mean": "try_divide(sum(total), sum(n))",
+        "max_value": "max(high)",
+        **{
+            name: f"if(sum(n) > 0, kll_sketch_get_quantile_double({sketch}, {literal(float(share))}), NULL)"
+            for name, share in quantiles.items()
+        },
+    }
+    summary = _merged_sketches(finite_values(rows, columns), {name: figures(quoted(name)) for name in columns}, merged)
+    return fill_groups(summary, _names(rows, columns), ["n", "missing"])
 
 
 def approximate_distinct_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -116,10 +140,12 @@ def approximate_distinct_counts(rows: DataFrame, columns: Sequence[str]) -> Data
 
     def figures(value: str) -> dict[str, str]:
         # The sketch takes neither doubles nor times and ignores empty text, so it is fed hashes.
-        sketch = f"hll_sketch_agg(if({value} IS NULL, NULL, xxhash64({value})), {_SKETCH_BITS})"
-        return {"filled": f"count({value})", "distinct_values": f"hll_sketch_estimate({sketch})"}
+        hashed = f"if({value} IS NULL, NULL, xxhash64({value}))"
+        return {"filled": f"count({value})", "sketch": f"hll_sketch_agg({hashed}, {_DISTINCT_SKETCH_BITS})"}
 
-    return figures_by_column(rows, {name: figures(quoted(name)) for name in columns})
+    merged = {"filled": "sum(filled)", "distinct_values": "hll_sketch_estimate(hll_union_agg(sketch))"}
+    counts = _merged_sketches(rows, {name: figures(quoted(name)) for name in columns}, merged)
+    return fill_groups(counts, _names(rows, columns), list(merged))
 
 
 def _boxes(values: DataFrame, by: Sequence[str]) -> Lookup:

@@ -5,20 +5,19 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tripclock.functions.numbers import finite_sql
 from tripclock.operators import summaries
 from tripclock.operators.cleaning import DURATION_CAP
 from tripclock.operators.histograms import grid_counts
 from tripclock.operators.lookups import fill_groups, local_table
-from tripclock.operators.metrics import METRICS, error_metrics, usable_scores
+from tripclock.operators.metrics import error_metrics
 from tripclock.operators.pairing import pair_scores
 from tripclock.operators.significance import paired_tests, welch_tests
 from tripclock.sources import inputs
-from tripclock.sources.exports import read_predictions
+from tripclock.sources.exports import predictions_name, read_predictions
 from tripclock.sources.layouts import DURATION, PREDICTION
-from tripclock.sources.store import Store
+from tripclock.sources.store import Store, materialize
 
 # The scatter plot shows predictions from 0 to 2000 seconds, in cells of 20.
 SCATTER_RANGE = (0, 2000)
@@ -34,10 +33,6 @@ def _all_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.union_labeled(inputs.model_scores(spark, data_dir), "model")
 
 
-def _for_both_models(figures: DataFrame) -> DataFrame:
-    return fill_groups(figures, local_table(figures.sparkSession, [(name,) for name in inputs.SOURCES], "model string"))
-
-
 def _summaries(scores: Scores) -> DataFrame:
     return summaries.summarize_tables({name: (rows, [DURATION, PREDICTION]) for name, rows in scores.items()}, "model")
 
@@ -58,21 +53,21 @@ def _mean_tests(scores: Scores) -> DataFrame:
     return fill_groups(tests, names, [f"n_{name}" for name in inputs.SOURCES])
 
 
-def compare_exports(store: Store, meter_export: str, contest_export: str) -> DataFrame:
+def compare_exports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Describe two models' CSV exports, and test whether their means differ.
 
-    The store gets ``export_summaries``, ``export_boxes`` and ``export_scatter``. The result has
-    Welch's test of the predictions, and the same test of the true durations, which shows whether
-    both models really scored the same trips.
+    ``data_dir`` holds ``meter_predictions`` and ``contest_predictions``, as the scoring jobs leave
+    them. The output folder gets ``export_summaries``, ``export_boxes`` and ``export_scatter``. The
+    result has Welch's test of the predictions, and the same test of the true durations, which shows
+    whether both models really scored the same trips.
     """
-    exports = {"meter": meter_export, "contest": contest_export}
-    # The figures take several passes, so the text is parsed once into a table.
-    stored = store.save_table(
-        "export_scores",
-        summaries.union_labeled({name: read_predictions(store.spark, folder) for name, folder in exports.items()}, "model"),
-        partition_by=["model"],
-    )
-    scores = {name: stored.where(f"model = '{name}'").drop("model") for name in exports}
+    exports, store = Store(spark, data_dir), Store(spark, output_dir)
+    scores = {}
+    for model in inputs.SOURCES:
+        name = predictions_name(model)
+        folder = exports.current_folder(name) if exports.has(name) else exports.path(name)
+        # The figures take several passes, so the text is parsed only once.
+        scores[model] = materialize(read_predictions(spark, folder))
     store.save_table("export_summaries", _summaries(scores))
     store.save_table("export_boxes", _boxes(scores))
     store.save_table("export_scatter", _scatter(scores))
@@ -106,7 +101,8 @@ def prediction_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute each model's five error metrics from its stored predictions."""
-    return _for_both_models(error_metrics(_all_scores(spark, data_dir), ["model"]).selectExpr("model", *METRICS))
+    scores = inputs.model_scores(spark, data_dir)
+    return summaries.union_labeled({model: error_metrics(rows) for model, rows in scores.items()}, "model")
 
 
 def paired_model_tests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,12 +130,13 @@ def prediction_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     binned = _all_scores(spark, data_dir).selectExpr(
         "*", f"if({PREDICTION} < 0, -1, int(floor({limited} / {CALIBRATION_BIN}))) AS bin"
     )
-    errors = error_metrics(binned, ["model", "bin"])
-    return errors.selectExpr("model", "bin", "n", "mean_prediction", "mean_duration", "mae")
+    return error_metrics(binned, ["model", "bin"], ["n", "mean_prediction", "mean_duration", "mae"]).where("n > 0")
 
 
 def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and the tail of each model's absolute error, which the means hide."""
-    errors = usable_scores(_all_scores(spark, data_dir)).withColumn("error", F.expr(f"abs({DURATION} - {PREDICTION})"))
-    summary = summaries.approximate_summary(errors, ["error"], ["model"], ERROR_QUANTILES)
-    return _for_both_models(summary.selectExpr("model", "n", *ERROR_QUANTILES, "max_value AS max_error"))
+    errors = _all_scores(spark, data_dir).selectExpr(
+        *(f"if(model = '{model}', abs({DURATION} - {PREDICTION}), NULL) AS {model}" for model in inputs.SOURCES)
+    )
+    summary = summaries.approximate_summary(errors, inputs.SOURCES, ERROR_QUANTILES)
+    return summary.selectExpr("column_name AS model", "n", *ERROR_QUANTILES, "max_value AS max_error")

@@ -6,19 +6,18 @@ However many models a job compares, it reads its trips once to fit them and at m
 from __future__ import annotations
 
 import math
-from itertools import product
 from statistics import fmean
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripclock.operators import cleaning, splitting
-from tripclock.operators.encoding import CALENDAR_KEYS, NUMBERS, Indicators
-from tripclock.operators.lookups import fill_groups, local_table
-from tripclock.operators.metrics import compare_models, error_metrics, score_models
+from tripclock.operators.encoding import Indicators
+from tripclock.operators.lookups import local_table
+from tripclock.operators.metrics import compare_models, error_metrics
 from tripclock.operators.ridge import fit_cells, fit_duration_model, training_cells
 from tripclock.operators.summaries import union_labeled
-from tripclock.sources import inputs
+from tripclock.plans import prepared
 from tripclock.sources.layouts import DURATION, METER_PICKUP
 
 # The experiments test on a fifth of the trips, which steadies their errors.
@@ -39,9 +38,7 @@ VARIANTS = {
     "both": (WEEKDAY_INDICATORS, PASSENGER_INDICATORS),
 }
 
-
-def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.clean_trips(inputs.meter_trips(spark, data_dir))
+_ERRORS = ("n", "rmse", "mae")
 
 
 def _tier_sql(column: str, limits: list[int]) -> str:
@@ -51,48 +48,40 @@ def _tier_sql(column: str, limits: list[int]) -> str:
 
 def cross_source_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each whole source with each source's model, to see how well the models carry over."""
-    prepared = {
-        "meter": _clean(spark, data_dir),
-        "contest": cleaning.labeled_trips(inputs.contest_train(spark, data_dir)),
-    }
-    sources = {name: trips.selectExpr(DURATION, *CALENDAR_KEYS.values(), *NUMBERS) for name, trips in prepared.items()}
+    sources = {"meter": prepared.clean(spark, data_dir), "contest": prepared.contest_training(spark, data_dir)}
     models = {name: fit_duration_model(trips) for name, trips in sources.items()}
-    scored = score_models(union_labeled(sources, "scored_on"), models)
-    errors = error_metrics(scored, ["model", "scored_on"]).selectExpr(
-        "model AS trained_on", "scored_on", "n", "rmse", "mae", "r2"
-    )
-    return fill_groups(errors, local_table(spark, product(sources, sources), "trained_on string, scored_on string"))
+    errors = {name: compare_models(trips, models, [*_ERRORS, "r2"]) for name, trips in sources.items()}
+    return union_labeled(errors, "scored_on").selectExpr("model AS trained_on", "scored_on", *_ERRORS, "r2")
 
 
 def errors_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break the meter model's errors down by weekday and hour, to see what ignoring the weekday costs."""
-    trips = _clean(spark, data_dir)
-    errors = error_metrics(fit_duration_model(trips).score(trips), ["pickup_dow", "pickup_hour"])
-    return errors.selectExpr("pickup_dow", "pickup_hour", "n", "mean_duration", "mean_prediction", "rmse", "mae")
+    trips = prepared.clean(spark, data_dir)
+    metrics = ["n", "mean_duration", "mean_prediction", "rmse", "mae"]
+    return error_metrics(fit_duration_model(trips).score(trips), ["pickup_dow", "pickup_hour"], metrics).where("n > 0")
 
 
 def duration_cap_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train with a one-hour cap, a two-hour cap and none, and compare on the trips under an hour."""
-    trips = cleaning.first_pass_trips(inputs.meter_trips(spark, data_dir))
+    trips = prepared.first_pass(spark, data_dir)
     cells = training_cells(trips, {"tier": _tier_sql(DURATION, list(CAPS))})
     names = [*map(str, CAPS), "none"]
     models = {name: fit_cells(cells.where(cells.keys["tier"] <= tier)) for tier, name in enumerate(names)}
-    errors = compare_models(cleaning.under_cap(trips), models)
-    return errors.selectExpr("model AS cap", "training_trips", "n", "rmse", "mae")
+    return compare_models(cleaning.under_cap(trips), models, _ERRORS).withColumnRenamed("model", "cap")
 
 
 def extra_indicator_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure whether indicators for the weekday or the passenger count would improve the model."""
-    trips = _clean(spark, data_dir).withColumn(WEEKDAY_INDICATORS.column, F.dayofweek(METER_PICKUP))
+    trips = prepared.clean(spark, data_dir).withColumn(WEEKDAY_INDICATORS.column, F.dayofweek(METER_PICKUP))
     training, test = splitting.sides(splitting.split_by_key(trips, TEST_SHARE))
     cells = training_cells(training, extras=VARIANTS["both"])
     models = {name: fit_cells(cells, extras=extras) for name, extras in VARIANTS.items()}
-    return compare_models(test, models).selectExpr("model AS variant", "n", "rmse", "mae")
+    return compare_models(test, models, _ERRORS).selectExpr("model AS variant", *_ERRORS)
 
 
 def training_size_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit on nested samples of 1% to 80% of the trips and score one test set, to see if more data helps."""
-    trips = _clean(spark, data_dir).withColumn("bucket", splitting.bucket())
+    trips = prepared.clean(spark, data_dir).withColumn("bucket", splitting.bucket())
     test_buckets = round(TEST_SHARE * splitting.BUCKETS)
     sample_ends = [test_buckets + percent * splitting.BUCKETS // 100 for percent in TRAIN_PERCENTS]
     # Tier 0 is the test set, and each sample adds the next tier to the one before.
@@ -102,8 +91,8 @@ def training_size_curve(spark: SparkSession, data_dir: str) -> DataFrame:
         str(percent): fit_cells(cells.where((tiers >= 1) & (tiers <= tier)))
         for tier, percent in enumerate(TRAIN_PERCENTS, start=1)
     }
-    errors = compare_models(trips.where(f"bucket < {test_buckets}"), models)
-    return errors.selectExpr("int(model) AS train_percent", "training_trips", "n", "rmse", "mae")
+    errors = compare_models(trips.where(f"bucket < {test_buckets}"), models, _ERRORS)
+    return errors.selectExpr("int(model) AS train_percent", "training_trips", *_ERRORS)
 
 
 def tune_ridge_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +100,7 @@ def tune_ridge_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A fold's squared error follows from its moments, so all fits and errors come from one pass.
     """
-    cells = training_cells(_clean(spark, data_dir), {"fold": f"{splitting.bucket_sql()} % {FOLDS}"})
+    cells = training_cells(prepared.clean(spark, data_dir), {"fold": f"{splitting.bucket_sql()} % {FOLDS}"})
     folds = [(cells.where(cells.keys["fold"] != fold), cells.where(cells.keys["fold"] == fold)) for fold in range(FOLDS)]
 
     mean_errors = {}

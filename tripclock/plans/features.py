@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripclock.operators import cleaning, factors
 from tripclock.operators.encoding import Encoding, complete_trips, scaled_slots
+from tripclock.plans import prepared
 from tripclock.sources import inputs
 from tripclock.sources.layouts import DURATION, METER_PICKUP, TRIP_ID
 from tripclock.sources.store import Store
@@ -18,7 +19,7 @@ def calendar_factor_codes(spark: SparkSession, data_dir: str, output_dir: str |
 
     Weekday names sort alphabetically. The levels and their codes are stored as ``calendar_levels``.
     """
-    trips = cleaning.first_pass_trips(inputs.meter_trips(spark, data_dir))
+    trips = prepared.first_pass(spark, data_dir)
     columns = {f"{factor}_code": f"pickup_{factor}" for factor in _CALENDAR_FACTORS}
     levels = factors.fit_levels(trips, list(columns.values()))
     Store(spark, output_dir).save_table("calendar_levels", factors.level_table(spark, levels).coalesce(1))
@@ -36,7 +37,7 @@ def weekday_frequency_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def one_hot_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each clean trip's hour and month as indicators, with the largest as the baseline."""
-    trips = cleaning.clean_trips(inputs.meter_trips(spark, data_dir))
+    trips = prepared.clean(spark, data_dir)
     encoding = Encoding.fit(trips)
     vectors = {"pickup_hour_dummy": encoding.hours.vector(), "pickup_month_dummy": encoding.months.vector()}
     return trips.withColumns(vectors).selectExpr(TRIP_ID, *vectors)
@@ -44,10 +45,10 @@ def one_hot_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put all model inputs of each contest training trip into one array, beside its label."""
-    trips = complete_trips(cleaning.labeled_trips(inputs.contest_train(spark, data_dir)))
+    trips = complete_trips(prepared.contest_training(spark, data_dir))
     return trips.withColumn("features", Encoding.fit(trips).features()).selectExpr(TRIP_ID, DURATION, "features")
 
 
 def scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scale each model input of the clean meter trips to unit deviation; zeros are left out."""
-    return scaled_slots(cleaning.clean_trips(inputs.meter_trips(spark, data_dir)))
+    return scaled_slots(prepared.clean(spark, data_dir))

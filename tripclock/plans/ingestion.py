@@ -14,6 +14,7 @@ from tripclock.sources import inputs, records
 from tripclock.sources.layouts import METER, METER_PICKUP, TRIP_ID
 from tripclock.sources.store import Store
 
+QUARANTINE = "meter_quarantine"
 NUMBERED_RECORDS = "numbered_meter_records"
 
 
@@ -24,8 +25,9 @@ def read_meter_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_meter_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every meter line that the reader drops, with the reason, as ``meter_quarantine``."""
-    rejected = records.rejected_lines(inputs.meter_lines(spark, data_dir), METER)
-    return Store(spark, output_dir).save_table("meter_quarantine", rejected)
+    store = Store(spark, output_dir)
+    store.save_table(QUARANTINE, records.rejected_lines(inputs.meter_lines(spark, data_dir), METER))
+    return store.table(QUARANTINE)
 
 
 def meter_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,10 +79,12 @@ def store_numbered_records(store: Store, lines: DataFrame) -> DataFrame:
         new_lines = known.attach(new_lines, ["file_name"], "left_anti")
     numbered = number_lines(new_lines, first_id=last_id + 1)
     parsed = records.parse_lines(numbered, METER, keep=["file_name", "record_no", "new_trip_id"])
-    return store.save_table(NUMBERED_RECORDS, parsed.withColumnRenamed(TRIP_ID, "line_id"), append=True)
+    store.save_table(NUMBERED_RECORDS, parsed.withColumnRenamed(TRIP_ID, "line_id"), append=True)
+    return store.table(NUMBERED_RECORDS)
 
 
 def assign_trip_ids(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give keyless meter records lasting ids, so that holdouts repeat and predictions can be paired."""
-    stored = store_numbered_records(Store(spark, output_dir), inputs.meter_lines(spark, data_dir))
+    store = Store(spark, output_dir)
+    stored = store_numbered_records(store, inputs.meter_lines(spark, data_dir, landing=store))
     return stored.selectExpr("line_id", "file_name", "record_no", "new_trip_id")

@@ -65,5 +65,5 @@ def monthly_totals(store: Store) -> DataFrame:
 def load_meter_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add the meter files that aren't loaded yet to the table of clean trips, and total each month."""
     store = Store(spark, output_dir)
-    load_delivery(store, inputs.meter_lines(spark, data_dir))
+    load_delivery(store, inputs.meter_lines(spark, data_dir, landing=store))
     return monthly_totals(store)

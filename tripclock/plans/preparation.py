@@ -5,16 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripclock.functions.catalog import register_sql_functions
+from tripclock.functions.weekdays import weekday_name_sql
 from tripclock.operators import cleaning, splitting
 from tripclock.operators.pairing import match_meter_records
+from tripclock.plans import prepared
 from tripclock.sources import inputs
 from tripclock.sources.exports import read_export, write_export
-from tripclock.sources.layouts import CONTEST_TEST, CONTEST_TRAIN, DURATION, METER, TRIP_ID
+from tripclock.sources.layouts import CONTEST_TEST, CONTEST_TRAIN, DURATION, METER, METER_PICKUP, TRIP_ID
 from tripclock.sources.records import parse_lines
 from tripclock.sources.store import Store
 
 METER_SPLIT = "meter_split"
 CONTEST_TRAINING = "contest_training"
+CONTEST_UNLABELED = "contest_unlabeled"
+CLEAN_TRIPS = "clean_trips"
 
 
 def export_analysis_sample(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -32,10 +36,10 @@ def export_analysis_sample(spark: SparkSession, data_dir: str, output_dir: str |
     return read_export(spark, folder, sample.schema)
 
 
-def save_meter_split(store: Store, lines: DataFrame, label: str = "manual") -> DataFrame:
+def save_meter_split(store: Store, lines: DataFrame, label: str = "manual") -> None:
     """Clean and split meter lines in one pass, and store both sides as ``meter_split``."""
     split = splitting.split_by_key(cleaning.clean_trips(parse_lines(lines, METER)))
-    return store.save_table(METER_SPLIT, split, partition_by=["side"], label=label)
+    store.save_table(METER_SPLIT, split, partition_by=["side"], label=label)
 
 
 def open_meter_split(store: Store) -> tuple[DataFrame, DataFrame]:
@@ -49,26 +53,30 @@ def open_meter_split(store: Store) -> tuple[DataFrame, DataFrame]:
 def prepare_meter_training(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn the meter files into clean trips, split 99.95% to 0.05% into training and holdout."""
     store = Store(spark, output_dir)
-    split = save_meter_split(store, inputs.meter_lines(spark, data_dir))
+    save_meter_split(store, inputs.meter_lines(spark, data_dir))
     open_meter_split(store)
-    return split
+    return store.table(METER_SPLIT)
 
 
-def save_contest_training(store: Store, lines: DataFrame, label: str = "manual") -> DataFrame:
+def save_contest_training(store: Store, lines: DataFrame, label: str = "manual") -> None:
     """Store the contest's labeled lines, with calendar features, as ``contest_training``."""
     trips = cleaning.labeled_trips(parse_lines(lines, CONTEST_TRAIN))
-    return store.save_table(CONTEST_TRAINING, trips, label=label)
+    store.save_table(CONTEST_TRAINING, trips, label=label)
 
 
 def prepare_contest_train(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn the contest's labeled files into a training table of the trips under an hour."""
-    return save_contest_training(Store(spark, output_dir), inputs.contest_train_lines(spark, data_dir))
+    store = Store(spark, output_dir)
+    save_contest_training(store, inputs.contest_train_lines(spark, data_dir))
+    return store.table(CONTEST_TRAINING)
 
 
 def prepare_contest_test(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give the contest's unlabeled files the training table's features, as ``contest_unlabeled``."""
     trips = cleaning.unlabeled_trips(parse_lines(inputs.contest_test_lines(spark, data_dir), CONTEST_TEST))
-    return Store(spark, output_dir).save_table("contest_unlabeled", trips)
+    store = Store(spark, output_dir)
+    store.save_table(CONTEST_UNLABELED, trips)
+    return store.table(CONTEST_UNLABELED)
 
 
 def explore_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +95,7 @@ def explore_trips(spark: SparkSession, data_dir: str) -> DataFrame:
                dayofyear(tpep_pickup_datetime) AS pickup_day,
                hour(tpep_pickup_datetime) AS pickup_hour,
                minute(tpep_pickup_datetime) AS pickup_minute,
-               dayname(tpep_pickup_datetime) AS pickup_dow,
+               {weekday_name_sql(METER_PICKUP)} AS pickup_dow,
                duration_seconds(tpep_pickup_datetime, tpep_dropoff_datetime) AS trip_duration
         FROM meter_trips
         WHERE {cleaning.IS_LOCATED}
@@ -99,8 +107,10 @@ def explore_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_trips_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the clean meter trips as ``clean_trips``, divided so that a month can be read alone."""
-    trips = cleaning.clean_trips(inputs.meter_trips(spark, data_dir))
-    return Store(spark, output_dir).save_table("clean_trips", trips, partition_by=["pickup_month"])
+    trips = prepared.clean(spark, data_dir)
+    store = Store(spark, output_dir)
+    store.save_table(CLEAN_TRIPS, trips, partition_by=["pickup_month"])
+    return store.table(CLEAN_TRIPS)
 
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +126,7 @@ def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seeded_random_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the clean meter trips at random, 99.95% to 0.05%, without relying on their ids."""
-    trips = cleaning.clean_trips(inputs.meter_trips(spark, data_dir))
+    trips = prepared.clean(spark, data_dir)
     return splitting.split_by_position(trips).selectExpr(TRIP_ID, DURATION, "side")
 
 

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from tripclock.functions.numbers import finite_sql
 from tripclock.operators import cleaning, splitting, summaries
 from tripclock.operators.encoding import NUMBERS
-from tripclock.operators.factors import top_levels
+from tripclock.operators.factors import count_distinct, top_levels
 from tripclock.operators.histograms import histogram
-from tripclock.operators.lookups import fill_groups, local_table
+from tripclock.operators.lookups import Lookup, fill_groups, local_table
 from tripclock.operators.significance import welch_tests
+from tripclock.plans import prepared
 from tripclock.sources import inputs
-from tripclock.sources.layouts import DURATION, METER, METER_PICKUP
+from tripclock.sources.layouts import CONTEST_PICKUP, DURATION, METER, METER_PICKUP
 
 CALENDAR_NUMBERS = ("pickup_month", "pickup_day", "pickup_hour", "pickup_minute")
 
@@ -26,17 +27,9 @@ CANDIDATE_CUTS = (3600, 7200)
 CELLS_PER_DEGREE = 100
 
 
-def _first_pass(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.first_pass_trips(inputs.meter_trips(spark, data_dir))
-
-
-def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.clean_trips(inputs.meter_trips(spark, data_dir))
-
-
 def _durations_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uncapped durations of the first-pass meter trips and of all contest trips."""
-    sources = {"meter": _first_pass(spark, data_dir), "contest": inputs.contest_train(spark, data_dir)}
+    sources = {"meter": prepared.first_pass(spark, data_dir), "contest": inputs.contest_train(spark, data_dir)}
     durations = {name: trips.selectExpr(f"bigint({DURATION}) AS {DURATION}") for name, trips in sources.items()}
     return summaries.union_labeled(durations, "source").where(f"{DURATION} IS NOT NULL")
 
@@ -44,37 +37,46 @@ def _durations_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each numeric column of the first-pass meter trips and the raw contest trips."""
     sources = {
-        "meter": (_first_pass(spark, data_dir), [*NUMBERS, DURATION, *CALENDAR_NUMBERS]),
+        "meter": (prepared.first_pass(spark, data_dir), [*NUMBERS, DURATION, *CALENDAR_NUMBERS]),
         "contest": (inputs.contest_train(spark, data_dir), [*NUMBERS, DURATION]),
     }
-    return summaries.summarize_tables(sources, "source")
+    return summaries.summarize_tables(sources, "source", tally=True)
+
+
+def _top_calendar_levels(trips: DataFrame, pickup: str) -> DataFrame:
+    fields = {**cleaning.calendar_features(pickup), "pickup_dow": F.dayofweek(pickup)}
+    return top_levels(trips.withColumns(fields), list(fields))
 
 
 def profile_calendar_factors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the first-pass trips for the most frequent levels of each calendar field."""
-    trips = _first_pass(spark, data_dir).withColumn("pickup_dow", F.dayofweek(METER_PICKUP))
-    return top_levels(trips, ["pickup_dow", *CALENDAR_NUMBERS])
+    """Count the first-pass meter trips for the most frequent levels of each calendar field."""
+    return _top_calendar_levels(prepared.first_pass(spark, data_dir), METER_PICKUP)
+
+
+def profile_contest_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the contest's labeled trips for the most frequent levels of each calendar field."""
+    return _top_calendar_levels(inputs.contest_train(spark, data_dir), CONTEST_PICKUP)
 
 
 def trips_per_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the clean trips that start on each weekday."""
-    return _clean(spark, data_dir).groupBy("pickup_dow").agg(F.expr("count(*) AS trips"))
+    return prepared.clean(spark, data_dir).groupBy("pickup_dow").agg(F.expr("count(*) AS trips"))
 
 
 def trips_per_pickup_point(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the clean trips at each exact pickup point, to expose taxi ranks and stuck devices."""
     point = ("pickup_longitude", "pickup_latitude")
     trips = cleaning.clean_trips(inputs.meter_trips(spark, data_dir), keep=["vendor_id"]).where(finite_sql(*point))
-    all_trips = trips.selectExpr("count(*)").scalar()
-    # Partial aggregation reduces even the busiest point to one row per vendor and task.
+    per_vendor = Lookup.of(trips.groupBy("vendor_id").agg(F.expr("count(*) AS trips"))).table
+    # Partial aggregation reduces even the busiest point to one row per task.
     return (
         trips.groupBy(*point)
         .agg(
             F.expr("count(*) AS trips"),
-            F.expr("count(DISTINCT vendor_id) AS vendors"),
+            count_distinct("vendor_id", per_vendor).alias("vendors"),
             F.expr(f"avg({DURATION}) AS mean_duration"),
         )
-        .withColumn("share", F.try_divide("trips", all_trips))
+        .withColumn("share", F.try_divide("trips", per_vendor.selectExpr("sum(trips)").scalar()))
     )
 
 
@@ -96,25 +98,25 @@ def duration_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     return histogram(_durations_by_source(spark, data_dir), DURATION, ["source"])
 
 
-def banded_duration_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each source's trips under and over an hour in separate histograms."""
+def banded_duration_histograms(spark: SparkSession, data_dir: str, cut: int = cleaning.DURATION_CAP) -> DataFrame:
+    """Count each source's trips under and over ``cut``, an hour by default, in separate histograms."""
     banded = (
         _durations_by_source(spark, data_dir)
-        .where(f"{DURATION} != {cleaning.DURATION_CAP}")
-        .selectExpr("*", f"{cleaning.duration_band_sql(DURATION)} AS band")
+        .where(f"{DURATION} != {cut}")
+        .selectExpr("*", f"{cleaning.duration_band_sql(DURATION, cut)} AS band")
     )
     return histogram(banded, DURATION, ["source", "band"])
 
 
 def duration_box_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute a box plot of duration for each pickup hour, with the long trips still in."""
-    return summaries.box_stats(_first_pass(spark, data_dir), DURATION, ["pickup_hour"])
+    return summaries.box_stats(prepared.first_pass(spark, data_dir), DURATION, ["pickup_hour"])
 
 
 def duration_summary_by_cell(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the clean trips' durations for each small pickup area on the globe."""
     cells = (
-        _clean(spark, data_dir)
+        prepared.clean(spark, data_dir)
         .where("pickup_longitude BETWEEN -180 AND 180 AND pickup_latitude BETWEEN -90 AND 90")
         .selectExpr(
             f"int(floor({CELLS_PER_DEGREE} * pickup_longitude)) AS lon_cell",
@@ -128,8 +130,8 @@ def duration_summary_by_cell(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_duration_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test, for each pickup hour, whether the two training sources differ in mean duration."""
     sources = {
-        "meter": _clean(spark, data_dir),
-        "contest": cleaning.labeled_trips(inputs.contest_train(spark, data_dir)).where("pickup_hour IS NOT NULL"),
+        "meter": prepared.clean(spark, data_dir),
+        "contest": prepared.contest_training(spark, data_dir).where("pickup_hour IS NOT NULL"),
     }
     trips = summaries.union_labeled(
         {name: rows.selectExpr("pickup_hour", DURATION) for name, rows in sources.items()}, "source"
@@ -140,7 +142,7 @@ def source_duration_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_balance_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether the holdout resembles the training side, in the label and each model input."""
     columns = [DURATION, *NUMBERS, "pickup_month", "pickup_hour"]
-    split = splitting.split_by_key(_clean(spark, data_dir))
+    split = splitting.split_by_key(prepared.clean(spark, data_dir))
     tests = welch_tests(split, columns, "side", (splitting.HOLDOUT, splitting.TRAIN))
     names = local_table(spark, [(name,) for name in columns], "column_name string")
     return fill_groups(tests, names, ["n_holdout", "n_train"])

@@ -28,6 +28,24 @@ def _histogram(durations: str, group: str) -> str:
     FROM edges JOIN {durations} USING ({group}) GROUP BY ALL"""
 
 
+def _top_levels(pickups: str) -> str:
+    return f"""
+    WITH fields AS (
+        SELECT dayofweek(pickup) + 1 AS pickup_dow, month(pickup) AS pickup_month, day(pickup) AS pickup_day,
+               hour(pickup) AS pickup_hour, minute(pickup) AS pickup_minute
+        FROM {pickups}),
+    counts AS (
+        SELECT factor, level, count(*) AS trips
+        FROM (UNPIVOT fields ON COLUMNS(*) INTO NAME factor VALUE level) GROUP BY ALL),
+    ranked AS (
+        SELECT *, count(*) OVER (PARTITION BY factor) AS levels,
+               row_number() OVER (PARTITION BY factor ORDER BY trips DESC, level) AS place
+        FROM counts)
+    SELECT factor, level::VARCHAR AS level, trips FROM ranked WHERE levels <= 7 OR place <= 6
+    UNION ALL
+    SELECT factor, '(Other)', sum(trips)::BIGINT FROM ranked WHERE levels > 7 AND place > 6 GROUP BY factor"""
+
+
 SOURCE_SUMMARIES = " UNION ALL ".join(
     [
         sql.summary_rows(
@@ -40,20 +58,9 @@ SOURCE_SUMMARIES = " UNION ALL ".join(
     ]
 )
 
-TOP_CALENDAR_LEVELS = f"""
-WITH counts AS (
-    SELECT factor, level, count(*) AS trips
-    FROM (UNPIVOT (SELECT (dayofweek(tpep_pickup_datetime) + 1)::INT AS pickup_dow,
-                          pickup_month, pickup_day, pickup_hour, pickup_minute FROM {sql.FIRST_PASS_TRIPS})
-          ON COLUMNS(*) INTO NAME factor VALUE level)
-    GROUP BY ALL),
-ranked AS (
-    SELECT *, count(*) OVER (PARTITION BY factor) AS levels,
-           row_number() OVER (PARTITION BY factor ORDER BY trips DESC, level) AS place
-    FROM counts)
-SELECT factor, level::VARCHAR AS level, trips FROM ranked WHERE levels <= 7 OR place <= 6
-UNION ALL
-SELECT factor, '(Other)', sum(trips)::BIGINT FROM ranked WHERE levels > 7 AND place > 6 GROUP BY factor"""
+TOP_METER_LEVELS = _top_levels(f"(SELECT tpep_pickup_datetime AS pickup FROM {sql.FIRST_PASS_TRIPS})")
+
+TOP_CONTEST_LEVELS = _top_levels("(SELECT pickup_datetime AS pickup FROM contest_train)")
 
 TRIPS_PER_WEEKDAY = f"SELECT pickup_dow, count(*) AS trips FROM {sql.CLEAN_TRIPS} GROUP BY pickup_dow"
 

@@ -23,7 +23,8 @@ from tripclock.operators.least_squares import (
 )
 from tripclock.operators.lookups import local_table
 from tripclock.operators.moments import Cells, Moments, cell_moments
-from tripclock.operators.summaries import long_form, six_number_summary
+from tripclock.operators.summaries import summarize_tables
+from tripclock.plans import prepared
 from tripclock.sources import inputs
 from tripclock.sources.layouts import COORDINATES, DURATION, METER_PICKUP
 from tripclock.sources.store import Store
@@ -44,10 +45,6 @@ SMALLEST_MONTH = 100
 _NUMERIC_CANDIDATES = [term for term in CANDIDATES if term != WEEKDAY]
 
 
-def _first_pass(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.first_pass_trips(inputs.meter_trips(spark, data_dir))
-
-
 def _candidate_cells(trips: DataFrame) -> Cells:
     return cell_moments(trips, [DURATION, *_NUMERIC_CANDIDATES], {WEEKDAY: WEEKDAY})
 
@@ -68,7 +65,7 @@ def _fit_feature_sets(cells: Cells) -> dict[str, OlsFit]:
 
 def term_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate the duration and the candidate terms with each other, to spot redundant ones."""
-    moments = _with_weekday_code(_candidate_cells(_first_pass(spark, data_dir))).select([DURATION, *CANDIDATES])
+    moments = _with_weekday_code(_candidate_cells(prepared.first_pass(spark, data_dir))).select([DURATION, *CANDIDATES])
     correlations = moments.correlations().tolist()
     rows = [
         (first, second, moments.n, correlations[row][column])
@@ -95,14 +92,14 @@ def select_features(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Each set's R squared, adjusted R squared and F test are stored as ``feature_set_fits``.
     """
-    fits = _fit_feature_sets(_candidate_cells(_first_pass(spark, data_dir)))
+    fits = _fit_feature_sets(_candidate_cells(prepared.first_pass(spark, data_dir)))
     Store(spark, output_dir).save_table("feature_set_fits", fit_table(spark, fits).coalesce(1))
     return coefficient_table(spark, fits)
 
 
 def ols_fit_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the three feature sets by explained share, F test and exact residual quartiles."""
-    trips = _first_pass(spark, data_dir)
+    trips = prepared.first_pass(spark, data_dir)
     cells = _candidate_cells(trips)
     fits = _fit_feature_sets(cells)
     # The other inputs come from the two times, which first-pass trips always have.
@@ -111,7 +108,7 @@ def ols_fit_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn(WEEKDAY, factors.level_code(WEEKDAY, cells.levels[WEEKDAY]))
         .withColumns({name: fit.residual() for name, fit in fits.items()})
     )
-    quartiles = six_number_summary(long_form(residuals, list(fits)), "value", ["column_name"]).selectExpr(
+    quartiles = summarize_tables({"residuals": (residuals, list(fits))}, "kind").selectExpr(
         "column_name AS feature_set",
         "min_value AS res_min",
         "q1 AS res_q1",
@@ -128,7 +125,7 @@ def ols_weekday_factor(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The alphabetically first weekday is the baseline.
     """
-    cells = _candidate_cells(_first_pass(spark, data_dir))
+    cells = _candidate_cells(prepared.first_pass(spark, data_dir))
     indicators = _weekday_indicators(cells, sorted(cells.keys[WEEKDAY].tolist())[1:])
     place = CANDIDATES.index(WEEKDAY)
     fit = fit_ols(cells.pool(indicators), DURATION, [*CANDIDATES[:place], *indicators, *CANDIDATES[place + 1 :]])
@@ -137,7 +134,7 @@ def ols_weekday_factor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backward_elimination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the weakest candidate term and refit until all that remain are significant at 5%."""
-    moments = _with_weekday_code(_candidate_cells(_first_pass(spark, data_dir)))
+    moments = _with_weekday_code(_candidate_cells(prepared.first_pass(spark, data_dir)))
     return eliminate_backward(spark, moments, DURATION, CANDIDATES)
 
 
@@ -145,7 +142,7 @@ def monthly_ols_fits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the chosen features on each month's clean trips, to see whether their weights are stable."""
     terms = [*COORDINATES, "pickup_hour", "passenger_count"]
     month_keys = {"year": f"year({METER_PICKUP})", "month": "pickup_month"}
-    cells = cell_moments(cleaning.clean_trips(inputs.meter_trips(spark, data_dir)), [DURATION, *terms], month_keys)
+    cells = cell_moments(prepared.clean(spark, data_dir), [DURATION, *terms], month_keys)
     rows = []
     for (year, month), of_month in cells.where(cells.n >= SMALLEST_MONTH).groups(list(month_keys)).items():
         fit = fit_ols(of_month.pool(), DURATION, terms)

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripclock.operators.metrics import compare_models
-from tripclock.operators.ridge import DurationModel
+from tripclock.operators.ridge import DurationModel, model_name
 from tripclock.plans import preparation
-from tripclock.plans.training import model_name, predictions_name, train_and_save
+from tripclock.plans.training import train_and_save
 from tripclock.sources import inputs
-from tripclock.sources.exports import write_predictions
+from tripclock.sources.exports import predictions_name, write_predictions
 from tripclock.sources.store import Store
 
 HOLDOUT_ERRORS = "holdout_errors"

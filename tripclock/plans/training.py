@@ -9,24 +9,17 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripclock.operators import cleaning, splitting
+from tripclock.operators import cleaning, mllib, splitting
 from tripclock.operators.encoding import Encoding, complete_trips
-from tripclock.operators.metrics import METRICS, compare_models
-from tripclock.operators.ridge import DurationModel, fit_duration_model, weights_table
+from tripclock.operators.lookups import local_table
+from tripclock.operators.metrics import compare_models
+from tripclock.operators.pairing import count_copies
+from tripclock.operators.ridge import DurationModel, fit_duration_model, model_name, weights_table
 from tripclock.operators.summaries import union_labeled
+from tripclock.plans import prepared
 from tripclock.sources import exports, inputs
-from tripclock.sources.layouts import PREDICTION, TRIP_ID
-from tripclock.sources.store import Store
-
-
-def model_name(source: str) -> str:
-    """The name in the store of the model that was trained on ``source``."""
-    return f"{source}_model"
-
-
-def predictions_name(source: str) -> str:
-    """The name in the store of that model's holdout predictions."""
-    return f"{source}_predictions"
+from tripclock.sources.layouts import CONTEST_PICKUP, METER_PICKUP, PREDICTION, TRIP_ID
+from tripclock.sources.store import Store, materialize
 
 
 def train_and_save(store: Store, source: str, trips: DataFrame, label: str = "manual") -> DurationModel:
@@ -35,15 +28,11 @@ def train_and_save(store: Store, source: str, trips: DataFrame, label: str = "ma
     return DurationModel.load(store, model_name(source))
 
 
-def contest_training_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.labeled_trips(inputs.contest_train(spark, data_dir))
-
-
 def _training_and_holdout(spark: SparkSession, data_dir: str) -> tuple[Mapping[str, DataFrame], DataFrame]:
     """Each source's training trips, and the meter holdout."""
-    clean = cleaning.clean_trips(inputs.meter_trips(spark, data_dir))
+    clean = prepared.clean(spark, data_dir)
     training, holdout = splitting.sides(splitting.split_by_key(clean))
-    return {"meter": training, "contest": contest_training_trips(spark, data_dir)}, holdout
+    return {"meter": training, "contest": prepared.contest_training(spark, data_dir)}, holdout
 
 
 def train_duration_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -53,6 +42,20 @@ def train_duration_models(spark: SparkSession, data_dir: str, output_dir: str |
     return weights_table(spark, {source: train_and_save(store, source, trips) for source, trips in training.items()})
 
 
+def train_mllib_pipeline(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Fit the contest model as a stock MLlib pipeline, save it and report the saved weights.
+
+    It is stored as ``contest_pipeline``. Without a trip to train on there is none, and no row.
+    """
+    trips = prepared.contest_training(spark, data_dir)
+    weights = {}
+    if not complete_trips(trips).isEmpty():
+        store = Store(spark, output_dir)
+        mllib.save_pipeline(mllib.fit_pipeline(trips), store, "contest_pipeline")
+        weights = mllib.pipeline_weights(mllib.load_pipeline(store, "contest_pipeline"))
+    return local_table(spark, weights.items(), "term string, weight double")
+
+
 def score_holdout(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save both models, and export each one's holdout predictions as a CSV file.
 
@@ -60,13 +63,14 @@ def score_holdout(spark: SparkSession, data_dir: str, output_dir: str | None = N
     stops before it changes anything. Returns both as read back.
     """
     store = Store(spark, output_dir)
-    folders = {source: store.path(predictions_name(source)) for source in inputs.SOURCES}
-    for folder in filter(store.files.exists, folders.values()):
-        raise FileExistsError(f"the export {folder} exists already")
+    folders = {source: store.path(exports.predictions_name(source)) for source in inputs.SOURCES}
+    for folder in folders.values():
+        if store.files.exists(folder):
+            raise FileExistsError(f"the export {folder} exists already")
 
     training, holdout = _training_and_holdout(spark, data_dir)
     # Finding the holdout reads all trips, so it is kept rather than found once per model.
-    holdout = store.save_table("meter_holdout", holdout)
+    holdout = materialize(holdout)
     for source, trips in training.items():
         exports.write_predictions(train_and_save(store, source, trips).score(holdout), folders[source])
     return union_labeled({source: exports.read_predictions(spark, folder) for source, folder in folders.items()}, "model")
@@ -76,7 +80,7 @@ def evaluate_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the two sources' models on the meter holdout by five error metrics."""
     training, holdout = _training_and_holdout(spark, data_dir)
     models = {source: fit_duration_model(trips) for source, trips in training.items()}
-    return compare_models(holdout, models).selectExpr("model", *METRICS)
+    return compare_models(holdout, models).drop("training_trips")
 
 
 def score_contest_test(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -85,7 +89,7 @@ def score_contest_test(spark: SparkSession, data_dir: str, output_dir: str | Non
     The export is ``contest_test_predictions``. A trip that can't be encoded gets a null.
     """
     store = Store(spark, output_dir)
-    model = train_and_save(store, "contest", contest_training_trips(spark, data_dir))
+    model = train_and_save(store, "contest", prepared.contest_training(spark, data_dir))
     scored = model.score(cleaning.unlabeled_trips(inputs.contest_test(spark, data_dir))).selectExpr(TRIP_ID, PREDICTION)
     folder = store.path("contest_test_predictions")
     exports.write_export(scored, folder, single_file=False)
@@ -94,9 +98,20 @@ def score_contest_test(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def unscorable_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the clean meter trips that the contest model can't encode, with the reason."""
-    encoding = Encoding.fit(complete_trips(contest_training_trips(spark, data_dir)))
+    encoding = Encoding.fit(complete_trips(prepared.contest_training(spark, data_dir)))
     return (
-        cleaning.clean_trips(inputs.meter_trips(spark, data_dir))
+        prepared.clean(spark, data_dir)
         .selectExpr(TRIP_ID, "pickup_month", "pickup_hour", f"{encoding.obstacle_sql()} AS reason")
         .where("reason IS NOT NULL")
     )
+
+
+def leaked_holdout_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the holdout trips that a model was trained on after all, under another id.
+
+    Records that a meter sent twice can land on both sides of the split, and the contest holds some
+    of the meters' trips. Either makes the holdout errors look better than they are.
+    """
+    training, holdout = _training_and_holdout(spark, data_dir)
+    contest = cleaning.under_cap(inputs.contest_train(spark, data_dir)).withColumnRenamed(CONTEST_PICKUP, METER_PICKUP)
+    return count_copies(holdout, {"meter_copies": training["meter"], "contest_copies": contest})

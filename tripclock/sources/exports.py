@@ -28,6 +28,11 @@ def read_export(spark: SparkSession, folder: str, schema: StructType | str) -> D
     return spark.read.schema(schema).options(**options).csv(folder)
 
 
+def predictions_name(source: str) -> str:
+    """The name in a store of the holdout predictions of the model that was trained on ``source``."""
+    return f"{source}_predictions"
+
+
 def write_predictions(scored: DataFrame, folder: str, single_file: bool = True) -> None:
     """Export the id, true duration and prediction of each scored trip."""
     write_export(scored.select(TRIP_ID, DURATION, PREDICTION), folder, single_file)

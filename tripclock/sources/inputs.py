@@ -10,40 +10,60 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripclock.sources import layouts
 from tripclock.sources.files import FileSystem
-from tripclock.sources.text import read_text_lines
+from tripclock.sources.store import Store
+from tripclock.sources.text import land_new_files, read_text_lines
 
 # The two sources of trips. A model goes by the name of the source that it was trained on.
 SOURCES = ("meter", "contest")
 
+SCHEMAS = {
+    "meter_trips": layouts.METER.table_schema,
+    "contest_train": layouts.CONTEST_TRAIN.table_schema,
+    "contest_test": layouts.CONTEST_TEST.table_schema,
+    "meter_lines": layouts.LINES_SCHEMA,
+    "contest_train_lines": layouts.LINES_SCHEMA,
+    "contest_test_lines": layouts.LINES_SCHEMA,
+    "meter_model_scores": layouts.SCORES_SCHEMA,
+    "contest_model_scores": layouts.SCORES_SCHEMA,
+}
 
-def _read_table(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
 
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
 
-def _read_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    if FileSystem(spark, str(data_dir)).exists(f"{data_dir}/{name}.parquet"):
-        return _read_table(spark, data_dir, name, layouts.LINES_SCHEMA)
-    return read_text_lines(spark, f"{data_dir}/{name}")
+
+def _read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def _read_lines(spark: SparkSession, data_dir: str, name: str, landing: Store | None = None) -> DataFrame:
+    if FileSystem(spark, str(data_dir)).exists(table_path(data_dir, name)):
+        return _read_table(spark, data_dir, name)
+    folder = f"{data_dir}/{name}"
+    return land_new_files(landing, f"landed_{name}", folder) if landing else read_text_lines(spark, folder)
 
 
 def meter_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The meters' own records: both times, and no stored duration."""
-    return _read_table(spark, data_dir, "meter_trips", layouts.METER.table_schema)
+    return _read_table(spark, data_dir, "meter_trips")
 
 
 def contest_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prediction contest's labeled trips: a pickup time and a stored duration."""
-    return _read_table(spark, data_dir, "contest_train", layouts.CONTEST_TRAIN.table_schema)
+    return _read_table(spark, data_dir, "contest_train")
 
 
 def contest_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prediction contest's unlabeled trips."""
-    return _read_table(spark, data_dir, "contest_test", layouts.CONTEST_TEST.table_schema)
+    return _read_table(spark, data_dir, "contest_test")
+
 
+def meter_lines(spark: SparkSession, data_dir: str, landing: Store | None = None) -> DataFrame:
+    """The lines of the meters' CSV files.
 
-def meter_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines of the meters' CSV files."""
-    return _read_lines(spark, data_dir, "meter_lines")
+    A job that runs again as files are added passes a ``landing`` store, where lines keep their ids.
+    """
+    return _read_lines(spark, data_dir, "meter_lines", landing)
 
 
 def contest_train_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +78,4 @@ def contest_test_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_scores(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """Stored predictions for one holdout, by the source that the model was trained on."""
-    return {
-        model: _read_table(spark, data_dir, f"{model}_model_scores", layouts.SCORES_SCHEMA)
-        for model in SOURCES
-    }
+    return {model: _read_table(spark, data_dir, f"{model}_model_scores") for model in SOURCES}

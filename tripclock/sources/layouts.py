@@ -26,11 +26,14 @@ class Layout:
     fields: Mapping[str, str]
     header_start: str
 
+    @property
+    def schema(self) -> str:
+        return ", ".join(f"{quoted(name)} {kind}" for name, kind in self.fields.items())
+
     @property
     def table_schema(self) -> str:
         """The schema of the typed table: a trip id, then the fields."""
-        columns = {TRIP_ID: "bigint", **self.fields}
-        return ", ".join(f"{quoted(name)} {kind}" for name, kind in columns.items())
+        return f"{TRIP_ID} bigint, {self.schema}"
 
 
 METER = Layout(

@@ -28,11 +28,12 @@ def well_formed_lines(lines: DataFrame, layout: Layout) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame, layout: Layout, keep: Sequence[str] = ()) -> DataFrame:
-    """One typed row per well-formed line, with the line's id as ``trip_id``.
+    """One row of the declared schema per well-formed line, with the line's id as ``trip_id``.
 
     An empty field is null. Which lines stay doesn't depend on the columns that are read
     afterwards. ``keep`` names further columns of ``lines`` to pass on.
     """
+    # from_csv is no faster, and can't turn quoting off: it then takes NUL as the quote character.
     values = ", ".join(
         f"CAST(nullif(fields[{position}], '') AS {kind}) AS {quoted(name)}"
         for position, (name, kind) in enumerate(layout.fields.items())

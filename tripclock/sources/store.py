@@ -72,6 +72,10 @@ class Store:
             raise FileNotFoundError(f"nothing is stored as {name!r} in {self.root}")
         return folders
 
+    def current_folder(self, name: str) -> str:
+        """The folder of the last write of ``name``."""
+        return self.current_folders(name)[-1]
+
     @contextmanager
     def new_version(self, name: str, label: str = "manual", append: bool = False) -> Iterator[str]:
         """Yield an unused folder to write to, and commit it if the block ends without an error."""
@@ -98,12 +102,11 @@ class Store:
         partition_by: Sequence[str] = (),
         append: bool = False,
         label: str = "manual",
-    ) -> DataFrame:
-        """Replace the table ``name`` by ``rows`` or append them, and return the stored table."""
+    ) -> None:
+        """Replace the table ``name`` by ``rows``, or append them to it."""
         with self.new_version(name, label, append) as folder:
             rows.write.parquet(folder, partitionBy=list(partition_by))
             self.files.write_text(f"{folder}/{_SCHEMA_FILE}", rows.schema.json())
-        return self.table(name)
 
     def table(self, name: str) -> DataFrame:
         """The stored table ``name``, which this also makes available to SQL under that name."""
@@ -120,7 +123,7 @@ class Store:
             self.files.write_text(f"{folder}/{_DOCUMENT_FILE}", json.dumps(document, indent=1))
 
     def document(self, name: str) -> dict[str, Any]:
-        return json.loads(self.files.read_text(f"{self.current_folders(name)[-1]}/{_DOCUMENT_FILE}"))
+        return json.loads(self.files.read_text(f"{self.current_folder(name)}/{_DOCUMENT_FILE}"))
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -1,39 +1,71 @@
-"""Landing raw text files as numbered lines."""
+"""Landing raw text files as numbered lines: ``line_id``, ``file_name`` and ``line``."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripclock.operators.lookups import Lookup
-from tripclock.sources.store import materialize
+from tripclock.sources.layouts import Layout
+from tripclock.sources.records import infer_layout, parse_lines
+from tripclock.sources.store import Store, materialize
+
 
+def with_origin(text: DataFrame) -> DataFrame:
+    """The lines of Spark's text reader, batch or streaming, each with its file and input split."""
+    return text.selectExpr(
+        "_metadata.file_path AS path",
+        "_metadata.file_name AS file_name",
+        "_metadata.file_block_start AS split",
+        "value AS line",
+    )
 
-def read_text_lines(spark: SparkSession, path: str, first_id: int = 1) -> DataFrame:
-    """The lines of the files at ``path``, as ``line_id``, ``file_name`` and ``line``.
 
-    Ids count up through the files in order of their paths. They depend on the files alone, not on
-    how Spark happened to split them, so splits and holdouts that are keyed by them repeat. The
-    text is not shuffled: each block of a file only learns how many lines precede it.
+def number_text(text: DataFrame, first_id: int = 1) -> DataFrame:
+    """Number the unshuffled lines of :func:`with_origin`, taking the files in order of their paths.
+
+    The ids depend on the files alone, not on how Spark split them, so holdouts that are keyed by
+    them repeat. The text is not shuffled: each split only learns how many lines precede it.
     """
     # The arrival numbers hold for one reading only, so that reading is kept.
-    text = materialize(
-        spark.read.text(path).selectExpr(
-            "_metadata.file_path AS path",
-            "_metadata.file_name AS file_name",
-            "_metadata.file_block_start AS block",
-            "monotonically_increasing_id() AS arrival",
-            "value AS line",
-        )
-    )
-    # One row per input split, as many as Spark itself lists in order to plan the read.
-    blocks = text.groupBy("path", "block").agg(
-        F.expr("count(*) AS lines"), F.expr("min(arrival) AS first_arrival")
-    )
-    preceding = "sum(lines) OVER (ORDER BY path, block) - lines"
-    shifts = blocks.selectExpr("path", "block", f"{preceding} - first_arrival AS shift")
-    return (
-        Lookup.of(shifts)
-        .attach(text, ["path", "block"])
-        .selectExpr(f"arrival + shift + {first_id} AS line_id", "file_name", "line")
-    )
+    text = materialize(text.selectExpr("*", "monotonically_increasing_id() AS arrival"))
+    # One row per split: as many as Spark itself lists in order to plan the read.
+    splits = text.groupBy("path", "split").agg(F.expr("count(*) AS lines"), F.expr("min(arrival) AS first_arrival"))
+    preceding = "sum(lines) OVER (ORDER BY path, split) - lines"
+    shifts = Lookup.of(splits.selectExpr("path", "split", f"{preceding} - first_arrival AS shift"))
+    numbered = shifts.attach(text, ["path", "split"])
+    return numbered.selectExpr(f"arrival + shift + {first_id} AS line_id", "file_name", "line")
+
+
+def read_text_lines(spark: SparkSession, paths: str | Sequence[str], first_id: int = 1) -> DataFrame:
+    """The numbered lines of the files at ``paths``."""
+    return number_text(with_origin(spark.read.text(paths)), first_id)
+
+
+def land_new_files(store: Store, name: str, folder: str) -> DataFrame:
+    """Add the files of ``folder`` that the table ``name`` lacks, and return all its lines.
+
+    New lines get the next free ids, so a line keeps its id while files come and go.
+    """
+    text = with_origin(store.spark.read.text(folder))
+    last_id = 0
+    if store.has(name):
+        landed = Lookup.of(store.table(name).groupBy("file_name").agg(F.expr("max(line_id) AS last_id"))).table
+        last_id = landed.selectExpr("coalesce(max(last_id), 0)").first()[0]
+        # One name per file, as in Spark's own listing. As a filter they keep those files unread.
+        text = text.where(~F.col("file_name").isin([row.file_name for row in landed.collect()]))
+    store.save_table(name, number_text(text, last_id + 1), append=True)
+    return store.table(name)
+
+
+def read_csv(spark: SparkSession, path: str, layout: Layout | None = None) -> DataFrame:
+    """The well-formed records of headed CSV files, each with a ``trip_id``.
+
+    Without a ``layout``, the first line gives the names and all values together give the types.
+    """
+    lines = read_text_lines(spark, path)
+    if layout is None:
+        layout = infer_layout(lines, lines.selectExpr("coalesce(min_by(line, line_id), '')").first()[0])
+    return parse_lines(lines, layout)

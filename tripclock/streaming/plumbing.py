@@ -2,23 +2,61 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from tripclock.functions.sqltext import quoted
 from tripclock.sources.store import Store
+from tripclock.sources.text import with_origin
 
 FILES_PER_BATCH = 1000
 
+# For state of a few thousand rows: each partition writes checkpoint files in every batch.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "2"}
+
+# For state with a row per trip, which belongs on the executors' disks rather than their heaps.
+LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+
+def _inbox_reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    # Spark would otherwise ignore files that are a week older than the newest it has seen.
+    return spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
 
 def read_inbox(spark: SparkSession, folder: str, schema: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The Parquet files that arrive anywhere under ``folder``, as a stream with a declared schema."""
-    # Spark would otherwise ignore files that are a week older than the newest it has seen.
-    options = {"recursiveFileLookup": "true", "maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
-    return spark.readStream.schema(schema).options(**options).parquet(folder)
+    return _inbox_reader(spark, files_per_batch).schema(schema).parquet(folder)
+
+
+def read_text_inbox(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """The lines of the raw text files that arrive anywhere under ``folder``, as a stream."""
+    return with_origin(_inbox_reader(spark, files_per_batch).text(folder))
+
+
+@contextmanager
+def query_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings to the queries started in the block, which copy the session as they start."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def _start(writer: DataStreamWriter, store: Store, name: str, interval: str | None) -> StreamingQuery:
@@ -36,39 +74,47 @@ def appended_table(store: Store, name: str) -> DataFrame:
     return store.spark.read.parquet(store.path(name))
 
 
-def for_each_batch(
+def commit_batches(
     rows: DataFrame,
     mode: str,
-    write: Callable[[DataFrame, str], object],
+    commit: Callable[[DataFrame, str], None],
     store: Store,
     name: str,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Hand each batch to ``write``, with a label for it. After a stop the last one may come again."""
-    writer = rows.writeStream.outputMode(mode).foreachBatch(lambda batch, number: write(batch, f"batch-{number}"))
-    return _start(writer, store, name, interval)
+    """Have ``commit`` save each batch to the store's ``name`` exactly once, labeled with the batch's number."""
+
+    def commit_once(batch: DataFrame, number: int) -> None:
+        label = str(number)
+        if store.has(name, label):
+            # A stop came just after the commit. Spark still needs the batch run to rebuild its state.
+            batch.write.format("noop").mode("append").save()
+        else:
+            commit(batch, label)
+
+    return _start(rows.writeStream.outputMode(mode).foreachBatch(commit_once), store, name, interval)
 
 
 def replace_rows(totals: DataFrame, store: Store, name: str, interval: str | None = None) -> StreamingQuery:
     """Replace a stored table by the whole of a small streaming aggregate after each batch."""
+
+    def replace(batch: DataFrame, label: str) -> None:
+        store.save_table(name, batch, label=label)
+
     store.create_table(name, totals.schema)
-    return for_each_batch(
-        totals, "complete", lambda batch, label: store.save_table(name, batch, label=label), store, name, interval
-    )
+    with query_settings(totals.sparkSession, SMALL_STATE):
+        return commit_batches(totals, "complete", replace, store, name, interval)
 
 
 def upsert_rows(totals: DataFrame, key: str, store: Store, name: str, interval: str | None = None) -> StreamingQuery:
-    """Merge the groups of a streaming aggregate that a batch changed into a stored table.
-
-    The table is rewritten, which suits aggregates whose size doesn't follow the number of trips.
-    """
-    store.create_table(name, totals.schema)
-    values = [
-        F.expr(f"max_by({quoted(column)}, is_new) AS {quoted(column)}") for column in totals.columns if column != key
-    ]
+    """Merge the groups of a small streaming aggregate that a batch changed into a stored table."""
+    newest = [F.expr(f"max_by({quoted(column)}, is_new) AS {quoted(column)}") for column in totals.columns if column != key]
 
     def merge(changed: DataFrame, label: str) -> None:
-        both = changed.selectExpr("*", "true AS is_new").unionByName(store.table(name).selectExpr("*", "false AS is_new"))
-        store.save_table(name, both.groupBy(key).agg(*values), label=label)
+        stored = store.table(name).selectExpr("*", "false AS is_new")
+        merged = changed.selectExpr("*", "true AS is_new").unionByName(stored).groupBy(key).agg(*newest)
+        store.save_table(name, merged, label=label)
 
-    return for_each_batch(totals, "update", merge, store, name, interval)
+    store.create_table(name, totals.schema)
+    with query_settings(totals.sparkSession, SMALL_STATE):
+        return commit_batches(totals, "update", merge, store, name, interval)

@@ -2,36 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tripclock.operators.metrics import METRICS, error_metrics
+from tripclock.operators.metrics import error_metrics
+from tripclock.operators.pairing import IS_PAIRED, PAIR_COLUMNS, score_arrivals, scores_by_trip
 from tripclock.operators.summaries import union_labeled
-from tripclock.sources.layouts import DURATION, PREDICTION, TRIP_ID
+from tripclock.sources.layouts import TRIP_ID
 from tripclock.sources.store import Store
-from tripclock.streaming.plumbing import append_rows, replace_rows
+from tripclock.streaming.plumbing import LARGE_STATE, commit_batches, query_settings, replace_rows
 
 RUNNING_METRICS = "running_error_metrics"
 PAIRED_PREDICTIONS = "paired_predictions"
 
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.join.stateFormatVersion": "3",
-}
-
 
 def track_error_metrics(
     meter: DataFrame, contest: DataFrame, store: Store, interval: str | None = None
 ) -> StreamingQuery:
     """Keep both models' error metrics over all their scored trips so far in ``running_error_metrics``."""
     metrics = error_metrics(union_labeled({"meter": meter, "contest": contest}, "model"), ["model"])
-    return replace_rows(metrics.selectExpr("model", *METRICS), store, RUNNING_METRICS, interval)
+    return replace_rows(metrics.where("n > 0"), store, RUNNING_METRICS, interval)
 
 
 def pair_arriving_scores(
@@ -39,25 +30,25 @@ def pair_arriving_scores(
 ) -> StreamingQuery:
     """Append a trip to ``paired_predictions``, once, as soon as both models have scored it.
 
-    The two predictions may come any time apart, so no trip's state expires. It is kept on the
-    executors' disks rather than their heaps, unless the session names a state store of its own.
+    The two predictions may come any time apart, so a trip's state never expires. It is one row of
+    a streaming aggregate, which merges the copies of a trip before they are shuffled. Dropping
+    duplicates and joining the streams would keep six rows, and send all copies to one task.
     """
-    # Dropping copies first keeps a much-repeated trip from multiplying in the join.
-    first = meter.dropDuplicates([TRIP_ID]).selectExpr(TRIP_ID, DURATION, f"{PREDICTION} AS prediction_meter")
-    second = contest.dropDuplicates([TRIP_ID]).selectExpr(TRIP_ID, f"{PREDICTION} AS prediction_contest")
-    with _state_on_disk(meter.sparkSession):
-        return append_rows(first.join(second, TRIP_ID), store, PAIRED_PREDICTIONS, interval)
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Choose RocksDB for the queries started in the block, which copy the settings as they start."""
-    is_chosen = any(spark.conf.get(setting, None) for setting in _STATE_ON_DISK)
-    settings = {} if is_chosen else _STATE_ON_DISK
-    for setting, value in settings.items():
-        spark.conf.set(setting, value)
-    try:
-        yield
-    finally:
-        for setting in settings:
-            spark.conf.unset(setting)
+    arrivals = score_arrivals(meter, contest)
+    paired = scores_by_trip(arrivals).where(IS_PAIRED).selectExpr("*", "true AS is_paired")
+    # A copy of a trip that is paired already updates its row again. Taking the batch's own rows off
+    # the totals shows the trips for which one model was still missing before it.
+    taken_off = arrivals.selectExpr(TRIP_ID, "-meter_rows AS meter_rows", "-contest_rows AS contest_rows")
+    changes = paired.unionByName(taken_off, allowMissingColumns=True)
+    figures = [
+        F.expr("any(is_paired) AND (sum(meter_rows) = 0 OR sum(contest_rows) = 0) AS is_new"),
+        *(F.expr(f"max({name}) AS {name}") for name in PAIR_COLUMNS if name != TRIP_ID),
+    ]
+
+    def append_new_pairs(batch: DataFrame, label: str) -> None:
+        pairs = batch.groupBy(TRIP_ID).agg(*figures).where("is_new").selectExpr(*PAIR_COLUMNS)
+        store.save_table(PAIRED_PREDICTIONS, pairs, append=True, label=label)
+
+    store.create_table(PAIRED_PREDICTIONS, paired.selectExpr(*PAIR_COLUMNS).schema)
+    with query_settings(meter.sparkSession, LARGE_STATE):
+        return commit_batches(changes, "update", append_new_pairs, store, PAIRED_PREDICTIONS, interval)

@@ -8,22 +8,37 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripclock.functions import clock
 from tripclock.operators.cleaning import clean_trips
-from tripclock.operators.ridge import DurationModel
+from tripclock.operators.ridge import DurationModel, model_name
 from tripclock.sources.layouts import DURATION, METER, METER_PICKUP, PREDICTION, TRIP_ID
 from tripclock.sources.records import parse_lines
 from tripclock.sources.store import Store
-from tripclock.streaming.plumbing import append_rows, upsert_rows
+from tripclock.sources.text import number_text
+from tripclock.streaming.plumbing import append_rows, commit_batches, upsert_rows
 
 ARRIVED_TRIPS = "arrived_trips"
+ARRIVED_FILE_TRIPS = "arrived_file_trips"
 HOURLY_STATS = "hourly_trip_stats"
 ARRIVED_PREDICTIONS = "arrived_predictions"
 
+# Each batch of raw files numbers its lines in a range of its own, so it needs no earlier ids.
+_IDS_PER_BATCH = 10**12
+
 
 def clean_arriving_lines(lines: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
-    """Parse and clean the lines of arriving meter files, and append them to ``arrived_trips``."""
+    """Parse and clean the landed lines of arriving meter files, and append them to ``arrived_trips``."""
     return append_rows(clean_trips(parse_lines(lines, METER)), store, ARRIVED_TRIPS, interval)
 
 
+def clean_arriving_files(text: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
+    """Number, parse and clean the lines of arriving raw CSV files, and append them to ``arrived_file_trips``."""
+
+    def append(batch: DataFrame, label: str) -> None:
+        lines = number_text(batch, first_id=int(label) * _IDS_PER_BATCH + 1)
+        store.save_table(ARRIVED_FILE_TRIPS, clean_trips(parse_lines(lines, METER)), append=True, label=label)
+
+    return commit_batches(text, "append", append, store, ARRIVED_FILE_TRIPS, interval)
+
+
 def track_hourly_stats(meter: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
     """Keep the count and the mean and longest duration of each hour's clean trips in ``hourly_trip_stats``.
 
@@ -46,11 +61,11 @@ def track_hourly_stats(meter: DataFrame, store: Store, interval: str | None = No
 
 
 def score_arriving_trips(
-    meter: DataFrame, store: Store, model_name: str, interval: str | None = None
+    meter: DataFrame, store: Store, interval: str | None = None, source: str = "contest"
 ) -> StreamingQuery:
     """Predict each arriving clean trip with a saved model, and append it to ``arrived_predictions``.
 
-    The model is loaded once, at the start. A trip that it can't encode gets a null prediction.
+    The model of ``source`` is loaded once, at the start. A trip that it can't encode gets a null.
     """
-    scored = DurationModel.load(store, model_name).score(clean_trips(meter))
+    scored = DurationModel.load(store, model_name(source)).score(clean_trips(meter))
     return append_rows(scored.selectExpr(TRIP_ID, DURATION, PREDICTION), store, ARRIVED_PREDICTIONS, interval)
