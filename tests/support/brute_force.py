@@ -122,7 +122,9 @@ class Ridge:
         trips = complete(trips, [*NUMBERS, "pickup_month", "pickup_hour"])
         self.extras = extras or {}
         self.training_trips = len(trips)
-        self.months, self.hours = (int(np.max(trips[name].to_numpy(), initial=-1)) for name in ("pickup_month", "pickup_hour"))
+        self.months, self.hours = (
+            int(np.max(trips[name].to_numpy(), initial=-1)) for name in ("pickup_month", "pickup_hour")
+        )
         inputs = self._inputs(trips)
         self.weights = dict.fromkeys(["intercept", *inputs], 0.0 if len(trips) else None)
         if len(trips):

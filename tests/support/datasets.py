@@ -82,7 +82,9 @@ def holdout_ids(first: int, how_many: int) -> list[int]:
     return list(islice((trip_id for trip_id in count(first) if bucket_of(trip_id) < 5), how_many))
 
 
-def meter_trip(trip_id: int, pickup: datetime = datetime(2016, 4, 15, 8, 7, 6), seconds: float = 600, **changes) -> dict:
+def meter_trip(
+    trip_id: int, pickup: datetime = datetime(2016, 4, 15, 8, 7, 6), seconds: float = 600, **changes
+) -> dict:
     """An ordinary meter record, but for the ``changes``."""
     return {
         "trip_id": trip_id,
@@ -126,7 +128,12 @@ def _odd_changes() -> list[dict]:
     changes = [{name: None} for name in METER.fields]
     changes += [dict.fromkeys(METER.fields)]
     changes += [{name: value} for name in COORDINATES for value in (0.0, -0.0, math.nan, math.inf, -math.inf)]
-    changes += [{"pickup_longitude": -181.0}, {"pickup_latitude": 90.5}, {"passenger_count": -3}, {"passenger_count": 96}]
+    changes += [
+        {"pickup_longitude": -181.0},
+        {"pickup_latitude": 90.5},
+        {"passenger_count": -3},
+        {"passenger_count": 96},
+    ]
     changes += [{"store_and_fwd_flag": flag} for flag in ("", "n", "N ", '"Y', "\\")]
     changes += [{"seconds": seconds} for seconds in (0, 0.4, -90, 59, 3599, 3600, 3601, 7200, 86_000, 900_000, -20_000)]
     changes += [
@@ -154,7 +161,10 @@ _ODD_METER_LINES = [
     *(METER_LINE[:40], METER_LINE + ",", METER_LINE + METER_LINE, METER_LINE + "\n", " " + METER_LINE),
     *("传输失败;retry=3", "0" * 30_000, '2,"a,b",c'),
     *(_with_field(0, text) for text in ("007", "-0", "+1", "2147483647", "2147483648", "-2147483648", "٢")),
-    *(_with_field(1, f"{day} 10:00:00") for day in ("2016-02-30", "2015-02-29", "2016-02-29", "0000-01-01", "2016-4-15")),
+    *(
+        _with_field(1, f"{day} 10:00:00")
+        for day in ("2016-02-30", "2015-02-29", "2016-02-29", "0000-01-01", "2016-4-15")
+    ),
     *(_with_field(2, text) for text in ("2016-04-15 24:00:00", "2016-04-15T08:17:06", "2016-04-15 08:17:06.5")),
     *(_with_field(3, text) for text in ("n/a", "1.5", "1 ")),
     *(_with_field(5, text) for text in ("-73.", "-.5", "7e1", "NaN", "Infinity", "-0.000", "-73")),
@@ -203,7 +213,9 @@ def awkward_rows() -> dict[str, Rows]:
 
     # The contest ends in May and has no trip after 23:00, which leaves some meter trips out of range.
     own = [random_trip(draw, 0, days=150) for _ in range(400)]
-    contest = [as_contest(trip, place) for place, trip in enumerate(own + ordinary[:140] + ordinary[-10:] + odd + copies[:300])]
+    contest = [
+        as_contest(trip, place) for place, trip in enumerate(own + ordinary[:140] + ordinary[-10:] + odd + copies[:300])
+    ]
     for trip in contest:
         pickup = trip["pickup_datetime"]
         if pickup and (pickup.month > 5 or pickup.hour == 23):

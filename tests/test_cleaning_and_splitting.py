@@ -25,9 +25,15 @@ def test_each_table_keeps_the_right_border_cases(spark):
     trips = [meter_trip(trip_id, **changes) for trip_id, (changes, _) in enumerate(BORDERS)]
     meter = input_table(spark, "meter_trips", trips)
     contest = input_table(spark, "contest_train", [as_contest(trip, trip["trip_id"]) for trip in trips])
-    tables = [cleaning.located_trips(meter), cleaning.first_pass_trips(meter), cleaning.clean_trips(meter), cleaning.labeled_trips(contest)]
+    tables = [
+        cleaning.located_trips(meter),
+        cleaning.first_pass_trips(meter),
+        cleaning.clean_trips(meter),
+        cleaning.labeled_trips(contest),
+    ]
     kept = [{row.trip_id for row in rows.collect()} for rows in tables]
-    assert [tuple(trip_id in ids for ids in kept) for trip_id in range(len(BORDERS))] == [wanted for _, wanted in BORDERS]
+    for trip_id, (changes, wanted) in enumerate(BORDERS):
+        assert tuple(trip_id in ids for ids in kept) == wanted, changes
 
 
 @pytest.mark.parametrize(("day_of_year", "day"), [(False, 15), (True, 106)])
@@ -38,7 +44,9 @@ def test_calendar_features(spark, day_of_year, day):
 
 def test_buckets_are_plain_md5(spark):
     ids = [0, 1, -5, 2**63 - 1, -(2**63), 1_000_003_200_000]
-    assert_rows(column(spark, "trip_id bigint", ids).select("trip_id", splitting.bucket()), zip(ids, map(bucket_of, ids)))
+    assert_rows(
+        column(spark, "trip_id bigint", ids).select("trip_id", splitting.bucket()), zip(ids, map(bucket_of, ids))
+    )
 
 
 def test_a_keyed_split_ignores_partitioning_and_covers_its_input(spark):
@@ -51,7 +59,8 @@ def test_a_keyed_split_ignores_partitioning_and_covers_its_input(spark):
 
 def test_a_split_by_position_separates_equal_rows_and_ignores_how_files_are_read(spark, tmp_path):
     folder = str(tmp_path / "rows")
-    spark.range(0, 20_000, numPartitions=2).selectExpr("id", "1 AS same").write.option("parquet.block.size", 8192).parquet(folder)
+    rows = spark.range(0, 20_000, numPartitions=2).selectExpr("id", "1 AS same")
+    rows.write.option("parquet.block.size", 8192).parquet(folder)
 
     def held_out(seed, split_size):
         with query_settings(spark, {"spark.sql.files.maxPartitionBytes": split_size}):

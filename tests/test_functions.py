@@ -70,7 +70,14 @@ def test_durations_on_the_wall_clock_and_in_a_zone(spark, any_zone):
         clock.duration_minutes("from", "to"),
         clock.elapsed_seconds("from", "to", "America/New_York"),
     )
-    assert rows_of(found) == [(4200, 70, 600), (2400, 40, -1200), (1800, 30, 5400), (-90, -1, -90), (59, 0, 59), (None,) * 3]
+    assert rows_of(found) == [
+        (4200, 70, 600),
+        (2400, 40, -1200),
+        (1800, 30, 5400),
+        (-90, -1, -90),
+        (59, 0, 59),
+        (None,) * 3,
+    ]
 
 
 def test_weekday_numbers_in_python_and_sql(spark):
@@ -86,14 +93,18 @@ def test_literals_come_back_unchanged(spark, value):
 
 
 def test_tail_probabilities_match_numerical_integration(spark):
-    cases = [(value, df) for value in (0.0, 1e-4, 0.7, 1.73, 1.74, 2.5, 5.9, 40.0) for df in (1.0, 1.3, 5.88, 30.0, 25_000.0)]
+    cases = [
+        (value, df) for value in (0.0, 1e-4, 0.7, 1.73, 1.74, 2.5, 5.9, 40.0) for df in (1.0, 1.3, 5.88, 30.0, 25_000.0)
+    ]
     found = (
         table(spark, "value double, df double", cases)
         .selectExpr("*", "7 AS terms")
         .select("value", "df", tails.t_p_value("value", "df"), tails.f_p_value("value", "terms", "df"))
     )
     tail = brute_force.f_tail
-    wanted = [(value, df, *map(brute_force.reported, (tail(value**2, 1, df), tail(value, 7, df)))) for value, df in cases]
+    wanted = [
+        (value, df, *map(brute_force.reported, (tail(value**2, 1, df), tail(value, 7, df)))) for value, df in cases
+    ]
     assert_rows(found, wanted, 1e-8)
 
 

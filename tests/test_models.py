@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.functions import vector_to_array
+from pyspark.sql import functions as F
 
 from tests.support.assertions import assert_rows, rows_of
 from tests.support.brute_force import Ols, Ridge
@@ -76,7 +77,8 @@ def test_without_residuals_only_estimates_are_given(spark, rows, estimates, figu
 
 
 def test_a_huge_offset_costs_no_precision(spark):
-    assert fit(spark, [(1e9 + x / 1024, y) for x, y in XY], "x", "y").estimates["x"] == pytest.approx(0.6 * 1024, rel=1e-12)
+    far_away = [(1e9 + x / 1024, y) for x, y in XY]
+    assert fit(spark, far_away, "x", "y").estimates["x"] == pytest.approx(0.6 * 1024, rel=1e-12)
 
 
 def test_elimination_keeps_the_planted_effects(spark, trips):
@@ -84,12 +86,16 @@ def test_elimination_keeps_the_planted_effects(spark, trips):
     terms = [*planted, "pickup_minute", "twice_hour"]
     sums = cell_moments(trips.selectExpr("*", "2 * pickup_hour AS twice_hour"), ["trip_duration", *terms], {}).pool()
     found = {row.term: row for row in least_squares.eliminate_backward(spark, sums, "trip_duration", terms).collect()}
-    assert {term: row.estimate for term, row in found.items() if row.removed_in_round is None} == pytest.approx(planted, rel=0.15)
+    kept = {term: row.estimate for term, row in found.items() if row.removed_in_round is None}
+    assert kept == pytest.approx(planted, rel=0.15)
     assert (found["twice_hour"].removed_in_round, found["pickup_minute"].removed_in_round) == (0, 1)
 
 
 def test_merged_cells_equal_one_pass_over_all_rows(trips):
-    parts = [trips.where(part) for part in ("false", "pickup_month < 3", "pickup_month > 4", "false", "pickup_month IN (3, 4)")]
+    parts = [
+        trips.where(part)
+        for part in ("false", "pickup_month < 3", "pickup_month > 4", "false", "pickup_month IN (3, 4)")
+    ]
     merged = training_cells(parts[0])
     for part in parts[1:]:
         merged = moments.Cells.from_document(merged.merged_with(training_cells(part)).to_document())
@@ -108,14 +114,20 @@ def test_the_model_equals_the_mllib_pipeline_stage_by_stage(trips, store):
     model = fit_duration_model(trips)
     assert len(model.encoding.slots) == 34
 
-    assert_rows(trips.select("trip_id", model.encoding.features()), stock.select("trip_id", vector_to_array("features")).collect())
-    scaled = stock.select("trip_id", vector_to_array("scaled_features").alias("slots")).selectExpr("trip_id", "posexplode(slots)")
+    assert_rows(
+        trips.select("trip_id", model.encoding.features()),
+        stock.select("trip_id", vector_to_array("features")).collect(),
+    )
+    scaled = stock.select("trip_id", F.posexplode(vector_to_array("scaled_features")))
     assert_rows(scaled_slots(trips), rows_of(scaled.where("col != 0")))
-    assert_rows(model.score(trips).select("trip_id", "prediction"), rows_of(stock.select("trip_id", "prediction")), 1e-6)
+    assert_rows(
+        model.score(trips).select("trip_id", "prediction"), rows_of(stock.select("trip_id", "prediction")), 1e-6
+    )
 
     metrics = error_metrics(stock).first()
-    for name, stock_name in {"mse": "mse", "rmse": "rmse", "r2": "r2", "mae": "mae", "explained_variance": "var"}.items():
-        assert metrics[name] == pytest.approx(RegressionEvaluator(labelCol="trip_duration", metricName=stock_name).evaluate(stock))
+    for name in ("mse", "rmse", "r2", "mae", "explained_variance"):
+        evaluator = RegressionEvaluator(labelCol="trip_duration", metricName=name.replace("explained_variance", "var"))
+        assert metrics[name] == pytest.approx(evaluator.evaluate(stock))
 
 
 def test_a_saved_model_replaces_the_earlier_one_and_comes_back_unchanged(trips, store):
@@ -139,7 +151,9 @@ def test_degenerate_training_trips(spark, rows):
     training = prepared(spark, rows)
     model, wanted = fit_duration_model(training), Ridge(training.toArrow().to_pandas())
     assert model.weights == pytest.approx(wanted.weights)
-    assert_rows(model.score(training).select("trip_id", "prediction"), wanted.scores(training.toArrow().to_pandas(), "trip_id"))
+    assert_rows(
+        model.score(training).select("trip_id", "prediction"), wanted.scores(training.toArrow().to_pandas(), "trip_id")
+    )
     assert astuple(Encoding.fit(training)) == (wanted.months, wanted.hours, ())
     assert rows_of(training.select(model.encoding.hours.vector()))[-1] == ([0.0] * wanted.hours,)
 
@@ -152,7 +166,8 @@ def test_swapping_label_and_prediction_changes_two_metrics(spark):
     scores = table(spark, "y double, p double", [*XY, (None, 1.0), (1.0, math.nan)])
     assert_rows(error_metrics(scores, label="y", prediction="p"), [(5, 1.8, math.sqrt(1.8), 0.1, 1.0, 2.2)])
     assert_rows(error_metrics(scores, label="p", prediction="y"), [(5, 1.8, math.sqrt(1.8), -0.5, 1.0, 3.0)])
-    assert error_metrics(scores.selectExpr("0.1D AS y", "p").repartition(3), label="y", prediction="p").first().r2 is None
+    equal_labels = scores.selectExpr("0.1D AS y", "p").repartition(3)
+    assert error_metrics(equal_labels, label="y", prediction="p").first().r2 is None
 
 
 def test_welch_on_textbook_and_degenerate_samples(spark):

@@ -15,7 +15,15 @@ from tripclock.plans import comparison, loading, study
 from tripclock.sources.layouts import CONTEST_TRAIN, METER
 from tripclock.sources.store import Store
 
-STEPS = ["meter_split", "contest_training", "meter_model", "contest_model", "meter_predictions", "contest_predictions", "holdout_errors"]
+STEPS = [
+    "meter_split",
+    "contest_training",
+    "meter_model",
+    "contest_model",
+    "meter_predictions",
+    "contest_predictions",
+    "holdout_errors",
+]
 
 
 class Stopped(Exception):
@@ -47,9 +55,13 @@ def write_file(path: Path, header: str, trips, fields) -> None:
 def raw_files(tmp_path_factory) -> str:
     folder, draw = tmp_path_factory.mktemp("raw"), random.Random(5)
     for name in ("a.csv", "b.csv"):
-        write_file(folder / "meter_lines" / name, METER_HEADER, (random_trip(draw, 0) for _ in range(6000)), METER.fields)
+        write_file(
+            folder / "meter_lines" / name, METER_HEADER, (random_trip(draw, 0) for _ in range(6000)), METER.fields
+        )
     contest = (as_contest(random_trip(draw, 0), 0) for _ in range(1000))
-    write_file(folder / "contest_train_lines" / "train.csv", ",".join(CONTEST_TRAIN.fields), contest, CONTEST_TRAIN.fields)
+    write_file(
+        folder / "contest_train_lines" / "train.csv", ",".join(CONTEST_TRAIN.fields), contest, CONTEST_TRAIN.fields
+    )
     return str(folder)
 
 
@@ -73,7 +85,9 @@ def test_the_study_resumes_without_redoing_finished_steps(spark, raw_files, stor
 
 
 def test_deliveries_with_late_trips_repeats_and_a_stop(spark, store, monkeypatch):
-    january, february = (as_line(meter_trip(0, datetime(2016, month, 5), 100 * month), METER.fields) for month in (1, 2))
+    january, february = (
+        as_line(meter_trip(0, datetime(2016, month, 5), 100 * month), METER.fields) for month in (1, 2)
+    )
     first = lines(spark, [METER_HEADER, january, january], "january.csv")
     second = lines(spark, [METER_HEADER, february, "", january], "february.csv", first_id=10)
     renamed = lines(spark, [METER_HEADER, january, january], "january again.csv")
@@ -94,7 +108,9 @@ def test_deliveries_with_late_trips_repeats_and_a_stop(spark, store, monkeypatch
 
 def test_raw_files_are_loaded_once_as_they_are_added(spark, store, tmp_path):
     for name, month in (("z.csv", 2), ("a.csv", 1)):
-        write_file(tmp_path / "meter_lines" / name, METER_HEADER, [meter_trip(0, datetime(2016, month, 5))] * 2, METER.fields)
+        write_file(
+            tmp_path / "meter_lines" / name, METER_HEADER, [meter_trip(0, datetime(2016, month, 5))] * 2, METER.fields
+        )
         totals = loading.load_meter_files(spark, str(tmp_path), store.root)
     assert_rows(totals, [(2016, 1, 2, 1, 1200), (2016, 2, 2, 1, 1200)])
 

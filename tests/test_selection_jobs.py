@@ -64,14 +64,20 @@ def test_explore_ols_fit(spark, data):
     weekdays = sorted(counts.index, key=lambda name: (-counts[name], name))[:-1]
     inputs = pd.DataFrame({**{f"dow_{name}": trips.pickup_dow == name for name in weekdays}, **trips[NUMBERS]})
     fit = Ols(inputs, trips.trip_duration)
-    assert_rows(selection.explore_ols_fit(spark, data.folder), [(term, fit.test(term)[0]) for term in fit.terms], TOLERANCE)
+    assert_rows(
+        selection.explore_ols_fit(spark, data.folder), [(term, fit.test(term)[0]) for term in fit.terms], TOLERANCE
+    )
 
 
 def test_ols_weekday_factor(spark, data):
     trips = complete(data.frame(sql.FIRST_PASS_TRIPS), NUMBERS)
     indicators = {f"dow_{name}": trips.pickup_dow == name for name in sorted(set(trips.pickup_dow))[1:]}
-    fit = Ols(pd.DataFrame({**trips[TEN[:8]], **indicators, "passenger_count": trips.passenger_count}), trips.trip_duration)
-    assert_rows(selection.ols_weekday_factor(spark, data.folder), [(term, *fit.test(term)) for term in fit.terms], TOLERANCE)
+    fit = Ols(
+        pd.DataFrame({**trips[TEN[:8]], **indicators, "passenger_count": trips.passenger_count}), trips.trip_duration
+    )
+    assert_rows(
+        selection.ols_weekday_factor(spark, data.folder), [(term, *fit.test(term)) for term in fit.terms], TOLERANCE
+    )
 
 
 def test_monthly_ols_fits(spark, data):

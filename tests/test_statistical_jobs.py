@@ -35,14 +35,19 @@ def test_source_duration_tests(spark, data):
 
 def test_split_balance_check(spark, data):
     holdout, train = (data.frame(f"{sql.CLEAN_TRIPS} WHERE {sql.BUCKET} {side} 5") for side in ("<", ">="))
-    wanted = [(name, *welch(holdout[name], train[name])) for name in ["trip_duration", *NUMBERS, "pickup_month", "pickup_hour"]]
+    wanted = [
+        (name, *welch(holdout[name], train[name]))
+        for name in ["trip_duration", *NUMBERS, "pickup_month", "pickup_hour"]
+    ]
     assert_rows(profiling.split_balance_check(spark, data.folder), wanted, TOLERANCE)
 
 
 def test_paired_model_tests(spark, data):
     pairs = data.frame(f"({comparison_sql.PAIRED_PREDICTIONS}) WHERE same_label")
     pairs = brute_force.complete(pairs, ["trip_duration", "prediction_meter", "prediction_contest"])
-    meter_error, contest_error = (abs(pairs.trip_duration - pairs[f"prediction_{name}"]) for name in ("meter", "contest"))
+    meter_error, contest_error = (
+        abs(pairs.trip_duration - pairs[f"prediction_{name}"]) for name in ("meter", "contest")
+    )
     wanted = [
         ("prediction", *brute_force.paired(pairs.prediction_meter - pairs.prediction_contest)),
         ("absolute_error", *brute_force.paired(meter_error - contest_error)),
@@ -56,7 +61,9 @@ def test_compare_exports(spark, data, store):
     found = comparison.compare_exports(spark, store.root, store.root)
 
     meter, contest = data.frame("meter_model_scores"), data.frame("contest_model_scores")
-    assert_rows(found, [(name, *welch(meter[name], contest[name])) for name in ("prediction", "trip_duration")], TOLERANCE)
+    assert_rows(
+        found, [(name, *welch(meter[name], contest[name])) for name in ("prediction", "trip_duration")], TOLERANCE
+    )
     assert_table(store.table("export_summaries"), data.query(comparison_sql.SCORE_SUMMARIES))
     assert_table(store.table("export_boxes"), data.query(comparison_sql.PREDICTION_BOX_PLOTS))
     assert_table(store.table("export_scatter"), data.query(comparison_sql.SCATTER_CELLS))
@@ -97,14 +104,18 @@ def test_approx_distinct_values(spark, data):
     found = profiling.approx_distinct_values(spark, data.folder).collect()
     assert sorted(row.column_name for row in found) == sorted(METER.fields)
     for name, filled, estimate in found:
-        ((exact_filled, distinct),) = rows_of(data.query(f"SELECT count({name}), count(DISTINCT {name}) FROM meter_trips"))
+        ((exact_filled, distinct),) = rows_of(
+            data.query(f"SELECT count({name}), count(DISTINCT {name}) FROM meter_trips")
+        )
         assert filled == exact_filled
         assert abs(estimate - distinct) <= 0.05 * distinct
 
 
 def test_clock_change_trips(spark, data):
     wanted = []
-    for trip_id, *readings in rows_of(data.query("SELECT trip_id, tpep_pickup_datetime, tpep_dropoff_datetime FROM meter_trips")):
+    for trip_id, *readings in rows_of(
+        data.query("SELECT trip_id, tpep_pickup_datetime, tpep_dropoff_datetime FROM meter_trips")
+    ):
         if all(readings):
             start, end = (time.replace(microsecond=0, tzinfo=ZoneInfo("America/New_York")) for time in readings)
             wall = int((end - start).total_seconds())

@@ -32,7 +32,9 @@ def test_replacing_and_appending(spark, store):
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, store):
     store.save_table("things", pairs(spark, (1, "old")), label="first")
-    failing = spark.range(0, 8, numPartitions=8).selectExpr("int(id) AS month", "if(id = 7, raise_error('lost'), 'new') AS name")
+    failing = spark.range(0, 8, numPartitions=8).selectExpr(
+        "int(id) AS month", "if(id = 7, raise_error('lost'), 'new') AS name"
+    )
     with pytest.raises(Exception, match="lost"):
         store.save_table("things", failing, label="second")
     assert store.has("things", "first") and not store.has("things", "second")
@@ -65,11 +67,16 @@ def test_predictions_survive_an_export_exactly(spark, awkward, store):
     scores = spark.read.parquet(f"{awkward.folder}/meter_model_scores.parquet").repartition(4)
     exports.write_predictions(scores, store.path("export"))
     assert len(glob.glob(store.path("export", "*.csv"))) == 1
-    assert_rows(exports.read_predictions(spark, store.path("export")), scores.collect(), tolerance=0)
+    exported = exports.read_predictions(spark, store.path("export"))
+    assert_rows(exported, scores.collect(), tolerance=0)
+    assert_rows(exported.select("prediction"), scores.select("prediction").collect(), tolerance=0)
+    assert exported.count() == scores.count()
 
 
 def test_an_export_with_other_columns_is_refused(spark, store):
-    exports.write_export(table(spark, "trip_id int, prediction int, trip_duration int", [(1, 2, 3)]), store.path("export"))
+    exports.write_export(
+        table(spark, "trip_id int, prediction int, trip_duration int", [(1, 2, 3)]), store.path("export")
+    )
     with pytest.raises(Exception, match="header does not conform"):
         exports.read_predictions(spark, store.path("export")).collect()
 

@@ -51,7 +51,10 @@ def test_landed_lines_are_appended_exactly_once(run, store):
         run(trips.clean_arriving_lines, {"meter_lines": rows})
         forget_last_batch(store)
     run(trips.clean_arriving_lines, {"meter_lines": []})
-    assert_rows(appended_table(store, trips.ARRIVED_TRIPS).select("trip_id", "trip_duration"), [(n, 600) for n in (1, 3, 11, 13)])
+    assert_rows(
+        appended_table(store, trips.ARRIVED_TRIPS).select("trip_id", "trip_duration"),
+        [(n, 600) for n in (1, 3, 11, 13)],
+    )
 
 
 def test_raw_files_are_appended_exactly_once_with_distinct_ids(spark, store, tmp_path):
@@ -69,8 +72,14 @@ def test_raw_files_are_appended_exactly_once_with_distinct_ids(spark, store, tmp
 def test_late_records_revise_their_hour(spark, run, store):
     skipped_hour, years_ago = datetime(2016, 3, 13, 2), datetime(2009, 1, 1)
     partitions = spark.conf.get("spark.sql.shuffle.partitions")
-    run(trips.track_hourly_stats, {"meter_trips": [meter_trip(1, years_ago, 50), meter_trip(2, skipped_hour.replace(minute=30))]})
-    run(trips.track_hourly_stats, {"meter_trips": [meter_trip(3, years_ago.replace(minute=59), 150), meter_trip(4, seconds=0)]})
+    run(
+        trips.track_hourly_stats,
+        {"meter_trips": [meter_trip(1, years_ago, 50), meter_trip(2, skipped_hour.replace(minute=30))]},
+    )
+    run(
+        trips.track_hourly_stats,
+        {"meter_trips": [meter_trip(3, years_ago.replace(minute=59), 150), meter_trip(4, seconds=0)]},
+    )
     forget_last_batch(store)
     run(trips.track_hourly_stats, {"meter_trips": [meter_trip(5, years_ago, -20)]})
     assert_rows(store.table(trips.HOURLY_STATS), [(years_ago, 3, 60.0, 150), (skipped_hour, 1, 600.0, 600)])
@@ -79,13 +88,16 @@ def test_late_records_revise_their_hour(spark, run, store):
 
 def test_arriving_trips_are_scored_like_a_batch(spark, run, store):
     draw = random.Random(2)
-    model = fit_duration_model(clean_trips(input_table(spark, "meter_trips", [random_trip(draw, 0, days=90) for _ in range(300)])))
+    model = fit_duration_model(
+        clean_trips(input_table(spark, "meter_trips", [random_trip(draw, 0, days=90) for _ in range(300)]))
+    )
     model.save(store, "contest_model")
     arriving = [random_trip(draw, trip_id) for trip_id in range(40)] + [meter_trip(40, passenger_count=None)]
     run(trips.score_arriving_trips, {"meter_trips": arriving[:20]})
     forget_last_batch(store)
     run(trips.score_arriving_trips, {"meter_trips": arriving[20:]})
-    wanted = model.score(clean_trips(input_table(spark, "meter_trips", arriving))).select("trip_id", "trip_duration", "prediction")
+    scored = model.score(clean_trips(input_table(spark, "meter_trips", arriving)))
+    wanted = scored.select("trip_id", "trip_duration", "prediction")
     assert_rows(appended_table(store, trips.ARRIVED_PREDICTIONS), rows_of(wanted))
 
 
@@ -112,7 +124,9 @@ def test_each_pair_is_appended_once_whichever_side_comes_first(run, store):
 
 def test_the_refreshed_model_ends_as_one_fit_on_everything(spark, run, store):
     draw = random.Random(4)
-    labeled = sorted((as_contest(random_trip(draw, 0), trip_id) for trip_id in range(600)), key=lambda trip: trip["pickup_datetime"])
+    labeled = sorted(
+        (as_contest(random_trip(draw, 0), trip_id) for trip_id in range(600)), key=lambda trip: trip["pickup_datetime"]
+    )
     run(refresh.refresh_contest_model, {"contest_train": labeled[:150]})
     assert DurationModel.load(store, "contest_model").encoding.largest_month == 2
     forget_last_batch(store)

@@ -12,6 +12,7 @@ from tests.support.brute_force import finite
 from tests.support.tables import column, table
 from tripclock.operators import factors, lookups, quantiles, summaries
 from tripclock.operators.histograms import histogram
+from tripclock.operators.sketches import approximate_distinct_counts, approximate_summary
 from tripclock.plans import comparison, comparison_sql, profiling, profiling_sql, training, training_sql
 
 SKEWED = [1.0, 2.0, 3.0, 4.0, 5.0, 100.0]
@@ -66,7 +67,11 @@ def test_quantiles_of_crowded_values_are_exact(spark, tight_bins, tally):
 
 
 @settings(max_examples=5, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.lists(st.none() | st.floats(0, 1e300) | st.integers(0, 3).map(float), min_size=1), min_size=20, max_size=40))
+@given(
+    st.lists(
+        st.lists(st.none() | st.floats(0, 1e300) | st.integers(0, 3).map(float), min_size=1), min_size=20, max_size=40
+    )
+)
 def test_quantiles_of_arbitrary_groups_are_exact(spark, groups):
     assert_summaries(spark, {str(place): values for place, values in enumerate(groups)})
 
@@ -104,21 +109,32 @@ def test_bin_widths_are_tidy(spark):
         (5, 5, 1, 5, 5),
     ]
     rows = table(spark, "test int, x double", [(place, float(x)) for place, case in enumerate(cases) for x in case[:2]])
-    axes = histogram(rows, "x", ["test"]).groupBy("test").agg({"bin": "count", "lo": "min", "hi": "max", "trips": "sum"})
+    axes = histogram(rows, "x", ["test"]).groupBy("test").agg(
+        {"bin": "count", "lo": "min", "hi": "max", "trips": "sum"}
+    )
     found = axes.select("test", "count(bin)", "min(lo)", "max(hi)", "sum(trips)")
     assert_rows(found, [(place, *case[2:], 2) for place, case in enumerate(cases)], tolerance=0)
 
 
 def test_estimates_hold_once_the_sketches_compact(spark):
     rows = spark.range(0, 600_000, numPartitions=12).selectExpr("double(id * 7919 % 600000) AS x")
-    summary = summaries.approximate_summary(rows, ["x"]).first()
+    summary = approximate_summary(rows, ["x"]).first()
     assert [summary.q1, summary.median, summary.q3] == pytest.approx([150_000, 300_000, 450_000], abs=600)
-    assert summaries.approximate_distinct_counts(rows, ["x"]).first().distinct_values == pytest.approx(600_000, rel=0.05)
+    assert approximate_distinct_counts(rows, ["x"]).first().distinct_values == pytest.approx(
+        600_000, rel=0.05
+    )
 
 
 def test_rare_levels_are_lumped_with_ties_going_to_the_smaller_number(spark):
     rows = table(spark, "few int, many int", [(1, 10), (1, 10), (2, 9), (3, 11), (None, 100), (None, None)])
-    wanted = [("few", "1", 2), ("few", "2", 1), ("few", "3", 1), ("many", "10", 2), ("many", "9", 1), ("many", "(Other)", 2)]
+    wanted = [
+        ("few", "1", 2),
+        ("few", "2", 1),
+        ("few", "3", 1),
+        ("many", "10", 2),
+        ("many", "9", 1),
+        ("many", "(Other)", 2),
+    ]
     assert_rows(factors.top_levels(rows, ["few", "many"], max_levels=3), wanted)
 
 
@@ -126,7 +142,8 @@ def test_levels_in_sorted_and_in_frequency_order(spark, monkeypatch):
     days = column(spark, "day string", ["Tue", "Mon", "Wed", "Wed", None])
     assert factors.fit_levels(days, ["day"]) == {"day": ["Mon", "Tue", "Wed"]}
     assert factors.fit_levels(days, ["day"], by_frequency=True) == {"day": ["Wed", "Mon", "Tue"]}
-    assert rows_of(days.select(factors.level_code("day", ["Wed", "Mon"], first_code=0))) == [(None,), (1,), (0,), (0,), (None,)]
+    codes = days.select(factors.level_code("day", ["Wed", "Mon"], first_code=0))
+    assert rows_of(codes) == [(None,), (1,), (0,), (0,), (None,)]
     monkeypatch.setattr(factors, "LEVEL_LIMIT", 2)
     with pytest.raises(ValueError, match="levels"):
         factors.fit_levels(days, ["day"])

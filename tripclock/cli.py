@@ -26,7 +26,9 @@ from tripclock.sources import inputs
 from tripclock.sources.store import Store
 from tripclock.streaming import plumbing, refresh, scores, trips
 
-_JOB_MODULES = (study, ingestion, loading, preparation, times, profiling, features, selection, training, experiments, comparison)
+_JOB_MODULES = (
+    study, ingestion, loading, preparation, times, profiling, features, selection, training, experiments, comparison
+)
 
 # A batch job is a public function of a session and an input folder.
 JOBS: dict[str, Callable[..., DataFrame]] = {
@@ -85,9 +87,10 @@ def _list_jobs() -> None:
 
 def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
     job = JOBS[arguments.job]
-    options = {"output_dir": arguments.output, "run": arguments.run}
     accepted = inspect.signature(job).parameters
-    result = job(spark, arguments.data_dir, **{name: value for name, value in options.items() if value and name in accepted})
+    given = {"output_dir": arguments.output, "run": arguments.run}
+    options = {name: value for name, value in given.items() if value and name in accepted}
+    result = job(spark, arguments.data_dir, **options)
     # A job with an output folder of its own has stored its work; the others only return it.
     if arguments.output and "output_dir" not in accepted:
         store = Store(spark, arguments.output)

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from tripclock.functions.sqltext import quoted
 
 
@@ -17,8 +14,3 @@ def finite_sql(*columns: str) -> str:
 def finite_or_null_sql(column: str) -> str:
     """SQL for the column as a double, with null in place of NaN and infinities."""
     return f"if({finite_sql(column)}, double({quoted(column)}), NULL)"
-
-
-def is_finite(*columns: str) -> Column:
-    """Whether all the columns are present and finite. Never null."""
-    return F.expr(f"({finite_sql(*columns)}) IS TRUE")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripclock.functions.sqltext import Scalar, array_literal, literal, quoted
-from tripclock.operators.lookups import local_table
+from tripclock.operators.tables import local_table
 
 # Levels become constants of the plan. Columns with more than this between them aren't categories.
 LEVEL_LIMIT = 10_000

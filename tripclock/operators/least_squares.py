@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from tripclock.functions.sqltext import literal, quoted
 from tripclock.functions.tails import f_p_value, t_p_value
-from tripclock.operators.lookups import local_table
 from tripclock.operators.moments import Moments
+from tripclock.operators.tables import local_table
 
 INTERCEPT = "intercept"
 

@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tripclock.functions.sqltext import quoted
 from tripclock.sources.store import materialize
@@ -18,27 +15,6 @@ from tripclock.sources.store import materialize
 BROADCAST_ROW_LIMIT = 100_000
 
 
-def local_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: str) -> DataFrame:
-    """A few rows as a table that needs no Python worker. NaN and infinities become null."""
-    struct = StructType.fromDDL(schema)
-    rows = [[None if _is_undefined(value) else value for value in row] for row in rows]
-    columns = {name: [row[place] for row in rows] for place, name in enumerate(struct.names)}
-    return spark.createDataFrame(pa.table(columns), struct)
-
-
-def _is_undefined(value: object) -> bool:
-    return isinstance(value, float) and not math.isfinite(value)
-
-
-def fill_groups(figures: DataFrame, groups: DataFrame, counts: Sequence[str] = ("n",)) -> DataFrame:
-    """One row per row of ``groups``; a group without ``figures`` gets zero counts and nulls.
-
-    ``figures`` is broadcast, so it must hold at most one row for each of the few ``groups``.
-    """
-    keys = [name for name in groups.columns if name in figures.columns]
-    return groups.join(F.broadcast(figures), keys, "left").fillna(0, list(counts))
-
-
 @dataclass(frozen=True)
 class Lookup:
     """A table of per-group figures that has been computed once and whose size is known."""
@@ -66,7 +42,8 @@ class Lookup:
         one group, whose figures become constants.
         """
         if not on:
-            return rows.withColumns({name: self.table.select(quoted(name)).scalar() for name in self.table.columns})
+            figures = {name: self.table.select(quoted(name)).scalar() for name in self.table.columns}
+            return rows.withColumns(figures)
         renamed = {name: f"_lookup_{name}" for name in on}
         side = self.table.withColumnsRenamed(renamed)
         matches = " AND ".join(f"{quoted(own)} <=> {quoted(other)}" for own, other in renamed.items())

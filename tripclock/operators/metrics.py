@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tripclock.functions.numbers import finite_sql
 from tripclock.functions.sqltext import quoted
 from tripclock.operators.ridge import DurationModel
-from tripclock.operators.summaries import figures_by_column
+from tripclock.operators.tables import figures_by_column
 from tripclock.sources.layouts import DURATION, PREDICTION
 
 METRICS = ("n", "mse", "rmse", "r2", "mae", "explained_variance")
@@ -61,7 +61,7 @@ def compare_models(
     Each ``model`` gets a row with its ``training_trips`` and its ``metrics`` on the trips it can score.
     """
     columns = {name: f"prediction_{place}" for place, name in enumerate(models)}
-    scored = trips.selectExpr(DURATION, *(f"{models[name].prediction_sql()} AS {column}" for name, column in columns.items()))
+    scored = trips.withColumns({column: models[name].prediction() for name, column in columns.items()})
     figures = {
         name: {"training_trips": f"{models[name].training_trips}L", **_figures(DURATION, column, metrics)}
         for name, column in columns.items()

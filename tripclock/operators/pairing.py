@@ -11,7 +11,7 @@ from tripclock.functions.numbers import finite_sql
 from tripclock.functions.sqltext import literal, quoted
 from tripclock.operators.cleaning import IS_LOCATED, with_duration
 from tripclock.operators.lookups import Lookup
-from tripclock.operators.summaries import union_labeled
+from tripclock.operators.tables import union_labeled
 from tripclock.sources.layouts import (
     CONTEST_PICKUP,
     COORDINATES,
@@ -22,7 +22,7 @@ from tripclock.sources.layouts import (
 )
 from tripclock.sources.store import materialize
 
-PAIR_COLUMNS = (TRIP_ID, DURATION, "prediction_meter", "prediction_contest")
+PAIR_VALUES = (DURATION, "prediction_meter", "prediction_contest")
 IS_PAIRED = "meter_rows > 0 AND contest_rows > 0"
 
 # As many as there are bits in the number that notes them.
@@ -31,11 +31,11 @@ _SALTS = 64
 
 def score_arrivals(meter: DataFrame, contest: DataFrame) -> DataFrame:
     """The rows of both exports in one table, each filling only the columns of its own model."""
-    first = meter.selectExpr(TRIP_ID, "1L AS meter_rows", "0L AS contest_rows", DURATION, f"{PREDICTION} AS prediction_meter")
-    second = contest.selectExpr(
-        TRIP_ID, "0L AS meter_rows", "1L AS contest_rows", f"{DURATION} AS other_duration", f"{PREDICTION} AS prediction_contest"
+    first = meter.withColumnsRenamed({PREDICTION: "prediction_meter"})
+    second = contest.withColumnsRenamed({PREDICTION: "prediction_contest", DURATION: "other_duration"})
+    return first.selectExpr("*", "1L AS meter_rows", "0L AS contest_rows").unionByName(
+        second.selectExpr("*", "0L AS meter_rows", "1L AS contest_rows"), allowMissingColumns=True
     )
-    return first.unionByName(second, allowMissingColumns=True)
 
 
 def scores_by_trip(arrivals: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def scores_by_trip(arrivals: DataFrame) -> DataFrame:
     Within one export, rows with the same id must be copies, so the largest value is their value.
     """
     counts = (f"sum({name}) AS {name}" for name in ("meter_rows", "contest_rows"))
-    values = (f"max({name}) AS {name}" for name in (DURATION, "other_duration", "prediction_meter", "prediction_contest"))
+    values = (f"max({name}) AS {name}" for name in (*PAIR_VALUES, "other_duration"))
     return arrivals.groupBy(TRIP_ID).agg(*map(F.expr, [*counts, *values]))
 
 
@@ -57,7 +57,7 @@ def pair_scores(meter: DataFrame, contest: DataFrame) -> DataFrame:
     return (
         scores_by_trip(score_arrivals(meter, contest))
         .where(IS_PAIRED)
-        .selectExpr(*PAIR_COLUMNS, f"{DURATION} <=> other_duration AS same_label")
+        .selectExpr(TRIP_ID, *PAIR_VALUES, f"{DURATION} <=> other_duration AS same_label")
     )
 
 

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from tripclock.functions.sqltext import literal
 from tripclock.operators.encoding import CALENDAR_KEYS, NUMBERS, Encoding, Indicators
 from tripclock.operators.least_squares import INTERCEPT
-from tripclock.operators.lookups import local_table
 from tripclock.operators.moments import Cells, cell_moments
+from tripclock.operators.tables import local_table
 from tripclock.sources.layouts import DURATION, PREDICTION
 from tripclock.sources.store import Store
 
@@ -82,7 +82,7 @@ class DurationModel:
             *(document[name] for name in ("weights", "scales", "penalty", "training_trips")),
         )
 
-    def save(self, store: Store, name: str, label: str = "manual") -> None:
+    def save(self, store: Store, name: str, label: str | None = None) -> None:
         """Store the model as ``name``, replacing any earlier one."""
         store.save_document(name, self.to_document(), label)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tripclock.functions.sqltext import literal, quoted
 from tripclock.functions.tails import t_critical_value, t_p_value
-from tripclock.operators.summaries import figures_by_column, finite_values
+from tripclock.operators.tables import figures_by_column, finite_values
 
 _TEST_COLUMNS = ("t_value", "df", "p_value", "ci_low", "ci_high")
 

@@ -1,4 +1,4 @@
-"""Summaries of columns: six-number summaries, box-plot figures and distinct counts.
+"""Exact six-number summaries and box-plot figures.
 
 Null and non-finite values are counted as missing and otherwise skipped.
 """
@@ -11,10 +11,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripclock.functions.numbers import finite_or_null_sql, finite_sql
+from tripclock.functions.numbers import finite_sql
 from tripclock.functions.sqltext import literal, quoted
-from tripclock.operators.lookups import Lookup, fill_groups, local_table
+from tripclock.operators.lookups import Lookup
 from tripclock.operators.quantiles import order_statistics, quantile_position, weighted_values
+from tripclock.operators.tables import fill_groups, local_table
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 SUMMARY_COLUMNS = ("n", "missing", "min_value", "q1", "median", "mean", "q3", "max_value")
@@ -23,42 +24,6 @@ SUMMARY_COLUMNS = ("n", "missing", "min_value", "q1", "median", "mean", "q3", "m
 _HINGE_DEPTH = "((n + 3) DIV 2) / 2"
 _WHISKER_REACH = 1.5
 
-# A KLL sketch of this size places a quantile within 0.03% of the rows, 99 times in 100.
-_QUANTILE_SKETCH_SIZE = 12_000
-
-# 2^14 HyperLogLog registers estimate a distinct count with a standard error of 0.8%.
-_DISTINCT_SKETCH_BITS = 14
-
-_MERGING_TASKS = 256
-
-
-def union_labeled(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
-    """The rows of all ``tables``, each with its table's name in the new first column ``label``."""
-    labeled = (rows.selectExpr(f"{literal(name)} AS {quoted(label)}", "*") for name, rows in tables.items())
-    return reduce(DataFrame.unionByName, labeled)
-
-
-def finite_values(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """The ``keep`` columns, and the ``columns`` as doubles that are null unless finite."""
-    return rows.selectExpr(*map(quoted, keep), *(f"{finite_or_null_sql(name)} AS {quoted(name)}" for name in columns))
-
-
-def figures_by_column(
-    rows: DataFrame, figures: Mapping[str, Mapping[str, str]], by: Sequence[str] = ()
-) -> DataFrame:
-    """Aggregate many columns side by side in one pass, then give each its own row.
-
-    ``figures`` maps a ``column_name`` to its aggregates, as SQL by result column.
-    """
-    structs = (
-        f"struct({literal(column)} AS column_name, "
-        + ", ".join(f"{sql} AS {quoted(name)}" for name, sql in aggregates.items())
-        + ")"
-        for column, aggregates in figures.items()
-    )
-    wide = rows.groupBy(*by).agg(F.expr(f"array({', '.join(structs)}) AS figures"))
-    return wide.selectExpr(*map(quoted, by), "inline(figures)")
-
 
 def six_number_summary(rows: DataFrame, column: str, by: Sequence[str] = (), tally: bool = False) -> DataFrame:
     """The exact extremes, quartiles and mean of ``column`` for each group.
@@ -92,62 +57,6 @@ def summarize_tables(
     return fill_groups(six_number_summary(values, "value", ["series"], tally), names, ["n", "missing"]).drop("series")
 
 
-def _merged_sketches(
-    rows: DataFrame, partial: Mapping[str, Mapping[str, str]], merged: Mapping[str, str]
-) -> DataFrame:
-    """Aggregate each column in two steps, so that no task has to merge the sketches of all others."""
-    spread = rows.selectExpr("*", f"spark_partition_id() % {_MERGING_TASKS} AS _merger")
-    return figures_by_column(spread, partial, ["_merger"]).groupBy("column_name").agg(
-        *(F.expr(f"{sql} AS {quoted(name)}") for name, sql in merged.items())
-    )
-
-
-def _names(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return local_table(rows.sparkSession, [(name,) for name in columns], "column_name string")
-
-
-def approximate_summary(rows: DataFrame, columns: Sequence[str], quantiles: Mapping[str, float] = QUARTILES) -> DataFrame:
-    """Like :func:`six_number_summary` for each column, in one pass: the ``quantiles`` are estimates."""
-
-    def figures(value: str) -> dict[str, str]:
-        return {
-            "rows": "count(*)",
-            "n": f"count({value})",
-            "low": f"min({value})",
-            "total": f"sum({value})",
-            "high": f"max({value})",
-            "sketch": f"kll_sketch_agg_double({value}, {_QUANTILE_SKETCH_SIZE})",
-        }
-
-    sketch = f"kll_merge_agg_double(sketch, {_QUANTILE_SKETCH_SIZE})"
-    merged = {
-        "n": "sum(n)",
-        "missing": "sum(rows - n)",
-        "min_value": "min(low)",
-        "mean": "try_divide(sum(total), sum(n))",
-        "max_value": "max(high)",
-        **{
-            name: f"if(sum(n) > 0, kll_sketch_get_quantile_double({sketch}, {literal(float(share))}), NULL)"
-            for name, share in quantiles.items()
-        },
-    }
-    summary = _merged_sketches(finite_values(rows, columns), {name: figures(quoted(name)) for name in columns}, merged)
-    return fill_groups(summary, _names(rows, columns), ["n", "missing"])
-
-
-def approximate_distinct_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """For each column, its exact number of non-null values and an estimate of the distinct ones."""
-
-    def figures(value: str) -> dict[str, str]:
-        # The sketch takes neither doubles nor times and ignores empty text, so it is fed hashes.
-        hashed = f"if({value} IS NULL, NULL, xxhash64({value}))"
-        return {"filled": f"count({value})", "sketch": f"hll_sketch_agg({hashed}, {_DISTINCT_SKETCH_BITS})"}
-
-    merged = {"filled": "sum(filled)", "distinct_values": "hll_sketch_estimate(hll_union_agg(sketch))"}
-    counts = _merged_sketches(rows, {name: figures(quoted(name)) for name in columns}, merged)
-    return fill_groups(counts, _names(rows, columns), list(merged))
-
-
 def _boxes(values: DataFrame, by: Sequence[str]) -> Lookup:
     """Each group's hinges and median, and the fences beyond which a value is an outlier."""
     positions = {
@@ -196,13 +105,3 @@ def box_outliers(rows: DataFrame, column: str, by: Sequence[str] = ()) -> DataFr
         .where(f"{value} < low_fence OR {value} > high_fence")
         .selectExpr(*map(quoted, rows.columns), f"if({value} < low_fence, 'low', 'high') AS side")
     )
-
-
-def describe_schema(rows: DataFrame) -> DataFrame:
-    """The name, type and nullability of each column, as a table."""
-    columns = [
-        (number, field.name, field.dataType.simpleString(), field.nullable)
-        for number, field in enumerate(rows.schema, start=1)
-    ]
-    schema = "column_no int, column_name string, data_type string, nullable boolean"
-    return local_table(rows.sparkSession, columns, schema)

@@ -10,10 +10,11 @@ from tripclock.functions.numbers import finite_sql
 from tripclock.operators import summaries
 from tripclock.operators.cleaning import DURATION_CAP
 from tripclock.operators.histograms import grid_counts
-from tripclock.operators.lookups import fill_groups, local_table
 from tripclock.operators.metrics import error_metrics
 from tripclock.operators.pairing import pair_scores
 from tripclock.operators.significance import paired_tests, welch_tests
+from tripclock.operators.sketches import approximate_summary
+from tripclock.operators.tables import fill_groups, names_table, union_labeled
 from tripclock.sources import inputs
 from tripclock.sources.exports import predictions_name, read_predictions
 from tripclock.sources.layouts import DURATION, PREDICTION
@@ -30,7 +31,7 @@ Scores = Mapping[str, DataFrame]
 
 
 def _all_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summaries.union_labeled(inputs.model_scores(spark, data_dir), "model")
+    return union_labeled(inputs.model_scores(spark, data_dir), "model")
 
 
 def _summaries(scores: Scores) -> DataFrame:
@@ -38,7 +39,7 @@ def _summaries(scores: Scores) -> DataFrame:
 
 
 def _boxes(scores: Scores) -> DataFrame:
-    return summaries.box_stats(summaries.union_labeled(scores, "model"), PREDICTION, ["model"])
+    return summaries.box_stats(union_labeled(scores, "model"), PREDICTION, ["model"])
 
 
 def _scatter(scores: Scores) -> DataFrame:
@@ -47,9 +48,9 @@ def _scatter(scores: Scores) -> DataFrame:
 
 def _mean_tests(scores: Scores) -> DataFrame:
     measures = [PREDICTION, DURATION]
-    rows = summaries.union_labeled(scores, "model")
+    rows = union_labeled(scores, "model")
     tests = welch_tests(rows, measures, "model", inputs.SOURCES).withColumnRenamed("column_name", "measure")
-    names = local_table(rows.sparkSession, [(name,) for name in measures], "measure string")
+    names = names_table(rows.sparkSession, "measure", measures)
     return fill_groups(tests, names, [f"n_{name}" for name in inputs.SOURCES])
 
 
@@ -102,7 +103,7 @@ def prediction_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute each model's five error metrics from its stored predictions."""
     scores = inputs.model_scores(spark, data_dir)
-    return summaries.union_labeled({model: error_metrics(rows) for model, rows in scores.items()}, "model")
+    return union_labeled({model: error_metrics(rows) for model, rows in scores.items()}, "model")
 
 
 def paired_model_tests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,5 +139,5 @@ def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     errors = _all_scores(spark, data_dir).selectExpr(
         *(f"if(model = '{model}', abs({DURATION} - {PREDICTION}), NULL) AS {model}" for model in inputs.SOURCES)
     )
-    summary = summaries.approximate_summary(errors, inputs.SOURCES, ERROR_QUANTILES)
+    summary = approximate_summary(errors, inputs.SOURCES, ERROR_QUANTILES)
     return summary.selectExpr("column_name AS model", "n", *ERROR_QUANTILES, "max_value AS max_error")

@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 
 from tripclock.operators import cleaning, splitting
 from tripclock.operators.encoding import Indicators
-from tripclock.operators.lookups import local_table
 from tripclock.operators.metrics import compare_models, error_metrics
 from tripclock.operators.ridge import fit_cells, fit_duration_model, training_cells
-from tripclock.operators.summaries import union_labeled
+from tripclock.operators.tables import local_table, union_labeled
 from tripclock.plans import prepared
 from tripclock.sources.layouts import DURATION, METER_PICKUP
 
@@ -101,7 +100,8 @@ def tune_ridge_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
     A fold's squared error follows from its moments, so all fits and errors come from one pass.
     """
     cells = training_cells(prepared.clean(spark, data_dir), {"fold": f"{splitting.bucket_sql()} % {FOLDS}"})
-    folds = [(cells.where(cells.keys["fold"] != fold), cells.where(cells.keys["fold"] == fold)) for fold in range(FOLDS)]
+    held_out_masks = (cells.keys["fold"] == fold for fold in range(FOLDS))
+    folds = [(cells.where(~mask), cells.where(mask)) for mask in held_out_masks]
 
     mean_errors = {}
     for penalty in PENALTIES:

@@ -9,7 +9,7 @@ from tripclock.functions.weekdays import weekday_name
 from tripclock.operators.cleaning import IS_LOCATED
 from tripclock.operators.lookups import Lookup
 from tripclock.operators.numbering import number_lines
-from tripclock.operators.summaries import describe_schema
+from tripclock.operators.tables import describe_schema
 from tripclock.sources import inputs, records
 from tripclock.sources.layouts import METER, METER_PICKUP, TRIP_ID
 from tripclock.sources.store import Store

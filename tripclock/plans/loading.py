@@ -25,26 +25,24 @@ def load_delivery(store: Store, lines: DataFrame) -> None:
     are in, and merging them a second time adds nothing, so a stopped load can simply be repeated.
     Late trips go to the month of their pickup.
     """
-    files = lines.groupBy("file_name").agg(
-        F.expr("min(line_id) AS first_line_id"), F.expr("max(line_id) AS last_line_id")
-    )
-    if store.has(LOADED_FILES):
-        files = files.join(store.table(LOADED_FILES), "file_name", "left_anti")
-    new_files = Lookup.of(files)
-    if new_files.table.isEmpty() and store.has(LOADED_TRIPS):
-        return
+    files = lines.groupBy("file_name").agg(F.expr("min(line_id) AS first_id"), F.expr("max(line_id) AS last_id"))
+    store.create_table(LOADED_FILES, files.schema)
+    new_files = Lookup.of(files.join(store.table(LOADED_FILES), "file_name", "left_anti"))
 
     new_lines = new_files.attach(lines, ["file_name"], "left_semi")
-    trips = (
-        clean_trips(parse_lines(new_lines, METER, keep=["file_name"]), keep=["file_name"])
-        .dropDuplicates([TRIP_ID])
-        .withColumn("pickup_year", F.year(METER_PICKUP))
-    )
-    if store.has(LOADED_TRIPS):
-        # The range lets Parquet's statistics skip the stored files that can't hold these ids.
-        first, last = new_files.table.selectExpr("min(first_line_id)", "max(last_line_id)").first()
-        stored_ids = store.table(LOADED_TRIPS).where(f"{TRIP_ID} BETWEEN {first} AND {last}")
-        trips = trips.join(stored_ids, TRIP_ID, "left_anti")
+    records = parse_lines(new_lines, METER, keep=["file_name"])
+    trips = clean_trips(records, keep=["file_name"]).withColumn("pickup_year", F.year(METER_PICKUP))
+    store.create_table(LOADED_TRIPS, trips.schema)
+    first_id, last_id = new_files.table.selectExpr("min(first_id)", "max(last_id)").first()
+    if first_id is None:
+        return
+
+    # The range lets Parquet's statistics skip the stored files that can't hold these ids.
+    stored_ids = store.table(LOADED_TRIPS).where(f"{TRIP_ID} BETWEEN {first_id} AND {last_id}").select(TRIP_ID)
+    # Ids seldom recur. Checking them alone first spares most deliveries a shuffle of whole trips.
+    recurring = stored_ids.union(new_lines.select("line_id")).groupBy(TRIP_ID).count().where("count > 1")
+    if not recurring.isEmpty():
+        trips = trips.dropDuplicates([TRIP_ID]).join(stored_ids, TRIP_ID, "left_anti")
     store.save_table(LOADED_TRIPS, trips, partition_by=_MONTH, append=True)
     store.save_table(LOADED_FILES, new_files.table, append=True)
 

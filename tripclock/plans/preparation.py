@@ -36,7 +36,7 @@ def export_analysis_sample(spark: SparkSession, data_dir: str, output_dir: str |
     return read_export(spark, folder, sample.schema)
 
 
-def save_meter_split(store: Store, lines: DataFrame, label: str = "manual") -> None:
+def save_meter_split(store: Store, lines: DataFrame, label: str | None = None) -> None:
     """Clean and split meter lines in one pass, and store both sides as ``meter_split``."""
     split = splitting.split_by_key(cleaning.clean_trips(parse_lines(lines, METER)))
     store.save_table(METER_SPLIT, split, partition_by=["side"], label=label)
@@ -58,7 +58,7 @@ def prepare_meter_training(spark: SparkSession, data_dir: str, output_dir: str |
     return store.table(METER_SPLIT)
 
 
-def save_contest_training(store: Store, lines: DataFrame, label: str = "manual") -> None:
+def save_contest_training(store: Store, lines: DataFrame, label: str | None = None) -> None:
     """Store the contest's labeled lines, with calendar features, as ``contest_training``."""
     trips = cleaning.labeled_trips(parse_lines(lines, CONTEST_TRAIN))
     store.save_table(CONTEST_TRAINING, trips, label=label)

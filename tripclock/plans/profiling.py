@@ -12,8 +12,10 @@ from tripclock.operators import cleaning, splitting, summaries
 from tripclock.operators.encoding import NUMBERS
 from tripclock.operators.factors import count_distinct, top_levels
 from tripclock.operators.histograms import histogram
-from tripclock.operators.lookups import Lookup, fill_groups, local_table
+from tripclock.operators.lookups import Lookup
 from tripclock.operators.significance import welch_tests
+from tripclock.operators.sketches import approximate_distinct_counts, approximate_summary
+from tripclock.operators.tables import fill_groups, local_table, names_table, union_labeled
 from tripclock.plans import prepared
 from tripclock.sources import inputs
 from tripclock.sources.layouts import CONTEST_PICKUP, DURATION, METER, METER_PICKUP
@@ -31,7 +33,7 @@ def _durations_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uncapped durations of the first-pass meter trips and of all contest trips."""
     sources = {"meter": prepared.first_pass(spark, data_dir), "contest": inputs.contest_train(spark, data_dir)}
     durations = {name: trips.selectExpr(f"bigint({DURATION}) AS {DURATION}") for name, trips in sources.items()}
-    return summaries.union_labeled(durations, "source").where(f"{DURATION} IS NOT NULL")
+    return union_labeled(durations, "source").where(f"{DURATION} IS NOT NULL")
 
 
 def profile_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +135,7 @@ def source_duration_tests(spark: SparkSession, data_dir: str) -> DataFrame:
         "meter": prepared.clean(spark, data_dir),
         "contest": prepared.contest_training(spark, data_dir).where("pickup_hour IS NOT NULL"),
     }
-    trips = summaries.union_labeled(
+    trips = union_labeled(
         {name: rows.selectExpr("pickup_hour", DURATION) for name, rows in sources.items()}, "source"
     )
     return welch_tests(trips, [DURATION], "source", inputs.SOURCES, by=["pickup_hour"]).drop("column_name")
@@ -144,17 +146,16 @@ def split_balance_check(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = [DURATION, *NUMBERS, "pickup_month", "pickup_hour"]
     split = splitting.split_by_key(prepared.clean(spark, data_dir))
     tests = welch_tests(split, columns, "side", (splitting.HOLDOUT, splitting.TRAIN))
-    names = local_table(spark, [(name,) for name in columns], "column_name string")
-    return fill_groups(tests, names, ["n_holdout", "n_train"])
+    return fill_groups(tests, names_table(spark, "column_name", columns), ["n_holdout", "n_train"])
 
 
 def approx_trip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the raw meter records' numeric columns in one pass, with estimated quartiles."""
     meter = cleaning.with_duration(inputs.meter_trips(spark, data_dir))
-    summary = summaries.approximate_summary(meter, [*NUMBERS, DURATION])
+    summary = approximate_summary(meter, [*NUMBERS, DURATION])
     return summary.selectExpr("column_name", *summaries.SUMMARY_COLUMNS)
 
 
 def approx_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each meter column's number of distinct values, to see which can be categories."""
-    return summaries.approximate_distinct_counts(inputs.meter_trips(spark, data_dir), list(METER.fields))
+    return approximate_distinct_counts(inputs.meter_trips(spark, data_dir), list(METER.fields))

@@ -21,9 +21,9 @@ from tripclock.operators.least_squares import (
     fit_ols,
     fit_table,
 )
-from tripclock.operators.lookups import local_table
 from tripclock.operators.moments import Cells, Moments, cell_moments
 from tripclock.operators.summaries import summarize_tables
+from tripclock.operators.tables import local_table
 from tripclock.plans import prepared
 from tripclock.sources import inputs
 from tripclock.sources.layouts import COORDINATES, DURATION, METER_PICKUP

@@ -11,18 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripclock.operators import cleaning, mllib, splitting
 from tripclock.operators.encoding import Encoding, complete_trips
-from tripclock.operators.lookups import local_table
 from tripclock.operators.metrics import compare_models
 from tripclock.operators.pairing import count_copies
 from tripclock.operators.ridge import DurationModel, fit_duration_model, model_name, weights_table
-from tripclock.operators.summaries import union_labeled
+from tripclock.operators.tables import local_table, union_labeled
 from tripclock.plans import prepared
 from tripclock.sources import exports, inputs
 from tripclock.sources.layouts import CONTEST_PICKUP, METER_PICKUP, PREDICTION, TRIP_ID
 from tripclock.sources.store import Store, materialize
 
 
-def train_and_save(store: Store, source: str, trips: DataFrame, label: str = "manual") -> DurationModel:
+def train_and_save(store: Store, source: str, trips: DataFrame, label: str | None = None) -> DurationModel:
     """Fit a model on prepared trips, replace the source's saved model and return it as reloaded."""
     fit_duration_model(trips).save(store, model_name(source), label)
     return DurationModel.load(store, model_name(source))
@@ -73,7 +72,8 @@ def score_holdout(spark: SparkSession, data_dir: str, output_dir: str | None = N
     holdout = materialize(holdout)
     for source, trips in training.items():
         exports.write_predictions(train_and_save(store, source, trips).score(holdout), folders[source])
-    return union_labeled({source: exports.read_predictions(spark, folder) for source, folder in folders.items()}, "model")
+    exported = {source: exports.read_predictions(spark, folder) for source, folder in folders.items()}
+    return union_labeled(exported, "model")
 
 
 def evaluate_holdout(spark: SparkSession, data_dir: str) -> DataFrame:

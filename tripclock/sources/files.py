@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from contextlib import closing
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -31,7 +32,8 @@ class FileSystem:
     """The Hadoop file system that holds ``root``. PySpark has no public interface to it."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._class = partial(getattr, spark._jvm)
+        self._path = self._class("org.apache.hadoop.fs.Path")
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._hadoop = self._path(root).getFileSystem(settings)
 
@@ -42,8 +44,10 @@ class FileSystem:
         """The names in a folder, sorted; none if the folder doesn't exist."""
         if not self.exists(folder):
             return []
-        entries = self._hadoop.listStatus(self._path(folder))
-        return sorted(entry.getPath().getName() for entry in entries)
+        # Joined inside the JVM: fetching entries one by one is slow for a long-running stream's commits.
+        paths = self._class("org.apache.hadoop.fs.FileUtil").stat2Paths(self._hadoop.listStatus(self._path(folder)))
+        listing = self._class("scala.collection.mutable.ArraySeq").make(paths).mkString("\n")
+        return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
     def read_text(self, path: str) -> str:
         with closing(self._hadoop.open(self._path(path))) as stream:

@@ -1,8 +1,8 @@
 """From numbered CSV lines (``line_id``, ``file_name``, ``line``) to typed records.
 
 Files that were pasted together from pieces have headers in the middle, cut-off lines and stray
-messages. These functions parse what is well-formed and account for everything else. All but the
-two that summarise also work on streams.
+messages. These functions parse what is well-formed and account for everything else. Parsing and
+rejecting also work on streams.
 """
 
 from __future__ import annotations
@@ -18,8 +18,9 @@ from tripclock.sources.spelling import fits_sql, header_sql, well_formed_sql
 
 _FIELDS = "split(line, ',', -1)"
 
-# The types that inference tries, narrowest first, each with the name that it is reported under.
-_INFERRED_NAMES = {"int": "int", "bigint": "bigint", "double": "double", "timestamp_ntz": "timestamp"}
+# The types that inference tries, narrowest first. A column fits those whose bits all its values have.
+_TYPE_BITS = {"int": 1, "bigint": 2, "double": 4, "timestamp_ntz": 8}
+_REPORTED_NAMES = {"timestamp_ntz": "timestamp"}
 
 
 def well_formed_lines(lines: DataFrame, layout: Layout) -> DataFrame:
@@ -97,6 +98,21 @@ def audit_files(lines: DataFrame, layout: Layout) -> DataFrame:
     )
 
 
+def _fitting_types_sql(field: str) -> str:
+    """SQL for the ``_TYPE_BITS`` of all types that a field is spelled for; null if it is empty."""
+    double = _TYPE_BITS["double"]
+    bigint = double | _TYPE_BITS["bigint"]
+    # The cheap tests come first, so that a common value costs a single regular expression.
+    return f"""CASE
+        WHEN {field} = '' THEN NULL
+        WHEN contains({field}, ':') THEN if({fits_sql(field, "timestamp_ntz")}, {_TYPE_BITS["timestamp_ntz"]}, 0)
+        WHEN contains({field}, '.') THEN if({fits_sql(field, "double")}, {double}, 0)
+        WHEN {fits_sql(field, "int")} THEN {bigint | _TYPE_BITS["int"]}
+        WHEN NOT {fits_sql(field, "double")} THEN 0
+        WHEN {fits_sql(field, "bigint")} THEN {bigint}
+        ELSE {double} END"""
+
+
 def infer_columns(lines: DataFrame, header_start: str) -> DataFrame:
     """Name the columns from the first header and infer their types from all their values.
 
@@ -108,33 +124,19 @@ def infer_columns(lines: DataFrame, header_start: str) -> DataFrame:
     header = lines.where(is_header).selectExpr("min_by(line, line_id)").first()[0]
     names = header.split(",") if header else []
 
-    # One bit per type that a value fits; a column fits the types whose bits survive all values.
-    int_bit, bigint_bit, double_bit, time_bit = 1, 2, 4, 8
-    fitting_types = (
-        "CASE WHEN field = '' THEN NULL"
-        f" WHEN {fits_sql('field', 'timestamp_ntz')} THEN {time_bit}"
-        f" WHEN NOT {fits_sql('field', 'double')} THEN 0"
-        f" WHEN contains(field, '.') THEN {double_bit}"
-        f" WHEN {fits_sql('field', 'int')} THEN {int_bit | bigint_bit | double_bit}"
-        f" WHEN {fits_sql('field', 'bigint')} THEN {bigint_bit | double_bit}"
-        f" ELSE {double_bit} END"
-    )
-    narrowest = " ".join(
-        f"WHEN (types & {bit}) > 0 THEN {literal(name)}"
-        for bit, name in zip((int_bit, bigint_bit, double_bit, time_bit), _INFERRED_NAMES.values())
-    )
     commas = "octet_length(line) - octet_length(replace(line, ','))"
     values = (
         lines.where(f"NOT {is_header} AND {commas} = {len(names) - 1}")
         .selectExpr(f"posexplode({_FIELDS}) AS (position, field)")
-        .selectExpr("position", f"{fitting_types} AS types", "field = '' AS is_empty")
+        .selectExpr("position", f"{_fitting_types_sql('field')} AS types", "field = '' AS is_empty")
     )
     # A placeholder per column gives it a row even if the files hold nothing but headers.
-    placeholders = lines.sparkSession.range(0, len(names), numPartitions=1).selectExpr(
-        "int(id) AS position", "int(NULL) AS types", "false AS is_empty"
+    placeholders = lines.sparkSession.range(0, len(names), numPartitions=1).selectExpr("int(id) AS position")
+    narrowest = " ".join(
+        f"WHEN (types & {bit}) > 0 THEN {literal(_REPORTED_NAMES.get(kind, kind))}" for kind, bit in _TYPE_BITS.items()
     )
     return (
-        values.unionByName(placeholders)
+        values.unionByName(placeholders, allowMissingColumns=True)
         .groupBy("position")
         .agg(F.expr("bit_and(types) AS types"), F.expr("count_if(is_empty) AS empty_values"))
         .selectExpr(
@@ -149,9 +151,9 @@ def infer_columns(lines: DataFrame, header_start: str) -> DataFrame:
 
 def infer_layout(lines: DataFrame, header_start: str) -> Layout:
     """The layout that :func:`infer_columns` finds, for parsing files without a declared one."""
-    kinds = {reported: kind for kind, reported in _INFERRED_NAMES.items()}
+    kinds = {reported: kind for kind, reported in _REPORTED_NAMES.items()}
     columns = sorted(infer_columns(lines, header_start).collect())
-    fields = {column.column_name: kinds.get(column.inferred_type, "string") for column in columns}
+    fields = {column.column_name: kinds.get(column.inferred_type, column.inferred_type) for column in columns}
     if not fields or len(fields) < len(columns):
         raise ValueError(f"no header of distinct names starts with {header_start!r}")
     return Layout(fields, header_start)

@@ -39,7 +39,6 @@ _LEAP_DAY = f"(?:[0-9]{{2}}{_MULTIPLE_OF_FOUR}|{_MULTIPLE_OF_FOUR}00)-02-29"
 _DATE = f"(?:(?!0000)[0-9]{{4}}-(?:{_MONTH_AND_DAY})|{_LEAP_DAY})"
 _TIME_OF_DAY = "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
-# Every int is also spelled like a bigint and a double, so narrower types come first.
 SPELLINGS = {
     "int": _signed_integer(32),
     "bigint": _signed_integer(64),

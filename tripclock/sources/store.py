@@ -29,6 +29,7 @@ from tripclock.sources.files import FileSystem, work_folder
 _SCHEMA_FILE = "_schema.json"
 _DOCUMENT_FILE = "document.json"
 _REPLACE, _APPEND = "replace", "append"
+_NO_LABEL = "unlabeled"
 
 
 class Version(NamedTuple):
@@ -77,8 +78,9 @@ class Store:
         return self.current_folders(name)[-1]
 
     @contextmanager
-    def new_version(self, name: str, label: str = "manual", append: bool = False) -> Iterator[str]:
+    def new_version(self, name: str, label: str | None = None, append: bool = False) -> Iterator[str]:
         """Yield an unused folder to write to, and commit it if the block ends without an error."""
+        label = label or _NO_LABEL
         if not re.fullmatch(r"[\w-]+", label):
             raise ValueError(f"a label consists of letters, digits, '_' and '-', got {label!r}")
         markers = self.files.names(self.path(name, "_commits"))
@@ -101,7 +103,7 @@ class Store:
         *,
         partition_by: Sequence[str] = (),
         append: bool = False,
-        label: str = "manual",
+        label: str | None = None,
     ) -> None:
         """Replace the table ``name`` by ``rows``, or append them to it."""
         with self.new_version(name, label, append) as folder:
@@ -117,7 +119,7 @@ class Store:
         table.createOrReplaceTempView(name)
         return table
 
-    def save_document(self, name: str, document: dict[str, Any], label: str = "manual") -> None:
+    def save_document(self, name: str, document: dict[str, Any], label: str | None = None) -> None:
         """Replace the small JSON document ``name``, such as a model."""
         with self.new_version(name, label) as folder:
             self.files.write_text(f"{folder}/{_DOCUMENT_FILE}", json.dumps(document, indent=1))

@@ -6,9 +6,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tripclock.functions.sqltext import literal
 from tripclock.operators.lookups import Lookup
-from tripclock.sources.layouts import Layout
+from tripclock.sources.layouts import LINES_SCHEMA, Layout
 from tripclock.sources.records import infer_layout, parse_lines
 from tripclock.sources.store import Store, materialize
 
@@ -49,14 +51,13 @@ def land_new_files(store: Store, name: str, folder: str) -> DataFrame:
 
     New lines get the next free ids, so a line keeps its id while files come and go.
     """
+    store.create_table(name, StructType.fromDDL(LINES_SCHEMA))
+    # One row per file, as in Spark's own listing. A filter on their names keeps those files unread.
+    last_ids = dict(store.table(name).groupBy("file_name").max("line_id").collect())
     text = with_origin(store.spark.read.text(folder))
-    last_id = 0
-    if store.has(name):
-        landed = Lookup.of(store.table(name).groupBy("file_name").agg(F.expr("max(line_id) AS last_id"))).table
-        last_id = landed.selectExpr("coalesce(max(last_id), 0)").first()[0]
-        # One name per file, as in Spark's own listing. As a filter they keep those files unread.
-        text = text.where(~F.col("file_name").isin([row.file_name for row in landed.collect()]))
-    store.save_table(name, number_text(text, last_id + 1), append=True)
+    if last_ids:
+        text = text.where(f"file_name NOT IN ({', '.join(map(literal, last_ids))})")
+    store.save_table(name, number_text(text, max(last_ids.values(), default=0) + 1), append=True)
     return store.table(name)
 
 

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
-from tripclock.functions.sqltext import quoted
 from tripclock.sources.store import Store
 from tripclock.sources.text import with_origin
 
@@ -108,7 +107,7 @@ def replace_rows(totals: DataFrame, store: Store, name: str, interval: str | Non
 
 def upsert_rows(totals: DataFrame, key: str, store: Store, name: str, interval: str | None = None) -> StreamingQuery:
     """Merge the groups of a small streaming aggregate that a batch changed into a stored table."""
-    newest = [F.expr(f"max_by({quoted(column)}, is_new) AS {quoted(column)}") for column in totals.columns if column != key]
+    newest = [F.max_by(column, "is_new").alias(column) for column in totals.columns if column != key]
 
     def merge(changed: DataFrame, label: str) -> None:
         stored = store.table(name).selectExpr("*", "false AS is_new")

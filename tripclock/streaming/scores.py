@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripclock.operators.metrics import error_metrics
-from tripclock.operators.pairing import IS_PAIRED, PAIR_COLUMNS, score_arrivals, scores_by_trip
-from tripclock.operators.summaries import union_labeled
+from tripclock.operators.pairing import IS_PAIRED, PAIR_VALUES, score_arrivals, scores_by_trip
+from tripclock.operators.tables import union_labeled
 from tripclock.sources.layouts import TRIP_ID
 from tripclock.sources.store import Store
 from tripclock.streaming.plumbing import LARGE_STATE, commit_batches, query_settings, replace_rows
@@ -42,13 +42,13 @@ def pair_arriving_scores(
     changes = paired.unionByName(taken_off, allowMissingColumns=True)
     figures = [
         F.expr("any(is_paired) AND (sum(meter_rows) = 0 OR sum(contest_rows) = 0) AS is_new"),
-        *(F.expr(f"max({name}) AS {name}") for name in PAIR_COLUMNS if name != TRIP_ID),
+        *(F.expr(f"max({name}) AS {name}") for name in PAIR_VALUES),
     ]
 
     def append_new_pairs(batch: DataFrame, label: str) -> None:
-        pairs = batch.groupBy(TRIP_ID).agg(*figures).where("is_new").selectExpr(*PAIR_COLUMNS)
+        pairs = batch.groupBy(TRIP_ID).agg(*figures).where("is_new").selectExpr(TRIP_ID, *PAIR_VALUES)
         store.save_table(PAIRED_PREDICTIONS, pairs, append=True, label=label)
 
-    store.create_table(PAIRED_PREDICTIONS, paired.selectExpr(*PAIR_COLUMNS).schema)
+    store.create_table(PAIRED_PREDICTIONS, paired.selectExpr(TRIP_ID, *PAIR_VALUES).schema)
     with query_settings(meter.sparkSession, LARGE_STATE):
         return commit_batches(changes, "update", append_new_pairs, store, PAIRED_PREDICTIONS, interval)
