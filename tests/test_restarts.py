@@ -12,6 +12,7 @@ from tests.support.datasets import METER_HEADER, as_contest, as_line, meter_trip
 from tests.support.tables import lines
 from tripclock import cli
 from tripclock.plans import comparison, loading, study
+from tripclock.plans.steps import run_together
 from tripclock.sources.layouts import CONTEST_TRAIN, METER
 from tripclock.sources.store import Store
 
@@ -125,3 +126,15 @@ def test_the_command_line_lists_runs_and_streams(spark, raw_files, store, capsys
 
     cli.main(["stream", "clean_arriving_files", raw_files, "--output", store.root])
     assert store.table("arrived_file_trips").select("trip_id").distinct().count() > 11_900
+
+
+def test_a_failing_step_lets_the_others_finish_under_the_callers_properties(spark):
+    context, seen = spark.sparkContext, []
+
+    def fail() -> None:
+        raise Stopped
+
+    context.setLocalProperty("owner", "study")
+    with pytest.raises(Stopped):
+        run_together(spark, {"first": fail, "second": lambda: seen.append(context.getLocalProperty("owner"))})
+    assert seen == ["study"]

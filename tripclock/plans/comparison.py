@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,7 @@ from tripclock.operators.pairing import pair_scores
 from tripclock.operators.significance import paired_tests, welch_tests
 from tripclock.operators.sketches import approximate_summary
 from tripclock.operators.tables import fill_groups, names_table, union_labeled
+from tripclock.plans.steps import run_together
 from tripclock.sources import inputs
 from tripclock.sources.exports import predictions_name, read_predictions
 from tripclock.sources.layouts import DURATION, PREDICTION
@@ -54,6 +56,13 @@ def _mean_tests(scores: Scores) -> DataFrame:
     return fill_groups(tests, names, [f"n_{name}" for name in inputs.SOURCES])
 
 
+def _parsed_export(exports: Store, model: str) -> DataFrame:
+    """A model's export, parsed once for the several passes that its figures take."""
+    name = predictions_name(model)
+    folder = exports.current_folder(name) if exports.has(name) else exports.path(name)
+    return materialize(read_predictions(exports.spark, folder))
+
+
 def compare_exports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Describe two models' CSV exports, and test whether their means differ.
 
@@ -63,15 +72,13 @@ def compare_exports(spark: SparkSession, data_dir: str, output_dir: str | None =
     whether both models really scored the same trips.
     """
     exports, store = Store(spark, data_dir), Store(spark, output_dir)
-    scores = {}
-    for model in inputs.SOURCES:
-        name = predictions_name(model)
-        folder = exports.current_folder(name) if exports.has(name) else exports.path(name)
-        # The figures take several passes, so the text is parsed only once.
-        scores[model] = materialize(read_predictions(spark, folder))
-    store.save_table("export_summaries", _summaries(scores))
-    store.save_table("export_boxes", _boxes(scores))
-    store.save_table("export_scatter", _scatter(scores))
+    scores = run_together(spark, {model: partial(_parsed_export, exports, model) for model in inputs.SOURCES})
+    deliveries = {
+        "summaries": lambda: store.save_table("export_summaries", _summaries(scores)),
+        "boxes": lambda: store.save_table("export_boxes", _boxes(scores)),
+        "scatter": lambda: store.save_table("export_scatter", _scatter(scores)),
+    }
+    run_together(spark, deliveries)
     return _mean_tests(scores)
 
 

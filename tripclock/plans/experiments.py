@@ -17,6 +17,7 @@ from tripclock.operators.metrics import compare_models, error_metrics
 from tripclock.operators.ridge import fit_cells, fit_duration_model, training_cells
 from tripclock.operators.tables import local_table, union_labeled
 from tripclock.plans import prepared
+from tripclock.plans.training import fit_each
 from tripclock.sources.layouts import DURATION, METER_PICKUP
 
 # The experiments test on a fifth of the trips, which steadies their errors.
@@ -48,7 +49,7 @@ def _tier_sql(column: str, limits: list[int]) -> str:
 def cross_source_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each whole source with each source's model, to see how well the models carry over."""
     sources = {"meter": prepared.clean(spark, data_dir), "contest": prepared.contest_training(spark, data_dir)}
-    models = {name: fit_duration_model(trips) for name, trips in sources.items()}
+    models = fit_each(spark, sources)
     errors = {name: compare_models(trips, models, [*_ERRORS, "r2"]) for name, trips in sources.items()}
     return union_labeled(errors, "scored_on").selectExpr("model AS trained_on", "scored_on", *_ERRORS, "r2")
 

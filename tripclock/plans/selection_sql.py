@@ -9,14 +9,18 @@ _VARIABLES = (
     " passenger_count"
 ).split(", ")
 
-TERM_CORRELATIONS = f"""
-WITH trips AS MATERIALIZED (
-    SELECT * FROM (SELECT * REPLACE (dense_rank() OVER (ORDER BY pickup_dow) AS pickup_dow) FROM {sql.FIRST_PASS_TRIPS})
-    WHERE {sql.COMPLETE})
-""" + " UNION ALL ".join(
+# DuckDB's corr loses digits on values with a large mean and a small spread, so they are centred.
+_CENTRED = ", ".join(f"{name} - avg({name}) OVER () AS {name}" for name in _VARIABLES)
+
+_PAIRS = " UNION ALL ".join(
     f"""SELECT '{first}' AS variable_a, '{second}' AS variable_b, count(*) AS n,
                CASE WHEN min({first}) < max({first}) AND min({second}) < max({second})
                     THEN corr({first}, {second}) END AS correlation
-        FROM trips"""
+        FROM centred"""
     for first, second in combinations(_VARIABLES, 2)
 )
+
+TERM_CORRELATIONS = f"""
+WITH coded AS (SELECT * REPLACE (dense_rank() OVER (ORDER BY pickup_dow) AS pickup_dow) FROM {sql.FIRST_PASS_TRIPS}),
+centred AS MATERIALIZED (SELECT {_CENTRED} FROM (SELECT * FROM coded WHERE {sql.COMPLETE}))
+{_PAIRS}"""

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripclock.operators.metrics import compare_models
 from tripclock.operators.ridge import DurationModel, model_name
 from tripclock.plans import preparation
+from tripclock.plans.steps import run_together
 from tripclock.plans.training import train_and_save
 from tripclock.sources import inputs
 from tripclock.sources.exports import predictions_name, write_predictions
@@ -20,35 +23,49 @@ def run_duration_study(
 ) -> DataFrame:
     """Prepare both sources, train a model on each and compare them on the meter holdout.
 
-    The output folder gets, in this order:
+    The output folder gets:
 
     - ``meter_split`` and ``contest_training``, the prepared trips;
     - ``meter_model`` and ``contest_model``;
     - ``meter_predictions`` and ``contest_predictions``, one headed CSV file each;
     - ``holdout_errors``, with MSE, RMSE, R squared, MAE and explained variance per model.
 
-    Each step is recorded under the name ``run``. Calling the job again with that name resumes after
-    the last finished step; a new name does all steps again and replaces the earlier results.
+    Each is recorded under the name ``run``. Calling the job again with that name skips the finished
+    ones; a new name makes them all again and replaces the earlier results.
     """
     store = Store(spark, output_dir)
+    branches = {"meter": _meter_model, "contest": _contest_model}
+    models = run_together(spark, {source: partial(branch, store, data_dir, run) for source, branch in branches.items()})
+
+    _, holdout = preparation.open_meter_split(store)
+    reports = {
+        predictions_name(source): partial(_export, store, predictions_name(source), model.score(holdout), run)
+        for source, model in models.items()
+    }
+    reports[HOLDOUT_ERRORS] = partial(store.save_table, HOLDOUT_ERRORS, compare_models(holdout, models), label=run)
+    run_together(spark, {name: report for name, report in reports.items() if not store.has(name, run)})
+    return store.table(HOLDOUT_ERRORS).selectExpr("model", "training_trips", "n", "rmse", "mae")
 
+
+def _meter_model(store: Store, data_dir: str, run: str) -> DurationModel:
     if not store.has(preparation.METER_SPLIT, run):
-        preparation.save_meter_split(store, inputs.meter_lines(spark, data_dir), run)
+        preparation.save_meter_split(store, inputs.meter_lines(store.spark, data_dir), run)
+    training, _ = preparation.open_meter_split(store)
+    return _model(store, "meter", training, run)
+
+
+def _contest_model(store: Store, data_dir: str, run: str) -> DurationModel:
     if not store.has(preparation.CONTEST_TRAINING, run):
-        preparation.save_contest_training(store, inputs.contest_train_lines(spark, data_dir), run)
-    meter_training, holdout = preparation.open_meter_split(store)
-    training = {"meter": meter_training, "contest": store.table(preparation.CONTEST_TRAINING)}
-
-    for source, trips in training.items():
-        if not store.has(model_name(source), run):
-            train_and_save(store, source, trips, run)
-    models = {source: DurationModel.load(store, model_name(source)) for source in training}
-
-    for source, model in models.items():
-        if not store.has(predictions_name(source), run):
-            with store.new_version(predictions_name(source), run) as folder:
-                write_predictions(model.score(holdout), folder)
-
-    if not store.has(HOLDOUT_ERRORS, run):
-        store.save_table(HOLDOUT_ERRORS, compare_models(holdout, models), label=run)
-    return store.table(HOLDOUT_ERRORS).selectExpr("model", "training_trips", "n", "rmse", "mae")
+        preparation.save_contest_training(store, inputs.contest_train_lines(store.spark, data_dir), run)
+    return _model(store, "contest", store.table(preparation.CONTEST_TRAINING), run)
+
+
+def _model(store: Store, source: str, trips: DataFrame, run: str) -> DurationModel:
+    if store.has(model_name(source), run):
+        return DurationModel.load(store, model_name(source))
+    return train_and_save(store, source, trips, run)
+
+
+def _export(store: Store, name: str, scored: DataFrame, run: str) -> None:
+    with store.new_version(name, run) as folder:
+        write_predictions(scored, folder)

@@ -6,6 +6,7 @@ Both models score the same meter holdout, so the contest model is tested across
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,7 @@ from tripclock.operators.pairing import count_copies
 from tripclock.operators.ridge import DurationModel, fit_duration_model, model_name, weights_table
 from tripclock.operators.tables import local_table, union_labeled
 from tripclock.plans import prepared
+from tripclock.plans.steps import run_together
 from tripclock.sources import exports, inputs
 from tripclock.sources.layouts import CONTEST_PICKUP, METER_PICKUP, PREDICTION, TRIP_ID
 from tripclock.sources.store import Store, materialize
@@ -27,6 +29,11 @@ def train_and_save(store: Store, source: str, trips: DataFrame, label: str | Non
     return DurationModel.load(store, model_name(source))
 
 
+def fit_each(spark: SparkSession, training: Mapping[str, DataFrame]) -> dict[str, DurationModel]:
+    """Fit a model on each source's prepared trips."""
+    return run_together(spark, {source: partial(fit_duration_model, trips) for source, trips in training.items()})
+
+
 def _training_and_holdout(spark: SparkSession, data_dir: str) -> tuple[Mapping[str, DataFrame], DataFrame]:
     """Each source's training trips, and the meter holdout."""
     clean = prepared.clean(spark, data_dir)
@@ -38,10 +45,11 @@ def train_duration_models(spark: SparkSession, data_dir: str, output_dir: str |
     """Fit and save ``meter_model`` and ``contest_model``, and report the saved weights."""
     store = Store(spark, output_dir)
     training, _ = _training_and_holdout(spark, data_dir)
-    return weights_table(spark, {source: train_and_save(store, source, trips) for source, trips in training.items()})
+    fits = {source: partial(train_and_save, store, source, trips) for source, trips in training.items()}
+    return weights_table(spark, run_together(spark, fits))
 
 
-def train_mllib_pipeline(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def train_mllib_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit the contest model as a stock MLlib pipeline, save it and report the saved weights.
 
     It is stored as ``contest_pipeline``. Without a trip to train on there is none, and no row.
@@ -70,8 +78,11 @@ def score_holdout(spark: SparkSession, data_dir: str, output_dir: str | None = N
     training, holdout = _training_and_holdout(spark, data_dir)
     # Finding the holdout reads all trips, so it is kept rather than found once per model.
     holdout = materialize(holdout)
-    for source, trips in training.items():
-        exports.write_predictions(train_and_save(store, source, trips).score(holdout), folders[source])
+
+    def train_and_export(source: str) -> None:
+        exports.write_predictions(train_and_save(store, source, training[source]).score(holdout), folders[source])
+
+    run_together(spark, {source: partial(train_and_export, source) for source in training})
     exported = {source: exports.read_predictions(spark, folder) for source, folder in folders.items()}
     return union_labeled(exported, "model")
 
@@ -79,8 +90,7 @@ def score_holdout(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def evaluate_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the two sources' models on the meter holdout by five error metrics."""
     training, holdout = _training_and_holdout(spark, data_dir)
-    models = {source: fit_duration_model(trips) for source, trips in training.items()}
-    return compare_models(holdout, models).drop("training_trips")
+    return compare_models(holdout, fit_each(spark, training)).drop("training_trips")
 
 
 def score_contest_test(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
