@@ -14,11 +14,12 @@ from tripclock.sources.text import with_origin
 
 FILES_PER_BATCH = 1000
 
+_STATE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # For state of a few thousand rows: each partition writes checkpoint files in every batch.
-SMALL_STATE = {"spark.sql.shuffle.partitions": "2"}
+SMALL_STATE = {_STATE_PARTITIONS: "2"}
 
-# For state with a row per trip, which belongs on the executors' disks rather than their heaps.
-LARGE_STATE = {
+_STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -27,6 +28,11 @@ LARGE_STATE = {
 }
 
 
+def large_state(partitions: int | None = None) -> dict[str, str]:
+    """Settings for state with a row per trip, which belongs on the executors' disks, not their heaps."""
+    return {**_STATE_ON_DISK, _STATE_PARTITIONS: str(partitions)} if partitions else dict(_STATE_ON_DISK)
+
+
 def _inbox_reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
     # Spark would otherwise ignore files that are a week older than the newest it has seen.
     return spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")

@@ -11,7 +11,7 @@ from tripclock.operators.pairing import IS_PAIRED, PAIR_VALUES, score_arrivals,
 from tripclock.operators.tables import union_labeled
 from tripclock.sources.layouts import TRIP_ID
 from tripclock.sources.store import Store
-from tripclock.streaming.plumbing import LARGE_STATE, commit_batches, query_settings, replace_rows
+from tripclock.streaming.plumbing import commit_batches, large_state, query_settings, replace_rows
 
 RUNNING_METRICS = "running_error_metrics"
 PAIRED_PREDICTIONS = "paired_predictions"
@@ -26,13 +26,16 @@ def track_error_metrics(
 
 
 def pair_arriving_scores(
-    meter: DataFrame, contest: DataFrame, store: Store, interval: str | None = None
+    meter: DataFrame, contest: DataFrame, store: Store, interval: str | None = None, partitions: int | None = None
 ) -> StreamingQuery:
     """Append a trip to ``paired_predictions``, once, as soon as both models have scored it.
 
     The two predictions may come any time apart, so a trip's state never expires. It is one row of
     a streaming aggregate, which merges the copies of a trip before they are shuffled. Dropping
     duplicates and joining the streams would keep six rows, and send all copies to one task.
+
+    The first start fixes the state's number of ``partitions`` for good; by default it is the
+    session's number of shuffle partitions. About one per core suits it best.
     """
     arrivals = score_arrivals(meter, contest)
     paired = scores_by_trip(arrivals).where(IS_PAIRED).selectExpr("*", "true AS is_paired")
@@ -50,5 +53,5 @@ def pair_arriving_scores(
         store.save_table(PAIRED_PREDICTIONS, pairs, append=True, label=label)
 
     store.create_table(PAIRED_PREDICTIONS, paired.selectExpr(TRIP_ID, *PAIR_VALUES).schema)
-    with query_settings(meter.sparkSession, LARGE_STATE):
+    with query_settings(meter.sparkSession, large_state(partitions)):
         return commit_batches(changes, "update", append_new_pairs, store, PAIRED_PREDICTIONS, interval)
