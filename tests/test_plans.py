@@ -79,6 +79,7 @@ def test_a_lookup_is_broadcast_only_within_its_limit(spark, plan_of, monkeypatch
     joined = lookup.attach(spark.range(300).selectExpr("nullif(id % 150, 0) AS key"), ["key"])
     assert join in plan_of(joined)
     assert joined.count() == 200
+    assert lookup.narrowed("figure < 10", "key").is_small
 
 
 @pytest.mark.parametrize(

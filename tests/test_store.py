@@ -47,6 +47,7 @@ def test_documents_and_missing_names(store):
         store.document("model")
     for weight in range(11):
         store.save_document("model", {"wëight": weight / 3})
+    store.files.write_text(store.path("model", "_commits", ".left by another tool"), "")
     assert store.document("model") == {"wëight": 10 / 3}
     with pytest.raises(ValueError, match="label"):
         store.save_document("model", {}, label="a.b")

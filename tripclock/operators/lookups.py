@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,8 +31,9 @@ class Lookup:
         return cls(table.sparkSession.createDataFrame(rows, table.schema), is_small=True)
 
     def narrowed(self, condition: str, *columns: str) -> Lookup:
-        """Some of the rows and columns, given as SQL."""
-        return replace(self, table=self.table.where(condition).selectExpr(*columns))
+        """Some of the rows and columns, given as SQL. A large lookup may become a small one."""
+        table = self.table.where(condition).selectExpr(*columns)
+        return Lookup(table, self.is_small or table.count() <= BROADCAST_ROW_LIMIT)
 
     def attach(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """Join to ``rows``, with null keys matching each other.

@@ -58,7 +58,8 @@ def order_statistics(values: DataFrame, by: Sequence[str], positions: Mapping[st
 
     ``values`` has the columns of :func:`weighted_values` and must give the same rows on every read.
     ``positions`` maps a result column to SQL for a position from 1 to ``n`` in the sorted values.
-    A position between two values interpolates linearly.
+    A position between two values interpolates linearly. No ``by`` column may be named like a result
+    or like a working column, such as ``bin``, ``size`` or ``start``.
     """
     # A bin holds the ranks after `before`, up to `before + size`.
     shares = {

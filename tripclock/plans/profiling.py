@@ -135,9 +135,7 @@ def source_duration_tests(spark: SparkSession, data_dir: str) -> DataFrame:
         "meter": prepared.clean(spark, data_dir),
         "contest": prepared.contest_training(spark, data_dir).where("pickup_hour IS NOT NULL"),
     }
-    trips = union_labeled(
-        {name: rows.selectExpr("pickup_hour", DURATION) for name, rows in sources.items()}, "source"
-    )
+    trips = union_labeled({name: rows.selectExpr("pickup_hour", DURATION) for name, rows in sources.items()}, "source")
     return welch_tests(trips, [DURATION], "source", inputs.SOURCES, by=["pickup_hour"]).drop("column_name")
 
 

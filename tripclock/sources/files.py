@@ -41,13 +41,14 @@ class FileSystem:
         return self._hadoop.exists(self._path(path))
 
     def names(self, folder: str) -> list[str]:
-        """The names in a folder, sorted; none if the folder doesn't exist."""
+        """The names in a folder, sorted and without hidden ones; none if the folder doesn't exist."""
         if not self.exists(folder):
             return []
         # Joined inside the JVM: fetching entries one by one is slow for a long-running stream's commits.
         paths = self._class("org.apache.hadoop.fs.FileUtil").stat2Paths(self._hadoop.listStatus(self._path(folder)))
         listing = self._class("scala.collection.mutable.ArraySeq").make(paths).mkString("\n")
-        return sorted(path.rpartition("/")[2] for path in listing.splitlines())
+        names = (path.rpartition("/")[2] for path in listing.splitlines())
+        return sorted(name for name in names if not name.startswith("."))
 
     def read_text(self, path: str) -> str:
         with closing(self._hadoop.open(self._path(path))) as stream:
