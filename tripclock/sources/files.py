@@ -5,26 +5,31 @@ from __future__ import annotations
 import tempfile
 import uuid
 from contextlib import closing
-from functools import partial
+from functools import cache, partial
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
+@cache
+def _local_folder() -> str:
+    return Path(tempfile.mkdtemp(prefix="tripclock-")).as_uri()
+
+
 def work_folder(spark: SparkSession) -> str:
     """A new path under the folder that all executors share and that outlives each of them.
 
     The cluster names that folder in ``spark.checkpoint.dir``. Only a local session may leave the
-    setting out; it then gets a temporary folder.
+    setting out; it then gets a temporary folder, and its settings stay as they are.
     """
     context = spark.sparkContext
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not shared:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tripclock-"))
-        shared = context.getCheckpointDir()
+        shared = _local_folder()
     return f"{shared.rstrip('/')}/tripclock-{uuid.uuid4().hex}"
 
 
@@ -55,6 +60,13 @@ class FileSystem:
             return bytes(stream.readAllBytes()).decode()
 
     def write_text(self, path: str, text: str) -> None:
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
         """Create a file and its folders. Fails if the file exists."""
         with closing(self._hadoop.create(self._path(path), False)) as stream:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
+
+    def uri(self, path: str) -> str:
+        """``path`` with its scheme and authority, so that it means the same on every machine."""
+        return self._hadoop.makeQualified(self._path(path)).toString()

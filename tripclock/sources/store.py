@@ -20,7 +20,9 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripclock.functions.sqltext import quoted
@@ -133,3 +135,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = work_folder(rows.sparkSession)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def materialize_measured(rows: DataFrame, *measures: str) -> tuple[DataFrame, list[Any]]:
+    """Like :func:`materialize`, and also the given SQL aggregates of the rows, from the same pass."""
+    observation = Observation()
+    named = (F.expr(measure).alias(f"measure_{place}") for place, measure in enumerate(measures))
+    stored = materialize(rows.observe(observation, *named))
+    try:
+        return stored, [observation.get[f"measure_{place}"] for place in range(len(measures))]
+    except (KeyError, Py4JJavaError):
+        # Spark drops the observation from a plan that it can prove to be empty.
+        return stored, list(stored.selectExpr(*measures).first())
