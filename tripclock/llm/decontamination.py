@@ -15,7 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripclock.llm.tasks import expand_ranges, map_slices, offsets_of, spread, texts_of
+from tripclock.llm.arrays import expand_ranges, offsets_of
+from tripclock.llm.tasks import map_slices, spread, texts_of
 from tripclock.llm.words import NOT_ALPHANUMERIC, split_words
 from tripclock.llm.wu_manber import WuManber
 

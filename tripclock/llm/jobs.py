@@ -7,13 +7,18 @@ The tables are Parquet, at ``<folder>/<name>.parquet``: ``documents`` (doc_id, t
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripclock.llm import decontamination, lines, minhash, packing, records, urls
+from tripclock.llm import decontamination, language, lines, minhash, packing, quality, records, toxicity, urls
+from tripclock.llm.neighbours import NeighbourIndex
+from tripclock.llm.sampling import held_out
 from tripclock.sources.files import work_folder
 from tripclock.sources.inputs import table_path
 
+# A score from here on predicts label 1.
+DECISION_THRESHOLD = 0.3
+
 URL_RULES = (
     ("com", "/", urls.ALLOW),
     ("example.com", "/en/", urls.BLOCK),
@@ -37,6 +42,40 @@ def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return piece_digests(packing.pack_documents(read_table(spark, data_dir, "documents")))
 
 
+def _decisions(scores: DataFrame, is_held_out: Column) -> DataFrame:
+    predicted = (F.col("score") >= DECISION_THRESHOLD).cast("int")
+    return scores.select("doc_id", is_held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def classify_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity. The labels of a quarter of them are held out."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    is_held_out = held_out(folds=4, remainder=2)
+    model = toxicity.fit_toxicity_model(docs, labels.where(~is_held_out))
+    return _decisions(toxicity.score_toxicity(docs, model), is_held_out)
+
+
+def classify_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for quality. The labels of a fifth of them are held out."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    is_held_out = held_out(folds=5, remainder=0)
+    network = quality.fit_quality_network(docs, labels.where(~is_held_out))
+    return _decisions(quality.score_quality(docs, network), is_held_out)
+
+
+def predict_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language. A quarter of the documents are held out from training."""
+    docs, is_held_out = read_table(spark, data_dir, "documents"), held_out(folds=4, remainder=2)
+    predictions = language.identify_languages(docs, language.fit_language_model(docs.where(~is_held_out)))
+    return predictions.select("doc_id", is_held_out.alias("held_out"), "lang_pred", "score")
+
+
+def search_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the 20 largest inner products among all embeddings, for each one whose id is divisible by 20."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return NeighbourIndex.build(embeddings).search(embeddings.where("vec_id % 20 = 0"), k=20)
+
+
 def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block each page by the longest of ``URL_RULES`` that fits its URL."""
     index = urls.RuleIndex.build(spark.createDataFrame(URL_RULES, urls.RULES_SCHEMA))

@@ -14,16 +14,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripclock.llm.tasks import (
-    SMALL_INPUT_BYTES,
-    Batches,
-    binary_array,
-    estimated_bytes,
-    expand_ranges,
-    map_batches,
-    slices,
-    texts_of,
-)
+from tripclock.llm.arrays import binary_array, expand_ranges
+from tripclock.llm.tasks import SMALL_INPUT_BYTES, Batches, estimated_bytes, map_batches, slices, texts_of
 from tripclock.llm.tokens import ID_TYPE, share_encoder, tokenizer_path
 
 PIECES_SCHEMA = "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long"

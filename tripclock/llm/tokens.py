@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tripclock.llm.tasks import binary_array, buffers
+from tripclock.llm.arrays import binary_array, buffers
 
 ID_TYPE = np.dtype("<u4")
 

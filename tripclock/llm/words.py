@@ -8,7 +8,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from tripclock.llm.tasks import binary_array, buffers, offsets_of
+from tripclock.llm.arrays import binary_array, buffers, offsets_of
 
 # For each byte, whether it parts words. The bytes of characters beyond ASCII never do.
 WHITE_SPACE = np.array([chr(byte) in string.whitespace for byte in range(256)])

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from tripclock.llm.tasks import expand_ranges, offsets_of
+from tripclock.llm.arrays import expand_ranges, offsets_of
 
 BLOCK_WORDS = 3
 # The text is searched in lanes of this many words, whose windows all shift in one array operation.
