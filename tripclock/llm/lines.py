@@ -25,8 +25,13 @@ SIGNATURE_BITS = COUNTER_BITS * COUNTERS_PER_SUM
 STRETCH_WORDS = (1 << COUNTER_BITS) - 1
 
 _LOWEST_BITS = sum(1 << (COUNTER_BITS * counter) for counter in range(COUNTERS_PER_SUM))
-# Narrow bands of the edit distance are tried first, since their cost is the band times the length.
-_EDIT_BANDS = (16, 256)
+# Spells each word as one character out of 2^20, so that the edit distance counts words.
+_WORDS_AS_CHARACTERS = (
+    "decode(unhex(array_join(transform(words, word -> lpad(hex(65536 + (xxhash64(word) & 1048575)), 8, '0')), '')),"
+    " 'UTF-32')"
+)
+# The edit distances of pieces of this many words add up to an upper bound, in linear time.
+_PIECE_WORDS = 128
 # A document's rows are told apart by `version`, should its id come with different texts.
 _DOCUMENT = ["doc_id", "version"]
 _PLACE = [*_DOCUMENT, "line_no"]
@@ -87,13 +92,18 @@ def _similar_pairs(pairs: DataFrame, distinct: DataFrame, texts: DataFrame, min_
         .join(wanted.hint("shuffle_hash"), _DOCUMENT)
         .selectExpr("wanted", r"split(text, '\n') AS lines")
         .selectExpr("inline(transform(wanted, it -> named_struct('node', it.node, 'line', lines[it.line_no])))")
-        .selectExpr("node", f"array_join({_words('line')}, ' ') AS line")
+        .selectExpr("node", f"{_words('line')} AS words")
+        .selectExpr("node", f"{_WORDS_AS_CHARACTERS} AS line")
         .distinct()
     )
     left, right = (lines.selectExpr(f"node AS {end}", f"line AS {end}_line") for end in "ab")
-    allowed = f"int(greatest(length(a_line), length(b_line)) * (1 - {min_similarity}BD))"
-    bands = [*(f"least({band}, {allowed})" for band in _EDIT_BANDS), allowed]
-    similar = " OR ".join(f"levenshtein(a_line, b_line, {band}) >= 0" for band in bands)
+    longer = "greatest(length(a_line), length(b_line))"
+    allowed = f"int({longer} * (1 - {min_similarity}BD))"
+    pieces = ", ".join(f"substr({end}_line, first, {_PIECE_WORDS})" for end in "ab")
+    bound = f"aggregate(sequence(1, {longer}, {_PIECE_WORDS}), 0, (total, first) -> total + levenshtein({pieces}))"
+    # The exact distance takes quadratic time, so it decides only what the bound and the lengths leave open.
+    similar = f"""CASE WHEN abs(length(a_line) - length(b_line)) > {allowed} THEN false
+        WHEN {bound} <= {allowed} THEN true ELSE levenshtein(a_line, b_line, {allowed}) >= 0 END"""
     return pairs.join(left, "a").join(right, "b").where(similar).select("a", "b")
 
 
@@ -104,8 +114,8 @@ def deduplicate_lines(
 
     Lines end at line feeds and are compared as their lower-case runs of letters and digits. Lines
     with the same 64-bit digest of those are equal. Others are linked if their SimHashes differ in at
-    most ``max_distance`` bits and their edit distance is at most ``1 - min_similarity`` of the
-    longer. ``blocks`` doesn't change the result: more give longer keys, as larger corpora need.
+    most ``max_distance`` bits and their edit distance in words is at most ``1 - min_similarity`` of
+    the longer. ``blocks`` doesn't change the result: more give longer keys, as larger corpora need.
 
     Returns per row ``doc_id``, the remaining ``text``, ``n_lines``, and the ``removed_lines`` counted
     from 0, followed by the other columns of ``docs`` whose names don't clash with these. Lines
