@@ -14,15 +14,17 @@ WORD_BITS = 19
 _BITS_PER_KEY = 3
 
 
-def prefiltered(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+def prefiltered(rows: DataFrame, wanted: DataFrame, on: Sequence[str], absent: bool = False) -> DataFrame:
     """The ``rows`` whose key may occur in ``wanted``: all that do, and a few that don't.
 
     The keys of ``wanted`` go into a blocked Bloom filter, so ``rows`` are not shuffled. With tens
     of millions of keys the filter fills up and lets more rows through, but it never loses one.
-    The key columns must have the same types on both sides.
+    The key columns must have the same types on both sides. With ``absent``, the other rows are
+    returned instead: those whose key surely doesn't occur.
     """
     digest = f"xxhash64({', '.join(map(quoted, on))})"
     word = f"shiftrightunsigned({digest}, {64 - WORD_BITS})"
     bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {6 * n}) & 63))" for n in range(_BITS_PER_KEY))
     words = wanted.groupBy(F.expr(f"{word} AS _filter_word")).agg(F.expr(f"bit_or({bits}) AS _filter_bits"))
-    return rows.join(F.broadcast(words), F.expr(f"{word} = _filter_word AND (({bits}) & ~_filter_bits) = 0"), "semi")
+    may_occur = F.expr(f"{word} = _filter_word AND (({bits}) & ~_filter_bits) = 0")
+    return rows.join(F.broadcast(words), may_occur, "anti" if absent else "semi")
