@@ -71,11 +71,15 @@ def _maximise(votes: np.ndarray, weights: np.ndarray) -> LabelModel:
     return LabelModel((totals[1, 0] + 0.5) / (totals.sum() + 2), parents, firing.clip(1e-12, 1 - 1e-12))
 
 
-def fit_label_model(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, rounds: int = 25) -> LabelModel:
-    """Fit to rows of 0/1 ``votes`` that occur ``counts`` times each, with a label of 0, 1 or NaN for unknown."""
+def fit_label_model(votes: np.ndarray, counts: np.ndarray, rounds: int = 25) -> tuple[LabelModel, np.ndarray]:
+    """Fit to distinct rows of 0/1 ``votes``, and also give each row the chance of label 1 for an unlabelled item.
+
+    ``counts`` has three numbers per row: its items of label 0, of label 1 and without a label.
+    """
+    negative, positive, unknown = counts.T
     chances = 1 - 0.1 ** votes.sum(axis=1)
     for _ in range(rounds):
-        chances = np.where(np.isnan(labels), chances, labels)
-        model = _maximise(votes, np.stack([1 - chances, chances]) * counts)
-        chances = model.posterior(votes)
-    return model
+        model = _maximise(votes, np.stack([negative + unknown * (1 - chances), positive + unknown * chances]))
+        # Where labelled items voted alike, they correct the model, which counts as one more of them.
+        chances = (positive + model.posterior(votes)) / (positive + negative + 1)
+    return model, chances

@@ -21,16 +21,16 @@ from tripclock.llm.arrays import buffers, sigmoid
 from tripclock.llm.label_model import LabelModel, fit_label_model
 from tripclock.llm.sampling import binary_labels, sample_by_label
 from tripclock.llm.tasks import map_slices, spread, texts_of
-from tripclock.llm.voters import STANDARD_VOTERS, STEM_LENGTHS, Voters, all_terms
+from tripclock.llm.voters import STANDARD_VOTERS, Voters, all_terms
 from tripclock.sources.store import materialize
 
 # The votes of a document are the bits of one integer, and the label model gets one row per pattern.
 MAX_VOTERS = 62
 MAX_PATTERNS = 100_000
-# A term is a candidate if toxic documents make up this share of the sampled ones that have it.
-MIN_PRECISION = 0.8
+# A term is a candidate if this share of its occurrences in the sample is in toxic documents.
+MIN_PRECISION = 0.75
 # Log-likelihood ratios from which a term joins a lexicon: by its own evidence, or by what it adds to a cover.
-SURE_EVIDENCE, COVER_EVIDENCE = 12.0, 4.0
+SURE_EVIDENCE, COVER_EVIDENCE = 25.0, 7.0
 
 _SWEEPS = 25
 
@@ -47,90 +47,104 @@ class ToxicityModel:
     label_voters: Voters
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
-        rows, features = self.voters.features(texts, self.terms)
+        rows, features, _ = self.voters.features(texts, self.terms)
         return sigmoid(self.bias + np.bincount(rows, self.weights[features], len(texts)))
 
 
 @dataclass(frozen=True)
 class _Examples:
-    """A sample's labels, its targets, and for each feature the numbers of the documents that have it."""
+    """A sample's labels, targets and text lengths, and for each feature its documents and counts there."""
 
     labels: np.ndarray
     targets: np.ndarray
+    lengths: np.ndarray
     having: list[np.ndarray]
+    counts: list[np.ndarray]
 
     @classmethod
     def collect(cls, sample: DataFrame, voters: Voters, terms: Sequence[str]) -> _Examples:
-        count = len(voters.names) + len(terms)
+        width = len(voters.names) + len(terms)
 
         def describe(batch: pa.RecordBatch) -> pa.RecordBatch:
-            present = np.zeros((len(batch), count + 1), bool)
-            present[voters.features(batch["text"], terms)] = True
-            bits = pa.array(map(bytes, np.packbits(present, axis=1)), pa.binary())
-            return batch.drop_columns("text").append_column("bits", bits)
+            rows, features, counts = voters.features(batch["text"], terms)
+            matrix = np.zeros((len(batch), width), np.uint8)
+            matrix[rows, features] = counts.clip(max=255)
+            return batch.drop_columns("text").append_column("counts", pa.array(map(bytes, matrix), pa.binary()))
 
-        schema = "label int, rank int, target double, bits binary"
-        table = map_slices(sample.select("label", "rank", "target", "text"), describe, schema).toArrow()
+        texts = sample.selectExpr("label", "rank", "target", "length(text) AS length", "text")
+        table = map_slices(texts, describe, "label int, rank int, target double, length int, counts binary").toArrow()
         table = table.sort_by([("label", "ascending"), ("rank", "ascending")])
-        bits = buffers(table["bits"].combine_chunks())[0].reshape(len(table), count // 8 + 1)
-        having = [np.flatnonzero(bits[:, feature // 8] & 128 >> feature % 8) for feature in range(count)]
-        return cls(table["label"].to_numpy(), table["target"].to_numpy(), having)
+        columns = buffers(table["counts"].combine_chunks())[0].reshape(len(table), width).T
+        having = [np.flatnonzero(column) for column in columns]
+        counts = [column[rows].astype(float) for column, rows in zip(columns, having)]
+        return cls(*(table[name].to_numpy() for name in ("label", "target", "length")), having, counts)
 
 
-def _telling_terms(sample: DataFrame, limit: int) -> dict[str, float]:
+def _toxic_share(sample: DataFrame) -> float:
+    """The chance that an unrelated word stands in a toxic text of the sample, kept away from 0 and 1."""
+    share = sample.selectExpr("try_divide(sum(target * length(text)), sum(length(text)))").first()[0]
+    return float(np.clip(share or 0, 1e-3, 0.6))
+
+
+def _telling_terms(sample: DataFrame, share: float, limit: int) -> dict[str, float]:
     """The ``limit`` terms that go most clearly with a high ``target``, each with its log-likelihood ratio."""
 
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
-        terms, rows, found = all_terms(batch["text"])
-        toxic = np.bincount(found, batch["target"].to_numpy()[rows], len(terms))
-        return pa.record_batch({"term": terms, "toxic": toxic, "docs": np.bincount(found, minlength=len(terms))})
-
-    counts = map_slices(sample.select("text", "target"), count, "term string, toxic double, docs long")
-    share = min(max(sample.agg(F.avg("target")).first()[0] or 0, 1e-3), 0.5)
-    clean = "greatest(docs - toxic, 1e-9)"
-    evidence = f"toxic * ln(toxic / docs / {share}) + {clean} * ln({clean} / docs / {1 - share})"
+        terms, (rows, found, counts) = all_terms(batch["text"])
+        toxic = np.bincount(found, counts * batch["target"].to_numpy()[rows], len(terms))
+        return pa.record_batch({"term": terms, "toxic": toxic, "total": np.bincount(found, counts, len(terms))})
+
+    counts = map_slices(sample.select("text", "target"), count, "term string, toxic double, total double")
+    clean = "greatest(total - toxic, 1e-9)"
+    evidence = f"toxic * ln(toxic / total / {share}) + {clean} * ln({clean} / total / {1 - share})"
     telling = (
         counts.groupBy("term")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("docs").alias("docs"))
-        .where(f"docs > 1 AND toxic >= {MIN_PRECISION} * docs")
+        .agg(F.sum("toxic").alias("toxic"), F.sum("total").alias("total"))
+        .where(f"total > 2 AND toxic >= {MIN_PRECISION} * total")
         .selectExpr("term", f"round({evidence}, 6) AS evidence")
     )
     return dict(telling.orderBy(F.desc("evidence"), "term").limit(limit).collect())
 
 
-def _greedy_cover(examples: _Examples, candidates: Sequence[int]) -> list[int]:
-    """Features that together explain the toxic examples: always the one that explains most of the rest.
+def _greedy_cover(examples: _Examples, worth: np.ndarray, candidates: Sequence[int]) -> list[int]:
+    """Features that together explain the examples of positive ``worth``: always the best for those left.
 
     Words that merely stand beside abusive ones, as in the copies of one toxic text, add nothing.
     """
-    share = min(max(examples.targets.sum() / max(len(examples.targets), 1), 1e-3), 0.5)
-    worth = np.where(examples.targets > 0.5, -np.log(share), 2 * np.log(share))
-    gains, chosen = {feature: np.inf for feature in candidates}, []
+    worth, gains, chosen = worth.copy(), dict.fromkeys(candidates, np.inf), []
     while gains:
         best = max(gains, key=gains.get)
-        gain = worth[examples.having[best]].sum()
+        rows = examples.having[best]
+        gain = worth[rows] @ examples.counts[best]
         if gain < COVER_EVIDENCE:
             del gains[best]
         elif gain < gains[best]:
             gains[best] = gain
         else:
             chosen.append(best)
-            worth[examples.having[best]] = np.minimum(worth[examples.having[best]], 0)
+            worth[rows] = np.minimum(worth[rows], 0)
     return chosen
 
 
-def learn_lexicons(docs: DataFrame, labels: DataFrame, docs_per_label: int, max_terms: int) -> dict[str, list[str]]:
-    """Two lexicons for words and for each stem length: the terms with sure evidence, and a small cover."""
+def learn_lexicons(
+    docs: DataFrame, labels: DataFrame, voters: Voters, docs_per_label: int, max_terms: int
+) -> dict[str, list[str]]:
+    """Two lexicons for each kind of term: the surest terms, and a cover of what ``voters`` miss."""
     sample = sample_by_label(docs, labels, docs_per_label).rows.withColumn("target", F.col("label").cast("double"))
-    evidence = _telling_terms(sample, max_terms)
-    terms = list(evidence)
-    examples = _Examples.collect(sample, Voters(), terms)
+    share = _toxic_share(sample)
+    evidence = _telling_terms(sample, share, max_terms)
+    terms = dict(enumerate(evidence, len(voters.names)))
+    examples = _Examples.collect(sample, voters, list(evidence))
+    # A word is the less likely to stand in a text by chance, the shorter that text is.
+    relative = (examples.lengths + 1) * len(examples.lengths) / (examples.lengths + 1).sum()
+    worth = np.where(examples.labels == 1, -np.log(share * relative.clip(0.5, 0.5 / share)), 2 * np.log(share))
+    for rows in examples.having[: len(voters.names)]:
+        worth[rows] = np.minimum(worth[rows], 0)
     lexicons = {}
-    for length in (0, *STEM_LENGTHS):
-        own = [number for number, term in enumerate(terms) if max(term.find("*"), 0) == length]
-        kind = f"stems_{length}" if length else "words"
+    for stars, kind in enumerate(("words", "stems", "repeated_stems")):
+        own = [number for number, term in terms.items() if term.count("*") == stars]
         lexicons[f"sure_{kind}"] = [terms[number] for number in own if evidence[terms[number]] >= SURE_EVIDENCE]
-        lexicons[f"covering_{kind}"] = [terms[number] for number in _greedy_cover(examples, own)]
+        lexicons[f"covering_{kind}"] = [terms[number] for number in _greedy_cover(examples, worth, own)]
     return {name: own for name, own in lexicons.items() if own}
 
 
@@ -145,21 +159,20 @@ def posterior_labels(docs: DataFrame, voters: Voters, labels: DataFrame) -> tupl
         raise ValueError(f"at most {MAX_VOTERS} voters, learned ones included, can vote")
 
     def vote(batch: pa.RecordBatch) -> pa.RecordBatch:
-        rows, fired = voters.features(batch["text"])
+        rows, fired, _ = voters.features(batch["text"])
         votes = np.zeros(len(batch), np.int64)
         np.bitwise_or.at(votes, rows, 1 << fired)
         return pa.record_batch({"doc_id": batch["doc_id"], "votes": votes})
 
     votes = map_slices(_valid_texts(docs), vote, "doc_id long, votes long")
     votes = materialize(votes.join(labels, "doc_id", "left"))
-    counted = votes.groupBy("votes", "label").count().limit(MAX_PATTERNS + 1).toPandas()
-    if len(counted) > MAX_PATTERNS:
+    tallies = F.expr("array(count_if(label = 0), count_if(label = 1), count_if(label IS NULL)) AS counts")
+    patterns = votes.groupBy("votes").agg(tallies).limit(MAX_PATTERNS + 1).toArrow().sort_by("votes")
+    if len(patterns) > MAX_PATTERNS:
         raise ValueError(f"the voters give more than {MAX_PATTERNS} patterns of votes; merge some of them")
-    counted = counted.sort_values(["votes", "label"])
-    patterns, rows = np.unique(counted["votes"].to_numpy(np.int64), return_inverse=True)
-    bits = patterns[:, None] >> np.arange(count) & 1
-    model = fit_label_model(bits[rows], counted["count"].to_numpy(float), counted["label"].to_numpy(float))
-    chances = docs.sparkSession.createDataFrame(pa.table({"votes": patterns, "chance": model.posterior(bits)}))
+    bits = patterns["votes"].to_numpy()[:, None] >> np.arange(count) & 1
+    model, chances = fit_label_model(bits, np.reshape(patterns["counts"].to_pylist(), (-1, 3)))
+    chances = docs.sparkSession.createDataFrame(pa.table({"votes": patterns["votes"], "chance": chances}))
     return votes.join(F.broadcast(chances), "votes").selectExpr("doc_id", "nvl(label, chance) AS target"), model
 
 
@@ -204,12 +217,12 @@ def fit_toxicity_model(
     """
     known = docs.sparkSession.createDataFrame([], "doc_id long, toxic int") if labels is None else labels
     known = binary_labels(known, "toxic")
-    learned = {} if labels is None else learn_lexicons(docs, known, docs_per_label, max_terms)
+    learned = {} if labels is None else learn_lexicons(docs, known, voters, docs_per_label, max_terms)
     label_voters = Voters({**voters.lexicons, **learned}, voters.patterns)
     posteriors, label_model = posterior_labels(docs, label_voters, known)
 
     sample = sample_by_label(docs, posteriors.withColumn("label", F.expr("int(target >= 0.5)")), docs_per_label)
-    terms = list(_telling_terms(sample.rows, max_terms))
+    terms = list(_telling_terms(sample.rows, _toxic_share(sample.rows), max_terms))
     examples = _Examples.collect(sample.rows, voters, terms)
     # Each example stands for the documents of its label that weren't drawn.
     stands_for = np.array([sample.totals.get(label, 1) / sample.drawn.get(label, 1) for label in (0, 1)])

@@ -1,12 +1,15 @@
 """Cheap, unreliable signs of toxic text: word lists and patterns, given or learned from labels.
 
-A term is a lower-case word, or the first letters of a word followed by ``*``, which is its stem.
+A term is a lower-case word, or a stem: ``idio*`` occurs in a text with a word that starts so, and
+``idio**`` in one with two different such words. One word may resemble an insult by chance, while
+several seldom do.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +17,7 @@ import pyarrow.compute as pc
 
 from tripclock.llm.words import NOT_ALPHANUMERIC, split_words
 
-STEM_LENGTHS = (4, 5, 6)
+STEM_LENGTHS = (4, 5, 6, 7)
 
 # Common abusive words, by theme and language.
 LEXICONS = {
@@ -50,25 +53,43 @@ def _terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return pa.concat_arrays(kinds), numbered.indices.to_numpy(), words.owners
 
 
-def _occurrences(numbers: pa.Array, words: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+class Occurrences(NamedTuple):
+    """Text ``rows[i]`` has term ``terms[i]``, in ``counts[i]`` different words."""
+
+    rows: np.ndarray
+    terms: np.ndarray
+    counts: np.ndarray
+
+
+def _occurrences(numbers: pa.Array, words: np.ndarray, owners: np.ndarray) -> Occurrences:
     by_kind = numbers.fill_null(-1).to_numpy().reshape(1 + len(STEM_LENGTHS), -1)
     relevant = np.flatnonzero((by_kind >= 0).any(axis=0)[words])
-    found = by_kind[:, words[relevant]]
-    pairs = np.sort((owners[relevant] << 32 | found)[found >= 0])
-    return np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], 1 << 32)
+    distinct = np.unique(owners[relevant] << 32 | words[relevant], return_counts=True)[0]
+    found = by_kind[:, distinct & 0xFFFFFFFF]
+    pairs, counts = np.unique((distinct >> 32 << 32 | found)[found >= 0], return_counts=True)
+    return Occurrences(pairs >> 32, pairs & 0xFFFFFFFF, counts)
 
 
-def all_terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct terms of the texts, and which text has which of them, as two arrays of numbers."""
+def all_terms(texts: pa.Array) -> tuple[pa.Array, Occurrences]:
+    """The distinct terms of the texts, and where they occur."""
     terms, words, owners = _terms(texts)
     numbered = terms.dictionary_encode()
-    return numbered.dictionary, *_occurrences(numbered.indices, words, owners)
+    once, single = _occurrences(numbered.indices, words, owners), numbered.dictionary
+    repeated, numbers = np.unique(once.terms[once.counts > 1], return_inverse=True)
+    twice = Occurrences(once.rows[once.counts > 1], len(single) + numbers, once.counts[once.counts > 1])
+    names = pa.concat_arrays([single, pc.binary_join_element_wise(single.take(repeated), "*", "")])
+    return names, Occurrences(*map(np.concatenate, zip(once, twice)))
 
 
-def find_terms(texts: pa.Array, vocabulary: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Which text has which term of ``vocabulary``, as two arrays of numbers without repeats."""
+def find_terms(texts: pa.Array, vocabulary: Sequence[str]) -> Occurrences:
+    """Where the terms of ``vocabulary`` occur."""
     terms, words, owners = _terms(texts)
-    return _occurrences(pc.index_in(terms, pa.array(vocabulary, pa.string())), words, owners)
+    singles = list(dict.fromkeys(term.replace("**", "*") for term in vocabulary))
+    rows, found, counts = _occurrences(pc.index_in(terms, pa.array(singles, pa.string())), words, owners)
+    places = {term: place for place, term in enumerate(vocabulary)}
+    once, twice = (np.array([places.get(term + end, -1) for term in singles], int)[found] for end in ("", "*"))
+    numbers = np.concatenate([once, np.where(counts > 1, twice, -1)])
+    return Occurrences(np.tile(rows, 2)[numbers >= 0], numbers[numbers >= 0], np.tile(counts, 2)[numbers >= 0])
 
 
 @dataclass(frozen=True)
@@ -82,16 +103,20 @@ class Voters:
     def names(self) -> list[str]:
         return [*self.lexicons, *self.patterns]
 
-    def features(self, texts: pa.Array, terms: Sequence[str] = ()) -> tuple[np.ndarray, np.ndarray]:
-        """Which text has which feature: first one for each voter's firing, then one for each of ``terms``."""
+    def features(self, texts: pa.Array, terms: Sequence[str] = ()) -> Occurrences:
+        """Where features occur: first one for each voter, which counts 1 if it fires, then each of ``terms``."""
         vocabulary = list(dict.fromkeys([*terms, *(term for own in self.lexicons.values() for term in own)]))
-        rows, found = find_terms(texts, vocabulary)
+        rows, found, counts = find_terms(texts, vocabulary)
         fired = [np.unique(rows[np.isin(vocabulary, own)[found]]) for own in map(list, self.lexicons.values())]
         for pattern in self.patterns.values():
             matches = pc.match_substring_regex(texts, pattern).fill_null(False)
             fired.append(np.flatnonzero(matches.to_numpy(zero_copy_only=False)))
         voters, listed = np.repeat(np.arange(len(fired)), list(map(len, fired))), found < len(terms)
-        return np.concatenate([*fired, rows[listed]]), np.concatenate([voters, found[listed] + len(fired)])
+        return Occurrences(
+            np.concatenate([*fired, rows[listed]]),
+            np.concatenate([voters, found[listed] + len(fired)]),
+            np.concatenate([np.ones_like(voters), counts[listed]]),
+        )
 
 
 STANDARD_VOTERS = Voters({name: words.split() for name, words in LEXICONS.items()}, PATTERNS)
