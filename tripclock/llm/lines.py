@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripclock.functions.sqltext import quoted
-from tripclock.llm.linking import link_similar
+from tripclock.llm.linking import Table, bucket_members, link_similar
 from tripclock.llm.tasks import spread, texts_of
 from tripclock.operators.prefilter import prefiltered
 from tripclock.sources.store import materialize
@@ -81,10 +81,10 @@ def _pigeonhole_keys(max_distance: int, blocks: int) -> Column:
     return F.expr(f"array({', '.join(f'xxhash64(signature & {mask}L, {mask}L)' for mask in choices)})")
 
 
-def _similar_pairs(pairs: DataFrame, distinct: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
+def _similar_pairs(pairs: DataFrame, candidates: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
     """The pairs whose normalised lines reach the edit similarity. Only their documents are shuffled."""
     nodes = pairs.selectExpr("explode(array(a, b)) AS node")
-    firsts = prefiltered(distinct.where("stretch = 0"), nodes, ["node"]).join(nodes.distinct(), "node")
+    firsts = candidates.join(nodes.distinct(), "node").select("node", "first").distinct()
     per_document = F.expr("collect_list(struct(node, first.line_no)) AS wanted")
     wanted = materialize(firsts.groupBy("first.doc_id", "first.version").agg(per_document))
     lines = materialize(
@@ -127,19 +127,23 @@ def deduplicate_lines(
     lines = materialize(fingerprint_lines(texts))
     distinct = materialize(
         lines.groupBy("node", "stretch", "signature").agg(
-            F.min(F.struct(*_PLACE)).alias("first"), F.expr("count(*) > 1 AS repeated")
+            F.min(F.struct(*_PLACE)).alias("first"), F.expr("count(*) AS copies")
         )
     )
+    members = bucket_members(distinct, _pigeonhole_keys(max_distance, blocks))
+    # The commonest form of a line is the likeliest to be near all its variants.
+    candidates = prefiltered(distinct, members.rows, ["node"]).withColumn("eccentricity", -F.col("copies"))
+    candidates = Table.of(candidates, members.size).rows
     components = link_similar(
-        distinct.select("node", "signature"),
-        _pigeonhole_keys(max_distance, blocks),
+        members,
+        candidates,
         lambda a, b: F.bit_count(a.bitwiseXOR(b)) <= max_distance,
-        lambda pairs: _similar_pairs(pairs, distinct, texts, min_similarity),
+        lambda pairs: _similar_pairs(pairs.rows, candidates, texts, min_similarity),
     )
 
     linked = components.union(components.selectExpr("component AS node", "component").distinct())
     whole = distinct.where("stretch = 0")
-    in_groups = whole.where("repeated").unionByName(prefiltered(whole.where("NOT repeated"), linked, ["node"]))
+    in_groups = whole.where("copies > 1").unionByName(prefiltered(whole.where("copies = 1"), linked, ["node"]))
     grouped = in_groups.join(linked, "node", "left").selectExpr("node", "first", "nvl(component, node) AS component")
     survivors = grouped.groupBy("component").agg(F.min("first").alias("survivor"))
     survivors = materialize(grouped.join(survivors, "component").select("node", "survivor"))

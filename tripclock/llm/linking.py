@@ -7,20 +7,42 @@ lineage, so a lost executor repeats one step at most.
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripclock.operators.prefilter import prefiltered
-from tripclock.sources.store import materialize, materialize_measured
+from tripclock.sources.store import materialize_measured
 
 # The last comparisons within a bucket are dealt out in tiles of about this many rows and columns.
 TILE_ROWS, TILE_COLUMNS = 256, 4096
 # Pivot rounds go on while more comparisons than this are left per member, and the last round halved them.
 COMPARISONS_PER_MEMBER = 64
+# The working tables are mostly far smaller than the corpus. Each is spread over as many tasks as it fills.
+ROWS_PER_TASK = 100_000
 
 IsNear = Callable[[Column, Column], Column]
-Confirm = Callable[[DataFrame], DataFrame]
+
+
+class Table(NamedTuple):
+    """Stored ``rows`` and their number."""
+
+    rows: DataFrame
+    size: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, at_most: int | None = None) -> Table:
+        """Store ``rows``. Knowing that there are ``at_most`` so many avoids writing a host of tiny files."""
+        stored, (size,) = materialize_measured(rows if at_most is None else _fitted(rows, at_most), "count(*)")
+        return cls(_fitted(stored, size), size)
+
+
+Confirm = Callable[[Table], DataFrame]
+
+
+def _fitted(rows: DataFrame, size: int) -> DataFrame:
+    return rows.coalesce(1 + size // ROWS_PER_TASK)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -30,8 +52,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     neighbour; the link to the parent moves on to the grandparent, and any other link moves to the
     parents of its ends. Links never multiply, paths halve, and hubs only meet aggregates and joins.
     """
-    edges = materialize(links.where("a <> b").selectExpr("greatest(a, b) AS node", "least(a, b) AS component"))
-    while True:
+    edges, size = Table.of(links.where("a <> b").selectExpr("greatest(a, b) AS node", "least(a, b) AS component"))
+    changes = size
+    while changes:
         parents = edges.groupBy("node").agg(F.min("component").alias("parent"))
         grandparents = parents.selectExpr("node AS component", "parent AS above")
         moved = (
@@ -46,26 +69,36 @@ def connected_components(links: DataFrame) -> DataFrame:
             .groupBy(F.expr("greatest(a, b) AS node"), F.expr("least(a, b) AS component"))
             .agg(F.expr("bool_or(moved) AS moved"))
         )
-        edges, (changes,) = materialize_measured(moved, "count_if(moved)")
-        if not changes:
-            return edges.drop("moved")
+        stored, (size, changes) = materialize_measured(_fitted(moved, size), "count(*)", "count_if(moved)")
+        edges = _fitted(stored.drop("moved"), size)
+    return edges
 
 
-def _shared_buckets(signatures: DataFrame, buckets: Column) -> DataFrame:
-    """The members of the buckets that have several, each with the bucket's smallest node as its ``pivot``."""
+def bucket_members(signatures: DataFrame, buckets: Column) -> Table:
+    """The ``bucket`` and ``node`` of all members of buckets that have several, and of a few that are alone.
+
+    ``buckets`` is the array of bucket keys for a row of ``signatures``.
+    """
     members = signatures.select("node", F.explode_outer(buckets).alias("bucket"))
     # Nearly all buckets have one member. Counting alone finds the rest, so that few nodes are shuffled.
-    members = materialize(prefiltered(members, members.groupBy("bucket").count().where("count > 1"), ["bucket"]))
-    pivots = members.groupBy("bucket").agg(F.min("node").alias("pivot"), F.max("node").alias("last"))
-    return members.join(pivots.where("pivot < last"), "bucket").select("bucket", "node", "pivot")
+    return Table.of(prefiltered(members, members.groupBy("bucket").count().where("count > 1"), ["bucket"]))
 
 
-def _undecided(members: DataFrame, components: DataFrame) -> tuple[DataFrame, int, int]:
-    """The members of buckets that still hold several components, their number, and the comparisons left.
+def _with_pivots(members: DataFrame, eligible: DataFrame) -> DataFrame:
+    """Add the most central eligible member of each bucket as ``pivot``, and leave that member out."""
+    pivots = eligible.groupBy("bucket").agg(F.min(F.struct("eccentricity", "node", "label")).alias("best"))
+    joined = members.join(pivots, "bucket").where("node <> best.node")
+    return joined.selectExpr("bucket", "node", "eccentricity", "best.node AS pivot", "label <> best.label AS is_apart")
+
+
+def _undecided(members: Table, components: DataFrame) -> tuple[Table, int]:
+    """The members of buckets that still hold several components, and the number of comparisons left.
 
     ``outside`` marks the members that aren't in their bucket's largest component.
     """
-    labelled = members.join(components, "node", "left").selectExpr("bucket", "node", "nvl(component, node) AS label")
+    labelled = members.rows.join(components, "node", "left").selectExpr(
+        "bucket", "node", "eccentricity", "nvl(component, node) AS label"
+    )
     largest = (
         labelled.groupBy("bucket", "label")
         .count()
@@ -77,9 +110,9 @@ def _undecided(members: DataFrame, components: DataFrame) -> tuple[DataFrame, in
         )
         .where("outsiders > 0")
     )
-    undecided = labelled.join(largest, "bucket").withColumn("outside", F.expr("label <> main")).drop("main")
-    stored, (count, comparisons) = materialize_measured(undecided, "count(*)", "coalesce(sum(outsiders), 0)")
-    return stored, count, comparisons
+    undecided = _fitted(labelled.join(largest, "bucket").withColumn("outside", F.expr("label <> main")), members.size)
+    stored, (size, comparisons) = materialize_measured(undecided.drop("main"), "count(*)", "nvl(sum(outsiders), 0)")
+    return Table(_fitted(stored, size), size), comparisons
 
 
 def _near_pairs(pairs: DataFrame, signatures: DataFrame, is_near: IsNear) -> DataFrame:
@@ -90,7 +123,7 @@ def _near_pairs(pairs: DataFrame, signatures: DataFrame, is_near: IsNear) -> Dat
 
 def _remaining_pairs(undecided: DataFrame, signatures: DataFrame, is_near: IsNear) -> DataFrame:
     """The near pairs of different components in each bucket. A large bucket is split into tiles."""
-    tiled = undecided.join(signatures, "node").selectExpr(
+    tiled = undecided.join(signatures.select("node", "signature"), "node").selectExpr(
         "*", f"ceil(outsiders / {TILE_ROWS}) AS tile_rows", f"ceil(members / {TILE_COLUMNS}) AS tile_columns"
     )
     left = tiled.where("outside").selectExpr(
@@ -115,37 +148,35 @@ def _remaining_pairs(undecided: DataFrame, signatures: DataFrame, is_near: IsNea
     return left.join(right, ["bucket", "tile_row", "tile_column"]).where(wanted & near).select("a", "b").distinct()
 
 
-def _joined(components: DataFrame, pairs: DataFrame, confirm: Confirm) -> DataFrame:
+def _joined(components: DataFrame, pairs: Table, confirm: Confirm) -> DataFrame:
     """The components after adding the links that ``confirm`` finds among ``pairs``."""
-    pairs, (count,) = materialize_measured(pairs, "count(*)")
-    if not count:
+    if not pairs.size:
         return components
     return connected_components(confirm(pairs).union(components.selectExpr("node AS a", "component AS b")))
 
 
-def link_similar(signatures: DataFrame, buckets: Column, is_near: IsNear, confirm: Confirm) -> DataFrame:
-    """The :func:`connected_components` of all links between the nodes of ``signatures``.
+def link_similar(members: Table, signatures: DataFrame, is_near: IsNear, confirm: Confirm) -> DataFrame:
+    """The :func:`connected_components` of all links between :func:`bucket_members`.
 
-    ``signatures`` has a ``node`` and its ``signature``, in one row or several. ``buckets`` gives a
-    row's array of bucket keys; two nodes whose signatures satisfy ``is_near`` must share one. Such a
-    pair is a link if ``confirm``, which filters a table of pairs ``a``, ``b``, keeps it.
+    ``signatures`` has the nodes that take part, each with its ``signature`` in one row or several.
+    Two members of a bucket are linked if their signatures satisfy ``is_near`` and ``confirm``, which
+    filters a table of pairs ``a``, ``b``, keeps them.
 
     No link that would join two components is lost, but the pairs within a component are never
     listed. Members are first compared with one pivot per bucket, which settles a group of copies
-    in linear work. Only what is then still apart is compared with the rest of its bucket.
+    in linear work. Only what is then still apart is compared with the rest of its bucket. The pivot
+    is the member with the least ``eccentricity``, a column that affects the work but not the result.
     """
     components = signatures.selectExpr("node", "node AS component").limit(0)
-    members = materialize(_shared_buckets(signatures, buckets))
-    unsettled, comparisons = members.where("node <> pivot"), None
+    ranked = members.rows.join(signatures.select("node", "eccentricity"), "node").withColumn("label", F.col("node"))
+    members, comparisons = Table.of(_with_pivots(ranked, ranked), members.size), None
     while True:
-        pairs = _near_pairs(unsettled.selectExpr("pivot AS a", "node AS b"), signatures, is_near)
-        components = _joined(components, pairs, confirm)
-        before = comparisons
-        undecided, count, comparisons = _undecided(members.where("node <> pivot"), components)
-        if not count:
+        stars = members.rows.where("is_apart").selectExpr("pivot AS a", "node AS b")
+        components = _joined(components, Table.of(_near_pairs(stars, signatures, is_near), members.size), confirm)
+        before, ((undecided, size), comparisons) = comparisons, _undecided(members, components)
+        if not size:
             return components
-        if comparisons <= COMPARISONS_PER_MEMBER * count or (before and 2 * comparisons > before):
-            return _joined(components, _remaining_pairs(undecided, signatures, is_near), confirm)
-        pivots = undecided.where("outside").groupBy("bucket").agg(F.min(F.struct("node", "label")).alias("first"))
-        members = undecided.join(pivots, "bucket").withColumn("pivot", F.col("first.node"))
-        unsettled = members.where("label <> first.label")
+        if comparisons <= COMPARISONS_PER_MEMBER * size or (before and 2 * comparisons > before):
+            pairs = Table.of(_remaining_pairs(undecided, signatures, is_near), comparisons)
+            return _joined(components, pairs, confirm)
+        members = Table.of(_with_pivots(undecided, undecided.where("outside")), size)

@@ -5,6 +5,9 @@ bytes that differ. It is split into chunks. By the pigeonhole principle, two sig
 distance threshold have a chunk with at most one error. Each chunk is therefore indexed once for
 every place where that error may be, with that place left out, and no such pair is missed. The
 pairs are then confirmed on their full sets of shingles.
+
+Many documents may share a passage or a template without being near duplicates. Before any pair is
+formed, a count of the shingles that no other candidate has rules those out exactly.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripclock.llm.linking import link_similar
+from tripclock.llm.linking import Table, bucket_members, link_similar
 from tripclock.llm.tasks import Batches, map_batches, map_slices, slices, spread, texts_of
 from tripclock.llm.words import WHITE_SPACE, split_words
 from tripclock.operators.prefilter import prefiltered
@@ -72,7 +75,7 @@ class SignatureLayout:
         """For each byte of each chunk, the chunk without that byte."""
         slots = count()
         keys = (
-            f"signature.chunks[{chunk}] & {~(0xFF << 8 * place) & (1 << 48) - 1}L | {next(slots) << 48}L"
+            f"chunks[{chunk}] & {~(0xFF << 8 * place) & (1 << 48) - 1}L | {next(slots) << 48}L"
             for chunk in range(self.chunks)
             for place in range(self.chunk_bytes)
         )
@@ -126,8 +129,25 @@ def sketch(batch: pa.RecordBatch, size: int, layout: SignatureLayout) -> pa.Reco
     return pa.record_batch(columns | {"chunks": signatures})
 
 
+def _lone_shingles(texts: DataFrame, size: int) -> DataFrame:
+    """For each ``node`` that has any, the number of its shingles that no other of ``texts`` has.
+
+    A node with several texts gets no row, since the count would mix them up.
+    """
+
+    def list_shingles(batch: pa.RecordBatch) -> pa.RecordBatch:
+        sets = list(shingle_sets(batch["text"], size))
+        nodes = np.repeat(batch["node"].to_numpy(), list(map(len, sets)))
+        return pa.record_batch({"shingle": np.concatenate(sets).view(np.int64), "node": nodes})
+
+    holders = map_slices(texts, list_shingles, "shingle long, node long").groupBy("shingle")
+    lone = holders.agg(F.expr("min(node) AS node"), F.expr("count(*) AS holders")).where("holders = 1")
+    counts = lone.groupBy("node").agg(F.expr("count(*) AS n_lone"))
+    return counts.join(texts.groupBy("node").count().where("count > 1"), "node", "anti")
+
+
 def _similar_pairs(pairs: DataFrame, texts: DataFrame, size: int, threshold: Fraction) -> DataFrame:
-    """The pairs whose full sets of shingles reach the threshold. Only their texts are shuffled."""
+    """The pairs whose full sets of shingles reach the threshold."""
 
     def confirm(batches: Batches) -> Batches:
         for batch in slices(batches, "a_text"):
@@ -137,8 +157,7 @@ def _similar_pairs(pairs: DataFrame, texts: DataFrame, size: int, threshold: Fra
                 similar.append(shared > 0 and shared >= threshold * (len(a) + len(b) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(similar))
 
-    wanted = materialize(prefiltered(texts, pairs.selectExpr("explode(array(a, b)) AS doc_id"), ["doc_id"]))
-    left, right = (wanted.selectExpr(f"doc_id AS {end}", f"text AS {end}_text") for end in "ab")
+    left, right = (texts.selectExpr(f"node AS {end}", f"text AS {end}_text") for end in "ab")
     return map_batches(pairs.join(right, "b").join(left, "a"), confirm, "a long, b long")
 
 
@@ -154,22 +173,35 @@ def find_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
     nothing, has a null component and is kept. An id with several texts is linked through each.
     """
     layout, exact = SignatureLayout.for_threshold(threshold), Fraction(str(threshold))
-    texts = texts_of(docs)
-    sketches = materialize(map_slices(spread(texts), partial(sketch, size=shingle_words, layout=layout), _SKETCHES))
+    texts = spread(texts_of(docs))
+    sketches = materialize(map_slices(texts, partial(sketch, size=shingle_words, layout=layout), _SKETCHES))
     takes_part = "n_shingles > 0 AND doc_id IS NOT NULL"
     classes = materialize(
         sketches.where(takes_part).groupBy(*_DIGEST, "n_shingles", "chunks").agg(F.min("doc_id").alias("node"))
     )
+    members = bucket_members(classes, layout.bucket_keys())
+    # From here on, only the texts of the documents that met another in a bucket are shuffled.
+    candidates = prefiltered(texts.withColumnRenamed("doc_id", "node"), members.rows, ["node"])
+    candidates = materialize(candidates.distinct())
 
-    def is_near(a: Column, b: Column) -> Column:
-        # The similarity is at most the ratio of the sizes.
-        smaller, larger = F.least(a.n_shingles, b.n_shingles), F.greatest(a.n_shingles, b.n_shingles)
-        comparable = smaller * exact.denominator >= larger * exact.numerator
-        return comparable & (layout.distance(a.chunks, b.chunks) <= layout.max_distance)
+    def reaches(part: Column, whole: Column) -> Column:
+        return part * exact.denominator >= whole * exact.numerator
 
-    signatures = classes.selectExpr("node", "struct(n_shingles, chunks) AS signature")
+    def is_near(a: Column, b: Column) -> Column:
+        most = F.least(a.n_shared, b.n_shared)
+        within_reach = reaches(most, a.n_shingles + b.n_shingles - most)
+        return within_reach & (layout.distance(a.chunks, b.chunks) <= layout.max_distance)
+
+    signatures = Table.of(
+        prefiltered(classes, members.rows, ["node"])
+        .join(_lone_shingles(candidates, shingle_words), "node", "left")
+        .withColumn("n_shared", F.expr("n_shingles - nvl(n_lone, 0)"))
+        .where(reaches(F.col("n_shared"), F.col("n_shingles")))
+        .withColumn("eccentricity", F.expr("1 - n_shared / n_shingles"))
+        .selectExpr("node", "struct(n_shingles, n_shared, chunks) AS signature", "eccentricity")
+    )
     components = link_similar(
-        signatures, layout.bucket_keys(), is_near, lambda pairs: _similar_pairs(pairs, texts, shingle_words, exact)
+        members, signatures.rows, is_near, lambda pairs: _similar_pairs(pairs.rows, candidates, shingle_words, exact)
     )
     labels = classes.join(components, "node", "left").selectExpr(*_DIGEST, "nvl(component, node) AS label")
     return (
