@@ -1,8 +1,8 @@
 """Encoding texts with a published tokenizer, several times faster than text by text.
 
-Byte-pair tokenizers never merge across the space that starts a word, and words repeat. So a slice
-of texts is cut at those spaces, the tokenizer sees each new segment once, and the ids of all
-segments are gathered by one array operation. The ids equal those of the whole text.
+Byte-pair tokenizers never merge across the end of a word, and words repeat. So a slice of texts is
+cut at word ends, the tokenizer sees each new segment once, and the ids of all segments are
+gathered by one array operation. The ids equal those of the whole text.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -20,13 +21,12 @@ from tripclock.llm.arrays import binary_array, buffers
 
 ID_TYPE = np.dtype("<u4")
 
-# Bounds of a worker's memory of segments: about 50 MB.
-CACHED_SEGMENTS = 300_000
-CACHED_SEGMENT_BYTES = 48
+# The bound of a worker's memory of segments and their ids.
+MEMORY_BYTES = 1 << 26
 _SEGMENTS_PER_CALL = 4096
 
 # A tokenizer that encodes this differently in segments than in one piece is given whole texts.
-_PROBE = "It's one of the 12 345 tests,  isn't it?\n New  line \t é ü. In the end "
+_PROBE = "It's one of the 12 345 tests,  isn't it?\n New  line \t é ü. In the end... yes: so!\nNext "
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -43,47 +43,57 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.vocabulary_size = self._tokenizer.get_vocab_size()
-        self._known: dict[bytes, bytes] = {}
+        self._known = pa.table({"segment": pa.array([], pa.binary()), "ids": pa.array([], pa.binary())})
+        self._recurred = np.empty(0, bool)
         data, bounds = buffers(pa.array([_PROBE]))
-        segments = binary_array(data, _cuts(data, bounds)).to_pylist()
-        self._cuts_at_spaces = [b"".join(self._tokenize(segments))] == self._tokenize([_PROBE.encode()])
+        in_parts, whole = (buffers(self._tokenize(binary_array(data, at)))[0] for at in (_cuts(data, bounds), bounds))
+        self._cuts_at_words = np.array_equal(in_parts, whole)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and their offsets. A null is an empty text."""
         data, bounds = buffers(texts)
-        cuts = _cuts(data, bounds) if self._cuts_at_spaces else np.unique(bounds)
+        cuts = _cuts(data, bounds) if self._cuts_at_words else np.unique(bounds)
         segments = binary_array(data, cuts).dictionary_encode()
-        distinct = self._ids_of(segments.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, places = buffers(pa.array(distinct, pa.large_binary()).take(segments.indices))
+        ids, places = buffers(self._ids_of(segments.dictionary).take(segments.indices))
         offsets = places[np.searchsorted(cuts, bounds)] // ID_TYPE.itemsize
         return np.insert(ids.view(ID_TYPE), offsets[1:], end_id), offsets + np.arange(len(offsets))
 
-    def _ids_of(self, segments: list[bytes]) -> list[bytes]:
-        ids = list(map(self._known.get, segments))
-        missing = [place for place, found in enumerate(ids) if found is None]
-        if len(self._known) + len(missing) > CACHED_SEGMENTS:
-            self._known = {segment: found for segment, found in zip(segments, ids) if found is not None}
-        for first in range(0, len(missing), _SEGMENTS_PER_CALL):
-            places = missing[first : first + _SEGMENTS_PER_CALL]
-            for place, found in zip(places, self._tokenize([segments[place] for place in places])):
-                ids[place] = found
-                if len(segments[place]) <= CACHED_SEGMENT_BYTES:
-                    self._known[segments[place]] = found
-        return ids
-
-    def _tokenize(self, segments: list[bytes]) -> list[bytes]:
-        texts = [segment.decode(errors="replace") for segment in segments]
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
+    def _ids_of(self, segments: pa.Array) -> pa.Array:
+        """The ids of distinct segments, from memory where possible."""
+        places = pc.index_in(self._known["segment"], segments)
+        is_wanted = places.is_valid()
+        known = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(segments)), known)
+        learned = pa.table({"segment": segments.take(new), "ids": self._tokenize(segments.take(new))})
+        ids = pa.concat_tables([self._known.filter(is_wanted), learned])["ids"].combine_chunks()
+        self._recurred |= is_wanted.to_numpy()
+        if self._known.nbytes + learned.nbytes > MEMORY_BYTES:
+            self._known = self._known.filter(self._recurred).combine_chunks()
+            self._recurred = np.zeros(len(self._known), bool)
+        if len(new):
+            self._known = pa.concat_tables([self._known, learned])
+            self._recurred = np.pad(self._recurred, (0, len(new)))
+        return ids.take(np.argsort(np.concatenate([known, new])))
+
+    def _tokenize(self, segments: pa.Array) -> pa.Array:
+        texts, ids = [segment.decode(errors="replace") for segment in segments.to_numpy(zero_copy_only=False)], []
+        for first in range(0, len(texts), _SEGMENTS_PER_CALL):
+            part = texts[first : first + _SEGMENTS_PER_CALL]
+            ids += [encoding.ids for encoding in self._tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+        lists = pa.array(ids, pa.list_(pa.uint32()))
+        return binary_array(lists.values.to_numpy(), lists.offsets.to_numpy() * ID_TYPE.itemsize)
 
 
 def _cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The bounds of the texts, and each space after a character that is surely not white space."""
-    # Visible ASCII characters, and the two-byte characters from U+00C0 on.
-    ends_word = (data > 0x20) & (data < 0x7F)
-    ends_word[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+    """The bounds of the texts, and the places in them where a word surely ends."""
+    before, after = data[:-1], data[1:]
+    # Visible ASCII characters, and the two-byte characters from U+00C0 on, are not white space.
+    is_visible = (before > 0x20) & (before < 0x7F)
+    is_visible[1:] |= (before[:-1] >= 0xC3) & (before[:-1] <= 0xDF)
+    is_letter = ((before | 0x20) >= ord("a")) & ((before | 0x20) <= ord("z"))
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = ends_word[:-1] & (data[1:] == 0x20)
+    is_cut[1:-1] = is_visible & ((after == ord(" ")) | (after == ord("\n")))
+    is_cut[1:-1] |= is_letter & ((after == ord(".")) | (after == ord(",")) | (after == ord("!")))
     is_cut[bounds] = True
     return np.flatnonzero(is_cut)
 
