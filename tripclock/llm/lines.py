@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripclock.functions.sqltext import quoted
@@ -72,13 +72,28 @@ def fingerprint_lines(texts: DataFrame) -> DataFrame:
     )
 
 
-def _pigeonhole_keys(max_distance: int, blocks: int) -> Column:
-    """One key for each choice of the blocks that ``max_distance`` differing bits may leave untouched."""
-    if not 0 <= max_distance < blocks <= SIGNATURE_BITS:
-        raise ValueError(f"need 0 <= max_distance < blocks <= {SIGNATURE_BITS}")
-    masks = [sum(1 << bit for bit in range(block, SIGNATURE_BITS, blocks)) for block in range(blocks)]
-    choices = map(sum, combinations(masks, blocks - max_distance))
-    return F.expr(f"array({', '.join(f'xxhash64(signature & {mask}L, {mask}L)' for mask in choices)})")
+class PigeonholeIndex:
+    """One bucket for each choice of the ``blocks`` that ``max_distance`` differing bits may leave untouched."""
+
+    def __init__(self, max_distance: int, blocks: int) -> None:
+        if not 0 <= max_distance < blocks <= SIGNATURE_BITS:
+            raise ValueError(f"need 0 <= max_distance < blocks <= {SIGNATURE_BITS}")
+        each = [sum(1 << bit for bit in range(block, SIGNATURE_BITS, blocks)) for block in range(blocks)]
+        self._masks = list(map(sum, combinations(each, blocks - max_distance)))
+        self._max_distance = max_distance
+
+    def _keys(self, signature: str) -> dict[int, str]:
+        return {mask: f"xxhash64({signature} & {mask}L, {mask}L)" for mask in self._masks}
+
+    def buckets(self, signature: str) -> str:
+        return f"array({', '.join(self._keys(signature).values())})"
+
+    def is_near(self, a: str, b: str) -> str:
+        return f"bit_count({a} ^ {b}) <= {self._max_distance}"
+
+    def first_shared_bucket(self, a: str, b: str) -> str:
+        cases = (f"WHEN (({a} ^ {b}) & {mask}L) = 0 THEN {key}" for mask, key in self._keys(a).items())
+        return f"CASE {' '.join(cases)} END"
 
 
 def _similar_pairs(pairs: DataFrame, candidates: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
@@ -123,6 +138,7 @@ def deduplicate_lines(
     all lines becomes empty. Rows equal in id and text are one document and get the same result. A
     row with a null id is left as it is and removes no other line.
     """
+    index = PigeonholeIndex(max_distance, blocks)
     texts = spread(texts_of(docs)).where("doc_id IS NOT NULL").withColumn("version", F.hash("text"))
     lines = materialize(fingerprint_lines(texts))
     distinct = materialize(
@@ -130,15 +146,12 @@ def deduplicate_lines(
             F.min(F.struct(*_PLACE)).alias("first"), F.expr("count(*) AS copies")
         )
     )
-    members = bucket_members(distinct, _pigeonhole_keys(max_distance, blocks))
+    members = bucket_members(distinct, index)
     # The commonest form of a line is the likeliest to be near all its variants.
     candidates = prefiltered(distinct, members.rows, ["node"]).withColumn("eccentricity", -F.col("copies"))
     candidates = Table.of(candidates, members.size).rows
     components = link_similar(
-        members,
-        candidates,
-        lambda a, b: F.bit_count(a.bitwiseXOR(b)) <= max_distance,
-        lambda pairs: _similar_pairs(pairs.rows, candidates, texts, min_similarity),
+        members, candidates, index, lambda pairs: _similar_pairs(pairs.rows, candidates, texts, min_similarity)
     )
 
     linked = components.union(components.selectExpr("component AS node", "component").distinct())

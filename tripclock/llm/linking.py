@@ -7,9 +7,9 @@ lineage, so a lost executor repeats one step at most.
 from __future__ import annotations
 
 from collections.abc import Callable
-from typing import NamedTuple
+from typing import NamedTuple, Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripclock.operators.prefilter import prefiltered
@@ -19,10 +19,26 @@ from tripclock.sources.store import materialize_measured
 TILE_ROWS, TILE_COLUMNS = 256, 4096
 # Pivot rounds go on while more comparisons than this are left per member, and the last round halved them.
 COMPARISONS_PER_MEMBER = 64
+# Copies share many buckets, so the first pivot round looks at one bucket in so many. Later steps cover all.
+FIRST_ROUND_STRIDE = 8
 # The working tables are mostly far smaller than the corpus. Each is spread over as many tasks as it fills.
 ROWS_PER_TASK = 100_000
 
-IsNear = Callable[[Column, Column], Column]
+_BOTH = ("a_signature", "b_signature")
+
+
+class Index(Protocol):
+    """How signatures are put into buckets, as SQL over columns given by name. Near signatures share one."""
+
+    def buckets(self, signature: str) -> str:
+        """The array of a signature's bucket keys."""
+
+    def is_near(self, a: str, b: str) -> str:
+        """Whether two signatures may belong to linked nodes."""
+
+    def first_shared_bucket(self, a: str, b: str) -> str:
+        """The key of one bucket that both are in, the same wherever they meet."""
+
 
 
 class Table(NamedTuple):
@@ -74,55 +90,47 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges
 
 
-def bucket_members(signatures: DataFrame, buckets: Column) -> Table:
-    """The ``bucket`` and ``node`` of all members of buckets that have several, and of a few that are alone.
-
-    ``buckets`` is the array of bucket keys for a row of ``signatures``.
-    """
-    members = signatures.select("node", F.explode_outer(buckets).alias("bucket"))
+def bucket_members(signatures: DataFrame, index: Index) -> Table:
+    """The ``bucket`` and ``node`` of all members of buckets that have several, and of a few that are alone."""
+    members = signatures.selectExpr("node", f"explode_outer({index.buckets('signature')}) AS bucket")
     # Nearly all buckets have one member. Counting alone finds the rest, so that few nodes are shuffled.
     return Table.of(prefiltered(members, members.groupBy("bucket").count().where("count > 1"), ["bucket"]))
 
 
-def _with_pivots(members: DataFrame, eligible: DataFrame) -> DataFrame:
-    """Add the most central eligible member of each bucket as ``pivot``, and leave that member out."""
-    pivots = eligible.groupBy("bucket").agg(F.min(F.struct("eccentricity", "node", "label")).alias("best"))
-    joined = members.join(pivots, "bucket").where("node <> best.node")
-    return joined.selectExpr("bucket", "node", "eccentricity", "best.node AS pivot", "label <> best.label AS is_apart")
-
-
-def _undecided(members: Table, components: DataFrame) -> tuple[Table, int]:
-    """The members of buckets that still hold several components, and the number of comparisons left.
+def _undecided(members: DataFrame, components: DataFrame) -> DataFrame:
+    """The members of buckets that hold several components, each with its component as ``label``.
 
-    ``outside`` marks the members that aren't in their bucket's largest component.
+    ``outside`` marks those that aren't in their bucket's largest component. The bucket's ``pivot``
+    is the most central member of its smallest ones.
     """
-    labelled = members.rows.join(components, "node", "left").selectExpr(
+    labelled = members.join(components, "node", "left").selectExpr(
         "bucket", "node", "eccentricity", "nvl(component, node) AS label"
     )
-    largest = (
+    figures = (
+        "max(struct(size, label)).label AS main",
+        "min(struct(size, centre)).centre AS pivot",
+        "sum(size) AS members",
+        "sum(size) - max(size) AS outsiders",
+    )
+    buckets = (
         labelled.groupBy("bucket", "label")
-        .count()
+        .agg(F.expr("count(*) AS size"), F.expr("min(struct(eccentricity, node, label)) AS centre"))
         .groupBy("bucket")
-        .agg(
-            F.expr("max(struct(count, label)).label AS main"),
-            F.expr("sum(count) AS members"),
-            F.expr("sum(count) - max(count) AS outsiders"),
-        )
-        .where("outsiders > 0")
+        .agg(*map(F.expr, figures))
     )
-    undecided = _fitted(labelled.join(largest, "bucket").withColumn("outside", F.expr("label <> main")), members.size)
-    stored, (size, comparisons) = materialize_measured(undecided.drop("main"), "count(*)", "nvl(sum(outsiders), 0)")
-    return Table(_fitted(stored, size), size), comparisons
+    return labelled.join(buckets.where("outsiders > 0"), "bucket").withColumn("outside", F.expr("label <> main"))
 
 
-def _near_pairs(pairs: DataFrame, signatures: DataFrame, is_near: IsNear) -> DataFrame:
+def _pivot_pairs(undecided: DataFrame, signatures: DataFrame, index: Index) -> DataFrame:
+    """The near pairs of each bucket's pivot with the members of other components."""
+    pairs = undecided.where("label <> pivot.label").selectExpr("pivot.node AS a", "node AS b")
     left, right = (signatures.selectExpr(f"node AS {end}", f"signature AS {end}_signature") for end in "ab")
     with_both = pairs.distinct().join(left, "a").join(right, "b")
-    return with_both.where(is_near(F.col("a_signature"), F.col("b_signature"))).select("a", "b")
+    return with_both.where(index.is_near(*_BOTH)).select("a", "b")
 
 
-def _remaining_pairs(undecided: DataFrame, signatures: DataFrame, is_near: IsNear) -> DataFrame:
-    """The near pairs of different components in each bucket. A large bucket is split into tiles."""
+def _remaining_pairs(undecided: DataFrame, signatures: DataFrame, index: Index) -> DataFrame:
+    """The near pairs of different components, each from one bucket. A large bucket is split into tiles."""
     tiled = undecided.join(signatures.select("node", "signature"), "node").selectExpr(
         "*", f"ceil(outsiders / {TILE_ROWS}) AS tile_rows", f"ceil(members / {TILE_COLUMNS}) AS tile_columns"
     )
@@ -143,9 +151,9 @@ def _remaining_pairs(undecided: DataFrame, signatures: DataFrame, is_near: IsNea
         "pmod(xxhash64(node, 1), tile_columns) AS tile_column",
         "explode(sequence(0L, tile_rows - 1)) AS tile_row",
     )
-    wanted = F.expr("a_label <> b_label AND (a < b OR NOT outside)")
-    near = is_near(F.col("a_signature"), F.col("b_signature"))
-    return left.join(right, ["bucket", "tile_row", "tile_column"]).where(wanted & near).select("a", "b").distinct()
+    wanted = f"""a_label <> b_label AND (a < b OR NOT outside)
+        AND {index.is_near(*_BOTH)} AND bucket = {index.first_shared_bucket(*_BOTH)}"""
+    return left.join(right, ["bucket", "tile_row", "tile_column"]).where(wanted).select("a", "b").distinct()
 
 
 def _joined(components: DataFrame, pairs: Table, confirm: Confirm) -> DataFrame:
@@ -155,12 +163,12 @@ def _joined(components: DataFrame, pairs: Table, confirm: Confirm) -> DataFrame:
     return connected_components(confirm(pairs).union(components.selectExpr("node AS a", "component AS b")))
 
 
-def link_similar(members: Table, signatures: DataFrame, is_near: IsNear, confirm: Confirm) -> DataFrame:
+def link_similar(members: Table, signatures: DataFrame, index: Index, confirm: Confirm) -> DataFrame:
     """The :func:`connected_components` of all links between :func:`bucket_members`.
 
     ``signatures`` has the nodes that take part, each with its ``signature`` in one row or several.
-    Two members of a bucket are linked if their signatures satisfy ``is_near`` and ``confirm``, which
-    filters a table of pairs ``a``, ``b``, keeps them.
+    Two members of a bucket are linked if their signatures are near and ``confirm``, which filters
+    a table of pairs ``a``, ``b``, keeps them.
 
     No link that would join two components is lost, but the pairs within a component are never
     listed. Members are first compared with one pivot per bucket, which settles a group of copies
@@ -168,15 +176,18 @@ def link_similar(members: Table, signatures: DataFrame, is_near: IsNear, confirm
     is the member with the least ``eccentricity``, a column that affects the work but not the result.
     """
     components = signatures.selectExpr("node", "node AS component").limit(0)
-    ranked = members.rows.join(signatures.select("node", "eccentricity"), "node").withColumn("label", F.col("node"))
-    members, comparisons = Table.of(_with_pivots(ranked, ranked), members.size), None
+    ranked = members.rows.join(signatures.select("node", "eccentricity"), "node")
+    undecided = _undecided(ranked.where(f"pmod(xxhash64(bucket), {FIRST_ROUND_STRIDE}) = 0"), components)
+    size, before = members.size, None
     while True:
-        stars = members.rows.where("is_apart").selectExpr("pivot AS a", "node AS b")
-        components = _joined(components, Table.of(_near_pairs(stars, signatures, is_near), members.size), confirm)
-        before, ((undecided, size), comparisons) = comparisons, _undecided(members, components)
+        components = _joined(components, Table.of(_pivot_pairs(undecided, signatures, index), size), confirm)
+        undecided, (size, comparisons) = materialize_measured(
+            _fitted(_undecided(ranked, components), size), "count(*)", "nvl(sum(outsiders), 0)"
+        )
         if not size:
             return components
+        undecided = _fitted(undecided, size)
         if comparisons <= COMPARISONS_PER_MEMBER * size or (before and 2 * comparisons > before):
-            pairs = Table.of(_remaining_pairs(undecided, signatures, is_near), comparisons)
-            return _joined(components, pairs, confirm)
-        members = Table.of(_with_pivots(undecided, undecided.where("outside")), size)
+            return _joined(components, Table.of(_remaining_pairs(undecided, signatures, index), comparisons), confirm)
+        # The next round compares each pivot with all of its bucket, which it can therefore leave.
+        ranked, before = undecided.where("node <> pivot.node"), comparisons

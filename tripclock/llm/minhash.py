@@ -17,12 +17,12 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
-from itertools import count
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripclock.llm.linking import Table, bucket_members, link_similar
@@ -71,21 +71,47 @@ class SignatureLayout:
                 return layout
         raise ValueError(f"no signature suits a similarity of {similarity}")
 
-    def bucket_keys(self) -> Column:
-        """For each byte of each chunk, the chunk without that byte."""
-        slots = count()
-        keys = (
-            f"chunks[{chunk}] & {~(0xFF << 8 * place) & (1 << 48) - 1}L | {next(slots) << 48}L"
-            for chunk in range(self.chunks)
-            for place in range(self.chunk_bytes)
-        )
-        return F.expr(f"array({', '.join(keys)})")
 
-    def distance(self, a: Column, b: Column) -> Column:
-        """The number of differing bytes. Adding 0x7F to a byte's low bits carries into its top bit if any is set."""
-        low, top = (F.lit(int.from_bytes([byte] * self.chunk_bytes, "little")) for byte in (0x7F, 0x80))
-        differences = (a[chunk].bitwiseXOR(b[chunk]) for chunk in range(self.chunks))
-        return sum(F.bit_count((bits.bitwiseAND(low) + low).bitwiseOR(bits).bitwiseAND(top)) for bits in differences)
+@dataclass(frozen=True)
+class HammingIndex:
+    """The buckets of signatures that hold ``chunks``, ``n_shingles`` and, for comparing, ``n_shared``."""
+
+    layout: SignatureLayout
+    threshold: Fraction
+
+    def _key(self, signature: str, chunk: int, place: int | str) -> str:
+        """A chunk without its byte at ``place``, and which chunk and place that is."""
+        slot = f"shiftleft(bigint({chunk * self.layout.chunk_bytes} + {place}), 48)"
+        return f"({signature}.chunks[{chunk}] & ~shiftleft(255L, 8 * {place}) | {slot})"
+
+    def _errors(self, a: str, b: str) -> list[str]:
+        """For each chunk, the top bit of each byte that differs. Adding 0x7F to the low bits carries into it."""
+        low, top = (int.from_bytes([byte] * self.layout.chunk_bytes, "little") for byte in (0x7F, 0x80))
+        differences = (f"({a}.chunks[{chunk}] ^ {b}.chunks[{chunk}])" for chunk in range(self.layout.chunks))
+        return [f"((({bits} & {low}L) + {low}L | {bits}) & {top}L)" for bits in differences]
+
+    def reaches(self, part: str, whole: str) -> str:
+        return f"({part}) * {self.threshold.denominator} >= ({whole}) * {self.threshold.numerator}"
+
+    def buckets(self, signature: str) -> str:
+        places = product(range(self.layout.chunks), range(self.layout.chunk_bytes))
+        return f"array({', '.join(self._key(signature, *place) for place in places)})"
+
+    def distance(self, a: str, b: str) -> str:
+        return " + ".join(f"bit_count({errors})" for errors in self._errors(a, b))
+
+    def is_near(self, a: str, b: str) -> str:
+        most = f"least({a}.n_shared, {b}.n_shared)"
+        within_reach = self.reaches(most, f"{a}.n_shingles + {b}.n_shingles - {most}")
+        return f"{within_reach} AND {self.distance(a, b)} <= {self.layout.max_distance}"
+
+    def first_shared_bucket(self, a: str, b: str) -> str:
+        # The bits below a lone error tell its place. Without an error, all 64 are set, which gives place 0.
+        cases = (
+            f"WHEN bit_count({errors}) <= 1 THEN {self._key(a, chunk, f'(shiftright(bit_count({errors} - 1), 3) & 7)')}"
+            for chunk, errors in enumerate(self._errors(a, b))
+        )
+        return f"CASE {' '.join(cases)} END"
 
 
 def _mixed(hashes: np.ndarray) -> np.ndarray:
@@ -173,35 +199,26 @@ def find_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
     nothing, has a null component and is kept. An id with several texts is linked through each.
     """
     layout, exact = SignatureLayout.for_threshold(threshold), Fraction(str(threshold))
-    texts = spread(texts_of(docs))
+    texts, index = spread(texts_of(docs)), HammingIndex(layout, exact)
     sketches = materialize(map_slices(texts, partial(sketch, size=shingle_words, layout=layout), _SKETCHES))
     takes_part = "n_shingles > 0 AND doc_id IS NOT NULL"
     classes = materialize(
         sketches.where(takes_part).groupBy(*_DIGEST, "n_shingles", "chunks").agg(F.min("doc_id").alias("node"))
     )
-    members = bucket_members(classes, layout.bucket_keys())
+    members = bucket_members(classes.selectExpr("node", "struct(chunks) AS signature"), index)
     # From here on, only the texts of the documents that met another in a bucket are shuffled.
     candidates = prefiltered(texts.withColumnRenamed("doc_id", "node"), members.rows, ["node"])
     candidates = materialize(candidates.distinct())
-
-    def reaches(part: Column, whole: Column) -> Column:
-        return part * exact.denominator >= whole * exact.numerator
-
-    def is_near(a: Column, b: Column) -> Column:
-        most = F.least(a.n_shared, b.n_shared)
-        within_reach = reaches(most, a.n_shingles + b.n_shingles - most)
-        return within_reach & (layout.distance(a.chunks, b.chunks) <= layout.max_distance)
-
     signatures = Table.of(
         prefiltered(classes, members.rows, ["node"])
         .join(_lone_shingles(candidates, shingle_words), "node", "left")
         .withColumn("n_shared", F.expr("n_shingles - nvl(n_lone, 0)"))
-        .where(reaches(F.col("n_shared"), F.col("n_shingles")))
+        .where(index.reaches("n_shared", "n_shingles"))
         .withColumn("eccentricity", F.expr("1 - n_shared / n_shingles"))
         .selectExpr("node", "struct(n_shingles, n_shared, chunks) AS signature", "eccentricity")
     )
     components = link_similar(
-        members, signatures.rows, is_near, lambda pairs: _similar_pairs(pairs.rows, candidates, shingle_words, exact)
+        members, signatures.rows, index, lambda pairs: _similar_pairs(pairs.rows, candidates, shingle_words, exact)
     )
     labels = classes.join(components, "node", "left").selectExpr(*_DIGEST, "nvl(component, node) AS label")
     return (
