@@ -7,7 +7,7 @@ distance confirms the match. Of each connected group, the first occurrence stays
 
 from __future__ import annotations
 
-from itertools import combinations
+from itertools import combinations, product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +21,8 @@ from tripclock.sources.store import materialize
 # The votes for the SimHash's 63 bits are added up in 9 sums, each of which holds 7 counters of 9 bits.
 COUNTER_BITS, COUNTERS_PER_SUM = 9, 7
 SIGNATURE_BITS = COUNTER_BITS * COUNTERS_PER_SUM
-# The most that a counter holds. A longer line has one SimHash for each stretch of so many words.
-STRETCH_WORDS = (1 << COUNTER_BITS) - 1
+# A counter takes this many words and keeps its top bit free. A longer line is counted in stretches.
+STRETCH_WORDS = (1 << COUNTER_BITS - 1) - 1
 
 _LOWEST_BITS = sum(1 << (COUNTER_BITS * counter) for counter in range(COUNTERS_PER_SUM))
 # Spells each word as one character out of 2^20, so that the edit distance counts words.
@@ -42,7 +42,10 @@ def _words(line: str) -> str:
 
 
 def fingerprint_lines(texts: DataFrame) -> DataFrame:
-    """For each stretch of each line with words: its place, the line's digest as ``node``, and its ``signature``."""
+    """For each stretch of each line with words: its place, the line's digest as ``node`` and its ``n_words``.
+
+    A line of one stretch has its SimHash as ``bits``. The stretches of a longer one have their ``votes``.
+    """
     # The running number keeps repeated rows from adding up. The sort makes it the same in a task that runs again.
     lines = (
         texts.sortWithinPartitions(*_DOCUMENT)
@@ -55,51 +58,91 @@ def fingerprint_lines(texts: DataFrame) -> DataFrame:
         *_PLACE,
         "node",
         "running",
+        "size(words) AS n_words",
         f"int(position div {STRETCH_WORDS}) AS stretch",
         "xxhash64(word, get(words, position + 1)) AS feature",
     )
-    sums = (F.expr(f"sum(shiftright(feature, {n}) & {_LOWEST_BITS}L) AS votes_{n}") for n in range(COUNTER_BITS))
-    majorities = " | ".join(
-        f"IF(2 * (shiftright(votes_{bit % COUNTER_BITS}, {bit - bit % COUNTER_BITS}) & {STRETCH_WORDS}) > features,"
-        f" {1 << bit}L, 0L)"
-        for bit in range(SIGNATURE_BITS)
+    votes = {f"votes_{n}": f"sum(shiftright(feature, {n}) & {_LOWEST_BITS}L)" for n in range(COUNTER_BITS)}
+    # Topping all counters up by the same amount sets the top bit of those with a majority.
+    top_up = f"({STRETCH_WORDS} - n_words div 2) * {_LOWEST_BITS}L"
+    bits = " | ".join(
+        f"shiftleft(shiftright({name} + {top_up}, {COUNTER_BITS - 1}) & {_LOWEST_BITS}L, {n})"
+        for n, name in enumerate(votes)
     )
     return (
         features.where("stretch IS NOT NULL")
-        .groupBy(*_PLACE, "node", "running", "stretch")
-        .agg(F.expr("count(*) AS features"), *sums)
-        .selectExpr(*_PLACE, "node", "stretch", f"{majorities} AS signature")
+        .groupBy(*_PLACE, "node", "n_words", "running", "stretch")
+        .agg(*(F.expr(f"{sql} AS {name}") for name, sql in votes.items()))
+        .selectExpr(
+            *_PLACE,
+            "node",
+            "n_words",
+            "stretch",
+            f"IF(n_words <= {STRETCH_WORDS}, {bits}, NULL) AS bits",
+            f"IF(n_words > {STRETCH_WORDS}, array({', '.join(votes)}), NULL) AS votes",
+        )
     )
 
 
+def distinct_lines(stretches: DataFrame) -> DataFrame:
+    """Each distinct line's ``node``, ``first`` place, number of ``copies``, and ``signature``: SimHash and length."""
+    occurrences = F.min(F.struct(*_PLACE)).alias("first"), F.expr("count(*) AS copies")
+    short = stretches.where("bits IS NOT NULL").groupBy("node", "n_words", "bits").agg(*occurrences)
+    counter = f"shiftright(votes[bit % {COUNTER_BITS}], bit - bit % {COUNTER_BITS}) & {STRETCH_WORDS}"
+    total = f"aggregate(stretches, 0L, (n, votes) -> n + ({counter}))"
+    counts = f"transform(sequence({SIGNATURE_BITS - 1}, 0), bit -> {total})"
+    long = (
+        stretches.where("bits IS NULL")
+        .groupBy("node", "n_words", "stretch", "votes")
+        .agg(*occurrences)
+        .groupBy("node", "n_words", "first", "copies")
+        .agg(F.collect_list("votes").alias("stretches"))
+        .withColumn("bits", F.expr(f"aggregate({counts}, 0L, (bits, n) -> 2 * bits + int(2 * n > n_words))"))
+    )
+    columns = ("node", "first", "copies", "struct(bits, n_words) AS signature")
+    return short.selectExpr(*columns).union(long.selectExpr(*columns))
+
+
+def _block_choices(max_distance: int, blocks: int) -> list[tuple[int, ...]]:
+    """Sets of blocks, of which ``max_distance`` differing bits leave at least one untouched."""
+    if blocks != 1 << max_distance or not max_distance:
+        return list(combinations(range(blocks), blocks - max_distance))
+    # Number the blocks in binary. Any d of 2^d lie on one side of some parity check, so the other side is intact.
+    checks = product(range(1, blocks), (0, 1))
+    return [tuple(n for n in range(blocks) if (n & check).bit_count() % 2 == side) for check, side in checks]
+
+
 class PigeonholeIndex:
-    """One bucket for each choice of the ``blocks`` that ``max_distance`` differing bits may leave untouched."""
+    """Buckets for the parts of a SimHash that stay equal if at most ``max_distance`` of its bits differ."""
 
-    def __init__(self, max_distance: int, blocks: int) -> None:
+    def __init__(self, max_distance: int, blocks: int, min_similarity: float) -> None:
         if not 0 <= max_distance < blocks <= SIGNATURE_BITS:
             raise ValueError(f"need 0 <= max_distance < blocks <= {SIGNATURE_BITS}")
         each = [sum(1 << bit for bit in range(block, SIGNATURE_BITS, blocks)) for block in range(blocks)]
-        self._masks = list(map(sum, combinations(each, blocks - max_distance)))
-        self._max_distance = max_distance
+        self.masks = [sum(each[block] for block in chosen) for chosen in _block_choices(max_distance, blocks)]
+        self._max_distance, self._min_similarity = max_distance, min_similarity
 
     def _keys(self, signature: str) -> dict[int, str]:
-        return {mask: f"xxhash64({signature} & {mask}L, {mask}L)" for mask in self._masks}
+        return {mask: f"xxhash64({signature}.bits & {mask}L, {mask}L)" for mask in self.masks}
 
     def buckets(self, signature: str) -> str:
         return f"array({', '.join(self._keys(signature).values())})"
 
     def is_near(self, a: str, b: str) -> str:
-        return f"bit_count({a} ^ {b}) <= {self._max_distance}"
+        # The edit distance is at least the difference in length.
+        shorter, longer = (f"{end}({a}.n_words, {b}.n_words)" for end in ("least", "greatest"))
+        comparable = f"{shorter} + 1 > {longer} * {self._min_similarity}D"
+        return f"bit_count({a}.bits ^ {b}.bits) <= {self._max_distance} AND {comparable}"
 
     def first_shared_bucket(self, a: str, b: str) -> str:
-        cases = (f"WHEN (({a} ^ {b}) & {mask}L) = 0 THEN {key}" for mask, key in self._keys(a).items())
+        cases = (f"WHEN (({a}.bits ^ {b}.bits) & {mask}L) = 0 THEN {key}" for mask, key in self._keys(a).items())
         return f"CASE {' '.join(cases)} END"
 
 
 def _similar_pairs(pairs: DataFrame, candidates: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
     """The pairs whose normalised lines reach the edit similarity. Only their documents are shuffled."""
     nodes = pairs.selectExpr("explode(array(a, b)) AS node")
-    firsts = candidates.join(nodes.distinct(), "node").select("node", "first").distinct()
+    firsts = candidates.join(nodes.distinct(), "node")
     per_document = F.expr("collect_list(struct(node, first.line_no)) AS wanted")
     wanted = materialize(firsts.groupBy("first.doc_id", "first.version").agg(per_document))
     lines = materialize(
@@ -123,14 +166,15 @@ def _similar_pairs(pairs: DataFrame, candidates: DataFrame, texts: DataFrame, mi
 
 
 def deduplicate_lines(
-    docs: DataFrame, max_distance: int = 3, min_similarity: float = 0.8, blocks: int = 6
+    docs: DataFrame, max_distance: int = 3, min_similarity: float = 0.8, blocks: int = 8
 ) -> DataFrame:
     """Keep the first of each group of similar lines, in order of ``doc_id`` and then of position.
 
     Lines end at line feeds and are compared as their lower-case runs of letters and digits. Lines
     with the same 64-bit digest of those are equal. Others are linked if their SimHashes differ in at
     most ``max_distance`` bits and their edit distance in words is at most ``1 - min_similarity`` of
-    the longer. ``blocks`` doesn't change the result: more give longer keys, as larger corpora need.
+    the longer. ``blocks`` doesn't change the result: 8 give 14 keys of 31 bits, and 9 give 84 keys of
+    42 bits, which suits corpora of more than some billion distinct lines.
 
     Returns per row ``doc_id``, the remaining ``text``, ``n_lines``, and the ``removed_lines`` counted
     from 0, followed by the other columns of ``docs`` whose names don't clash with these. Lines
@@ -138,14 +182,10 @@ def deduplicate_lines(
     all lines becomes empty. Rows equal in id and text are one document and get the same result. A
     row with a null id is left as it is and removes no other line.
     """
-    index = PigeonholeIndex(max_distance, blocks)
+    index = PigeonholeIndex(max_distance, blocks, min_similarity)
     texts = spread(texts_of(docs)).where("doc_id IS NOT NULL").withColumn("version", F.hash("text"))
     lines = materialize(fingerprint_lines(texts))
-    distinct = materialize(
-        lines.groupBy("node", "stretch", "signature").agg(
-            F.min(F.struct(*_PLACE)).alias("first"), F.expr("count(*) AS copies")
-        )
-    )
+    distinct = materialize(distinct_lines(lines))
     members = bucket_members(distinct, index)
     # The commonest form of a line is the likeliest to be near all its variants.
     candidates = prefiltered(distinct, members.rows, ["node"]).withColumn("eccentricity", -F.col("copies"))
@@ -155,9 +195,9 @@ def deduplicate_lines(
     )
 
     linked = components.union(components.selectExpr("component AS node", "component").distinct())
-    whole = distinct.where("stretch = 0")
-    in_groups = whole.where("copies > 1").unionByName(prefiltered(whole.where("copies = 1"), linked, ["node"]))
+    in_groups = distinct.where("copies > 1").union(prefiltered(distinct.where("copies = 1"), linked, ["node"]))
     grouped = in_groups.join(linked, "node", "left").selectExpr("node", "first", "nvl(component, node) AS component")
+    grouped = Table.of(grouped).rows
     survivors = grouped.groupBy("component").agg(F.min("first").alias("survivor"))
     survivors = materialize(grouped.join(survivors, "component").select("node", "survivor"))
     removed = (

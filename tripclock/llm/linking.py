@@ -23,6 +23,7 @@ COMPARISONS_PER_MEMBER = 64
 FIRST_ROUND_STRIDE = 8
 # The working tables are mostly far smaller than the corpus. Each is spread over as many tasks as it fills.
 ROWS_PER_TASK = 100_000
+SIGNATURES_PER_TASK = 30_000
 
 _BOTH = ("a_signature", "b_signature")
 
@@ -92,9 +93,12 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def bucket_members(signatures: DataFrame, index: Index) -> Table:
     """The ``bucket`` and ``node`` of all members of buckets that have several, and of a few that are alone."""
-    members = signatures.selectExpr("node", f"explode_outer({index.buckets('signature')}) AS bucket")
+    bucket = f"explode_outer({index.buckets('signature')}) AS bucket"
     # Nearly all buckets have one member. Counting alone finds the rest, so that few nodes are shuffled.
-    return Table.of(prefiltered(members, members.groupBy("bucket").count().where("count > 1"), ["bucket"]))
+    # The signatures are dealt out in small tasks, since each turns into many keys that a task must hold.
+    dealt = signatures.select("signature").repartition(1 + signatures.count() // SIGNATURES_PER_TASK)
+    crowded = dealt.selectExpr(bucket).groupBy("bucket").count().where("count > 1")
+    return Table.of(prefiltered(signatures.selectExpr("node", bucket), crowded, ["bucket"]))
 
 
 def _undecided(members: DataFrame, components: DataFrame) -> DataFrame:
