@@ -39,6 +39,8 @@ def store(spark: SparkSession, tmp_path) -> Store:
 @pytest.fixture(scope="session")
 def sample() -> datasets.Dataset:
     """The provided tables at a hundredth of their full size."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01", pytrace=False)
     return datasets.Dataset(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

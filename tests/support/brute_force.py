@@ -98,6 +98,7 @@ class Ols:
             q, r = np.linalg.qr(np.column_stack(list(kept.values())))
             self.estimates = dict(zip(kept, np.linalg.solve(r, q.T @ self.label).tolist()))
             self.residuals = self.label - q @ (q.T @ self.label)
+            self.leverages = (q**2).sum(axis=1)
             if self.df and np.abs(self.residuals).max() > 1e-6:
                 variance = self.residuals @ self.residuals / self.df
                 self.std_errors = dict(zip(kept, np.sqrt(variance * (np.linalg.inv(r) ** 2).sum(axis=1)).tolist()))

@@ -4,9 +4,9 @@ import pytest
 
 from tests.support.assertions import assert_rows, rows_of
 from tests.support.datasets import as_contest, bucket_of, meter_trip
+from tests.support.settings import query_settings
 from tests.support.tables import column, input_table
 from tripclock.operators import cleaning, splitting
-from tripclock.streaming.plumbing import query_settings
 
 # An otherwise ordinary trip with each change, and whether it is located, first-pass, clean and labeled.
 BORDERS = [

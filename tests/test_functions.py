@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from tests.support import brute_force
 from tests.support.assertions import assert_rows, rows_of
+from tests.support.settings import query_settings
 from tests.support.tables import column, table
 from tripclock.functions import clock, tails
 from tripclock.functions.catalog import register_sql_functions
 from tripclock.functions.sqltext import literal, quoted
 from tripclock.functions.weekdays import weekday_name, weekday_number
-from tripclock.streaming.plumbing import query_settings
 
 # Zones that skip an hour, skip half an hour and once skipped a whole day.
 ZONES = ["UTC", "America/New_York", "Australia/Lord_Howe", "Pacific/Apia"]

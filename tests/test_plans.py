@@ -3,11 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from tests.support.settings import query_settings
 from tripclock.operators import lookups
+from tripclock.operators.prefilter import prefiltered
 from tripclock.operators.ridge import fit_duration_model
-from tripclock.plans import comparison, experiments, ingestion, preparation, prepared, profiling, selection, times
-from tripclock.streaming.plumbing import query_settings
+from tripclock.plans import comparison, experiments, ingestion, preparation, prepared, profiling, selection, times, training
 
 
 @pytest.fixture
@@ -82,15 +84,36 @@ def test_a_lookup_is_broadcast_only_within_its_limit(spark, plan_of, monkeypatch
     assert lookup.narrowed("figure < 10", "key").is_small
 
 
+def test_a_large_lookup_is_computed_once(spark, monkeypatch):
+    monkeypatch.setattr(lookups, "BROADCAST_ROW_LIMIT", 10)
+    calls = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda value: calls.add(1) or value, "long")
+    assert lookups.Lookup.of(spark.range(100).select(counted("id").alias("key"))).table.count() == 100
+    assert calls.value == 100
+
+
+def test_a_prefilter_keeps_every_match_and_shuffles_only_the_keys(spark, plan_of):
+    rows, wanted = spark.range(100_000).toDF("key"), spark.range(0, 100_000, 100).toDF("key")
+    kept = prefiltered(rows, wanted, ["key"])
+    assert kept.where("key % 100 = 0").count() == 1000 and kept.count() < 1010
+    assert kept.count() + prefiltered(rows, wanted, ["key"], absent=True).count() == 100_000
+    assert shuffles(plan_of(kept)) == 1 and "BroadcastHashJoin" in plan_of(kept)
+
+
+def test_counting_copies_filters_the_large_tables_before_their_shuffle(spark, awkward, plan_of):
+    plan = plan_of(training.leaked_holdout_trips(spark, awkward.folder))
+    assert plan.index("partial_count_if") < plan.index("_filter_bits")
+
+
 @pytest.mark.parametrize(
     "job", [experiments.tune_ridge_penalty, selection.backward_elimination], ids=lambda job: job.__name__
 )
-def test_many_fits_share_one_aggregation(spark, awkward, job):
+def test_many_fits_share_one_aggregation(spark, sample, job):
     context = spark.sparkContext
     context.setLocalProperty("spark.jobGroup.id", job.__name__)
     try:
-        job(spark, awkward.folder)
+        job(spark, sample.folder)
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
-    # A look at the first rows, then the two halves of one shuffle.
-    assert len(context.statusTracker().getJobIdsForGroup(job.__name__)) == 3
+    # The two halves of one shuffle.
+    assert len(context.statusTracker().getJobIdsForGroup(job.__name__)) == 2

@@ -11,7 +11,7 @@ from tests.support.assertions import assert_rows, rows_of
 from tests.support.datasets import METER_HEADER, as_contest, as_line, meter_trip, random_trip
 from tests.support.tables import lines
 from tripclock import cli
-from tripclock.plans import comparison, loading, study
+from tripclock.plans import comparison, loading, preparation, study
 from tripclock.plans.steps import run_together
 from tripclock.sources.layouts import CONTEST_TRAIN, METER
 from tripclock.sources.store import Store
@@ -74,7 +74,7 @@ def test_the_study_resumes_without_redoing_finished_steps(spark, raw_files, stor
         with monkeypatch.context() as patch, pytest.raises(Stopped):
             stop_before_commit(patch, step)
             study.run_duration_study(spark, raw_files, store.root)
-    assert_rows(study.run_duration_study(spark, "no/longer/needed", store.root), in_one_go)
+    assert_rows(study.run_duration_study(spark, raw_files, store.root), in_one_go)
     assert [len(store.versions(step)) for step in STEPS] == [1] * len(STEPS)
     assert len(glob.glob(f"{store.current_folder('contest_predictions')}/*.csv")) == 1
 
@@ -85,6 +85,27 @@ def test_the_study_resumes_without_redoing_finished_steps(spark, raw_files, stor
     assert (same_trips.t_value, same_trips.p_value) == (0, 1)
 
 
+def test_the_study_notices_other_input_and_other_options(spark, awkward, sample, store):
+    study.run_duration_study(spark, awkward.folder, store.root)
+    alone = rows_of(study.run_duration_study(spark, sample.folder))
+    assert_rows(study.run_duration_study(spark, sample.folder, store.root), alone)
+
+    cli.main(["run", "run_duration_study", sample.folder, "--output", store.root, "--share", "0.1", "--penalty", "3"])
+    assert all(row.n > 400 for row in store.table("holdout_errors").collect())
+    assert store.document("meter_model")["options"] == {"seed": 5043, "share": 0.1, "cap": 3600, "penalty": 3.0}
+    with pytest.raises(SystemExit, match="--cap"):
+        cli.main(["run", "trips_per_weekday", sample.folder, "--cap", "7200"])
+
+
+def test_a_new_file_leaves_the_ids_and_sides_of_the_others_alone(spark, store, tmp_path):
+    draw, splits = random.Random(8), []
+    for name in ("b.csv", "a.csv"):
+        trips = (random_trip(draw, 0) for _ in range(50))
+        write_file(tmp_path / "meter_lines" / name, METER_HEADER, trips, METER.fields)
+        splits.append(set(rows_of(preparation.prepare_meter_training(spark, str(tmp_path), store.root))))
+    assert splits[0] < splits[1] and len(splits[1]) == 100
+
+
 def test_deliveries_with_late_trips_repeats_and_a_stop(spark, store, monkeypatch):
     january, february = (
         as_line(meter_trip(0, datetime(2016, month, 5), 100 * month), METER.fields) for month in (1, 2)
@@ -107,8 +128,9 @@ def test_deliveries_with_late_trips_repeats_and_a_stop(spark, store, monkeypatch
     assert store.table(loading.LOADED_FILES).count() == 3
 
 
-def test_raw_files_are_loaded_once_as_they_are_added(spark, store, tmp_path):
-    for name, month in (("z.csv", 2), ("a.csv", 1)):
+@pytest.mark.parametrize("names", [("z.csv", "a.csv"), ("month=2/trips.csv", "month=1/trips.csv")])
+def test_raw_files_are_loaded_once_as_they_are_added(spark, store, tmp_path, names):
+    for name, month in zip(names, (2, 1)):
         write_file(
             tmp_path / "meter_lines" / name, METER_HEADER, [meter_trip(0, datetime(2016, month, 5))] * 2, METER.fields
         )

@@ -11,7 +11,7 @@ from tests.support.tables import table
 from tripclock.plans import features, preparation
 from tripclock.sources import exports
 from tripclock.sources.files import SHARED_FOLDER_SETTING, work_folder
-from tripclock.sources.store import Store
+from tripclock.sources.store import APPEND, Store
 
 
 def pairs(spark, *rows):
@@ -20,14 +20,43 @@ def pairs(spark, *rows):
 
 def test_replacing_and_appending(spark, store):
     store.save_table("things", pairs(spark, (1, "old")), partition_by=["month"])
-    before = store.table("things")
     store.save_table("things", pairs(spark, (2, "new")), partition_by=["month"])
     store.save_table("things", pairs(spark), partition_by=["month"], append=True)
     store.save_table("things", pairs(spark, (None, "more"), (2, "more")), partition_by=["month"], append=True)
 
     assert_rows(Store(spark, store.root).table("things"), [(2, "new"), (None, "more"), (2, "more")])
     assert spark.sql("SELECT * FROM things").count() == 3
-    assert_rows(before, [(1, "old")])
+    assert_rows(spark.read.parquet(store.path("things")).select("name"), [("new",), ("more",), ("more",)])
+    (superseded,) = glob.glob(store.path("things", "_superseded", "*"))
+    assert_rows(spark.read.parquet(superseded).select("month", "name"), [(1, "old")])
+
+
+@pytest.mark.parametrize("moves", [1, 2, 3])
+def test_a_commit_that_was_stopped_while_moving_folders_is_finished_later(spark, store, monkeypatch, moves):
+    store.create_table("things", pairs(spark).schema)
+    store.replace_parts("things", pairs(spark, (1, "old"), (2, "old")), "month")
+    move, done = store.files.move, []
+
+    def move_then_stop(source: str, target: str) -> None:
+        if len(done) == moves:
+            raise InterruptedError
+        done.append(move(source, target))
+
+    monkeypatch.setattr(store.files, "move", move_then_stop)
+    with pytest.raises(InterruptedError):
+        store.replace_parts("things", pairs(spark, (2, "new"), (3, "new")), "month")
+    assert_rows(Store(spark, store.root).table("things"), [(1, "old"), (2, "new"), (3, "new")])
+
+
+def test_the_last_of_many_writes_is_found_without_listing_them(spark, store, monkeypatch):
+    for number in range(1, 41):
+        with store.new_version("log", str(number), APPEND) as folder:
+            store.files.write_text(f"{folder}/entry", "")
+    for opened, most in ((store, 3), (Store(spark, store.root), 20)):
+        lookups, exists = [], opened.files.exists
+        monkeypatch.setattr(opened.files, "names", None)
+        monkeypatch.setattr(opened.files, "exists", lambda path: lookups.append(path) or exists(path))
+        assert opened.has("log", "40") and len(lookups) <= most + 1
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, store):
@@ -39,6 +68,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, store):
         store.save_table("things", failing, label="second")
     assert store.has("things", "first") and not store.has("things", "second")
     assert_rows(store.table("things"), [(1, "old")])
+    assert spark.read.parquet(store.path("things")).count() == 1
 
 
 def test_documents_and_missing_names(store):
@@ -92,8 +122,9 @@ def test_the_sample_is_one_file_and_is_never_overwritten(spark, awkward, store):
 
 
 def test_a_second_run_replaces_the_clean_table_and_months_are_read_alone(spark, awkward, store):
-    first, second = (preparation.clean_trips_table(spark, awkward.folder, store.root) for _ in range(2))
-    assert first.count() == second.count()
+    first = preparation.clean_trips_table(spark, awkward.folder, store.root).count()
+    second = preparation.clean_trips_table(spark, awkward.folder, store.root)
+    assert first == second.count() == spark.read.parquet(store.path("clean_trips")).count()
     read = second.where("pickup_month = 3").selectExpr("input_file_name()").distinct().collect()
     assert read and all("/pickup_month=3/" in path for (path,) in read)
 

@@ -86,6 +86,16 @@ def test_late_records_revise_their_hour(spark, run, store):
     assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
 
 
+def test_a_batch_rewrites_only_the_months_that_it_changes_and_leaves_the_session_alone(spark, run, store, monkeypatch):
+    run(trips.track_hourly_stats, {"meter_trips": [meter_trip(month, datetime(2016, month, 1)) for month in (1, 2, 3)]})
+    before = set(store.table(trips.HOURLY_STATS).inputFiles())
+    monkeypatch.setattr(spark.conf, "set", None)
+    run(trips.track_hourly_stats, {"meter_trips": [meter_trip(4, datetime(2016, 2, 9))]})
+    after = set(store.table(trips.HOURLY_STATS).inputFiles())
+    assert len(after) == 3 and ["period=201602" in path for path in after - before] == [True]
+    assert spark.read.parquet(store.path(trips.HOURLY_STATS)).count() == 4
+
+
 def test_arriving_trips_are_scored_like_a_batch(spark, run, store):
     draw = random.Random(2)
     model = fit_duration_model(

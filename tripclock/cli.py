@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripclock.plans import (
     comparison,
     experiments,
+    feature_study,
     features,
     ingestion,
     loading,
@@ -27,7 +28,8 @@ from tripclock.sources.store import Store
 from tripclock.streaming import plumbing, refresh, scores, trips
 
 _JOB_MODULES = (
-    study, ingestion, loading, preparation, times, profiling, features, selection, training, experiments, comparison
+    *(study, feature_study, ingestion, loading, preparation, times),
+    *(profiling, features, selection, training, experiments, comparison),
 )
 
 # A batch job is a public function of a session and an input folder.
@@ -40,14 +42,23 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
 }
 
-_RAW_METER_FILES = "meter_lines/"
+# The options that a job may take, with their parameter, type and meaning.
+_OPTIONS = {
+    "--models": ("models_dir", str, "the output folder of the job that saved the models"),
+    "--run": ("run", str, "a name for the study's run; a new name makes everything again"),
+    "--seed": ("seed", int, "the seed of the holdout"),
+    "--share": ("share", float, "the share of the meter trips to hold out"),
+    "--cap": ("cap", int, "train only on trips of fewer seconds than this"),
+    "--penalty": ("penalty", float, "the ridge penalty"),
+}
+
 _BOTH_SCORES = ("meter_model_scores", "contest_model_scores")
 
 # Each streaming job, with the inputs that it watches.
 STREAMS = {
     job.__name__: (job, watched)
     for job, watched in (
-        (trips.clean_arriving_files, (_RAW_METER_FILES,)),
+        (trips.clean_arriving_files, ("meter_lines/",)),
         (trips.clean_arriving_lines, ("meter_lines",)),
         (trips.track_hourly_stats, ("meter_trips",)),
         (trips.score_arriving_trips, ("meter_trips",)),
@@ -67,7 +78,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=JOBS, metavar="job")
     run.add_argument("data_dir", help="the input folder")
     run.add_argument("--output", help="the folder for the job's outputs and its result")
-    run.add_argument("--run", help="the name under which run_duration_study resumes")
+    for flag, (parameter, kind, meaning) in _OPTIONS.items():
+        run.add_argument(flag, dest=parameter, type=kind, help=meaning)
+    run.add_argument("--quoted", action="store_true", help="the CSV files may quote their fields")
     run.add_argument("--rows", type=int, default=40, help="how many rows of the result to show")
 
     stream = commands.add_parser("stream", help="work through the files that have arrived")
@@ -88,8 +101,17 @@ def _list_jobs() -> None:
 def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
     job = JOBS[arguments.job]
     accepted = inspect.signature(job).parameters
-    given = {"output_dir": arguments.output, "run": arguments.run}
-    options = {name: value for name, value in given.items() if value and name in accepted}
+    options = {"output_dir": arguments.output} if "output_dir" in accepted else {}
+    for flag, (parameter, _, _) in _OPTIONS.items():
+        value = getattr(arguments, parameter)
+        if value is not None and parameter not in accepted:
+            raise SystemExit(f"{arguments.job} doesn't take {flag}")
+        if value is not None:
+            options[parameter] = value
+        elif parameter in accepted and accepted[parameter].default is inspect.Parameter.empty:
+            raise SystemExit(f"{arguments.job} needs {flag}")
+    if arguments.quoted:
+        spark.conf.set(inputs.QUOTING_SETTING, "true")
     result = job(spark, arguments.data_dir, **options)
     # A job with an output folder of its own has stored its work; the others only return it.
     if arguments.output and "output_dir" not in accepted:
@@ -103,7 +125,7 @@ def _run_stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
     job, watched = STREAMS[arguments.job]
     streams = [
         plumbing.read_text_inbox(spark, f"{arguments.data_dir}/{name}")
-        if name == _RAW_METER_FILES
+        if name.endswith("/")
         else plumbing.read_inbox(spark, inputs.table_path(arguments.data_dir, name), inputs.SCHEMAS[name])
         for name in watched
     ]

@@ -86,9 +86,9 @@ def unlabeled_trips(contest: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return contest.withColumns(features).selectExpr(TRIP_ID, *_RIDE, *features, *map(quoted, keep))
 
 
-def labeled_trips(contest: DataFrame, cap: int = DURATION_CAP) -> DataFrame:
+def labeled_trips(contest: DataFrame, cap: int = DURATION_CAP, keep: Sequence[str] = ()) -> DataFrame:
     """Contest trips whose stored duration is under the cap, with calendar features."""
-    trips = under_cap(unlabeled_trips(contest, keep=[DURATION]), cap)
+    trips = under_cap(unlabeled_trips(contest, keep=[DURATION, *keep]), cap)
     return trips.withColumn(DURATION, F.expr(f"bigint({DURATION})"))
 
 

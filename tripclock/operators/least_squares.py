@@ -16,13 +16,15 @@ from pyspark.sql import functions as F
 
 from tripclock.functions.sqltext import literal, quoted
 from tripclock.functions.tails import f_p_value, t_p_value
-from tripclock.operators.moments import Moments
+from tripclock.operators.moments import Moments, triangular
 from tripclock.operators.tables import local_table
 
 INTERCEPT = "intercept"
 
-# If less than this share of a variable's variance is left unexplained, the rest is rounding.
-_NEGLIGIBLE_SHARE = 1e-11
+# The relative error that a stored value, and the arithmetic on it, may carry: some hundred last places.
+_ROUNDING = 1e-13
+# A row with more leverage than this fixes its own fitted value, and has no Cook's distance.
+MAX_LEVERAGE = 1 - 1e-9
 
 
 @dataclass(frozen=True)
@@ -58,16 +60,22 @@ class OlsFit:
         return F.expr(f"{quoted(self.label)} - ({' + '.join(fitted) or 'double(NULL)'})")
 
 
+def _is_explained(moments: Moments, name: str, terms: Sequence[str]) -> bool:
+    """Whether the independent ``terms`` and an intercept give ``name`` up to the rounding of the values."""
+    joint = moments.select([*terms, name])
+    factor = triangular(joint.root)
+    weights = np.linalg.solve(factor[:-1, :-1], factor[:-1, -1])
+    magnitudes = np.hypot(joint.lengths, math.sqrt(moments.n) * joint.mean)
+    noise = _ROUNDING * (np.append(abs(weights), 1) @ magnitudes)
+    return len(terms) >= moments.n - 1 or not abs(factor[-1, -1]) > noise
+
+
 def independent_terms(moments: Moments, terms: Sequence[str]) -> list[str]:
     """The ``terms`` that are no linear combination of the intercept and earlier terms."""
-    candidates = moments.varying(terms)
-    unexplained = moments.select(candidates).correlations()
     kept: list[str] = []
-    for place, term in enumerate(candidates):
-        share = unexplained[place, place]
-        if share > _NEGLIGIBLE_SHARE and len(kept) < moments.n - 1:
+    for term in moments.varying(terms):
+        if not _is_explained(moments, term, kept):
             kept.append(term)
-            unexplained = unexplained - np.outer(unexplained[place], unexplained[place]) / share
     return kept
 
 
@@ -78,25 +86,42 @@ def fit_ols(moments: Moments, label: str, terms: Sequence[str]) -> OlsFit:
         return OlsFit(label, all_terms, 0, {}, {}, 0.0, 0.0)
 
     kept = independent_terms(moments, terms)
-    inputs, joint = moments.select(kept), moments.select([*kept, label])
-    cross, total_squares = joint.scatter[-1, :-1], float(joint.scatter[-1, -1])
-    # Inverting the correlations keeps degrees and minutes on one scale.
-    lengths = np.sqrt(np.diag(inputs.scatter))
-    inverse = np.linalg.inv(inputs.correlations()) / np.outer(lengths, lengths)
-    weights = inverse @ cross
-    intercept = joint.mean[-1] - weights @ inputs.mean
-    estimates = dict(zip((INTERCEPT, *kept), map(float, (intercept, *weights))))
+    joint = moments.select([*kept, label])
+    factor, means = triangular(joint.root), joint.mean[:-1]
+    inverse = np.linalg.inv(factor[:-1, :-1])
+    weights = inverse @ factor[:-1, -1]
+    estimates = dict(zip((INTERCEPT, *kept), map(float, (joint.mean[-1] - weights @ means, *weights))))
 
     df_residual = moments.n - len(estimates)
-    residual_squares = total_squares - float(weights @ cross)
-    if df_residual == 0 or residual_squares <= _NEGLIGIBLE_SHARE * total_squares:
-        residual_squares = 0.0
+    residual_squares = 0.0 if _is_explained(moments, label, kept) else float(factor[-1, -1] ** 2)
     std_errors = {}
     if df_residual > 0:
-        leverages = (1 / moments.n + inputs.mean @ inverse @ inputs.mean, *np.diag(inverse))
+        leverages = (1 / moments.n + np.sum((means @ inverse) ** 2), *np.sum(inverse**2, axis=1))
         variance = residual_squares / df_residual
         std_errors = {term: math.sqrt(variance * leverage) for term, leverage in zip(estimates, leverages)}
-    return OlsFit(label, all_terms, moments.n, estimates, std_errors, total_squares, residual_squares)
+    return OlsFit(label, all_terms, moments.n, estimates, std_errors, float(joint.lengths[-1] ** 2), residual_squares)
+
+
+def with_influence(rows: DataFrame, moments: Moments, fit: OlsFit) -> DataFrame:
+    """Add each fitted row's ``leverage``, its entry on the hat matrix's diagonal, and ``cooks_distance``.
+
+    Both are plain expressions. The distance is null above ``MAX_LEVERAGE``. A fit without residual
+    variance or degrees of freedom gives no rows.
+    """
+    inputs = moments.select(list(fit.estimates)[1:])
+    # The columns of the inverse factor turn the centred inputs into orthonormal ones.
+    inverse = np.linalg.inv(triangular(inputs.root))
+    centred = [f"({quoted(name)} - {literal(mean)})" for name, mean in zip(inputs.names, inputs.mean)]
+    axes = (" + ".join(f"{literal(part)} * {sql}" for part, sql in zip(own, centred) if part) for own in inverse.T)
+    leverage = " + ".join([literal(1 / max(fit.n, 1)), *(f"pow({sql}, 2)" for sql in axes)])
+    scale = literal(len(fit.estimates) * fit.residual_squares / max(fit.df_residual, 1))
+    distance = f"try_divide(pow(residual, 2) * leverage, {scale} * pow(1 - leverage, 2))"
+    return (
+        rows.where(F.lit(fit.residual_squares > 0))
+        .withColumns({"leverage": F.expr(f"least({leverage}, 1D)"), "residual": fit.residual()})
+        .withColumn("cooks_distance", F.expr(f"if(leverage > {literal(MAX_LEVERAGE)}, NULL, {distance})"))
+        .drop("residual")
+    )
 
 
 def coefficient_table(spark: SparkSession, fits: Mapping[str, OlsFit]) -> DataFrame:

@@ -25,10 +25,15 @@ class Lookup:
     @classmethod
     def of(cls, table: DataFrame) -> Lookup:
         """Compute ``table``. A small one is held locally, a large one in the shared folder."""
-        rows = table.limit(BROADCAST_ROW_LIMIT + 1).toArrow()
-        if rows.num_rows > BROADCAST_ROW_LIMIT:
-            return cls(materialize(table), is_small=False)
-        return cls(table.sparkSession.createDataFrame(rows, table.schema), is_small=True)
+        # Cached meanwhile, so that a table that turns out to be large isn't computed again to store it.
+        cached = table.select("*").persist()
+        try:
+            rows = cached.limit(BROADCAST_ROW_LIMIT + 1).toArrow()
+            if rows.num_rows > BROADCAST_ROW_LIMIT:
+                return cls(materialize(cached), is_small=False)
+            return cls(table.sparkSession.createDataFrame(rows, table.schema), is_small=True)
+        finally:
+            cached.unpersist()
 
     def narrowed(self, condition: str, *columns: str) -> Lookup:
         """Some of the rows and columns, given as SQL. A large lookup may become a small one."""

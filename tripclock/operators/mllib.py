@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from tripclock.operators.encoding import CALENDAR_KEYS, NUMBERS, Encoding, complete_trips
 from tripclock.operators.least_squares import INTERCEPT
-from tripclock.operators.ridge import PENALTY
+from tripclock.operators.ridge import PENALTY, DurationModel
 from tripclock.sources.layouts import DURATION
 from tripclock.sources.store import Store
 
@@ -58,3 +58,14 @@ def pipeline_weights(model: PipelineModel) -> dict[str, float]:
     encoding = Encoding(*(size - 1 for size in encoder.categorySizes))
     weights = (weight / scale if scale else 0.0 for weight, scale in zip(regression.coefficients, scaler.std))
     return {INTERCEPT: regression.intercept, **dict(zip(encoding.slots, map(float, weights)))}
+
+
+def as_duration_model(model: PipelineModel) -> DurationModel:
+    """The same model as a plain expression, which gives a null where the pipeline would fail.
+
+    A pipeline doesn't keep its number of training trips, which is therefore 0.
+    """
+    encoder, _, scaler, regression = model.stages
+    encoding = Encoding(*(size - 1 for size in encoder.categorySizes))
+    scales = dict(zip(encoding.slots, map(float, scaler.std)))
+    return DurationModel(encoding, pipeline_weights(model), scales, regression.getRegParam(), training_trips=0)

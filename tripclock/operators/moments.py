@@ -5,13 +5,18 @@ Spark adds these up per *cell*, a combination of a few categorical keys such as
 fold. Indicators are constant within a cell, so they cost no work per row, and any set of cells
 can be pooled afterwards. Twenty-five cross-validation fits thus read the data once, and what
 leaves the cluster depends on the number of cells, not of trips.
+
+Sums of products lose twice the digits that the rows themselves would, so one far point can drown
+its neighbours. A cell whose sums show that is added up once more, around its own mean and along
+its own principal axes. From there on only square roots of the sums are handled, as in a QR fit.
+No cell's figures depend on the rows of another, or on the order of its own.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from typing import Any
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,46 +25,61 @@ from pyspark.sql import functions as F
 
 from tripclock.functions.numbers import finite_sql
 from tripclock.functions.sqltext import literal, quoted
+from tripclock.sources.layouts import TYPICAL_VALUES
 
 # More than the months of ten thousand years. Keys with more combinations aren't categories.
 CELL_LIMIT = 250_000
 
-# The number of rows whose median the sums are taken around. It affects rounding only.
-_ORIGIN_ROWS = 15
+# Sums are trusted if each direction of a cell keeps this share of them: about ten good digits.
+_SAFE_SHARE = 1e-6
+# Below this share, a direction of the first sums is rounding.
+_NOISE_SHARE = 1e-14
+# The squares of larger numbers may overflow.
+_LARGEST_SQUARED = 1e140
+
+_ARRAYS = ("n", "mean", "root", "low", "high")
+
 
-_ARRAYS = ("n", "mean", "scatter", "low", "high")
+def triangular(rows: np.ndarray) -> np.ndarray:
+    """The square upper-triangular matrix with the same sums of products as ``rows``."""
+    return np.linalg.qr(np.vstack([rows, np.zeros((rows.shape[1],) * 2)]), mode="r")
 
 
 @dataclass(frozen=True)
 class Moments:
-    """The count, means and centred sums of products of some variables.
+    """The count and means of some variables. ``root.T @ root`` gives their centred sums of products.
 
-    The sums of a constant variable are exactly zero.
+    The column of a constant variable is exactly zero.
     """
 
     names: tuple[str, ...]
     n: int
     mean: np.ndarray
-    scatter: np.ndarray
+    root: np.ndarray
+
+    @property
+    def lengths(self) -> np.ndarray:
+        """The square roots of the variables' centred sums of squares."""
+        return np.hypot.reduce(self.root, axis=0, initial=0.0)
 
     def select(self, names: Sequence[str]) -> Moments:
         places = [self.names.index(name) for name in names]
-        return Moments(tuple(names), self.n, self.mean[places], self.scatter[np.ix_(places, places)])
+        return Moments(tuple(names), self.n, self.mean[places], self.root[:, places])
 
     def varying(self, names: Sequence[str]) -> list[str]:
         """Those of ``names`` that aren't constant."""
-        squares = dict(zip(self.names, np.diag(self.scatter)))
-        return [name for name in names if squares[name] > 0]
+        lengths = dict(zip(self.names, self.lengths))
+        return [name for name in names if lengths[name] > 0]
 
     def deviations(self, ddof: int = 0) -> np.ndarray:
         """The standard deviations: of the population, or with ``ddof=1`` of the sample."""
-        return np.sqrt(np.diag(self.scatter) / max(self.n - ddof, 1))
+        return self.lengths / np.sqrt(max(self.n - ddof, 1))
 
     def correlations(self) -> np.ndarray:
         """The Pearson correlations, NaN where a variable is constant."""
-        lengths = np.sqrt(np.diag(self.scatter))
         with np.errstate(invalid="ignore", divide="ignore"):
-            return np.clip(self.scatter / np.outer(lengths, lengths), -1, 1)
+            directions = self.root / self.lengths
+            return np.clip(directions.T @ directions, -1, 1)
 
 
 @dataclass(frozen=True)
@@ -74,7 +94,7 @@ class Cells:
     levels: Mapping[str, list[Any]]
     n: np.ndarray
     mean: np.ndarray
-    scatter: np.ndarray
+    root: np.ndarray
     low: np.ndarray
     high: np.ndarray
 
@@ -101,14 +121,12 @@ class Cells:
             np.column_stack([own, *derived.values()]) for own in (self.mean, self.low, self.high)
         )
         mean = np.average(means, axis=0, weights=self.n)
-        offsets = means - mean
-        scatter = (offsets.T * self.n) @ offsets
-        own = len(self.names)
-        scatter[:own, :own] += self.scatter.sum(axis=0)
+        within = np.pad(triangular(self.root.reshape(-1, len(self.names))), ((0, 0), (0, len(derived))))
+        rows = np.vstack([(means - mean) * np.sqrt(self.n)[:, None], within])
 
         constant = lows.min(axis=0) == highs.max(axis=0)
-        scatter[constant, :] = scatter[:, constant] = 0
-        return Moments(names, total, np.where(constant, lows[0], mean), scatter)
+        rows[:, constant] = 0
+        return Moments(names, total, np.where(constant, lows[0], mean), triangular(rows))
 
     def merged_with(self, other: Cells) -> Cells:
         """The cells of both sets of rows together, pooling those with equal keys."""
@@ -127,7 +145,7 @@ class Cells:
                 "levels": both.levels,
                 "n": [moments.n for moments in pooled],
                 "mean": [moments.mean for moments in pooled],
-                "scatter": [moments.scatter for moments in pooled],
+                "root": [moments.root for moments in pooled],
                 "low": [cells.low.min(axis=0) for cells in groups.values()],
                 "high": [cells.high.max(axis=0) for cells in groups.values()],
             }
@@ -151,61 +169,120 @@ class Cells:
             levels=document["levels"],
             n=np.array(document["n"], dtype=np.int64),
             mean=np.reshape(document["mean"], (-1, width)),
-            scatter=np.reshape(document["scatter"], (-1, width, width)),
+            root=np.reshape(document["root"], (-1, width, width)),
             low=np.reshape(document["low"], (-1, width)),
             high=np.reshape(document["high"], (-1, width)),
         )
 
 
+class _Sums(NamedTuple):
+    """For each cell: the mean of some variables, and the principal axes of their centred sums of products.
+
+    ``shares`` are those sums along the ``axes``, falling, after dividing each variable by its ``size``.
+    """
+
+    mean: np.ndarray
+    size: np.ndarray
+    shares: np.ndarray
+    axes: np.ndarray
+
+    @staticmethod
+    def aggregates(width: int) -> dict[str, list[str]]:
+        """SQL for the sums of the columns ``d0``, ``d1`` and so on."""
+        # Plain sums keep up to ten columns within one generated stage; covar_pop's state would not.
+        products = [f"sum(d{first} * d{second})" for first, second in zip(*np.triu_indices(width))]
+        return {"sums": [f"sum(d{place})" for place in range(width)], "products": products}
+
+    @classmethod
+    def of(cls, cells: pa.Table, varies: np.ndarray) -> _Sums:
+        n, width, upper = cells["n"].to_numpy()[:, None], varies.shape[1], np.triu_indices(varies.shape[1])
+        raw, mean = np.zeros((len(n), width, width)), _matrix(cells["sums"], width) / n
+        raw[:, upper[0], upper[1]] = raw[:, upper[1], upper[0]] = _matrix(cells["products"], len(upper[0]))
+        size = np.sqrt(raw.diagonal(axis1=1, axis2=2))
+        with np.errstate(all="ignore"):
+            scatter = (raw - n[:, None] * mean[:, :, None] * mean[:, None, :]) / size[:, :, None] / size[:, None, :]
+        usable = np.isfinite(scatter) & varies[:, :, None] & varies[:, None, :]
+        shares, axes = np.linalg.eigh(np.where(usable, scatter, 0))
+        size = np.where(np.isfinite(size) & (size > 0), size, 1)
+        return cls(mean, size, shares[:, ::-1].clip(0), axes[:, :, ::-1].swapaxes(1, 2))
+
+    def root(self, shares: np.ndarray) -> np.ndarray:
+        return np.sqrt(shares)[:, :, None] * self.axes * self.size[:, None, :]
+
+
+def _aggregate(rows: DataFrame, by: Sequence[str], aggregates: Mapping[str, Sequence[str]]) -> DataFrame:
+    arrays = (F.expr(f"array({', '.join(sql)}) AS {name}") for name, sql in aggregates.items())
+    return rows.groupBy(*by).agg(F.expr("count(*) AS n"), *arrays)
+
+
+def _second_sums(values: DataFrame, keys: pa.Table, origins: np.ndarray, maps: np.ndarray) -> _Sums:
+    """The sums of ``map @ (x - origin)`` for the cells with ``keys``, each of which has its own origin and map."""
+    count, width = origins.shape
+    frames = pa.table(
+        {
+            "cell": np.arange(count),
+            **dict(zip(keys.column_names, keys.columns)),
+            "origin": origins.tolist(),
+            "weights": maps.reshape(count, -1).tolist(),
+        }
+    )
+    # There are at most CELL_LIMIT frames.
+    framed = values.join(F.broadcast(values.sparkSession.createDataFrame(frames)), keys.column_names)
+    centred = framed.withColumns({f"x{place}": F.expr(f"x{place} - origin[{place}]") for place in range(width)})
+    axes = (" + ".join(f"weights[{row * width + place}] * x{place}" for place in range(width)) for row in range(width))
+    mapped = centred.selectExpr("cell", *(f"{sql} AS d{row}" for row, sql in enumerate(axes)))
+    cells = _aggregate(mapped, ["cell"], _Sums.aggregates(width)).toArrow().sort_by("cell")
+    return _Sums.of(cells, np.ones((count, width), bool))
+
+
 def cell_moments(rows: DataFrame, columns: Sequence[str], keys: Mapping[str, str]) -> Cells:
     """Aggregate the numeric ``columns`` for each combination of ``keys``, given as SQL by name.
 
-    Rows with a null key or a null or non-finite value are skipped.
+    Rows with a null key or a null or non-finite value are skipped. ``rows`` may be read again.
     """
-    # Coordinates have a large mean and a tiny spread, so their raw products would cancel badly.
-    typical = rows.where(finite_sql(*columns)).selectExpr(*map(quoted, columns)).head(_ORIGIN_ROWS)
-    origin = np.median(np.array(typical, dtype=float), axis=0) if typical else np.zeros(len(columns))
-
-    places = range(len(columns))
-    upper = np.triu_indices(len(columns))
-    key_names = [f"key_{place}" for place in range(len(keys))]
+    width, origin = len(columns), np.array([TYPICAL_VALUES.get(name, 0.0) for name in columns])
+    key_names = [*(f"key_{place}" for place in range(len(keys))), "complete"]
     # Completeness is a key rather than a filter, which would compute derived columns twice.
-    shifted = rows.selectExpr(
+    values = rows.selectExpr(
         *(f"{sql} AS {name}" for name, sql in zip(key_names, keys.values())),
         f"({finite_sql(*columns)}) IS TRUE AS complete",
         *(f"double({quoted(name)}) AS x{place}" for place, name in enumerate(columns)),
-        *(f"{quoted(name)} - {literal(origin[place])} AS d{place}" for place, name in enumerate(columns)),
-    )
-    # Plain sums keep up to ten columns within one generated stage; covar_pop's state would not.
-    aggregates = {
-        "sums": [f"sum(d{place})" for place in places],
-        "products": [f"sum(d{first} * d{second})" for first, second in zip(*upper)],
-        "low": [f"min(x{place})" for place in places],
-        "high": [f"max(x{place})" for place in places],
-    }
-    summed = shifted.groupBy(*key_names, "complete").agg(
-        F.expr("count(*) AS n"),
-        *(F.expr(f"array({', '.join(sql)}) AS {name}") for name, sql in aggregates.items()),
     )
-    seen = summed.limit(CELL_LIMIT + 1).toArrow()
+    shifted = values.selectExpr("*", *(f"x{place} - {literal(at)} AS d{place}" for place, at in enumerate(origin)))
+    extremes = {name: [f"{end}(x{place})" for place in range(width)] for name, end in (("low", "min"), ("high", "max"))}
+    seen = _aggregate(shifted, key_names, _Sums.aggregates(width) | extremes).limit(CELL_LIMIT + 1).toArrow()
     if seen.num_rows > CELL_LIMIT:
         raise ValueError(f"the keys {list(keys)} have more than {CELL_LIMIT} combinations")
     # Sorted, so that pooling adds the cells in the same order in every run.
-    seen = seen.drop_null().sort_by([(name, "ascending") for name in (*key_names, "complete")])
+    seen = seen.drop_null().sort_by([(name, "ascending") for name in key_names])
     cells = seen.filter(seen["complete"])
 
-    n = cells["n"].to_numpy()
-    sums, products, low, high = (_matrix(cells[name], len(sql)) for name, sql in aggregates.items())
-    scatter = np.zeros((len(n), len(columns), len(columns)))
-    scatter[:, upper[0], upper[1]] = scatter[:, upper[1], upper[0]] = products
-    scatter -= sums[:, :, None] * sums[:, None, :] / n[:, None, None]
+    n, low, high = cells["n"].to_numpy(), _matrix(cells["low"], width), _matrix(cells["high"], width)
+    varies = low < high
+    first = _Sums.of(cells, varies)
+    # Few rows or few varying columns span few directions, and the others are exactly zero.
+    is_spanned = np.arange(width) < np.minimum(n - 1, varies.sum(axis=1))[:, None]
+    mean, root = (origin + first.mean).clip(low, high), first.root(first.shares * is_spanned)
+    lossy = np.flatnonzero((is_spanned & (first.shares < _SAFE_SHARE)).any(axis=1))
+    if len(lossy):
+        # A column whose squares overflowed is scaled by its range, which takes one pass more.
+        size = np.maximum(first.size, high / 2 - low / 2)
+        sums = _Sums(*(array[lossy] for array in first._replace(size=size)))
+        forth = back = np.eye(width)
+        for _ in range(2 if (size[lossy] > _LARGEST_SQUARED).any() else 1):
+            shares = sums.shares.clip(_NOISE_SHARE)
+            forth = sums.axes / np.sqrt(shares)[:, :, None] / sums.size[:, None, :] @ forth
+            back = sums.root(shares) @ back
+            sums = _second_sums(values, cells.select(key_names).take(lossy), mean[lossy], forth)
+            mean[lossy] += (sums.mean[:, None, :] @ back)[:, 0]
+        root[lossy] = sums.root(sums.shares) @ back
     return Cells(
         names=tuple(columns),
         keys={key: np.array(cells[name].to_pylist()) for key, name in zip(keys, key_names)},
         levels={key: sorted(seen[name].unique().to_pylist()) for key, name in zip(keys, key_names)},
         n=n,
-        mean=origin + sums / n[:, None],
-        scatter=scatter,
+        mean=mean.clip(low, high),
+        root=root * varies[:, None, :],
         low=low,
         high=high,
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tripclock.functions.numbers import finite_sql
 from tripclock.functions.sqltext import literal, quoted
 from tripclock.operators.cleaning import IS_LOCATED, with_duration
-from tripclock.operators.lookups import Lookup
+from tripclock.operators.prefilter import prefiltered
 from tripclock.operators.tables import union_labeled
 from tripclock.sources.layouts import (
     CONTEST_PICKUP,
@@ -92,18 +92,18 @@ def match_meter_records(contest: DataFrame, meter: DataFrame) -> DataFrame:
 
 
 def count_copies(sample: DataFrame, others: Mapping[str, DataFrame]) -> DataFrame:
-    """The trips of ``sample`` whose pickup time and finite coordinates recur in the ``others``.
+    """Add to each trip of ``sample``, under each other table's name, its number of copies there.
 
-    Each gets its ``trip_id`` and, under each other table's name, its number of copies there. The
-    others are matched against the sample's distinct keys first, so only their copies are counted.
+    A copy has the same pickup time and finite coordinates. The others are filtered by the sample's
+    keys where they are read, and what is left is aggregated before it is shuffled.
     """
     keys = [METER_PICKUP, *COORDINATES]
-    sample = materialize(sample.where(finite_sql(*COORDINATES)).select(TRIP_ID, *keys))
-    wanted = Lookup.of(sample.select(*keys).distinct())
+    sample = materialize(sample)
     candidates = union_labeled({name: trips.select(*keys) for name, trips in others.items()}, "holder")
     copies = (
-        wanted.attach(candidates, keys, "left_semi")
+        prefiltered(candidates, sample, keys)
+        .where(f"{METER_PICKUP} IS NOT NULL AND {finite_sql(*COORDINATES)}")
         .groupBy(*keys)
         .agg(*(F.expr(f"count_if(holder = {literal(name)}) AS {quoted(name)}") for name in others))
     )
-    return Lookup.of(copies).attach(sample, keys).select(TRIP_ID, *others)
+    return sample.join(copies, keys, "left").fillna(0, list(others))

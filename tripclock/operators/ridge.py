@@ -68,7 +68,7 @@ class DurationModel:
             return None
         residual = np.array([1, *(-self.weights[slot] for slot in slots)])
         bias = residual @ moments.mean - self.weights[INTERCEPT]
-        return float(bias**2 + max(residual @ moments.scatter @ residual, 0) / moments.n)
+        return float(bias**2 + np.sum((moments.root @ residual) ** 2) / moments.n)
 
     def to_document(self) -> dict[str, Any]:
         return asdict(self)
@@ -82,9 +82,9 @@ class DurationModel:
             *(document[name] for name in ("weights", "scales", "penalty", "training_trips")),
         )
 
-    def save(self, store: Store, name: str, label: str | None = None) -> None:
-        """Store the model as ``name``, replacing any earlier one."""
-        store.save_document(name, self.to_document(), label)
+    def save(self, store: Store, name: str, label: str | None = None, options: Mapping[str, Any] | None = None) -> None:
+        """Store the model as ``name``, replacing any earlier one, with the ``options`` that made it."""
+        store.save_document(name, {**self.to_document(), "options": dict(options or {})}, label)
 
     @classmethod
     def load(cls, store: Store, name: str) -> DurationModel:

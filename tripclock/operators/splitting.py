@@ -49,7 +49,8 @@ def split_by_position(rows: DataFrame, share: float = HOLDOUT_SHARE, seed: int =
     """Add ``side`` to keyless Parquet rows, drawing from each row's place in its file.
 
     The draw ignores the row's values and costs no pass over the data. ``rows`` may be filtered or
-    projected, but not joined or aggregated.
+    projected, but not joined or aggregated. A file is known by its name and size, so that files draw
+    independently; the same rows under another file name get another holdout.
     """
     place = "_metadata.file_name, _metadata.file_size, _metadata.row_index"
     draw = f"shiftrightunsigned(xxhash64({seed}, {place}), 11) / pow(2, 53)"

@@ -38,7 +38,8 @@ def fill_groups(figures: DataFrame, groups: DataFrame, counts: Sequence[str] = (
     ``figures`` is broadcast, so it must hold at most one row for each of the few ``groups``.
     """
     keys = [name for name in groups.columns if name in figures.columns]
-    return groups.join(F.broadcast(figures), keys, "left").fillna(0, list(counts))
+    filled = groups.join(F.broadcast(figures), keys, "left")
+    return filled.fillna(0, list(counts)) if counts else filled
 
 
 def union_labeled(tables: Mapping[str, DataFrame], label: str) -> DataFrame:

@@ -11,22 +11,25 @@ from tripclock.operators.lookups import Lookup
 from tripclock.operators.numbering import number_lines
 from tripclock.operators.tables import describe_schema
 from tripclock.sources import inputs, records
+from tripclock.sources.headers import OK, HeadedFiles
 from tripclock.sources.layouts import METER, METER_PICKUP, TRIP_ID
-from tripclock.sources.store import Store
+from tripclock.sources.store import Store, materialize
 
 QUARANTINE = "meter_quarantine"
 NUMBERED_RECORDS = "numbered_meter_records"
+JUDGED_LINES = "meter_file_lines"
+UNUSABLE_FILES = "unusable_meter_files"
 
 
 def read_meter_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the meter files into typed records, dropping headers and malformed lines."""
-    return records.parse_lines(inputs.meter_lines(spark, data_dir), METER)
+    return inputs.records(spark, data_dir, "meter_lines")
 
 
 def quarantine_meter_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every meter line that the reader drops, with the reason, as ``meter_quarantine``."""
     store = Store(spark, output_dir)
-    store.save_table(QUARANTINE, records.rejected_lines(inputs.meter_lines(spark, data_dir), METER))
+    store.save_table(QUARANTINE, records.rejected_lines(inputs.meter_lines(spark, data_dir, store), METER))
     return store.table(QUARANTINE)
 
 
@@ -70,16 +73,16 @@ def store_numbered_records(store: Store, lines: DataFrame) -> DataFrame:
 
     Records that are stored already keep their ids. Returns all stored records.
     """
-    new_lines = records.well_formed_lines(lines, METER)
-    last_id = 0
+    new_lines, last_id = lines, 0
     if store.has(NUMBERED_RECORDS):
         stored = store.table(NUMBERED_RECORDS)
         known = Lookup.of(stored.groupBy("file_name").agg(F.expr("max(new_trip_id) AS last_id")))
         last_id = known.table.selectExpr("coalesce(max(last_id), 0)").first()[0]
         new_lines = known.attach(new_lines, ["file_name"], "left_anti")
-    numbered = number_lines(new_lines, first_id=last_id + 1)
-    parsed = records.parse_lines(numbered, METER, keep=["file_name", "record_no", "new_trip_id"])
-    store.save_table(NUMBERED_RECORDS, parsed.withColumnRenamed(TRIP_ID, "line_id"), append=True)
+    # Numbering takes two passes, so the lines are parsed once before it.
+    parsed = materialize(records.parse_lines(new_lines, METER, keep=["file_name"]))
+    numbered = number_lines(parsed.withColumnRenamed(TRIP_ID, "line_id"), first_id=last_id + 1)
+    store.save_table(NUMBERED_RECORDS, numbered, append=True)
     return store.table(NUMBERED_RECORDS)
 
 
@@ -88,3 +91,18 @@ def assign_trip_ids(spark: SparkSession, data_dir: str, output_dir: str | None =
     store = Store(spark, output_dir)
     stored = store_numbered_records(store, inputs.meter_lines(spark, data_dir, landing=store))
     return stored.selectExpr("line_id", "file_name", "record_no", "new_trip_id")
+
+
+def load_headed_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the CSV files under ``meter_files/`` by their header names, and account for every line.
+
+    ``meter_file_lines`` is stored by ``status``, so that later jobs read its typed records, the view
+    ``meter_file_records``, alone. ``unusable_meter_files`` says which names each bad header lacks or repeats.
+    """
+    store = Store(spark, output_dir)
+    files = HeadedFiles.of(inputs.text_files(spark, data_dir, "meter_files", store), METER)
+    store.save_table(UNUSABLE_FILES, files.unusable())
+    store.save_table(JUDGED_LINES, files.judged_lines(), partition_by=["status"])
+    lines = store.table(JUDGED_LINES)
+    lines.where(f"status = '{OK}'").drop("status").createOrReplaceTempView("meter_file_records")
+    return lines

@@ -9,10 +9,10 @@ from tripclock.functions.weekdays import weekday_name_sql
 from tripclock.operators import cleaning, splitting
 from tripclock.operators.pairing import match_meter_records
 from tripclock.plans import prepared
+from tripclock.plans.options import StudyOptions
 from tripclock.sources import inputs
 from tripclock.sources.exports import read_export, write_export
-from tripclock.sources.layouts import CONTEST_TEST, CONTEST_TRAIN, DURATION, METER, METER_PICKUP, TRIP_ID
-from tripclock.sources.records import parse_lines
+from tripclock.sources.layouts import DURATION, METER_PICKUP, TRIP_ID
 from tripclock.sources.store import Store
 
 METER_SPLIT = "meter_split"
@@ -27,19 +27,20 @@ def export_analysis_sample(spark: SparkSession, data_dir: str, output_dir: str |
     The sample is small enough for a desktop tool and still holds the long trips. An existing
     export is never overwritten. Returns the sample as read back.
     """
-    lines = inputs.meter_lines(spark, data_dir)
-    # The side depends on the id alone, so only the sampled lines need to be parsed.
-    _, sampled = splitting.sides(splitting.split_by_key(lines, key="line_id"))
-    sample = cleaning.first_pass_trips(parse_lines(sampled, METER))
-    folder = Store(spark, output_dir).path("analysis_sample")
+    store = Store(spark, output_dir)
+    # The side depends on the id alone, so Spark parses only the sampled lines.
+    _, sampled = splitting.sides(splitting.split_by_key(inputs.records(spark, data_dir, "meter_lines", store)))
+    sample = cleaning.first_pass_trips(sampled)
+    folder = store.path("analysis_sample")
     write_export(sample, folder)
     return read_export(spark, folder, sample.schema)
 
 
-def save_meter_split(store: Store, lines: DataFrame, label: str | None = None) -> None:
-    """Clean and split meter lines in one pass, and store both sides as ``meter_split``."""
-    split = splitting.split_by_key(cleaning.clean_trips(parse_lines(lines, METER)))
-    store.save_table(METER_SPLIT, split, partition_by=["side"], label=label)
+def save_meter_split(
+    store: Store, meter: DataFrame, label: str | None = None, options: StudyOptions = StudyOptions()
+) -> None:
+    """Clean and split meter records in one pass, and store both sides as ``meter_split``."""
+    store.save_table(METER_SPLIT, options.split(meter), partition_by=["side"], label=label)
 
 
 def open_meter_split(store: Store) -> tuple[DataFrame, DataFrame]:
@@ -53,28 +54,23 @@ def open_meter_split(store: Store) -> tuple[DataFrame, DataFrame]:
 def prepare_meter_training(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn the meter files into clean trips, split 99.95% to 0.05% into training and holdout."""
     store = Store(spark, output_dir)
-    save_meter_split(store, inputs.meter_lines(spark, data_dir))
+    save_meter_split(store, inputs.records(spark, data_dir, "meter_lines", store))
     open_meter_split(store)
     return store.table(METER_SPLIT)
 
 
-def save_contest_training(store: Store, lines: DataFrame, label: str | None = None) -> None:
-    """Store the contest's labeled lines, with calendar features, as ``contest_training``."""
-    trips = cleaning.labeled_trips(parse_lines(lines, CONTEST_TRAIN))
-    store.save_table(CONTEST_TRAINING, trips, label=label)
-
-
 def prepare_contest_train(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn the contest's labeled files into a training table of the trips under an hour."""
     store = Store(spark, output_dir)
-    save_contest_training(store, inputs.contest_train_lines(spark, data_dir))
+    trips = cleaning.labeled_trips(inputs.records(spark, data_dir, "contest_train_lines", store))
+    store.save_table(CONTEST_TRAINING, trips)
     return store.table(CONTEST_TRAINING)
 
 
 def prepare_contest_test(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give the contest's unlabeled files the training table's features, as ``contest_unlabeled``."""
-    trips = cleaning.unlabeled_trips(parse_lines(inputs.contest_test_lines(spark, data_dir), CONTEST_TEST))
     store = Store(spark, output_dir)
+    trips = cleaning.unlabeled_trips(inputs.records(spark, data_dir, "contest_test_lines", store))
     store.save_table(CONTEST_UNLABELED, trips)
     return store.table(CONTEST_UNLABELED)
 

@@ -31,7 +31,12 @@ CELLS_PER_DEGREE = 100
 
 def _durations_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uncapped durations of the first-pass meter trips and of all contest trips."""
-    sources = {"meter": prepared.first_pass(spark, data_dir), "contest": inputs.contest_train(spark, data_dir)}
+    return source_durations(prepared.first_pass(spark, data_dir), inputs.contest_train(spark, data_dir))
+
+
+def source_durations(meter: DataFrame, contest: DataFrame) -> DataFrame:
+    """The known durations of both sources' trips, each with its ``source``."""
+    sources = {"meter": meter, "contest": contest}
     durations = {name: trips.selectExpr(f"bigint({DURATION}) AS {DURATION}") for name, trips in sources.items()}
     return union_labeled(durations, "source").where(f"{DURATION} IS NOT NULL")
 
@@ -45,19 +50,20 @@ def profile_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.summarize_tables(sources, "source", tally=True)
 
 
-def _top_calendar_levels(trips: DataFrame, pickup: str) -> DataFrame:
+def top_calendar_levels(trips: DataFrame, pickup: str) -> DataFrame:
+    """The most frequent levels of each calendar field of the time in column ``pickup``."""
     fields = {**cleaning.calendar_features(pickup), "pickup_dow": F.dayofweek(pickup)}
     return top_levels(trips.withColumns(fields), list(fields))
 
 
 def profile_calendar_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the first-pass meter trips for the most frequent levels of each calendar field."""
-    return _top_calendar_levels(prepared.first_pass(spark, data_dir), METER_PICKUP)
+    return top_calendar_levels(prepared.first_pass(spark, data_dir), METER_PICKUP)
 
 
 def profile_contest_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the contest's labeled trips for the most frequent levels of each calendar field."""
-    return _top_calendar_levels(inputs.contest_train(spark, data_dir), CONTEST_PICKUP)
+    return top_calendar_levels(inputs.contest_train(spark, data_dir), CONTEST_PICKUP)
 
 
 def trips_per_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,12 +108,13 @@ def duration_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def banded_duration_histograms(spark: SparkSession, data_dir: str, cut: int = cleaning.DURATION_CAP) -> DataFrame:
     """Count each source's trips under and over ``cut``, an hour by default, in separate histograms."""
-    banded = (
-        _durations_by_source(spark, data_dir)
-        .where(f"{DURATION} != {cut}")
-        .selectExpr("*", f"{cleaning.duration_band_sql(DURATION, cut)} AS band")
-    )
-    return histogram(banded, DURATION, ["source", "band"])
+    return banded_histograms(_durations_by_source(spark, data_dir), cut)
+
+
+def banded_histograms(durations: DataFrame, cut: int = cleaning.DURATION_CAP) -> DataFrame:
+    """A histogram of :func:`source_durations` for each source's trips under ``cut``, and one for those over it."""
+    band = F.expr(cleaning.duration_band_sql(DURATION, cut))
+    return histogram(durations.where(f"{DURATION} != {cut}").withColumn("band", band), DURATION, ["source", "band"])
 
 
 def duration_box_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,20 +13,21 @@ from pyspark.sql import functions as F
 
 from tripclock.functions.numbers import finite_sql
 from tripclock.operators import cleaning, factors
-from tripclock.operators.encoding import NUMBERS
+from tripclock.operators.encoding import NUMBERS, complete_trips
 from tripclock.operators.least_squares import (
     OlsFit,
     coefficient_table,
     eliminate_backward,
     fit_ols,
     fit_table,
+    with_influence,
 )
 from tripclock.operators.moments import Cells, Moments, cell_moments
 from tripclock.operators.summaries import summarize_tables
 from tripclock.operators.tables import local_table
 from tripclock.plans import prepared
 from tripclock.sources import inputs
-from tripclock.sources.layouts import COORDINATES, DURATION, METER_PICKUP
+from tripclock.sources.layouts import COORDINATES, DURATION, METER_PICKUP, TRIP_ID
 from tripclock.sources.store import Store
 
 WEEKDAY = "pickup_dow"
@@ -63,6 +64,11 @@ def _fit_feature_sets(cells: Cells) -> dict[str, OlsFit]:
     return {name: fit_ols(moments, DURATION, terms) for name, terms in FEATURE_SETS.items()}
 
 
+def fit_feature_sets(trips: DataFrame) -> dict[str, OlsFit]:
+    """Fit the duration of first-pass trips on each of the ``FEATURE_SETS``, in one pass."""
+    return _fit_feature_sets(_candidate_cells(trips))
+
+
 def term_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate the duration and the candidate terms with each other, to spot redundant ones."""
     moments = _with_weekday_code(_candidate_cells(prepared.first_pass(spark, data_dir))).select([DURATION, *CANDIDATES])
@@ -92,7 +98,7 @@ def select_features(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Each set's R squared, adjusted R squared and F test are stored as ``feature_set_fits``.
     """
-    fits = _fit_feature_sets(_candidate_cells(prepared.first_pass(spark, data_dir)))
+    fits = fit_feature_sets(prepared.first_pass(spark, data_dir))
     Store(spark, output_dir).save_table("feature_set_fits", fit_table(spark, fits).coalesce(1))
     return coefficient_table(spark, fits)
 
@@ -149,3 +155,15 @@ def monthly_ols_fits(spark: SparkSession, data_dir: str) -> DataFrame:
         rows += [(year, month, term, fit.n, fit.estimates.get(term), fit.std_errors.get(term)) for term in fit.terms]
     schema = "pickup_year int, pickup_month int, term string, n bigint, estimate double, std_error double"
     return local_table(spark, rows, schema)
+
+
+def influential_contest_trips(spark: SparkSession, data_dir: str, top: int = 100) -> DataFrame:
+    """List the contest training trips that pull hardest on a linear fit, such as those with far coordinates.
+
+    They are ranked by Cook's distance. Trips that alone fix their fitted value have none, and come first.
+    """
+    trips, terms = complete_trips(prepared.contest_training(spark, data_dir)), FEATURE_SETS["seven"]
+    moments = cell_moments(trips, [DURATION, *terms], {}).pool()
+    measured = with_influence(trips, moments, fit_ols(moments, DURATION, terms))
+    ranked = measured.orderBy(F.desc_nulls_first("cooks_distance"), TRIP_ID)
+    return ranked.limit(top).select(TRIP_ID, "leverage", "cooks_distance")

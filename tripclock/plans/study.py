@@ -1,71 +1,143 @@
-"""The whole study in one restartable job: from raw files to two models and their errors."""
+"""The whole study in one restartable job: from both sources to two models and their errors."""
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Mapping
+from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripclock.operators import cleaning, splitting
 from tripclock.operators.metrics import compare_models
-from tripclock.operators.ridge import DurationModel, model_name
+from tripclock.operators.ridge import PENALTY, DurationModel, model_name
+from tripclock.operators.tables import union_labeled
 from tripclock.plans import preparation
+from tripclock.plans.options import StudyOptions
 from tripclock.plans.steps import run_together
 from tripclock.plans.training import train_and_save
 from tripclock.sources import inputs
 from tripclock.sources.exports import predictions_name, write_predictions
+from tripclock.sources.files import listing_digest
 from tripclock.sources.store import Store
 
 HOLDOUT_ERRORS = "holdout_errors"
 
+# The standard run, one with a hundred times the holdout, and one that also changes seed, cap and penalty.
+COMPARED_RUNS = {
+    "standard": StudyOptions(),
+    "wide": StudyOptions(share=0.05),
+    "loose": StudyOptions(seed=7, share=0.05, cap=7200, penalty=30.0),
+}
+
+_RAW_INPUTS = {"meter": "meter_lines", "contest": "contest_train_lines"}
+_TYPED_INPUTS = {"meter": "meter_trips", "contest": "contest_train"}
+
 
 def run_duration_study(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run: str = "study"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run: str = "study",
+    seed: int = splitting.SEED,
+    share: float = splitting.HOLDOUT_SHARE,
+    cap: int = cleaning.DURATION_CAP,
+    penalty: float = PENALTY,
 ) -> DataFrame:
-    """Prepare both sources, train a model on each and compare them on the meter holdout.
+    """Prepare both sources' raw files, train a model on each and compare them on the meter holdout.
 
     The output folder gets:
 
     - ``meter_split`` and ``contest_training``, the prepared trips;
-    - ``meter_model`` and ``contest_model``;
+    - ``meter_model`` and ``contest_model``, each with the options that made it;
     - ``meter_predictions`` and ``contest_predictions``, one headed CSV file each;
     - ``holdout_errors``, with MSE, RMSE, R squared, MAE and explained variance per model.
 
-    Each is recorded under the name ``run``. Calling the job again with that name skips the finished
-    ones; a new name makes them all again and replaces the earlier results.
+    Each is recorded with a digest of its input files, the options and the name ``run``. Calling the
+    job again skips those whose digest is unchanged, and replaces the others.
     """
-    store = Store(spark, output_dir)
-    branches = {"meter": _meter_model, "contest": _contest_model}
-    models = run_together(spark, {source: partial(branch, store, data_dir, run) for source, branch in branches.items()})
-
+    store, options = Store(spark, output_dir), StudyOptions(seed, share, cap, penalty)
+
+    def branch(source: str) -> tuple[str, DurationModel]:
+        label = _label(spark, data_dir, _RAW_INPUTS[source], run, options)
+        read = partial(inputs.records, spark, data_dir, _RAW_INPUTS[source], store)
+        if source == "meter":
+            if not store.has(preparation.METER_SPLIT, label):
+                preparation.save_meter_split(store, read(), label, options)
+            return label, _model(store, source, preparation.open_meter_split(store)[0], label, options)
+        if not store.has(preparation.CONTEST_TRAINING, label):
+            store.save_table(preparation.CONTEST_TRAINING, cleaning.labeled_trips(read(), cap), label=label)
+        return label, _model(store, source, store.table(preparation.CONTEST_TRAINING), label, options)
+
+    branches = run_together(spark, {source: partial(branch, source) for source in inputs.SOURCES})
+    label, models = "-".join(label for label, _ in branches.values()), _models(branches)
     _, holdout = preparation.open_meter_split(store)
     reports = {
-        predictions_name(source): partial(_export, store, predictions_name(source), model.score(holdout), run)
+        predictions_name(source): partial(_export, store, predictions_name(source), model.score(holdout), label)
         for source, model in models.items()
     }
-    reports[HOLDOUT_ERRORS] = partial(store.save_table, HOLDOUT_ERRORS, compare_models(holdout, models), label=run)
-    run_together(spark, {name: report for name, report in reports.items() if not store.has(name, run)})
+    reports[HOLDOUT_ERRORS] = partial(store.save_table, HOLDOUT_ERRORS, compare_models(holdout, models), label=label)
+    run_together(spark, {name: report for name, report in reports.items() if not store.has(name, label)})
     return store.table(HOLDOUT_ERRORS).selectExpr("model", "training_trips", "n", "rmse", "mae")
 
 
-def _meter_model(store: Store, data_dir: str, run: str) -> DurationModel:
-    if not store.has(preparation.METER_SPLIT, run):
-        preparation.save_meter_split(store, inputs.meter_lines(store.spark, data_dir), run)
-    training, _ = preparation.open_meter_split(store)
-    return _model(store, "meter", training, run)
+def run_study(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = splitting.SEED,
+    share: float = splitting.HOLDOUT_SHARE,
+    cap: int = cleaning.DURATION_CAP,
+    penalty: float = PENALTY,
+) -> DataFrame:
+    """Train and compare both models on the typed tables, with a chosen seed, holdout share, cap and penalty.
+
+    The models are saved with those options, beside ``holdout_errors``. They are reused only as long
+    as the options and the input files stay the same.
+    """
+    store, options = Store(spark, output_dir), StudyOptions(seed, share, cap, penalty)
+    meter, holdout = splitting.sides(options.split(inputs.meter_trips(spark, data_dir)))
+    training = {"meter": meter, "contest": cleaning.labeled_trips(inputs.contest_train(spark, data_dir), cap)}
 
+    def branch(source: str) -> tuple[str, DurationModel]:
+        label = _label(spark, data_dir, _TYPED_INPUTS[source], "typed", options)
+        return label, _model(store, source, training[source], label, options)
 
-def _contest_model(store: Store, data_dir: str, run: str) -> DurationModel:
-    if not store.has(preparation.CONTEST_TRAINING, run):
-        preparation.save_contest_training(store, inputs.contest_train_lines(store.spark, data_dir), run)
-    return _model(store, "contest", store.table(preparation.CONTEST_TRAINING), run)
+    branches = run_together(spark, {source: partial(branch, source) for source in inputs.SOURCES})
+    label = "-".join(label for label, _ in branches.values())
+    if not store.has(HOLDOUT_ERRORS, label):
+        store.save_table(HOLDOUT_ERRORS, compare_models(holdout, _models(branches)), label=label)
+    return store.table(HOLDOUT_ERRORS)
 
 
-def _model(store: Store, source: str, trips: DataFrame, run: str) -> DurationModel:
-    if store.has(model_name(source), run):
+def run_study_with_options(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run the study with three sets of options, each in a subfolder of its name, and compare their errors."""
+    store = Store(spark, output_dir)
+    runs = {
+        name: partial(run_study, spark, data_dir, store.path(name), **asdict(options))
+        for name, options in COMPARED_RUNS.items()
+    }
+    return union_labeled(run_together(spark, runs), "run").select("run", "model", "training_trips", "n", "rmse")
+
+
+def _label(spark: SparkSession, data_dir: str, name: str, run: str, options: StudyOptions) -> str:
+    """A digest of everything that a result made from the input ``name`` depends on."""
+    files = listing_digest(spark, inputs.source_path(spark, data_dir, name))
+    quoting = spark.conf.get(inputs.QUOTING_SETTING, "false")
+    return hashlib.sha256(repr((files, quoting, run, options)).encode()).hexdigest()[:16]
+
+
+def _model(store: Store, source: str, trips: DataFrame, label: str, options: StudyOptions) -> DurationModel:
+    if store.has(model_name(source), label):
         return DurationModel.load(store, model_name(source))
-    return train_and_save(store, source, trips, run)
+    return train_and_save(store, source, trips, label, options)
+
+
+def _models(branches: Mapping[str, tuple[str, DurationModel]]) -> dict[str, DurationModel]:
+    return {source: model for source, (_, model) in branches.items()}
 
 
-def _export(store: Store, name: str, scored: DataFrame, run: str) -> None:
-    with store.new_version(name, run) as folder:
+def _export(store: Store, name: str, scored: DataFrame, label: str) -> None:
+    with store.new_version(name, label) as folder:
         write_predictions(scored, folder)

@@ -5,30 +5,46 @@ Both models score the same meter holdout, so the contest model is tested across
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripclock.operators import cleaning, mllib, splitting
 from tripclock.operators.encoding import Encoding, complete_trips
 from tripclock.operators.metrics import compare_models
 from tripclock.operators.pairing import count_copies
 from tripclock.operators.ridge import DurationModel, fit_duration_model, model_name, weights_table
-from tripclock.operators.tables import local_table, union_labeled
+from tripclock.operators.tables import fill_groups, local_table, union_labeled
 from tripclock.plans import prepared
+from tripclock.plans.options import StudyOptions
 from tripclock.plans.steps import run_together
 from tripclock.sources import exports, inputs
 from tripclock.sources.layouts import CONTEST_PICKUP, METER_PICKUP, PREDICTION, TRIP_ID
 from tripclock.sources.store import Store, materialize
 
+_HAS_LEAKED = "(meter_copies + contest_copies > 0)"
 
-def train_and_save(store: Store, source: str, trips: DataFrame, label: str | None = None) -> DurationModel:
+
+def train_and_save(
+    store: Store, source: str, trips: DataFrame, label: str | None = None, options: StudyOptions = StudyOptions()
+) -> DurationModel:
     """Fit a model on prepared trips, replace the source's saved model and return it as reloaded."""
-    fit_duration_model(trips).save(store, model_name(source), label)
+    fit_duration_model(trips, options.penalty).save(store, model_name(source), label, asdict(options))
     return DurationModel.load(store, model_name(source))
 
 
+def load_saved_model(store: Store, source: str) -> DurationModel:
+    """The source's model as any training job saved it: in the library's own form, or else as an MLlib pipeline."""
+    if store.has(model_name(source)):
+        return DurationModel.load(store, model_name(source))
+    if store.has(f"{source}_pipeline"):
+        return mllib.as_duration_model(mllib.load_pipeline(store, f"{source}_pipeline"))
+    raise FileNotFoundError(f"{store.root} holds no saved {source} model; run a training job with that output first")
+
+
 def fit_each(spark: SparkSession, training: Mapping[str, DataFrame]) -> dict[str, DurationModel]:
     """Fit a model on each source's prepared trips."""
     return run_together(spark, {source: partial(fit_duration_model, trips) for source, trips in training.items()})
@@ -116,12 +132,55 @@ def unscorable_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def score_new_files(
+    spark: SparkSession,
+    data_dir: str,
+    models_dir: str,
+    output_dir: str | None = None,
+    sources: Sequence[str] = inputs.SOURCES,
+) -> DataFrame:
+    """Score the contest's unlabeled files with the models that an earlier job saved in ``models_dir``.
+
+    Nothing is trained and no training data is read. Each model's predictions are exported as headed
+    CSV, ``<source>_new_predictions``, with a null for a trip that it can't encode.
+    """
+    models = {source: load_saved_model(Store(spark, models_dir), source) for source in sources}
+    store = Store(spark, output_dir)
+    trips = cleaning.unlabeled_trips(inputs.records(spark, data_dir, "contest_test_lines", store))
+    # One pass parses the lines for all the models.
+    scored = materialize(trips.select(TRIP_ID, *(model.prediction().alias(name) for name, model in models.items())))
+
+    def export(source: str) -> DataFrame:
+        name, own = f"{source}_new_predictions", scored.select(TRIP_ID, F.col(source).alias(PREDICTION))
+        with store.new_version(name) as folder:
+            exports.write_export(own, folder, single_file=False)
+        return exports.read_export(spark, store.current_folder(name), own.schema)
+
+    return union_labeled(run_together(spark, {source: partial(export, source) for source in models}), "model")
+
+
+def _holdout_with_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The holdout trips, each with its number of copies among the trips that each model is really fitted on."""
+    training, holdout = _training_and_holdout(spark, data_dir)
+    contest = cleaning.labeled_trips(inputs.contest_train(spark, data_dir), keep=[CONTEST_PICKUP])
+    sources = {"meter": training["meter"], "contest": contest.withColumnRenamed(CONTEST_PICKUP, METER_PICKUP)}
+    return count_copies(holdout, {f"{source}_copies": complete_trips(trips) for source, trips in sources.items()})
+
+
 def leaked_holdout_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the holdout trips that a model was trained on after all, under another id.
 
     Records that a meter sent twice can land on both sides of the split, and the contest holds some
     of the meters' trips. Either makes the holdout errors look better than they are.
     """
-    training, holdout = _training_and_holdout(spark, data_dir)
-    contest = cleaning.under_cap(inputs.contest_train(spark, data_dir)).withColumnRenamed(CONTEST_PICKUP, METER_PICKUP)
-    return count_copies(holdout, {"meter_copies": training["meter"], "contest_copies": contest})
+    return _holdout_with_copies(spark, data_dir).where(_HAS_LEAKED).select(TRIP_ID, "meter_copies", "contest_copies")
+
+
+def holdout_errors_without_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure both models' holdout errors without the trips that either was trained on under another id."""
+    models = fit_each(spark, _training_and_holdout(spark, data_dir)[0])
+    holdout = materialize(_holdout_with_copies(spark, data_dir))
+    scored = union_labeled({source: model.score(holdout) for source, model in models.items()}, "model")
+    leaked = scored.where(_HAS_LEAKED).groupBy("model").agg(F.count(PREDICTION).alias("leaked"))
+    errors = compare_models(holdout.where(f"NOT {_HAS_LEAKED}"), models, ["n", "rmse", "mae"])
+    return fill_groups(leaked, errors, ["leaked"]).select("model", "leaked", "n", "rmse", "mae")

@@ -15,8 +15,10 @@ WITH split AS (
     SELECT *, tpep_pickup_datetime AS pickup_datetime, {sql.BUCKET} < 5 AS is_held_out
     FROM {sql.CLEAN_TRIPS} WHERE {sql.FINITE_COORDINATES}),
 training AS (
-    SELECT 'meter' AS source, pickup_datetime, {sql.COORDINATES} FROM split WHERE NOT is_held_out
-    UNION ALL SELECT 'contest', pickup_datetime, {sql.COORDINATES} FROM contest_train WHERE trip_duration < 3600)
+    SELECT 'meter' AS source, pickup_datetime, {sql.COORDINATES} FROM split
+    WHERE NOT is_held_out AND passenger_count IS NOT NULL
+    UNION ALL SELECT 'contest', pickup_datetime, {sql.COORDINATES} FROM contest_train
+    WHERE trip_duration < 3600 AND passenger_count IS NOT NULL)
 SELECT trip_id, count(*) FILTER (source = 'meter') AS meter_copies,
        count(*) FILTER (source = 'contest') AS contest_copies
 FROM split JOIN training USING (pickup_datetime, {sql.COORDINATES}) WHERE is_held_out GROUP BY trip_id"""

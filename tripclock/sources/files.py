@@ -8,7 +8,7 @@ from contextlib import closing
 from functools import cache, partial
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -55,6 +55,12 @@ class FileSystem:
         names = (path.rpartition("/")[2] for path in listing.splitlines())
         return sorted(name for name in names if not name.startswith("."))
 
+    def move(self, source: str, target: str) -> None:
+        """Give a file or folder a new path, which must be free."""
+        self._hadoop.mkdirs(self._path(target).getParent())
+        if self.exists(target) or not self._hadoop.rename(self._path(source), self._path(target)):
+            raise OSError(f"could not move {source} to {target}")
+
     def read_text(self, path: str) -> str:
         with closing(self._hadoop.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
@@ -70,3 +76,15 @@ class FileSystem:
     def uri(self, path: str) -> str:
         """``path`` with its scheme and authority, so that it means the same on every machine."""
         return self._hadoop.makeQualified(self._path(path)).toString()
+
+
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``path``, ``size`` and ``modified`` time of each file that Spark would read under ``path``, unread."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return listing.selectExpr("_metadata.file_path AS path", "length AS size", "modificationTime AS modified")
+
+
+def listing_digest(spark: SparkSession, path: str) -> str:
+    """A text that changes if a file under ``path`` is added, removed or written again."""
+    digest = "concat(count(*), '-', hex(nvl(bit_xor(xxhash64(path, size, modified)), 0)))"
+    return list_files(spark, path).selectExpr(digest).first()[0]

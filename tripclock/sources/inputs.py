@@ -1,17 +1,22 @@
 """The tables of an input folder.
 
 Typed tables are Parquet, at ``<folder>/<name>.parquet``. Raw files may lie there already landed,
-as a Parquet table of numbered lines, or as they came, as CSV files in ``<folder>/<name>/``.
+as a Parquet table of numbered lines, or as they came, as CSV files in ``<folder>/<name>/``. Where a
+typed table is absent, its raw files are read instead.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripclock.sources import layouts
 from tripclock.sources.files import FileSystem
+from tripclock.sources.headers import HeadedFiles
+from tripclock.sources.records import parse_lines
 from tripclock.sources.store import Store
-from tripclock.sources.text import land_new_files, read_text_lines
+from tripclock.sources.text import TextFiles, land_new_files, read_text_files
 
 # The two sources of trips. A model goes by the name of the source that it was trained on.
 SOURCES = ("meter", "contest")
@@ -27,6 +32,17 @@ SCHEMAS = {
     "contest_model_scores": layouts.SCORES_SCHEMA,
 }
 
+# The layout of each kind of raw file, and the raw files that stand in for each typed table.
+LAYOUTS = {
+    "meter_lines": layouts.METER,
+    "contest_train_lines": layouts.CONTEST_TRAIN,
+    "contest_test_lines": layouts.CONTEST_TEST,
+}
+_RAW_FILES = dict(zip(("meter_trips", "contest_train", "contest_test"), LAYOUTS))
+
+# Whether the CSV files of an input folder may quote their fields. Landed lines never do.
+QUOTING_SETTING = "spark.tripclock.csv.quoting"
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -36,44 +52,63 @@ def _read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def _read_lines(spark: SparkSession, data_dir: str, name: str, landing: Store | None = None) -> DataFrame:
-    if FileSystem(spark, str(data_dir)).exists(table_path(data_dir, name)):
-        return _read_table(spark, data_dir, name)
+def _has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return FileSystem(spark, str(data_dir)).exists(table_path(data_dir, name))
+
+
+def source_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The table or folder that the input ``name`` is read from."""
+    if _has_table(spark, data_dir, name):
+        return table_path(data_dir, name)
+    return source_path(spark, data_dir, _RAW_FILES[name]) if name in _RAW_FILES else f"{data_dir}/{name}"
+
+
+def text_files(spark: SparkSession, data_dir: str, name: str, landing: Store | None = None) -> TextFiles:
+    """The files of the folder ``name``. With a ``landing`` store, each is copied once and its lines keep their ids."""
     folder = f"{data_dir}/{name}"
-    return land_new_files(landing, f"landed_{name}", folder) if landing else read_text_lines(spark, folder)
+    if landing is None:
+        return read_text_files(spark, folder)
+    origin = hashlib.sha256(FileSystem(spark, folder).uri(folder).encode()).hexdigest()[:12]
+    return land_new_files(landing, f"landed_{name}_{origin}", folder)
+
+
+def records(spark: SparkSession, data_dir: str, name: str, landing: Store | None = None) -> DataFrame:
+    """The well-formed records of the raw files ``name``, each with its line's id as ``trip_id``.
+
+    The columns of CSV files are bound by their header names, and a file that lacks one is an error.
+    """
+    if _has_table(spark, data_dir, name):
+        return parse_lines(_read_table(spark, data_dir, name), LAYOUTS[name])
+    quoting = spark.conf.get(QUOTING_SETTING, "false").lower() == "true"
+    return HeadedFiles.of(text_files(spark, data_dir, name, landing), LAYOUTS[name], quoting).records()
+
+
+def _read_trips(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    if _has_table(spark, data_dir, name):
+        return _read_table(spark, data_dir, name)
+    return records(spark, data_dir, _RAW_FILES[name])
 
 
 def meter_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The meters' own records: both times, and no stored duration."""
-    return _read_table(spark, data_dir, "meter_trips")
+    return _read_trips(spark, data_dir, "meter_trips")
 
 
 def contest_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prediction contest's labeled trips: a pickup time and a stored duration."""
-    return _read_table(spark, data_dir, "contest_train")
+    return _read_trips(spark, data_dir, "contest_train")
 
 
 def contest_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prediction contest's unlabeled trips."""
-    return _read_table(spark, data_dir, "contest_test")
+    return _read_trips(spark, data_dir, "contest_test")
 
 
 def meter_lines(spark: SparkSession, data_dir: str, landing: Store | None = None) -> DataFrame:
-    """The lines of the meters' CSV files.
-
-    A job that runs again as files are added passes a ``landing`` store, where lines keep their ids.
-    """
-    return _read_lines(spark, data_dir, "meter_lines", landing)
-
-
-def contest_train_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines of the contest's labeled CSV files."""
-    return _read_lines(spark, data_dir, "contest_train_lines")
-
-
-def contest_test_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines of the contest's unlabeled CSV files."""
-    return _read_lines(spark, data_dir, "contest_test_lines")
+    """The lines of the meters' CSV files, for the jobs that account for lines in the declared column order."""
+    if _has_table(spark, data_dir, "meter_lines"):
+        return _read_table(spark, data_dir, "meter_lines")
+    return text_files(spark, data_dir, "meter_lines", landing).lines()
 
 
 def model_scores(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from tripclock.functions.sqltext import quoted
 
@@ -15,16 +15,29 @@ METER_DROPOFF = "tpep_dropoff_datetime"
 CONTEST_PICKUP = "pickup_datetime"
 COORDINATES = ("pickup_longitude", "pickup_latitude", "dropoff_longitude", "dropoff_latitude")
 
+# Midtown Manhattan. Sums are first taken around this point; data from elsewhere costs a second pass.
+TYPICAL_VALUES = dict(zip(COORDINATES, (-73.98, 40.75, -73.98, 40.75)))
+
 LINES_SCHEMA = "line_id bigint, file_name string, line string"
 SCORES_SCHEMA = "trip_id bigint, trip_duration bigint, prediction double"
 
 
 @dataclass(frozen=True)
 class Layout:
-    """The fields of one kind of CSV file, in order, and the text that its header starts with."""
+    """The fields of one kind of CSV file, in order, and the text that its header starts with.
+
+    A file that is read by its header may lack the ``optional`` fields. ``spellings`` gives the
+    header's name for a field where that isn't the field's own.
+    """
 
     fields: Mapping[str, str]
     header_start: str
+    optional: tuple[str, ...] = ()
+    spellings: Mapping[str, str] = field(default_factory=dict)
+
+    @property
+    def header_names(self) -> list[str]:
+        return [self.spellings.get(name, name) for name in self.fields]
 
     @property
     def schema(self) -> str:
@@ -51,6 +64,8 @@ METER = Layout(
         "total_amount": "double",
     },
     header_start="VendorID,tpep_pickup_datetime,",
+    optional=("vendor_id", "trip_distance", "store_and_fwd_flag", "total_amount"),
+    spellings={"vendor_id": "VendorID"},
 )
 
 CONTEST_TEST = Layout(

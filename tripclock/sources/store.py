@@ -1,14 +1,17 @@
 """Named tables and models under one output folder.
 
 Spark's overwrite mode deletes the old data before the new exists, so a job that loses its
-executors halfway leaves nothing. A store deletes nothing. Each write goes to a new folder and
-counts only once an empty marker file records it::
+executors halfway leaves nothing. A store deletes nothing. Each write goes to a hidden folder and
+counts only once a small marker records it. It is then moved into view, and what it replaces is
+moved out of view::
 
-    <root>/<name>/version=00000002-9f3c01ab/...             plain Parquet, CSV or JSON
-    <root>/<name>/_commits/00000002-9f3c01ab.replace.label
+    <root>/<name>/version=00000002/...     the current content: plain Parquet, CSV or JSON
+    <root>/<name>/_commits/00000002        how that write combines with earlier ones, and its label
+    <root>/<name>/_staged/                 writes under way, and those of stopped jobs
+    <root>/<name>/_superseded/             replaced content, which may be cleared away at any time
 
-Readers therefore see the old content or the new, never a mixture, and a restarted job can tell
-from the labels which of its steps are done. Each name takes one writer at a time.
+Any reader of ``<root>/<name>`` thus sees one copy, and a restarted job can tell from the labels
+which of its steps are done. Each name takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any, NamedTuple
 
@@ -30,16 +33,19 @@ from tripclock.sources.files import FileSystem, work_folder
 
 _SCHEMA_FILE = "_schema.json"
 _DOCUMENT_FILE = "document.json"
-_REPLACE, _APPEND = "replace", "append"
 _NO_LABEL = "unlabeled"
 
+# A write replaces everything, adds to it, or replaces only the partition folders that it has.
+REPLACE, APPEND, PATCH = "replace", "append", "patch"
+
 
 class Version(NamedTuple):
-    """One committed write. It either replaces all earlier ones or appends to them."""
+    """One committed write, and the hidden folder that it was written to."""
 
-    folder: str
-    replaces: bool
+    number: int
+    mode: str
     label: str
+    staged: str
 
 
 class Store:
@@ -49,48 +55,81 @@ class Store:
         self.spark = spark
         self.root = str(root).rstrip("/") if root else work_folder(spark)
         self.files = FileSystem(spark, self.root)
+        self._last_seen: dict[str, int] = {}
 
     def path(self, *parts: str) -> str:
         return "/".join((self.root, *parts))
 
+    def _marker(self, name: str, number: int) -> str:
+        return self.path(name, "_commits", f"{number:08d}")
+
+    def _version(self, name: str, number: int) -> Version:
+        return Version(number, *self.files.read_text(self._marker(name, number)).split())
+
+    def last_version(self, name: str) -> Version | None:
+        """The last committed write. It is found by a few lookups, however many there were before."""
+        number, step = self._last_seen.get(name, 0), 1
+        while step:
+            if self.files.exists(self._marker(name, number + step)):
+                number, step = number + step, 2 * step
+            else:
+                step //= 2
+        self._last_seen[name] = number
+        return self._version(name, number) if number else None
+
     def versions(self, name: str) -> list[Version]:
         """All committed writes of ``name``, oldest first."""
-        markers = (marker.split(".") for marker in self.files.names(self.path(name, "_commits")))
-        return [
-            Version(self.path(name, f"version={version}"), mode == _REPLACE, label)
-            for version, mode, label in markers
-        ]
+        last = self.last_version(name)
+        return [self._version(name, number + 1) for number in range(last.number if last else 0)]
 
     def has(self, name: str, label: str | None = None) -> bool:
         """Whether ``name`` was written at all, or was last written under ``label``."""
-        versions = self.versions(name)
-        return bool(versions) and label in (None, versions[-1].label)
-
-    def current_folders(self, name: str) -> list[str]:
-        """The folders that make up ``name`` now. All its other folders can be cleared away."""
-        folders: list[str] = []
-        for version in self.versions(name):
-            folders = [version.folder] if version.replaces else [*folders, version.folder]
-        if not folders:
-            raise FileNotFoundError(f"nothing is stored as {name!r} in {self.root}")
-        return folders
+        last = self._settled(name)
+        return last is not None and label in (None, last.label)
+
+    def _visible(self, name: str) -> list[str]:
+        return [self.path(name, entry) for entry in self.files.names(self.path(name)) if entry.startswith("version=")]
+
+    def _settled(self, name: str) -> Version | None:
+        """The last version, moved into view if a stopped job left that undone. Every step can be repeated."""
+        last = self.last_version(name)
+        if last is None or not self.files.exists(staged := self.path(name, "_staged", last.staged)):
+            return last
+        superseded = self.path(name, "_superseded", last.staged)
+        if last.mode == PATCH:
+            current = self._visible(name)[-1]
+            for part in (entry for entry in self.files.names(staged) if "=" in entry):
+                if self.files.exists(f"{current}/{part}"):
+                    self.files.move(f"{current}/{part}", f"{superseded}/{part}")
+                self.files.move(f"{staged}/{part}", f"{current}/{part}")
+            self.files.move(staged, f"{superseded}/_markers")
+            return last
+        for folder in self._visible(name) if last.mode == REPLACE else ():
+            self.files.move(folder, f"{superseded}/{folder.rpartition('/')[2]}")
+        self.files.move(staged, self.path(name, f"version={last.number:08d}"))
+        return last
 
     def current_folder(self, name: str) -> str:
-        """The folder of the last write of ``name``."""
-        return self.current_folders(name)[-1]
+        """The folder that holds the last write of ``name``."""
+        last = self._settled(name)
+        if last is None:
+            raise FileNotFoundError(f"nothing is stored as {name!r} in {self.root}")
+        return self._visible(name)[-1] if last.mode == PATCH else self.path(name, f"version={last.number:08d}")
 
     @contextmanager
-    def new_version(self, name: str, label: str | None = None, append: bool = False) -> Iterator[str]:
+    def new_version(self, name: str, label: str | None = None, mode: str = REPLACE) -> Iterator[str]:
         """Yield an unused folder to write to, and commit it if the block ends without an error."""
         label = label or _NO_LABEL
         if not re.fullmatch(r"[\w-]+", label):
             raise ValueError(f"a label consists of letters, digits, '_' and '-', got {label!r}")
-        markers = self.files.names(self.path(name, "_commits"))
-        number = int(markers[-1].split("-")[0]) + 1 if markers else 1
-        version = f"{number:08d}-{uuid.uuid4().hex[:8]}"
-        yield self.path(name, f"version={version}")
-        marker = f"{version}.{_APPEND if append else _REPLACE}.{label}"
-        self.files.write_text(self.path(name, "_commits", marker), "")
+        last = self._settled(name)
+        number = last.number + 1 if last else 1
+        staged = f"{number:08d}-{uuid.uuid4().hex[:8]}"
+        yield self.path(name, "_staged", staged)
+        draft = self.path(name, "_staged", f"{staged}.marker")
+        self.files.write_text(draft, f"{mode} {label} {staged}")
+        self.files.move(draft, self._marker(name, number))
+        self._settled(name)
 
     def create_table(self, name: str, schema: StructType) -> None:
         """Store an empty table as ``name``, unless there is a table of that name already."""
@@ -108,16 +147,31 @@ class Store:
         label: str | None = None,
     ) -> None:
         """Replace the table ``name`` by ``rows``, or append them to it."""
-        with self.new_version(name, label, append) as folder:
+        with self.new_version(name, label, APPEND if append else REPLACE) as folder:
             rows.write.parquet(folder, partitionBy=list(partition_by))
             self.files.write_text(f"{folder}/{_SCHEMA_FILE}", rows.schema.json())
 
+    def replace_parts(self, name: str, rows: DataFrame, by: str, label: str | None = None) -> None:
+        """In a table from :meth:`create_table`, replace only the rows whose ``by`` has a value that ``rows`` have."""
+        with self.new_version(name, label, PATCH) as folder:
+            rows.write.parquet(folder, partitionBy=by)
+
+    def _schema(self, folder: str) -> StructType:
+        return StructType.fromJson(json.loads(self.files.read_text(f"{folder}/{_SCHEMA_FILE}")))
+
+    def parts(self, name: str, by: str, values: Iterable[int]) -> DataFrame:
+        """The rows that :meth:`replace_parts` stored under some ``values``. No other folder is listed."""
+        folder = self.current_folder(name)
+        present = [path for value in values if self.files.exists(path := f"{folder}/{by}={value}")]
+        return self.spark.read.schema(self._schema(folder)).parquet(*present)
+
     def table(self, name: str) -> DataFrame:
-        """The stored table ``name``, which this also makes available to SQL under that name."""
-        folders = self.current_folders(name)
-        schema = StructType.fromJson(json.loads(self.files.read_text(f"{folders[-1]}/{_SCHEMA_FILE}")))
-        stored = self.spark.read.schema(schema).option("basePath", self.path(name)).parquet(*folders)
-        table = stored.selectExpr(*map(quoted, schema.names))
+        """The stored table ``name``, which this also makes available to SQL under that name.
+
+        As after any overwrite in Spark, the result can't be read once the table has been replaced.
+        """
+        schema = self._schema(self.current_folder(name))
+        table = self.spark.read.schema(schema).parquet(self.path(name)).selectExpr(*map(quoted, schema.names))
         table.createOrReplaceTempView(name)
         return table
 

@@ -1,70 +1,138 @@
-"""Landing raw text files as numbered lines: ``line_id``, ``file_name`` and ``line``."""
+"""Landing raw text files as numbered lines: ``line_id``, ``file_name`` and ``line``.
+
+A file's name is its path below the folder that is read, so equal names in subfolders don't clash.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tripclock.functions.sqltext import literal
 from tripclock.operators.lookups import Lookup
-from tripclock.sources.layouts import LINES_SCHEMA, Layout
+from tripclock.sources.files import FileSystem, list_files
+from tripclock.sources.layouts import Layout
 from tripclock.sources.records import infer_layout, parse_lines
 from tripclock.sources.store import Store, materialize
 
+# A file that was written again, with another size or time, is another file.
+_FILE = ["file_name", "size", "modified"]
+_SPLIT = ["delivery", "path", "split"]
+
+
+@dataclass(frozen=True)
+class TextFiles:
+    """Stored ``text`` whose lines have arrival numbers, and a row for each of the input ``splits`` it came in.
+
+    The numbers of a line depend on the files alone, not on how Spark split them, so holdouts that
+    are keyed by them repeat. The text is not shuffled: each split only learns how many lines precede it.
+    """
+
+    text: DataFrame
+    splits: DataFrame
+
+    def lines(self, *split_columns: str) -> DataFrame:
+        """Each line's ``line_id``, ``file_name`` and ``line``, and further columns of its split."""
+        splits = Lookup.of(self.splits.select(*_SPLIT, "file_name", "id_shift", *split_columns))
+        numbered = splits.attach(self.text, _SPLIT)
+        return numbered.selectExpr("arrival + id_shift AS line_id", "file_name", "line", *split_columns)
+
+    def first_lines(self) -> DataFrame:
+        """Each file's ``file_name`` and first ``line``."""
+        firsts = self.splits.where("first_id = first_id_in_file").selectExpr(*_SPLIT, "file_name", "first_arrival")
+        attached = Lookup.of(firsts).attach(self.text, _SPLIT)
+        return attached.where("arrival = first_arrival").select("file_name", "line")
+
 
 def with_origin(text: DataFrame) -> DataFrame:
     """The lines of Spark's text reader, batch or streaming, each with its file and input split."""
     return text.selectExpr(
         "_metadata.file_path AS path",
-        "_metadata.file_name AS file_name",
+        "_metadata.file_size AS size",
+        "_metadata.file_modification_time AS modified",
         "_metadata.file_block_start AS split",
         "value AS line",
     )
 
 
-def number_text(text: DataFrame, first_id: int = 1) -> DataFrame:
-    """Number the unshuffled lines of :func:`with_origin`, taking the files in order of their paths.
+def _read_text(spark: SparkSession, folder: str) -> DataFrame:
+    return with_origin(spark.read.option("recursiveFileLookup", True).text(folder))
 
-    The ids depend on the files alone, not on how Spark split them, so holdouts that are keyed by
-    them repeat. The text is not shuffled: each split only learns how many lines precede it.
-    """
-    # The arrival numbers hold for one reading only, so that reading is kept.
-    text = materialize(text.selectExpr("*", "monotonically_increasing_id() AS arrival"))
+
+def _with_file_name(rows: DataFrame, folder: str) -> DataFrame:
+    """Add what follows ``folder`` in the URI ``path``, or else the URI's last part."""
+    scheme_and_host = "'^[^/]*:(//[^/]*)?'"
+    uri = FileSystem(rows.sparkSession, folder).uri(folder)
+    root = f"regexp_replace({literal(uri + '/')}, {scheme_and_host}, '')"
+    plain = f"url_decode(replace(regexp_replace(path, {scheme_and_host}, ''), '+', '%2B'))"
+    name = f"if(startswith({plain}, {root}), substr({plain}, length({root}) + 1), substring_index({plain}, '/', -1))"
+    return rows.withColumn("file_name", F.expr(name))
+
+
+def _arriving(text: DataFrame, delivery: int) -> DataFrame:
+    """The lines with arrival numbers. Those hold for one reading only, so that reading must be stored."""
+    return text.selectExpr("*", f"{delivery}L AS delivery", "monotonically_increasing_id() AS arrival")
+
+
+def _splits(stored: DataFrame, folder: str, first_id: int) -> DataFrame:
+    """The ids of each split's lines, taking the files in order of their paths."""
+    sizes = (F.expr("count(*) AS lines"), F.expr("min(arrival) AS first_arrival"))
     # One row per split: as many as Spark itself lists in order to plan the read.
-    splits = text.groupBy("path", "split").agg(F.expr("count(*) AS lines"), F.expr("min(arrival) AS first_arrival"))
-    preceding = "sum(lines) OVER (ORDER BY path, split) - lines"
-    shifts = Lookup.of(splits.selectExpr("path", "split", f"{preceding} - first_arrival AS shift"))
-    numbered = shifts.attach(text, ["path", "split"])
-    return numbered.selectExpr(f"arrival + shift + {first_id} AS line_id", "file_name", "line")
+    return (
+        _with_file_name(stored.groupBy(*_SPLIT, "size", "modified").agg(*sizes), folder)
+        .withColumn("first_id", F.expr(f"sum(lines) OVER (ORDER BY path, split) - lines + {first_id}"))
+        .withColumn("first_id_in_file", F.expr("min(first_id) OVER (PARTITION BY path)"))
+        .withColumn("id_shift", F.expr("first_id - first_arrival"))
+    )
+
+
+def number_text(text: DataFrame, folder: str, first_id: int = 1) -> TextFiles:
+    """Copy the unshuffled lines of :func:`with_origin`, read from ``folder``, to the shared folder and number them."""
+    stored = materialize(_arriving(text, delivery=0))
+    return TextFiles(stored, Lookup.of(_splits(stored, folder, first_id)).table)
+
+
+def read_text_files(spark: SparkSession, folder: str) -> TextFiles:
+    """The files anywhere under ``folder``, for a job that keeps no copy of them."""
+    return number_text(_read_text(spark, folder), folder)
 
 
-def read_text_lines(spark: SparkSession, paths: str | Sequence[str], first_id: int = 1) -> DataFrame:
-    """The numbered lines of the files at ``paths``."""
-    return number_text(with_origin(spark.read.text(paths)), first_id)
+def read_text_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The numbered lines of the files anywhere under ``folder``."""
+    return read_text_files(spark, folder).lines()
 
 
-def land_new_files(store: Store, name: str, folder: str) -> DataFrame:
-    """Add the files of ``folder`` that the table ``name`` lacks, and return all its lines.
+def land_new_files(store: Store, name: str, folder: str) -> TextFiles:
+    """Copy the files of ``folder`` that the table ``name`` lacks, and return all files that are in ``folder`` now.
 
-    New lines get the next free ids, so a line keeps its id while files come and go.
+    New lines get the next free ids, so a line keeps its id while other files come and go. A file
+    counts as landed once the table ``<name>_splits`` has it.
     """
-    store.create_table(name, StructType.fromDDL(LINES_SCHEMA))
-    # One row per file, as in Spark's own listing. A filter on their names keeps those files unread.
-    last_ids = dict(store.table(name).groupBy("file_name").max("line_id").collect())
-    text = with_origin(store.spark.read.text(folder))
-    if last_ids:
-        text = text.where(f"file_name NOT IN ({', '.join(map(literal, last_ids))})")
-    store.save_table(name, number_text(text, max(last_ids.values(), default=0) + 1), append=True)
-    return store.table(name)
+    spark, splits_name = store.spark, f"{name}_splits"
+    text = _read_text(spark, folder)
+    store.create_table(name, _arriving(text, 0).schema)
+    store.create_table(splits_name, _splits(_arriving(text, 0), folder, 1).schema)
+    present = Lookup.of(_with_file_name(list_files(spark, folder), folder)).table
+    new = Lookup.of(present.join(store.table(splits_name), _FILE, "anti").select("path", "modified"))
+    oldest = new.table.selectExpr("min(unix_micros(modified))").first()[0]
+    if oldest is not None:
+        # The condition on the time keeps the older files unread.
+        recent = text.where(f"modified >= timestamp_micros({oldest})")
+        delivery = store.last_version(name).number
+        store.save_table(name, new.attach(_arriving(recent, delivery), ["path", "modified"], "semi"), append=True)
+        first_id = store.table(splits_name).selectExpr("nvl(max(first_id + lines), 1)").first()[0]
+        landed = store.table(name).where(f"delivery = {delivery}")
+        store.save_table(splits_name, _splits(landed, folder, first_id), append=True)
+    return TextFiles(store.table(name), Lookup.of(store.table(splits_name).join(present, _FILE, "semi")).table)
 
 
 def read_csv(spark: SparkSession, path: str, layout: Layout | None = None) -> DataFrame:
-    """The well-formed records of headed CSV files, each with a ``trip_id``.
+    """The well-formed records of headed CSV files with the same columns in the same order, each with a ``trip_id``.
 
     Without a ``layout``, the first line gives the names and all values together give the types.
+    :mod:`tripclock.sources.headers` reads files whose columns differ.
     """
     lines = read_text_lines(spark, path)
     if layout is None:

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+import uuid
+from collections.abc import Callable, Mapping
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
+from tripclock.operators.lookups import Lookup
 from tripclock.sources.store import Store
 from tripclock.sources.text import with_origin
 
@@ -28,6 +30,13 @@ _STATE_ON_DISK = {
 }
 
 
+class TextInbox(NamedTuple):
+    """A stream of raw lines, and the folder below which their files are named."""
+
+    text: DataFrame
+    folder: str
+
+
 def large_state(partitions: int | None = None) -> dict[str, str]:
     """Settings for state with a row per trip, which belongs on the executors' disks, not their heaps."""
     return {**_STATE_ON_DISK, _STATE_PARTITIONS: str(partitions)} if partitions else dict(_STATE_ON_DISK)
@@ -43,25 +52,25 @@ def read_inbox(spark: SparkSession, folder: str, schema: str, files_per_batch: i
     return _inbox_reader(spark, files_per_batch).schema(schema).parquet(folder)
 
 
-def read_text_inbox(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def read_text_inbox(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> TextInbox:
     """The lines of the raw text files that arrive anywhere under ``folder``, as a stream."""
-    return with_origin(_inbox_reader(spark, files_per_batch).text(folder))
-
-
-@contextmanager
-def query_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings to the queries started in the block, which copy the session as they start."""
-    before = {name: spark.conf.get(name, None) for name in settings}
+    return TextInbox(with_origin(_inbox_reader(spark, files_per_batch).text(folder)), folder)
+
+
+def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same stream in a session of its own, which has the caller's settings and then these."""
+    caller = rows.sparkSession
+    session = caller.newSession()
+    fresh = session.conf.getAll
+    for name, value in {**caller.conf.getAll, **settings}.items():
+        if fresh.get(name) != value:
+            session.conf.set(name, value)
+    view = f"stream_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(view)
     try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
+        return session.table(f"{caller.conf.get('spark.sql.globalTempDatabase', 'global_temp')}.{view}")
     finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        caller.catalog.dropGlobalTempView(view)
 
 
 def _start(writer: DataStreamWriter, store: Store, name: str, interval: str | None) -> StreamingQuery:
@@ -107,19 +116,25 @@ def replace_rows(totals: DataFrame, store: Store, name: str, interval: str | Non
         store.save_table(name, batch, label=label)
 
     store.create_table(name, totals.schema)
-    with query_settings(totals.sparkSession, SMALL_STATE):
-        return commit_batches(totals, "complete", replace, store, name, interval)
+    return commit_batches(with_settings(totals, SMALL_STATE), "complete", replace, store, name, interval)
+
 
+def upsert_rows(
+    totals: DataFrame, key: str, period: Column, store: Store, name: str, interval: str | None = None
+) -> StreamingQuery:
+    """Merge the groups of a small streaming aggregate that a batch changed into a stored table.
 
-def upsert_rows(totals: DataFrame, key: str, store: Store, name: str, interval: str | None = None) -> StreamingQuery:
-    """Merge the groups of a small streaming aggregate that a batch changed into a stored table."""
+    The table is divided by ``period``, a whole number that follows from ``key``. A batch reads and
+    writes only the periods that it changes, however long the stream has run.
+    """
     newest = [F.max_by(column, "is_new").alias(column) for column in totals.columns if column != key]
 
-    def merge(changed: DataFrame, label: str) -> None:
-        stored = store.table(name).selectExpr("*", "false AS is_new")
-        merged = changed.selectExpr("*", "true AS is_new").unionByName(stored).groupBy(key).agg(*newest)
-        store.save_table(name, merged, label=label)
+    def merge(batch: DataFrame, label: str) -> None:
+        changed = Lookup.of(batch.withColumn("is_new", F.lit(True))).table
+        periods = [row[0] for row in changed.select(period).distinct().collect()]
+        stored = store.parts(name, "period", periods).withColumn("is_new", F.lit(False))
+        both = changed.unionByName(stored).withColumn("period", period).repartition("period")
+        store.replace_parts(name, both.groupBy("period", key).agg(*newest), "period", label)
 
     store.create_table(name, totals.schema)
-    with query_settings(totals.sparkSession, SMALL_STATE):
-        return commit_batches(totals, "update", merge, store, name, interval)
+    return commit_batches(with_settings(totals, SMALL_STATE), "update", merge, store, name, interval)

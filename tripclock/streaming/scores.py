@@ -11,7 +11,7 @@ from tripclock.operators.pairing import IS_PAIRED, PAIR_VALUES, score_arrivals,
 from tripclock.operators.tables import union_labeled
 from tripclock.sources.layouts import TRIP_ID
 from tripclock.sources.store import Store
-from tripclock.streaming.plumbing import commit_batches, large_state, query_settings, replace_rows
+from tripclock.streaming.plumbing import commit_batches, large_state, replace_rows, with_settings
 
 RUNNING_METRICS = "running_error_metrics"
 PAIRED_PREDICTIONS = "paired_predictions"
@@ -53,5 +53,5 @@ def pair_arriving_scores(
         store.save_table(PAIRED_PREDICTIONS, pairs, append=True, label=label)
 
     store.create_table(PAIRED_PREDICTIONS, paired.selectExpr(TRIP_ID, *PAIR_VALUES).schema)
-    with query_settings(meter.sparkSession, large_state(partitions)):
-        return commit_batches(changes, "update", append_new_pairs, store, PAIRED_PREDICTIONS, interval)
+    changes = with_settings(changes, large_state(partitions))
+    return commit_batches(changes, "update", append_new_pairs, store, PAIRED_PREDICTIONS, interval)

@@ -9,14 +9,16 @@ from pyspark.sql.streaming import StreamingQuery
 from tripclock.functions import clock
 from tripclock.operators.cleaning import clean_trips
 from tripclock.operators.ridge import DurationModel, model_name
+from tripclock.sources.headers import HeadedFiles
 from tripclock.sources.layouts import DURATION, METER, METER_PICKUP, PREDICTION, TRIP_ID
 from tripclock.sources.records import parse_lines
 from tripclock.sources.store import Store
 from tripclock.sources.text import number_text
-from tripclock.streaming.plumbing import append_rows, commit_batches, upsert_rows
+from tripclock.streaming.plumbing import TextInbox, append_rows, commit_batches, upsert_rows
 
 ARRIVED_TRIPS = "arrived_trips"
 ARRIVED_FILE_TRIPS = "arrived_file_trips"
+ARRIVED_UNUSABLE_FILES = "arrived_unusable_files"
 HOURLY_STATS = "hourly_trip_stats"
 ARRIVED_PREDICTIONS = "arrived_predictions"
 
@@ -29,14 +31,22 @@ def clean_arriving_lines(lines: DataFrame, store: Store, interval: str | None =
     return append_rows(clean_trips(parse_lines(lines, METER)), store, ARRIVED_TRIPS, interval)
 
 
-def clean_arriving_files(text: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
-    """Number, parse and clean the lines of arriving raw CSV files, and append them to ``arrived_file_trips``."""
+def clean_arriving_files(inbox: TextInbox, store: Store, interval: str | None = None) -> StreamingQuery:
+    """Read arriving raw CSV files by their headers, and append their clean trips to ``arrived_file_trips``.
+
+    A trip keeps its ``file_name`` and ``line_no``. Unreadable lines are dropped, and files with an
+    unusable header are listed in ``arrived_unusable_files``. A path is read once, even if it is delivered again.
+    """
 
     def append(batch: DataFrame, label: str) -> None:
-        lines = number_text(batch, first_id=int(label) * _IDS_PER_BATCH + 1)
-        store.save_table(ARRIVED_FILE_TRIPS, clean_trips(parse_lines(lines, METER)), append=True, label=label)
+        files = HeadedFiles.of(number_text(batch, inbox.folder, int(label) * _IDS_PER_BATCH + 1), METER)
+        # The trips go last, since their commit marks the batch as done.
+        if not store.has(ARRIVED_UNUSABLE_FILES, label):
+            store.save_table(ARRIVED_UNUSABLE_FILES, files.unusable(), append=True, label=label)
+        trips = clean_trips(files.judged_lines(), keep=["file_name", "line_no"])
+        store.save_table(ARRIVED_FILE_TRIPS, trips, append=True, label=label)
 
-    return commit_batches(text, "append", append, store, ARRIVED_FILE_TRIPS, interval)
+    return commit_batches(inbox.text, "append", append, store, ARRIVED_FILE_TRIPS, interval)
 
 
 def track_hourly_stats(meter: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
@@ -57,7 +67,8 @@ def track_hourly_stats(meter: DataFrame, store: Store, interval: str | None = No
         .withColumn("hour_start", clock.from_epoch_seconds("hour"))
         .selectExpr("hour_start", "trips", "mean_duration", "max_duration")
     )
-    return upsert_rows(hours, "hour_start", store, HOURLY_STATS, interval)
+    month = F.expr("100 * year(hour_start) + month(hour_start)")
+    return upsert_rows(hours, "hour_start", month, store, HOURLY_STATS, interval)
 
 
 def score_arriving_trips(
