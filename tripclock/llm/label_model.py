@@ -18,8 +18,9 @@ from tripclock.llm.arrays import sigmoid
 # Before any data, a voter is taken to fire on these shares of the negative and the positive items.
 PRIOR_FIRING = np.array([0.01, 0.5])
 PRIOR_STRENGTH = 1.0
-# A dependency counts only if it explains this much log-likelihood.
-MIN_DEPENDENCY = 8.0
+# A dependency counts only if it explains this much log-likelihood, and this share of one voter's entropy.
+# Weaker agreement is left for the label to explain, which could otherwise not be told from it.
+MIN_DEPENDENCY, MIN_DEPENDENT_SHARE = 8.0, 0.2
 
 
 @dataclass(frozen=True)
@@ -46,7 +47,8 @@ def _dependency_tree(joint: np.ndarray) -> np.ndarray:
     total = joint.sum(axis=(3, 4), keepdims=True)
     expected = joint.sum(axis=3, keepdims=True) * joint.sum(axis=4, keepdims=True) / np.maximum(total, 1e-12)
     information = (joint * np.log((joint + 1e-12) / (expected + 1e-12))).sum(axis=(0, 3, 4))
-    voters = np.arange(len(information))
+    voters, entropies = np.arange(len(information)), information.diagonal()
+    information = information * (information >= MIN_DEPENDENT_SHARE * np.minimum.outer(entropies, entropies))
     parents, gains, placed = voters.copy(), np.full(len(voters), MIN_DEPENDENCY), np.zeros(len(voters), bool)
     for _ in voters:
         voter = np.argmax(np.where(placed, -np.inf, gains))
@@ -71,7 +73,7 @@ def _maximise(votes: np.ndarray, weights: np.ndarray) -> LabelModel:
     return LabelModel((totals[1, 0] + 0.5) / (totals.sum() + 2), parents, firing.clip(1e-12, 1 - 1e-12))
 
 
-def fit_label_model(votes: np.ndarray, counts: np.ndarray, rounds: int = 25) -> tuple[LabelModel, np.ndarray]:
+def fit_label_model(votes: np.ndarray, counts: np.ndarray, rounds: int = 60) -> tuple[LabelModel, np.ndarray]:
     """Fit to distinct rows of 0/1 ``votes``, and also give each row the chance of label 1 for an unlabelled item.
 
     ``counts`` has three numbers per row: its items of label 0, of label 1 and without a label.
