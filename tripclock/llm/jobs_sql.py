@@ -5,8 +5,15 @@ def _lower_ascii(text: str) -> str:
     return f"translate({text}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 
 
-def _words(pattern: str) -> str:
-    return f"regexp_extract_all(coalesce({_lower_ascii('text')}, ''), '{pattern}')"
+def _runs(table: str, key: str, pattern: str, size: int) -> str:
+    """For each word of each text: its ``place`` from 1, and the ``run`` of up to ``size`` words that it starts."""
+    return f"""(
+        SELECT {key}, place, n_words, list(word) OVER (
+            PARTITION BY {key}, text_no ORDER BY place ROWS BETWEEN CURRENT ROW AND {size - 1} FOLLOWING) AS run
+        FROM (SELECT {key}, text_no, len(words) AS n_words,
+                     unnest(words) AS word, generate_subscripts(words, 1) AS place
+              FROM (SELECT {key}, row_number() OVER () AS text_no,
+                           regexp_extract_all({_lower_ascii("text")}, '{pattern}') AS words FROM {table})))"""
 
 
 URL_VERDICTS = f"""
@@ -21,13 +28,12 @@ SELECT page_id, host, path, rule_host || rule_path AS rule, coalesce(verdict, 'a
 FROM parts LEFT JOIN rules ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
 QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1"""
 
-_SHINGLE_WORDS = _words(r"[^\x20\x09-\x0D]+")
+_SHINGLE_WORD = r"[^\x20\x09-\x0D]+"
 
 NEAR_DUPLICATE_GROUPS = f"""
 WITH RECURSIVE shingles AS MATERIALIZED (
-    SELECT DISTINCT doc_id, unnest(
-        [array_to_string(words[n:n + 2], ' ') FOR n IN range(1, greatest(len(words) - 1, 2))]) AS shingle
-    FROM (SELECT doc_id, {_SHINGLE_WORDS} AS words FROM documents) WHERE len(words) > 0),
+    SELECT DISTINCT doc_id, array_to_string(run, ' ') AS shingle FROM {_runs("documents", "doc_id", _SHINGLE_WORD, 3)}
+    WHERE len(run) = least(n_words, 3)),
 sizes AS MATERIALIZED (
     SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
 links AS MATERIALIZED (
@@ -40,22 +46,21 @@ reached(doc_id, other) AS (
 SELECT doc_id, n AS n_shingles, min(other) AS component_id, doc_id = min(other) AS kept
 FROM reached JOIN sizes USING (doc_id) GROUP BY doc_id, n"""
 
-_PASSAGE_WORDS = _words(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+_PASSAGE_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 BENCHMARK_HITS = f"""
 WITH windows AS MATERIALIZED (
-    SELECT item_id, least(len(words), 10) AS size, unnest(
-        [array_to_string(words[n:n + 9], ' ') FOR n IN range(1, greatest(len(words) - 8, 2))]) AS passage
-    FROM (SELECT item_id, {_PASSAGE_WORDS} AS words FROM benchmark) WHERE len(words) > 0),
-texts AS MATERIALIZED (SELECT doc_id, {_PASSAGE_WORDS} AS words FROM documents),
-runs AS (
-    SELECT doc_id, unnest(range(len(words))) AS first,
-           unnest([array_to_string(words[n + 1:n + size], ' ') FOR n IN range(len(words))]) AS passage
-    FROM texts, (SELECT DISTINCT size FROM windows)),
+    SELECT item_id, len(run) AS size, array_to_string(run, ' ') AS passage
+    FROM {_runs("benchmark", "item_id", _PASSAGE_WORD, 10)} WHERE len(run) = least(n_words, 10)),
+runs AS MATERIALIZED (SELECT * FROM {_runs("documents", "doc_id", _PASSAGE_WORD, 10)}),
+passages AS (
+    SELECT doc_id, place, size, array_to_string(run[:size], ' ') AS passage
+    FROM runs JOIN (SELECT DISTINCT size FROM windows) ON size <= len(run)),
 hits AS (
-    SELECT doc_id, count(DISTINCT place) AS n_hit, list_sort(list_distinct(list(item_id::VARCHAR))) AS items
-    FROM (SELECT doc_id, item_id, unnest(range(first, first + size)) AS place FROM runs JOIN windows USING (passage))
+    SELECT doc_id, count(DISTINCT hit) AS n_hit, list_sort(list_distinct(list(item_id::VARCHAR))) AS items
+    FROM (SELECT doc_id, item_id, unnest(range(place, place + size)) AS hit
+          FROM passages JOIN windows USING (size, passage))
     GROUP BY doc_id)
-SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(items), 0) AS n_items,
+SELECT doc_id, coalesce(n_words, 0) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(items), 0) AS n_items,
        sha256(coalesce(array_to_string(items, ','), '')) AS items_sha256, coalesce(n_hit, 0) > 0 AS contaminated
-FROM texts LEFT JOIN hits USING (doc_id)"""
+FROM documents LEFT JOIN (SELECT DISTINCT doc_id, n_words FROM runs) USING (doc_id) LEFT JOIN hits USING (doc_id)"""
