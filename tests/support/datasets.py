@@ -51,8 +51,8 @@ class Dataset:
         self._duckdb = duckdb.connect()
         # Parquet's statistics ignore NaN, so pruning by them would lose such rows.
         self._duckdb.execute("SET disabled_optimizers = 'filter_pushdown,statistics_propagation'")
-        for name in TABLES:
-            self._duckdb.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        for path in Path(folder).glob("*.parquet"):
+            self._duckdb.read_parquet(str(path)).create_view(path.stem)
 
     def query(self, sql: str) -> pa.Table:
         return self._duckdb.sql(sql).to_arrow_table()

@@ -14,7 +14,11 @@ from tripclock.sources.layouts import CONTEST_TRAIN, METER
 from tripclock.streaming import trips
 from tripclock.streaming.plumbing import read_text_inbox
 
-UNUSABLE = [("lacking.csv", ["pickup_latitude"], []), ("twice.csv", [], ["VendorID"]), ("uncut.csv", csv_files.NEEDED, [])]
+UNUSABLE = [
+    ("lacking.csv", ["pickup_latitude"], []),
+    ("twice.csv", [], ["VendorID"]),
+    ("uncut.csv", csv_files.NEEDED, []),
+]
 
 
 def write_files(folder, files) -> None:

@@ -9,7 +9,17 @@ from tests.support.settings import query_settings
 from tripclock.operators import lookups
 from tripclock.operators.prefilter import prefiltered
 from tripclock.operators.ridge import fit_duration_model
-from tripclock.plans import comparison, experiments, ingestion, preparation, prepared, profiling, selection, times, training
+from tripclock.plans import (
+    comparison,
+    experiments,
+    ingestion,
+    preparation,
+    prepared,
+    profiling,
+    selection,
+    times,
+    training,
+)
 
 
 @pytest.fixture
