@@ -112,7 +112,7 @@ def test_a_prefilter_keeps_every_match_and_shuffles_only_the_keys(spark, plan_of
 
 def test_counting_copies_filters_the_large_tables_before_their_shuffle(spark, awkward, plan_of):
     plan = plan_of(training.leaked_holdout_trips(spark, awkward.folder))
-    assert plan.index("partial_count_if") < plan.index("_filter_bits")
+    assert plan.index("partial_count") < plan.index("_filter_bits")
 
 
 @pytest.mark.parametrize(
