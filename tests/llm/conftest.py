@@ -7,6 +7,6 @@ from tripclock.llm import linking
 def scale(request: pytest.FixtureRequest, monkeypatch: pytest.MonkeyPatch) -> None:
     """Run once as usual, and once with the several tasks, pivot rounds and tiles that only large inputs get."""
     if request.param == "large":
-        sizes = {"ROWS_PER_TASK": 40, "TILE_ROWS": 3, "TILE_COLUMNS": 5, "COMPARISONS_PER_MEMBER": 0}
+        sizes = {"ROWS_PER_TASK": 40, "TILE_ROWS": 3, "TILE_COLUMNS": 5, "COMPARISONS_PER_KEY": 0}
         for name, size in sizes.items():
             monkeypatch.setattr(linking, name, size)

@@ -43,6 +43,7 @@ def test_shared_buckets_of_chains_lose_no_link_and_a_group_of_copies_takes_linea
         return pairs.rows.where("NOT (least(a, b) = 205 AND greatest(a, b) = 206)")
 
     index = SimpleNamespace(
+        keys=30,
         buckets=lambda _: "sequence(1L, 30L)",
         is_near=lambda a, b: f"abs({a} - {b}) <= 2",
         first_shared_bucket=lambda a, b: "1",

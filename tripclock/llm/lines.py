@@ -120,6 +120,7 @@ class PigeonholeIndex:
             raise ValueError(f"need 0 <= max_distance < blocks <= {SIGNATURE_BITS}")
         each = [sum(1 << bit for bit in range(block, SIGNATURE_BITS, blocks)) for block in range(blocks)]
         self.masks = [sum(each[block] for block in chosen) for chosen in _block_choices(max_distance, blocks)]
+        self.keys = len(self.masks)
         self._max_distance, self._min_similarity = max_distance, min_similarity
 
     def _keys(self, signature: str) -> dict[int, str]:

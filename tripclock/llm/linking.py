@@ -17,8 +17,9 @@ from tripclock.sources.store import materialize_measured
 
 # The last comparisons within a bucket are dealt out in tiles of about this many rows and columns.
 TILE_ROWS, TILE_COLUMNS = 256, 4096
-# Pivot rounds go on while more comparisons than this are left per member, and the last round halved them.
-COMPARISONS_PER_MEMBER = 64
+# Pivot rounds go on while a member has more comparisons left than this for each key of a signature, since a
+# pair meets in many buckets, and while the last round halved them.
+COMPARISONS_PER_KEY = 5
 # Copies share many buckets, so the first pivot round looks at one bucket in so many. Later steps cover all.
 FIRST_ROUND_STRIDE = 8
 # The working tables are mostly far smaller than the corpus. Each is spread over as many tasks as it fills.
@@ -31,6 +32,9 @@ _BOTH = ("a_signature", "b_signature")
 class Index(Protocol):
     """How signatures are put into buckets, as SQL over columns given by name. Near signatures share one."""
 
+    # The number of buckets that each signature is in.
+    keys: int
+
     def buckets(self, signature: str) -> str:
         """The array of a signature's bucket keys."""
 
@@ -191,7 +195,7 @@ def link_similar(members: Table, signatures: DataFrame, index: Index, confirm: C
         if not size:
             return components
         undecided = _fitted(undecided, size)
-        if comparisons <= COMPARISONS_PER_MEMBER * size or (before and 2 * comparisons > before):
+        if comparisons <= COMPARISONS_PER_KEY * index.keys * size or (before and 2 * comparisons > before):
             return _joined(components, Table.of(_remaining_pairs(undecided, signatures, index), comparisons), confirm)
         # The next round compares each pivot with all of its bucket, which it can therefore leave.
         ranked, before = undecided.where("node <> pivot.node"), comparisons

@@ -7,7 +7,8 @@ every place where that error may be, with that place left out, and no such pair
 pairs are then confirmed on their full sets of shingles.
 
 Many documents may share a passage or a template without being near duplicates. Before any pair is
-formed, a count of the shingles that no other candidate has rules those out exactly.
+formed, two exact bounds rule those out: the shingles that no other candidate has can't be shared,
+and two sets differ in at least as many shingles as their parity bitmaps differ in bits.
 """
 
 from __future__ import annotations
@@ -34,10 +35,12 @@ from tripclock.sources.store import materialize
 # The chance that a pair exactly at the similarity threshold has signatures beyond the distance threshold.
 MISS_CHANCE = 1e-4
 MAX_CHUNKS = 64
+# Each shingle flips one bit of its document's parity bitmap, which has this many 64-bit words.
+PARITY_WORDS = 16
 
 _SHINGLES_PER_STEP = 2048
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_SKETCHES = "doc_id long, n_shingles long, digest_high long, digest_low long, chunks array<long>"
+_SKETCHES = "doc_id long, n_shingles long, digest_high long, digest_low long, chunks array<long>, parity array<long>"
 _DIGEST = ["digest_high", "digest_low"]
 
 
@@ -74,21 +77,24 @@ class SignatureLayout:
 
 @dataclass(frozen=True)
 class HammingIndex:
-    """The buckets of signatures that hold ``chunks``, ``n_shingles`` and, for comparing, ``n_shared``."""
+    """The buckets of signatures with ``chunks`` and, for comparing, ``parity``, ``n_shingles`` and ``n_shared``."""
 
     layout: SignatureLayout
     threshold: Fraction
 
+    @property
+    def keys(self) -> int:
+        return self.layout.hashes
+
     def _key(self, signature: str, chunk: int, place: int | str) -> str:
         """A chunk without its byte at ``place``, and which chunk and place that is."""
         slot = f"shiftleft(bigint({chunk * self.layout.chunk_bytes} + {place}), 48)"
         return f"({signature}.chunks[{chunk}] & ~shiftleft(255L, 8 * {place}) | {slot})"
 
-    def _errors(self, a: str, b: str) -> list[str]:
-        """For each chunk, the top bit of each byte that differs. Adding 0x7F to the low bits carries into it."""
+    def _errors(self, a: str, b: str) -> str:
+        """The top bit of each byte in which two chunks differ. Adding 0x7F to the low bits carries into it."""
         low, top = (int.from_bytes([byte] * self.layout.chunk_bytes, "little") for byte in (0x7F, 0x80))
-        differences = (f"({a}.chunks[{chunk}] ^ {b}.chunks[{chunk}])" for chunk in range(self.layout.chunks))
-        return [f"((({bits} & {low}L) + {low}L | {bits}) & {top}L)" for bits in differences]
+        return f"(((({a} ^ {b}) & {low}L) + {low}L | ({a} ^ {b})) & {top}L)"
 
     def reaches(self, part: str, whole: str) -> str:
         return f"({part}) * {self.threshold.denominator} >= ({whole}) * {self.threshold.numerator}"
@@ -98,19 +104,25 @@ class HammingIndex:
         return f"array({', '.join(self._key(signature, *place) for place in places)})"
 
     def distance(self, a: str, b: str) -> str:
-        return " + ".join(f"bit_count({errors})" for errors in self._errors(a, b))
+        counts = f"zip_with({a}.chunks, {b}.chunks, (one, other) -> bit_count({self._errors('one', 'other')}))"
+        return f"aggregate({counts}, 0, (total, errors) -> total + errors)"
 
     def is_near(self, a: str, b: str) -> str:
-        most = f"least({a}.n_shared, {b}.n_shared)"
-        within_reach = self.reaches(most, f"{a}.n_shingles + {b}.n_shingles - {most}")
-        return f"{within_reach} AND {self.distance(a, b)} <= {self.layout.max_distance}"
+        total, most = f"{a}.n_shingles + {b}.n_shingles", f"least({a}.n_shared, {b}.n_shared)"
+        flipped = " + ".join(f"bit_count({a}.parity[{word}] ^ {b}.parity[{word}])" for word in range(PARITY_WORDS))
+        # Sets with d shingles not in common have the similarity (total - d) / (total + d).
+        allowed = f"({total}) * {self.threshold.denominator - self.threshold.numerator}"
+        return f"""{self.reaches(most, f"{total} - {most}")}
+            AND bigint({flipped}) * {self.threshold.denominator + self.threshold.numerator} <= {allowed}
+            AND {self.distance(a, b)} <= {self.layout.max_distance}"""
 
     def first_shared_bucket(self, a: str, b: str) -> str:
         # The bits below a lone error tell its place. Without an error, all 64 are set, which gives place 0.
-        cases = (
-            f"WHEN bit_count({errors}) <= 1 THEN {self._key(a, chunk, f'(shiftright(bit_count({errors} - 1), 3) & 7)')}"
-            for chunk, errors in enumerate(self._errors(a, b))
-        )
+        cases = []
+        for chunk in range(self.layout.chunks):
+            errors = self._errors(f"{a}.chunks[{chunk}]", f"{b}.chunks[{chunk}]")
+            place = f"(shiftright(bit_count({errors} - 1), 3) & 7)"
+            cases.append(f"WHEN bit_count({errors}) <= 1 THEN {self._key(a, chunk, place)}")
         return f"CASE {' '.join(cases)} END"
 
 
@@ -136,23 +148,26 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
 
 
 def sketch(batch: pa.RecordBatch, size: int, layout: SignatureLayout) -> pa.RecordBatch:
-    """Each document's number of shingles, a 128-bit digest of their set, and its signature."""
+    """Each document's number of shingles, a 128-bit digest of their set, its signature and its parity bitmap."""
     multipliers = np.random.default_rng(0).integers(1 << 32, size=(layout.hashes, 1), dtype=np.uint32) | np.uint32(1)
     minima = np.full((len(batch), layout.hashes), np.iinfo(np.uint32).max, np.uint32)
-    sizes, digests = [], []
+    sizes, digests, parities = [], [], []
     for shingles, lowest in zip(shingle_sets(batch["text"], size), minima):
         sizes.append(len(shingles))
         digests.append(xxhash.xxh3_128_digest(shingles))
         short = (shingles ^ shingles >> np.uint64(32)).astype(np.uint32)
+        parities.append(np.packbits(np.bincount(short % (64 * PARITY_WORDS), minlength=64 * PARITY_WORDS) & 1))
         for first in range(0, len(short), _SHINGLES_PER_STEP):
             np.minimum(lowest, (multipliers * short[first : first + _SHINGLES_PER_STEP]).min(axis=1), out=lowest)
     chunks = np.zeros((len(batch), layout.chunks, 8), np.uint8)
     kept_bits = minima.astype(np.uint64) * _MULTIPLIER >> np.uint64(56)
     chunks[:, :, : layout.chunk_bytes] = kept_bits.reshape(len(batch), layout.chunks, layout.chunk_bytes)
     high, low = np.frombuffer(b"".join(digests), "<i8").reshape(-1, 2).T
-    signatures = pa.ListArray.from_arrays(np.arange(len(batch) + 1) * layout.chunks, chunks.view("<i8").ravel())
     columns = {"doc_id": batch["doc_id"], "n_shingles": sizes, "digest_high": high, "digest_low": low}
-    return pa.record_batch(columns | {"chunks": signatures})
+    for name, content in (("chunks", chunks), ("parity", np.stack(parities))):
+        words = content.view("<i8").reshape(len(batch), -1)
+        columns[name] = pa.ListArray.from_arrays(np.arange(len(batch) + 1) * words.shape[1], words.ravel())
+    return pa.record_batch(columns)
 
 
 def _lone_shingles(texts: DataFrame, size: int) -> DataFrame:
@@ -202,9 +217,8 @@ def find_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
     texts, index = spread(texts_of(docs)), HammingIndex(layout, exact)
     sketches = materialize(map_slices(texts, partial(sketch, size=shingle_words, layout=layout), _SKETCHES))
     takes_part = "n_shingles > 0 AND doc_id IS NOT NULL"
-    classes = materialize(
-        sketches.where(takes_part).groupBy(*_DIGEST, "n_shingles", "chunks").agg(F.min("doc_id").alias("node"))
-    )
+    equal_sets = sketches.where(takes_part).groupBy(*_DIGEST, "n_shingles", "chunks", "parity")
+    classes = materialize(equal_sets.agg(F.min("doc_id").alias("node")))
     members = bucket_members(classes.selectExpr("node", "struct(chunks) AS signature"), index)
     # From here on, only the texts of the documents that met another in a bucket are shuffled.
     candidates = prefiltered(texts.withColumnRenamed("doc_id", "node"), members.rows, ["node"])
@@ -215,7 +229,7 @@ def find_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
         .withColumn("n_shared", F.expr("n_shingles - nvl(n_lone, 0)"))
         .where(index.reaches("n_shared", "n_shingles"))
         .withColumn("eccentricity", F.expr("1 - n_shared / n_shingles"))
-        .selectExpr("node", "struct(n_shingles, n_shared, chunks) AS signature", "eccentricity")
+        .selectExpr("node", "struct(n_shingles, n_shared, chunks, parity) AS signature", "eccentricity")
     )
     components = link_similar(
         members, signatures.rows, index, lambda pairs: _similar_pairs(pairs.rows, candidates, shingle_words, exact)
