@@ -18,7 +18,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
-from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripclock.functions.sqltext import array_literal
 from tripclock.llm.linking import Table, bucket_members, link_similar
 from tripclock.llm.tasks import Batches, map_batches, map_slices, slices, spread, texts_of
 from tripclock.llm.words import WHITE_SPACE, split_words
@@ -86,10 +86,10 @@ class HammingIndex:
     def keys(self) -> int:
         return self.layout.hashes
 
-    def _key(self, signature: str, chunk: int, place: int | str) -> str:
+    def _key(self, chunk: str, number: str, place: str) -> str:
         """A chunk without its byte at ``place``, and which chunk and place that is."""
-        slot = f"shiftleft(bigint({chunk * self.layout.chunk_bytes} + {place}), 48)"
-        return f"({signature}.chunks[{chunk}] & ~shiftleft(255L, 8 * {place}) | {slot})"
+        slot = f"shiftleft(bigint({number} * {self.layout.chunk_bytes} + {place}), 48)"
+        return f"({chunk} & ~shiftleft(255L, 8 * {place}) | {slot})"
 
     def _errors(self, a: str, b: str) -> str:
         """The top bit of each byte in which two chunks differ. Adding 0x7F to the low bits carries into it."""
@@ -100,8 +100,10 @@ class HammingIndex:
         return f"({part}) * {self.threshold.denominator} >= ({whole}) * {self.threshold.numerator}"
 
     def buckets(self, signature: str) -> str:
-        places = product(range(self.layout.chunks), range(self.layout.chunk_bytes))
-        return f"array({', '.join(self._key(signature, *place) for place in places)})"
+        # Loops, unlike hundreds of spelled-out keys, keep the plans small.
+        places = array_literal(range(self.layout.chunk_bytes))
+        keys = f"transform({places}, place -> {self._key('chunk', 'number', 'place')})"
+        return f"flatten(transform({signature}.chunks, (chunk, number) -> {keys}))"
 
     def distance(self, a: str, b: str) -> str:
         counts = f"zip_with({a}.chunks, {b}.chunks, (one, other) -> bit_count({self._errors('one', 'other')}))"
@@ -118,12 +120,10 @@ class HammingIndex:
 
     def first_shared_bucket(self, a: str, b: str) -> str:
         # The bits below a lone error tell its place. Without an error, all 64 are set, which gives place 0.
-        cases = []
-        for chunk in range(self.layout.chunks):
-            errors = self._errors(f"{a}.chunks[{chunk}]", f"{b}.chunks[{chunk}]")
-            place = f"(shiftright(bit_count({errors} - 1), 3) & 7)"
-            cases.append(f"WHEN bit_count({errors}) <= 1 THEN {self._key(a, chunk, place)}")
-        return f"CASE {' '.join(cases)} END"
+        errors = self._errors("chunk", f"{b}.chunks[number]")
+        key = self._key("chunk", "number", f"(shiftright(bit_count({errors} - 1), 3) & 7)")
+        keys = f"transform({a}.chunks, (chunk, number) -> IF(bit_count({errors}) <= 1, {key}, NULL))"
+        return f"get(array_compact({keys}), 0)"
 
 
 def _mixed(hashes: np.ndarray) -> np.ndarray:
