@@ -112,33 +112,37 @@ def edit_distance(first: list, second: list) -> int:
     return int(row[-1])
 
 
-def simhashes(docs) -> dict[tuple[int, int], int]:
-    """The SimHash of each distinct line, by its first place."""
-    texts = docs.selectExpr("doc_id", "text", "0 AS version").dropna()
-    found = lines.distinct_lines(lines.fingerprint_lines(texts)).collect()
-    return {(row.first.doc_id, row.first.line_no): row.signature.bits for row in found}
-
-
-def test_the_simhash_is_the_majority_of_the_word_pairs_hashes_however_long_the_line(spark):
-    draw, limit = random.Random(1), lines.STRETCH_WORDS
-    texts = [*(prose(draw, size) for size in (1, 2, limit, limit + 1, 1000)), "ha " * limit, "ha " * 3 * limit]
-    wanted = {}
-    for doc_id, own in enumerate(map(str.split, texts)):
-        pairs = table(spark, "a string, b string", zip(own, [*own[1:], None])).selectExpr("xxhash64(a, b)")
-        shares = (np.array(rows_of(pairs)) >> np.arange(lines.SIGNATURE_BITS) & 1).mean(axis=0)
-        wanted[doc_id, 0] = sum(1 << int(bit) for bit in np.flatnonzero(shares > 0.5))
-    assert simhashes(documents(spark, [*enumerate(texts)] * 3)) == wanted
-
-
-@pytest.mark.parametrize(("max_distance", "blocks"), [(0, 1), (1, 2), (2, 4), (3, 6), (3, 8), (3, 9)])
-def test_any_allowed_errors_leave_a_key_intact(max_distance, blocks):
-    masks = lines.PigeonholeIndex(max_distance, blocks, 0.8).masks
-    for places in combinations(range(lines.SIGNATURE_BITS), max_distance):
-        assert not all(mask & sum(1 << place for place in places) for mask in masks)
-
-
-@pytest.mark.parametrize(("max_distance", "blocks"), [(3, 8), (12, 13)])
-def test_lines_are_grouped_as_by_comparing_all_pairs(spark, scale, max_distance, blocks):
+def similar(first, second, percent: int = 80) -> bool:
+    allowed = (100 - percent) * max(len(first), len(second)) // 100
+    return abs(len(first) - len(second)) <= allowed and edit_distance(first, second) <= allowed
+
+
+def removed_documents(spark, texts: list[list[str]], **options) -> list[int]:
+    """The numbers of the one-line texts that lose their line."""
+    cleaned = lines.deduplicate_lines(documents(spark, enumerate(map(" ".join, texts))), **options)
+    return sorted(row.doc_id for row in cleaned.where("size(removed_lines) > 0").collect())
+
+
+@pytest.mark.parametrize("percent", [50, 70, 80, 100])
+def test_lines_are_linked_by_their_edit_similarity_alone(spark, percent):
+    draw, texts = random.Random(percent), []
+    for size in [*range(1, 22), 50, 100]:
+        allowed = size * (100 - percent) // 100
+        for changes in (allowed, allowed + 1):
+            # Evenly spread edits spoil the most shingles. They replace, drop or add a word.
+            places = {(2 * n + 1) * size // (2 * changes) for n in range(changes)}
+            for edit in (lambda word: [f"{word}x"], lambda word: [], lambda word: [word, "and"]):
+                base = words(draw, size)
+                texts += [base, [new for n, word in enumerate(base) for new in (edit(word) if n in places else [word])]]
+    # With so few different words, shingles repeat within lines and hardly any is rare.
+    texts += [draw.choices("abc", k=draw.randint(3, 14)) for _ in range(120)]
+    texts = [text for text in texts if text]
+    numbers = range(len(texts))
+    roots = components(numbers, [(a, b) for a, b in combinations(numbers, 2) if similar(texts[a], texts[b], percent)])
+    assert removed_documents(spark, texts, min_similarity=percent / 100) == [n for n in numbers if roots[n] != n]
+
+
+def test_lines_are_grouped_as_by_comparing_all_pairs(spark, scale):
     draw = random.Random(3)
     banner, notice, essay = prose(draw, 8), prose(draw, 200), prose(draw, 1400)
     first_half, second_half = notice.split()[:100], notice.split()[100:]
@@ -155,13 +159,11 @@ def test_lines_are_grouped_as_by_comparing_all_pairs(spark, scale, max_distance,
         for line_no, line in enumerate((text or "").split("\n"))
         if doc_id is not None and (own := re.findall(r"[^\W_]+", line.lower()))
     }
-    bits, firsts = simhashes(docs), {}
+    firsts = {}
     for place in sorted(normal):
         firsts.setdefault(normal[place], place)
-    hashes = {line: bits[place] for line, place in firsts.items()}
-    near = [(a, b) for a, b in combinations(firsts, 2) if (hashes[a] ^ hashes[b]).bit_count() <= max_distance]
-    links = [(firsts[a], firsts[b]) for a, b in near if 5 * edit_distance(a, b) <= max(len(a), len(b))]
-    assert 3 < len(links) < len(near)
+    links = [(firsts[a], firsts[b]) for a, b in combinations(firsts, 2) if similar(a, b)]
+    assert len(links) > 3
     roots, wanted = components(firsts.values(), links), []
     for doc_id, text in rows:
         own = [] if text is None else text.split("\n")
@@ -169,7 +171,7 @@ def test_lines_are_grouped_as_by_comparing_all_pairs(spark, scale, max_distance,
         removed = [place[1] for place in places if place in normal and roots[firsts[normal[place]]] != place]
         left = "\n".join(line for n, line in enumerate(own) if n not in removed)
         wanted.append((doc_id, text and left, len(own), removed, *["x"] * len(CLASHING)))
-    assert_rows(lines.deduplicate_lines(docs, max_distance, blocks=blocks), wanted)
+    assert_rows(lines.deduplicate_lines(docs), wanted)
 
 
 def test_line_dedup_runs_no_python_and_tells_texts_of_one_id_apart(spark, monkeypatch):

@@ -1,13 +1,18 @@
 """Removing lines that repeat across a corpus, exactly or nearly, in DataFrame code alone.
 
 A line is normalised to its lower-case words. Equal lines merge in an aggregate. The distinct ones
-get a SimHash of their word pairs, meet on pigeonhole blocks of it, and are linked if their edit
-distance confirms the match. Of each connected group, the first occurrence stays.
+meet on their rarest shingles, which are runs of a few words, and are linked if their edit distance
+confirms the match. Of each connected group, the first occurrence stays.
+
+No similar pair is missed. An edit spoils only the shingles that cover it, so a line has a bounded
+number that a similar line lacks. With all shingles in one order, the first that the two share is
+therefore among the first few of each. Rare ones come first, which keeps the buckets small.
 """
 
 from __future__ import annotations
 
-from itertools import combinations, product
+from dataclasses import dataclass, replace
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,164 +23,157 @@ from tripclock.llm.tasks import spread, texts_of
 from tripclock.operators.prefilter import prefiltered
 from tripclock.sources.store import materialize
 
-# The votes for the SimHash's 63 bits are added up in 9 sums, each of which holds 7 counters of 9 bits.
-COUNTER_BITS, COUNTERS_PER_SUM = 9, 7
-SIGNATURE_BITS = COUNTER_BITS * COUNTERS_PER_SUM
-# A counter takes this many words and keeps its top bit free. A longer line is counted in stretches.
-STRETCH_WORDS = (1 << COUNTER_BITS - 1) - 1
+# Longer shingles are rarer, but an edit spoils more of them. This affects the work but not the result.
+MAX_SHINGLE_WORDS = 4
+# Each word sets one bit of its line's bitmap, which has this many 64-bit parts.
+BITMAP_PARTS = 8
 
-_LOWEST_BITS = sum(1 << (COUNTER_BITS * counter) for counter in range(COUNTERS_PER_SUM))
-# Spells each word as one character out of 2^20, so that the edit distance counts words.
+# Words are numbered by 20 bits of their hash. Spelling each as one character makes the edit distance count words.
+_WORD_NUMBER = "int(xxhash64(word) & 1048575)"
 _WORDS_AS_CHARACTERS = (
-    "decode(unhex(array_join(transform(words, word -> lpad(hex(65536 + (xxhash64(word) & 1048575)), 8, '0')), '')),"
-    " 'UTF-32')"
+    "decode(unhex(array_join(transform(words, word -> lpad(hex(65536 + word), 8, '0')), '')), 'UTF-32')"
 )
 # The edit distances of pieces of this many words add up to an upper bound, in linear time.
 _PIECE_WORDS = 128
+_BITMAP = [f"bits_{part}" for part in range(BITMAP_PARTS)]
 # A document's rows are told apart by `version`, should its id come with different texts.
 _DOCUMENT = ["doc_id", "version"]
 _PLACE = [*_DOCUMENT, "line_no"]
 
 
-def _words(line: str) -> str:
-    return rf"regexp_extract_all(lower({line}), r'[\p{{L}}\p{{M}}\p{{N}}]+', 0)"
+@dataclass(frozen=True)
+class ShingleIndex:
+    """The buckets of signatures with ``rarest`` and, for comparing, ``n_words``, ``n_shared`` and a bitmap."""
 
+    min_similarity: Decimal
+    # Lines differ in their number of buckets. This is the mean.
+    keys: int = 1
 
-def fingerprint_lines(texts: DataFrame) -> DataFrame:
-    """For each stretch of each line with words: its place, the line's digest as ``node`` and its ``n_words``.
+    def __post_init__(self) -> None:
+        if not 0 < self.min_similarity <= 1:
+            raise ValueError("need 0 < min_similarity <= 1")
 
-    A line of one stretch has its SimHash as ``bits``. The stretches of a longer one have their ``votes``.
-    """
-    # The running number keeps repeated rows from adding up. The sort makes it the same in a task that runs again.
-    lines = (
-        texts.sortWithinPartitions(*_DOCUMENT)
-        .selectExpr(*_DOCUMENT, r"posexplode(split(text, '\n')) AS (line_no, line)")
-        .selectExpr(*_PLACE, f"{_words('line')} AS words")
-        .selectExpr(*_PLACE, "inline_outer(array(named_struct('words', words, 'node', xxhash64(words))))")
-        .withColumn("running", F.monotonically_increasing_id())
-    )
-    features = lines.selectExpr("*", "posexplode_outer(words) AS (position, word)").selectExpr(
-        *_PLACE,
-        "node",
-        "running",
-        "size(words) AS n_words",
-        f"int(position div {STRETCH_WORDS}) AS stretch",
-        "xxhash64(word, get(words, position + 1)) AS feature",
-    )
-    votes = {f"votes_{n}": f"sum(shiftright(feature, {n}) & {_LOWEST_BITS}L)" for n in range(COUNTER_BITS)}
-    # Topping all counters up by the same amount sets the top bit of those with a majority.
-    top_up = f"({STRETCH_WORDS} - n_words div 2) * {_LOWEST_BITS}L"
-    bits = " | ".join(
-        f"shiftleft(shiftright({name} + {top_up}, {COUNTER_BITS - 1}) & {_LOWEST_BITS}L, {n})"
-        for n, name in enumerate(votes)
-    )
-    return (
-        features.where("stretch IS NOT NULL")
-        .groupBy(*_PLACE, "node", "n_words", "running", "stretch")
-        .agg(*(F.expr(f"{sql} AS {name}") for name, sql in votes.items()))
-        .selectExpr(
-            *_PLACE,
-            "node",
-            "n_words",
-            "stretch",
-            f"IF(n_words <= {STRETCH_WORDS}, {bits}, NULL) AS bits",
-            f"IF(n_words > {STRETCH_WORDS}, array({', '.join(votes)}), NULL) AS votes",
+    @property
+    def size(self) -> int:
+        """The most words per shingle with which the allowed edits can't spoil all shingles of a line."""
+        return max(size for size in range(1, MAX_SHINGLE_WORDS + 1) if size * (1 - self.min_similarity) < 1)
+
+    def allowed(self, n_words: str) -> str:
+        """The most edits between similar lines, the longer of which has ``n_words``."""
+        return f"int(({n_words}) * {1 - self.min_similarity:f}BD)"
+
+    def n_shingles(self, n_words: str) -> str:
+        """Shingles may overhang the ends of the line, so that every word is in equally many."""
+        return f"({n_words} + {self.size - 1})"
+
+    def most_unshared(self, n_words: str) -> str:
+        """The most shingles of a line that a similar one lacks, whether that is shorter or longer."""
+        return self.allowed(f"{self.size}L * {n_words}")
+
+    def buckets(self, signature: str) -> str:
+        return f"{signature}.rarest"
+
+    def is_near(self, a: str, b: str) -> str:
+        longer = f"greatest({a}.n_words, {b}.n_words)"
+        allowed = self.allowed(longer)
+        # An edit changes the length by one word at most, and gives each line one word at most that the other lacks.
+        only_a, only_b = (
+            " + ".join(f"bit_count({one}.{part} & ~{other}.{part})" for part in _BITMAP)
+            for one, other in ((a, b), (b, a))
         )
-    )
+        return f"""greatest(abs({a}.n_words - {b}.n_words), {only_a}, {only_b}) <= {allowed}
+            AND least({a}.n_shared, {b}.n_shared) >= {self.n_shingles(longer)} - {self.size} * {allowed}"""
 
+    def first_shared_bucket(self, a: str, b: str) -> str:
+        # A line's buckets are too many to carry along, so a pair counts wherever it meets and is merged afterwards.
+        return "bucket"
 
-def distinct_lines(stretches: DataFrame) -> DataFrame:
-    """Each distinct line's ``node``, ``first`` place, number of ``copies``, and ``signature``: SimHash and length."""
-    occurrences = F.min(F.struct(*_PLACE)).alias("first"), F.expr("count(*) AS copies")
-    short = stretches.where("bits IS NOT NULL").groupBy("node", "n_words", "bits").agg(*occurrences)
-    counter = f"shiftright(votes[bit % {COUNTER_BITS}], bit - bit % {COUNTER_BITS}) & {STRETCH_WORDS}"
-    total = f"aggregate(stretches, 0L, (n, votes) -> n + ({counter}))"
-    counts = f"transform(sequence({SIGNATURE_BITS - 1}, 0), bit -> {total})"
-    long = (
-        stretches.where("bits IS NULL")
-        .groupBy("node", "n_words", "stretch", "votes")
-        .agg(*occurrences)
-        .groupBy("node", "n_words", "first", "copies")
-        .agg(F.collect_list("votes").alias("stretches"))
-        .withColumn("bits", F.expr(f"aggregate({counts}, 0L, (bits, n) -> 2 * bits + int(2 * n > n_words))"))
+
+def fingerprint_lines(texts: DataFrame) -> DataFrame:
+    """For each line with words: its place, its digest as ``node``, and its ``words`` as numbers."""
+    words = r"regexp_extract_all(lower(line), r'[\p{L}\p{M}\p{N}]+', 0)"
+    # The generator keeps the optimiser from cutting a line into words once more for the filter.
+    return (
+        texts.selectExpr(*_DOCUMENT, r"posexplode(split(text, '\n')) AS (line_no, line)")
+        .selectExpr(*_PLACE, f"inline_outer(array(named_struct('words', {words})))")
+        .where("size(words) > 0")
+        .selectExpr(*_PLACE, "xxhash64(words) AS node", f"transform(words, word -> {_WORD_NUMBER}) AS words")
     )
-    columns = ("node", "first", "copies", "struct(bits, n_words) AS signature")
-    return short.selectExpr(*columns).union(long.selectExpr(*columns))
 
 
-def _block_choices(max_distance: int, blocks: int) -> list[tuple[int, ...]]:
-    """Sets of blocks, of which ``max_distance`` differing bits leave at least one untouched."""
-    if blocks != 1 << max_distance or not max_distance:
-        return list(combinations(range(blocks), blocks - max_distance))
-    # Number the blocks in binary. Any d of 2^d lie on one side of some parity check, so the other side is intact.
-    checks = product(range(1, blocks), (0, 1))
-    return [tuple(n for n in range(blocks) if (n & check).bit_count() % 2 == side) for check, side in checks]
+def _distinct_words(lines: DataFrame, distinct: DataFrame) -> DataFrame:
+    """The ``words`` of each ``node``, once. Only the lines that may have copies are shuffled."""
+    words, copied = lines.select("node", "words"), distinct.where("copies > 1")
+    merged = materialize(prefiltered(words, copied, ["node"]).distinct())
+    return prefiltered(words, copied, ["node"], absent=True).union(merged)
 
 
-class PigeonholeIndex:
-    """Buckets for the parts of a SimHash that stay equal if at most ``max_distance`` of its bits differ."""
+def _rarest_shingles(words: DataFrame, index: ShingleIndex) -> DataFrame:
+    """For each ``node`` that may have a similar line, the ``rarest`` shingles, of which it shares one with each.
 
-    def __init__(self, max_distance: int, blocks: int, min_similarity: float) -> None:
-        if not 0 <= max_distance < blocks <= SIGNATURE_BITS:
-            raise ValueError(f"need 0 <= max_distance < blocks <= {SIGNATURE_BITS}")
-        each = [sum(1 << bit for bit in range(block, SIGNATURE_BITS, blocks)) for block in range(blocks)]
-        self.masks = [sum(each[block] for block in chosen) for chosen in _block_choices(max_distance, blocks)]
-        self.keys = len(self.masks)
-        self._max_distance, self._min_similarity = max_distance, min_similarity
+    ``n_shared`` counts its shingles that occur more than once in the corpus. The others come first
+    in the order but can't be shared, so a line with enough of them needs no bucket at all.
+    """
+    run = ", ".join(f"get(words, start + {step})" for step in range(index.size))
+    starts = f"explode_outer(sequence({1 - index.size}, size(words) - 1)) AS start"
+    shingles = words.selectExpr("*", starts).selectExpr("node", "size(words) AS n_words", f"xxhash64({run}) AS shingle")
+    repeated = materialize(shingles.groupBy("shingle").count().where("count > 1"))
+    wanted = f"{index.most_unshared('n_words')} + 1 - ({index.n_shingles('n_words')} - size(shared))"
+    return (
+        prefiltered(shingles, repeated, ["shingle"])
+        .join(repeated, "shingle")
+        .groupBy("node", "n_words")
+        .agg(F.collect_list(F.struct("count", "shingle")).alias("shared"))
+        .withColumn("wanted", F.expr(wanted))
+        .where("wanted > 0")
+        .selectExpr("node", "size(shared) AS n_shared", "wanted", "sort_array(shared).shingle AS ordered")
+        .selectExpr("node", "n_shared", "slice(array_distinct(ordered), 1, wanted) AS rarest")
+    )
 
-    def _keys(self, signature: str) -> dict[int, str]:
-        return {mask: f"xxhash64({signature}.bits & {mask}L, {mask}L)" for mask in self.masks}
 
-    def buckets(self, signature: str) -> str:
-        return f"array({', '.join(self._keys(signature).values())})"
+def _bitmaps(words: DataFrame) -> DataFrame:
+    """Each ``node``'s ``n_words`` and the parts of its bitmap."""
+    parts = (
+        f"bit_or(IF(shiftright(word, 6) % {BITMAP_PARTS} = {part}, shiftleft(1L, word & 63), 0L)) AS {name}"
+        for part, name in enumerate(_BITMAP)
+    )
+    each = words.selectExpr("node", "explode(words) AS word")
+    return each.groupBy("node").agg(F.expr("count(*) AS n_words"), *map(F.expr, parts))
 
-    def is_near(self, a: str, b: str) -> str:
-        # The edit distance is at least the difference in length.
-        shorter, longer = (f"{end}({a}.n_words, {b}.n_words)" for end in ("least", "greatest"))
-        comparable = f"{shorter} + 1 > {longer} * {self._min_similarity}D"
-        return f"bit_count({a}.bits ^ {b}.bits) <= {self._max_distance} AND {comparable}"
 
-    def first_shared_bucket(self, a: str, b: str) -> str:
-        cases = (f"WHEN (({a}.bits ^ {b}.bits) & {mask}L) = 0 THEN {key}" for mask, key in self._keys(a).items())
-        return f"CASE {' '.join(cases)} END"
-
-
-def _similar_pairs(pairs: DataFrame, candidates: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
-    """The pairs whose normalised lines reach the edit similarity. Only their documents are shuffled."""
-    nodes = pairs.selectExpr("explode(array(a, b)) AS node")
-    firsts = candidates.join(nodes.distinct(), "node")
-    per_document = F.expr("collect_list(struct(node, first.line_no)) AS wanted")
-    wanted = materialize(firsts.groupBy("first.doc_id", "first.version").agg(per_document))
-    lines = materialize(
-        prefiltered(texts, wanted, ["doc_id"])
-        .join(wanted.hint("shuffle_hash"), _DOCUMENT)
-        .selectExpr("wanted", r"split(text, '\n') AS lines")
-        .selectExpr("inline(transform(wanted, it -> named_struct('node', it.node, 'line', lines[it.line_no])))")
-        .selectExpr("node", f"{_words('line')} AS words")
-        .selectExpr("node", f"{_WORDS_AS_CHARACTERS} AS line")
-        .distinct()
-    )
+def _similar_pairs(pairs: DataFrame, spelled: DataFrame, index: ShingleIndex) -> DataFrame:
+    """The pairs whose normalised lines reach the edit similarity. Only their lines are shuffled."""
+    lines = prefiltered(spelled, pairs.selectExpr("explode(array(a, b)) AS node"), ["node"])
     left, right = (lines.selectExpr(f"node AS {end}", f"line AS {end}_line") for end in "ab")
     longer = "greatest(length(a_line), length(b_line))"
-    allowed = f"int({longer} * (1 - {min_similarity}BD))"
+    allowed = index.allowed(longer)
     pieces = ", ".join(f"substr({end}_line, first, {_PIECE_WORDS})" for end in "ab")
     bound = f"aggregate(sequence(1, {longer}, {_PIECE_WORDS}), 0, (total, first) -> total + levenshtein({pieces}))"
-    # The exact distance takes quadratic time, so it decides only what the bound and the lengths leave open.
-    similar = f"""CASE WHEN abs(length(a_line) - length(b_line)) > {allowed} THEN false
-        WHEN {bound} <= {allowed} THEN true ELSE levenshtein(a_line, b_line, {allowed}) >= 0 END"""
+    # The exact distance takes quadratic time, so it decides only what the bound leaves open.
+    similar = f"CASE WHEN {bound} <= {allowed} THEN true ELSE levenshtein(a_line, b_line, {allowed}) >= 0 END"
     return pairs.join(left, "a").join(right, "b").where(similar).select("a", "b")
 
 
-def deduplicate_lines(
-    docs: DataFrame, max_distance: int = 3, min_similarity: float = 0.8, blocks: int = 8
-) -> DataFrame:
+def _similar_groups(words: DataFrame, distinct: DataFrame, index: ShingleIndex) -> DataFrame:
+    """The ``component`` of each ``node`` that links of similar lines join with a smaller one."""
+    rarest = materialize(_rarest_shingles(words, index))
+    members = bucket_members(rarest.selectExpr("node", "struct(rarest) AS signature"), index)
+    spelled = materialize(prefiltered(words, members.rows, ["node"]).withColumn("line", F.expr(_WORDS_AS_CHARACTERS)))
+    signature = f"struct(n_words, n_shared, {', '.join(_BITMAP)}) AS signature"
+    # The commonest form of a line is the likeliest to be near all its variants.
+    candidates = _bitmaps(spelled).join(rarest, "node").join(prefiltered(distinct, rarest, ["node"]), "node")
+    candidates = Table.of(candidates.selectExpr("node", signature, "-copies AS eccentricity"), members.size)
+    index = replace(index, keys=1 + members.size // max(candidates.size, 1))
+    return link_similar(members, candidates.rows, index, lambda pairs: _similar_pairs(pairs.rows, spelled, index))
+
+
+def deduplicate_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
     """Keep the first of each group of similar lines, in order of ``doc_id`` and then of position.
 
     Lines end at line feeds and are compared as their lower-case runs of letters and digits. Lines
-    with the same 64-bit digest of those are equal. Others are linked if their SimHashes differ in at
-    most ``max_distance`` bits and their edit distance in words is at most ``1 - min_similarity`` of
-    the longer. ``blocks`` doesn't change the result: 8 give 14 keys of 31 bits, and 9 give 84 keys of
-    42 bits, which suits corpora of more than some billion distinct lines.
+    with the same 64-bit digest of those are equal. Others are linked whenever their edit distance in
+    words is at most ``1 - min_similarity`` of the longer, whatever their length. In that distance,
+    two different words pass for equal with a chance of one in a million.
 
     Returns per row ``doc_id``, the remaining ``text``, ``n_lines``, and the ``removed_lines`` counted
     from 0, followed by the other columns of ``docs`` whose names don't clash with these. Lines
@@ -183,17 +181,12 @@ def deduplicate_lines(
     all lines becomes empty. Rows equal in id and text are one document and get the same result. A
     row with a null id is left as it is and removes no other line.
     """
-    index = PigeonholeIndex(max_distance, blocks, min_similarity)
+    index = ShingleIndex(Decimal(str(min_similarity)))
     texts = spread(texts_of(docs)).where("doc_id IS NOT NULL").withColumn("version", F.hash("text"))
     lines = materialize(fingerprint_lines(texts))
-    distinct = materialize(distinct_lines(lines))
-    members = bucket_members(distinct, index)
-    # The commonest form of a line is the likeliest to be near all its variants.
-    candidates = prefiltered(distinct, members.rows, ["node"]).withColumn("eccentricity", -F.col("copies"))
-    candidates = Table.of(candidates, members.size).rows
-    components = link_similar(
-        members, candidates, index, lambda pairs: _similar_pairs(pairs.rows, candidates, texts, min_similarity)
-    )
+    occurrences = F.min(F.struct(*_PLACE)).alias("first"), F.expr("count(*) AS copies")
+    distinct = materialize(lines.groupBy("node").agg(*occurrences))
+    components = _similar_groups(_distinct_words(lines, distinct), distinct, index)
 
     linked = components.union(components.selectExpr("component AS node", "component").distinct())
     in_groups = distinct.where("copies > 1").union(prefiltered(distinct.where("copies = 1"), linked, ["node"]))
@@ -202,7 +195,7 @@ def deduplicate_lines(
     survivors = grouped.groupBy("component").agg(F.min("first").alias("survivor"))
     survivors = materialize(grouped.join(survivors, "component").select("node", "survivor"))
     removed = (
-        prefiltered(lines.where("stretch = 0"), survivors, ["node"])
+        prefiltered(lines.drop("words"), survivors, ["node"])
         .join(survivors, "node")
         .where(F.struct(*_PLACE) != F.col("survivor"))
         .groupBy(*_DOCUMENT)
