@@ -142,6 +142,19 @@ def test_lines_are_linked_by_their_edit_similarity_alone(spark, percent):
     assert removed_documents(spark, texts, min_similarity=percent / 100) == [n for n in numbers if roots[n] != n]
 
 
+def test_long_lines_are_linked_wherever_they_differ(spark):
+    draw, texts = random.Random(2), []
+    # Of 2,000 words: the last tenth, twentieth, fiftieth and fifth differ, and then one word too many.
+    for changes in (200, 100, 40, 400, 401):
+        base = words(draw, 2000)
+        texts += [base, base[:-changes] + words(draw, changes, "east")]
+    # A new beginning shifts all the rest, and changes all along leave no long stretch intact.
+    shifted, dotted = words(draw, 2000), words(draw, 2000)
+    texts += [shifted, words(draw, 300, "east") + shifted]
+    texts += [dotted, [f"{word}x" if n % 5 == 2 else word for n, word in enumerate(dotted)]]
+    assert removed_documents(spark, texts) == [1, 3, 5, 7, 11, 13]
+
+
 def test_lines_are_grouped_as_by_comparing_all_pairs(spark, scale):
     draw = random.Random(3)
     banner, notice, essay = prose(draw, 8), prose(draw, 200), prose(draw, 1400)

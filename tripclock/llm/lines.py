@@ -144,13 +144,16 @@ def _bitmaps(words: DataFrame) -> DataFrame:
 def _similar_pairs(pairs: DataFrame, spelled: DataFrame, index: ShingleIndex) -> DataFrame:
     """The pairs whose normalised lines reach the edit similarity. Only their lines are shuffled."""
     lines = prefiltered(spelled, pairs.selectExpr("explode(array(a, b)) AS node"), ["node"])
-    left, right = (lines.selectExpr(f"node AS {end}", f"line AS {end}_line") for end in "ab")
-    longer = "greatest(length(a_line), length(b_line))"
+    left, right = (lines.selectExpr(f"node AS {end}", f"words AS {end}_words", f"line AS {end}_line") for end in "ab")
+    longer = "greatest(size(a_words), size(b_words))"
     allowed = index.allowed(longer)
+    # Long lines fill their bitmaps, so the words that only one line has are counted again, this time in full.
+    unshared = "greatest(size(array_except(a_words, b_words)), size(array_except(b_words, a_words)))"
     pieces = ", ".join(f"substr({end}_line, first, {_PIECE_WORDS})" for end in "ab")
     bound = f"aggregate(sequence(1, {longer}, {_PIECE_WORDS}), 0, (total, first) -> total + levenshtein({pieces}))"
-    # The exact distance takes quadratic time, so it decides only what the bound leaves open.
-    similar = f"CASE WHEN {bound} <= {allowed} THEN true ELSE levenshtein(a_line, b_line, {allowed}) >= 0 END"
+    # The exact distance takes quadratic time, so it decides only what the bounds leave open.
+    similar = f"""CASE WHEN {unshared} > {allowed} THEN false
+        WHEN {bound} <= {allowed} THEN true ELSE levenshtein(a_line, b_line, {allowed}) >= 0 END"""
     return pairs.join(left, "a").join(right, "b").where(similar).select("a", "b")
 
 
