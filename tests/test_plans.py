@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.settings import query_settings
-from tripclock.operators import lookups
+from tripclock.operators import lookups, prefilter
 from tripclock.operators.prefilter import prefiltered
 from tripclock.operators.ridge import fit_duration_model
 from tripclock.plans import (
@@ -110,6 +110,21 @@ def test_a_prefilter_keeps_every_match_and_shuffles_only_the_keys(spark, plan_of
     assert shuffles(plan_of(kept)) == 1 and "BroadcastHashJoin" in plan_of(kept)
 
 
+def test_a_prefilter_of_fifty_million_keys_still_stops_nearly_all_others(spark):
+    keys = prefilter.KeyFilter.of(spark.range(50_000_000).toDF("key"), ["key"])
+    passed = keys.passed(spark.range(49_900_000, 50_200_000).toDF("key"))
+    wanted, others = passed.selectExpr("count_if(key < 50000000)", "count_if(key >= 50000000)").first()
+    assert keys.blocks == prefilter.MAX_BLOCKS and wanted == 100_000 and others < 0.02 * 200_000
+
+
+def test_beyond_its_limit_a_prefilter_is_not_broadcast_and_loses_nothing(spark, plan_of, monkeypatch):
+    monkeypatch.setattr(prefilter, "MAX_BLOCKS", 4)
+    rows = spark.range(3000).selectExpr("nullif(id % 1500, 0) AS key")
+    keys = prefilter.KeyFilter.of(rows.where("key IS NULL OR key < 500"), ["key"])
+    assert "Broadcast" not in plan_of(keys.passed(rows))
+    assert (keys.passed(rows).count(), keys.stopped(rows).count()) == (1000, 2000)
+
+
 def test_counting_copies_filters_the_large_tables_before_their_shuffle(spark, awkward, plan_of):
     plan = plan_of(training.leaked_holdout_trips(spark, awkward.folder))
     assert plan.index("partial_count") < plan.index("_filter_bits")

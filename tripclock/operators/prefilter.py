@@ -1,30 +1,74 @@
-"""Dropping the rows that can't match in a join before they are shuffled for it."""
+"""Dropping the rows that can't match in a join before they are shuffled for it.
+
+The wanted keys go into a split-block Bloom filter: a key sets one bit in each word of one block.
+The filter is sized from the number of keys, and is broadcast only within a fixed limit.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripclock.functions.sqltext import quoted
 
-# The filter has at most 2^19 words of 64 bits, whatever the number of keys, which bounds its broadcast.
-WORD_BITS = 19
-_BITS_PER_KEY = 3
+BLOCK_WORDS = 8
+BLOCK_BITS = 64 * BLOCK_WORDS
+# With this many bits per key, about one other key in a thousand passes.
+BITS_PER_KEY = 16
+# The largest filter has 64 MB of bits. It takes keys until it lets about 3% of the others pass.
+MIN_BLOCKS, MAX_BLOCKS = 1 << 8, 1 << 20
+MIN_BITS_PER_KEY = 8
+
+
+@dataclass(frozen=True)
+class KeyFilter:
+    """A test for the ``keys`` of a table, in so many ``blocks``. Without blocks the test is a plain join."""
+
+    keys: DataFrame
+    blocks: int | None
+
+    @classmethod
+    def of(cls, wanted: DataFrame, on: Sequence[str], size: int | None = None) -> KeyFilter:
+        """Size a filter for the keys ``on`` of ``wanted``. They are counted unless ``size`` bounds their number."""
+        keys = wanted.select(*map(quoted, on))
+        if size is None:
+            size = keys.selectExpr("approx_count_distinct(xxhash64(*))").first()[0]
+        if size * MIN_BITS_PER_KEY > MAX_BLOCKS * BLOCK_BITS:
+            return cls(keys, None)
+        return cls(keys, min(MIN_BLOCKS + size * BITS_PER_KEY // BLOCK_BITS, MAX_BLOCKS))
+
+    def passed(self, rows: DataFrame) -> DataFrame:
+        """The ``rows`` whose key may be wanted: all that are, and a few others. The key types must be the same."""
+        return self._join(rows, "semi")
+
+    def stopped(self, rows: DataFrame) -> DataFrame:
+        """The other rows, whose key is surely not wanted."""
+        return self._join(rows, "anti")
+
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        digest = f"xxhash64({', '.join(map(quoted, self.keys.columns))})"
+        if self.blocks is None:
+            # Only distinct digests stand on the other side, and adaptive execution splits a hot key's rows.
+            digests = self.keys.selectExpr(f"{digest} AS _filter_digest").distinct()
+            return rows.join(digests, F.expr(f"{digest} = _filter_digest"), how)
+        block = f"pmod(xxhash64({digest}), {self.blocks})"
+        bits = {f"_filter_bits_{n}": f"shiftleft(1L, int(shiftright({digest}, {6 * n}) & 63))" for n in range(BLOCK_WORDS)}
+        table = self.keys.groupBy(F.expr(f"{block} AS _filter_block")).agg(
+            *(F.expr(f"bit_or({bit}) AS {word}") for word, bit in bits.items())
+        )
+        may_occur = " AND ".join([f"{block} = _filter_block", *(f"({word} & {bit}) <> 0" for word, bit in bits.items())])
+        return rows.join(F.broadcast(table), F.expr(may_occur), how)
 
 
-def prefiltered(rows: DataFrame, wanted: DataFrame, on: Sequence[str], absent: bool = False) -> DataFrame:
-    """The ``rows`` whose key may occur in ``wanted``: all that do, and a few that don't.
+def prefiltered(
+    rows: DataFrame, wanted: DataFrame, on: Sequence[str], absent: bool = False, size: int | None = None
+) -> DataFrame:
+    """The ``rows`` that a :class:`KeyFilter` of ``wanted`` passes, or with ``absent`` those that it stops.
 
-    The keys of ``wanted`` go into a blocked Bloom filter, so ``rows`` are not shuffled. With tens
-    of millions of keys the filter fills up and lets more rows through, but it never loses one.
-    The key columns must have the same types on both sides. With ``absent``, the other rows are
-    returned instead: those whose key surely doesn't occur.
+    Up to 67 million keys, ``rows`` are not shuffled. ``wanted`` is read twice unless its ``size`` is given.
     """
-    digest = f"xxhash64({', '.join(map(quoted, on))})"
-    word = f"shiftrightunsigned({digest}, {64 - WORD_BITS})"
-    bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {6 * n}) & 63))" for n in range(_BITS_PER_KEY))
-    words = wanted.groupBy(F.expr(f"{word} AS _filter_word")).agg(F.expr(f"bit_or({bits}) AS _filter_bits"))
-    may_occur = F.expr(f"{word} = _filter_word AND (({bits}) & ~_filter_bits) = 0")
-    return rows.join(F.broadcast(words), may_occur, "anti" if absent else "semi")
+    keys = KeyFilter.of(wanted, on, size)
+    return keys.stopped(rows) if absent else keys.passed(rows)
