@@ -24,6 +24,7 @@ from tripclock.plans import (
 )
 from tripclock.session import build_session
 from tripclock.sources import inputs
+from tripclock.sources.scratch import scoped
 from tripclock.sources.store import Store
 from tripclock.streaming import plumbing, refresh, scores, trips
 
@@ -98,6 +99,7 @@ def _list_jobs() -> None:
             print(f"{command:7}{name:30}{inspect.getdoc(job).splitlines()[0]}")
 
 
+@scoped
 def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
     job = JOBS[arguments.job]
     accepted = inspect.signature(job).parameters

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripclock.functions.sqltext import quoted
-from tripclock.sources.store import materialize
+from tripclock.sources.scratch import materialize
 
 # A lookup of up to this many rows, a few megabytes, is broadcast.
 BROADCAST_ROW_LIMIT = 100_000

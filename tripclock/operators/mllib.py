@@ -15,6 +15,7 @@ from tripclock.operators.encoding import CALENDAR_KEYS, NUMBERS, Encoding, compl
 from tripclock.operators.least_squares import INTERCEPT
 from tripclock.operators.ridge import PENALTY, DurationModel
 from tripclock.sources.layouts import DURATION
+from tripclock.sources.scratch import cached, scoped
 from tripclock.sources.store import Store
 
 
@@ -32,14 +33,12 @@ def duration_pipeline(penalty: float = PENALTY) -> Pipeline:
     )
 
 
+@scoped
 def fit_pipeline(trips: DataFrame, penalty: float = PENALTY) -> PipelineModel:
     """Fit :func:`duration_pipeline` on the prepared trips whose inputs are complete."""
     # Each stage takes a pass of its own, so the few columns that they read are cached meanwhile.
-    training = complete_trips(trips).select(DURATION, *CALENDAR_KEYS.values(), *NUMBERS).persist()
-    try:
-        return duration_pipeline(penalty).fit(training)
-    finally:
-        training.unpersist()
+    training = cached(complete_trips(trips).select(DURATION, *CALENDAR_KEYS.values(), *NUMBERS))
+    return duration_pipeline(penalty).fit(training)
 
 
 def save_pipeline(model: PipelineModel, store: Store, name: str) -> None:

@@ -20,7 +20,7 @@ from tripclock.sources.layouts import (
     PREDICTION,
     TRIP_ID,
 )
-from tripclock.sources.store import materialize
+from tripclock.sources.scratch import materialize_measured
 
 PAIR_VALUES = (DURATION, "prediction_meter", "prediction_contest")
 IS_PAIRED = "meter_rows > 0 AND contest_rows > 0"
@@ -98,10 +98,10 @@ def count_copies(sample: DataFrame, others: Mapping[str, DataFrame]) -> DataFram
     keys where they are read, and what is left is aggregated before it is shuffled.
     """
     keys = [METER_PICKUP, *COORDINATES]
-    sample = materialize(sample)
+    sample, (size,) = materialize_measured(sample, "count(*)")
     candidates = union_labeled({name: trips.select(*keys) for name, trips in others.items()}, "holder")
     copies = (
-        prefiltered(candidates, sample, keys)
+        prefiltered(candidates, sample, keys, size=size)
         .where(f"{METER_PICKUP} IS NOT NULL AND {finite_sql(*COORDINATES)}")
         .groupBy(*keys)
         .agg(*(F.expr(f"count_if(holder = {literal(name)}) AS {quoted(name)}") for name in others))

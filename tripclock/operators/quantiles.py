@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tripclock.functions.numbers import finite_or_null_sql
 from tripclock.functions.sqltext import literal, partition_by, quoted
 from tripclock.operators.lookups import Lookup
-from tripclock.sources.store import materialize
+from tripclock.sources.scratch import materialize
 
 # The distinct values of a bin with up to this many rows are sorted in one task.
 SORT_LIMIT = 1_000_000

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tripclock.functions.sqltext import literal, quoted
 from tripclock.sources.layouts import TRIP_ID
-from tripclock.sources.store import materialize
+from tripclock.sources.scratch import materialize
 
 SEED = 5043
 HOLDOUT_SHARE = 0.0005

@@ -20,7 +20,8 @@ from tripclock.plans.steps import run_together
 from tripclock.sources import inputs
 from tripclock.sources.exports import predictions_name, read_predictions
 from tripclock.sources.layouts import DURATION, PREDICTION
-from tripclock.sources.store import Store, materialize
+from tripclock.sources.scratch import materialize, scoped
+from tripclock.sources.store import Store
 
 # The scatter plot shows predictions from 0 to 2000 seconds, in cells of 20.
 SCATTER_RANGE = (0, 2000)
@@ -63,6 +64,7 @@ def _parsed_export(exports: Store, model: str) -> DataFrame:
     return materialize(read_predictions(exports.spark, folder))
 
 
+@scoped
 def compare_exports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Describe two models' CSV exports, and test whether their means differ.
 
@@ -82,37 +84,44 @@ def compare_exports(spark: SparkSession, data_dir: str, output_dir: str | None =
     return _mean_tests(scores)
 
 
+@scoped
 def prediction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the true and the predicted durations of each model."""
     return _summaries(inputs.model_scores(spark, data_dir))
 
 
+@scoped
 def prediction_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute a box plot of each model's predictions."""
     return _boxes(inputs.model_scores(spark, data_dir))
 
 
+@scoped
 def prediction_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List, once each, the trips whose prediction lies beyond the whiskers of its model's box plot."""
     return summaries.box_outliers(_all_scores(spark, data_dir), PREDICTION, ["model"]).distinct()
 
 
+@scoped
 def pair_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line up the two models' predictions for each trip that both scored."""
     return pair_scores(**inputs.model_scores(spark, data_dir))
 
 
+@scoped
 def prediction_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plot the meter model's predictions against the contest model's, as counts per cell."""
     return _scatter(inputs.model_scores(spark, data_dir))
 
 
+@scoped
 def export_error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute each model's five error metrics from its stored predictions."""
     scores = inputs.model_scores(spark, data_dir)
     return union_labeled({model: error_metrics(rows) for model, rows in scores.items()}, "model")
 
 
+@scoped
 def paired_model_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test, trip by trip, whether the two models differ in their predictions and absolute errors.
 
@@ -129,6 +138,7 @@ def paired_model_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return paired_tests(differences, differences.columns).withColumnRenamed("column_name", "measure")
 
 
+@scoped
 def prediction_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each model's predictions with the true durations, in bins of 100 predicted seconds.
 
@@ -141,6 +151,7 @@ def prediction_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return error_metrics(binned, ["model", "bin"], ["n", "mean_prediction", "mean_duration", "mae"]).where("n > 0")
 
 
+@scoped
 def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and the tail of each model's absolute error, which the means hide."""
     errors = _all_scores(spark, data_dir).selectExpr(

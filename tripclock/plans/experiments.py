@@ -19,6 +19,7 @@ from tripclock.operators.tables import local_table, union_labeled
 from tripclock.plans import prepared
 from tripclock.plans.training import fit_each
 from tripclock.sources.layouts import DURATION, METER_PICKUP
+from tripclock.sources.scratch import scoped
 
 # The experiments test on a fifth of the trips, which steadies their errors.
 TEST_SHARE = 0.2
@@ -46,6 +47,7 @@ def _tier_sql(column: str, limits: list[int]) -> str:
     return " + ".join(f"int({column} >= {limit})" for limit in limits)
 
 
+@scoped
 def cross_source_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each whole source with each source's model, to see how well the models carry over."""
     sources = {"meter": prepared.clean(spark, data_dir), "contest": prepared.contest_training(spark, data_dir)}
@@ -54,6 +56,7 @@ def cross_source_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_labeled(errors, "scored_on").selectExpr("model AS trained_on", "scored_on", *_ERRORS, "r2")
 
 
+@scoped
 def errors_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break the meter model's errors down by weekday and hour, to see what ignoring the weekday costs."""
     trips = prepared.clean(spark, data_dir)
@@ -61,6 +64,7 @@ def errors_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return error_metrics(fit_duration_model(trips).score(trips), ["pickup_dow", "pickup_hour"], metrics).where("n > 0")
 
 
+@scoped
 def duration_cap_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train with a one-hour cap, a two-hour cap and none, and compare on the trips under an hour."""
     trips = prepared.first_pass(spark, data_dir)
@@ -70,6 +74,7 @@ def duration_cap_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_models(cleaning.under_cap(trips), models, _ERRORS).withColumnRenamed("model", "cap")
 
 
+@scoped
 def extra_indicator_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure whether indicators for the weekday or the passenger count would improve the model."""
     trips = prepared.clean(spark, data_dir).withColumn(WEEKDAY_INDICATORS.column, F.dayofweek(METER_PICKUP))
@@ -79,6 +84,7 @@ def extra_indicator_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_models(test, models, _ERRORS).selectExpr("model AS variant", *_ERRORS)
 
 
+@scoped
 def training_size_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit on nested samples of 1% to 80% of the trips and score one test set, to see if more data helps."""
     trips = prepared.clean(spark, data_dir).withColumn("bucket", splitting.bucket())
@@ -95,6 +101,7 @@ def training_size_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return errors.selectExpr("int(model) AS train_percent", "training_trips", *_ERRORS)
 
 
+@scoped
 def tune_ridge_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare weaker and stronger penalties by five-fold cross-validation, marking the best.
 

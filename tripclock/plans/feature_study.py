@@ -17,7 +17,8 @@ from tripclock.plans.selection import CANDIDATES, FEATURE_SETS, WEEKDAY, fit_fea
 from tripclock.plans.steps import run_together
 from tripclock.sources import inputs
 from tripclock.sources.layouts import CONTEST_PICKUP, DURATION, METER_PICKUP
-from tripclock.sources.store import Store, materialize
+from tripclock.sources.scratch import materialize, scoped
+from tripclock.sources.store import Store
 
 SUMMARIES = "source_summaries"
 
@@ -30,6 +31,7 @@ def _with_weekday_code(trips: DataFrame) -> DataFrame:
     return trips.withColumn(WEEKDAY, factors.level_code(WEEKDAY, names))
 
 
+@scoped
 def run_feature_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Profile both sources' raw files and test the candidate features, to choose the model's inputs.
 

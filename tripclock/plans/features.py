@@ -9,11 +9,13 @@ from tripclock.operators.encoding import Encoding, complete_trips, scaled_slots
 from tripclock.plans import prepared
 from tripclock.sources import inputs
 from tripclock.sources.layouts import DURATION, METER_PICKUP, TRIP_ID
+from tripclock.sources.scratch import scoped
 from tripclock.sources.store import Store
 
 _CALENDAR_FACTORS = ("dow", "month", "day", "hour", "minute")
 
 
+@scoped
 def calendar_factor_codes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the first-pass trips' calendar fields by their ranks among the sorted levels.
 
@@ -27,6 +29,7 @@ def calendar_factor_codes(spark: SparkSession, data_dir: str, output_dir: str |
     return trips.withColumns(codes).selectExpr(TRIP_ID, *codes)
 
 
+@scoped
 def weekday_frequency_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index each located trip's weekday from 0, the most frequent weekday first."""
     trips = cleaning.located_trips(inputs.meter_trips(spark, data_dir)).where(f"{METER_PICKUP} IS NOT NULL")
@@ -35,6 +38,7 @@ def weekday_frequency_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips.selectExpr(TRIP_ID, "pickup_dow").withColumn("dow_index", index)
 
 
+@scoped
 def one_hot_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each clean trip's hour and month as indicators, with the largest as the baseline."""
     trips = prepared.clean(spark, data_dir)
@@ -43,12 +47,14 @@ def one_hot_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips.withColumns(vectors).selectExpr(TRIP_ID, *vectors)
 
 
+@scoped
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put all model inputs of each contest training trip into one array, beside its label."""
     trips = complete_trips(prepared.contest_training(spark, data_dir))
     return trips.withColumn("features", Encoding.fit(trips).features()).selectExpr(TRIP_ID, DURATION, "features")
 
 
+@scoped
 def scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scale each model input of the clean meter trips to unit deviation; zeros are left out."""
     return scaled_slots(prepared.clean(spark, data_dir))

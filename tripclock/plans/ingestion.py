@@ -13,7 +13,8 @@ from tripclock.operators.tables import describe_schema
 from tripclock.sources import inputs, records
 from tripclock.sources.headers import OK, HeadedFiles
 from tripclock.sources.layouts import METER, METER_PICKUP, TRIP_ID
-from tripclock.sources.store import Store, materialize
+from tripclock.sources.scratch import materialize, scoped
+from tripclock.sources.store import Store
 
 QUARANTINE = "meter_quarantine"
 NUMBERED_RECORDS = "numbered_meter_records"
@@ -21,11 +22,13 @@ JUDGED_LINES = "meter_file_lines"
 UNUSABLE_FILES = "unusable_meter_files"
 
 
+@scoped
 def read_meter_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the meter files into typed records, dropping headers and malformed lines."""
     return inputs.records(spark, data_dir, "meter_lines")
 
 
+@scoped
 def quarantine_meter_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every meter line that the reader drops, with the reason, as ``meter_quarantine``."""
     store = Store(spark, output_dir)
@@ -33,16 +36,19 @@ def quarantine_meter_lines(spark: SparkSession, data_dir: str, output_dir: str |
     return store.table(QUARANTINE)
 
 
+@scoped
 def meter_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each meter file's headers, data lines and well-formed records."""
     return records.audit_files(inputs.meter_lines(spark, data_dir), METER)
 
 
+@scoped
 def infer_meter_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the meter files' column types, which shows the columns that bad values turn into text."""
     return records.infer_columns(inputs.meter_lines(spark, data_dir), METER.header_start)
 
 
+@scoped
 def explore_meter_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take a first look at the meter files: trips per vendor, and located trips per weekday.
 
@@ -86,6 +92,7 @@ def store_numbered_records(store: Store, lines: DataFrame) -> DataFrame:
     return store.table(NUMBERED_RECORDS)
 
 
+@scoped
 def assign_trip_ids(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give keyless meter records lasting ids, so that holdouts repeat and predictions can be paired."""
     store = Store(spark, output_dir)
@@ -93,6 +100,7 @@ def assign_trip_ids(spark: SparkSession, data_dir: str, output_dir: str | None =
     return stored.selectExpr("line_id", "file_name", "record_no", "new_trip_id")
 
 
+@scoped
 def load_headed_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the CSV files under ``meter_files/`` by their header names, and account for every line.
 

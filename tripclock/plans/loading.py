@@ -10,6 +10,7 @@ from tripclock.operators.lookups import Lookup
 from tripclock.sources import inputs
 from tripclock.sources.layouts import DURATION, METER, METER_PICKUP, TRIP_ID
 from tripclock.sources.records import parse_lines
+from tripclock.sources.scratch import scoped
 from tripclock.sources.store import Store
 
 LOADED_TRIPS = "loaded_trips"
@@ -60,6 +61,7 @@ def monthly_totals(store: Store) -> DataFrame:
     )
 
 
+@scoped
 def load_meter_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add the meter files that aren't loaded yet to the table of clean trips, and total each month."""
     store = Store(spark, output_dir)

@@ -13,6 +13,7 @@ from tripclock.plans.options import StudyOptions
 from tripclock.sources import inputs
 from tripclock.sources.exports import read_export, write_export
 from tripclock.sources.layouts import DURATION, METER_PICKUP, TRIP_ID
+from tripclock.sources.scratch import scoped
 from tripclock.sources.store import Store
 
 METER_SPLIT = "meter_split"
@@ -21,6 +22,7 @@ CONTEST_UNLABELED = "contest_unlabeled"
 CLEAN_TRIPS = "clean_trips"
 
 
+@scoped
 def export_analysis_sample(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export a repeatable 0.05% sample of first-pass trips as one CSV file, ``analysis_sample``.
 
@@ -51,6 +53,7 @@ def open_meter_split(store: Store) -> tuple[DataFrame, DataFrame]:
     return training, holdout
 
 
+@scoped
 def prepare_meter_training(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn the meter files into clean trips, split 99.95% to 0.05% into training and holdout."""
     store = Store(spark, output_dir)
@@ -59,6 +62,7 @@ def prepare_meter_training(spark: SparkSession, data_dir: str, output_dir: str |
     return store.table(METER_SPLIT)
 
 
+@scoped
 def prepare_contest_train(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn the contest's labeled files into a training table of the trips under an hour."""
     store = Store(spark, output_dir)
@@ -67,6 +71,7 @@ def prepare_contest_train(spark: SparkSession, data_dir: str, output_dir: str |
     return store.table(CONTEST_TRAINING)
 
 
+@scoped
 def prepare_contest_test(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give the contest's unlabeled files the training table's features, as ``contest_unlabeled``."""
     store = Store(spark, output_dir)
@@ -75,6 +80,7 @@ def prepare_contest_test(spark: SparkSession, data_dir: str, output_dir: str | N
     return store.table(CONTEST_UNLABELED)
 
 
+@scoped
 def explore_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set up a SQL session on the meter records, and return the located trips whatever their duration.
 
@@ -101,6 +107,7 @@ def explore_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return explored
 
 
+@scoped
 def clean_trips_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the clean meter trips as ``clean_trips``, divided so that a month can be read alone."""
     trips = prepared.clean(spark, data_dir)
@@ -109,6 +116,7 @@ def clean_trips_table(spark: SparkSession, data_dir: str, output_dir: str | None
     return store.table(CLEAN_TRIPS)
 
 
+@scoped
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the meter records that each cleaning rule drops, and the negative durations that stay."""
     outcomes = cleaning.cleaning_outcomes(inputs.meter_trips(spark, data_dir))
@@ -120,12 +128,14 @@ def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@scoped
 def seeded_random_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the clean meter trips at random, 99.95% to 0.05%, without relying on their ids."""
     trips = prepared.clean(spark, data_dir)
     return splitting.split_by_position(trips).selectExpr(TRIP_ID, DURATION, "side")
 
 
+@scoped
 def reconcile_contest_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the contest trips that the meters recorded too, and check their stored durations."""
     matched = match_meter_records(inputs.contest_train(spark, data_dir), inputs.meter_trips(spark, data_dir))

@@ -19,6 +19,7 @@ from tripclock.operators.tables import fill_groups, local_table, names_table, un
 from tripclock.plans import prepared
 from tripclock.sources import inputs
 from tripclock.sources.layouts import CONTEST_PICKUP, DURATION, METER, METER_PICKUP
+from tripclock.sources.scratch import scoped
 
 CALENDAR_NUMBERS = ("pickup_month", "pickup_day", "pickup_hour", "pickup_minute")
 
@@ -41,6 +42,7 @@ def source_durations(meter: DataFrame, contest: DataFrame) -> DataFrame:
     return union_labeled(durations, "source").where(f"{DURATION} IS NOT NULL")
 
 
+@scoped
 def profile_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each numeric column of the first-pass meter trips and the raw contest trips."""
     sources = {
@@ -56,21 +58,25 @@ def top_calendar_levels(trips: DataFrame, pickup: str) -> DataFrame:
     return top_levels(trips.withColumns(fields), list(fields))
 
 
+@scoped
 def profile_calendar_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the first-pass meter trips for the most frequent levels of each calendar field."""
     return top_calendar_levels(prepared.first_pass(spark, data_dir), METER_PICKUP)
 
 
+@scoped
 def profile_contest_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the contest's labeled trips for the most frequent levels of each calendar field."""
     return top_calendar_levels(inputs.contest_train(spark, data_dir), CONTEST_PICKUP)
 
 
+@scoped
 def trips_per_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the clean trips that start on each weekday."""
     return prepared.clean(spark, data_dir).groupBy("pickup_dow").agg(F.expr("count(*) AS trips"))
 
 
+@scoped
 def trips_per_pickup_point(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the clean trips at each exact pickup point, to expose taxi ranks and stuck devices."""
     point = ("pickup_longitude", "pickup_latitude")
@@ -88,6 +94,7 @@ def trips_per_pickup_point(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@scoped
 def duration_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each source's short and long trips at one and at two hours, to choose the cap."""
     bands = ", ".join(f"{cut}, {cleaning.duration_band_sql(DURATION, cut)}" for cut in CANDIDATE_CUTS)
@@ -101,11 +108,13 @@ def duration_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill_groups(counts, local_table(spark, groups, "source string, cut_seconds int, band string"), ["trips"])
 
 
+@scoped
 def duration_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each source's durations in about 100 equal bins."""
     return histogram(_durations_by_source(spark, data_dir), DURATION, ["source"])
 
 
+@scoped
 def banded_duration_histograms(spark: SparkSession, data_dir: str, cut: int = cleaning.DURATION_CAP) -> DataFrame:
     """Count each source's trips under and over ``cut``, an hour by default, in separate histograms."""
     return banded_histograms(_durations_by_source(spark, data_dir), cut)
@@ -117,11 +126,13 @@ def banded_histograms(durations: DataFrame, cut: int = cleaning.DURATION_CAP) ->
     return histogram(durations.where(f"{DURATION} != {cut}").withColumn("band", band), DURATION, ["source", "band"])
 
 
+@scoped
 def duration_box_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute a box plot of duration for each pickup hour, with the long trips still in."""
     return summaries.box_stats(prepared.first_pass(spark, data_dir), DURATION, ["pickup_hour"])
 
 
+@scoped
 def duration_summary_by_cell(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the clean trips' durations for each small pickup area on the globe."""
     cells = (
@@ -136,6 +147,7 @@ def duration_summary_by_cell(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.six_number_summary(cells, DURATION, ["lon_cell", "lat_cell"]).drop("missing")
 
 
+@scoped
 def source_duration_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test, for each pickup hour, whether the two training sources differ in mean duration."""
     sources = {
@@ -146,6 +158,7 @@ def source_duration_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return welch_tests(trips, [DURATION], "source", inputs.SOURCES, by=["pickup_hour"]).drop("column_name")
 
 
+@scoped
 def split_balance_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether the holdout resembles the training side, in the label and each model input."""
     columns = [DURATION, *NUMBERS, "pickup_month", "pickup_hour"]
@@ -154,6 +167,7 @@ def split_balance_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill_groups(tests, names_table(spark, "column_name", columns), ["n_holdout", "n_train"])
 
 
+@scoped
 def approx_trip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the raw meter records' numeric columns in one pass, with estimated quartiles."""
     meter = cleaning.with_duration(inputs.meter_trips(spark, data_dir))
@@ -161,6 +175,7 @@ def approx_trip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.selectExpr("column_name", *summaries.SUMMARY_COLUMNS)
 
 
+@scoped
 def approx_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each meter column's number of distinct values, to see which can be categories."""
     return approximate_distinct_counts(inputs.meter_trips(spark, data_dir), list(METER.fields))

@@ -28,6 +28,7 @@ from tripclock.operators.tables import local_table
 from tripclock.plans import prepared
 from tripclock.sources import inputs
 from tripclock.sources.layouts import COORDINATES, DURATION, METER_PICKUP, TRIP_ID
+from tripclock.sources.scratch import scoped
 from tripclock.sources.store import Store
 
 WEEKDAY = "pickup_dow"
@@ -69,6 +70,7 @@ def fit_feature_sets(trips: DataFrame) -> dict[str, OlsFit]:
     return _fit_feature_sets(_candidate_cells(trips))
 
 
+@scoped
 def term_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate the duration and the candidate terms with each other, to spot redundant ones."""
     moments = _with_weekday_code(_candidate_cells(prepared.first_pass(spark, data_dir))).select([DURATION, *CANDIDATES])
@@ -80,6 +82,7 @@ def term_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_table(spark, rows, "variable_a string, variable_b string, n bigint, correlation double")
 
 
+@scoped
 def explore_ols_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a first plain model on all located trips: weekday, passengers and coordinates.
 
@@ -93,6 +96,7 @@ def explore_ols_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_table(spark, [(term, fit.estimates.get(term)) for term in fit.terms], "term string, estimate double")
 
 
+@scoped
 def select_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit the three nested feature sets in one pass and test every term.
 
@@ -103,6 +107,7 @@ def select_features(spark: SparkSession, data_dir: str, output_dir: str | None =
     return coefficient_table(spark, fits)
 
 
+@scoped
 def ols_fit_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the three feature sets by explained share, F test and exact residual quartiles."""
     trips = prepared.first_pass(spark, data_dir)
@@ -126,6 +131,7 @@ def ols_fit_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_table(spark, fits).join(F.broadcast(quartiles), "feature_set", "left")
 
 
+@scoped
 def ols_weekday_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the widest feature set with the weekday as a category, and test every term.
 
@@ -138,12 +144,14 @@ def ols_weekday_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     return coefficient_table(spark, {"weekday_factor": fit}).drop("feature_set")
 
 
+@scoped
 def backward_elimination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the weakest candidate term and refit until all that remain are significant at 5%."""
     moments = _with_weekday_code(_candidate_cells(prepared.first_pass(spark, data_dir)))
     return eliminate_backward(spark, moments, DURATION, CANDIDATES)
 
 
+@scoped
 def monthly_ols_fits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the chosen features on each month's clean trips, to see whether their weights are stable."""
     terms = [*COORDINATES, "pickup_hour", "passenger_count"]
@@ -157,6 +165,7 @@ def monthly_ols_fits(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_table(spark, rows, schema)
 
 
+@scoped
 def influential_contest_trips(spark: SparkSession, data_dir: str, top: int = 100) -> DataFrame:
     """List the contest training trips that pull hardest on a linear fit, such as those with far coordinates.
 

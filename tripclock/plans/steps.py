@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -15,8 +16,10 @@ Result = TypeVar("Result")
 def run_together(spark: SparkSession, steps: Mapping[str, Callable[[], Result]]) -> dict[str, Result]:
     """Submit the steps at once, so that the cluster stays busy while one is in its small last stages.
 
-    They keep the caller's job group and tags. If one fails, the others finish before it is raised.
+    They keep the caller's workspace, job group and tags. If one fails, the others finish before it is raised.
     """
     with ThreadPoolExecutor() as pool:
-        running = {name: pool.submit(inheritable_thread_target(spark)(step)) for name, step in steps.items()}
+        running = {
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for name, step in steps.items()
+        }
     return {name: step.result() for name, step in running.items()}

@@ -20,6 +20,7 @@ from tripclock.plans.training import train_and_save
 from tripclock.sources import inputs
 from tripclock.sources.exports import predictions_name, write_predictions
 from tripclock.sources.files import listing_digest
+from tripclock.sources.scratch import scoped
 from tripclock.sources.store import Store
 
 HOLDOUT_ERRORS = "holdout_errors"
@@ -35,6 +36,7 @@ _RAW_INPUTS = {"meter": "meter_lines", "contest": "contest_train_lines"}
 _TYPED_INPUTS = {"meter": "meter_trips", "contest": "contest_train"}
 
 
+@scoped
 def run_duration_study(
     spark: SparkSession,
     data_dir: str,
@@ -82,6 +84,7 @@ def run_duration_study(
     return store.table(HOLDOUT_ERRORS).selectExpr("model", "training_trips", "n", "rmse", "mae")
 
 
+@scoped
 def run_study(
     spark: SparkSession,
     data_dir: str,
@@ -111,6 +114,7 @@ def run_study(
     return store.table(HOLDOUT_ERRORS)
 
 
+@scoped
 def run_study_with_options(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the study with three sets of options, each in a subfolder of its name, and compare their errors."""
     store = Store(spark, output_dir)

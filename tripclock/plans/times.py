@@ -8,11 +8,13 @@ from tripclock.functions import clock
 from tripclock.operators.cleaning import DURATION_CAP, calendar_features
 from tripclock.sources import inputs
 from tripclock.sources.layouts import DURATION, METER_DROPOFF, METER_PICKUP, TRIP_ID
+from tripclock.sources.scratch import scoped
 
 # The zone whose clocks the meters show.
 CITY_ZONE = "America/New_York"
 
 
+@scoped
 def pickup_calendar_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive every calendar field of each pickup: both day numbers, and the weekday both ways."""
     return (
@@ -31,6 +33,7 @@ def pickup_calendar_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@scoped
 def trip_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive each meter record's signed duration, in whole seconds and whole minutes."""
     durations = {
@@ -40,6 +43,7 @@ def trip_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.meter_trips(spark, data_dir).withColumns(durations).selectExpr(TRIP_ID, *durations)
 
 
+@scoped
 def clock_change_trips(spark: SparkSession, data_dir: str, zone: str = CITY_ZONE) -> DataFrame:
     """List the trips whose wall-clock duration is wrong because the clocks changed on the way.
 
@@ -58,6 +62,7 @@ def clock_change_trips(spark: SparkSession, data_dir: str, zone: str = CITY_ZONE
     )
 
 
+@scoped
 def pickup_epoch_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each pickup time into epoch seconds, and those into a time and a date as text."""
     texts = {

@@ -23,7 +23,8 @@ from tripclock.plans.options import StudyOptions
 from tripclock.plans.steps import run_together
 from tripclock.sources import exports, inputs
 from tripclock.sources.layouts import CONTEST_PICKUP, METER_PICKUP, PREDICTION, TRIP_ID
-from tripclock.sources.store import Store, materialize
+from tripclock.sources.scratch import materialize, scoped
+from tripclock.sources.store import Store
 
 _HAS_LEAKED = "(meter_copies + contest_copies > 0)"
 
@@ -57,6 +58,7 @@ def _training_and_holdout(spark: SparkSession, data_dir: str) -> tuple[Mapping[s
     return {"meter": training, "contest": prepared.contest_training(spark, data_dir)}, holdout
 
 
+@scoped
 def train_duration_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and save ``meter_model`` and ``contest_model``, and report the saved weights."""
     store = Store(spark, output_dir)
@@ -65,6 +67,7 @@ def train_duration_models(spark: SparkSession, data_dir: str, output_dir: str |
     return weights_table(spark, run_together(spark, fits))
 
 
+@scoped
 def train_mllib_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit the contest model as a stock MLlib pipeline, save it and report the saved weights.
 
@@ -79,6 +82,7 @@ def train_mllib_model(spark: SparkSession, data_dir: str, output_dir: str | None
     return local_table(spark, weights.items(), "term string, weight double")
 
 
+@scoped
 def score_holdout(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save both models, and export each one's holdout predictions as a CSV file.
 
@@ -103,12 +107,14 @@ def score_holdout(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return union_labeled(exported, "model")
 
 
+@scoped
 def evaluate_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the two sources' models on the meter holdout by five error metrics."""
     training, holdout = _training_and_holdout(spark, data_dir)
     return compare_models(holdout, fit_each(spark, training)).drop("training_trips")
 
 
+@scoped
 def score_contest_test(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save the contest model and export its prediction for each unlabeled contest trip.
 
@@ -122,6 +128,7 @@ def score_contest_test(spark: SparkSession, data_dir: str, output_dir: str | Non
     return exports.read_export(spark, folder, scored.schema)
 
 
+@scoped
 def unscorable_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the clean meter trips that the contest model can't encode, with the reason."""
     encoding = Encoding.fit(complete_trips(prepared.contest_training(spark, data_dir)))
@@ -132,6 +139,7 @@ def unscorable_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@scoped
 def score_new_files(
     spark: SparkSession,
     data_dir: str,
@@ -167,6 +175,7 @@ def _holdout_with_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_copies(holdout, {f"{source}_copies": complete_trips(trips) for source, trips in sources.items()})
 
 
+@scoped
 def leaked_holdout_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the holdout trips that a model was trained on after all, under another id.
 
@@ -176,6 +185,7 @@ def leaked_holdout_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return _holdout_with_copies(spark, data_dir).where(_HAS_LEAKED).select(TRIP_ID, "meter_copies", "contest_copies")
 
 
+@scoped
 def holdout_errors_without_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure both models' holdout errors without the trips that either was trained on under another id."""
     models = fit_each(spark, _training_and_holdout(spark, data_dir)[0])

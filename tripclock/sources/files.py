@@ -11,6 +11,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# The same folder, as a stream's own session gets it from the session that started the stream.
+HANDED_FOLDER_SETTING = "spark.tripclock.sharedFolder"
 
 
 @cache
@@ -18,16 +20,21 @@ def _local_folder() -> str:
     return Path(tempfile.mkdtemp(prefix="tripclock-")).as_uri()
 
 
+def shared_folder(spark: SparkSession) -> str | None:
+    """The folder that all executors share, if the session names one."""
+    named = spark.conf.get(HANDED_FOLDER_SETTING, None) or spark.conf.get(SHARED_FOLDER_SETTING, None)
+    return named or spark.sparkContext.getCheckpointDir()
+
+
 def work_folder(spark: SparkSession) -> str:
     """A new path under the folder that all executors share and that outlives each of them.
 
     The cluster names that folder in ``spark.checkpoint.dir``. Only a local session may leave the
     setting out; it then gets a temporary folder, and its settings stay as they are.
     """
-    context = spark.sparkContext
-    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    shared = shared_folder(spark)
     if not shared:
-        if not context.master.startswith("local"):
+        if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         shared = _local_folder()
     return f"{shared.rstrip('/')}/tripclock-{uuid.uuid4().hex}"
@@ -61,6 +68,10 @@ class FileSystem:
         if self.exists(target) or not self._hadoop.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
+    def remove(self, path: str) -> None:
+        """Delete a working folder with all that it holds. Only the workspace that made it may ask for this."""
+        self._hadoop.delete(self._path(path), True)
+
     def read_text(self, path: str) -> str:
         with closing(self._hadoop.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()

@@ -2,7 +2,7 @@
 
 Typed tables are Parquet, at ``<folder>/<name>.parquet``. Raw files may lie there already landed,
 as a Parquet table of numbered lines, or as they came, as CSV files in ``<folder>/<name>/``. Where a
-typed table is absent, its raw files are read instead.
+typed table is absent, its raw files are parsed instead, once per job.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from tripclock.sources import layouts
 from tripclock.sources.files import FileSystem
 from tripclock.sources.headers import HeadedFiles
 from tripclock.sources.records import parse_lines
+from tripclock.sources.scratch import once_per_job
 from tripclock.sources.store import Store
 from tripclock.sources.text import TextFiles, land_new_files, read_text_files
 
@@ -86,7 +87,7 @@ def records(spark: SparkSession, data_dir: str, name: str, landing: Store | None
 def _read_trips(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if _has_table(spark, data_dir, name):
         return _read_table(spark, data_dir, name)
-    return records(spark, data_dir, _RAW_FILES[name])
+    return once_per_job((str(data_dir), name), lambda: records(spark, data_dir, _RAW_FILES[name]))
 
 
 def meter_trips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,8 @@ from tripclock.operators.lookups import Lookup
 from tripclock.sources.files import FileSystem, list_files
 from tripclock.sources.layouts import Layout
 from tripclock.sources.records import infer_layout, parse_lines
-from tripclock.sources.store import Store, materialize
+from tripclock.sources.scratch import materialize
+from tripclock.sources.store import Store
 
 # A file that was written again, with another size or time, is another file.
 _FILE = ["file_name", "size", "modified"]

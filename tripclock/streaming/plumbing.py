@@ -6,11 +6,14 @@ import uuid
 from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from tripclock.operators.lookups import Lookup
+from tripclock.sources.files import HANDED_FOLDER_SETTING, shared_folder
+from tripclock.sources.scratch import scoped
 from tripclock.sources.store import Store
 from tripclock.sources.text import with_origin
 
@@ -58,13 +61,21 @@ def read_text_inbox(spark: SparkSession, folder: str, files_per_batch: int = FIL
 
 
 def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
-    """The same stream in a session of its own, which has the caller's settings and then these."""
+    """The same stream in a session of its own, which has the caller's settings and then these.
+
+    Spark doesn't let a session change the cluster's own settings. Of those, only the shared folder
+    matters to a batch, so it is handed over under another name.
+    """
     caller = rows.sparkSession
     session = caller.newSession()
     fresh = session.conf.getAll
-    for name, value in {**caller.conf.getAll, **settings}.items():
-        if fresh.get(name) != value:
-            session.conf.set(name, value)
+    for name, value in {**caller.conf.getAll, HANDED_FOLDER_SETTING: shared_folder(caller), **settings}.items():
+        try:
+            if value is not None and fresh.get(name) != value:
+                session.conf.set(name, value)
+        except AnalysisException as error:
+            if not (error.getCondition() or "").startswith("CANNOT_MODIFY"):
+                raise
     view = f"stream_{uuid.uuid4().hex}"
     rows.createGlobalTempView(view)
     try:
@@ -96,8 +107,12 @@ def commit_batches(
     name: str,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Have ``commit`` save each batch to the store's ``name`` exactly once, labeled with the batch's number."""
+    """Have ``commit`` save each batch to the store's ``name`` exactly once, labeled with the batch's number.
+
+    The working tables of a batch are removed as soon as it is saved.
+    """
 
+    @scoped
     def commit_once(batch: DataFrame, number: int) -> None:
         label = str(number)
         if store.has(name, label):
