@@ -8,6 +8,7 @@ gathered by one array operation. The ids equal those of the whole text.
 from __future__ import annotations
 
 import os
+from abc import ABC, abstractmethod
 from collections.abc import Callable
 from functools import lru_cache
 
@@ -34,29 +35,35 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-class Encoder:
+class SegmentEncoder(ABC):
     """A tokenizer with a bounded memory of the segments that it has encoded."""
 
-    def __init__(self, definition: str) -> None:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self.vocabulary_size = self._tokenizer.get_vocab_size()
+    def __init__(self) -> None:
         self._known = pa.table({"segment": pa.array([], pa.binary()), "ids": pa.array([], pa.binary())})
         self._recurred = np.empty(0, bool)
         data, bounds = buffers(pa.array([_PROBE]))
-        in_parts, whole = (buffers(self._tokenize(binary_array(data, at)))[0] for at in (_cuts(data, bounds), bounds))
-        self._cuts_at_words = np.array_equal(in_parts, whole)
+        cuts = (self._cuts(data, bounds), bounds)
+        self._cuts_at_words = np.array_equal(*(buffers(self._tokenize(binary_array(data, at)))[0] for at in cuts))
 
-    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, each followed by ``end_id``, and their offsets. A null is an empty text."""
+    @abstractmethod
+    def _encode_each(self, texts: list[str]) -> list[list[int]]:
+        """The ids of each text, without special tokens."""
+
+    def _cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        return _word_ends(data, bounds)
+
+    def plain_ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, and their offsets. A null is an empty text."""
         data, bounds = buffers(texts)
-        cuts = _cuts(data, bounds) if self._cuts_at_words else np.unique(bounds)
+        cuts = self._cuts(data, bounds) if self._cuts_at_words else np.unique(bounds)
         segments = binary_array(data, cuts).dictionary_encode()
         ids, places = buffers(self._ids_of(segments.dictionary).take(segments.indices))
-        offsets = places[np.searchsorted(cuts, bounds)] // ID_TYPE.itemsize
-        return np.insert(ids.view(ID_TYPE), offsets[1:], end_id), offsets + np.arange(len(offsets))
+        return ids.view(ID_TYPE), places[np.searchsorted(cuts, bounds)] // ID_TYPE.itemsize
+
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """Like :meth:`plain_ids`, with ``end_id`` after each text."""
+        ids, offsets = self.plain_ids(texts)
+        return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
     def _ids_of(self, segments: pa.Array) -> pa.Array:
         """The ids of distinct segments, from memory where possible."""
@@ -78,13 +85,27 @@ class Encoder:
     def _tokenize(self, segments: pa.Array) -> pa.Array:
         texts, ids = [segment.decode(errors="replace") for segment in segments.to_numpy(zero_copy_only=False)], []
         for first in range(0, len(texts), _SEGMENTS_PER_CALL):
-            part = texts[first : first + _SEGMENTS_PER_CALL]
-            ids += [encoding.ids for encoding in self._tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+            ids += self._encode_each(texts[first : first + _SEGMENTS_PER_CALL])
         lists = pa.array(ids, pa.list_(pa.uint32()))
         return binary_array(lists.values.to_numpy(), lists.offsets.to_numpy() * ID_TYPE.itemsize)
 
 
-def _cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+class Encoder(SegmentEncoder):
+    """A tokenizer of the ``tokenizers`` library."""
+
+    def __init__(self, definition: str) -> None:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self.vocabulary_size = self._tokenizer.get_vocab_size()
+        super().__init__()
+
+    def _encode_each(self, texts: list[str]) -> list[list[int]]:
+        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+
+def _word_ends(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The bounds of the texts, and the places in them where a word surely ends."""
     before, after = data[:-1], data[1:]
     # Visible ASCII characters, and the two-byte characters from U+00C0 on, are not white space.
