@@ -12,6 +12,7 @@ STATEMENTS = {
     jobs.filter_urls: jobs_sql.URL_VERDICTS,
     jobs.group_near_duplicates: jobs_sql.NEAR_DUPLICATE_GROUPS,
     jobs.find_contamination: jobs_sql.BENCHMARK_HITS,
+    jobs.audit_filter_orders: jobs_sql.FILTER_ORDER_COUNTS,
 }
 
 URLS = [
@@ -27,9 +28,16 @@ def folder(request, spark, sample, tmp_path) -> str:
         return sample.folder
     texts = {doc_id: text for doc_id, text in odd_rows() if doc_id is not None}
     texts |= {1: "One two", 2: "one\tTWO", 3: "one two three", 4: "one, two; three"}
+    # Just within and just beyond each limit of the audited filters.
+    distinct = [f"w{n}" for n in range(65)]
+    texts |= {5: "\x0b".join(distinct[:50]), 6: " \x0c".join(distinct[:49]), 7: "\xa0".join(distinct)}
+    texts |= {8: " ".join(distinct + ["w0"] * 35), 9: " ".join(distinct + ["w0"] * 36), 10: "A" + "😀" * 19}
+    texts |= {11: "A" + "É" * 18, 12: "a|b", 13: "a|b"}
+    docs = [(doc_id, text, (None, "", "web", "Web")[doc_id % 4]) for doc_id, text in texts.items()]
     items = [(10, "ONE two"), (9, "two"), (9, "three"), (3, None), (4, "..."), (5, texts[1007]), (6, texts[1006][:900])]
     tables = {
-        "documents": table(spark, "doc_id long, text string", texts.items()),
+        "documents": table(spark, "doc_id long, text string, source string", docs),
+        "labels": table(spark, "doc_id long, quality int, toxic int", [(n, n % 2, n % 3 or None) for n in range(1005)]),
         "benchmark": table(spark, "item_id long, text string", items),
         "pages": table(spark, "page_id long, url string", enumerate(URLS)),
     }
@@ -41,6 +49,6 @@ def folder(request, spark, sample, tmp_path) -> str:
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
 def test_job_matches_sql(spark, folder, job):
     database = duckdb.connect()
-    for name in ("documents", "benchmark", "pages"):
+    for name in ("documents", "labels", "benchmark", "pages"):
         database.read_parquet(f"{folder}/{name}.parquet").create_view(name)
     assert_table(job(spark, folder), database.sql(STATEMENTS[job]).to_arrow_table())

@@ -2,9 +2,10 @@
 
 - Filtering: ``language``, ``quality``, ``toxicity``, ``urls`` and ``decontamination``.
 - Duplicates and neighbours: ``lines``, ``minhash`` and ``neighbours``.
-- Output: ``packing`` and ``records``.
+- Output: ``packing``, ``records`` and ``sharding``.
+- Analysis: ``alignment`` of two tokenizers, and ``filter_audit``.
 - ``jobs`` applies each operator to the tables of an input folder.
 
-A document is a row with an integer ``doc_id`` and a ``text``. Operators read no other column, so
-further columns may have any name. Nothing else in the library depends on this subpackage.
+A document is a row with an integer ``doc_id`` and a ``text``. Operators read only the columns
+that they name, so further ones may have any name. Nothing else in the library depends on this subpackage.
 """

@@ -1,20 +1,37 @@
 """Each operator as a job on the tables of an input folder.
 
-The tables are Parquet, at ``<folder>/<name>.parquet``: ``documents`` (doc_id, text, lang),
+The tables are Parquet, at ``<folder>/<name>.parquet``: ``documents`` (doc_id, text, lang, source),
 ``labels`` (doc_id, quality, toxic), ``benchmark`` (item_id, text), ``pages`` (page_id, url) and
 ``embeddings`` (vec_id, embedding).
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripclock.llm import decontamination, language, lines, minhash, packing, quality, records, toxicity, urls
+from tripclock.functions.sqltext import array_literal
+from tripclock.llm import (
+    alignment,
+    decontamination,
+    filter_audit,
+    language,
+    lines,
+    minhash,
+    packing,
+    quality,
+    records,
+    sharding,
+    toxicity,
+    urls,
+)
 from tripclock.llm.neighbours import NeighbourIndex
 from tripclock.llm.sampling import held_out
 from tripclock.sources.files import work_folder
 from tripclock.sources.inputs import table_path
+from tripclock.sources.scratch import scoped
 
 # A score from here on predicts label 1.
 DECISION_THRESHOLD = 0.3
@@ -47,6 +64,7 @@ def _decisions(scores: DataFrame, is_held_out: Column) -> DataFrame:
     return scores.select("doc_id", is_held_out.alias("held_out"), "score", predicted.alias("predicted"))
 
 
+@scoped
 def classify_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity. The labels of a quarter of them are held out."""
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
@@ -55,6 +73,7 @@ def classify_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return _decisions(toxicity.score_toxicity(docs, model), is_held_out)
 
 
+@scoped
 def classify_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for quality. The labels of a fifth of them are held out."""
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
@@ -63,6 +82,7 @@ def classify_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return _decisions(quality.score_quality(docs, network), is_held_out)
 
 
+@scoped
 def predict_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language. A quarter of the documents are held out from training."""
     docs, is_held_out = read_table(spark, data_dir, "documents"), held_out(folds=4, remainder=2)
@@ -70,6 +90,7 @@ def predict_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.select("doc_id", is_held_out.alias("held_out"), "lang_pred", "score")
 
 
+@scoped
 def search_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the 20 largest inner products among all embeddings, for each one whose id is divisible by 20."""
     embeddings = read_table(spark, data_dir, "embeddings")
@@ -112,3 +133,30 @@ def export_token_records(spark: SparkSession, data_dir: str, output: str | None
     records.write_token_records(read_table(spark, data_dir, "documents"), folder)
     stored = records.read_token_records(spark, folder)
     return stored.selectExpr("doc_id", "start", "octet_length(ids) div 4 AS n_tokens", "crc32(ids) AS ids_crc32")
+
+
+def _digest_of_groups(groups: bytes) -> str:
+    return hashlib.sha256(groups).hexdigest() if groups else ""
+
+
+def align_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Align each document's byte-level and SentencePiece tokens, and rate its links by the whole corpus."""
+    aligned = alignment.align_tokenizers(read_table(spark, data_dir, "documents"), describe=_digest_of_groups)
+    return aligned.withColumnRenamed("groups", "groups_sha256")
+
+
+def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place all documents in 16 shards of nearly equal bytes, by language, source and size."""
+    placed = sharding.assign_shards(read_table(spark, data_dir, "documents"), shards=16)
+    # Shards that are balanced by bytes are all cut anew for another count, so none can be named for one more.
+    return placed.selectExpr("doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard")
+
+
+@scoped
+def audit_filter_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, for each source, what five filters remove in each of their 120 orders. The filters go by A to E."""
+    flags = filter_audit.flag_documents(*(read_table(spark, data_dir, name) for name in ("documents", "labels")))
+    filters = [*filter_audit.TEXT_RULES, filter_audit.DUPLICATE]
+    letters = f"transform(filter_order, name -> char(ascii('A') - 1 + array_position({array_literal(filters)}, name)))"
+    report = filter_audit.audit_filters(flags, filters, list(filter_audit.LABEL_MARKS))
+    return report.withColumn("filter_order", F.expr(f"array_join({letters}, '')")).drop("filter")

@@ -64,3 +64,36 @@ hits AS (
 SELECT doc_id, coalesce(n_words, 0) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(items), 0) AS n_items,
        sha256(coalesce(array_to_string(items, ','), '')) AS items_sha256, coalesce(n_hit, 0) > 0 AS contaminated
 FROM documents LEFT JOIN (SELECT DISTINCT doc_id, n_words FROM runs) USING (doc_id) LEFT JOIN hits USING (doc_id)"""
+
+FILTER_ORDER_COUNTS = f"""
+WITH RECURSIVE letters(letter) AS (VALUES ('A'), ('B'), ('C'), ('D'), ('E')),
+orders(filter_order) AS (
+    SELECT '' UNION ALL SELECT filter_order || letter FROM orders JOIN letters ON NOT contains(filter_order, letter)),
+texts AS (
+    SELECT doc_id, coalesce(source, '') AS part, coalesce(text, '') AS body,
+           regexp_extract_all(body, '{_SHINGLE_WORD}') AS words
+    FROM documents),
+judged AS (
+    SELECT doc_id, part, concat(
+        if(len(words) < 50, 'A', ''),
+        if(100 * len(list_distinct(words)) < 65 * len(words), 'B', ''),
+        if(100 * len(regexp_extract_all(body, '[A-Z]')) > 5 * length(body), 'C', ''),
+        if(regexp_matches(body, '[#$%&*|]'), 'D', ''),
+        if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', '')) AS fails
+    FROM texts),
+patterns AS (
+    SELECT part, fails, count(*) AS n, count(*) FILTER (quality = 1) AS good, count(*) FILTER (toxic = 1) AS toxic
+    FROM judged LEFT JOIN labels USING (doc_id) GROUP BY ALL),
+steps AS (
+    SELECT *, filter_order[step] AS letter, contains(fails, letter) AS fails_here,
+           translate(fails, left(filter_order, step - 1), '') <> fails AS is_gone,
+           fails_here AND NOT is_gone AS goes_here
+    FROM patterns, orders, (SELECT unnest(range(1, 6))::INTEGER AS step) WHERE length(filter_order) = 5),
+counts AS (
+    SELECT part, filter_order, step, letter,
+           sum(if(fails_here OR is_gone, 0, n))::BIGINT AS kept, sum(if(goes_here, n, 0))::BIGINT AS removed,
+           sum(if(fails_here AND is_gone, n, 0))::BIGINT AS redundant,
+           sum(if(fails = letter, n, 0))::BIGINT AS unique_fails,
+           sum(if(goes_here, good, 0))::BIGINT AS good_lost, sum(if(goes_here, toxic, 0))::BIGINT AS toxic_lost
+    FROM steps GROUP BY ALL)
+SELECT * EXCLUDE (letter), (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley FROM counts"""
