@@ -2,6 +2,8 @@
 
 import random
 import re
+import time
+from decimal import Decimal
 from fractions import Fraction
 from itertools import combinations
 from types import SimpleNamespace
@@ -13,7 +15,9 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import CLASHING, components, documents, odd_rows, prose, words
 from tests.support.assertions import assert_rows, rows_of
 from tests.support.tables import table
-from tripclock.llm import lines, linking, minhash
+from tripclock.llm import edits, lines, linking, minhash
+from tripclock.llm.edits import EditSimilarity
+from tripclock.llm.line_search import SimHashIndex
 
 
 def edited(draw: random.Random, text: str, changes: int) -> str:
@@ -44,8 +48,9 @@ def test_shared_buckets_of_chains_lose_no_link_and_a_group_of_copies_takes_linea
 
     index = SimpleNamespace(
         keys=30,
-        buckets=lambda _: "sequence(1L, 30L)",
+        keyed=lambda rows: rows.selectExpr("*", "explode(sequence(1L, 30L)) AS bucket"),
         is_near=lambda a, b: f"abs({a} - {b}) <= 2",
+        is_likely=lambda a, b: "true",
         first_shared_bucket=lambda a, b: "1",
     )
     found = linking.link_similar(linking.bucket_members(signatures, index), signatures, index, confirm)
@@ -124,7 +129,7 @@ def removed_documents(spark, texts: list[list[str]], **options) -> list[int]:
 
 
 @pytest.mark.parametrize("percent", [50, 70, 80, 100])
-def test_lines_are_linked_by_their_edit_similarity_alone(spark, percent):
+def test_the_exact_search_links_lines_by_their_edit_similarity_alone(spark, percent):
     draw, texts = random.Random(percent), []
     for size in [*range(1, 22), 50, 100]:
         allowed = size * (100 - percent) // 100
@@ -139,7 +144,72 @@ def test_lines_are_linked_by_their_edit_similarity_alone(spark, percent):
     texts = [text for text in texts if text]
     numbers = range(len(texts))
     roots = components(numbers, [(a, b) for a, b in combinations(numbers, 2) if similar(texts[a], texts[b], percent)])
-    assert removed_documents(spark, texts, min_similarity=percent / 100) == [n for n in numbers if roots[n] != n]
+    removed = removed_documents(spark, texts, min_similarity=percent / 100, recall=1)
+    assert removed == [n for n in numbers if roots[n] != n]
+
+
+def with_edits(draw: random.Random, line: list[str], count: int) -> list[str]:
+    """The line after replacing, dropping or adding a word at so many random places."""
+    places = set(draw.sample(range(len(line)), count))
+    changed = (draw.choice([["x"], [], [word, "y"]]) if n in places else [word] for n, word in enumerate(line))
+    return [word for own in changed for word in own]
+
+
+def test_the_simhash_search_finds_the_share_that_it_is_sized_for_at_every_length(spark):
+    draw, pairs = random.Random(4), []
+    for size, count in ((5, 200), (10, 200), (40, 200), (300, 100), (2000, 20)):
+        pairs += [(size, percent, words(draw, size)) for percent in (80, 90) for _ in range(count)]
+    texts = [text for size, percent, base in pairs for text in (base, with_edits(draw, base, size * (100 - percent) // 100))]
+    removed = set(removed_documents(spark, texts))
+    assert not removed & set(range(0, len(texts), 2))
+    found = {kind[:2]: [2 * n + 1 in removed for n, pair in enumerate(pairs) if pair[:2] == kind[:2]] for kind in pairs[::20]}
+    assert all(np.mean(own) >= (0.8 if percent == 80 else 0.95) for (_, percent), own in found.items())
+    assert np.mean([hit for (_, percent), own in found.items() for hit in own if percent == 80]) >= 0.9
+
+
+def test_tables_follow_from_similarity_and_recall_and_a_pair_is_made_in_its_smallest_bucket(spark):
+    def index(threshold: str, recall: float) -> SimHashIndex:
+        return SimHashIndex.for_recall(EditSimilarity(Decimal(threshold)), recall)
+
+    assert 1 == index("1", 0.9).keys < index("0.9", 0.9).keys < index("0.8", 0.9).keys < index("0.8", 0.99).keys
+    with pytest.raises(ValueError, match="exact search"):
+        index("0.4", 0.9)
+    own = index("0.8", 0.9)
+    pair = table(spark, "x array<int>, y array<int>", [([-(2**31), -9, -2, 3, 2**31 - 1], [-(2**31), -2, 0, 3, 2**31 - 1])])
+    pair = pair.selectExpr("named_struct('blocks', x) AS a", "named_struct('blocks', y) AS b")
+    first, second = ({row.bucket for row in own.keyed(pair.selectExpr(f"{end} AS signature")).collect()} for end in "ab")
+    assert len(first & second) == 6 and min(first & second) == pair.selectExpr(own.first_shared_bucket("a", "b")).first()[0]
+
+
+def test_different_words_never_pass_for_equal(spark):
+    texts = "if(id < 200000, 'sku' || id, 'Order number ' || id) AS text"
+    docs = spark.range(220_000).selectExpr("id AS doc_id", texts)
+    assert lines.deduplicate_lines(docs).where("size(removed_lines) > 0").isEmpty()
+
+
+@pytest.mark.parametrize("exact_words", [4096, 0], ids=["full distance", "anchors alone"])
+def test_the_decision_on_a_pair_is_that_of_its_edit_distance(spark, monkeypatch, exact_words):
+    monkeypatch.setattr(edits, "EXACT_WORDS", exact_words)
+    draw, pairs = random.Random(5), []
+    for size in (1, 4, 5, 30, 126, 127, 128, 129, 254, 400) * 12:
+        base = draw.choices(words(draw, draw.choice([3, 50, 5000])), k=size)
+        pairs.append((base, with_edits(draw, base, int(size * draw.uniform(0.1, 0.3)))))
+    decision = EditSimilarity(Decimal("0.8")).holds("a", "b")
+    found = [is_similar for (is_similar,) in rows_of(table(spark, "a array<string>, b array<string>", pairs).selectExpr(decision))]
+    wanted = [similar(*pair) for pair in pairs]
+    assert 30 < sum(wanted) < 100 and all(true for accepted, true in zip(found, wanted) if accepted)
+    assert sum(found) >= (1 if exact_words else 0.75) * sum(wanted)
+
+
+def test_very_long_lines_are_aligned_on_their_anchors_in_seconds(spark):
+    draw = random.Random(6)
+    shifted, moved, swapped = (words(draw, size) for size in (200_000, 30_000, 30_000))
+    texts = [shifted, words(draw, 300, "east") + shifted]
+    texts += [moved, with_edits(draw, moved[5000:5300] + moved[:5000] + moved[5300:], 3000)]
+    texts += [swapped, swapped[15_000:] + swapped[:15_000]]
+    started = time.monotonic()
+    assert removed_documents(spark, texts) == [1, 3]
+    assert time.monotonic() - started < 90
 
 
 def test_long_lines_are_linked_wherever_they_differ(spark):

@@ -1,209 +1,153 @@
 """Removing lines that repeat across a corpus, exactly or nearly, in DataFrame code alone.
 
-A line is normalised to its lower-case words. Equal lines merge in an aggregate. The distinct ones
-meet on their rarest shingles, which are runs of a few words, and are linked if their edit distance
-confirms the match. Of each connected group, the first occurrence stays.
-
-No similar pair is missed. An edit spoils only the shingles that cover it, so a line has a bounded
-number that a similar line lacks. With all shingles in one order, the first that the two share is
-therefore among the first few of each. Rare ones come first, which keeps the buckets small.
+A line is normalised to its lower-case words and fingerprinted where it is read. Equal lines merge in
+an aggregate. The distinct ones meet on pairs of their SimHash blocks (:mod:`line_search`). Only for
+those that met another are the words read again, and they are linked if their edit distance confirms
+the match (:mod:`edits`). Of each connected group, the first occurrence stays.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import replace
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripclock.functions.sqltext import quoted
-from tripclock.llm.linking import Table, bucket_members, link_similar
+from tripclock.llm.edits import EditSimilarity
+from tripclock.llm.line_search import ShingleIndex, SimHashIndex, outlines
+from tripclock.llm.linking import Confirm, Table, bucket_members, link_similar
+from tripclock.llm.salting import DRAWN_SALTS, per_salt, salted
 from tripclock.llm.tasks import spread, texts_of
-from tripclock.operators.prefilter import prefiltered
-from tripclock.sources.scratch import materialize
-
-# Longer shingles are rarer, but an edit spoils more of them. This affects the work but not the result.
-MAX_SHINGLE_WORDS = 4
-# Each word sets one bit of its line's bitmap, which has this many 64-bit parts.
-BITMAP_PARTS = 8
-
-# Words are numbered by 20 bits of their hash. Spelling each as one character makes the edit distance count words.
-_WORD_NUMBER = "int(xxhash64(word) & 1048575)"
-_WORDS_AS_CHARACTERS = (
-    "decode(unhex(array_join(transform(words, word -> lpad(hex(65536 + word), 8, '0')), '')), 'UTF-32')"
-)
-# The edit distances of pieces of this many words add up to an upper bound, in linear time.
-_PIECE_WORDS = 128
-_BITMAP = [f"bits_{part}" for part in range(BITMAP_PARTS)]
+from tripclock.operators.prefilter import KeyFilter
+from tripclock.sources.scratch import materialize, scoped
+
 # A document's rows are told apart by `version`, should its id come with different texts.
 _DOCUMENT = ["doc_id", "version"]
 _PLACE = [*_DOCUMENT, "line_no"]
+_DIGEST = ["digest_high", "digest_low"]
+# The commonest form of a line, and then the shortest, is the likeliest to be near all its variants.
+_ECCENTRICITY = "-copies - 1 / outline.n_words AS eccentricity"
+_WORDS = r"regexp_extract_all(lower(line), r'[\p{L}\p{M}\p{N}]+', 0)"
 
 
-@dataclass(frozen=True)
-class ShingleIndex:
-    """The buckets of signatures with ``rarest`` and, for comparing, ``n_words``, ``n_shared`` and a bitmap."""
-
-    min_similarity: Decimal
-    # Lines differ in their number of buckets. This is the mean.
-    keys: int = 1
-
-    def __post_init__(self) -> None:
-        if not 0 < self.min_similarity <= 1:
-            raise ValueError("need 0 < min_similarity <= 1")
-
-    @property
-    def size(self) -> int:
-        """The most words per shingle with which the allowed edits can't spoil all shingles of a line."""
-        return max(size for size in range(1, MAX_SHINGLE_WORDS + 1) if size * (1 - self.min_similarity) < 1)
-
-    def allowed(self, n_words: str) -> str:
-        """The most edits between similar lines, the longer of which has ``n_words``."""
-        return f"int(({n_words}) * {1 - self.min_similarity:f}BD)"
+def _lines_of(texts: DataFrame) -> DataFrame:
+    return texts.selectExpr(*_DOCUMENT, r"posexplode(split(text, '\n')) AS (line_no, line)")
 
-    def n_shingles(self, n_words: str) -> str:
-        """Shingles may overhang the ends of the line, so that every word is in equally many."""
-        return f"({n_words} + {self.size - 1})"
 
-    def most_unshared(self, n_words: str) -> str:
-        """The most shingles of a line that a similar one lacks, whether that is shorter or longer."""
-        return self.allowed(f"{self.size}L * {n_words}")
-
-    def buckets(self, signature: str) -> str:
-        return f"{signature}.rarest"
-
-    def is_near(self, a: str, b: str) -> str:
-        longer = f"greatest({a}.n_words, {b}.n_words)"
-        allowed = self.allowed(longer)
-        # An edit changes the length by one word at most, and gives each line one word at most that the other lacks.
-        only_a, only_b = (
-            " + ".join(f"bit_count({one}.{part} & ~{other}.{part})" for part in _BITMAP)
-            for one, other in ((a, b), (b, a))
-        )
-        return f"""greatest(abs({a}.n_words - {b}.n_words), {only_a}, {only_b}) <= {allowed}
-            AND least({a}.n_shared, {b}.n_shared) >= {self.n_shingles(longer)} - {self.size} * {allowed}"""
-
-    def first_shared_bucket(self, a: str, b: str) -> str:
-        # A line's buckets are too many to carry along, so a pair counts wherever it meets and is merged afterwards.
-        return "bucket"
-
-
-def fingerprint_lines(texts: DataFrame) -> DataFrame:
-    """For each line with words: its place, its digest as ``node``, and its ``words`` as numbers."""
-    words = r"regexp_extract_all(lower(line), r'[\p{L}\p{M}\p{N}]+', 0)"
+def fingerprint_lines(texts: DataFrame, index: SimHashIndex) -> DataFrame:
+    """For each line with words: its place, a 128-bit digest of them, and its SimHash ``blocks``."""
     # The generator keeps the optimiser from cutting a line into words once more for the filter.
-    return (
-        texts.selectExpr(*_DOCUMENT, r"posexplode(split(text, '\n')) AS (line_no, line)")
-        .selectExpr(*_PLACE, f"inline_outer(array(named_struct('words', {words})))")
+    hashed = (
+        _lines_of(texts)
+        .selectExpr(*_PLACE, f"inline_outer(array(named_struct('words', {_WORDS})))")
         .where("size(words) > 0")
-        .selectExpr(*_PLACE, "xxhash64(words) AS node", f"transform(words, word -> {_WORD_NUMBER}) AS words")
+        .selectExpr(*_PLACE, "xxhash64(1, words) AS digest_high", "transform(words, word -> xxhash64(word)) AS hashes")
     )
+    return index.with_blocks(hashed.withColumn("digest_low", F.xxhash64("hashes"))).drop("hashes")
 
 
-def _distinct_words(lines: DataFrame, distinct: DataFrame) -> DataFrame:
-    """The ``words`` of each ``node``, once. Only the lines that may have copies are shuffled."""
-    words, copied = lines.select("node", "words"), distinct.where("copies > 1")
-    merged = materialize(prefiltered(words, copied, ["node"]).distinct())
-    return prefiltered(words, copied, ["node"], absent=True).union(merged)
+def _merged_copies(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The first of each set of equal ``lines`` with its number of ``copies``, and the places of all the others.
 
+    Most lines occur once. Counting half of each digest finds the rest, and only those are shuffled whole.
+    """
+    repeated = Table.of(lines.groupBy("digest_high").count().where("count > 1")).filter(["digest_high"])
+    rest = salted(repeated.passed(lines), "node")
+    figures = F.min(F.struct(*_PLACE, "node", "blocks")).alias("first"), F.expr("count(*) AS copies")
+    sets = materialize(rest.groupBy(*_DIGEST).agg(*figures, F.expr(DRAWN_SALTS)))
+    first_places = per_salt(sets.select(*_DIGEST, "salts", F.struct(*(f"first.{name}" for name in _PLACE)).alias("first")))
+    later = rest.join(first_places, [*_DIGEST, "salt"]).where(F.struct(*_PLACE) != F.col("first"))
+    single = repeated.stopped(lines).selectExpr(*_PLACE, "node", "blocks", "1L AS copies")
+    return single.union(sets.select("first.*", "copies")), later.select(*_PLACE)
 
-def _rarest_shingles(words: DataFrame, index: ShingleIndex) -> DataFrame:
-    """For each ``node`` that may have a similar line, the ``rarest`` shingles, of which it shares one with each.
 
-    ``n_shared`` counts its shingles that occur more than once in the corpus. The others come first
-    in the order but can't be shared, so a line with enough of them needs no bucket at all.
-    """
-    run = ", ".join(f"get(words, start + {step})" for step in range(index.size))
-    starts = f"explode_outer(sequence({1 - index.size}, size(words) - 1)) AS start"
-    shingles = words.selectExpr("*", starts).selectExpr("node", "size(words) AS n_words", f"xxhash64({run}) AS shingle")
-    repeated = materialize(shingles.groupBy("shingle").count().where("count > 1"))
-    wanted = f"{index.most_unshared('n_words')} + 1 - ({index.n_shingles('n_words')} - size(shared))"
-    return (
-        prefiltered(shingles, repeated, ["shingle"])
-        .join(repeated, "shingle")
-        .groupBy("node", "n_words")
-        .agg(F.collect_list(F.struct("count", "shingle")).alias("shared"))
-        .withColumn("wanted", F.expr(wanted))
-        .where("wanted > 0")
-        .selectExpr("node", "size(shared) AS n_shared", "wanted", "sort_array(shared).shingle AS ordered")
-        .selectExpr("node", "n_shared", "slice(array_distinct(ordered), 1, wanted) AS rarest")
-    )
+def _normal_lines(texts: DataFrame, nodes: Table) -> DataFrame:
+    """The words of some nodes, joined by spaces as ``line``. Only their first occurrences are shuffled."""
+    places = Table(nodes.rows.select("node", *_PLACE), nodes.size)
+    wanted = places.filter(_PLACE).passed(_lines_of(places.filter(["doc_id"]).passed(texts)))
+    return materialize(wanted.dropDuplicates(_PLACE).join(places.rows, _PLACE).selectExpr("node", f"array_join({_WORDS}, ' ') AS line"))
 
 
-def _bitmaps(words: DataFrame) -> DataFrame:
-    """Each ``node``'s ``n_words`` and the parts of its bitmap."""
-    parts = (
-        f"bit_or(IF(shiftright(word, 6) % {BITMAP_PARTS} = {part}, shiftleft(1L, word & 63), 0L)) AS {name}"
-        for part, name in enumerate(_BITMAP)
-    )
-    each = words.selectExpr("node", "explode(words) AS word")
-    return each.groupBy("node").agg(F.expr("count(*) AS n_words"), *map(F.expr, parts))
-
-
-def _similar_pairs(pairs: DataFrame, spelled: DataFrame, index: ShingleIndex) -> DataFrame:
-    """The pairs whose normalised lines reach the edit similarity. Only their lines are shuffled."""
-    lines = prefiltered(spelled, pairs.selectExpr("explode(array(a, b)) AS node"), ["node"])
-    left, right = (lines.selectExpr(f"node AS {end}", f"words AS {end}_words", f"line AS {end}_line") for end in "ab")
-    longer = "greatest(size(a_words), size(b_words))"
-    allowed = index.allowed(longer)
-    # Long lines fill their bitmaps, so the words that only one line has are counted again, this time in full.
-    unshared = "greatest(size(array_except(a_words, b_words)), size(array_except(b_words, a_words)))"
-    pieces = ", ".join(f"substr({end}_line, first, {_PIECE_WORDS})" for end in "ab")
-    bound = f"aggregate(sequence(1, {longer}, {_PIECE_WORDS}), 0, (total, first) -> total + levenshtein({pieces}))"
-    # The exact distance takes quadratic time, so it decides only what the bounds leave open.
-    similar = f"""CASE WHEN {unshared} > {allowed} THEN false
-        WHEN {bound} <= {allowed} THEN true ELSE levenshtein(a_line, b_line, {allowed}) >= 0 END"""
-    return pairs.join(left, "a").join(right, "b").where(similar).select("a", "b")
-
-
-def _similar_groups(words: DataFrame, distinct: DataFrame, index: ShingleIndex) -> DataFrame:
-    """The ``component`` of each ``node`` that links of similar lines join with a smaller one."""
-    rarest = materialize(_rarest_shingles(words, index))
-    members = bucket_members(rarest.selectExpr("node", "struct(rarest) AS signature"), index)
-    spelled = materialize(prefiltered(words, members.rows, ["node"]).withColumn("line", F.expr(_WORDS_AS_CHARACTERS)))
-    signature = f"struct(n_words, n_shared, {', '.join(_BITMAP)}) AS signature"
-    # The commonest form of a line is the likeliest to be near all its variants.
-    candidates = _bitmaps(spelled).join(rarest, "node").join(prefiltered(distinct, rarest, ["node"]), "node")
-    candidates = Table.of(candidates.selectExpr("node", signature, "-copies AS eccentricity"), members.size)
-    index = replace(index, keys=1 + members.size // max(candidates.size, 1))
-    return link_similar(members, candidates.rows, index, lambda pairs: _similar_pairs(pairs.rows, spelled, index))
+def _confirmation(normal: DataFrame, similarity: EditSimilarity) -> Confirm:
+    def confirm(pairs: Table) -> DataFrame:
+        ends = Table(pairs.rows.selectExpr("explode(array(a, b)) AS node"), 2 * pairs.size)
+        lines = ends.filter(["node"]).passed(normal)
+        left, right = (lines.selectExpr(f"node AS {end}", f"line AS {end}_line") for end in "ab")
+        similar = similarity.holds("split(a_line, ' ')", "split(b_line, ' ')")
+        return pairs.rows.join(left, "a").join(right, "b").where(similar).select("a", "b")
+
+    return confirm
 
 
-def deduplicate_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
+def _later_variants(components: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The places of the linked nodes, but for the first of each component."""
+    linked = components.union(components.selectExpr("component AS node", "component").distinct())
+    linked = salted(linked.join(nodes.select("node", F.struct(*_PLACE).alias("place")), "node"), "node")
+    firsts = per_salt(linked.groupBy("component").agg(F.min("place").alias("first"), F.expr(DRAWN_SALTS)))
+    return materialize(linked.join(firsts, ["component", "salt"]).where("place <> first").select("place.*"))
+
+
+@scoped
+def _variants_by_simhash(texts: DataFrame, distinct: DataFrame, index: SimHashIndex) -> DataFrame:
+    """The places of the ``distinct`` lines that links of similar lines join with an earlier one."""
+    members = bucket_members(distinct.selectExpr("node", "struct(blocks) AS signature"), index)
+    nodes = Table.of(members.filter(["node"]).passed(distinct))
+    normal = _normal_lines(texts, nodes)
+    described = outlines(normal.selectExpr("node", "split(line, ' ') AS words")).join(nodes.rows, "node")
+    signatures = Table.of(described.selectExpr("node", "struct(blocks, outline) AS signature", _ECCENTRICITY), nodes.size)
+    return _later_variants(link_similar(members, signatures.rows, index, _confirmation(normal, index.similarity)), nodes.rows)
+
+
+@scoped
+def _variants_by_shingles(texts: DataFrame, distinct: DataFrame, index: ShingleIndex) -> DataFrame:
+    """Like :func:`_variants_by_simhash`, with no link missing."""
+    nodes = Table.of(distinct.drop("blocks"))
+    normal = _normal_lines(texts, nodes)
+    words = normal.selectExpr("node", "split(line, ' ') AS words")
+    rarest = index.rarest_shingles(words)
+    members = bucket_members(rarest.selectExpr("node", "struct(rarest) AS signature"), index)
+    described = outlines(members.filter(["node"]).passed(words)).join(rarest, "node").join(nodes.rows, "node")
+    signatures = Table.of(described.selectExpr("node", "struct(n_shared, outline) AS signature", _ECCENTRICITY), members.size)
+    index = replace(index, keys=1 + members.size // max(signatures.size, 1))
+    return _later_variants(link_similar(members, signatures.rows, index, _confirmation(normal, index.similarity)), nodes.rows)
+
+
+@scoped
+def _removed_lines(texts: DataFrame, similarity: EditSimilarity, recall: float) -> DataFrame:
+    """For each document that loses any, the numbers of its ``removed`` lines."""
+    index = SimHashIndex(similarity, 0) if similarity.exact else SimHashIndex.for_recall(similarity, recall)
+    lines = materialize(fingerprint_lines(texts, index).withColumn("node", F.monotonically_increasing_id()))
+    distinct, copies = _merged_copies(lines)
+    if similarity.exact:
+        variants = _variants_by_shingles(texts, distinct, ShingleIndex(similarity))
+    else:
+        variants = _variants_by_simhash(texts, distinct, index)
+    return materialize(copies.union(variants).groupBy(*_DOCUMENT).agg(F.expr("sort_array(collect_set(line_no)) AS removed")))
+
+
+@scoped
+def deduplicate_lines(docs: DataFrame, min_similarity: float = 0.8, recall: float = 0.9) -> DataFrame:
     """Keep the first of each group of similar lines, in order of ``doc_id`` and then of position.
 
-    Lines end at line feeds and are compared as their lower-case runs of letters and digits. Lines
-    with the same 64-bit digest of those are equal. Others are linked whenever their edit distance in
-    words is at most ``1 - min_similarity`` of the longer, whatever their length. In that distance,
-    two different words pass for equal with a chance of one in a million.
+    Lines end at line feeds and are compared as their lower-case runs of letters and digits. Lines with
+    the same 128-bit digest of those are equal, and are all found. Others are linked only if their edit
+    distance in real words is at most ``1 - min_similarity`` of the longer. The search is sized to find
+    the share ``recall`` of the pairs exactly at that limit, and finds more similar ones more often. A
+    ``recall`` of 1 takes the exact search instead, at several times the cost.
 
     Returns per row ``doc_id``, the remaining ``text``, ``n_lines``, and the ``removed_lines`` counted
     from 0, followed by the other columns of ``docs`` whose names don't clash with these. Lines
-    without a letter or digit always stay. A null text stays null and has no lines; a text that loses
-    all lines becomes empty. Rows equal in id and text are one document and get the same result. A
-    row with a null id is left as it is and removes no other line.
+    without a letter or digit always stay, and very long ones are compared whole. A null text stays
+    null and has no lines; a text that loses all lines becomes empty. Rows equal in id and text are one
+    document and get the same result. A row with a null id is left as it is and removes no other line.
+    An empty table gives no rows.
     """
-    index = ShingleIndex(Decimal(str(min_similarity)))
-    texts = spread(texts_of(docs)).where("doc_id IS NOT NULL").withColumn("version", F.hash("text"))
-    lines = materialize(fingerprint_lines(texts))
-    occurrences = F.min(F.struct(*_PLACE)).alias("first"), F.expr("count(*) AS copies")
-    distinct = materialize(lines.groupBy("node").agg(*occurrences))
-    components = _similar_groups(_distinct_words(lines, distinct), distinct, index)
-
-    linked = components.union(components.selectExpr("component AS node", "component").distinct())
-    in_groups = distinct.where("copies > 1").union(prefiltered(distinct.where("copies = 1"), linked, ["node"]))
-    grouped = in_groups.join(linked, "node", "left").selectExpr("node", "first", "nvl(component, node) AS component")
-    grouped = Table.of(grouped).rows
-    survivors = grouped.groupBy("component").agg(F.min("first").alias("survivor"))
-    survivors = materialize(grouped.join(survivors, "component").select("node", "survivor"))
-    removed = (
-        prefiltered(lines.drop("words"), survivors, ["node"])
-        .join(survivors, "node")
-        .where(F.struct(*_PLACE) != F.col("survivor"))
-        .groupBy(*_DOCUMENT)
-        .agg(F.expr("sort_array(collect_set(line_no)) AS removed"))
-    )
+    if not 0 < recall <= 1:
+        raise ValueError("need 0 < recall <= 1")
+    texts = spread(texts_of(docs)).where("doc_id IS NOT NULL").withColumn("version", F.xxhash64("text"))
+    removed = _removed_lines(texts, EditSimilarity(Decimal(str(min_similarity)), exact=recall == 1), recall)
 
     others = [name for name in docs.columns if name.lower() not in ("doc_id", "text", "n_lines", "removed_lines")]
     rows = docs.select(
@@ -211,16 +155,22 @@ def deduplicate_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame
         F.col("text").cast("string"),
         F.struct(*(F.col(quoted(name)) for name in others)).alias("others"),
     )
-    return (
-        rows.withColumn("version", F.hash("text"))
-        .join(removed.hint("shuffle_hash"), _DOCUMENT, "left")
+    # Only the documents that may lose a line are shuffled.
+    losing = KeyFilter.of(removed, ["doc_id"])
+    kept = "transform(array_except(sequence(0, size(lines) - 1), removed), n -> lines[n])"
+    changed = (
+        losing.passed(rows)
+        .withColumn("version", F.xxhash64("text"))
+        .join(removed, _DOCUMENT, "left")
         .selectExpr("*", r"split(text, '\n') AS lines")
-        .selectExpr(
-            "doc_id",
-            r"""IF(removed IS NULL, text, array_join(
-                transform(array_except(sequence(0, size(lines) - 1), removed), n -> lines[n]), '\n')) AS text""",
-            "IF(text IS NULL, 0, size(lines)) AS n_lines",
-            "coalesce(removed, array()) AS removed_lines",
-            *(f"others.{quoted(name)}" for name in others),
-        )
+        .selectExpr("doc_id", rf"nvl(array_join({kept}, '\n'), text) AS text", "array_size(lines) AS n_lines", "removed", "others")
+    )
+    breaks = r"octet_length(text) - octet_length(replace(text, '\n'))"
+    untouched = losing.stopped(rows).selectExpr("doc_id", "text", f"{breaks} + 1", "NULL", "others")
+    return changed.union(untouched).selectExpr(
+        "doc_id",
+        "text",
+        "nvl(n_lines, 0) AS n_lines",
+        "nvl(removed, array()) AS removed_lines",
+        *(f"others.{quoted(name)}" for name in others),
     )

@@ -1,27 +1,26 @@
 """Groups of similar things: from signatures to confirmed links to connected components.
 
 Everything here is DataFrame code. Each step is written to the shared folder, which cuts the
-lineage, so a lost executor repeats one step at most.
+lineage, so a lost executor repeats one step at most. A step's table goes once the next is written.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripclock.operators.prefilter import prefiltered
-from tripclock.sources.scratch import materialize_measured
+from tripclock.llm.salting import DRAWN_SALTS, per_salt, salted
+from tripclock.operators.prefilter import KeyFilter
+from tripclock.sources.scratch import Workspace, materialize_measured, release, scoped
 
 # The last comparisons within a bucket are dealt out in tiles of about this many rows and columns.
 TILE_ROWS, TILE_COLUMNS = 256, 4096
 # Pivot rounds go on while a member has more comparisons left than this for each key of a signature, since a
 # pair meets in many buckets, and while the last round halved them.
 COMPARISONS_PER_KEY = 5
-# Copies share many buckets, so the first pivot round looks at one bucket in so many. Later steps cover all.
-FIRST_ROUND_STRIDE = 8
 # The working tables are mostly far smaller than the corpus. Each is spread over as many tasks as it fills.
 ROWS_PER_TASK = 100_000
 SIGNATURES_PER_TASK = 30_000
@@ -35,15 +34,17 @@ class Index(Protocol):
     # The number of buckets that each signature is in.
     keys: int
 
-    def buckets(self, signature: str) -> str:
-        """The array of a signature's bucket keys."""
+    def keyed(self, signatures: DataFrame) -> DataFrame:
+        """Each row once for every ``bucket`` that its ``signature`` is in."""
 
     def is_near(self, a: str, b: str) -> str:
-        """Whether two signatures may belong to linked nodes."""
+        """Whether two signatures may belong to linked nodes. This is asked wherever they meet."""
 
-    def first_shared_bucket(self, a: str, b: str) -> str:
-        """The key of one bucket that both are in, the same wherever they meet."""
+    def is_likely(self, a: str, b: str) -> str:
+        """A closer and costlier look at two near signatures, which is taken in their first bucket only."""
 
+    def first_shared_bucket(self, a: str, b: str) -> str:
+        """The smallest key that both have, or else just ``bucket``."""
 
 
 class Table(NamedTuple):
@@ -58,6 +59,10 @@ class Table(NamedTuple):
         stored, (size,) = materialize_measured(rows if at_most is None else _fitted(rows, at_most), "count(*)")
         return cls(_fitted(stored, size), size)
 
+    def filter(self, on: Sequence[str]) -> KeyFilter:
+        """A filter that passes the rows of other tables whose columns ``on`` may occur in this one."""
+        return KeyFilter.of(self.rows, on, self.size if self.size <= ROWS_PER_TASK else None)
+
 
 Confirm = Callable[[Table], DataFrame]
 
@@ -66,6 +71,7 @@ def _fitted(rows: DataFrame, size: int) -> DataFrame:
     return rows.coalesce(1 + size // ROWS_PER_TASK)
 
 
+@scoped
 def connected_components(links: DataFrame) -> DataFrame:
     """Map each ``node`` of the links ``a``-``b`` to the smallest node that it reaches, its ``component``.
 
@@ -91,18 +97,29 @@ def connected_components(links: DataFrame) -> DataFrame:
             .agg(F.expr("bool_or(moved) AS moved"))
         )
         stored, (size, changes) = materialize_measured(_fitted(moved, size), "count(*)", "count_if(moved)")
+        release(edges)
         edges = _fitted(stored.drop("moved"), size)
     return edges
 
 
 def bucket_members(signatures: DataFrame, index: Index) -> Table:
-    """The ``bucket`` and ``node`` of all members of buckets that have several, and of a few that are alone."""
-    bucket = f"explode_outer({index.buckets('signature')}) AS bucket"
-    # Nearly all buckets have one member. Counting alone finds the rest, so that few nodes are shuffled.
-    # The signatures are dealt out in small tasks, since each turns into many keys that a task must hold.
-    dealt = signatures.select("signature").repartition(1 + signatures.count() // SIGNATURES_PER_TASK)
-    crowded = dealt.selectExpr(bucket).groupBy("bucket").count().where("count > 1")
-    return Table.of(prefiltered(signatures.selectExpr("node", bucket), crowded, ["bucket"]))
+    """The ``bucket`` and ``node`` of all members of buckets that have several.
+
+    Near copies meet in many buckets. Of those with the very same members, mostly just the first is listed.
+    """
+    with Workspace() as workspace:
+        # Nearly all buckets have one member. Counting alone finds the rest, so that few nodes are shuffled.
+        # The signatures are dealt out in small tasks, since each turns into many keys that a task must hold.
+        dealt = signatures.select("signature").repartition(1 + signatures.count() // SIGNATURES_PER_TASK)
+        crowded = Table.of(index.keyed(dealt).groupBy("bucket").count().where("count > 1").drop("count"))
+        members = Table.of(crowded.filter(["bucket"]).passed(index.keyed(signatures).select("node", "bucket")))
+        # A sum, unlike an exclusive or, keeps a node that is in a bucket twice.
+        sums = ", ".join(f"sum(shiftright(xxhash64({seed}, node), 24))" for seed in range(3))
+        crews = members.rows.groupBy("bucket").agg(F.expr(f"array({sums}) AS crew"), F.expr("count(*) AS size"))
+        firsts = Table.of(crews.where("size > 1").groupBy("crew").agg(F.min("bucket").alias("bucket")).drop("crew"))
+        members = Table.of(firsts.filter(["bucket"]).passed(members.rows))
+        workspace.keep(members.rows)
+    return members
 
 
 def _undecided(members: DataFrame, components: DataFrame) -> DataFrame:
@@ -111,22 +128,24 @@ def _undecided(members: DataFrame, components: DataFrame) -> DataFrame:
     ``outside`` marks those that aren't in their bucket's largest component. The bucket's ``pivot``
     is the most central member of its smallest ones.
     """
-    labelled = members.join(components, "node", "left").selectExpr(
-        "bucket", "node", "eccentricity", "nvl(component, node) AS label"
+    labelled = salted(members.join(components, "node", "left"), "node").selectExpr(
+        "bucket", "salt", "node", "eccentricity", "nvl(component, node) AS label"
     )
     figures = (
         "max(struct(size, label)).label AS main",
         "min(struct(size, centre)).centre AS pivot",
         "sum(size) AS members",
         "sum(size) - max(size) AS outsiders",
+        "bit_or(salts) AS salts",
     )
     buckets = (
         labelled.groupBy("bucket", "label")
-        .agg(F.expr("count(*) AS size"), F.expr("min(struct(eccentricity, node, label)) AS centre"))
+        .agg(F.expr("count(*) AS size"), F.expr("min(struct(eccentricity, node, label)) AS centre"), F.expr(DRAWN_SALTS))
         .groupBy("bucket")
         .agg(*map(F.expr, figures))
     )
-    return labelled.join(buckets.where("outsiders > 0"), "bucket").withColumn("outside", F.expr("label <> main"))
+    mixed = labelled.join(per_salt(buckets.where("outsiders > 0")), ["bucket", "salt"])
+    return mixed.drop("salt").withColumn("outside", F.expr("label <> main"))
 
 
 def _pivot_pairs(undecided: DataFrame, signatures: DataFrame, index: Index) -> DataFrame:
@@ -134,7 +153,7 @@ def _pivot_pairs(undecided: DataFrame, signatures: DataFrame, index: Index) -> D
     pairs = undecided.where("label <> pivot.label").selectExpr("pivot.node AS a", "node AS b")
     left, right = (signatures.selectExpr(f"node AS {end}", f"signature AS {end}_signature") for end in "ab")
     with_both = pairs.distinct().join(left, "a").join(right, "b")
-    return with_both.where(index.is_near(*_BOTH)).select("a", "b")
+    return with_both.where(f"{index.is_near(*_BOTH)} AND {index.is_likely(*_BOTH)}").select("a", "b")
 
 
 def _remaining_pairs(undecided: DataFrame, signatures: DataFrame, index: Index) -> DataFrame:
@@ -159,8 +178,8 @@ def _remaining_pairs(undecided: DataFrame, signatures: DataFrame, index: Index)
         "pmod(xxhash64(node, 1), tile_columns) AS tile_column",
         "explode(sequence(0L, tile_rows - 1)) AS tile_row",
     )
-    wanted = f"""a_label <> b_label AND (a < b OR NOT outside)
-        AND {index.is_near(*_BOTH)} AND bucket = {index.first_shared_bucket(*_BOTH)}"""
+    wanted = f"""a_label <> b_label AND (a < b OR NOT outside) AND {index.is_near(*_BOTH)}
+        AND bucket = {index.first_shared_bucket(*_BOTH)} AND {index.is_likely(*_BOTH)}"""
     return left.join(right, ["bucket", "tile_row", "tile_column"]).where(wanted).select("a", "b").distinct()
 
 
@@ -171,6 +190,7 @@ def _joined(components: DataFrame, pairs: Table, confirm: Confirm) -> DataFrame:
     return connected_components(confirm(pairs).union(components.selectExpr("node AS a", "component AS b")))
 
 
+@scoped
 def link_similar(members: Table, signatures: DataFrame, index: Index, confirm: Confirm) -> DataFrame:
     """The :func:`connected_components` of all links between :func:`bucket_members`.
 
@@ -185,7 +205,7 @@ def link_similar(members: Table, signatures: DataFrame, index: Index, confirm: C
     """
     components = signatures.selectExpr("node", "node AS component").limit(0)
     ranked = members.rows.join(signatures.select("node", "eccentricity"), "node")
-    undecided = _undecided(ranked.where(f"pmod(xxhash64(bucket), {FIRST_ROUND_STRIDE}) = 0"), components)
+    undecided = _undecided(ranked, components)
     size, before = members.size, None
     while True:
         components = _joined(components, Table.of(_pivot_pairs(undecided, signatures, index), size), confirm)

@@ -29,8 +29,7 @@ from tripclock.functions.sqltext import array_literal
 from tripclock.llm.linking import Table, bucket_members, link_similar
 from tripclock.llm.tasks import Batches, map_batches, map_slices, slices, spread, texts_of
 from tripclock.llm.words import WHITE_SPACE, split_words
-from tripclock.operators.prefilter import prefiltered
-from tripclock.sources.scratch import materialize
+from tripclock.sources.scratch import materialize, scoped
 
 # The chance that a pair exactly at the similarity threshold has signatures beyond the distance threshold.
 MISS_CHANCE = 1e-4
@@ -105,6 +104,9 @@ class HammingIndex:
         keys = f"transform({places}, place -> {self._key('chunk', 'number', 'place')})"
         return f"flatten(transform({signature}.chunks, (chunk, number) -> {keys}))"
 
+    def keyed(self, signatures: DataFrame) -> DataFrame:
+        return signatures.withColumn("bucket", F.expr(f"explode_outer({self.buckets('signature')})"))
+
     def distance(self, a: str, b: str) -> str:
         counts = f"zip_with({a}.chunks, {b}.chunks, (one, other) -> bit_count({self._errors('one', 'other')}))"
         return f"aggregate({counts}, 0, (total, errors) -> total + errors)"
@@ -115,8 +117,10 @@ class HammingIndex:
         # Sets with d shingles not in common have the similarity (total - d) / (total + d).
         allowed = f"({total}) * {self.threshold.denominator - self.threshold.numerator}"
         return f"""{self.reaches(most, f"{total} - {most}")}
-            AND bigint({flipped}) * {self.threshold.denominator + self.threshold.numerator} <= {allowed}
-            AND {self.distance(a, b)} <= {self.layout.max_distance}"""
+            AND bigint({flipped}) * {self.threshold.denominator + self.threshold.numerator} <= {allowed}"""
+
+    def is_likely(self, a: str, b: str) -> str:
+        return f"{self.distance(a, b)} <= {self.layout.max_distance}"
 
     def first_shared_bucket(self, a: str, b: str) -> str:
         # The bits below a lone error tell its place. Without an error, all 64 are set, which gives place 0.
@@ -202,6 +206,7 @@ def _similar_pairs(pairs: DataFrame, texts: DataFrame, size: int, threshold: Fra
     return map_batches(pairs.join(right, "b").join(left, "a"), confirm, "a long, b long")
 
 
+@scoped
 def find_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """Group the documents whose sets of shingles have a Jaccard similarity of ``threshold`` or more.
 
@@ -211,7 +216,8 @@ def find_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
     Returns per row ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that links reach)
     and ``kept`` (whether that is its own). A null text or one without words has no shingles and is
     linked with nothing. Repeated rows get the same result. A row with a null id is linked with
-    nothing, has a null component and is kept. An id with several texts is linked through each.
+    nothing, has a null component and is kept. An id with several texts is linked through each. Very
+    long texts count whole, an empty table gives no rows, and other columns are ignored.
     """
     layout, exact = SignatureLayout.for_threshold(threshold), Fraction(str(threshold))
     texts, index = spread(texts_of(docs)), HammingIndex(layout, exact)
@@ -221,10 +227,10 @@ def find_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
     classes = materialize(equal_sets.agg(F.min("doc_id").alias("node")))
     members = bucket_members(classes.selectExpr("node", "struct(chunks) AS signature"), index)
     # From here on, only the texts of the documents that met another in a bucket are shuffled.
-    candidates = prefiltered(texts.withColumnRenamed("doc_id", "node"), members.rows, ["node"])
-    candidates = materialize(candidates.distinct())
+    has_met = members.filter(["node"])
+    candidates = materialize(has_met.passed(texts.withColumnRenamed("doc_id", "node")).distinct())
     signatures = Table.of(
-        prefiltered(classes, members.rows, ["node"])
+        has_met.passed(classes)
         .join(_lone_shingles(candidates, shingle_words), "node", "left")
         .withColumn("n_shared", F.expr("n_shingles - nvl(n_lone, 0)"))
         .where(index.reaches("n_shared", "n_shingles"))
