@@ -10,6 +10,7 @@ from tests.support.assertions import assert_rows
 from tests.support.tables import table
 from tripclock.plans import features, preparation
 from tripclock.sources import exports
+from tripclock.sources.catalog import Catalog
 from tripclock.sources.files import SHARED_FOLDER_SETTING, work_folder
 from tripclock.sources.store import APPEND, Store
 
@@ -124,7 +125,7 @@ def test_the_sample_is_one_file_and_is_never_overwritten(spark, awkward, store):
 def test_a_second_run_replaces_the_clean_table_and_months_are_read_alone(spark, awkward, store):
     first = preparation.clean_trips_table(spark, awkward.folder, store.root).count()
     second = preparation.clean_trips_table(spark, awkward.folder, store.root)
-    assert first == second.count() == spark.read.parquet(store.path("clean_trips")).count()
+    assert first == second.count() == spark.newSession().table(Catalog(store).identifier("clean_trips")).count()
     read = second.where("pickup_month = 3").selectExpr("input_file_name()").distinct().collect()
     assert read and all("/pickup_month=3/" in path for (path,) in read)
 

@@ -1,4 +1,8 @@
-"""Jobs that clean both sources and turn them into the tables that models are built from."""
+"""Jobs that clean both sources and turn them into the tables that models are built from.
+
+Those tables are published in Spark's catalog (:mod:`tripclock.sources.catalog`), so they can be read
+while they are replaced.
+"""
 
 from __future__ import annotations
 
@@ -11,6 +15,7 @@ from tripclock.operators.pairing import match_meter_records
 from tripclock.plans import prepared
 from tripclock.plans.options import StudyOptions
 from tripclock.sources import inputs
+from tripclock.sources.catalog import Catalog
 from tripclock.sources.exports import read_export, write_export
 from tripclock.sources.layouts import DURATION, METER_PICKUP, TRIP_ID
 from tripclock.sources.scratch import scoped
@@ -42,14 +47,15 @@ def save_meter_split(
     store: Store, meter: DataFrame, label: str | None = None, options: StudyOptions = StudyOptions()
 ) -> None:
     """Clean and split meter records in one pass, and store both sides as ``meter_split``."""
-    store.save_table(METER_SPLIT, options.split(meter), partition_by=["side"], label=label)
+    Catalog(store).publish(METER_SPLIT, options.split(meter), partition_by=["side"], label=label)
 
 
 def open_meter_split(store: Store) -> tuple[DataFrame, DataFrame]:
     """The stored sides, also named ``meter_training`` and ``meter_holdout`` for SQL."""
-    training, holdout = splitting.sides(store.table(METER_SPLIT))
-    training.createOrReplaceTempView("meter_training")
-    holdout.createOrReplaceTempView("meter_holdout")
+    catalog = Catalog(store)
+    rows = f"SELECT {', '.join(catalog.table(METER_SPLIT).drop('side').columns)} FROM {catalog.identifier(METER_SPLIT)}"
+    training = catalog.view("meter_training", f"{rows} WHERE side = '{splitting.TRAIN}'")
+    holdout = catalog.view("meter_holdout", f"{rows} WHERE side = '{splitting.HOLDOUT}'")
     return training, holdout
 
 
@@ -59,7 +65,7 @@ def prepare_meter_training(spark: SparkSession, data_dir: str, output_dir: str |
     store = Store(spark, output_dir)
     save_meter_split(store, inputs.records(spark, data_dir, "meter_lines", store))
     open_meter_split(store)
-    return store.table(METER_SPLIT)
+    return Catalog(store).table(METER_SPLIT)
 
 
 @scoped
@@ -67,8 +73,8 @@ def prepare_contest_train(spark: SparkSession, data_dir: str, output_dir: str |
     """Turn the contest's labeled files into a training table of the trips under an hour."""
     store = Store(spark, output_dir)
     trips = cleaning.labeled_trips(inputs.records(spark, data_dir, "contest_train_lines", store))
-    store.save_table(CONTEST_TRAINING, trips)
-    return store.table(CONTEST_TRAINING)
+    Catalog(store).publish(CONTEST_TRAINING, trips)
+    return Catalog(store).table(CONTEST_TRAINING)
 
 
 @scoped
@@ -76,8 +82,8 @@ def prepare_contest_test(spark: SparkSession, data_dir: str, output_dir: str | N
     """Give the contest's unlabeled files the training table's features, as ``contest_unlabeled``."""
     store = Store(spark, output_dir)
     trips = cleaning.unlabeled_trips(inputs.records(spark, data_dir, "contest_test_lines", store))
-    store.save_table(CONTEST_UNLABELED, trips)
-    return store.table(CONTEST_UNLABELED)
+    Catalog(store).publish(CONTEST_UNLABELED, trips)
+    return Catalog(store).table(CONTEST_UNLABELED)
 
 
 @scoped
@@ -109,11 +115,11 @@ def explore_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @scoped
 def clean_trips_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the clean meter trips as ``clean_trips``, divided so that a month can be read alone."""
+    """Publish the clean meter trips as ``clean_trips``, divided so that a month can be read alone."""
     trips = prepared.clean(spark, data_dir)
     store = Store(spark, output_dir)
-    store.save_table(CLEAN_TRIPS, trips, partition_by=["pickup_month"])
-    return store.table(CLEAN_TRIPS)
+    Catalog(store).publish(CLEAN_TRIPS, trips, partition_by=["pickup_month"])
+    return Catalog(store).table(CLEAN_TRIPS)
 
 
 @scoped

@@ -18,6 +18,7 @@ from tripclock.plans.options import StudyOptions
 from tripclock.plans.steps import run_together
 from tripclock.plans.training import train_and_save
 from tripclock.sources import inputs
+from tripclock.sources.catalog import Catalog
 from tripclock.sources.exports import predictions_name, write_predictions
 from tripclock.sources.files import listing_digest
 from tripclock.sources.scratch import scoped
@@ -69,8 +70,8 @@ def run_duration_study(
                 preparation.save_meter_split(store, read(), label, options)
             return label, _model(store, source, preparation.open_meter_split(store)[0], label, options)
         if not store.has(preparation.CONTEST_TRAINING, label):
-            store.save_table(preparation.CONTEST_TRAINING, cleaning.labeled_trips(read(), cap), label=label)
-        return label, _model(store, source, store.table(preparation.CONTEST_TRAINING), label, options)
+            Catalog(store).publish(preparation.CONTEST_TRAINING, cleaning.labeled_trips(read(), cap), label=label)
+        return label, _model(store, source, Catalog(store).table(preparation.CONTEST_TRAINING), label, options)
 
     branches = run_together(spark, {source: partial(branch, source) for source in inputs.SOURCES})
     label, models = "-".join(label for label, _ in branches.values()), _models(branches)

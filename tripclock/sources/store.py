@@ -12,6 +12,9 @@ moved out of view::
 
 Any reader of ``<root>/<name>`` thus sees one copy, and a restarted job can tell from the labels
 which of its steps are done. Each name takes one writer at a time.
+
+A document is never moved. It stays in ``<root>/<name>/_versions/`` with the files that it describes,
+and the last marker says which one is current. Models and published tables are kept that way.
 """
 
 from __future__ import annotations
@@ -35,6 +38,7 @@ _NO_LABEL = "unlabeled"
 
 # A write replaces everything, adds to it, or replaces only the partition folders that it has.
 REPLACE, APPEND, PATCH = "replace", "append", "patch"
+IN_PLACE = "in_place"
 
 
 class Version(NamedTuple):
@@ -61,7 +65,7 @@ class Store:
     def _marker(self, name: str, number: int) -> str:
         return self.path(name, "_commits", f"{number:08d}")
 
-    def _version(self, name: str, number: int) -> Version:
+    def version(self, name: str, number: int) -> Version:
         return Version(number, *self.files.read_text(self._marker(name, number)).split())
 
     def last_version(self, name: str) -> Version | None:
@@ -73,12 +77,12 @@ class Store:
             else:
                 step //= 2
         self._last_seen[name] = number
-        return self._version(name, number) if number else None
+        return self.version(name, number) if number else None
 
     def versions(self, name: str) -> list[Version]:
         """All committed writes of ``name``, oldest first."""
         last = self.last_version(name)
-        return [self._version(name, number + 1) for number in range(last.number if last else 0)]
+        return [self.version(name, number + 1) for number in range(last.number if last else 0)]
 
     def has(self, name: str, label: str | None = None) -> bool:
         """Whether ``name`` was written at all, or was last written under ``label``."""
@@ -107,11 +111,18 @@ class Store:
         self.files.move(staged, self.path(name, f"version={last.number:08d}"))
         return last
 
-    def current_folder(self, name: str) -> str:
-        """The folder that holds the last write of ``name``."""
+    def current_version(self, name: str) -> Version:
         last = self._settled(name)
         if last is None:
             raise FileNotFoundError(f"nothing is stored as {name!r} in {self.root}")
+        return last
+
+    def written_folder(self, name: str, version: Version) -> str:
+        return self.path(name, "_versions" if version.mode == IN_PLACE else "_staged", version.staged)
+
+    def current_folder(self, name: str) -> str:
+        """The folder that holds the last write of the table or export ``name``."""
+        last = self.current_version(name)
         return self._visible(name)[-1] if last.mode == PATCH else self.path(name, f"version={last.number:08d}")
 
     @contextmanager
@@ -123,7 +134,7 @@ class Store:
         last = self._settled(name)
         number = last.number + 1 if last else 1
         staged = f"{number:08d}-{uuid.uuid4().hex[:8]}"
-        yield self.path(name, "_staged", staged)
+        yield self.written_folder(name, Version(number, mode, label, staged))
         draft = self.path(name, "_staged", f"{staged}.marker")
         self.files.write_text(draft, f"{mode} {label} {staged}")
         self.files.move(draft, self._marker(name, number))
@@ -173,10 +184,18 @@ class Store:
         table.createOrReplaceTempView(name)
         return table
 
+    @contextmanager
+    def new_document(self, name: str, document: dict[str, Any], label: str | None = None) -> Iterator[str]:
+        """Yield a folder for the files that belong to a small JSON document, and commit both as ``name``."""
+        with self.new_version(name, label, IN_PLACE) as folder:
+            self.files.write_text(f"{folder}/{_DOCUMENT_FILE}", json.dumps(document, indent=1))
+            yield folder
+
     def save_document(self, name: str, document: dict[str, Any], label: str | None = None) -> None:
         """Replace the small JSON document ``name``, such as a model."""
-        with self.new_version(name, label) as folder:
-            self.files.write_text(f"{folder}/{_DOCUMENT_FILE}", json.dumps(document, indent=1))
+        with self.new_document(name, document, label):
+            pass
 
-    def document(self, name: str) -> dict[str, Any]:
-        return json.loads(self.files.read_text(f"{self.current_folder(name)}/{_DOCUMENT_FILE}"))
+    def document(self, name: str, version: Version | None = None) -> dict[str, Any]:
+        folder = self.written_folder(name, version or self.current_version(name))
+        return json.loads(self.files.read_text(f"{folder}/{_DOCUMENT_FILE}"))
