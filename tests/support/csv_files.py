@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping
 from datetime import datetime
+from pathlib import Path
 
-from tests.support.datasets import METER_HEADER, METER_LINE
+from tests.support.datasets import METER_HEADER, METER_LINE, bucket_of
 from tripclock.sources.layouts import METER
 
 NAMES = METER_HEADER.lower().split(",")
@@ -61,6 +63,34 @@ def judged_lines(content: str) -> list[tuple]:
     return rows
 
 
+def file_records(files: Mapping[str, str]) -> list[tuple]:
+    """For each file: its name, status, data lines and unreadable ones, then its trips on each side and their seconds."""
+    records, loaded = [], set()
+    for name in sorted(files, key=lambda name: ([*map(int, re.findall("^-?[0-9]+", name))], name)):
+        content, lines, trips = files[name], judged_lines(files[name]), []
+        if not content.removeprefix("\ufeff"):
+            status = "empty"
+        elif judged_lines(f"{content}\n.")[-1][1] == "bad_header":
+            status = "bad_header"
+        else:
+            status = "copy" if content in loaded else "loaded"
+        loaded.add(content)
+        for _, _, _, start, end, _, _, lon, lat, _, *goal, _ in lines if status == "loaded" else []:
+            seconds = int((end - start).total_seconds()) if start and end else 0
+            if all((lon, lat, *goal, seconds)) and seconds < 3600:
+                trips.append((bucket_of(f"{start},{end}") < 5, seconds))
+        held_out, total = (sum(trip[place] for trip in trips) for place in (0, 1))
+        rejected = sum(line[1] != "ok" for line in lines)
+        records.append((name, status, len(lines), rejected, len(trips) - held_out, held_out, total))
+    return records
+
+
+def write_files(folder: Path, files: Mapping[str, str]) -> None:
+    for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content.encode())
+
+
 def _reversed(line: str) -> str:
     return ",".join(reversed(line.split(",")))
 

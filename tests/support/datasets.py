@@ -74,8 +74,8 @@ def write(folder: Path, tables: Mapping[str, Rows]) -> Dataset:
     return Dataset(folder)
 
 
-def bucket_of(trip_id: int) -> int:
-    return int(hashlib.md5(f"5043:{trip_id}".encode()).hexdigest()[:8], 16) % 10000
+def bucket_of(key: int | str) -> int:
+    return int(hashlib.md5(f"5043:{key}".encode()).hexdigest()[:8], 16) % 10000
 
 
 def holdout_ids(first: int, how_many: int) -> list[int]:

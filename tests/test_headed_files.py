@@ -6,9 +6,10 @@ import pytest
 
 from tests.support import csv_files
 from tests.support.assertions import assert_rows, rows_of
+from tests.support.csv_files import write_files
 from tests.support.datasets import METER_HEADER, METER_LINE, as_contest, as_line, random_trip, write
 from tests.support.settings import query_settings
-from tripclock.plans import ingestion, profiling, selection
+from tripclock.plans import ingestion, loading, profiling, selection
 from tripclock.sources import inputs
 from tripclock.sources.layouts import CONTEST_TRAIN, METER
 from tripclock.streaming import trips
@@ -21,12 +22,6 @@ UNUSABLE = [
 ]
 
 
-def write_files(folder, files) -> None:
-    for name, content in files.items():
-        (folder / name).parent.mkdir(parents=True, exist_ok=True)
-        (folder / name).write_bytes(content.encode())
-
-
 @pytest.mark.parametrize("split_size", ["128m", "4000"])
 def test_every_line_is_accounted_for(spark, store, tmp_path, split_size):
     write_files(tmp_path / "meter_files", csv_files.ODD_FILES)
@@ -69,3 +64,35 @@ def test_jobs_on_typed_tables_also_run_on_reordered_files_alone(spark, tmp_path,
         lines = [",".join(["extra", *reversed(layout.header_names)]), *(f"x,{as_line(row, fields)}" for row in rows)]
         write_files(tmp_path / "raw" / name, {"all.csv": "\n".join(lines)})
     assert_rows(job(spark, str(tmp_path / "raw")), rows_of(job(spark, typed.folder)), 1e-7)
+
+
+def test_all_jobs_on_raw_files_agree_on_extra_and_reordered_columns(spark, store, tmp_path):
+    header, line = (",".join(["note", *reversed(text.split(","))]) for text in (METER_HEADER, METER_LINE))
+    odd = "\n".join([header, line, line.replace("40.78", "north"), header, "", METER_LINE, line])
+    write_files(tmp_path / "meter_lines", {"a.csv": odd, "b.csv": f"{METER_HEADER}\n{METER_LINE}"})
+    folder = str(tmp_path)
+
+    assert_rows(ingestion.read_meter_csv(spark, folder).select("trip_id"), [(2,), (7,), (9,)])
+    assert_rows(
+        ingestion.quarantine_meter_lines(spark, folder, store.root).select("line_id", "reason", "bad_field"),
+        [*((n, "header", None) for n in (1, 4, 8)), (3, "bad_value", 3), (5, "blank", None), (6, "field_count", None)],
+    )
+    audited = [("a.csv", 7, 2, 5, 2, 3, True), ("b.csv", 2, 1, 1, 1, 0, True)]
+    assert_rows(ingestion.meter_file_audit(spark, folder), audited)
+    numbered = [(2, "a.csv", 1, 1), (7, "a.csv", 2, 2), (9, "b.csv", 1, 3)]
+    assert_rows(ingestion.assign_trip_ids(spark, folder, store.root), numbered)
+    assert_rows(loading.load_meter_files(spark, folder, store.root), [(2016, 4, 3, 2, 1800)])
+    columns = ingestion.infer_meter_schema(spark, folder).where("column_no IN (1, 2, 3, 12, 13)")
+    assert_rows(
+        columns.select("column_name", "inferred_type"),
+        [("note", "string"), ("total_amount", "double"), ("dropoff_latitude", "string"), ("VendorID", "int")],
+    )
+
+
+def test_a_file_that_could_not_be_read_is_loaded_once_it_is_corrected(spark, store, tmp_path):
+    write_files(tmp_path / "meter_lines", {"lacking.csv": csv_files.ODD_FILES["lacking.csv"]})
+    assert loading.load_meter_files(spark, str(tmp_path), store.root).isEmpty()
+    assert store.table(loading.LOADED_FILES).isEmpty()
+    assert_rows(store.table(ingestion.UNUSABLE_FILES), UNUSABLE[:1])
+    write_files(tmp_path / "meter_lines", {"lacking.csv": f"{METER_HEADER}\n{METER_LINE}"})
+    assert_rows(loading.load_meter_files(spark, str(tmp_path), store.root), [(2016, 4, 1, 1, 600)])

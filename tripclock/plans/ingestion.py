@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ NUMBERED_RECORDS = "numbered_meter_records"
 JUDGED_LINES = "meter_file_lines"
 UNUSABLE_FILES = "unusable_meter_files"
 
+BY_POSITION = partial(records.parse_lines, layout=METER)
+
 
 @scoped
 def read_meter_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,20 +36,20 @@ def read_meter_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_meter_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every meter line that the reader drops, with the reason, as ``meter_quarantine``."""
     store = Store(spark, output_dir)
-    store.save_table(QUARANTINE, records.rejected_lines(inputs.meter_lines(spark, data_dir, store), METER))
+    store.save_table(QUARANTINE, inputs.raw_files(spark, data_dir, "meter_lines", store).rejected_lines())
     return store.table(QUARANTINE)
 
 
 @scoped
 def meter_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each meter file's headers, data lines and well-formed records."""
-    return records.audit_files(inputs.meter_lines(spark, data_dir), METER)
+    return inputs.raw_files(spark, data_dir, "meter_lines").audit()
 
 
 @scoped
 def infer_meter_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the meter files' column types, which shows the columns that bad values turn into text."""
-    return records.infer_columns(inputs.meter_lines(spark, data_dir), METER.header_start)
+    return inputs.raw_files(spark, data_dir, "meter_lines").infer_columns()
 
 
 @scoped
@@ -74,7 +78,19 @@ def explore_meter_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def store_numbered_records(store: Store, lines: DataFrame) -> DataFrame:
+def usable_meter_lines(store: Store, data_dir: str) -> tuple[DataFrame, records.Parser]:
+    """The lines of the meter files that can be read, and how to parse them.
+
+    Files with an unusable header are listed in ``unusable_meter_files``. They count as not delivered,
+    so a job that takes each file once takes them when they have been corrected.
+    """
+    files = inputs.raw_files(store.spark, data_dir, "meter_lines", store)
+    if isinstance(files, HeadedFiles):
+        store.save_table(UNUSABLE_FILES, files.unusable())
+    return files.usable_lines(), files.parse
+
+
+def store_numbered_records(store: Store, lines: DataFrame, parse: records.Parser = BY_POSITION) -> DataFrame:
     """Give the records of files not seen before the next free ids, and add them to the store.
 
     Records that are stored already keep their ids. Returns all stored records.
@@ -86,7 +102,7 @@ def store_numbered_records(store: Store, lines: DataFrame) -> DataFrame:
         last_id = known.table.selectExpr("coalesce(max(last_id), 0)").first()[0]
         new_lines = known.attach(new_lines, ["file_name"], "left_anti")
     # Numbering takes two passes, so the lines are parsed once before it.
-    parsed = materialize(records.parse_lines(new_lines, METER, keep=["file_name"]))
+    parsed = materialize(parse(new_lines, keep=["file_name"]))
     numbered = number_lines(parsed.withColumnRenamed(TRIP_ID, "line_id"), first_id=last_id + 1)
     store.save_table(NUMBERED_RECORDS, numbered, append=True)
     return store.table(NUMBERED_RECORDS)
@@ -96,7 +112,7 @@ def store_numbered_records(store: Store, lines: DataFrame) -> DataFrame:
 def assign_trip_ids(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give keyless meter records lasting ids, so that holdouts repeat and predictions can be paired."""
     store = Store(spark, output_dir)
-    stored = store_numbered_records(store, inputs.meter_lines(spark, data_dir, landing=store))
+    stored = store_numbered_records(store, *usable_meter_lines(store, data_dir))
     return stored.selectExpr("line_id", "file_name", "record_no", "new_trip_id")
 
 

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tripclock.operators.cleaning import clean_trips
 from tripclock.operators.lookups import Lookup
-from tripclock.sources import inputs
-from tripclock.sources.layouts import DURATION, METER, METER_PICKUP, TRIP_ID
-from tripclock.sources.records import parse_lines
+from tripclock.plans.ingestion import BY_POSITION, usable_meter_lines
+from tripclock.sources.layouts import DURATION, METER_PICKUP, TRIP_ID
+from tripclock.sources.records import Parser
 from tripclock.sources.scratch import scoped
 from tripclock.sources.store import Store
 
@@ -19,7 +19,8 @@ LOADED_FILES = "loaded_files"
 _MONTH = ("pickup_year", "pickup_month")
 
 
-def load_delivery(store: Store, lines: DataFrame) -> None:
+@scoped
+def load_delivery(store: Store, lines: DataFrame, parse: Parser = BY_POSITION) -> None:
     """Merge the clean trips of some meter files into ``loaded_trips``, keyed by ``trip_id``.
 
     Files that ``loaded_files`` lists are not parsed again. A file is listed only after its trips
@@ -31,7 +32,7 @@ def load_delivery(store: Store, lines: DataFrame) -> None:
     new_files = Lookup.of(files.join(store.table(LOADED_FILES), "file_name", "left_anti"))
 
     new_lines = new_files.attach(lines, ["file_name"], "left_semi")
-    records = parse_lines(new_lines, METER, keep=["file_name"])
+    records = parse(new_lines, keep=["file_name"])
     trips = clean_trips(records, keep=["file_name"]).withColumn("pickup_year", F.year(METER_PICKUP))
     store.create_table(LOADED_TRIPS, trips.schema)
     first_id, last_id = new_files.table.selectExpr("min(first_id)", "max(last_id)").first()
@@ -65,5 +66,5 @@ def monthly_totals(store: Store) -> DataFrame:
 def load_meter_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add the meter files that aren't loaded yet to the table of clean trips, and total each month."""
     store = Store(spark, output_dir)
-    load_delivery(store, inputs.meter_lines(spark, data_dir, landing=store))
+    load_delivery(store, *usable_meter_lines(store, data_dir))
     return monthly_totals(store)

@@ -8,12 +8,20 @@ from contextlib import closing
 from functools import cache, partial
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tripclock.functions.sqltext import literal
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # The same folder, as a stream's own session gets it from the session that started the stream.
 HANDED_FOLDER_SETTING = "spark.tripclock.sharedFolder"
 
+# What tells one delivery of a file from another without reading it.
+DELIVERED = ["path", "size", "modified"]
+# Up to this many files are picked from a folder by their paths.
+PICKED_FILES = 1000
+
 
 @cache
 def _local_folder() -> str:
@@ -62,6 +70,9 @@ class FileSystem:
         names = (path.rpartition("/")[2] for path in listing.splitlines())
         return sorted(name for name in names if not name.startswith("."))
 
+    def create_folder(self, path: str) -> None:
+        self._hadoop.mkdirs(self._path(path))
+
     def move(self, source: str, target: str) -> None:
         """Give a file or folder a new path, which must be free."""
         self._hadoop.mkdirs(self._path(target).getParent())
@@ -95,6 +106,52 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
     return listing.selectExpr("_metadata.file_path AS path", "length AS size", "modificationTime AS modified")
 
 
+def with_file_name(rows: DataFrame, folder: str) -> DataFrame:
+    """Add as ``file_name`` what follows ``folder`` in the URI ``path``, or else the URI's last part."""
+    scheme_and_host = "'^[^/]*:(//[^/]*)?'"
+    uri = FileSystem(rows.sparkSession, folder).uri(folder)
+    root = f"regexp_replace({literal(uri + '/')}, {scheme_and_host}, '')"
+    plain = f"url_decode(replace(regexp_replace(path, {scheme_and_host}, ''), '+', '%2B'))"
+    name = f"if(startswith({plain}, {root}), substr({plain}, length({root}) + 1), substring_index({plain}, '/', -1))"
+    return rows.withColumn("file_name", F.expr(name))
+
+
+def named_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Like :func:`list_files`, with each ``file_name``, and with the files of no bytes, whose time is left at zero."""
+    listed, java = list_files(spark, folder), spark._jvm
+    # No scan gives a row for an empty file, but Spark's own listing has it. That stays within the JVM.
+    paths = java.scala.collection.mutable.ArraySeq.make(listed._jdf.inputFiles()).toList()
+    paths = DataFrame(spark._jsparkSession.createDataset(paths, java.org.apache.spark.sql.Encoders.STRING()).toDF(), spark)
+    both = with_file_name(listed.union(paths.selectExpr("value", "0L", "timestamp_micros(0)")), folder)
+    largest = both.groupBy("file_name").agg(F.expr("max(struct(size, path, modified)) AS file"))
+    return largest.select("file_name", "file.*")
+
+
+def with_origin(text: DataFrame) -> DataFrame:
+    """The lines of Spark's text reader, batch or streaming, each with its file and input split."""
+    return text.selectExpr(
+        "_metadata.file_path AS path",
+        "_metadata.file_size AS size",
+        "_metadata.file_modification_time AS modified",
+        "_metadata.file_block_start AS split",
+        "value AS line",
+    )
+
+
+def read_pieces(spark: SparkSession, folder: str, separator: str | None = None) -> DataFrame:
+    """The text of the files anywhere under ``folder``, :func:`with_origin`, cut at any line end or at ``separator``."""
+    return with_origin(spark.read.text(folder, lineSep=separator, recursiveFileLookup=True))
+
+
+def among(files: DataFrame) -> Column:
+    """A condition on :func:`with_origin` that all listed ``files`` meet, and that keeps most other files unread."""
+    paths = [row.path for row in files.select("path").limit(PICKED_FILES + 1).collect()]
+    if len(paths) <= PICKED_FILES:
+        return F.expr(f"path IN ({', '.join(map(literal, paths)) or 'NULL'})")
+    oldest = files.where("size > 0").selectExpr("nvl(min(unix_micros(modified)), 0)").first()[0]
+    return F.expr(f"modified >= timestamp_micros({oldest})")
+
+
 def listing_digest(spark: SparkSession, path: str) -> str:
     """A text that changes if a file under ``path`` is added, removed or written again."""
     digest = "concat(count(*), '-', hex(nvl(bit_xor(xxhash64(path, size, modified)), 0)))"

@@ -8,6 +8,7 @@ here each file's first line is turned into a list of places, which its other lin
 from __future__ import annotations
 
 import string
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -16,13 +17,15 @@ from pyspark.sql import functions as F
 from tripclock.functions.sqltext import array_literal, literal, quoted
 from tripclock.operators.lookups import Lookup
 from tripclock.sources.layouts import TRIP_ID, Layout
-from tripclock.sources.spelling import fits_sql
+from tripclock.sources.records import described_columns, fitting_types, tally_lines
+from tripclock.sources.spelling import fits_sql, header_sql
 from tripclock.sources.text import TextFiles
 
 OK, MALFORMED, BAD_HEADER = "ok", "malformed", "bad_header"
 
 _FIELD = r'"(?:[^"\\]++|\\["\\]?+)*+"|(?!")[^,]*+'
 _ESCAPE = r'\\(["\\])'
+_LOWERED = f"translate(field, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
 
 
 def _fields_sql(quoting: bool) -> str:
@@ -51,12 +54,12 @@ class HeadedFiles:
         """Read the headers. A usable one can be cut, repeats no known name and lacks only optional ones."""
         known = array_literal(layout.header_names)
         needed = [spelled for name, spelled in zip(layout.fields, layout.header_names) if name not in layout.optional]
-        lowered = f"translate(field, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
         headers = (
             files.first_lines()
-            .selectExpr("file_name", f"transform(nvl({_fields_sql(quoting)}, array()), field -> {lowered}) AS names")
+            .selectExpr("*", f"transform(nvl({_fields_sql(quoting)}, array()), field -> {_LOWERED}) AS names")
             .selectExpr(
                 "file_name",
+                "xxhash64(line) AS header_hash",
                 "size(names) AS width",
                 f"transform({known}, name -> int(array_position(names, lower(name))) - 1) AS places",
                 f"filter({array_literal(needed)}, name -> NOT array_contains(names, lower(name))) AS missing",
@@ -70,44 +73,92 @@ class HeadedFiles:
         """Each file whose header can't be used, with the names that are ``missing`` or ``repeated`` in it."""
         return self.headers.where("NOT is_usable").select("file_name", "missing", "repeated")
 
-    def judged_lines(self) -> DataFrame:
-        """Every line after a header: ``trip_id``, ``file_name``, ``line_no``, ``status`` and the layout's fields.
-
-        A line is ``ok`` if it has its header's number of fields and each known one is empty or spelled
-        for its type. The fields are null on other lines, and where a file lacks their column.
-        """
-        splits = self.files.splits.join(self.headers, "file_name")
-        lines = replace(self.files, splits=splits).lines("first_id_in_file", "is_usable", "width", "places")
-        texts = {name: f"text_{place}" for place, name in enumerate(self.layout.fields)}
-        values = ", ".join(f"nullif(get(fields, places[{n}]), '') AS {text}" for n, text in enumerate(texts.values()))
-        fitting = " AND ".join(
-            f"({texts[name]} IS NULL OR {fits_sql(texts[name], kind)})"
-            for name, kind in self.layout.fields.items()
-            if kind != "string"
-        )
-        status = f"""CASE WHEN NOT is_usable THEN '{BAD_HEADER}'
-            WHEN fields IS NOT NULL AND size(fields) = width AND {fitting or 'true'} THEN '{OK}'
-            ELSE '{MALFORMED}' END"""
+    def _lines(self) -> DataFrame:
+        """Every line, with what its file's header says."""
+        files = replace(self.files, splits=self.files.splits.join(self.headers, "file_name"))
+        lines = files.lines("first_id_in_file", "is_usable", "header_hash", "width", "places")
+        return lines.withColumn("line_no", F.expr("line_id - first_id_in_file + 1"))
+
+    def usable_lines(self) -> DataFrame:
+        """The lines of the files with a usable header. :meth:`parse` takes any selection of them."""
+        return self._lines().where("is_usable")
+
+    def _judged(self, lines: DataFrame) -> DataFrame:
+        """Add each line's ``status`` and typed fields, and for an unreadable one its ``reason`` and ``bad_field``."""
+        kinds = list(self.layout.fields.values())
+        values = ", ".join(f"nullif(get(fields, places[{n}]), '') AS text_{n}" for n in range(len(kinds)))
+        misfits = [f"if(NOT {fits_sql(f'text_{n}', kind)}, places[{n}] + 1, NULL)" for n, kind in enumerate(kinds)]
+        misfits = [misfit for misfit, kind in zip(misfits, kinds) if kind != "string"]
+        is_cut = "is_usable AND line_no > 1 AND fields IS NOT NULL AND size(fields) = width"
+        status = f"CASE WHEN NOT is_usable THEN '{BAD_HEADER}' WHEN misfit IS NULL THEN '{OK}' ELSE '{MALFORMED}' END"
         typed = ", ".join(
-            f"CAST(if(verdict = '{OK}', {texts[name]}, NULL) AS {kind}) AS {quoted(name)}"
-            for name, kind in self.layout.fields.items()
+            f"CAST(if(misfit IS NULL, text_{n}, NULL) AS {kind}) AS {quoted(name)}"
+            for n, (name, kind) in enumerate(self.layout.fields.items())
         )
+        reason = f"""CASE WHEN status = '{OK}' THEN NULL WHEN status = '{BAD_HEADER}' THEN status
+            WHEN trim(line) = '' THEN 'blank'
+            WHEN xxhash64(line) = header_hash OR {header_sql(self.layout.header_start)} THEN 'header'
+            WHEN fields IS NULL THEN 'quoting' WHEN size(fields) <> width THEN 'field_count' ELSE 'bad_value' END"""
         # Later filters stay above inline(), so that a line is cut and checked only once.
         return (
-            lines.where("line_id > first_id_in_file")
-            .selectExpr("*", f"{_fields_sql(self.quoting)} AS fields")
+            lines.selectExpr("*", f"{_fields_sql(self.quoting)} AS fields")
             .selectExpr("*", f"inline(array(struct({values})))")
-            .selectExpr("*", f"{status} AS verdict")
-            .selectExpr(
-                f"line_id AS {TRIP_ID}",
-                "file_name",
-                "line_id - first_id_in_file + 1 AS line_no",
-                f"inline(array(struct(verdict AS status, {typed})))",
-            )
+            .selectExpr("*", f"if({is_cut}, least({', '.join([*misfits, 'NULL', 'NULL'])}), 0) AS misfit")
+            .selectExpr("*", f"inline(array(struct({status} AS status, {typed})))")
+            .selectExpr("*", f"{reason} AS reason", f"line_id AS {TRIP_ID}")
+            .selectExpr("*", "if(reason = 'bad_value', misfit, NULL) AS bad_field")
         )
 
+    def judged_lines(self, reasons: bool = False) -> DataFrame:
+        """Every line after a header: ``trip_id``, ``file_name``, ``line_no``, ``status`` and the layout's fields.
+
+        A line is ``ok`` if it has its header's number of fields and each known one is empty or spelled
+        for its type. The fields are null on other lines, and where a file lacks their column. With
+        ``reasons``, the other lines also keep the columns that :meth:`rejected_lines` gives them.
+        """
+        columns = [TRIP_ID, "file_name", "line_no", "status", *map(quoted, self.layout.fields)]
+        more = [f"if(status = '{OK}', NULL, line) AS line", "reason", "bad_field"] if reasons else []
+        return self._judged(self._lines().where("line_no > 1")).selectExpr(*columns, *more)
+
+    def parse(self, lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """The readable ones among some :meth:`usable_lines` as a typed table, with their columns ``keep``."""
+        return self._judged(lines).where(f"status = '{OK}'").select(TRIP_ID, *map(quoted, [*keep, *self.layout.fields]))
+
     def records(self) -> DataFrame:
         """The readable lines as a typed table. A file with an unusable header is an error."""
         if file := self.unusable().orderBy("file_name").first():
             raise ValueError(f"the header of {file.file_name} lacks {file.missing} and repeats {file.repeated}")
-        return self.judged_lines().where(f"status = '{OK}'").select(TRIP_ID, *map(quoted, self.layout.fields))
+        return self.parse(self.usable_lines())
+
+    def rejected_lines(self) -> DataFrame:
+        """All other lines, each with the first ``reason`` that applies.
+
+        That is ``bad_header`` for a whole file, ``blank``, ``header``, ``quoting``, ``field_count`` or
+        ``bad_value``. For the last, ``bad_field`` is the first misspelled field's position in its own file.
+        """
+        rejected = self._judged(self._lines()).where(f"status <> '{OK}'")
+        return rejected.select("line_id", "file_name", "line", "reason", "bad_field")
+
+    def audit(self) -> DataFrame:
+        """For each file: its usable header lines, its other lines and how many of those are readable."""
+        return tally_lines(self._judged(self._lines()), "reason <=> 'header'", f"status = '{OK}'")
+
+    def infer_columns(self) -> DataFrame:
+        """The narrowest type for each name in the usable headers, known or not, in order of first appearance."""
+        is_data = f"xxhash64(line) <> header_hash AND NOT {header_sql(self.layout.header_start)}"
+        lines = self.usable_lines().where(is_data).selectExpr("*", f"{_fields_sql(self.quoting)} AS fields")
+        values = lines.where("size(fields) = width").selectExpr("header_hash", "posexplode(fields) AS (position, field)")
+        names = (
+            self.files.first_lines()
+            .join(self.headers.where("is_usable"), "file_name")
+            .groupBy("header_hash", "line")
+            .agg(F.min("first_id").alias("first_id"))
+            .selectExpr("*", f"posexplode({_fields_sql(self.quoting)}) AS (position, field)")
+        )
+        figures = ("min(struct(first_id, position, field)) AS first", "bit_and(types) AS types")
+        columns = (
+            names.join(fitting_types(values, ["header_hash", "position"]), ["header_hash", "position"], "left")
+            .groupBy(F.expr(_LOWERED))
+            .agg(*map(F.expr, figures), F.expr("nvl(sum(empty_values), 0) AS empty_values"))
+        )
+        return described_columns(columns, "row_number() OVER (ORDER BY first)", "first.field")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripclock.sources import layouts
 from tripclock.sources.files import FileSystem
 from tripclock.sources.headers import HeadedFiles
-from tripclock.sources.records import parse_lines
+from tripclock.sources.records import LandedLines
 from tripclock.sources.scratch import once_per_job
 from tripclock.sources.store import Store
 from tripclock.sources.text import TextFiles, land_new_files, read_text_files
@@ -73,15 +73,20 @@ def text_files(spark: SparkSession, data_dir: str, name: str, landing: Store | N
     return land_new_files(landing, f"landed_{name}_{origin}", folder)
 
 
+def raw_files(spark: SparkSession, data_dir: str, name: str, landing: Store | None = None) -> LandedLines | HeadedFiles:
+    """The raw files ``name``, as every job reads them: landed lines by position, and CSV files by their headers."""
+    if _has_table(spark, data_dir, name):
+        return LandedLines(_read_table(spark, data_dir, name), LAYOUTS[name])
+    quoting = spark.conf.get(QUOTING_SETTING, "false").lower() == "true"
+    return HeadedFiles.of(text_files(spark, data_dir, name, landing), LAYOUTS[name], quoting)
+
+
 def records(spark: SparkSession, data_dir: str, name: str, landing: Store | None = None) -> DataFrame:
     """The well-formed records of the raw files ``name``, each with its line's id as ``trip_id``.
 
-    The columns of CSV files are bound by their header names, and a file that lacks one is an error.
+    A CSV file that lacks a needed column is an error.
     """
-    if _has_table(spark, data_dir, name):
-        return parse_lines(_read_table(spark, data_dir, name), LAYOUTS[name])
-    quoting = spark.conf.get(QUOTING_SETTING, "false").lower() == "true"
-    return HeadedFiles.of(text_files(spark, data_dir, name, landing), LAYOUTS[name], quoting).records()
+    return raw_files(spark, data_dir, name, landing).records()
 
 
 def _read_trips(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -105,11 +110,9 @@ def contest_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read_trips(spark, data_dir, "contest_test")
 
 
-def meter_lines(spark: SparkSession, data_dir: str, landing: Store | None = None) -> DataFrame:
-    """The lines of the meters' CSV files, for the jobs that account for lines in the declared column order."""
-    if _has_table(spark, data_dir, "meter_lines"):
-        return _read_table(spark, data_dir, "meter_lines")
-    return text_files(spark, data_dir, "meter_lines", landing).lines()
+def meter_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed lines of the meters' CSV files."""
+    return _read_table(spark, data_dir, "meter_lines")
 
 
 def model_scores(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

@@ -7,7 +7,8 @@ rejecting also work on streams.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,9 @@ _FIELDS = "split(line, ',', -1)"
 _TYPE_BITS = {"int": 1, "bigint": 2, "double": 4, "timestamp_ntz": 8}
 _REPORTED_NAMES = {"timestamp_ntz": "timestamp"}
 
+# Turns some lines into typed records, and takes the columns to ``keep`` by that name.
+Parser = Callable[..., DataFrame]
+
 
 def well_formed_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     """The lines that hold a record of ``layout``, unparsed."""
@@ -75,12 +79,12 @@ def rejected_lines(lines: DataFrame, layout: Layout) -> DataFrame:
 
 def audit_files(lines: DataFrame, layout: Layout) -> DataFrame:
     """For each file: its header lines, its data lines and how many of those are well-formed."""
-    flagged = lines.selectExpr(
-        "file_name",
-        "line_id",
-        f"{header_sql(layout.header_start)} AS is_header",
-        f"{well_formed_sql(layout)} AS is_record",
-    )
+    return tally_lines(lines, header_sql(layout.header_start), well_formed_sql(layout))
+
+
+def tally_lines(lines: DataFrame, is_header: str, is_record: str) -> DataFrame:
+    """The counts of :func:`audit_files`, for any SQL that tells headers and records."""
+    flagged = lines.selectExpr("file_name", "line_id", f"{is_header} AS is_header", f"{is_record} AS is_record")
     counted = flagged.groupBy("file_name").agg(
         F.expr("count(*) AS total_lines"),
         F.expr("count_if(is_header) AS header_lines"),
@@ -125,27 +129,32 @@ def infer_columns(lines: DataFrame, header_start: str) -> DataFrame:
     names = header.split(",") if header else []
 
     commas = "octet_length(line) - octet_length(replace(line, ','))"
-    values = (
-        lines.where(f"NOT {is_header} AND {commas} = {len(names) - 1}")
-        .selectExpr(f"posexplode({_FIELDS}) AS (position, field)")
-        .selectExpr("position", f"{_fitting_types_sql('field')} AS types", "field = '' AS is_empty")
+    values = lines.where(f"NOT {is_header} AND {commas} = {len(names) - 1}").selectExpr(
+        f"posexplode({_FIELDS}) AS (position, field)"
     )
     # A placeholder per column gives it a row even if the files hold nothing but headers.
     placeholders = lines.sparkSession.range(0, len(names), numPartitions=1).selectExpr("int(id) AS position")
+    columns = fitting_types(values.unionByName(placeholders, allowMissingColumns=True), ["position"])
+    return described_columns(columns, "position + 1", f"string({array_literal(names)}[position])")
+
+
+def fitting_types(values: DataFrame, by: Sequence[str]) -> DataFrame:
+    """For each group: the ``types`` that every ``field`` fits, as bits, and its number of ``empty_values``."""
+    types = f"bit_and(if(field IS NULL, NULL, {_fitting_types_sql('field')})) AS types"
+    return values.groupBy(*by).agg(F.expr(types), F.expr("count_if(field = '') AS empty_values"))
+
+
+def described_columns(columns: DataFrame, number: str, name: str) -> DataFrame:
+    """Report :func:`fitting_types` by the narrowest of each, with SQL for a column's number and name."""
     narrowest = " ".join(
         f"WHEN (types & {bit}) > 0 THEN {literal(_REPORTED_NAMES.get(kind, kind))}" for kind, bit in _TYPE_BITS.items()
     )
-    return (
-        values.unionByName(placeholders, allowMissingColumns=True)
-        .groupBy("position")
-        .agg(F.expr("bit_and(types) AS types"), F.expr("count_if(is_empty) AS empty_values"))
-        .selectExpr(
-            "position + 1 AS column_no",
-            f"string({array_literal(names)}[position]) AS column_name",
-            f"CASE {narrowest} ELSE 'string' END AS inferred_type",
-            "true AS nullable",
-            "empty_values",
-        )
+    return columns.selectExpr(
+        f"{number} AS column_no",
+        f"{name} AS column_name",
+        f"CASE {narrowest} ELSE 'string' END AS inferred_type",
+        "true AS nullable",
+        "empty_values",
     )
 
 
@@ -157,3 +166,29 @@ def infer_layout(lines: DataFrame, header_start: str) -> Layout:
     if not fields or len(fields) < len(columns):
         raise ValueError(f"no header of distinct names starts with {header_start!r}")
     return Layout(fields, header_start)
+
+
+@dataclass(frozen=True)
+class LandedLines:
+    """Numbered lines whose columns stand in the declared order. They answer the same questions as headed files."""
+
+    lines: DataFrame
+    layout: Layout
+
+    def usable_lines(self) -> DataFrame:
+        return self.lines
+
+    def parse(self, lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        return parse_lines(lines, self.layout, keep)
+
+    def records(self) -> DataFrame:
+        return self.parse(self.lines)
+
+    def rejected_lines(self) -> DataFrame:
+        return rejected_lines(self.lines, self.layout)
+
+    def audit(self) -> DataFrame:
+        return audit_files(self.lines, self.layout)
+
+    def infer_columns(self) -> DataFrame:
+        return infer_columns(self.lines, self.layout.header_start)

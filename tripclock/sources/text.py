@@ -10,16 +10,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripclock.functions.sqltext import literal
 from tripclock.operators.lookups import Lookup
-from tripclock.sources.files import FileSystem, list_files
+from tripclock.sources.digests import identify_files, require_unchanged
+from tripclock.sources.files import among, read_pieces, with_file_name
 from tripclock.sources.layouts import Layout
 from tripclock.sources.records import infer_layout, parse_lines
 from tripclock.sources.scratch import materialize
 from tripclock.sources.store import Store
 
-# A file that was written again, with another size or time, is another file.
-_FILE = ["file_name", "size", "modified"]
+# A file that is touched or delivered again stays the same file. One with other bytes is another.
+_FILE = ["file_name", "digest"]
 _SPLIT = ["delivery", "path", "split"]
 
 
@@ -41,35 +41,10 @@ class TextFiles:
         return numbered.selectExpr("arrival + id_shift AS line_id", "file_name", "line", *split_columns)
 
     def first_lines(self) -> DataFrame:
-        """Each file's ``file_name`` and first ``line``."""
-        firsts = self.splits.where("first_id = first_id_in_file").selectExpr(*_SPLIT, "file_name", "first_arrival")
-        attached = Lookup.of(firsts).attach(self.text, _SPLIT)
-        return attached.where("arrival = first_arrival").select("file_name", "line")
-
-
-def with_origin(text: DataFrame) -> DataFrame:
-    """The lines of Spark's text reader, batch or streaming, each with its file and input split."""
-    return text.selectExpr(
-        "_metadata.file_path AS path",
-        "_metadata.file_size AS size",
-        "_metadata.file_modification_time AS modified",
-        "_metadata.file_block_start AS split",
-        "value AS line",
-    )
-
-
-def _read_text(spark: SparkSession, folder: str) -> DataFrame:
-    return with_origin(spark.read.option("recursiveFileLookup", True).text(folder))
-
-
-def _with_file_name(rows: DataFrame, folder: str) -> DataFrame:
-    """Add what follows ``folder`` in the URI ``path``, or else the URI's last part."""
-    scheme_and_host = "'^[^/]*:(//[^/]*)?'"
-    uri = FileSystem(rows.sparkSession, folder).uri(folder)
-    root = f"regexp_replace({literal(uri + '/')}, {scheme_and_host}, '')"
-    plain = f"url_decode(replace(regexp_replace(path, {scheme_and_host}, ''), '+', '%2B'))"
-    name = f"if(startswith({plain}, {root}), substr({plain}, length({root}) + 1), substring_index({plain}, '/', -1))"
-    return rows.withColumn("file_name", F.expr(name))
+        """Each file's ``file_name``, its first ``line`` and that line's ``first_id``."""
+        firsts = self.splits.where("first_id = first_id_in_file")
+        attached = Lookup.of(firsts.select(*_SPLIT, "file_name", "first_arrival", "first_id")).attach(self.text, _SPLIT)
+        return attached.where("arrival = first_arrival").select("file_name", "first_id", "line")
 
 
 def _arriving(text: DataFrame, delivery: int) -> DataFrame:
@@ -82,22 +57,37 @@ def _splits(stored: DataFrame, folder: str, first_id: int) -> DataFrame:
     sizes = (F.expr("count(*) AS lines"), F.expr("min(arrival) AS first_arrival"))
     # One row per split: as many as Spark itself lists in order to plan the read.
     return (
-        _with_file_name(stored.groupBy(*_SPLIT, "size", "modified").agg(*sizes), folder)
+        with_file_name(stored.groupBy(*_SPLIT, "size", "modified").agg(*sizes), folder)
         .withColumn("first_id", F.expr(f"sum(lines) OVER (ORDER BY path, split) - lines + {first_id}"))
         .withColumn("first_id_in_file", F.expr("min(first_id) OVER (PARTITION BY path)"))
         .withColumn("id_shift", F.expr("first_id - first_arrival"))
     )
 
 
-def number_text(text: DataFrame, folder: str, first_id: int = 1) -> TextFiles:
-    """Copy the unshuffled lines of :func:`with_origin`, read from ``folder``, to the shared folder and number them."""
-    stored = materialize(_arriving(text, delivery=0))
+def _arriving_files(folder: str, files: Lookup, delivery: int) -> DataFrame:
+    """The lines of some listed files. They are numbered before a join could reorder them."""
+    text = read_pieces(files.table.sparkSession, folder).where(among(files.table))
+    return files.narrowed("true", "path").attach(_arriving(text, delivery), ["path"], "semi")
+
+
+def _numbered(arriving: DataFrame, folder: str, first_id: int) -> TextFiles:
+    stored = materialize(arriving)
     return TextFiles(stored, Lookup.of(_splits(stored, folder, first_id)).table)
 
 
+def number_text(text: DataFrame, folder: str, first_id: int = 1) -> TextFiles:
+    """Copy the unshuffled lines of :func:`with_origin`, read from ``folder``, to a working table and number them."""
+    return _numbered(_arriving(text, delivery=0), folder, first_id)
+
+
+def read_chosen_files(folder: str, files: Lookup, first_id: int = 1) -> TextFiles:
+    """Like :func:`read_text_files`, for just some of the files that were listed in ``folder``."""
+    return _numbered(_arriving_files(folder, files, delivery=0), folder, first_id)
+
+
 def read_text_files(spark: SparkSession, folder: str) -> TextFiles:
     """The files anywhere under ``folder``, for a job that keeps no copy of them."""
-    return number_text(_read_text(spark, folder), folder)
+    return number_text(read_pieces(spark, folder), folder)
 
 
 def read_text_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,24 +98,27 @@ def read_text_lines(spark: SparkSession, folder: str) -> DataFrame:
 def land_new_files(store: Store, name: str, folder: str) -> TextFiles:
     """Copy the files of ``folder`` that the table ``name`` lacks, and return all files that are in ``folder`` now.
 
-    New lines get the next free ids, so a line keeps its id while other files come and go. A file
-    counts as landed once the table ``<name>_splits`` has it.
+    New lines get the next free ids, so a line keeps its id while other files come and go, and when
+    its own is delivered again with the same bytes. A file counts as landed once the table
+    ``<name>_splits`` has it. ``<name>_digests`` spares later runs reading the files that look the same.
     """
-    spark, splits_name = store.spark, f"{name}_splits"
-    text = _read_text(spark, folder)
-    store.create_table(name, _arriving(text, 0).schema)
-    store.create_table(splits_name, _splits(_arriving(text, 0), folder, 1).schema)
-    present = Lookup.of(_with_file_name(list_files(spark, folder), folder)).table
-    new = Lookup.of(present.join(store.table(splits_name), _FILE, "anti").select("path", "modified"))
-    oldest = new.table.selectExpr("min(unix_micros(modified))").first()[0]
-    if oldest is not None:
-        # The condition on the time keeps the older files unread.
-        recent = text.where(f"modified >= timestamp_micros({oldest})")
-        delivery = store.last_version(name).number
-        store.save_table(name, new.attach(_arriving(recent, delivery), ["path", "modified"], "semi"), append=True)
+    spark, splits_name, digests_name = store.spark, f"{name}_splits", f"{name}_digests"
+    present = identify_files(spark, folder, store.table(digests_name) if store.has(digests_name) else None)
+    if not store.has(splits_name):
+        nothing = _arriving(read_pieces(spark, folder), 0)
+        store.create_table(name, nothing.schema)
+        store.create_table(splits_name, _splits(nothing, folder, 1).withColumn("digest", F.lit("")).schema)
+    new = Lookup.of(present.where("size > 0").join(store.table(splits_name), _FILE, "anti"))
+    delivery, has_new = store.last_version(name).number, not new.table.isEmpty()
+    if has_new:
+        store.save_table(name, _arriving_files(folder, new, delivery), append=True)
+    if has_new or not present.where("was_read").isEmpty():
+        require_unchanged(folder, present.where("was_read").unionByName(new.table))
+        store.save_table(digests_name, present)
+    if has_new:
         first_id = store.table(splits_name).selectExpr("nvl(max(first_id + lines), 1)").first()[0]
-        landed = store.table(name).where(f"delivery = {delivery}")
-        store.save_table(splits_name, _splits(landed, folder, first_id), append=True)
+        splits = _splits(store.table(name).where(f"delivery = {delivery}"), folder, first_id)
+        store.save_table(splits_name, splits.join(new.table.select(*_FILE), "file_name"), append=True)
     return TextFiles(store.table(name), Lookup.of(store.table(splits_name).join(present, _FILE, "semi")).table)
 
 

@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from tripclock.operators.lookups import Lookup
-from tripclock.sources.files import HANDED_FOLDER_SETTING, shared_folder
+from tripclock.sources.files import HANDED_FOLDER_SETTING, shared_folder, with_origin
 from tripclock.sources.scratch import scoped
 from tripclock.sources.store import Store
-from tripclock.sources.text import with_origin
 
 FILES_PER_BATCH = 1000
 
