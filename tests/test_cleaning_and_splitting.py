@@ -78,3 +78,9 @@ def test_a_random_split_of_shuffled_rows_stays_fixed(spark):
     assert abs(holdout.count() - 1000) < 150
     assert_rows(holdout, rows_of(holdout))
     assert_rows(train.union(holdout), [(number,) for number in range(10_000)])
+
+
+@pytest.mark.parametrize(("share", "buckets"), [(0.00025, 3), (0.00001, 1), (0.0051, 51), (0.07, 700)])
+def test_the_holdout_is_every_bucket_below_its_share(spark, share, buckets):
+    _, holdout = splitting.sides(splitting.split_by_key(spark.range(150_000).toDF("trip_id"), share))
+    assert holdout.selectExpr(f"max({splitting.bucket_sql()}) + 1").first()[0] == buckets

@@ -6,6 +6,9 @@ cluster. Each split here labels every row with one ``side`` that stays the same
 
 from __future__ import annotations
 
+import math
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +18,8 @@ from tripclock.sources.scratch import materialize
 
 SEED = 5043
 HOLDOUT_SHARE = 0.0005
+# Experiments test on a fifth of the trips, which steadies their errors.
+TEST_SHARE = 0.2
 BUCKETS = 10_000
 
 TRAIN, HOLDOUT = "train", "holdout"
@@ -41,8 +46,8 @@ def _with_side(rows: DataFrame, is_held_out: str) -> DataFrame:
 def split_by_key(
     rows: DataFrame, share: float = HOLDOUT_SHARE, key: str = TRIP_ID, seed: int = SEED
 ) -> DataFrame:
-    """Add ``side``, holding out the lowest buckets. Rows with one key land on one side."""
-    return _with_side(rows, f"{bucket_sql(key, seed)} < {round(share * BUCKETS)}")
+    """Add ``side``, holding out the buckets below that ``share`` of all. Rows with one key land on one side."""
+    return _with_side(rows, f"{bucket_sql(key, seed)} < {math.ceil(Decimal(str(share)) * BUCKETS)}")
 
 
 def split_by_position(rows: DataFrame, share: float = HOLDOUT_SHARE, seed: int = SEED) -> DataFrame:

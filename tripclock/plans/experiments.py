@@ -21,9 +21,6 @@ from tripclock.plans.training import fit_each
 from tripclock.sources.layouts import DURATION, METER_PICKUP
 from tripclock.sources.scratch import scoped
 
-# The experiments test on a fifth of the trips, which steadies their errors.
-TEST_SHARE = 0.2
-
 CAPS = (3600, 7200)
 TRAIN_PERCENTS = (1, 5, 20, 80)
 PENALTIES = (0.03, 0.3, 3.0, 30.0, 300.0)
@@ -78,7 +75,7 @@ def duration_cap_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def extra_indicator_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure whether indicators for the weekday or the passenger count would improve the model."""
     trips = prepared.clean(spark, data_dir).withColumn(WEEKDAY_INDICATORS.column, F.dayofweek(METER_PICKUP))
-    training, test = splitting.sides(splitting.split_by_key(trips, TEST_SHARE))
+    training, test = splitting.sides(splitting.split_by_key(trips, splitting.TEST_SHARE))
     cells = training_cells(training, extras=VARIANTS["both"])
     models = {name: fit_cells(cells, extras=extras) for name, extras in VARIANTS.items()}
     return compare_models(test, models, _ERRORS).selectExpr("model AS variant", *_ERRORS)
@@ -88,7 +85,7 @@ def extra_indicator_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_size_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit on nested samples of 1% to 80% of the trips and score one test set, to see if more data helps."""
     trips = prepared.clean(spark, data_dir).withColumn("bucket", splitting.bucket())
-    test_buckets = round(TEST_SHARE * splitting.BUCKETS)
+    test_buckets = round(splitting.TEST_SHARE * splitting.BUCKETS)
     sample_ends = [test_buckets + percent * splitting.BUCKETS // 100 for percent in TRAIN_PERCENTS]
     # Tier 0 is the test set, and each sample adds the next tier to the one before.
     cells = training_cells(trips, {"tier": _tier_sql("bucket", [test_buckets, *sample_ends])})
