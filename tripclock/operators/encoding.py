@@ -27,12 +27,12 @@ CALENDAR_KEYS = {"month": "pickup_month", "hour": "pickup_hour"}
 # The largest month and hour when there were no trips: every trip is then out of range.
 _NONE_SEEN = -1
 
-_HAS_INPUTS = f"{finite_sql(*NUMBERS)} AND pickup_month IS NOT NULL AND pickup_hour IS NOT NULL"
+HAS_INPUTS = f"{finite_sql(*NUMBERS)} AND pickup_month IS NOT NULL AND pickup_hour IS NOT NULL"
 
 
 def complete_trips(trips: DataFrame) -> DataFrame:
     """The prepared trips whose model inputs are all present and finite."""
-    return trips.where(_HAS_INPUTS)
+    return trips.where(HAS_INPUTS)
 
 
 @dataclass(frozen=True)
@@ -113,7 +113,7 @@ class Encoding:
     def obstacle_sql(self) -> str:
         """SQL for the first reason why a trip can't be encoded; null if it can."""
         return f"""CASE
-            WHEN ({_HAS_INPUTS}) IS NOT TRUE THEN 'missing_input'
+            WHEN ({HAS_INPUTS}) IS NOT TRUE THEN 'missing_input'
             WHEN pickup_month > {self.largest_month} THEN 'month_out_of_range'
             WHEN pickup_hour > {self.largest_hour} THEN 'hour_out_of_range' END"""
 

@@ -18,6 +18,8 @@ from tripclock.sources.layouts import DURATION
 from tripclock.sources.scratch import cached, scoped
 from tripclock.sources.store import Store
 
+FORMAT = "pipeline"
+
 
 def duration_pipeline(penalty: float = PENALTY) -> Pipeline:
     """Encode month and hour, assemble ``features``, scale them without centring and fit a ridge."""
@@ -41,14 +43,24 @@ def fit_pipeline(trips: DataFrame, penalty: float = PENALTY) -> PipelineModel:
     return duration_pipeline(penalty).fit(training)
 
 
-def save_pipeline(model: PipelineModel, store: Store, name: str) -> None:
-    """Store the pipeline in MLlib's own format, replacing any earlier one."""
-    with store.new_version(name) as folder:
-        model.save(folder)
+def save_pipeline(model: PipelineModel, store: Store, name: str, training_trips: int = 0) -> None:
+    """Store the pipeline in MLlib's own format as ``name``, replacing any earlier model."""
+    record = {"format": FORMAT, "training_trips": training_trips, "options": {"penalty": model.stages[-1].getRegParam()}}
+    with store.new_document(name, record) as folder:
+        model.save(f"{folder}/pipeline")
+
+
+def read_pipeline(folder: str) -> PipelineModel:
+    """The pipeline in the folder of one saved version."""
+    return PipelineModel.load(f"{folder}/pipeline")
 
 
 def load_pipeline(store: Store, name: str) -> PipelineModel:
-    return PipelineModel.load(store.current_folder(name))
+    """The current model ``name``, which must have been saved as a pipeline."""
+    version = store.current_version(name)
+    if store.document(name, version)["format"] != FORMAT:
+        raise ValueError(f"the model that was saved last as {name!r} is not an MLlib pipeline")
+    return read_pipeline(store.written_folder(name, version))
 
 
 def pipeline_weights(model: PipelineModel) -> dict[str, float]:

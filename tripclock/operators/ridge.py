@@ -25,6 +25,7 @@ from tripclock.sources.layouts import DURATION, PREDICTION
 from tripclock.sources.store import Store
 
 PENALTY = 0.3
+FORMAT = "weights"
 
 
 @dataclass(frozen=True)
@@ -84,7 +85,7 @@ class DurationModel:
 
     def save(self, store: Store, name: str, label: str | None = None, options: Mapping[str, Any] | None = None) -> None:
         """Store the model as ``name``, replacing any earlier one, with the ``options`` that made it."""
-        store.save_document(name, {**self.to_document(), "options": dict(options or {})}, label)
+        store.save_document(name, {"format": FORMAT, **self.to_document(), "options": dict(options or {})}, label)
 
     @classmethod
     def load(cls, store: Store, name: str) -> DurationModel:

@@ -12,20 +12,23 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripclock.operators import cleaning, mllib, splitting
+from tripclock.operators import cleaning, forest, mllib, splitting
 from tripclock.operators.encoding import Encoding, complete_trips
-from tripclock.operators.metrics import compare_models
+from tripclock.operators.metrics import compare_models, error_metrics
 from tripclock.operators.pairing import count_copies
 from tripclock.operators.ridge import DurationModel, fit_duration_model, model_name, weights_table
-from tripclock.operators.tables import fill_groups, local_table, union_labeled
+from tripclock.operators.saved_models import Model, load_model
+from tripclock.operators.tables import fill_groups, local_table, names_table, union_labeled
 from tripclock.plans import prepared
 from tripclock.plans.options import StudyOptions
 from tripclock.plans.steps import run_together
 from tripclock.sources import exports, inputs
-from tripclock.sources.layouts import CONTEST_PICKUP, METER_PICKUP, PREDICTION, TRIP_ID
+from tripclock.sources.layouts import CONTEST_PICKUP, DURATION, METER_PICKUP, PREDICTION, TRIP_ID
 from tripclock.sources.scratch import materialize, scoped
 from tripclock.sources.store import Store
 
+FOREST_PREDICTIONS, FOREST_ERRORS, FOREST_IMPORTANCES = "forest_predictions", "forest_errors", "forest_importances"
+
 _HAS_LEAKED = "(meter_copies + contest_copies > 0)"
 
 
@@ -37,15 +40,6 @@ def train_and_save(
     return DurationModel.load(store, model_name(source))
 
 
-def load_saved_model(store: Store, source: str) -> DurationModel:
-    """The source's model as any training job saved it: in the library's own form, or else as an MLlib pipeline."""
-    if store.has(model_name(source)):
-        return DurationModel.load(store, model_name(source))
-    if store.has(f"{source}_pipeline"):
-        return mllib.as_duration_model(mllib.load_pipeline(store, f"{source}_pipeline"))
-    raise FileNotFoundError(f"{store.root} holds no saved {source} model; run a training job with that output first")
-
-
 def fit_each(spark: SparkSession, training: Mapping[str, DataFrame]) -> dict[str, DurationModel]:
     """Fit a model on each source's prepared trips."""
     return run_together(spark, {source: partial(fit_duration_model, trips) for source, trips in training.items()})
@@ -71,17 +65,57 @@ def train_duration_models(spark: SparkSession, data_dir: str, output_dir: str |
 def train_mllib_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit the contest model as a stock MLlib pipeline, save it and report the saved weights.
 
-    It is stored as ``contest_pipeline``. Without a trip to train on there is none, and no row.
+    It replaces ``contest_model``. Without a trip to train on there is no pipeline, and no row.
     """
-    trips = prepared.contest_training(spark, data_dir)
+    trips, store, name = prepared.contest_training(spark, data_dir), Store(spark, output_dir), model_name("contest")
     weights = {}
-    if not complete_trips(trips).isEmpty():
-        store = Store(spark, output_dir)
-        mllib.save_pipeline(mllib.fit_pipeline(trips), store, "contest_pipeline")
-        weights = mllib.pipeline_weights(mllib.load_pipeline(store, "contest_pipeline"))
+    if count := complete_trips(trips).count():
+        mllib.save_pipeline(mllib.fit_pipeline(trips), store, name, count)
+        weights = mllib.pipeline_weights(mllib.load_pipeline(store, name))
     return local_table(spark, weights.items(), "term string, weight double")
 
 
+def _side_by_side(trips: DataFrame, models: Mapping[str, Model]) -> DataFrame:
+    """Add each model's prediction as ``<name>_prediction``, so that one pass over the trips serves all."""
+    for name, model in models.items():
+        trips = model.score(trips).withColumnRenamed(PREDICTION, f"{name}_{PREDICTION}")
+    return trips
+
+
+@scoped
+def train_duration_forest(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    name: str = "forest",
+    trees: int = forest.TREES,
+    depth: int = forest.DEPTH,
+) -> DataFrame:
+    """Fit and save a random forest on four fifths of the clean trips, and predict the others with it.
+
+    It replaces the saved model ``name``. The output folder also gets the result as ``forest_predictions``,
+    the five error metrics beside those of a ridge model of the same trips as ``forest_errors``, and
+    each feature's share in the splits as ``forest_importances``.
+    """
+    store = Store(spark, output_dir)
+    training, test = splitting.sides(splitting.split_by_key(prepared.clean(spark, data_dir), splitting.TEST_SHARE))
+
+    def grow() -> Model:
+        forest.fit_forest(training, trees, depth).save(store, model_name(name), options={"trees": trees, "depth": depth})
+        return load_model(store, name)
+
+    models = run_together(spark, {"forest": grow, "ridge": partial(fit_duration_model, training)})
+    columns = (TRIP_ID, DURATION, f"forest_prediction AS {PREDICTION}", "ridge_prediction")
+    store.save_table(FOREST_PREDICTIONS, _side_by_side(complete_trips(test), models).selectExpr(*columns))
+    scored = store.table(FOREST_PREDICTIONS)
+    both = scored.selectExpr(DURATION, f"stack(2, 'forest', {PREDICTION}, 'ridge', ridge_prediction) AS (model, value)")
+    errors = error_metrics(both, ["model"], prediction="value")
+    store.save_table(FOREST_ERRORS, fill_groups(errors, names_table(spark, "model", models)))
+    shares = models["forest"].importances().items()
+    store.save_table(FOREST_IMPORTANCES, local_table(spark, shares, "feature string, importance double"))
+    return scored.drop("ridge_prediction")
+
+
 @scoped
 def score_holdout(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save both models, and export each one's holdout predictions as a CSV file.
@@ -149,17 +183,19 @@ def score_new_files(
 ) -> DataFrame:
     """Score the contest's unlabeled files with the models that an earlier job saved in ``models_dir``.
 
-    Nothing is trained and no training data is read. Each model's predictions are exported as headed
-    CSV, ``<source>_new_predictions``, with a null for a trip that it can't encode.
+    ``sources`` names the models, and only those need be there. Of each, the one saved last scores, in
+    any format. Nothing is trained and no training data is read. A model's predictions are exported as
+    headed CSV, ``<name>_new_predictions``, with a null for a trip that it can't encode.
     """
-    models = {source: load_saved_model(Store(spark, models_dir), source) for source in sources}
+    models = {source: load_model(Store(spark, models_dir), source) for source in sources}
     store = Store(spark, output_dir)
     trips = cleaning.unlabeled_trips(inputs.records(spark, data_dir, "contest_test_lines", store))
     # One pass parses the lines for all the models.
-    scored = materialize(trips.select(TRIP_ID, *(model.prediction().alias(name) for name, model in models.items())))
+    scored = materialize(_side_by_side(trips, models).drop(*set(trips.columns) - {TRIP_ID}))
 
     def export(source: str) -> DataFrame:
-        name, own = f"{source}_new_predictions", scored.select(TRIP_ID, F.col(source).alias(PREDICTION))
+        name = f"{source}_new_predictions"
+        own = scored.withColumnRenamed(f"{source}_{PREDICTION}", PREDICTION).select(TRIP_ID, PREDICTION)
         with store.new_version(name) as folder:
             exports.write_export(own, folder, single_file=False)
         return exports.read_export(spark, store.current_folder(name), own.schema)

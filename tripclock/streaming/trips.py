@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripclock.functions import clock
 from tripclock.operators.cleaning import clean_trips
-from tripclock.operators.ridge import DurationModel, model_name
+from tripclock.operators.saved_models import load_model
 from tripclock.sources.headers import HeadedFiles
 from tripclock.sources.layouts import DURATION, METER, METER_PICKUP, PREDICTION, TRIP_ID
 from tripclock.sources.records import parse_lines
@@ -78,5 +78,5 @@ def score_arriving_trips(
 
     The model of ``source`` is loaded once, at the start. A trip that it can't encode gets a null.
     """
-    scored = DurationModel.load(store, model_name(source)).score(clean_trips(meter))
+    scored = load_model(store, source).score(clean_trips(meter))
     return append_rows(scored.selectExpr(TRIP_ID, DURATION, PREDICTION), store, ARRIVED_PREDICTIONS, interval)
