@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tripclock.plans import (
+    backtest,
     comparison,
     experiments,
     feature_study,
@@ -19,18 +20,20 @@ from tripclock.plans import (
     profiling,
     selection,
     study,
+    sync,
     times,
     training,
 )
 from tripclock.session import build_session
 from tripclock.sources import inputs
+from tripclock.sources.catalog import DATABASE_SETTING
 from tripclock.sources.scratch import scoped
 from tripclock.sources.store import Store
 from tripclock.streaming import plumbing, refresh, scores, trips
 
 _JOB_MODULES = (
-    *(study, feature_study, ingestion, loading, preparation, times),
-    *(profiling, features, selection, training, experiments, comparison),
+    *(study, feature_study, ingestion, loading, sync, preparation, times),
+    *(profiling, features, selection, training, backtest, experiments, comparison),
 )
 
 # A batch job is a public function of a session and an input folder.
@@ -43,14 +46,22 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
 }
 
-# The options that a job may take, with their parameter, type and meaning.
+# The options that a job may take, with their parameter, their form and their meaning.
 _OPTIONS = {
-    "--models": ("models_dir", str, "the output folder of the job that saved the models"),
-    "--run": ("run", str, "a name for the study's run; a new name makes everything again"),
-    "--seed": ("seed", int, "the seed of the holdout"),
-    "--share": ("share", float, "the share of the meter trips to hold out"),
-    "--cap": ("cap", int, "train only on trips of fewer seconds than this"),
-    "--penalty": ("penalty", float, "the ridge penalty"),
+    "--models": ("models_dir", {}, "the output folder of the job that saved the models"),
+    "--model": ("sources", {"action": "append"}, "score only with the saved model of this name; may be repeated"),
+    "--save-as": ("name", {}, "the name to save the forest under"),
+    "--run": ("run", {}, "a name for the study's run; a new name makes everything again"),
+    "--seed": ("seed", {"type": int}, "the seed of the holdout"),
+    "--share": ("share", {"type": float}, "the share of the meter trips to hold out"),
+    "--cap": ("cap", {"type": int}, "train only on trips of fewer seconds than this"),
+    "--penalty": ("penalty", {"type": float}, "the ridge penalty"),
+    "--trees": ("trees", {"type": int}, "the forest's number of trees"),
+    "--depth": ("depth", {"type": int}, "the most levels of a tree"),
+    "--year": ("year", {"type": int}, "the year of the backtest"),
+    "--first-month": ("first_month", {"type": int}, "the first month that the backtest scores"),
+    "--last-month": ("last_month", {"type": int}, "the last month that the backtest scores"),
+    "--recheck": ("recheck", {"action": "store_const", "const": True}, "also digest files whose size and time are known"),
 }
 
 _BOTH_SCORES = ("meter_model_scores", "contest_model_scores")
@@ -79,8 +90,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=JOBS, metavar="job")
     run.add_argument("data_dir", help="the input folder")
     run.add_argument("--output", help="the folder for the job's outputs and its result")
-    for flag, (parameter, kind, meaning) in _OPTIONS.items():
-        run.add_argument(flag, dest=parameter, type=kind, help=meaning)
+    for flag, (parameter, form, meaning) in _OPTIONS.items():
+        run.add_argument(flag, dest=parameter, help=meaning, **form)
+    run.add_argument("--database", help="the database of Spark's catalog in which tables are published")
     run.add_argument("--quoted", action="store_true", help="the CSV files may quote their fields")
     run.add_argument("--rows", type=int, default=40, help="how many rows of the result to show")
 
@@ -114,6 +126,8 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
             raise SystemExit(f"{arguments.job} needs {flag}")
     if arguments.quoted:
         spark.conf.set(inputs.QUOTING_SETTING, "true")
+    if arguments.database:
+        spark.conf.set(DATABASE_SETTING, arguments.database)
     result = job(spark, arguments.data_dir, **options)
     # A job with an output folder of its own has stored its work; the others only return it.
     if arguments.output and "output_dir" not in accepted:
