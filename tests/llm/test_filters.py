@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support.assertions import assert_rows
 from tests.support.tables import table
-from tripclock.llm import urls, wu_manber
+from tripclock.llm import decontamination, urls, wu_manber
 from tripclock.llm.decontamination import find_benchmark_passages
 from tripclock.llm.words import NOT_ALPHANUMERIC, split_words
 
@@ -92,7 +92,7 @@ def test_the_search_finds_every_occurrence_and_skips_most_places(length, monkeyp
 
 
 @pytest.mark.parametrize("block_bytes", [1 << 20, 400], ids=["one block", "several blocks"])
-def test_passages_are_found_wherever_they_stand(spark, block_bytes):
+def test_passages_are_found_wherever_they_stand(spark, capsys, block_bytes):
     draw = random.Random(2)
     long, other = prose(draw, 25), prose(draw, 14)
     items = [(1, long), (12, long), (2, other), (2, "Short, item"), (None, "no id")]
@@ -113,7 +113,18 @@ def test_passages_are_found_wherever_they_stand(spark, block_bytes):
         spans = [{"start": start, "end": end} for start, end in zip(starts, ends)]
         wanted.append((doc_id, len(own), len(hit), spans, sorted(map(str, found - {None}))))
     benchmark = documents(spark, items, "item_id long, text string")
-    assert_rows(find_benchmark_passages(documents(spark, rows), benchmark, block_bytes=block_bytes), wanted)
+    found = find_benchmark_passages(documents(spark, rows), benchmark, block_bytes=block_bytes)
+    found.explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
+    assert_rows(found, wanted)
+
+
+def test_words_whose_hashes_collide_are_told_apart(monkeypatch):
+    monkeypatch.setattr(decontamination.xxhash, "xxh32_intdigest", len)
+    tables = decontamination.window_tables(pa.record_batch({"item_id": ["a", "b"], "text": ["one two", "six ten"]}), 10)
+    docs = pa.record_batch({"doc_id": [1, 2], "text": ["one ten", "two six ten"]})
+    found = decontamination.hits(docs, [decontamination.Windows(tables, 0)])
+    assert found["item_ids"].to_pylist() == [[], ["b"]] and found["spans"].to_pylist() == [[], [{"start": 1, "end": 3}]]
 
 
 def test_empty_tables_have_no_hits(spark):

@@ -1,87 +1,130 @@
 """Finding the passages of benchmark items in documents, so that no model is trained on its tests.
 
-The benchmark goes to the executors in blocks of a bounded size and the documents are searched
-where they are read. A benchmark of more than one block takes one pass over the documents for each.
+Tasks turn blocks of the benchmark into Wu-Manber tables, which the executors map into memory. The
+documents are searched where they are read: each is cut into words once, for all tables together.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripclock.llm.arrays import expand_ranges, offsets_of
-from tripclock.llm.tasks import map_slices, spread, texts_of
-from tripclock.llm.words import NOT_ALPHANUMERIC, split_words
-from tripclock.llm.wu_manber import WuManber
-
-_SPANS_TYPE = "array<struct<start: long, end: long>>"
-_HITS_SCHEMA = f"doc_id long, version long, n_words long, spans {_SPANS_TYPE}, item_ids array<string>"
-
-# Joins sorted spans that touch or overlap.
-_MERGED_SPANS = f"""
-    aggregate(array_sort(spans), CAST(array() AS {_SPANS_TYPE}), (merged, span) ->
-        CASE WHEN span.start <= try_element_at(merged, -1).end
-        THEN array_append(slice(merged, 1, size(merged) - 1), named_struct(
-            'start', element_at(merged, -1).start, 'end', greatest(element_at(merged, -1).end, span.end)))
-        ELSE array_append(merged, span) END)"""
-
-
-class BenchmarkSearch:
-    """The windows of some benchmark items, with one search for each window length."""
-
-    def __init__(self, items: pa.Table, window: int) -> None:
-        words = split_words(items["text"].combine_chunks(), NOT_ALPHANUMERIC)
-        numbered = words.values.dictionary_encode()
-        self._vocabulary = numbered.dictionary
-        self._item_ids = items["item_id"].combine_chunks()
-        numbers, lengths = numbered.indices.to_numpy(), np.minimum(words.counts, window)
-        self._searches = []
-        for length in np.unique(lengths[lengths > 0]).tolist():
-            own = np.flatnonzero(lengths == length)
-            counts = words.counts[own] - length + 1
-            windows = numbers[expand_ranges(words.offsets[own], counts)[:, None] + np.arange(length)]
-            patterns, rows = np.unique(windows, axis=0, return_inverse=True)
-            rows, owners = np.divmod(np.unique(rows.ravel() * len(items) + np.repeat(own, counts)), len(items))
-            self._searches.append((WuManber(patterns), offsets_of(np.bincount(rows)), owners))
-
-    def hits(self, batch: pa.RecordBatch) -> pa.RecordBatch:
-        words = split_words(batch["text"], NOT_ALPHANUMERIC)
-        numbers = pc.index_in(words.values, self._vocabulary).fill_null(len(self._vocabulary)).to_numpy()
-        # One unused place after each text keeps the spans of neighbouring texts apart.
-        bounds = words.offsets + np.arange(len(words.offsets))
-        is_hit, pairs, items = np.zeros(bounds[-1], bool), [np.empty(0, np.int64)], max(len(self._item_ids), 1)
-        for search, first_owner, owners in self._searches:
-            starts, rows = search.find(numbers)
-            texts = np.searchsorted(words.offsets, starts, "right") - 1
-            within = starts + search.length <= words.offsets[texts + 1]
-            starts, rows, texts = starts[within], rows[within], texts[within]
-            for place in range(search.length):
-                is_hit[starts + texts + place] = True
-            texts, rows = np.divmod(np.unique(texts * len(first_owner) + rows), len(first_owner))
-            counts = first_owner[rows + 1] - first_owner[rows]
-            pairs.append(np.repeat(texts, counts) * items + owners[expand_ranges(first_owner[rows], counts)])
-        texts, found = np.divmod(np.unique(np.concatenate(pairs)), items)
-        item_ids = pa.ListArray.from_arrays(np.searchsorted(texts, np.arange(len(bounds))), self._item_ids.take(found))
-        edges = np.flatnonzero(np.diff(is_hit, prepend=False)).reshape(-1, 2)
-        first_span = np.searchsorted(edges[:, 0], bounds)
-        edges = edges - np.repeat(bounds[:-1], np.diff(first_span))[:, None]
-        spans = pa.ListArray.from_arrays(first_span, pa.StructArray.from_arrays(edges.T.copy(), ["start", "end"]))
-        columns = {"doc_id": batch["doc_id"], "version": batch["version"], "n_words": words.counts}
-        return pa.record_batch(columns | {"spans": spans, "item_ids": item_ids})
-
-
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    """The distinct items in at least one block. A block holds ``block_bytes`` on average."""
-    items = benchmark.selectExpr("CAST(item_id AS STRING) AS item_id", "CAST(text AS STRING) AS text").distinct()
-    count = 1 + (items.selectExpr("sum(octet_length(text) + 16)").first()[0] or 0) // block_bytes
-    for block in range(count):
-        yield items.where(f"text IS NOT NULL AND pmod(xxhash64(item_id, text), {count}) = {block}").toArrow()
+from tripclock.llm.mapped import build_tables, open_tables
+from tripclock.llm.tasks import Batches, map_batches, slices, spread, texts_of
+from tripclock.llm.words import NOT_ALPHANUMERIC, Words, split_words
+from tripclock.llm.wu_manber import Tables, WuManber
+
+# The tables take about fifteen times the benchmark's size on each executor's disk.
+MAX_BENCHMARK_BYTES = 1 << 30
+
+_HITS_SCHEMA = "doc_id long, n_words long, spans array<struct<start: long, end: long>>, item_ids array<string>"
+# An item with fewer bytes than this for each word of a window is taken to be shorter than one.
+_SHORT_WORD_BYTES = 10
+
+
+def _symbols(numbered: pa.DictionaryArray) -> np.ndarray:
+    """A hash of each word. Unlike its number in a vocabulary, that is the same for every table."""
+    distinct = numbered.dictionary.to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh32_intdigest, distinct), np.uint32, len(distinct))[numbered.indices.to_numpy()]
+
+
+def _window_arrays(items: pa.RecordBatch, length: int) -> dict[str, pa.Array | np.ndarray]:
+    """What a :class:`Windows` is made of, for items that all have windows of ``length`` words."""
+    words = split_words(items["text"], NOT_ALPHANUMERIC)
+    numbered, counts = words.values.dictionary_encode(), words.counts - length + 1
+    places = expand_ranges(words.offsets[:-1], counts)[:, None] + np.arange(length)
+    _, firsts, rows = np.unique(numbered.indices.to_numpy()[places], axis=0, return_index=True, return_inverse=True)
+    holders = np.unique(rows.ravel() * len(items) + np.repeat(np.arange(len(items)), counts))
+    patterns = _symbols(numbered)[places[firsts]]
+    return {
+        **{"words": words.values, "starts": places[firsts, 0], "patterns": patterns.ravel()},
+        **{"item_ids": items["item_id"], "owners": holders % len(items)},
+        "first_owners": offsets_of(np.bincount(holders // len(items))),
+        **WuManber(patterns).tables._asdict(),
+    }
+
+
+def window_tables(items: pa.RecordBatch, window: int) -> pa.RecordBatch:
+    """One row of arrays for each length that the windows of some items have."""
+    lengths = np.minimum(split_words(items["text"], NOT_ALPHANUMERIC).counts, window)
+    rows = [_window_arrays(items.filter(lengths == length), length) for length in np.unique(lengths[lengths > 0]).tolist()]
+    columns = {name: [pa.array(row[name]) for row in rows] for name in (rows[0] if rows else ())}
+    lists = (pa.ListArray.from_arrays(offsets_of([*map(len, own)]), pa.concat_arrays(own)) for own in columns.values())
+    return pa.record_batch(dict(zip(columns, lists)))
+
+
+class Windows:
+    """The distinct windows of one length, read in place from a row of :func:`window_tables`."""
+
+    def __init__(self, tables: pa.RecordBatch, row: int) -> None:
+        arrays = {name: tables[name][row].values for name in tables.column_names}
+        self._words, self._item_ids = arrays.pop("words"), arrays.pop("item_ids")
+        arrays = {name: own.to_numpy() for name, own in arrays.items()}
+        self._starts, self._owners, self._first_owners = arrays["starts"], arrays["owners"], arrays["first_owners"]
+        patterns = arrays["patterns"].reshape(len(self._starts), -1)
+        self._search, self.length = WuManber(patterns, Tables(*map(arrays.get, Tables._fields))), patterns.shape[1]
+
+    def find(self, words: Words, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each occurrence: its text, its first word and its window. The words themselves confirm it."""
+        starts, rows = self._search.find(symbols)
+        texts = np.searchsorted(words.offsets, starts, "right") - 1
+        is_real = starts + self.length <= words.offsets[texts + 1]
+        for place in range(self.length if len(starts) else 0):
+            same = pc.equal(words.values.take(starts + place), self._words.take(self._starts[rows] + place))
+            is_real &= same.to_numpy(zero_copy_only=False)
+        return texts[is_real], starts[is_real], rows[is_real]
+
+    def items(self, texts: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+        """The distinct pairs of a text and the id of an item that has one of its windows."""
+        texts, rows = np.divmod(np.unique(texts * len(self._starts) + rows), len(self._starts))
+        counts = self._first_owners[rows + 1] - self._first_owners[rows]
+        owners = self._owners[expand_ranges(self._first_owners[rows], counts)]
+        texts, owners = np.divmod(np.unique(np.repeat(texts, counts) * len(self._item_ids) + owners), len(self._item_ids))
+        return texts, self._item_ids.take(owners)
+
+
+def hits(batch: pa.RecordBatch, tables: Sequence[Windows]) -> pa.RecordBatch:
+    """Each document's number of words, its spans of words in any window, and the items that have those."""
+    words = split_words(batch["text"], NOT_ALPHANUMERIC)
+    symbols = _symbols(words.values.dictionary_encode())
+    # One unused place after each text keeps the spans of neighbouring texts apart.
+    bounds = words.offsets + np.arange(len(words.offsets))
+    is_hit, found = np.zeros(bounds[-1], bool), [(np.empty(0, np.int64), pa.array([], pa.string()))]
+    for windows in tables:
+        texts, starts, rows = windows.find(words, symbols)
+        for place in range(windows.length):
+            is_hit[starts + texts + place] = True
+        found.append(windows.items(texts, rows))
+    texts, ids = np.concatenate([texts for texts, _ in found]), pa.concat_arrays([ids for _, ids in found])
+    item_ids = pa.ListArray.from_arrays(offsets_of(np.bincount(texts, minlength=len(batch))), ids.take(np.argsort(texts)))
+    edges = np.flatnonzero(np.diff(is_hit, prepend=False)).reshape(-1, 2)
+    first_span = np.searchsorted(edges[:, 0], bounds)
+    edges = edges - np.repeat(bounds[:-1], np.diff(first_span))[:, None]
+    spans = pa.ListArray.from_arrays(first_span, pa.StructArray.from_arrays(edges.T.copy(), ["start", "end"]))
+    return pa.record_batch({"doc_id": batch["doc_id"], "n_words": words.counts, "spans": spans, "item_ids": item_ids})
+
+
+def _blocks(benchmark: DataFrame, block_bytes: int) -> DataFrame:
+    """The distinct items in partitions of about ``block_bytes``.
+
+    Short items come in many lengths, each of which takes a search, so they are kept out of the other blocks.
+    """
+    items = benchmark.where("text IS NOT NULL").distinct()
+    sizes = (f"nvl(sum(octet_length(text) + 16) FILTER (WHERE is_short = {kind}), 0)" for kind in (True, False))
+    sizes = items.selectExpr(*sizes).first()
+    if sum(sizes) > MAX_BENCHMARK_BYTES:
+        raise ValueError(f"the benchmark has {sum(sizes)} bytes; at most {MAX_BENCHMARK_BYTES} are searched at once")
+    short, long = (-(-size // block_bytes) for size in sizes)
+    draw = "xxhash64(item_id, text)"
+    block = f"int(IF(is_short, pmod({draw}, {max(short, 1)}), {short} + pmod({draw}, {max(long, 1)})))"
+    return items.repartitionById(max(short + long, 1), F.expr(block))
 
 
 def find_benchmark_passages(
@@ -94,29 +137,19 @@ def find_benchmark_passages(
 
     Returns per row ``doc_id``, ``n_words``, the ``spans`` of word positions (from 0, end excluded)
     that lie in an occurrence, their total ``n_hit``, and the ``item_ids`` found, sorted as strings.
-    A null text has no words. Repeated rows and null ids each keep their row. Items that share an
-    id count as one, and an item without an id hits words but isn't listed.
+    A null text has no words, and a very long one is searched whole. Repeated rows and null ids each
+    keep their row. Items that share an id count as one, and an item without an id hits words but
+    isn't listed. An empty benchmark hits nothing, empty ``docs`` give no rows, and other columns are ignored.
     """
-    texts = spread(texts_of(docs)).withColumn("version", F.xxhash64("text"))
-
-    def search(items: pa.Table) -> DataFrame:
-        shared = docs.sparkSession.sparkContext.broadcast(BenchmarkSearch(items, window))
-        return map_slices(texts, lambda batch: shared.value.hits(batch), _HITS_SCHEMA)
-
-    hits, *later = map(search, _blocks(benchmark, block_bytes))
-    if later:
-        more = (
-            reduce(DataFrame.union, later)
-            .where("size(spans) > 0")
-            .groupBy(F.col("doc_id").alias("more_id"), F.col("version").alias("more_version"))
-            .agg(*(F.flatten(F.collect_set(name)).alias(f"more_{name}") for name in ("spans", "item_ids")))
-        )
-        hits = (
-            hits.join(more, F.expr("doc_id <=> more_id AND version = more_version"), "left")
-            .withColumns({name: F.expr(f"nvl({name} || more_{name}, {name})") for name in ("spans", "item_ids")})
-            .withColumn("spans", F.expr(_MERGED_SPANS))
-        )
-    return hits.selectExpr(
+    items = benchmark.selectExpr("CAST(item_id AS STRING) AS item_id", "CAST(text AS STRING) AS text")
+    items = items.withColumn("is_short", F.octet_length("text") < _SHORT_WORD_BYTES * window)
+    files = build_tables(_blocks(items, block_bytes), lambda block: window_tables(block, window))
+
+    def search(batches: Batches) -> Iterator[pa.RecordBatch]:
+        tables = [Windows(table, row) for table in open_tables(files) for row in range(len(table))]
+        return (hits(batch, tables) for batch in slices(batches))
+
+    return map_batches(spread(texts_of(docs)), search, _HITS_SCHEMA).selectExpr(
         "doc_id",
         "n_words",
         "aggregate(spans, 0L, (total, span) -> total + span.end - span.start) AS n_hit",

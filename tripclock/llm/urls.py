@@ -14,12 +14,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark import SparkFiles, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripclock.llm.tasks import Batches, create_attempt_file, map_batches, slices
-from tripclock.sources.files import FileSystem, work_folder
+from tripclock.llm.mapped import build_tables, open_tables
+from tripclock.llm.tasks import Batches, map_batches, slices
 
 ALLOW, BLOCK = "allow", "block"
 RULES_SCHEMA = "host string, path string, verdict string"
@@ -53,10 +52,6 @@ class DigestArray:
         self._digests = entries["digest"].to_numpy()
         self._rules, self._blocks = entries["rule"], entries["blocks"]
 
-    @classmethod
-    def mapped(cls, path: str) -> DigestArray:
-        return cls(pa.ipc.open_file(pa.memory_map(path)).get_batch(0))
-
     def probe(self, keys: pa.Array, digests: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of the keys that are rules, and whether each of those blocks."""
         found, blocks = [np.empty(0, np.int64)], [np.empty(0, bool)]
@@ -74,9 +69,9 @@ class DigestArray:
 
 @dataclass(frozen=True)
 class RuleIndex:
-    """The files of a rule list by shard, and the shapes of its rules, which limit the keys to try."""
+    """The files of a rule list's shards, and the shapes of its rules, which limit the keys to try."""
 
-    files: dict[int, str]
+    files: list[str]
     shards: int
     max_labels: int
     path_lengths: Sequence[int]
@@ -88,7 +83,6 @@ class RuleIndex:
         A null path is empty, which fits every URL of the host; any other must start with ``/``.
         Rules without a host or a known verdict are ignored. Of two contrary rules, the block counts.
         """
-        spark = rules.sparkSession
         host, path = _lower_ascii(F.col("host")), F.coalesce("path", F.lit(""))
         usable = rules.select(host.alias("host"), path.alias("path"), "verdict").where(
             f"host RLIKE '^[^/]+$' AND (path = '' OR path LIKE '/%') AND verdict IN ('{ALLOW}', '{BLOCK}')"
@@ -100,17 +94,7 @@ class RuleIndex:
         ).first()
         if size > MAX_INDEX_BYTES:
             raise ValueError(f"the rules take {size} bytes; at most {MAX_INDEX_BYTES} are sent to an executor")
-        shards, folder = 1 + size // SHARD_BYTES, work_folder(spark)
-        folder = FileSystem(spark, folder).uri(folder)
-
-        def write(batches: Batches) -> Batches:
-            if parts := [batch for batch in batches if len(batch)]:
-                entries, shard = pa.concat_batches(parts), TaskContext.get().partitionId()
-                name, stream = create_attempt_file(folder, f"rules-{shard}", ".arrow")
-                with stream, pa.ipc.new_file(stream, entries.schema) as writer:
-                    writer.write_batch(entries)
-                yield pa.record_batch({"shard": [shard], "file": [name]})
-
+        shards = 1 + size // SHARD_BYTES
         entries = (
             usable.groupBy(F.expr("host || path AS rule"))
             .agg(F.expr(f"bool_or(verdict = '{BLOCK}') AS blocks"))
@@ -118,10 +102,7 @@ class RuleIndex:
             .repartitionById(shards, F.expr(f"int(pmod(digest, {shards}))"))
             .sortWithinPartitions("digest")
         )
-        files = dict(map_batches(entries, write, "shard long, file string").collect())
-        for name in files.values():
-            spark.sparkContext.addFile(f"{folder}/{name}")
-        return cls(files, shards, max_labels, path_lengths)
+        return cls(build_tables(entries, lambda shard: shard), shards, max_labels, path_lengths)
 
     def keys(self, host: str, path: str) -> list[str]:
         """Every rule that would fit a URL: the longest first, and of equals the one with the longer host."""
@@ -132,7 +113,7 @@ class RuleIndex:
 
     def judge(self, batches: Batches, default: str) -> Batches:
         """Add ``rule`` and ``verdict`` to batches with a ``host`` and a ``path``."""
-        arrays = {shard: DigestArray.mapped(SparkFiles.get(name)) for shard, name in self.files.items()}
+        arrays = {own["digest"][0].as_py() % self.shards: DigestArray(own) for own in open_tables(self.files)}
         for batch in slices(batches, "path"):
             per_url = list(map(self.keys, batch["host"].to_pylist(), batch["path"].to_pylist()))
             owners = np.repeat(np.arange(len(batch)), list(map(len, per_url)))
@@ -155,7 +136,8 @@ def judge_urls(pages: DataFrame, index: RuleIndex, default: str = ALLOW) -> Data
 
     A rule fits its host and all subdomains, if the URL's path starts with the rule's. The longest
     wins. Where none fits, as for a null URL, the rule is null and the verdict is ``default``. Every
-    row is judged by itself, also a repeated one or one with a null id.
+    row is judged by itself, also a repeated one, a very long one or one with a null id. An empty table
+    gives no rows, and other columns are ignored.
     """
     if default not in (ALLOW, BLOCK):
         raise ValueError(f"default must be {ALLOW!r} or {BLOCK!r}, got {default!r}")

@@ -7,6 +7,8 @@ fetched, from the bucket of those that end in the block, and compared word by wo
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 
 from tripclock.llm.arrays import expand_ranges, offsets_of
@@ -20,22 +22,33 @@ COMPARED_PAIRS = 1 << 18
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
+class Tables(NamedTuple):
+    """The shift for each block's hash; and the patterns' last blocks in ascending order, each with its pattern."""
+
+    shifts: np.ndarray
+    suffixes: np.ndarray
+    by_suffix: np.ndarray
+
+
 class WuManber:
-    """Finds distinct patterns of one length, given as the rows of a matrix of word numbers."""
+    """Finds patterns of one length, given as the rows of a matrix of word numbers, with any ``tables`` built before."""
 
-    def __init__(self, patterns: np.ndarray) -> None:
+    def __init__(self, patterns: np.ndarray, tables: Tables | None = None) -> None:
         self._patterns = patterns
         count, self.length = patterns.shape
         self._block = min(BLOCK_WORDS, self.length)
         self._table_bits = min(max((4 * count).bit_length(), 16), 24)
+        self.tables = tables or self._build_tables()
+
+    def _build_tables(self) -> Tables:
         longest_shift = self.length - self._block + 1
-        self._shifts = np.full(1 << self._table_bits, longest_shift, np.int32)
-        words, last_words = patterns.ravel(), np.arange(1, count + 1) * self.length - 1
+        shifts = np.full(1 << self._table_bits, longest_shift, np.min_scalar_type(longest_shift))
+        words, last_words = self._patterns.ravel(), np.arange(1, len(self._patterns) + 1) * self.length - 1
         for shift in reversed(range(longest_shift)):
-            self._shifts[self._block_hashes(words, last_words - shift)] = shift
+            shifts[self._block_hashes(words, last_words - shift)] = shift
         suffixes = self._block_hashes(words, last_words)
-        self._by_suffix = np.argsort(suffixes, kind="stable")
-        self._suffixes = suffixes[self._by_suffix]
+        by_suffix = np.argsort(suffixes, kind="stable")
+        return Tables(shifts, suffixes[by_suffix], by_suffix)
 
     def _block_hashes(self, words: np.ndarray, ends: np.ndarray) -> np.ndarray:
         hashes = np.zeros(len(ends), np.uint64)
@@ -48,7 +61,7 @@ class WuManber:
         ends = np.arange(self.length - 1, len(words), LANE_WORDS)
         limits, stops = np.minimum(ends + LANE_WORDS, len(words)), [ends[:0]]
         while len(ends):
-            shifts = self._shifts[self._block_hashes(words, ends)]
+            shifts = self.tables.shifts[self._block_hashes(words, ends)]
             stops.append(ends[shifts == 0])
             ends = ends + np.maximum(shifts, 1)
             ends, limits = ends[ends < limits], limits[ends < limits]
@@ -58,13 +71,13 @@ class WuManber:
         """Where each occurrence starts in ``words``, and the row of its pattern."""
         stops = self._stops(words)
         hashes = self._block_hashes(words, stops)
-        firsts = np.searchsorted(self._suffixes, hashes)
-        sizes = np.searchsorted(self._suffixes, hashes, "right") - firsts
+        firsts = np.searchsorted(self.tables.suffixes, hashes)
+        sizes = np.searchsorted(self.tables.suffixes, hashes, "right") - firsts
         rounds = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // COMPARED_PAIRS)) + 1
         found_starts, found_rows = [], []
         for part in np.split(np.arange(len(stops)), rounds):
             starts = np.repeat(stops[part] - self.length + 1, sizes[part])
-            rows = self._by_suffix[expand_ranges(firsts[part], sizes[part])]
+            rows = self.tables.by_suffix[expand_ranges(firsts[part], sizes[part])]
             for place in range(self.length):
                 equal = words[starts + place] == self._patterns[rows, place]
                 starts, rows = starts[equal], rows[equal]
