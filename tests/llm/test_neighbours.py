@@ -7,7 +7,7 @@ import pytest
 
 from tests.llm.corpus import documents
 from tests.support.assertions import assert_rows, rows_of
-from tripclock.llm import jobs
+from tripclock.llm import clusters, jobs
 from tripclock.llm.hnsw import NO_NODE, Graph
 from tripclock.llm.neighbours import NeighbourIndex
 
@@ -51,17 +51,45 @@ def test_shards_and_query_blocks_merge_even_if_a_third_of_the_vectors_are_equal(
     vectors = dict(enumerate(matrix.tolist()))
     embeddings = documents(spark, vectors.items(), EMBEDDINGS)
     index = NeighbourIndex.build(embeddings, shard_rows=250)
-    found = index.search(embeddings.where("vec_id % 20 = 0"), k=10, block_rows=20)
-    assert index.graphs.count() == 4
+    found = index.search(embeddings.where("vec_id % 20 = 0"), k=10, recall=1, block_rows=20)
+    sizes = [len(shard.vec_ids) // 8 for shard in index.graphs.collect()]
+    assert sum(sizes) == 900 and max(sizes) <= 275
     assert_rows(found, exact_neighbours(vectors, list(range(0, 900, 20)), 10), 1e-12)
 
 
+def test_five_times_the_clustered_vectors_take_hardly_more_shards_per_query(spark, monkeypatch):
+    monkeypatch.setattr(clusters, "BLOCK_ROWS", 2000)
+    probes = []
+    for count in (1200, 6000):
+        random = np.random.default_rng(count)
+        matrix = random.normal(size=(count // 40, 24))[np.arange(count) // 40] + 0.3 * random.normal(size=(count, 24))
+        matrix = (matrix / np.linalg.norm(matrix, axis=1, keepdims=True)).astype(np.float32)
+        embeddings = documents(spark, enumerate(matrix.tolist()), EMBEDDINGS)
+        index, queries = NeighbourIndex.build(embeddings, shard_rows=90), embeddings.where("vec_id % 20 = 0")
+        assert len(index.levels) == 1 + (count > 90 * clusters.FAN_OUT)
+        nearest = np.argsort(-matrix[::20] @ matrix.T)[:, 1:11]
+        wanted = [(20 * row, None, vec_id) for row, own in enumerate(nearest.tolist()) for vec_id in own]
+        assert recall(rows_of(index.search(queries, k=10)), wanted) >= 0.9
+        probes.append(index.probes_for(queries, k=10, recall=0.95))
+    assert probes[1] <= probes[0] + 1 and 20 * probes[1] < index.graphs.count()
+
+
+def test_vectors_without_clusters_are_given_as_many_shards_as_the_recall_takes(spark):
+    vectors = dict(enumerate(np.random.default_rng(2).normal(size=(1000, 32)).astype(np.float32).tolist()))
+    embeddings = documents(spark, vectors.items(), EMBEDDINGS)
+    index, queries = NeighbourIndex.build(embeddings, shard_rows=80), embeddings.where("vec_id % 20 = 0")
+    assert recall(rows_of(index.search(queries)), exact_neighbours(vectors, list(range(0, 1000, 20)), 20)) >= 0.94
+    # One cell can't hold a hundred rows, so a query goes on to further ones.
+    assert index.search(queries, k=100, recall=0.01).count() == 50 * 100
+
+
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     usable = {1: [1.0, 0.0], 2: [-2.0, 1.0], 3: [1.0, 0.0], 4: [2.0**120, 2.0**-120], 5: [1.0, 2.0, 3.0]}
     odd = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf]]
     rows = [*usable.items(), (1, usable[1]), (None, [1.0, 1.0]), *enumerate(odd, start=10)]
     embeddings = documents(spark, rows, EMBEDDINGS)
     assert_rows(NeighbourIndex.build(embeddings).search(embeddings), exact_neighbours(usable, list(usable), 20))
+    assert_rows(NeighbourIndex.build(embeddings, 2).search(embeddings), exact_neighbours(usable, list(usable), 20))
 
     nothing = documents(spark, [], EMBEDDINGS)
     assert NeighbourIndex.build(nothing).search(embeddings).isEmpty()

@@ -1,7 +1,9 @@
 """Approximate nearest neighbours by inner product, from one small-world graph per shard.
 
-Vectors are dealt to shards of a bounded size by a hash. Each block of queries visits each shard
-in a task of its own, and the shards' best rows are merged by a ranking. Nothing is broadcast.
+Vectors are clustered into cells (:mod:`clusters`), and a cell that is too large is dealt to several
+shards. A query visits only the shards of its most promising cells, in blocks of a bounded size, and
+their best rows are merged by a ranking. How many cells that takes depends on the data, so it is
+measured: a few queries are answered exactly, to see how far down their true neighbours' cells rank.
 """
 
 from __future__ import annotations
@@ -10,17 +12,24 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripclock.llm.arrays import expand_ranges, offsets_of
+from tripclock.llm.clusters import CELL, DRAW, Level, followed_cells, grow_tree, matrix, meet_in_blocks, route, sizes_of
 from tripclock.llm.hnsw import NO_NODE, Graph
-from tripclock.llm.tasks import ship_package
-from tripclock.sources.scratch import materialize
+from tripclock.llm.tasks import Batches, map_batches, ship_package
+from tripclock.operators.lookups import Lookup
+from tripclock.sources.scratch import Workspace, materialize, materialize_measured, scoped
 
-# One row per shard and dimension. Equal vectors are one node, which lists their ids in ascending order.
+# The number of cells to visit is measured on this many queries, which are sent to every shard.
+TRIAL_QUERIES = 200
+
+_SHARD = [*CELL, "shard"]
+# One row per shard. Equal vectors are one node, which lists their ids in ascending order.
 _SHARD_SCHEMA = (
-    "dimension int, shard int, degree int, sizes array<long>, neighbours binary,"
+    "dimension int, cell long, shard long, degree int, sizes array<long>, neighbours binary,"
     " vectors binary, vector_type string, id_offsets binary, vec_ids binary"
 )
 _FOUND_COLUMNS = "query_id long, vec_id long, score double"
@@ -43,13 +52,9 @@ def _usable(embeddings: DataFrame) -> DataFrame:
     )
 
 
-def _matrix(rows: pa.Table) -> np.ndarray:
-    return rows["embedding"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
-
-
 def _build_shard(rows: pa.Table, degree: int, beam: int) -> pa.Table:
     # Both orders depend on the vectors alone, so a task that runs again builds the same graph.
-    distinct, nodes = np.unique(_matrix(rows), axis=0, return_inverse=True)
+    distinct, nodes = np.unique(matrix(rows), axis=0, return_inverse=True)
     shuffled = np.random.default_rng(0).permutation(len(distinct))
     vectors, nodes = distinct[shuffled], np.argsort(shuffled)[nodes.ravel()]
     graph, ids = Graph.build(vectors, degree, beam), rows["vec_id"].to_numpy()
@@ -62,11 +67,11 @@ def _build_shard(rows: pa.Table, degree: int, beam: int) -> pa.Table:
         "id_offsets": [offsets_of(np.bincount(nodes)).tobytes()],
         "vec_ids": [ids[np.lexsort((ids, nodes))].tobytes()],
     }
-    return pa.table({"dimension": rows["dimension"][:1], "shard": rows["shard"][:1]} | arrays)
+    return pa.table({name: rows[name][:1] for name in _SHARD} | arrays)
 
 
-def _search_shard(stored: pa.Table, queries: pa.Table, k: int, beam: int) -> pa.Table:
-    """Each query's ``k`` best rows of one shard, scored in double precision on the original vectors."""
+def _search_shard(stored: pa.Table, queries: pa.Table, k: int, beam: int | None) -> pa.Table:
+    """Each query's ``k`` best rows of one shard, scored in double precision. Without a ``beam``, all are tried."""
     if not len(stored) or not len(queries):
         return _FOUND_SCHEMA.empty_table()
     (shard,) = stored.to_pylist()
@@ -74,9 +79,13 @@ def _search_shard(stored: pa.Table, queries: pa.Table, k: int, beam: int) -> pa.
     offsets, ids = (np.frombuffer(shard[name], np.int64) for name in ("id_offsets", "vec_ids"))
     graph = Graph(vectors, shard["sizes"], shard["degree"], np.frombuffer(shard["neighbours"], np.int32))
     queries = queries.sort_by("vec_id")
-    query_ids, query_vectors, found = queries["vec_id"].to_numpy(), _matrix(queries), []
+    query_ids, query_vectors, found = queries["vec_id"].to_numpy(), matrix(queries), []
+    if beam is None:
+        searched = [(slice(0, len(queries)), np.argsort(-query_vectors.astype(np.float64) @ vectors.T, axis=1))]
+    else:
+        searched = graph.search(query_vectors, max(beam, 2 * k + 1))
     # The graph ranks in single precision, so twice the wanted nodes are scored exactly. One may be the query.
-    for part, nodes in graph.search(query_vectors, max(beam, 2 * k + 1)):
+    for part, nodes in searched:
         rows, columns = np.nonzero(nodes[:, : 2 * k + 1] != NO_NODE)
         nodes, rows = nodes[rows, columns], rows + part.start
         scores = (vectors[nodes].astype(np.float64) * query_vectors[rows]).sum(axis=1)
@@ -90,51 +99,90 @@ def _search_shard(stored: pa.Table, queries: pa.Table, k: int, beam: int) -> pa.
     return pa.concat_tables(found)
 
 
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank"
+    return found.selectExpr("query_id", rank, *found.drop("query_id").columns).where(F.col("rank") <= k)
+
+
+def _numbered(queries: DataFrame) -> DataFrame:
+    return materialize(queries.withColumn("query", F.monotonically_increasing_id()))
+
+
 @dataclass(frozen=True)
 class NeighbourIndex:
-    """A stored table of graphs, for shards numbered from 0 to ``shards - 1``."""
+    """A stored table of ``graphs``, the ``shards`` of each cell, and the ``levels`` of the tree that leads to the cells."""
 
     graphs: DataFrame
-    shards: int
+    shards: Lookup
+    levels: list[Level]
 
     @classmethod
     def build(cls, embeddings: DataFrame, shard_rows: int = 8192, degree: int = 24, beam: int = 100) -> NeighbourIndex:
-        """Index every ``vec_id`` and ``embedding``, about ``shard_rows`` to a graph.
+        """Index every ``vec_id`` and ``embedding``, at most about ``shard_rows`` to a graph.
 
         Rows with a null id, and vectors that are null, empty, zero or hold a null or non-finite
         component, take no part. A repeated row counts once. Vectors of each length are kept apart.
+        An empty table gives an index that finds nothing. Other columns are ignored.
         """
         if degree < 2 or beam < degree:
             raise ValueError("need 2 <= degree <= beam")
         ship_package(embeddings.sparkSession)
-        shards = 1 + embeddings.count() // shard_rows
-        dealt = _usable(embeddings).withColumn("shard", F.expr(f"int(pmod(xxhash64(vec_id, embedding), {shards}))"))
-        grouped = dealt.repartitionById(shards, "shard").groupBy("shard", "dimension")
-        graphs = grouped.applyInArrow(lambda rows: _build_shard(rows, degree, beam), _SHARD_SCHEMA)
-        return cls(materialize(graphs), shards)
-
-    def search(self, queries: DataFrame, k: int = 20, beam: int = 200, block_rows: int = 4096) -> DataFrame:
+        with Workspace() as workspace:
+            usable, (count,) = materialize_measured(_usable(embeddings), "count(*)")
+            rows, levels = grow_tree(usable, count, shard_rows)
+            sizes, parts = levels[-1].sizes if levels else sizes_of(rows, CELL), f"ceil(size / {shard_rows})"
+            shards = Lookup.of(sizes.table.selectExpr(*CELL, f"explode(sequence(0L, {parts} - 1)) AS shard"))
+            dealt = sizes.attach(rows, CELL).withColumn("shard", F.expr(f"pmod({DRAW}, {parts})"))
+            grouped = dealt.repartitionByRange(2 * shards.table.count() + 1, *_SHARD).groupBy(*_SHARD)
+            graphs = materialize(grouped.applyInArrow(lambda own: _build_shard(own, degree, beam), _SHARD_SCHEMA))
+            for table in (graphs, shards.table, *(own for level in levels for own in (level.centroids, level.sizes.table))):
+                workspace.keep(table)
+        return cls(graphs, shards, levels)
+
+    def _true_cells(self, trial: pa.Table, k: int) -> DataFrame:
+        """The ``cell`` of each of the true ``k`` nearest rows of a few queries, from one pass over all shards."""
+
+        def scan(batches: Batches) -> Batches:
+            for shard in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+                found = _search_shard(shard, trial.filter(pc.equal(trial["dimension"], shard["dimension"][0])), k, None)
+                yield from found.append_column("cell", pa.repeat(shard["cell"][0], len(found))).to_batches()
+
+        found = map_batches(self.graphs, scan, f"{_FOUND_COLUMNS}, cell long")
+        return materialize(_ranked(found, k).selectExpr("query_id AS vec_id", "cell"))
+
+    @scoped
+    def probes_for(self, queries: DataFrame, k: int, recall: float) -> int:
+        """How many cells a query must visit for them to hold the share ``recall`` of its ``k`` nearest rows."""
+        trial = _numbered(_usable(queries).orderBy(F.expr(DRAW)).limit(TRIAL_QUERIES))
+        wanted, width = self._true_cells(trial.toArrow(), k), followed_cells(1)
+        while True:
+            visited = route(trial, self.levels, width, k + 1).groupBy("vec_id", "cell").agg(F.min("rank").alias("rank"))
+            ranks = wanted.join(visited, ["vec_id", "cell"], "left").fillna(width + 1).toArrow()["rank"].to_numpy()
+            probes = int(np.quantile(ranks, recall, method="higher")) if len(ranks) else 1
+            if probes <= width:
+                return probes
+            width = followed_cells(probes)
+
+    @scoped
+    def search(
+        self, queries: DataFrame, k: int = 20, recall: float = 0.95, beam: int = 200, block_rows: int = 4096
+    ) -> DataFrame:
         """The ``k`` rows with the largest inner product that are found for each query, other than its own id.
 
+        The queries visit enough cells to hold the share ``recall`` of their nearest rows; with 1, all.
         ``queries`` has the columns of the indexed table, and the same rows take no part. Returns
         ``query_id``, ``rank`` from 1, ``vec_id`` and the exact ``score``; ties go to the smaller id.
         A query meets only vectors of its own length. An id with several vectors counts by its best.
         """
+        if not 0 < recall <= 1:
+            raise ValueError("need 0 < recall <= 1")
         ship_package(queries.sparkSession)
-        blocks = 1 + queries.count() // block_rows
-        keys, tasks = ("shard", "block", "dimension"), self.shards * blocks
-        graphs = self.graphs.withColumn("block", F.expr(f"explode(sequence(0, {blocks - 1}))"))
-        asked = _usable(queries).selectExpr(
-            "*",
-            f"int(pmod(xxhash64(vec_id, embedding), {blocks})) AS block",
-            f"explode(sequence(0, {self.shards - 1})) AS shard",
-        )
-        found = (
-            graphs.repartition(tasks, *keys)
-            .groupBy(*keys)
-            .cogroup(asked.repartition(tasks, *keys).groupBy(*keys))
-            .applyInArrow(lambda stored, block: _search_shard(stored, block, k, beam), _FOUND_COLUMNS)
-        )
-        rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank"
-        best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-        return best.selectExpr("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
+        asked = _numbered(_usable(queries))
+        probes = self.probes_for(asked, k, recall) if self.levels and recall < 1 else None
+        visits = self.shards.attach(route(asked, self.levels, probes, k + 1), CELL)
+
+        def visit(stored: pa.Table, block: pa.Table) -> pa.Table:
+            return _search_shard(stored, block, k, beam)
+
+        found = meet_in_blocks(self.graphs, visits, sizes_of(visits, _SHARD), block_rows, visit, _FOUND_COLUMNS)
+        return _ranked(found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")), k)
