@@ -2,6 +2,7 @@
 
 import random
 from dataclasses import replace
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -10,8 +11,8 @@ import pytest
 from tests.llm.corpus import SYLLABLES, documents, odd_rows, prose, words
 from tests.support.assertions import assert_rows, rows_of
 from tests.support.tables import table
-from tripclock.llm import jobs, language, quality, toxicity
-from tripclock.llm.label_model import fit_label_model
+from tripclock.llm import jobs, language, quality, sampling, toxicity
+from tripclock.llm.label_model import LabelModel, fit_label_model
 from tripclock.llm.sampling import held_out, sample_by_label
 from tripclock.llm.voters import STANDARD_VOTERS, Voters, find_terms
 
@@ -42,6 +43,33 @@ def test_accuracy_on_the_held_out_documents_of_the_sample(spark, sample, job, tr
     assert judged.selectExpr(f"avg(int({is_right}))").first()[0] >= accuracy
 
 
+@pytest.mark.parametrize(
+    "job", [jobs.predict_languages, jobs.classify_quality, jobs.classify_toxicity], ids=lambda job: job.__name__
+)
+def test_held_out_labels_change_no_score(spark, tmp_path, job):
+    rows, results = toxic_corpus(["idiot", "grumba", "grumbe"])[:60], []
+    is_held_out = held_out(5, 0) if job is jobs.classify_quality else held_out(4, 2)
+    for folder, flips in ((tmp_path / "true", False), (tmp_path / "flipped", True)):
+        docs = table(spark, "doc_id long, text string", rows)
+        label = ((docs.doc_id % 5 == 0) != (is_held_out & flips)).cast("int")
+        docs = docs.withColumns({"lang": label.cast("string"), "quality": label, "toxic": label}).toPandas()
+        folder.mkdir()
+        for name in ("documents", "labels"):
+            docs.to_parquet(folder / f"{name}.parquet")
+        results.append(job(spark, str(folder)))
+    assert_rows(results[0], rows_of(results[1]), 1e-6)
+
+
+def test_many_labels_share_a_bounded_sample(spark, monkeypatch):
+    monkeypatch.setattr(sampling, "MAX_SAMPLED", 700)
+    # Each made-up language has a letter of its own.
+    rows = [(n, chr(0x4E00 + n % 300) * (3 + n // 300), f"language {n % 300}") for n in range(900)]
+    docs = documents(spark, rows, WITH_LANGUAGE)
+    assert sample_by_label(docs, docs.selectExpr("doc_id", "lang AS label"), 1000).rows.count() == 600
+    found = language.identify_languages(docs, language.fit_language_model(docs))
+    assert_rows(found.select("doc_id", "lang_pred"), [(n, name) for n, _, name in rows])
+
+
 def test_a_sample_is_bounded_and_the_same_however_the_rows_lie(spark):
     rows = [(doc_id, str(doc_id)) for doc_id in range(2000)] + [(5, "5")] * 500
     labels = table(spark, "doc_id long, label int", [(n, None if n == 1 else int(n < 10)) for n, _ in rows])
@@ -99,6 +127,43 @@ def test_the_network_s_gradients_match_finite_differences():
         assert moved - loss == pytest.approx(np.sum(gradient * step), rel=1e-3)
 
 
+def score_by_loops(network: quality.QualityNetwork, text: str) -> float:
+    size, width, data = quality.BLOCK_BYTES, quality.FILTER_WIDTH, list(text.encode())
+    padded = data + [256] * (size + width)
+    starts = [min(start, max(len(data) - size, 0)) for start in range(0, max(len(data), 2 * size), size)]
+    logits = []
+    for pair in zip(starts, starts[1:]):
+        places = [start + place for start in pair for place in range(size)]
+        seen = [np.concatenate([network.embedding[byte] for byte in padded[place : place + width]]) for place in places]
+        pooled = [max(window @ own for window in seen) + bias for own, bias in zip(network.filters.T, network.filter_bias)]
+        active = [max(np.dot(pooled, own) + bias, 0) for own, bias in zip(network.hidden.T, network.hidden_bias)]
+        logits.append(np.dot(active, network.output))
+    return 1 / (1 + np.exp(-np.mean(logits) - network.output_bias[0]))
+
+
+def test_scores_match_a_forward_pass_by_loops():
+    network, texts = trained_a_little(), ["", "é", *(prose(random.Random(1), 99)[:size] for size in (128, 129, 256, 600))]
+    assert network.probabilities(pa.array(texts)) == pytest.approx([score_by_loops(network, text) for text in texts])
+
+
+def test_tasks_add_up_the_gradient_of_whole_texts_and_draw_from_all_their_chunks(spark):
+    network, draw = trained_a_little(), random.Random(7)
+    rows = [(int(n == 0), n, prose(draw, size)) for n, size in enumerate([1500, 0, 30])]
+    sample, sizes = table(spark, "label int, rank int, text string", rows).repartition(2), {0: 2, 1: 1}
+
+    def loss(own: quality.QualityNetwork) -> float:
+        chances = own.probabilities(pa.array([text for _, _, text in rows]))
+        return -np.log(chances[0]) / 2 - np.log(1 - chances[1:]).sum() / 4
+
+    for place, gradient in enumerate(quality.summed_gradients(network, sample, sizes)):
+        arrays = network.arrays()
+        step = 1e-7 * np.random.default_rng(place).normal(size=arrays[place].shape)
+        arrays[place] = arrays[place] + step
+        assert loss(quality.QualityNetwork(*arrays)) - loss(network) == pytest.approx(gradient @ step.ravel(), rel=1e-3)
+    blocks, drawn = quality.cut_blocks(pa.array([rows[0][2]]))[0], quality.draw_chunks(sample, sizes, 1000, seed=0)[1]
+    assert len(blocks) > 80 and np.array_equal(np.unique(drawn.reshape(-1, blocks.shape[1]), axis=0), np.unique(blocks, axis=0))
+
+
 def test_every_byte_of_a_text_counts_and_no_byte_of_its_neighbours():
     network, text = trained_a_little(), "a" * 700
     changed = [text[:place] + "#" + text[place + 1 :] for place in range(len(text))]
@@ -133,6 +198,23 @@ def test_the_label_model_finds_accuracies_and_copied_voters_without_labels():
     assert chances[(patterns == [0, 0, 0, 0, 1, 1, 1]).all(axis=1)] < 0.1
 
 
+def test_posteriors_follow_from_the_joint_distribution_and_labels_anchor_faint_items():
+    random = np.random.default_rng(8)
+    kinds = random.choice(3, 20_000, p=[0.85, 0.1, 0.05])
+    votes = random.random((len(kinds), 5)) < np.array([[0.01] * 5, [0.95] * 5, [0.01, 0.01, 0.01, 0.01, 0.9]])[kinds]
+    votes[:, 1] = votes[:, 0] ^ (random.random(len(kinds)) < 0.002)
+    patterns, labels = np.array(list(product((0, 1), repeat=5))), np.where(np.arange(len(kinds)) < 2000, kinds > 0, 2)
+    counts = np.array([np.bincount(labels[(votes == pattern).all(axis=1)], minlength=3) for pattern in patterns])
+    model, chances = fit_label_model(patterns, counts)
+
+    joint = np.tile(model.shares, (len(patterns), 1))
+    for (row, pattern), kind, voter in product(enumerate(patterns), range(3), range(5)):
+        fires = model.firing[kind, voter, pattern[model.parents[voter]]]
+        joint[row, kind] *= fires if pattern[voter] else 1 - fires
+    assert joint.sum() == pytest.approx(1) and chances == pytest.approx(1 - joint[:, 0] / joint.sum(axis=1))
+    assert model.parents[1] == 0 and chances[0b00001] > 0.7 > 0.1 > chances[0b11000]
+
+
 def test_terms_and_patterns():
     texts = pa.array(["Idiots, “IDIOT”!", "idiom idiom", None, "Shut up, you sh*t", "Ödnis"])
     vocabulary = ["idiot", "idio*", "idio**", "ödni*"]
@@ -167,6 +249,14 @@ def test_without_given_voters_the_labels_teach_stems(spark):
     assert max(scores.values()) < 0.3
 
 
+def test_labels_reach_the_classifier_only_through_the_label_model(spark, monkeypatch):
+    rows = toxic_corpus(["idiot", "stupid", "disgusting"])
+    labels = documents(spark, [(n, int(n % 5 == 0)) for n, _ in rows], "doc_id long, toxic int")
+    monkeypatch.setattr(LabelModel, "posterior", lambda model, votes: np.full(len(votes), 0.5))
+    model = toxicity.fit_toxicity_model(documents(spark, rows), labels)
+    assert model.probabilities(pa.array([text for _, text in rows])) == pytest.approx(0.5, abs=0.02)
+
+
 def test_toxicity_from_empty_tables_is_low(spark):
     model = toxicity.fit_toxicity_model(documents(spark, []), documents(spark, [], "doc_id long, toxic int"))
     assert toxicity.score_toxicity(documents(spark, [(1, "kaka")]), model).first().score < 0.1

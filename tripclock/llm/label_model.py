@@ -5,6 +5,10 @@ also depend on one other voter (its correlation). Those dependencies form the tr
 mutual information given the label (Chow and Liu), so voters that repeat each other don't count
 twice. Everything is estimated by expectation maximisation from how often each pattern of votes
 occurs. Known labels, if there are any, anchor it.
+
+Positive items aren't all alike: a blatant one sets off many voters, and a faint one just one or two.
+A single positive class would take the others' silence for strong evidence against a faint item. So
+where labels can tell those from negative items, they get a class of their own.
 """
 
 from __future__ import annotations
@@ -13,11 +17,13 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from tripclock.llm.arrays import sigmoid
-
-# Before any data, a voter is taken to fire on these shares of the negative and the positive items.
-PRIOR_FIRING = np.array([0.01, 0.5])
+# Before any data, a voter is taken to fire on these shares of the negative, blatant and faint items.
+PRIOR_FIRING = np.array([0.01, 0.5, 0.2])
 PRIOR_STRENGTH = 1.0
+PRIOR_ITEMS = np.array([1.5, 0.5, 0.5])
+# Beside labelled items, all others together weigh at most this share of them. In their full number
+# they would give the classes another meaning than the labels have.
+UNLABELLED_WEIGHT = 0.1
 # A dependency counts only if it explains this much log-likelihood, and this share of one voter's entropy.
 # Weaker agreement is left for the label to explain, which could otherwise not be told from it.
 MIN_DEPENDENCY, MIN_DEPENDENT_SHARE = 8.0, 0.2
@@ -25,25 +31,36 @@ MIN_DEPENDENCY, MIN_DEPENDENT_SHARE = 8.0, 0.2
 
 @dataclass(frozen=True)
 class LabelModel:
-    """``firing[y, j, p]`` is the chance that voter ``j`` fires, given label ``y`` and vote ``p`` of its parent.
+    """``firing[c, j, p]`` is the chance that voter ``j`` fires, given class ``c`` and vote ``p`` of its parent.
 
-    A voter that depends on no other is its own parent and has the same chance for both votes.
+    Class 0 has label 0 and the others label 1; ``shares`` says how common each is. A voter that
+    depends on no other is its own parent and has the same chance for both votes.
     """
 
-    positive_share: float
+    shares: np.ndarray
     parents: np.ndarray
     firing: np.ndarray
 
-    def posterior(self, votes: np.ndarray) -> np.ndarray:
-        """The chance of label 1 for each row of 0/1 votes."""
+    @property
+    def positive_share(self) -> float:
+        return 1 - self.shares[0]
+
+    def log_joint(self, votes: np.ndarray) -> np.ndarray:
+        """For each class and row of 0/1 votes, the logarithm of the chance of both."""
         chances = self.firing[:, np.arange(votes.shape[1]), votes[:, self.parents]]
-        negative, positive = np.log(np.where(votes, chances, 1 - chances)).sum(axis=2)
-        prior = np.log(self.positive_share / (1 - self.positive_share))
-        return sigmoid(positive - negative + prior)
+        return np.log(np.where(votes, chances, 1 - chances)).sum(axis=2) + np.log(self.shares)[:, None]
+
+    def posterior(self, votes: np.ndarray) -> np.ndarray:
+        """The chance of label 1 for each row of votes."""
+        return _normalised(self.log_joint(votes))[1:].sum(axis=0)
+
+
+def _normalised(logarithms: np.ndarray) -> np.ndarray:
+    return np.exp(logarithms - np.logaddexp.reduce(logarithms))
 
 
 def _dependency_tree(joint: np.ndarray) -> np.ndarray:
-    """Each voter's parent in the maximum spanning forest. ``joint`` counts by label, two voters and their votes."""
+    """Each voter's parent in the maximum spanning forest. ``joint`` counts by class, two voters and their votes."""
     total = joint.sum(axis=(3, 4), keepdims=True)
     expected = joint.sum(axis=3, keepdims=True) * joint.sum(axis=4, keepdims=True) / np.maximum(total, 1e-12)
     information = (joint * np.log((joint + 1e-12) / (expected + 1e-12))).sum(axis=(0, 3, 4))
@@ -59,29 +76,35 @@ def _dependency_tree(joint: np.ndarray) -> np.ndarray:
 
 
 def _maximise(votes: np.ndarray, weights: np.ndarray) -> LabelModel:
-    """The likeliest model if ``weights[y]`` items of label ``y`` have each row of votes."""
+    """The likeliest model if ``weights[c]`` items of class ``c`` have each row of votes."""
     voters = np.arange(votes.shape[1])
     states = np.eye(2)[votes].reshape(len(votes), 2 * len(voters))
     joint = np.stack([states.T @ (states * own[:, None]) for own in weights])
-    joint = joint.reshape(2, len(voters), 2, len(voters), 2).swapaxes(2, 3)
+    joint = joint.reshape(len(weights), len(voters), 2, len(voters), 2).swapaxes(2, 3)
     parents = _dependency_tree(joint)
     totals = weights.sum(axis=1, keepdims=True)
-    alone = (weights @ votes + PRIOR_STRENGTH * PRIOR_FIRING[:, None]) / (totals + PRIOR_STRENGTH)
+    alone = (weights @ votes + PRIOR_STRENGTH * PRIOR_FIRING[: len(weights), None]) / (totals + PRIOR_STRENGTH)
     counts = joint[:, parents, voters]
     given_parent = (counts[..., 1] + PRIOR_STRENGTH * alone[..., None]) / (counts.sum(axis=3) + PRIOR_STRENGTH)
     firing = np.where((parents == voters)[:, None], alone[..., None], given_parent)
-    return LabelModel((totals[1, 0] + 0.5) / (totals.sum() + 2), parents, firing.clip(1e-12, 1 - 1e-12))
+    shares = totals[:, 0] + PRIOR_ITEMS[: len(weights)]
+    return LabelModel(shares / shares.sum(), parents, firing.clip(1e-12, 1 - 1e-12))
 
 
 def fit_label_model(votes: np.ndarray, counts: np.ndarray, rounds: int = 60) -> tuple[LabelModel, np.ndarray]:
-    """Fit to distinct rows of 0/1 ``votes``, and also give each row the chance of label 1 for an unlabelled item.
+    """Fit to distinct rows of 0/1 ``votes``, and also give each row the model's chance of label 1.
 
     ``counts`` has three numbers per row: its items of label 0, of label 1 and without a label.
     """
     negative, positive, unknown = counts.T
-    chances = 1 - 0.1 ** votes.sum(axis=1)
+    fired, is_anchored = votes.sum(axis=1), positive.any() and negative.any()
+    # How the positive items of each row are shared among the positive classes.
+    kinds, chances = np.ones((1, len(votes))), 1 - 0.1**fired
+    if is_anchored:
+        unknown = unknown * min(UNLABELLED_WEIGHT * (negative.sum() + positive.sum()) / max(unknown.sum(), 1), 1)
+        is_blatant = 2 * fired > np.average(fired, weights=positive)
+        kinds = np.stack([is_blatant, ~is_blatant])
     for _ in range(rounds):
-        model = _maximise(votes, np.stack([negative + unknown * (1 - chances), positive + unknown * chances]))
-        # Where labelled items voted alike, they correct the model, which counts as one more of them.
-        chances = (positive + model.posterior(votes)) / (positive + negative + 1)
+        model = _maximise(votes, np.vstack([negative + unknown * (1 - chances), (positive + unknown * chances) * kinds]))
+        kinds, chances = _normalised(model.log_joint(votes)[1:]), model.posterior(votes)
     return model, chances

@@ -3,10 +3,14 @@
 A text is covered by chunks of 256 bytes that overlap by half. Learned filters slide over the
 embedded bytes and are max-pooled within each chunk. A hidden layer turns that into the chunk's
 log-odds, and their mean over all chunks gives the document's probability.
+
+Training takes many small steps on chunks that tasks draw from anywhere in the sampled texts. It ends
+with a few steps on the exact gradient of all chunks of all those texts, which the tasks add up.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, fields, replace
 
 import numpy as np
@@ -16,19 +20,19 @@ from pyspark.sql import DataFrame
 
 from tripclock.llm.arrays import buffers, expand_ranges, offsets_of, sigmoid
 from tripclock.llm.sampling import binary_labels, sample_by_label
-from tripclock.llm.tasks import map_slices, spread, texts_of
+from tripclock.llm.tasks import Batches, map_batches, map_slices, slices, spread, texts_of
+from tripclock.sources.scratch import cached, scoped
 
 # A chunk is two neighbouring blocks, so each position is convolved once and pooled into two chunks.
 BLOCK_BYTES = 128
 FILTER_WIDTH, FILTERS, EMBEDDING_SIZE, HIDDEN_UNITS = 6, 32, 8, 32
-# Training keeps this many evenly spaced chunks of a document, and draws two of them at each step.
-TRAINING_CHUNKS = 16
 
 _PADDING = 256
 _BLOCK_SPAN = BLOCK_BYTES + FILTER_WIDTH - 1
 _BLOCKS_PER_STEP = 64
 _BATCH_DOCS, _BATCH_CHUNKS = 32, 2
-_LEARNING_RATE, _WEIGHT_DECAY, _DROPOUT = 0.01, 0.05, 0.25
+_GRADIENT_TASKS = 16
+_LEARNING_RATE, _PASS_RATE, _WEIGHT_DECAY, _DROPOUT = 0.01, 0.002, 0.05, 0.25
 
 
 def cut_blocks(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -99,77 +103,134 @@ class QualityNetwork:
         logits = self._activations(np.maximum(peaks[firsts], peaks[firsts + 1]) + self.filter_bias) @ self.output
         return sigmoid(np.add.reduceat(logits.astype(float), offsets_of(chunks)[:-1]) / chunks + self.output_bias)
 
-    def loss_gradients(self, chunks: np.ndarray, labels: np.ndarray, mask: np.ndarray) -> tuple[float, list]:
-        """The mean log loss and its gradient for each of :meth:`arrays`.
-
-        ``chunks`` is indexed by document, chunk, block and byte. ``mask`` scales the pooled filters.
-        """
-        blocks, count = chunks.reshape(-1, _BLOCK_SPAN), chunks.shape[0] * chunks.shape[1]
+    def _forward(self, chunks: np.ndarray, mask: np.ndarray | int) -> tuple[np.ndarray, Callable[[np.ndarray], list]]:
+        """Each chunk's log-odds, and a function from the loss's derivatives by those to its gradients."""
+        blocks, count = chunks.reshape(-1, _BLOCK_SPAN), chunks.size // (2 * _BLOCK_SPAN)
         responses = self._responses(blocks).reshape(BLOCK_BYTES, count, 2, -1).transpose(1, 3, 2, 0)
         responses = responses.reshape(count, -1, 2 * BLOCK_BYTES)
         peaks = responses.argmax(axis=2)
         pooled = (np.take_along_axis(responses, peaks[..., None], 2)[..., 0] + self.filter_bias) * mask
         active = self._activations(pooled)
-        logits = (active @ self.output).reshape(len(labels), -1).mean(axis=1) + self.output_bias
-
-        d_logits = np.repeat(sigmoid(logits) - labels, chunks.shape[1]).astype(active.dtype) / count
-        d_active = np.outer(d_logits, self.output) * (active > 0)
-        d_pooled = d_active @ self.hidden.T * mask
-        # Only the window at each peak has any effect.
-        half, position = np.divmod(peaks, BLOCK_BYTES)
-        rows = 2 * np.arange(count)[:, None] + half
-        seen = blocks[rows[..., None], position[..., None] + np.arange(FILTER_WIDTH)]
-        d_filters = np.einsum("cfw,cf->wf", self.embedding[seen].reshape(*peaks.shape, -1), d_pooled)
-        d_seen = (d_pooled[..., None] * self.filters.T).reshape(-1, EMBEDDING_SIZE)
-        d_embedding = np.stack([np.bincount(seen.ravel(), part, _PADDING + 1) for part in d_seen.T], axis=1)
-        d_hidden, d_output = pooled.T @ d_active, active.T @ d_logits
-        gradients = [d_embedding, d_filters, d_pooled.sum(0), d_hidden, d_active.sum(0), d_output, d_logits.sum()]
-        return float(np.mean(np.logaddexp(0, logits) - labels * logits)), gradients
 
+        def backward(d_logits: np.ndarray) -> list:
+            d_logits = d_logits.astype(active.dtype)
+            d_active = np.outer(d_logits, self.output) * (active > 0)
+            d_pooled = d_active @ self.hidden.T * mask
+            # Only the window at each peak has any effect.
+            half, position = np.divmod(peaks, BLOCK_BYTES)
+            rows = 2 * np.arange(count)[:, None] + half
+            seen = blocks[rows[..., None], position[..., None] + np.arange(FILTER_WIDTH)]
+            d_filters = np.einsum("cfw,cf->wf", self.embedding[seen].reshape(*peaks.shape, -1), d_pooled)
+            d_seen = (d_pooled[..., None] * self.filters.T).reshape(-1, EMBEDDING_SIZE)
+            d_embedding = np.stack([np.bincount(seen.ravel(), part, _PADDING + 1) for part in d_seen.T], axis=1)
+            d_hidden, d_output = pooled.T @ d_active, active.T @ d_logits
+            return [d_embedding, d_filters, d_pooled.sum(0), d_hidden, d_active.sum(0), d_output, d_logits.sum()]
+
+        return active @ self.output + self.output_bias, backward
 
-def train_network(chunks: np.ndarray, labels: np.ndarray, steps: int, seed: int) -> QualityNetwork:
-    """Minimise the log loss with Adam, on batches that hold both labels equally often."""
-    random = np.random.default_rng(seed)
-    network = QualityNetwork.untrained(random)
-    members = [np.flatnonzero(labels == label) for label in (0, 1)]
-    if not all(map(len, members)):
-        return network
-    moments = [(np.zeros_like(array), np.zeros_like(array)) for array in network.arrays()]
-    for step in range(1, steps + 1):
-        docs = np.concatenate([random.choice(own, _BATCH_DOCS // 2) for own in members])
-        batch = chunks[docs[:, None], random.integers(chunks.shape[1], size=(len(docs), _BATCH_CHUNKS))]
-        kept = random.random((len(docs) * _BATCH_CHUNKS, FILTERS)) > _DROPOUT
-        _, gradients = network.loss_gradients(batch, labels[docs], kept / np.float32(1 - _DROPOUT))
-        rate = _LEARNING_RATE * (1 - (step - 1) / steps)
-        for array, gradient, (mean, square) in zip(network.arrays(), gradients, moments):
-            mean += 0.1 * (gradient - mean)
+    def loss_gradients(self, chunks: np.ndarray, labels: np.ndarray, mask: np.ndarray) -> tuple[float, list]:
+        """The mean log loss and its gradient for each of :meth:`arrays`.
+
+        ``chunks`` is indexed by document, chunk, block and byte. ``mask`` scales the pooled filters.
+        """
+        each, backward = self._forward(chunks, mask)
+        logits = each.reshape(len(labels), -1).mean(axis=1)
+        gradients = backward(np.repeat(sigmoid(logits) - labels, chunks.shape[1]) / len(each))
+        return float(np.mean(np.logaddexp(0, logits) - labels * logits)), gradients
+
+    def text_gradient(self, texts: pa.Array, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """The gradient of the weighted log losses of whole texts, for all :meth:`arrays` in one row."""
+        blocks, offsets = cut_blocks(texts)
+        counts = np.diff(offsets) - 1
+        firsts = expand_ranges(offsets[:-1], counts)
+        d_logits, total = np.repeat(weights * (self.probabilities(texts) - labels) / counts, counts), 0.0
+        for part in (slice(at, at + _BLOCKS_PER_STEP) for at in range(0, len(firsts), _BLOCKS_PER_STEP)):
+            _, backward = self._forward(blocks[firsts[part, None] + np.arange(2)], 1)
+            total = total + np.concatenate(backward(d_logits[part]), axis=None)
+        return total
+
+
+class _Adam:
+    """Adam's steps on a network's arrays, in place."""
+
+    def __init__(self, network: QualityNetwork) -> None:
+        self._arrays, self._steps = network.arrays(), 0
+        self._moments = [(np.zeros_like(array), np.zeros_like(array)) for array in self._arrays]
+
+    def step(self, gradients: Sequence[np.ndarray], rate: float, momentum: float = 0.9) -> None:
+        self._steps += 1
+        for array, gradient, (mean, square) in zip(self._arrays, gradients, self._moments):
+            gradient = np.reshape(gradient, array.shape)
+            mean += (1 - momentum) * (gradient - mean)
             square += 0.01 * (gradient**2 - square)
-            direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)
+            direction = mean / (1 - momentum**self._steps) / (np.sqrt(square / (1 - 0.99**self._steps)) + 1e-6)
             array -= rate * (direction + _WEIGHT_DECAY * (array.ndim > 1) * array)
-    return network
 
 
-def _training_chunks(batch: pa.RecordBatch) -> pa.RecordBatch:
-    blocks, offsets = cut_blocks(batch["text"])
-    places = (np.diff(offsets)[:, None] - 1) * (2 * np.arange(TRAINING_CHUNKS) + 1) // (2 * TRAINING_CHUNKS)
-    chunks = blocks[(offsets[:-1, None] + places)[..., None] + np.arange(2)]
-    return batch.select(["label", "rank"]).append_column("chunks", pa.array([own.tobytes() for own in chunks]))
+def draw_chunks(sample: DataFrame, sizes: Mapping[int, int], draws: int, seed: int) -> list[np.ndarray]:
+    """For each label, at least ``draws`` pairs of chunks. Each is drawn anew from all chunks of one of its texts."""
+
+    def draw(batches: Batches) -> Batches:
+        for row in (batch.slice(place, 1) for batch in batches for place in range(len(batch))):
+            (blocks, _), label, rank = cut_blocks(row["text"]), row["label"][0].as_py(), row["rank"][0].as_py()
+            shape = (-(-draws // sizes[label]), _BATCH_CHUNKS, 1)
+            firsts = np.random.default_rng([seed, label, rank]).integers(len(blocks) - 1, size=shape)
+            yield row.select(["label", "rank"]).append_column("chunks", pa.array([blocks[firsts + np.arange(2)].tobytes()]))
+
+    drawn = map_batches(sample, draw, "label int, rank int, chunks binary").toArrow().sort_by("rank")
+    per_label = (drawn["chunks"].filter(drawn["label"].to_numpy() == label).combine_chunks() for label in (0, 1))
+    return [buffers(own)[0].view(np.uint16).reshape(-1, _BATCH_CHUNKS, 2, _BLOCK_SPAN) for own in per_label]
+
+
+def summed_gradients(network: QualityNetwork, sample: DataFrame, sizes: Mapping[int, int]) -> list[np.ndarray]:
+    """The gradients of the mean log loss of all whole texts, in which both labels weigh the same."""
+    weights = np.array([0.5 / sizes[label] for label in (0, 1)])
+    ends = np.cumsum([array.size for array in network.arrays()])
+
+    def add_up(batches: Batches) -> Batches:
+        total = np.zeros(ends[-1])
+        for batch in slices(batches):
+            labels = batch["label"].to_numpy()
+            total += network.text_gradient(batch["text"], labels, weights[labels])
+        yield pa.record_batch({"gradient": [total.tobytes()]})
+
+    parts = map_batches(sample, add_up, "gradient binary").collect()
+    return np.split(sum(np.frombuffer(part.gradient) for part in parts), ends[:-1])
+
+
+def train_network(sample: DataFrame, steps: int, passes: int, seed: int) -> QualityNetwork:
+    """Minimise the log loss with Adam: in ``steps`` on batches that hold both labels equally, then in whole ``passes``."""
+    random, sizes = np.random.default_rng(seed), dict(sample.groupBy("label").count().collect())
+    network, half = QualityNetwork.untrained(random), _BATCH_DOCS // 2
+    if len(sizes) < 2:
+        return network
+    optimiser, drawn = _Adam(network), draw_chunks(sample, sizes, steps * half, seed)
+    turns = [random.permutation(len(own))[: steps * half].reshape(steps, half) for own in drawn]
+    for step in range(steps):
+        batch = np.concatenate([own[turn[step]] for own, turn in zip(drawn, turns)])
+        kept = random.random((_BATCH_DOCS * _BATCH_CHUNKS, FILTERS)) > _DROPOUT
+        _, gradients = network.loss_gradients(batch, np.repeat([0, 1], half), kept / np.float32(1 - _DROPOUT))
+        optimiser.step(gradients, _LEARNING_RATE * (1 - step / steps))
+    for _ in range(passes):
+        # An exact gradient has no noise for momentum to average out.
+        optimiser.step(summed_gradients(network, sample, sizes), _PASS_RATE, momentum=0)
+    return network
 
 
+@scoped
 def fit_quality_network(
-    docs: DataFrame, labels: DataFrame, docs_per_label: int = 1500, steps: int = 800, seed: int = 0
+    docs: DataFrame, labels: DataFrame, docs_per_label: int = 1500, steps: int = 800, passes: int = 2, seed: int = 0
 ) -> QualityNetwork:
-    """Learn the 0 or 1 in ``labels.quality`` from at most ``docs_per_label`` documents of each.
+    """Learn the 0 or 1 in ``labels.quality`` from the whole texts of at most ``docs_per_label`` documents of each.
 
     Null labels and ids teach nothing, and a null text is an empty one. Unless both labels occur,
     every text gets the smoothed share of label 1 as its score: one half if there are no labels.
     """
     sample = sample_by_label(docs, binary_labels(labels, "quality"), docs_per_label)
-    cut = map_slices(sample.rows, _training_chunks, "label int, rank int, chunks binary")
-    table = cut.toArrow().sort_by([("label", "ascending"), ("rank", "ascending")])
-    chunks = buffers(table["chunks"].combine_chunks())[0].view(np.uint16).reshape(-1, TRAINING_CHUNKS, 2, _BLOCK_SPAN)
-    network = train_network(chunks, table["label"].to_numpy(), steps, seed)
-    # The batches were balanced, so the labels' true odds are put back.
+    # A fixed order makes the sums the same on any cluster.
+    rows = cached(sample.rows.repartition(_GRADIENT_TASKS, "doc_id").sortWithinPartitions("doc_id"))
+    network = train_network(rows, steps, passes, seed)
+    # The labels weighed the same, so their true odds are put back.
     odds = (sample.totals.get(1, 0) + 1) / (sample.totals.get(0, 0) + 1)
     return replace(network, output_bias=network.output_bias + np.float32(np.log(odds)))
 

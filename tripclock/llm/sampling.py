@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tripclock.llm.tasks import texts_of
 from tripclock.sources.scratch import materialize
 
-MAX_CLASSES = 256
+# However many labels there are, a sample has at most this many documents.
+MAX_SAMPLED = 250_000
 
 
 class Sample(NamedTuple):
@@ -36,16 +37,20 @@ def sample_by_label(docs: DataFrame, labels: DataFrame, per_label: int) -> Sampl
     """At most ``per_label`` documents of each label, the same ones on any cluster.
 
     ``labels`` has ``doc_id``, ``label`` and any further columns. The sampled rows add the ``text``
-    and a ``rank`` from 1 within the label. The texts are filtered where they are read.
+    and a ``rank`` from 1 within the label. The texts are filtered where they are read. Very many
+    labels share ``MAX_SAMPLED`` documents equally.
     """
     known = materialize(labels.where("doc_id IS NOT NULL AND label IS NOT NULL").distinct())
-    totals = dict(known.groupBy("label").count().limit(MAX_CLASSES + 1).collect())
-    if len(totals) > MAX_CLASSES:
-        raise ValueError(f"at most {MAX_CLASSES} different labels can be learned")
+    counts = known.groupBy("label").agg(F.expr("count(*) AS total")).limit(MAX_SAMPLED + 1)
+    counted = counts.toArrow()
+    if len(counted) > MAX_SAMPLED:
+        raise ValueError(f"a sample of {MAX_SAMPLED} documents can't have one of every label")
+    totals = dict(zip(counted["label"].to_pylist(), counted["total"].to_pylist()))
+    per_label = min(per_label, MAX_SAMPLED // max(len(totals), 1))
     # Thinning to about twice the wanted number first leaves the ranking few rows, however common a label is.
     draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / (1 << 53)
-    rates = (F.when(F.col("label") == label, (2 * per_label + 64) / total) for label, total in totals.items())
-    ranked = known.where(draw < F.coalesce(*rates, F.lit(0.0))).withColumn(
+    sized = known.join(F.broadcast(docs.sparkSession.createDataFrame(counted, counts.schema)), "label")
+    ranked = sized.where(draw < (2 * per_label + 64) / F.col("total")).select(*known.columns).withColumn(
         "rank", F.row_number().over(Window.partitionBy("label").orderBy(draw, *known.columns))
     )
     chosen = ranked.where(F.col("rank") <= per_label)

@@ -14,23 +14,25 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripclock.llm.arrays import buffers, sigmoid
+from tripclock.llm.arrays import sigmoid
 from tripclock.llm.label_model import LabelModel, fit_label_model
 from tripclock.llm.sampling import binary_labels, sample_by_label
 from tripclock.llm.tasks import map_slices, spread, texts_of
 from tripclock.llm.voters import STANDARD_VOTERS, Voters, all_terms
-from tripclock.sources.scratch import materialize
+from tripclock.sources.scratch import materialize, scoped
 
 # The votes of a document are the bits of one integer, and the label model gets one row per pattern.
 MAX_VOTERS = 62
 MAX_PATTERNS = 100_000
 # A term is a candidate if this share of its occurrences in the sample is in toxic documents.
 MIN_PRECISION = 0.75
-# Log-likelihood ratios from which a term joins a lexicon: by its own evidence, or by what it adds to a cover.
-SURE_EVIDENCE, COVER_EVIDENCE = 25.0, 7.0
+# Log-likelihood ratios from which a term is a candidate, and from which it joins a lexicon: by its own
+# evidence, or by what it adds to a cover.
+MIN_EVIDENCE, SURE_EVIDENCE, COVER_EVIDENCE = 5.0, 25.0, 7.0
 
 _SWEEPS = 25
 
@@ -67,16 +69,19 @@ class _Examples:
 
         def describe(batch: pa.RecordBatch) -> pa.RecordBatch:
             rows, features, counts = voters.features(batch["text"], terms)
-            matrix = np.zeros((len(batch), width), np.uint8)
-            matrix[rows, features] = counts.clip(max=255)
-            return batch.drop_columns("text").append_column("counts", pa.array(map(bytes, matrix), pa.binary()))
+            order = np.argsort(rows, kind="stable")
+            offsets = np.searchsorted(rows[order], np.arange(len(batch) + 1))
+            found = pa.StructArray.from_arrays([own[order].astype(np.int32) for own in (features, counts)], ["feature", "count"])
+            return batch.drop_columns("text").append_column("found", pa.ListArray.from_arrays(offsets, found))
 
         texts = sample.selectExpr("label", "rank", "target", "length(text) AS length", "text")
-        table = map_slices(texts, describe, "label int, rank int, target double, length int, counts binary").toArrow()
-        table = table.sort_by([("label", "ascending"), ("rank", "ascending")])
-        columns = buffers(table["counts"].combine_chunks())[0].reshape(len(table), width).T
-        having = [np.flatnonzero(column) for column in columns]
-        counts = [column[rows].astype(float) for column, rows in zip(columns, having)]
+        schema = "label int, rank int, target double, length int, found array<struct<feature: int, count: int>>"
+        table = map_slices(texts, describe, schema).toArrow().sort_by([("label", "ascending"), ("rank", "ascending")])
+        found = table["found"].combine_chunks()
+        rows, (features, counts) = pc.list_parent_indices(found).to_numpy(), map(np.asarray, found.flatten().flatten())
+        order = np.argsort(features, kind="stable")
+        bounds = np.searchsorted(features[order], np.arange(width))
+        having, counts = (np.split(own[order], bounds)[1:] for own in (rows, counts.astype(float)))
         return cls(*(table[name].to_numpy() for name in ("label", "target", "length")), having, counts)
 
 
@@ -86,8 +91,8 @@ def _toxic_share(sample: DataFrame) -> float:
     return float(np.clip(share or 0, 1e-3, 0.6))
 
 
-def _telling_terms(sample: DataFrame, share: float, limit: int) -> dict[str, float]:
-    """The ``limit`` terms that go most clearly with a high ``target``, each with its log-likelihood ratio."""
+def _telling_terms(sample: DataFrame, share: float) -> dict[str, float]:
+    """All terms of the sample that go clearly with a high ``target``, by falling log-likelihood ratio."""
 
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
         terms, (rows, found, counts) = all_terms(batch["text"])
@@ -103,7 +108,7 @@ def _telling_terms(sample: DataFrame, share: float, limit: int) -> dict[str, flo
         .where(f"total > 2 AND toxic >= {MIN_PRECISION} * total")
         .selectExpr("term", f"round({evidence}, 6) AS evidence")
     )
-    return dict(telling.orderBy(F.desc("evidence"), "term").limit(limit).collect())
+    return dict(sorted(telling.where(F.col("evidence") >= MIN_EVIDENCE).collect(), key=lambda row: (-row[1], row[0])))
 
 
 def _greedy_cover(examples: _Examples, worth: np.ndarray, candidates: Sequence[int]) -> list[int]:
@@ -126,13 +131,11 @@ def _greedy_cover(examples: _Examples, worth: np.ndarray, candidates: Sequence[i
     return chosen
 
 
-def learn_lexicons(
-    docs: DataFrame, labels: DataFrame, voters: Voters, docs_per_label: int, max_terms: int
-) -> dict[str, list[str]]:
+def learn_lexicons(docs: DataFrame, labels: DataFrame, voters: Voters, docs_per_label: int) -> dict[str, list[str]]:
     """Two lexicons for each kind of term: the surest terms, and a cover of what ``voters`` miss."""
     sample = sample_by_label(docs, labels, docs_per_label).rows.withColumn("target", F.col("label").cast("double"))
     share = _toxic_share(sample)
-    evidence = _telling_terms(sample, share, max_terms)
+    evidence = _telling_terms(sample, share)
     terms = dict(enumerate(evidence, len(voters.names)))
     examples = _Examples.collect(sample, voters, list(evidence))
     # A word is the less likely to stand in a text by chance, the shorter that text is.
@@ -153,7 +156,7 @@ def _valid_texts(docs: DataFrame) -> DataFrame:
 
 
 def posterior_labels(docs: DataFrame, voters: Voters, labels: DataFrame) -> tuple[DataFrame, LabelModel]:
-    """Each document's chance of being toxic, as ``target``, given all votes and its ``label`` if it has one."""
+    """Each document's chance of being toxic, as ``target``, given its votes. Any ``labels`` anchor the model."""
     count = len(voters.names)
     if count > MAX_VOTERS:
         raise ValueError(f"at most {MAX_VOTERS} voters, learned ones included, can vote")
@@ -173,7 +176,7 @@ def posterior_labels(docs: DataFrame, voters: Voters, labels: DataFrame) -> tupl
     bits = patterns["votes"].to_numpy()[:, None] >> np.arange(count) & 1
     model, chances = fit_label_model(bits, np.reshape(patterns["counts"].to_pylist(), (-1, 3)))
     chances = docs.sparkSession.createDataFrame(pa.table({"votes": patterns["votes"], "chance": chances}))
-    return votes.join(F.broadcast(chances), "votes").selectExpr("doc_id", "nvl(label, chance) AS target"), model
+    return votes.join(F.broadcast(chances), "votes").selectExpr("doc_id", "chance AS target"), model
 
 
 def _fit_logistic(examples: _Examples, importance: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
@@ -200,29 +203,30 @@ def _fit_logistic(examples: _Examples, importance: np.ndarray, penalty: float) -
     return weights, bias
 
 
+@scoped
 def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame | None = None,
     voters: Voters = STANDARD_VOTERS,
     docs_per_label: int = 5000,
-    max_terms: int = 2000,
     penalty: float = 0.5,
 ) -> ToxicityModel:
     """Train on the votes for all ``docs``, and on the 0 or 1 in ``labels.toxic`` if that table is given.
 
     The lexicons and the classifier are each fitted on at most ``docs_per_label`` toxic and as many
-    other documents, and on at most ``max_terms`` terms. Null labels are unknown ones, rows with a
+    other documents. Labels reach the classifier only through the label model. Null ones are unknown, rows with a
     null id are only counted by the label model, and a null text is empty. Without any sign of
     toxicity, as from an empty table, the model gives every text the same low score.
     """
     known = docs.sparkSession.createDataFrame([], "doc_id long, toxic int") if labels is None else labels
     known = binary_labels(known, "toxic")
-    learned = {} if labels is None else learn_lexicons(docs, known, voters, docs_per_label, max_terms)
+    learned = {} if labels is None else learn_lexicons(docs, known, voters, docs_per_label)
     label_voters = Voters({**voters.lexicons, **learned}, voters.patterns)
     posteriors, label_model = posterior_labels(docs, label_voters, known)
 
     sample = sample_by_label(docs, posteriors.withColumn("label", F.expr("int(target >= 0.5)")), docs_per_label)
-    terms = list(_telling_terms(sample.rows, _toxic_share(sample.rows), max_terms))
+    telling = _telling_terms(sample.rows, _toxic_share(sample.rows))
+    terms = list(dict.fromkeys([*telling, *(term for own in learned.values() for term in own)]))
     examples = _Examples.collect(sample.rows, voters, terms)
     # Each example stands for the documents of its label that weren't drawn.
     stands_for = np.array([sample.totals.get(label, 1) / sample.drawn.get(label, 1) for label in (0, 1)])
