@@ -57,7 +57,8 @@ def _merged_copies(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     rest = salted(repeated.passed(lines), "node")
     figures = F.min(F.struct(*_PLACE, "node", "blocks")).alias("first"), F.expr("count(*) AS copies")
     sets = materialize(rest.groupBy(*_DIGEST).agg(*figures, F.expr(DRAWN_SALTS)))
-    first_places = per_salt(sets.select(*_DIGEST, "salts", F.struct(*(f"first.{name}" for name in _PLACE)).alias("first")))
+    first_place = F.struct(*(f"first.{name}" for name in _PLACE)).alias("first")
+    first_places = per_salt(sets.select(*_DIGEST, "salts", first_place))
     later = rest.join(first_places, [*_DIGEST, "salt"]).where(F.struct(*_PLACE) != F.col("first"))
     single = repeated.stopped(lines).selectExpr(*_PLACE, "node", "blocks", "1L AS copies")
     return single.union(sets.select("first.*", "copies")), later.select(*_PLACE)
@@ -67,7 +68,8 @@ def _normal_lines(texts: DataFrame, nodes: Table) -> DataFrame:
     """The words of some nodes, joined by spaces as ``line``. Only their first occurrences are shuffled."""
     places = Table(nodes.rows.select("node", *_PLACE), nodes.size)
     wanted = places.filter(_PLACE).passed(_lines_of(places.filter(["doc_id"]).passed(texts)))
-    return materialize(wanted.dropDuplicates(_PLACE).join(places.rows, _PLACE).selectExpr("node", f"array_join({_WORDS}, ' ') AS line"))
+    own = wanted.dropDuplicates(_PLACE).join(places.rows, _PLACE)
+    return materialize(own.selectExpr("node", f"array_join({_WORDS}, ' ') AS line"))
 
 
 def _confirmation(normal: DataFrame, similarity: EditSimilarity) -> Confirm:
@@ -96,8 +98,10 @@ def _variants_by_simhash(texts: DataFrame, distinct: DataFrame, index: SimHashIn
     nodes = Table.of(members.filter(["node"]).passed(distinct))
     normal = _normal_lines(texts, nodes)
     described = outlines(normal.selectExpr("node", "split(line, ' ') AS words")).join(nodes.rows, "node")
-    signatures = Table.of(described.selectExpr("node", "struct(blocks, outline) AS signature", _ECCENTRICITY), nodes.size)
-    return _later_variants(link_similar(members, signatures.rows, index, _confirmation(normal, index.similarity)), nodes.rows)
+    signatures = described.selectExpr("node", "struct(blocks, outline) AS signature", _ECCENTRICITY)
+    signatures = Table.of(signatures, nodes.size)
+    components = link_similar(members, signatures.rows, index, _confirmation(normal, index.similarity))
+    return _later_variants(components, nodes.rows)
 
 
 @scoped
@@ -109,9 +113,11 @@ def _variants_by_shingles(texts: DataFrame, distinct: DataFrame, index: ShingleI
     rarest = index.rarest_shingles(words)
     members = bucket_members(rarest.selectExpr("node", "struct(rarest) AS signature"), index)
     described = outlines(members.filter(["node"]).passed(words)).join(rarest, "node").join(nodes.rows, "node")
-    signatures = Table.of(described.selectExpr("node", "struct(n_shared, outline) AS signature", _ECCENTRICITY), members.size)
+    signatures = described.selectExpr("node", "struct(n_shared, outline) AS signature", _ECCENTRICITY)
+    signatures = Table.of(signatures, members.size)
     index = replace(index, keys=1 + members.size // max(signatures.size, 1))
-    return _later_variants(link_similar(members, signatures.rows, index, _confirmation(normal, index.similarity)), nodes.rows)
+    components = link_similar(members, signatures.rows, index, _confirmation(normal, index.similarity))
+    return _later_variants(components, nodes.rows)
 
 
 @scoped
@@ -124,7 +130,8 @@ def _removed_lines(texts: DataFrame, similarity: EditSimilarity, recall: float)
         variants = _variants_by_shingles(texts, distinct, ShingleIndex(similarity))
     else:
         variants = _variants_by_simhash(texts, distinct, index)
-    return materialize(copies.union(variants).groupBy(*_DOCUMENT).agg(F.expr("sort_array(collect_set(line_no)) AS removed")))
+    removed = F.expr("sort_array(collect_set(line_no)) AS removed")
+    return materialize(copies.union(variants).groupBy(*_DOCUMENT).agg(removed))
 
 
 @scoped
@@ -158,12 +165,14 @@ def deduplicate_lines(docs: DataFrame, min_similarity: float = 0.8, recall: floa
     # Only the documents that may lose a line are shuffled.
     losing = KeyFilter.of(removed, ["doc_id"])
     kept = "transform(array_except(sequence(0, size(lines) - 1), removed), n -> lines[n])"
+    # The generator keeps a later filter on the text from splitting it again for every line.
     changed = (
         losing.passed(rows)
         .withColumn("version", F.xxhash64("text"))
         .join(removed, _DOCUMENT, "left")
-        .selectExpr("*", r"split(text, '\n') AS lines")
-        .selectExpr("doc_id", rf"nvl(array_join({kept}, '\n'), text) AS text", "array_size(lines) AS n_lines", "removed", "others")
+        .selectExpr("*", r"inline_outer(array(struct(split(text, '\n') AS lines)))")
+        .withColumn("text", F.expr(rf"nvl(array_join({kept}, '\n'), text)"))
+        .selectExpr("doc_id", "text", "array_size(lines) AS n_lines", "removed", "others")
     )
     breaks = r"octet_length(text) - octet_length(replace(text, '\n'))"
     untouched = losing.stopped(rows).selectExpr("doc_id", "text", f"{breaks} + 1", "NULL", "others")
