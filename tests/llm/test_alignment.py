@@ -75,7 +75,7 @@ def test_the_sample_s_digests(spark, sample):
     assert_rows(jobs.align_tokenizers(spark, sample.folder), wanted)
 
 
-@pytest.mark.parametrize("sizes", [{}, {"SPILL_RECORDS": 1, "MERGED_RUNS": 2, "SERVED_RUNS": 2}], ids=["small", "large"])
+@pytest.mark.parametrize("sizes", [{}, {"SPILL_RECORDS": 1, "MERGED_RUNS": 2, "SERVED_RUNS": 2}], ids=["few", "many"])
 def test_odd_rows_with_few_and_with_many_spills_and_merges(spark, monkeypatch, sizes):
     for name, size in sizes.items():
         monkeypatch.setattr(alignment, name, size)
@@ -106,4 +106,5 @@ def test_a_merge_in_small_blocks_sums_each_pair_once_and_in_order(runs):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(spills, "BLOCK_PAIRS", 2)
         blocks = spills.merge_counts([spills.compress([np.array(sorted(run.items()), spills.COUNTED)]) for run in runs])
-        assert [pair for block in blocks for pair in block.tolist()] == sorted(sum(map(Counter, runs), Counter()).items())
+        merged = [pair for block in blocks for pair in block.tolist()]
+    assert merged == sorted(sum(map(Counter, runs), Counter()).items())

@@ -135,14 +135,15 @@ def score_by_loops(network: quality.QualityNetwork, text: str) -> float:
     for pair in zip(starts, starts[1:]):
         places = [start + place for start in pair for place in range(size)]
         seen = [np.concatenate([network.embedding[byte] for byte in padded[place : place + width]]) for place in places]
-        pooled = [max(window @ own for window in seen) + bias for own, bias in zip(network.filters.T, network.filter_bias)]
+        pooled = network.filter_bias + [max(window @ own for window in seen) for own in network.filters.T]
         active = [max(np.dot(pooled, own) + bias, 0) for own, bias in zip(network.hidden.T, network.hidden_bias)]
         logits.append(np.dot(active, network.output))
     return 1 / (1 + np.exp(-np.mean(logits) - network.output_bias[0]))
 
 
 def test_scores_match_a_forward_pass_by_loops():
-    network, texts = trained_a_little(), ["", "é", *(prose(random.Random(1), 99)[:size] for size in (128, 129, 256, 600))]
+    network, long = trained_a_little(), prose(random.Random(1), 99)
+    texts = ["", "é", *(long[:size] for size in (128, 129, 256, 600))]
     assert network.probabilities(pa.array(texts)) == pytest.approx([score_by_loops(network, text) for text in texts])
 
 
@@ -161,7 +162,7 @@ def test_tasks_add_up_the_gradient_of_whole_texts_and_draw_from_all_their_chunks
         arrays[place] = arrays[place] + step
         assert loss(quality.QualityNetwork(*arrays)) - loss(network) == pytest.approx(gradient @ step.ravel(), rel=1e-3)
     blocks, drawn = quality.cut_blocks(pa.array([rows[0][2]]))[0], quality.draw_chunks(sample, sizes, 1000, seed=0)[1]
-    assert len(blocks) > 80 and np.array_equal(np.unique(drawn.reshape(-1, blocks.shape[1]), axis=0), np.unique(blocks, axis=0))
+    assert len(blocks) > 80 and set(map(tuple, drawn.reshape(-1, blocks.shape[1]))) == set(map(tuple, blocks))
 
 
 def test_every_byte_of_a_text_counts_and_no_byte_of_its_neighbours():

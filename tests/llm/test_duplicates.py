@@ -159,10 +159,13 @@ def test_the_simhash_search_finds_the_share_that_it_is_sized_for_at_every_length
     draw, pairs = random.Random(4), []
     for size, count in ((5, 200), (10, 200), (40, 200), (300, 100), (2000, 20)):
         pairs += [(size, percent, words(draw, size)) for percent in (80, 90) for _ in range(count)]
-    texts = [text for size, percent, base in pairs for text in (base, with_edits(draw, base, size * (100 - percent) // 100))]
+    texts, found = [], {}
+    for size, percent, base in pairs:
+        texts += [base, with_edits(draw, base, size * (100 - percent) // 100)]
     removed = set(removed_documents(spark, texts))
     assert not removed & set(range(0, len(texts), 2))
-    found = {kind[:2]: [2 * n + 1 in removed for n, pair in enumerate(pairs) if pair[:2] == kind[:2]] for kind in pairs[::20]}
+    for number, (size, percent, _) in enumerate(pairs):
+        found.setdefault((size, percent), []).append(2 * number + 1 in removed)
     assert all(np.mean(own) >= (0.8 if percent == 80 else 0.95) for (_, percent), own in found.items())
     assert np.mean([hit for (_, percent), own in found.items() for hit in own if percent == 80]) >= 0.9
 
@@ -175,10 +178,12 @@ def test_tables_follow_from_similarity_and_recall_and_a_pair_is_made_in_its_smal
     with pytest.raises(ValueError, match="exact search"):
         index("0.4", 0.9)
     own = index("0.8", 0.9)
-    pair = table(spark, "x array<int>, y array<int>", [([-(2**31), -9, -2, 3, 2**31 - 1], [-(2**31), -2, 0, 3, 2**31 - 1])])
+    low, high = -(2**31), 2**31 - 1
+    pair = table(spark, "x array<int>, y array<int>", [([low, -9, -2, 3, high], [low, -2, 0, 3, high])])
     pair = pair.selectExpr("named_struct('blocks', x) AS a", "named_struct('blocks', y) AS b")
-    first, second = ({row.bucket for row in own.keyed(pair.selectExpr(f"{end} AS signature")).collect()} for end in "ab")
-    assert len(first & second) == 6 and min(first & second) == pair.selectExpr(own.first_shared_bucket("a", "b")).first()[0]
+    first, second = ({row.bucket for row in own.keyed(pair.select(end).toDF("signature")).collect()} for end in "ab")
+    assert len(first & second) == 6
+    assert min(first & second) == pair.selectExpr(own.first_shared_bucket("a", "b")).first()[0]
 
 
 def test_different_words_never_pass_for_equal(spark):
@@ -195,7 +200,7 @@ def test_the_decision_on_a_pair_is_that_of_its_edit_distance(spark, monkeypatch,
         base = draw.choices(words(draw, draw.choice([3, 50, 5000])), k=size)
         pairs.append((base, with_edits(draw, base, int(size * draw.uniform(0.1, 0.3)))))
     decision = EditSimilarity(Decimal("0.8")).holds("a", "b")
-    found = [is_similar for (is_similar,) in rows_of(table(spark, "a array<string>, b array<string>", pairs).selectExpr(decision))]
+    found = [row[0] for row in rows_of(table(spark, "a array<string>, b array<string>", pairs).selectExpr(decision))]
     wanted = [similar(*pair) for pair in pairs]
     assert 30 < sum(wanted) < 100 and all(true for accepted, true in zip(found, wanted) if accepted)
     assert sum(found) >= (1 if exact_words else 0.75) * sum(wanted)

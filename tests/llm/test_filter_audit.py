@@ -56,7 +56,8 @@ def test_every_order_of_any_filters(spark, monkeypatch, range_bits):
             for step, name in enumerate(order, start=1):
                 removed, redundant, left = left & failing[name], failing[name] - left, left - failing[name]
                 unique = failing[name].difference(*(ids for other, ids in failing.items() if other != name))
-                steps.append((">".join(order), step, name, *map(len, (left, removed, redundant, unique, removed & rare))))
+                sizes = map(len, (left, removed, redundant, unique, removed & rare))
+                steps.append((">".join(order), step, name, *sizes))
                 shapley[name] += len(removed)
         wanted += [(part, *step, shapley[step[2]]) for step in steps]
     flags = documents(spark, rows, "doc_id long, part string, id boolean, kept boolean, `x.y` boolean, rare boolean")
@@ -70,7 +71,8 @@ def test_flags_of_odd_rows(spark):
     labels = documents(spark, [(1000, 0, None), (1000, 1, 0), (None, 1, 1), (1008, 2, 1), (5, 1, 1)], LABELS)
     flags = filter_audit.flag_documents(docs, labels)
     assert rows_of(flags.groupBy("part").count()) == [("", len(odd_rows()))]
-    for condition, ids in {"duplicate": [1001, 1008, 1008], "NOT short": [1006], "good": [1000], "toxic": [1008] * 2}.items():
+    wanted = {"duplicate": [1001, 1008, 1008], "NOT short": [1006], "good": [1000], "toxic": [1008, 1008]}
+    for condition, ids in wanted.items():
         assert sorted(row.doc_id for row in flags.where(condition).collect()) == ids
 
 

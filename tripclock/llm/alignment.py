@@ -166,7 +166,7 @@ def _contributions(runs: DataFrame, runs_per_part: int) -> DataFrame:
     totals, left = runs.select("part", "row", "pairs"), runs_per_part + 1
     while left > 1:
         left = -(-left // MERGED_RUNS)
-        merged = _bundled(totals, left).groupBy("part", "bundle").applyInArrow(_merge, "part long, row long, pairs binary")
+        merged = _bundled(totals, left).groupBy("part", "bundle").applyInArrow(_merge, totals.schema)
         totals = materialize(merged)
     bundles = 1 + runs_per_part // SERVED_RUNS
     copies = totals.selectExpr("part", "pairs", f"explode(sequence(0L, {bundles - 1})) AS bundle")
@@ -210,6 +210,7 @@ def align_tokenizers(
         return _spill(batches, [encoder() for encoder in shared], describe, radix_bits, records)
 
     spilled, (runs,) = materialize_measured(map_batches(texts, spill, from_arrow_schema(_SPILLED)), "count(part)")
-    sums = _contributions(spilled.where("part IS NOT NULL").select("part", "row", "pairs", "postings"), 1 + (runs >> radix_bits))
+    stored_runs = spilled.where("part IS NOT NULL").select("part", "row", "pairs", "postings")
+    sums = _contributions(stored_runs, 1 + (runs >> radix_bits))
     rows = spilled.where("part IS NULL").join(sums, "row", "left").fillna(0, ["n_best", "count_sum"])
     return materialize(rows.select("doc_id", *_COUNTS, "n_best", "count_sum", "groups"))

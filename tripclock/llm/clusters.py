@@ -30,6 +30,8 @@ CELL = ["dimension", "cell"]
 DRAW = "xxhash64(vec_id, embedding)"
 
 _ITERATIONS = 12
+_CENTROIDS = "dimension int, cell long, child long, centroid array<double>"
+_OFFERS = "query long, dimension int, cell long, promise double"
 
 
 def matrix(rows: pa.Table, column: str = "embedding") -> np.ndarray:
@@ -48,12 +50,13 @@ def meet_in_blocks(
     work: Callable[[pa.Table, pa.Table], pa.Table],
     schema: str,
 ) -> DataFrame:
-    """Apply ``work`` to what is ``served`` for each key of ``sizes``, and to each block of the ``rows`` that it counts."""
+    """Apply ``work`` to what is ``served`` for each key of ``sizes``, and each block of the ``rows`` it counts."""
     keys, blocks = sizes.table.drop("size").columns, f"ceil(size / {block_rows})"
     copies = sizes.attach(served, keys).withColumn("block", F.expr(f"explode(sequence(0L, {blocks} - 1))"))
     dealt = sizes.attach(rows, keys).withColumn("block", F.expr(f"pmod({DRAW}, {blocks})"))
     tasks = sizes.table.selectExpr(f"nvl(sum({blocks}), 1)").first()[0]
-    left, right = (side.drop("size").repartition(tasks, *keys, "block").groupBy(*keys, "block") for side in (copies, dealt))
+    group = [*keys, "block"]
+    left, right = (side.drop("size").repartition(tasks, *group).groupBy(*group) for side in (copies, dealt))
     return left.cogroup(right).applyInArrow(work, schema)
 
 
@@ -110,8 +113,9 @@ def grow_tree(rows: DataFrame, count: int, cell_rows: int) -> tuple[DataFrame, l
         children = f"IF(size > {cell_rows}, least(ceil(size / {FILL * cell_rows}), {FAN_OUT}), 1)"
         sample = sizes.attach(rows, CELL).withColumn("children", F.expr(f"int({children})"))
         sample = sample.where(f"pmod({DRAW}, size) < children * {SAMPLED_PER_CENTROID}").groupBy(*CELL)
-        centroids = materialize(sample.applyInArrow(_fit_centroids, "dimension int, cell long, child long, centroid array<double>"))
-        rows = materialize(meet_in_blocks(centroids, rows, sizes, BLOCK_ROWS, _assign, rows.schema.toNullable().toDDL()))
+        centroids = materialize(sample.applyInArrow(_fit_centroids, _CENTROIDS))
+        schema = rows.schema.toNullable().toDDL()
+        rows = materialize(meet_in_blocks(centroids, rows, sizes, BLOCK_ROWS, _assign, schema))
         levels.append(Level(centroids, sizes_of(rows, CELL)))
     return rows, levels
 
@@ -130,7 +134,7 @@ def route(queries: DataFrame, levels: Sequence[Level], probes: int | None, least
     order = "OVER (PARTITION BY query ORDER BY promise DESC, cell)"
     for level in levels:
         sizes = sizes_of(routed.join(level.centroids, CELL, "semi"), CELL)
-        offers = meet_in_blocks(level.centroids, routed, sizes, BLOCK_ROWS, _offer, "query long, dimension int, cell long, promise double")
+        offers = meet_in_blocks(level.centroids, routed, sizes, BLOCK_ROWS, _offer, _OFFERS)
         ranked = level.sizes.attach(offers, CELL).selectExpr(
             "query", "cell", f"row_number() {order} AS rank", f"sum(size) {order} - size AS before"
         )

@@ -54,7 +54,7 @@ def _window_arrays(items: pa.RecordBatch, length: int) -> dict[str, pa.Array | n
 def window_tables(items: pa.RecordBatch, window: int) -> pa.RecordBatch:
     """One row of arrays for each length that the windows of some items have."""
     lengths = np.minimum(split_words(items["text"], NOT_ALPHANUMERIC).counts, window)
-    rows = [_window_arrays(items.filter(lengths == length), length) for length in np.unique(lengths[lengths > 0]).tolist()]
+    rows = [_window_arrays(items.filter(lengths == length), length) for length in sorted(set(lengths.tolist()) - {0})]
     columns = {name: [pa.array(row[name]) for row in rows] for name in (rows[0] if rows else ())}
     lists = (pa.ListArray.from_arrays(offsets_of([*map(len, own)]), pa.concat_arrays(own)) for own in columns.values())
     return pa.record_batch(dict(zip(columns, lists)))
@@ -86,7 +86,8 @@ class Windows:
         texts, rows = np.divmod(np.unique(texts * len(self._starts) + rows), len(self._starts))
         counts = self._first_owners[rows + 1] - self._first_owners[rows]
         owners = self._owners[expand_ranges(self._first_owners[rows], counts)]
-        texts, owners = np.divmod(np.unique(np.repeat(texts, counts) * len(self._item_ids) + owners), len(self._item_ids))
+        items = len(self._item_ids)
+        texts, owners = np.divmod(np.unique(np.repeat(texts, counts) * items + owners), items)
         return texts, self._item_ids.take(owners)
 
 
@@ -103,7 +104,8 @@ def hits(batch: pa.RecordBatch, tables: Sequence[Windows]) -> pa.RecordBatch:
             is_hit[starts + texts + place] = True
         found.append(windows.items(texts, rows))
     texts, ids = np.concatenate([texts for texts, _ in found]), pa.concat_arrays([ids for _, ids in found])
-    item_ids = pa.ListArray.from_arrays(offsets_of(np.bincount(texts, minlength=len(batch))), ids.take(np.argsort(texts)))
+    first_ids = offsets_of(np.bincount(texts, minlength=len(batch)))
+    item_ids = pa.ListArray.from_arrays(first_ids, ids.take(np.argsort(texts)))
     edges = np.flatnonzero(np.diff(is_hit, prepend=False)).reshape(-1, 2)
     first_span = np.searchsorted(edges[:, 0], bounds)
     edges = edges - np.repeat(bounds[:-1], np.diff(first_span))[:, None]

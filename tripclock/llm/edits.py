@@ -29,7 +29,8 @@ def _let(name: str, value: str, body: str) -> str:
 
 
 def _short_distance(first: str, second: str) -> str:
-    spelled = (f"array_join(transform({own}, word -> char(array_position({first}, word))), '')" for own in (first, second))
+    letter = f"word -> char(array_position({first}, word))"
+    spelled = (f"array_join(transform({own}, {letter}), '')" for own in (first, second))
     return f"IF({first} = {second}, 0, levenshtein({', '.join(spelled)}))"
 
 
@@ -44,7 +45,8 @@ def _anchors(first: str, second: str) -> str:
 
     def marks(words: str, side: int) -> str:
         run = ", ".join(f"get({words}, place + {step})" for step in range(ANCHOR_WORDS))
-        return f"transform({words}, (word, place) -> named_struct('run', xxhash64({run}), 'side', {side}, 'place', place))"
+        mark = f"named_struct('run', xxhash64({run}), 'side', {side}, 'place', place)"
+        return f"transform({words}, (word, place) -> {mark})"
 
     def is_same(step: int) -> str:
         return f"get(marks, n + {step}).run <=> mark.run"
@@ -104,11 +106,13 @@ class EditSimilarity:
         replaced = f"size(array_remove(zip_with({a}, {b}, (one, other) -> one <=> other), true))"
         unshared = f"greatest(size(array_except({a}, {b})), size(array_except({b}, {a})))"
         tries = f"array_distinct(transform({_SHIFT_DIVISORS}, divisor -> {_cuts('anchors', 'allowed / divisor')}))"
-        aligns = f"exists({_let('anchors', _anchors(a, b), tries)}, cuts -> {_aligned_distance(a, b, 'cuts')} <= allowed)"
+        suffices = f"cuts -> {_aligned_distance(a, b, 'cuts')} <= allowed"
+        aligns = f"exists({_let('anchors', _anchors(a, b), tries)}, {suffices})"
         decision = f"""CASE WHEN {replaced} <= allowed THEN true
             WHEN {unshared} > allowed THEN false
             WHEN {longer} <= {PIECE_WORDS} THEN {_short_distance(a, b)} <= allowed
             WHEN {aligns} THEN true
             WHEN {self.exact} OR {longer} <= {EXACT_WORDS} THEN {_is_within(a, b, "allowed")}
             ELSE false END"""
-        return _let("pair", f"named_struct('x', {first}, 'y', {second})", _let("allowed", self.allowed(longer), decision))
+        both = f"named_struct('x', {first}, 'y', {second})"
+        return _let("pair", both, _let("allowed", self.allowed(longer), decision))

@@ -61,7 +61,8 @@ def flag_documents(
     )
     words = r"array_remove(split(regexp_replace(text, r'[\x09-\x0D]', ' '), ' '), '') AS words"
     fails = f"array({', '.join(f'boolean({rule})' for rule in rules.values()) or 'false'}) AS fails"
-    judged = spread(texts).selectExpr("*", words).selectExpr("doc_id", "part", "unhex(sha2(text, 256)) AS digest", fails)
+    digest = "unhex(sha2(text, 256)) AS digest"
+    judged = spread(texts).selectExpr("*", words).selectExpr("doc_id", "part", digest, fails)
     marked = labels.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(
         F.array(*(F.expr(f"bool_or({mark})") for mark in marks.values())).alias("marks")
     )
@@ -71,7 +72,8 @@ def flag_documents(
         DUPLICATE: "doc_id > first_id",
         **{name: f"marks[{place}]" for place, name in enumerate(marks)},
     }
-    return materialize(rows.selectExpr("doc_id", "part", *(f"nvl({sql}, false) AS {quoted(name)}" for name, sql in flags.items())))
+    columns = (f"nvl({sql}, false) AS {quoted(name)}" for name, sql in flags.items())
+    return materialize(rows.selectExpr("doc_id", "part", *columns))
 
 
 def posting_lists(flags: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -98,7 +100,8 @@ def _step_sizes(documents: int, failing: Sequence[list[int]], marked: Sequence[l
         own_marked = [difference(own, difference(own, ids)) for ids in marked]
         for earlier in (earlier for earlier in range(everything) if not earlier >> number & 1):
             removed, *lost = (len(difference(ids, gone[earlier])) for ids in (own, *own_marked))
-            yield [earlier, number, documents - len(gone[earlier]) - removed, removed, len(own) - removed, unique, *lost]
+            kept = documents - len(gone[earlier]) - removed
+            yield [earlier, number, kept, removed, len(own) - removed, unique, *lost]
 
 
 @scoped

@@ -149,7 +149,8 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place all documents in 16 shards of nearly equal bytes, by language, source and size."""
     placed = sharding.assign_shards(read_table(spark, data_dir, "documents"), shards=16)
     # Shards that are balanced by bytes are all cut anew for another count, so none can be named for one more.
-    return placed.selectExpr("doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard")
+    growth = "int(NULL) AS grown_shard"
+    return placed.selectExpr("doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", growth)
 
 
 @scoped

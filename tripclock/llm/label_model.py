@@ -105,6 +105,7 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, rounds: int = 60) ->
         is_blatant = 2 * fired > np.average(fired, weights=positive)
         kinds = np.stack([is_blatant, ~is_blatant])
     for _ in range(rounds):
-        model = _maximise(votes, np.vstack([negative + unknown * (1 - chances), (positive + unknown * chances) * kinds]))
+        weights = [negative + unknown * (1 - chances), (positive + unknown * chances) * kinds]
+        model = _maximise(votes, np.vstack(weights))
         kinds, chances = _normalised(model.log_joint(votes)[1:]), model.posterior(votes)
     return model, chances

@@ -40,7 +40,8 @@ _CONTRARY_BITS = 0x5555555555555555
 
 def outlines(words: DataFrame) -> DataFrame:
     """For each ``node`` with its ``words``: an ``outline`` of a bounded size, which bounds its distance from others."""
-    sketch = f"IF(size(words) <= {SKETCH_WORDS}, array_join(transform(words, word -> char(hash(word) & 127)), ''), NULL)"
+    letters = "array_join(transform(words, word -> char(hash(word) & 127)), '')"
+    sketch = f"IF(size(words) <= {SKETCH_WORDS}, {letters}, NULL)"
     parts = (
         f"bit_xor(IF(shiftright(bit, 6) = {part}, shiftleft(1L, bit & 63), 0L)) AS {name}"
         for part, name in enumerate(_PARITY)
@@ -120,7 +121,8 @@ class SimHashIndex:
         return f"shiftleft(bigint({first}), 32) | ({second} + {2**31}L)"
 
     def keyed(self, signatures: DataFrame) -> DataFrame:
-        tables = ", ".join(f"struct({one} AS one, {other} AS other)" for one, other in combinations(range(self.blocks), 2))
+        pairs = combinations(range(self.blocks), 2)
+        tables = ", ".join(f"struct({one} AS one, {other} AS other)" for one, other in pairs)
         key = self._key("signature.blocks[one]", "signature.blocks[other]")
         each = signatures.selectExpr("*", f"inline(array({tables}))").where("other < size(signature.blocks)")
         return each.selectExpr(*signatures.columns, f"{key} AS bucket")

@@ -140,7 +140,7 @@ def _undecided(members: DataFrame, components: DataFrame) -> DataFrame:
     )
     buckets = (
         labelled.groupBy("bucket", "label")
-        .agg(F.expr("count(*) AS size"), F.expr("min(struct(eccentricity, node, label)) AS centre"), F.expr(DRAWN_SALTS))
+        .agg(*map(F.expr, ("count(*) AS size", "min(struct(eccentricity, node, label)) AS centre", DRAWN_SALTS)))
         .groupBy("bucket")
         .agg(*map(F.expr, figures))
     )

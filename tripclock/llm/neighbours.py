@@ -110,7 +110,7 @@ def _numbered(queries: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class NeighbourIndex:
-    """A stored table of ``graphs``, the ``shards`` of each cell, and the ``levels`` of the tree that leads to the cells."""
+    """A stored table of ``graphs``, the ``shards`` of each cell, and the ``levels`` of the tree above the cells."""
 
     graphs: DataFrame
     shards: Lookup
@@ -135,7 +135,8 @@ class NeighbourIndex:
             dealt = sizes.attach(rows, CELL).withColumn("shard", F.expr(f"pmod({DRAW}, {parts})"))
             grouped = dealt.repartitionByRange(2 * shards.table.count() + 1, *_SHARD).groupBy(*_SHARD)
             graphs = materialize(grouped.applyInArrow(lambda own: _build_shard(own, degree, beam), _SHARD_SCHEMA))
-            for table in (graphs, shards.table, *(own for level in levels for own in (level.centroids, level.sizes.table))):
+            tree = [table for level in levels for table in (level.centroids, level.sizes.table)]
+            for table in (graphs, shards.table, *tree):
                 workspace.keep(table)
         return cls(graphs, shards, levels)
 

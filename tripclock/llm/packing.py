@@ -106,7 +106,8 @@ def pack_documents(
     Returns one row per piece, with its ``ids`` as little-endian 32-bit integers, its ``start`` in
     the document and its ``offset`` in the sequence. A null or empty text is the end id alone. Every
     row is packed, also a repeated one or one with a null id. Pieces of equal length are placed in
-    order of ``doc_id``, so a task that runs again gives the same sequences.
+    order of ``doc_id``, so a task that runs again gives the same sequences. An empty table gives no
+    rows, and other columns are ignored.
     """
     if capacity < 1 or open_bins < 1:
         raise ValueError("capacity and open_bins must be positive")

@@ -175,7 +175,8 @@ def draw_chunks(sample: DataFrame, sizes: Mapping[int, int], draws: int, seed: i
             (blocks, _), label, rank = cut_blocks(row["text"]), row["label"][0].as_py(), row["rank"][0].as_py()
             shape = (-(-draws // sizes[label]), _BATCH_CHUNKS, 1)
             firsts = np.random.default_rng([seed, label, rank]).integers(len(blocks) - 1, size=shape)
-            yield row.select(["label", "rank"]).append_column("chunks", pa.array([blocks[firsts + np.arange(2)].tobytes()]))
+            chunks = blocks[firsts + np.arange(2)].tobytes()
+            yield row.select(["label", "rank"]).append_column("chunks", pa.array([chunks]))
 
     drawn = map_batches(sample, draw, "label int, rank int, chunks binary").toArrow().sort_by("rank")
     per_label = (drawn["chunks"].filter(drawn["label"].to_numpy() == label).combine_chunks() for label in (0, 1))
@@ -199,7 +200,7 @@ def summed_gradients(network: QualityNetwork, sample: DataFrame, sizes: Mapping[
 
 
 def train_network(sample: DataFrame, steps: int, passes: int, seed: int) -> QualityNetwork:
-    """Minimise the log loss with Adam: in ``steps`` on batches that hold both labels equally, then in whole ``passes``."""
+    """Minimise the log loss with Adam: in ``steps`` on batches with both labels equally, then in whole ``passes``."""
     random, sizes = np.random.default_rng(seed), dict(sample.groupBy("label").count().collect())
     network, half = QualityNetwork.untrained(random), _BATCH_DOCS // 2
     if len(sizes) < 2:

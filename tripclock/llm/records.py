@@ -19,6 +19,7 @@ import struct
 import zlib
 from collections.abc import Iterator
 from contextlib import ExitStack
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -36,6 +37,7 @@ SHARDS_SCHEMA = "shard int, file string, size long, start long"
 
 _LENGTH, _CHECKSUM, _DOCUMENT = struct.Struct("<Q"), struct.Struct("<I"), struct.Struct("<q?B")
 _HEAD_BYTES = _LENGTH.size + _CHECKSUM.size
+_OPEN_FILES = 128
 _MASK_DELTA = 0xA282EAD8
 
 
@@ -81,10 +83,13 @@ def write_token_records(docs: DataFrame, folder: str, tokenizer: str | None = No
 
     ``tokenizer`` is the path of a ``tokenizers`` JSON file. A null or empty text is the end id alone.
     Every row gets a record: null ids come first, and rows with the same id are ordered by a hash of
-    their text. An empty table gives an empty index. The files count only once ``shards`` is written.
+    their text. A very long text is one record, an empty table gives an empty index, and other columns
+    are ignored. The files count only once ``shards`` is written. Tasks write them through Arrow, so a
+    folder that it can't open is an error before any work is done.
     """
     spark = docs.sparkSession
     folder = FileSystem(spark, folder).uri(folder)
+    shared_file(folder)
     encoder = share_encoder(spark, tokenizer or tokenizer_path("word_bpe_49k.json"))
 
     def write(batches: Batches) -> Batches:
@@ -172,9 +177,11 @@ def read_shuffled(spark: SparkSession, folder: str, seed: int) -> DataFrame:
     files, data = shared_file(FileSystem(spark, folder).uri(f"{folder}/data"))
 
     def fetch(batches: Batches) -> Iterator[tuple[Record, int]]:
+        # A file that drops out of the cache is closed with its last reference.
+        opened = lru_cache(_OPEN_FILES)(lambda name: files.open_input_file(f"{data}/{name}"))
         for entry in (row for batch in batches for row in batch.to_pylist()):
-            with files.open_input_file(f"{data}/{entry['file']}") as file:
-                yield read_frame(pa.BufferReader(file.read_at(entry["size"], entry["offset"]))), entry["draw"]
+            content = opened(entry["file"]).read_at(entry["size"], entry["offset"])
+            yield read_frame(pa.BufferReader(content)), entry["draw"]
 
     draw = F.xxhash64("doc_id", "n_tokens", F.lit(seed)).alias("draw")
     entries = record_index(spark, folder).select("file", "offset", "size", draw).orderBy("draw", "file", "offset")

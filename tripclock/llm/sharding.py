@@ -97,9 +97,9 @@ def _split(points: DataFrame, slack: float) -> DataFrame:
     while not medians.table.where(f"low < high AND weight > {slack}").isEmpty():
         medians = Lookup.of(_narrowed(points, medians))
     # The last bin goes to the side that it unbalances less.
-    cuts = Lookup(medians.table.selectExpr("shard", "axis", "IF(2 * wanted < weight, low - 1, high) AS cut"), medians.is_small)
+    cuts = medians.narrowed("true", "shard", "axis", "IF(2 * wanted < weight, low - 1, high) AS cut")
     goes_right, left = f"{_KEY} > cut", "greatest(int(leaves div 2), 1)"
-    child = {"shard": f"IF({goes_right}, shard + {left}, shard)", "leaves": f"IF({goes_right}, leaves - {left}, {left})"}
+    child = {"shard": f"shard + IF({goes_right}, {left}, 0)", "leaves": f"IF({goes_right}, leaves - {left}, {left})"}
     moved = cuts.attach(points, ["shard"], "left").withColumns({name: F.expr(sql) for name, sql in child.items()})
     return materialize(moved.select(*points.columns))
 
@@ -168,6 +168,7 @@ def write_shards(docs: DataFrame, placement: DataFrame, folder: str) -> None:
     """
     texts = texts_of(docs).selectExpr("doc_id AS text_id", f"{_CHECKSUM} AS checksum", "text")
     is_own = F.expr("doc_id <=> text_id AND text_crc32 = checksum")
-    rows = placement.join(texts.dropDuplicates(["text_id", "checksum"]), is_own).select("shard", "doc_id", "slot", "text")
+    texts = texts.dropDuplicates(["text_id", "checksum"])
+    rows = placement.join(texts, is_own).select("shard", "doc_id", "slot", "text")
     ordered = rows.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.parquet(folder, partitionBy="shard")

@@ -27,7 +27,7 @@ _LEVEL = 1
 
 
 class Run(NamedTuple):
-    """One ``part`` of a spill: its ``pairs`` with their counts, and the ``postings`` that share those among documents."""
+    """One ``part`` of a spill: its ``pairs`` with their counts, and the ``postings`` that split those by document."""
 
     part: int
     pairs: bytes

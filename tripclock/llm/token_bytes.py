@@ -34,7 +34,9 @@ class PieceEncoder(SegmentEncoder):
         self._model = SentencePieceProcessor(model_proto=definition)
         numbers = range(self._model.get_piece_size())
         pieces = {n: self._model.id_to_piece(n).replace("▁", " ") for n in numbers if not self._model.is_byte(n)}
-        spelled = [pieces[n].encode() if n in pieces else bytes.fromhex(self._model.id_to_piece(n)[3:5]) for n in numbers]
+        spelled = [
+            pieces[n].encode() if n in pieces else bytes.fromhex(self._model.id_to_piece(n)[3:5]) for n in numbers
+        ]
         self.token_bytes = pa.array(spelled)
         self._neighbours = np.zeros((256, 256), bool)
         for token in spelled:

@@ -71,7 +71,8 @@ class _Examples:
             rows, features, counts = voters.features(batch["text"], terms)
             order = np.argsort(rows, kind="stable")
             offsets = np.searchsorted(rows[order], np.arange(len(batch) + 1))
-            found = pa.StructArray.from_arrays([own[order].astype(np.int32) for own in (features, counts)], ["feature", "count"])
+            entries = [own[order].astype(np.int32) for own in (features, counts)]
+            found = pa.StructArray.from_arrays(entries, ["feature", "count"])
             return batch.drop_columns("text").append_column("found", pa.ListArray.from_arrays(offsets, found))
 
         texts = sample.selectExpr("label", "rank", "target", "length(text) AS length", "text")
