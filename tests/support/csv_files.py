@@ -64,7 +64,7 @@ def judged_lines(content: str) -> list[tuple]:
 
 
 def file_records(files: Mapping[str, str]) -> list[tuple]:
-    """For each file: its name, status, data lines and unreadable ones, then its trips on each side and their seconds."""
+    """For each file: its name, status, data lines, unreadable ones, trips on each side, and their seconds."""
     records, loaded = [], set()
     for name in sorted(files, key=lambda name: ([*map(int, re.findall("^-?[0-9]+", name))], name)):
         content, lines, trips = files[name], judged_lines(files[name]), []

@@ -45,7 +45,7 @@ def test_a_reader_in_another_session_always_finds_one_whole_version(spark, catal
 
 def test_a_commit_moves_only_its_marker_and_an_open_table_stays_readable(spark, catalog, monkeypatch):
     move, moved = catalog.store.files.move, []
-    monkeypatch.setattr(catalog.store.files, "move", lambda source, target: moved.append(source) or move(source, target))
+    monkeypatch.setattr(catalog.store.files, "move", lambda old, new: moved.append(old) or move(old, new))
     catalog.publish("things", version(spark, 1), ["month"])
     opened = catalog.table("things")
     catalog.publish("things", opened.selectExpr("version + 1 AS later"))

@@ -13,8 +13,8 @@ from tripclock.plans import preparation
 from tripclock.sources import digests, files
 
 # Files that differ in little, most of them with the same size and the same lines or pieces.
-ALIKE = ["a,b\n1,2\n", "a,b\r1,2\r", "a,b\r\n1,2", "a,b\n1,2", "﻿a,b\n1,2", "1,2\na,b\n", "a,b\n1,3\n"]
-ALIKE += ["x,y,y,x", "y,x,x,y", "x,y,y,x,", ",x,y,y,x", ",", ",,", "﻿", "\n", ""]
+ALIKE = ["a,b\n1,2\n", "a,b\r1,2\r", "a,b\r\n1,2", "a,b\n1,2", "\ufeffa,b\n1,2", "1,2\na,b\n", "a,b\n1,3\n"]
+ALIKE += ["x,y,y,x", "y,x,x,y", "x,y,y,x,", ",x,y,y,x", ",", ",,", "\ufeff", "\n", ""]
 
 
 def digests_of(spark, folder, known=None) -> dict[str, str]:

@@ -68,6 +68,7 @@ def test_jobs_on_typed_tables_also_run_on_reordered_files_alone(spark, tmp_path,
 
 def test_all_jobs_on_raw_files_agree_on_extra_and_reordered_columns(spark, store, tmp_path):
     header, line = (",".join(["note", *reversed(text.split(","))]) for text in (METER_HEADER, METER_LINE))
+    # Made up for the test, corrupted lines included.
     odd = "\n".join([header, line, line.replace("40.78", "north"), header, "", METER_LINE, line])
     write_files(tmp_path / "meter_lines", {"a.csv": odd, "b.csv": f"{METER_HEADER}\n{METER_LINE}"})
     folder = str(tmp_path)

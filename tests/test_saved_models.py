@@ -34,10 +34,14 @@ def test_the_model_saved_last_scores_whichever_job_saved_it(spark, awkward, samp
     assert current_trips() == second.training_trips != first.training_trips
 
     scored = Store(spark, str(tmp_path / "scored"))
-    cli.main(["run", "score_new_files", awkward.folder, "--models", store.root, "--model", "contest", "--output", scored.root])
+    options = ["--models", store.root, "--model", "contest", "--output", scored.root]
+    cli.main(["run", "score_new_files", awkward.folder, *options])
     found = read_export(spark, scored.current_folder("contest_new_predictions"), "trip_id long, prediction double")
     assert_rows(found, second.scores(awkward.frame(sql.unlabeled(sql.CONTEST_TEST_RECORDS)), "trip_id"), 1e-5)
     assert not scored.has("meter_new_predictions")
+    errors = second.errors(awkward.frame(f"{sql.CLEAN_TRIPS} WHERE {sql.BUCKET} < 5"), *METRICS)
+    found = training.evaluate_saved_models(spark, awkward.folder, store.root, ["contest"])
+    assert_rows(found, [("contest", "pipeline", *errors)], 1e-5)
 
     training.score_contest_test(spark, awkward.folder, store.root)
     assert current_trips() == first.training_trips
@@ -50,7 +54,8 @@ def test_the_model_saved_last_scores_whichever_job_saved_it(spark, awkward, samp
 
 def backtest_by_refitting(data: datasets.Dataset) -> list[tuple]:
     meter = data.frame(f"(SELECT *, tpep_pickup_datetime AS pickup FROM {sql.CLEAN_TRIPS})")
-    contest = data.frame(f"{sql.LABELED_TRIPS} JOIN (SELECT trip_id, pickup_datetime AS pickup FROM contest_train) USING (trip_id)")
+    pickups = "(SELECT trip_id, pickup_datetime AS pickup FROM contest_train)"
+    contest = data.frame(f"{sql.LABELED_TRIPS} JOIN {pickups} USING (trip_id)")
     rows = []
     for name, trips in (("meter", meter), ("contest", contest)):
         for month in range(2, 7):
@@ -107,7 +112,8 @@ def test_the_test_trips_teach_the_forest_nothing(spark, tmp_path):
 @pytest.mark.parametrize("count", [0, 1, 200])
 def test_a_reloaded_forest_scores_a_stream_like_a_batch_even_in_unseen_months(spark, store, tmp_path, count):
     draw = random.Random(4)
-    trips = cleaning.clean_trips(input_table(spark, "meter_trips", [random_trip(draw, n, days=30) for n in range(count)]))
+    january = [random_trip(draw, n, days=30) for n in range(count)]
+    trips = cleaning.clean_trips(input_table(spark, "meter_trips", january))
     forest = fit_forest(trips, trees=3, depth=3)
     forest.save(store, "meter_model")
     arriving = [meter_trip(1), meter_trip(2, datetime(2016, 12, 1)), meter_trip(3, passenger_count=None)]

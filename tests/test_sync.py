@@ -18,6 +18,7 @@ from tripclock.sources.layouts import METER
 
 _TIMES = (datetime(2016, 3, 13, 2) + timedelta(seconds=seconds) for seconds in count())
 _HELD_OUT = next(time for time in _TIMES if bucket_of(f"{time},{time + timedelta(seconds=600)}") < 5)
+# Made up for the tests, like the cut-off and altered versions of it below.
 WHOLE = "\n".join([METER_HEADER, METER_LINE, "", as_line(meter_trip(0, _HELD_OUT), METER.fields), METER_LINE])
 
 
@@ -47,7 +48,7 @@ def deliver(spark, store, tmp_path):
 def test_an_empty_folder_and_then_files_of_every_form(deliver):
     assert deliver({}) == dict.fromkeys((sync.QUARANTINE, sync.TRAINING, sync.HOLDOUT), [])
     copies = {f"z/{name}": content for name, content in csv_files.ODD_FILES.items()}
-    tables = deliver({**csv_files.ODD_FILES, **copies, "mark.csv": "﻿", "break.csv": "\n"})
+    tables = deliver({**csv_files.ODD_FILES, **copies, "mark.csv": "\ufeff", "break.csv": "\n"})
     reasons = {(name, number): tuple(why) for name, number, _, *why in tables[sync.QUARANTINE]}
     assert [reasons["plain/trips.csv", number][0] for number in (3, 4, 5)] == ["blank", "header", "field_count"]
     assert reasons["needed.csv", 2] == reasons["z/needed.csv", 2] == ("bad_value", 2)
@@ -94,3 +95,13 @@ def test_a_recheck_finds_a_correction_that_kept_the_size_and_the_time(spark, del
     os.utime(tmp_path / "meter_files" / "a.csv", (10**9,) * 2)
     cli.main(["run", "sync_meter_folder", str(tmp_path), "--output", store.root, "--recheck"])
     assert_rows(spark.table(sync.TRAINING).select("passenger_count"), [(4,), (4,)])
+
+
+def test_a_model_is_trained_from_the_tables_alone_and_again_only_after_a_change(spark, deliver, store, tmp_path):
+    deliver({"a.csv": WHOLE})
+    (tmp_path / "meter_files" / "a.csv").unlink()
+    for _ in range(2):
+        assert_rows(sync.train_on_synced_trips(spark, store.root).select("training_trips", "n", "rmse"), [(2, 1, 0.0)])
+    assert len(store.versions("meter_model")) == 1
+    deliver({"b.csv": WHOLE.replace("08:17:06", "08:18:06")})
+    assert_rows(sync.train_on_synced_trips(spark, store.root).select("training_trips", "n", "rmse"), [(2, 1, 60.0)])

@@ -61,7 +61,7 @@ _OPTIONS = {
     "--year": ("year", {"type": int}, "the year of the backtest"),
     "--first-month": ("first_month", {"type": int}, "the first month that the backtest scores"),
     "--last-month": ("last_month", {"type": int}, "the last month that the backtest scores"),
-    "--recheck": ("recheck", {"action": "store_const", "const": True}, "also digest files whose size and time are known"),
+    "--recheck": ("recheck", {"action": "store_const", "const": True}, "also digest files that look unchanged"),
 }
 
 _BOTH_SCORES = ("meter_model_scores", "contest_model_scores")

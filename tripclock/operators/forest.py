@@ -57,7 +57,8 @@ class DurationForest:
             return trips.withColumn(PREDICTION, F.lit(None).cast("double"))
         # Rounding in the mean of the trees could otherwise leave the trained range by a hair.
         bounded = F.expr(f"if({HAS_INPUTS}, least(greatest({PREDICTION}, {self.shortest}D), {self.longest}D), NULL)")
-        return self.trees.transform(_with_features(trips.drop(PREDICTION))).drop(_VECTOR).withColumn(PREDICTION, bounded)
+        scored = self.trees.transform(_with_features(trips.drop(PREDICTION)))
+        return scored.drop(_VECTOR).withColumn(PREDICTION, bounded)
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the squared error that the splits removed."""

@@ -45,7 +45,8 @@ def fit_pipeline(trips: DataFrame, penalty: float = PENALTY) -> PipelineModel:
 
 def save_pipeline(model: PipelineModel, store: Store, name: str, training_trips: int = 0) -> None:
     """Store the pipeline in MLlib's own format as ``name``, replacing any earlier model."""
-    record = {"format": FORMAT, "training_trips": training_trips, "options": {"penalty": model.stages[-1].getRegParam()}}
+    options = {"penalty": model.stages[-1].getRegParam()}
+    record = {"format": FORMAT, "training_trips": training_trips, "options": options}
     with store.new_document(name, record) as folder:
         model.save(f"{folder}/pipeline")
 

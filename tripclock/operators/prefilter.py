@@ -55,11 +55,13 @@ class KeyFilter:
             digests = self.keys.selectExpr(f"{digest} AS _filter_digest").distinct()
             return rows.join(digests, F.expr(f"{digest} = _filter_digest"), how)
         block = f"pmod(xxhash64({digest}), {self.blocks})"
-        bits = {f"_filter_bits_{n}": f"shiftleft(1L, int(shiftright({digest}, {6 * n}) & 63))" for n in range(BLOCK_WORDS)}
+        places = (f"int(shiftright({digest}, {6 * word}) & 63)" for word in range(BLOCK_WORDS))
+        bits = {f"_filter_bits_{word}": f"shiftleft(1L, {place})" for word, place in enumerate(places)}
         table = self.keys.groupBy(F.expr(f"{block} AS _filter_block")).agg(
             *(F.expr(f"bit_or({bit}) AS {word}") for word, bit in bits.items())
         )
-        may_occur = " AND ".join([f"{block} = _filter_block", *(f"({word} & {bit}) <> 0" for word, bit in bits.items())])
+        are_set = " AND ".join(f"({word} & {bit}) <> 0" for word, bit in bits.items())
+        may_occur = f"{block} = _filter_block AND {are_set}"
         return rows.join(F.broadcast(table), F.expr(may_occur), how)
 
 

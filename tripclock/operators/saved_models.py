@@ -15,6 +15,11 @@ from tripclock.sources.store import Store
 Model = ridge.DurationModel | forest.DurationForest
 
 
+def model_format(store: Store, name: str) -> str:
+    """The format in which the current model ``name`` was saved."""
+    return store.document(ridge.model_name(name))["format"]
+
+
 def load_model(store: Store, name: str) -> Model:
     """The model that was saved last as ``name``, such as ``meter``. Loading changes nothing in the store."""
     stored = ridge.model_name(name)
@@ -27,7 +32,8 @@ def load_model(store: Store, name: str) -> Model:
         case ridge.FORMAT:
             return ridge.DurationModel.from_document(record)
         case mllib.FORMAT:
-            return replace(mllib.as_duration_model(mllib.read_pipeline(folder)), training_trips=record["training_trips"])
+            linear = mllib.as_duration_model(mllib.read_pipeline(folder))
+            return replace(linear, training_trips=record["training_trips"])
         case forest.FORMAT:
             return forest.DurationForest.from_document(record, folder)
     raise ValueError(f"the {name} model in {store.root} has the unknown format {record['format']!r}")

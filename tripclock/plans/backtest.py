@@ -95,5 +95,6 @@ def backtest_monthly_retraining(
     scored = _scored(tested.where(f"test_month BETWEEN {first_month} AND {last_month}"), retrained)
     sizes = [(name, month, fit.model.training_trips) for name, fits in retrained.items() for month, fit in fits.items()]
     runs = local_table(spark, sizes, "model string, test_month int, training_trips bigint")
-    store.save_table(BACKTEST_ERRORS, fill_groups(error_metrics(scored, ["model", "test_month"], ["n", "rmse", "mae"]), runs))
+    errors = error_metrics(scored, ["model", "test_month"], ["n", "rmse", "mae"])
+    store.save_table(BACKTEST_ERRORS, fill_groups(errors, runs))
     return store.table(BACKTEST_ERRORS)

@@ -20,6 +20,7 @@ def run_together(spark: SparkSession, steps: Mapping[str, Callable[[], Result]])
     """
     with ThreadPoolExecutor() as pool:
         running = {
-            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for name, step in steps.items()
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
+            for name, step in steps.items()
         }
     return {name: step.result() for name, step in running.items()}

@@ -19,7 +19,11 @@ from pyspark.sql.types import StructType
 
 from tripclock.operators import cleaning, splitting
 from tripclock.operators.lookups import Lookup
+from tripclock.operators.metrics import compare_models
+from tripclock.operators.ridge import model_name
+from tripclock.operators.saved_models import load_model
 from tripclock.operators.tables import local_table
+from tripclock.plans.training import train_and_save
 from tripclock.sources.catalog import Catalog
 from tripclock.sources.digests import identify_files, require_unchanged
 from tripclock.sources.headers import OK, HeadedFiles
@@ -163,3 +167,17 @@ def sync_meter_folder(
     catalog = Catalog(Store(spark, output_dir))
     sync_folder(catalog, f"{data_dir}/meter_files", recheck)
     return open_synced_tables(catalog)[SYNCED_FILES].select("file_name", "status", *_COUNTS)
+
+
+@scoped
+def train_on_synced_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refit ``meter_model`` in the output folder of a sync, and measure it on the synced holdout.
+
+    No CSV file is read, and the model is kept as long as no delivery has changed the record of the files.
+    """
+    store = Store(spark, data_dir)
+    label = store.current_version(SYNCED_FILES).staged
+    tables = open_synced_tables(Catalog(store))
+    if not store.has(model_name("meter"), label):
+        train_and_save(store, "meter", tables[TRAINING], label)
+    return compare_models(tables[HOLDOUT], {"meter": load_model(store, "meter")})

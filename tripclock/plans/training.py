@@ -12,12 +12,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripclock.functions.sqltext import literal, quoted
 from tripclock.operators import cleaning, forest, mllib, splitting
 from tripclock.operators.encoding import Encoding, complete_trips
 from tripclock.operators.metrics import compare_models, error_metrics
 from tripclock.operators.pairing import count_copies
 from tripclock.operators.ridge import DurationModel, fit_duration_model, model_name, weights_table
-from tripclock.operators.saved_models import Model, load_model
+from tripclock.operators.saved_models import Model, load_model, model_format
 from tripclock.operators.tables import fill_groups, local_table, names_table, union_labeled
 from tripclock.plans import prepared
 from tripclock.plans.options import StudyOptions
@@ -82,6 +83,13 @@ def _side_by_side(trips: DataFrame, models: Mapping[str, Model]) -> DataFrame:
     return trips
 
 
+def _errors_side_by_side(scored: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The error metrics of each ``model`` among the predictions of :func:`_side_by_side`."""
+    columns = ", ".join(f"{literal(name)}, {quoted(f'{name}_{PREDICTION}')}" for name in names)
+    each = scored.selectExpr(DURATION, f"stack({len(names)}, {columns}) AS (model, {PREDICTION})")
+    return fill_groups(error_metrics(each, ["model"]), names_table(scored.sparkSession, "model", names))
+
+
 @scoped
 def train_duration_forest(
     spark: SparkSession,
@@ -93,27 +101,26 @@ def train_duration_forest(
 ) -> DataFrame:
     """Fit and save a random forest on four fifths of the clean trips, and predict the others with it.
 
-    It replaces the saved model ``name``. The output folder also gets the result as ``forest_predictions``,
-    the five error metrics beside those of a ridge model of the same trips as ``forest_errors``, and
-    each feature's share in the splits as ``forest_importances``.
+    It replaces the saved model ``name``. The output folder also gets its predictions and five error
+    metrics beside those of a ridge model of the same trips, as ``forest_predictions`` and
+    ``forest_errors``, and each feature's share in the splits as ``forest_importances``.
     """
     store = Store(spark, output_dir)
     training, test = splitting.sides(splitting.split_by_key(prepared.clean(spark, data_dir), splitting.TEST_SHARE))
 
     def grow() -> Model:
-        forest.fit_forest(training, trees, depth).save(store, model_name(name), options={"trees": trees, "depth": depth})
+        options = {"trees": trees, "depth": depth}
+        forest.fit_forest(training, **options).save(store, model_name(name), options=options)
         return load_model(store, name)
 
     models = run_together(spark, {"forest": grow, "ridge": partial(fit_duration_model, training)})
-    columns = (TRIP_ID, DURATION, f"forest_prediction AS {PREDICTION}", "ridge_prediction")
-    store.save_table(FOREST_PREDICTIONS, _side_by_side(complete_trips(test), models).selectExpr(*columns))
+    columns = (TRIP_ID, DURATION, *(f"{kind}_{PREDICTION}" for kind in models))
+    store.save_table(FOREST_PREDICTIONS, _side_by_side(complete_trips(test), models).select(*columns))
     scored = store.table(FOREST_PREDICTIONS)
-    both = scored.selectExpr(DURATION, f"stack(2, 'forest', {PREDICTION}, 'ridge', ridge_prediction) AS (model, value)")
-    errors = error_metrics(both, ["model"], prediction="value")
-    store.save_table(FOREST_ERRORS, fill_groups(errors, names_table(spark, "model", models)))
+    store.save_table(FOREST_ERRORS, _errors_side_by_side(scored, list(models)))
     shares = models["forest"].importances().items()
     store.save_table(FOREST_IMPORTANCES, local_table(spark, shares, "feature string, importance double"))
-    return scored.drop("ridge_prediction")
+    return scored.selectExpr(TRIP_ID, DURATION, f"forest_{PREDICTION} AS {PREDICTION}")
 
 
 @scoped
@@ -203,6 +210,21 @@ def score_new_files(
     return union_labeled(run_together(spark, {source: partial(export, source) for source in models}), "model")
 
 
+@scoped
+def evaluate_saved_models(
+    spark: SparkSession, data_dir: str, models_dir: str, sources: Sequence[str] = inputs.SOURCES
+) -> DataFrame:
+    """Measure the current models of ``models_dir`` on the standard meter holdout, whatever their formats.
+
+    This shows what the last retraining did to the models that score. Nothing is trained or saved.
+    """
+    store = Store(spark, models_dir)
+    models = {name: load_model(store, name) for name in sources}
+    _, holdout = splitting.sides(splitting.split_by_key(prepared.clean(spark, data_dir)))
+    formats = local_table(spark, [(name, model_format(store, name)) for name in models], "model string, format string")
+    return fill_groups(_errors_side_by_side(_side_by_side(holdout, models), list(models)), formats)
+
+
 def _holdout_with_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holdout trips, each with its number of copies among the trips that each model is really fitted on."""
     training, holdout = _training_and_holdout(spark, data_dir)

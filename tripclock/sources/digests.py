@@ -32,7 +32,8 @@ def _times_power(value: str, base: int) -> str:
     """SQL for ``value * base^exponent`` modulo the prime, with a table of powers for each byte of the exponent."""
     for shift in range(0, 32, 8):
         powers = ",".join(str(pow(base, byte << shift, PRIME)) for byte in range(256))
-        value = f"{value} * CAST(split('{powers}', ',') AS array<bigint>)[shiftright(exponent, {shift}) & 255] % {PRIME}"
+        table = f"CAST(split('{powers}', ',') AS array<bigint>)"
+        value = f"{value} * {table}[shiftright(exponent, {shift}) & 255] % {PRIME}"
     return value
 
 
@@ -40,7 +41,8 @@ def content_digests(folder: str, files: DataFrame) -> DataFrame:
     """Add the ``digest`` to some of the :func:`named_files` of ``folder``. The others stay unread."""
     hashes = [f"(shiftright(xxhash64({lane // 2}, line), {32 * (lane % 2)}) & {PRIME})" for lane in range(len(BASES))]
     sums = (f"sum({_times_power(hashes[lane], base)}) AS sum_{lane}" for lane, base in enumerate(BASES))
-    lanes = ", ".join(f"sum({_times_power(f'sum_{lane} % {PRIME}', base)}) % {PRIME}" for lane, base in enumerate(BASES))
+    moved = (_times_power(f"sum_{lane} % {PRIME}", base) for lane, base in enumerate(BASES))
+    lanes = ", ".join(f"sum({own}) % {PRIME}" for own in moved)
     before = "sum(pieces) OVER (PARTITION BY path ORDER BY split) - pieces"
     merged = (
         read_pieces(files.sparkSession, folder, ",")

@@ -121,7 +121,8 @@ def named_files(spark: SparkSession, folder: str) -> DataFrame:
     listed, java = list_files(spark, folder), spark._jvm
     # No scan gives a row for an empty file, but Spark's own listing has it. That stays within the JVM.
     paths = java.scala.collection.mutable.ArraySeq.make(listed._jdf.inputFiles()).toList()
-    paths = DataFrame(spark._jsparkSession.createDataset(paths, java.org.apache.spark.sql.Encoders.STRING()).toDF(), spark)
+    paths = spark._jsparkSession.createDataset(paths, java.org.apache.spark.sql.Encoders.STRING())
+    paths = DataFrame(paths.toDF(), spark)
     both = with_file_name(listed.union(paths.selectExpr("value", "0L", "timestamp_micros(0)")), folder)
     largest = both.groupBy("file_name").agg(F.expr("max(struct(size, path, modified)) AS file"))
     return largest.select("file_name", "file.*")

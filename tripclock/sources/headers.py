@@ -147,7 +147,8 @@ class HeadedFiles:
         """The narrowest type for each name in the usable headers, known or not, in order of first appearance."""
         is_data = f"xxhash64(line) <> header_hash AND NOT {header_sql(self.layout.header_start)}"
         lines = self.usable_lines().where(is_data).selectExpr("*", f"{_fields_sql(self.quoting)} AS fields")
-        values = lines.where("size(fields) = width").selectExpr("header_hash", "posexplode(fields) AS (position, field)")
+        lines = lines.where("size(fields) = width")
+        values = lines.selectExpr("header_hash", "posexplode(fields) AS (position, field)")
         names = (
             self.files.first_lines()
             .join(self.headers.where("is_usable"), "file_name")

@@ -123,6 +123,8 @@ class Store:
     def current_folder(self, name: str) -> str:
         """The folder that holds the last write of the table or export ``name``."""
         last = self.current_version(name)
+        if last.mode == IN_PLACE:
+            raise ValueError(f"{name!r} is a document or a published table; open the latter through a Catalog")
         return self._visible(name)[-1] if last.mode == PATCH else self.path(name, f"version={last.number:08d}")
 
     @contextmanager
