@@ -32,7 +32,9 @@ _BLOCK_SPAN = BLOCK_BYTES + FILTER_WIDTH - 1
 _BLOCKS_PER_STEP = 64
 _BATCH_DOCS, _BATCH_CHUNKS = 32, 2
 _GRADIENT_TASKS = 16
-_LEARNING_RATE, _PASS_RATE, _WEIGHT_DECAY, _DROPOUT = 0.01, 0.002, 0.05, 0.25
+_LEARNING_RATE, _WEIGHT_DECAY, _DROPOUT = 0.01, 0.05, 0.25
+# A step on the exact gradient takes the one of these rates that leaves the least loss.
+_PASS_RATES = (0, 0.03, 0.1, 0.3)
 
 
 def cut_blocks(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -157,13 +159,18 @@ class _Adam:
         self._arrays, self._steps = network.arrays(), 0
         self._moments = [(np.zeros_like(array), np.zeros_like(array)) for array in self._arrays]
 
-    def step(self, gradients: Sequence[np.ndarray], rate: float, momentum: float = 0.9) -> None:
+    def scaled(self, gradients: Sequence[np.ndarray]) -> list[np.ndarray]:
+        """``gradients`` in units of the recent steps' gradients."""
+        sizes = (np.sqrt(square / (1 - 0.99**self._steps)) + 1e-6 for _, square in self._moments)
+        return [np.float32(gradient).reshape(size.shape) / size for gradient, size in zip(gradients, sizes)]
+
+    def step(self, gradients: Sequence[np.ndarray], rate: float) -> None:
         self._steps += 1
-        for array, gradient, (mean, square) in zip(self._arrays, gradients, self._moments):
-            gradient = np.reshape(gradient, array.shape)
-            mean += (1 - momentum) * (gradient - mean)
+        for gradient, (mean, square) in zip(gradients, self._moments):
+            mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)
-            direction = mean / (1 - momentum**self._steps) / (np.sqrt(square / (1 - 0.99**self._steps)) + 1e-6)
+        directions = self.scaled([mean / (1 - 0.9**self._steps) for mean, _ in self._moments])
+        for array, direction in zip(self._arrays, directions):
             array -= rate * (direction + _WEIGHT_DECAY * (array.ndim > 1) * array)
 
 
@@ -183,20 +190,32 @@ def draw_chunks(sample: DataFrame, sizes: Mapping[int, int], draws: int, seed: i
     return [buffers(own)[0].view(np.uint16).reshape(-1, _BATCH_CHUNKS, 2, _BLOCK_SPAN) for own in per_label]
 
 
-def summed_gradients(network: QualityNetwork, sample: DataFrame, sizes: Mapping[int, int]) -> list[np.ndarray]:
-    """The gradients of the mean log loss of all whole texts, in which both labels weigh the same."""
+def _summed(sample: DataFrame, sizes: Mapping[int, int], figures: Callable[..., np.ndarray]) -> np.ndarray:
+    """Have tasks add up ``figures`` of texts, labels and weights. Both labels weigh a half in all."""
     weights = np.array([0.5 / sizes[label] for label in (0, 1)])
-    ends = np.cumsum([array.size for array in network.arrays()])
 
     def add_up(batches: Batches) -> Batches:
-        total = np.zeros(ends[-1])
-        for batch in slices(batches):
-            labels = batch["label"].to_numpy()
-            total += network.text_gradient(batch["text"], labels, weights[labels])
-        yield pa.record_batch({"gradient": [total.tobytes()]})
+        labelled = ((batch["text"], batch["label"].to_numpy()) for batch in slices(batches))
+        total = sum((figures(texts, labels, weights[labels]) for texts, labels in labelled), np.zeros(1))
+        yield pa.record_batch({"total": [total.tobytes()]})
+
+    return sum(np.frombuffer(part.total) for part in map_batches(sample, add_up, "total binary").collect())
+
+
+def summed_gradients(network: QualityNetwork, sample: DataFrame, sizes: Mapping[int, int]) -> list[np.ndarray]:
+    """The gradients of the mean log loss of all whole texts, for each of the network's arrays."""
+    ends = np.cumsum([array.size for array in network.arrays()])
+    return np.split(_summed(sample, sizes, network.text_gradient), ends[:-1])
+
+
+def _best(networks: Sequence[QualityNetwork], sample: DataFrame, sizes: Mapping[int, int]) -> QualityNetwork:
+    """The network with the least log loss on all whole texts."""
+
+    def losses(texts: pa.Array, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        errors = np.abs([network.probabilities(texts) - labels for network in networks])
+        return -np.log1p(1e-15 - errors) @ weights
 
-    parts = map_batches(sample, add_up, "gradient binary").collect()
-    return np.split(sum(np.frombuffer(part.gradient) for part in parts), ends[:-1])
+    return networks[np.argmin(_summed(sample, sizes, losses))]
 
 
 def train_network(sample: DataFrame, steps: int, passes: int, seed: int) -> QualityNetwork:
@@ -213,8 +232,9 @@ def train_network(sample: DataFrame, steps: int, passes: int, seed: int) -> Qual
         _, gradients = network.loss_gradients(batch, np.repeat([0, 1], half), kept / np.float32(1 - _DROPOUT))
         optimiser.step(gradients, _LEARNING_RATE * (1 - step / steps))
     for _ in range(passes):
-        # An exact gradient has no noise for momentum to average out.
-        optimiser.step(summed_gradients(network, sample, sizes), _PASS_RATE, momentum=0)
+        moves = list(zip(network.arrays(), optimiser.scaled(summed_gradients(network, sample, sizes))))
+        tried = [QualityNetwork(*(array - rate * move for array, move in moves)) for rate in _PASS_RATES]
+        network = _best(tried, sample, sizes)
     return network
 
 
