@@ -128,6 +128,7 @@ def test_words_whose_hashes_collide_are_told_apart(monkeypatch):
 
 
 def test_empty_tables_have_no_hits(spark):
-    nothing, benchmark = (documents(spark, rows, "item_id long, text string") for rows in ([], [(1, "a")]))
-    assert_rows(find_benchmark_passages(documents(spark, [(1, "a b")]), nothing), [(1, 2, 0, [], [])])
+    *wordless, benchmark = (documents(spark, own, "item_id long, text string") for own in ([], [(1, "?")], [(1, "a")]))
+    for nothing in wordless:
+        assert_rows(find_benchmark_passages(documents(spark, [(1, "a b")]), nothing), [(1, 2, 0, [], [])])
     assert find_benchmark_passages(documents(spark, []), benchmark).isEmpty()

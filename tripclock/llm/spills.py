@@ -51,8 +51,8 @@ class SpillBuffer:
 
     def add(self, majors: np.ndarray, minors: np.ndarray, sizes: np.ndarray) -> None:
         """Take the pairs of some more documents, of which each has the next ``sizes``."""
-        radix = majors & len(self._parts) - 1
-        keys = (radix << ID_BITS - self._radix_bits | majors >> self._radix_bits).astype(np.uint64)
+        radix = majors & (len(self._parts) - 1)
+        keys = (radix << (ID_BITS - self._radix_bits) | majors >> self._radix_bits).astype(np.uint64)
         rows = np.repeat(np.arange(self.documents, self.documents + len(sizes)).astype(np.uint16), sizes)
         for bits, field in ((ID_BITS, minors), (ROW_BITS, rows)):
             keys <<= bits
@@ -60,7 +60,7 @@ class SpillBuffer:
         keys.sort()
         starts = _starts(keys)
         keys, counts = keys[starts], np.diff(starts, append=len(keys)).astype(np.uint32)
-        bounds = np.searchsorted(keys, np.arange(1, len(self._parts), dtype=np.uint64) << 64 - self._radix_bits)
+        bounds = np.searchsorted(keys, np.arange(1, len(self._parts), dtype=np.uint64) << (64 - self._radix_bits))
         for part, records in zip(self._parts, zip(np.split(keys, bounds), np.split(counts, bounds))):
             part.append(records)
         self.documents += len(sizes)

@@ -215,9 +215,10 @@ def fit_toxicity_model(
     """Train on the votes for all ``docs``, and on the 0 or 1 in ``labels.toxic`` if that table is given.
 
     The lexicons and the classifier are each fitted on at most ``docs_per_label`` toxic and as many
-    other documents. Labels reach the classifier only through the label model. Null ones are unknown, rows with a
-    null id are only counted by the label model, and a null text is empty. Without any sign of
-    toxicity, as from an empty table, the model gives every text the same low score.
+    other documents. The classifier's targets are the label model's posteriors, also where a label is
+    known. Null labels are unknown ones, rows with a null id are only counted by the label model, and a
+    null text is empty. Without any sign of toxicity, as from an empty table, the model gives every text
+    the same low score.
     """
     known = docs.sparkSession.createDataFrame([], "doc_id long, toxic int") if labels is None else labels
     known = binary_labels(known, "toxic")
