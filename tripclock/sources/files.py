@@ -79,10 +79,6 @@ class FileSystem:
         if self.exists(target) or not self._hadoop.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
-    def remove(self, path: str) -> None:
-        """Delete a working folder with all that it holds. Only the workspace that made it may ask for this."""
-        self._hadoop.delete(self._path(path), True)
-
     def read_text(self, path: str) -> str:
         with closing(self._hadoop.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
@@ -100,6 +96,21 @@ class FileSystem:
         return self._hadoop.makeQualified(self._path(path)).toString()
 
 
+class WorkingFolder:
+    """A newly drawn path in the shared folder. No other kind of path is ever deleted."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark, self._path = spark, work_folder(spark)
+
+    @property
+    def path(self) -> str:
+        return self._path
+
+    def remove(self) -> None:
+        files = FileSystem(self._spark, self._path)
+        files._hadoop.delete(files._path(self._path), True)
+
+
 def list_files(spark: SparkSession, path: str) -> DataFrame:
     """The ``path``, ``size`` and ``modified`` time of each file that Spark would read under ``path``, unread."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)

@@ -27,7 +27,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tripclock.sources.files import FileSystem, work_folder
+from tripclock.sources.files import WorkingFolder
 
 Arguments = ParamSpec("Arguments")
 Result = TypeVar("Result")
@@ -39,13 +39,14 @@ _current: ContextVar[Workspace | None] = ContextVar("workspace", default=None)
 class Workspace:
     """The owner of the working tables and caches that are made inside a ``with`` block, in any of its steps."""
 
-    def __init__(self) -> None:
+    def __init__(self, is_job: bool = False) -> None:
         self._outer: Workspace | None = None
-        self._folders: dict[str, SparkSession] = {}
+        # By their own names, which are unique and, unlike their paths, are spelled the same in every URI.
+        self._folders: dict[str, WorkingFolder] = {}
         self._caches: list[DataFrame] = []
         self._shared: dict[Hashable, DataFrame] = {}
         self._locks: dict[Hashable, threading.Lock] = defaultdict(threading.Lock)
-        self._is_job = False
+        self._is_job = is_job
 
     def __enter__(self) -> Workspace:
         self._outer = _current.get()
@@ -64,25 +65,22 @@ class Workspace:
         return result
 
     def _hand_over(self, result: DataFrame, heir: Workspace | None) -> None:
-        for folder in self._read_by(result):
-            session = self._folders.pop(folder)
+        for name in self._read_by(result):
+            folder = self._folders.pop(name)
             if heir:
-                heir._folders[folder] = session
+                heir._folders[name] = folder
 
     def _read_by(self, rows: DataFrame) -> list[str]:
-        if not self._folders:
-            return []
-        # A folder's own name is unique, and unlike its path it is spelled the same in every URI.
-        names = {name for path in _scanned_paths(rows) for name in path.split("/")}
-        return [folder for folder in list(self._folders) if folder.rpartition("/")[2] in names]
-
-    def _remove(self, folders: list[str]) -> None:
-        for folder in folders:
+        paths = _scanned_paths(rows) if self._folders else ()
+        return list({name for path in paths for name in path.split("/") if name in self._folders})
+
+    def _remove(self, names: list[str]) -> None:
+        for folder in map(self._folders.pop, names):
             try:
-                FileSystem(self._folders.pop(folder), folder).remove(folder)
+                folder.remove()
             except Py4JJavaError as error:
                 # Neither a finished job nor the error that ended it should be lost over scratch space.
-                _log.warning("could not remove the working table %s: %s", folder, error.java_exception)
+                _log.warning("could not remove the working table %s: %s", folder.path, error.java_exception)
 
     def _outermost_job(self) -> Workspace | None:
         return (self._outer and self._outer._outermost_job()) or (self if self._is_job else None)
@@ -108,27 +106,20 @@ def scoped(function: Callable[Arguments, Result]) -> Callable[Arguments, Result]
 
     @wraps(function)
     def run(*arguments: Arguments.args, **options: Arguments.kwargs) -> Result:
-        with Workspace() as workspace:
-            workspace._is_job = True
+        with Workspace(is_job=True) as workspace:
             result = function(*arguments, **options)
             return workspace.keep(result) if isinstance(result, DataFrame) else result
 
     return run
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """A new path in the shared folder that belongs to the current workspace."""
-    folder = work_folder(spark)
-    if workspace := _current.get():
-        workspace._folders[folder] = spark
-    return folder
-
-
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a working table, so that every later read sees the same rows."""
-    folder = scratch_folder(rows.sparkSession)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    folder = WorkingFolder(rows.sparkSession)
+    if workspace := _current.get():
+        workspace._folders[folder.path.rpartition("/")[2]] = folder
+    rows.write.parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
 def materialize_measured(rows: DataFrame, *measures: str) -> tuple[DataFrame, list[Any]]:
