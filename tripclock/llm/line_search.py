@@ -34,7 +34,7 @@ PARITY_PARTS = 8
 SKETCH_WORDS = 2048
 
 _PARITY = [f"parity_{part}" for part in range(PARITY_PARTS)]
-# The first word of a stretch votes the other way on these bits, so that a repeated word can't win all.
+# The first word of a stretch votes the other way on these bits, so that equal neighbours can't hide the middle.
 _CONTRARY_BITS = 0x5555555555555555
 
 
