@@ -24,7 +24,7 @@ from functools import wraps
 from typing import Any, ParamSpec, TypeVar
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tripclock.sources.files import WorkingFolder
