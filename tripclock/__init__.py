@@ -1,7 +1,7 @@
 """Taxi trip-duration analytics on PySpark.
 
 - ``functions``: column expressions for times, weekdays and tail probabilities.
-- ``sources``: raw CSV lines, typed tables, exports and the store that keeps job outputs.
+- ``sources``: raw CSV lines, typed tables, exports, working tables, and the store and catalog of job outputs.
 - ``operators``: ``DataFrame`` steps for cleaning, profiling, model fitting and comparison.
 - ``plans``: batch jobs, each a function of a session and an input folder.
 - ``streaming``: jobs that keep tables and models current while files arrive.
