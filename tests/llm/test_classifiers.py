@@ -79,17 +79,49 @@ def test_a_sample_is_bounded_and_the_same_however_the_rows_lie(spark):
     assert spark.range(4000).toDF("doc_id").where(held_out(4, 2)).count() == pytest.approx(1000, rel=0.1)
 
 
-def test_with_every_text_as_a_landmark_the_model_is_exact_kernel_ridge_regression(spark):
+def spectrum(text: str) -> set[str]:
+    padded = f" {text} "
+    return {padded[start : start + size] for size in (1, 2, 3, 4) for start in range(len(padded) + 1 - size)}
+
+
+def presence_kernel(texts: list[str], others: list[str]) -> np.ndarray:
+    rows, columns = list(map(spectrum, texts)), list(map(spectrum, others))
+    return np.array([[len(a & b) / np.sqrt(len(a) * len(b)) for b in columns] for a in rows])
+
+
+def test_with_every_text_as_a_landmark_the_model_is_exact_kernel_ridge_regression(spark, monkeypatch):
     draw = random.Random(1)
     rows = [(n, prose(draw, 6, name), name) for n, name in enumerate(sorted(SYLLABLES) * 8)]
     model = language.fit_language_model(documents(spark, rows, WITH_LANGUAGE), landmarks=24, penalty=0.1)
-    tests = [prose(draw, 5, name) for name in SYLLABLES]
-    known, new = (language.presence(texts) for texts in ([text for _, text, _ in rows], tests))
-    known, new = (grams / np.linalg.norm(grams, axis=1, keepdims=True) for grams in (known, new))
-    dual = np.linalg.solve(known @ known.T + 0.1 * np.eye(24), np.tile(np.eye(3), (8, 1)))
-    assert new @ model.weights == pytest.approx(new @ known.T @ dual, abs=1e-3)
-    grams = {" ab  ab "[start : start + size] for size in (1, 2, 3, 4) for start in range(9 - size)}
-    assert language.presence(["Ab, ab"]).sum() == len(grams)
+    known, new = [text for _, text, _ in rows], [prose(draw, 5, name) for name in SYLLABLES]
+    dual = np.linalg.solve(presence_kernel(known, known) + 0.1 * np.eye(24), np.tile(np.eye(3), (8, 1)))
+    for max_weights, block in product((language.MAX_WEIGHTS, 0), (language._BLOCK_GRAMS, 50)):
+        monkeypatch.setattr(language, "MAX_WEIGHTS", max_weights)
+        monkeypatch.setattr(language, "_BLOCK_GRAMS", block)
+        outputs = replace(model).outputs(language.GramSets.of(new))
+        assert outputs == pytest.approx(presence_kernel(new, known) @ dual, abs=1e-5)
+    assert len(language.grams_of("Ab, ab")) == len(spectrum("ab  ab"))
+
+
+def test_a_text_of_very_many_grams_is_as_clear_as_a_short_one_and_is_no_landmark(spark, monkeypatch):
+    # Made-up languages of random letters, in which a long text has far more n-grams than in prose.
+    draw = random.Random(3)
+    alphabets = {"greek": "αβγδεζηθικλμνξοπρστυφχψω ", "latin": "abcdefghijklmnopqrstuvwxyz "}
+
+    def letters(name: str, count: int) -> str:
+        return "".join(draw.choices(alphabets[name], k=count))
+
+    rows = [(n, letters(name, 500), name) for n, name in enumerate(list(alphabets) * 10)]
+    long_rows = [(100 + n, letters(name, 2_000_000), name) for n, name in enumerate(alphabets)]
+    assert len(language.grams_of(long_rows[1][1])) == pytest.approx(len(spectrum(long_rows[1][1])), rel=1e-3)
+    model = language.fit_language_model(documents(spark, rows + long_rows, WITH_LANGUAGE), landmarks=20)
+    assert model.landmarks.sizes.max() < 2000
+    found = language.identify_languages(documents(spark, long_rows, WITH_LANGUAGE), model)
+    assert_rows(found.where("score > 0.99").select("doc_id", "lang_pred"), [(100, "greek"), (101, "latin")])
+
+    monkeypatch.setattr(language, "MAX_LANDMARK_GRAMS", 100)
+    with pytest.raises(ValueError, match="at most"):
+        language.fit_language_model(documents(spark, rows, WITH_LANGUAGE))
 
 
 def test_languages_of_odd_rows_and_of_whole_texts(spark):

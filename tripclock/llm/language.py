@@ -3,15 +3,18 @@
 The kernel of two texts is the number of character n-grams, of one to four characters, that both
 contain, normalised like a cosine: the blended-spectrum presence kernel. One ridge regression per
 language, against the rest, is solved in the span of a few landmark texts (Nyström's method).
+
+A text is the sparse set of its n-grams' 32-bit hashes, so even a very long one doesn't seem to hold
+n-grams of other languages. For a matrix product, a batch is made dense over the shared n-grams only.
 """
 
 from __future__ import annotations
 
 import sys
 import unicodedata
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +28,17 @@ UNDETERMINED = "und"
 HAS_LETTER = r"nvl(text RLIKE r'\p{L}', false)"
 
 LONGEST_GRAM = 4
-# N-grams are hashed to this many bits.
-GRAM_BITS = 16
+# A longer text becomes a landmark only if its language has too few others.
+LANDMARK_CHARACTERS = 1 << 15
+# The landmarks are broadcast. With the default number of such texts, they can't have more n-grams than this.
+MAX_LANDMARK_GRAMS = 1 << 26
+# Up to this many weights, one for each n-gram and language, stand in for the landmarks when scoring.
+MAX_WEIGHTS = 1 << 24
 # Turns the regressions' outputs, which aim at 0 and 1, into shares that add up to 1.
 SHARPNESS = 10.0
 
-_BATCH_ROWS = 64
+_BATCH_ROWS = 128
+_BLOCK_GRAMS = 1 << 15
 _FIT_TASKS = 16
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
@@ -43,53 +51,94 @@ def _folded_characters() -> np.ndarray:
     return np.fromiter(folded, np.uint32)
 
 
-def presence(texts: Sequence[str | None]) -> np.ndarray:
-    """One row per text, with a 1 for each n-gram that occurs anywhere in it."""
-    rows = np.zeros((len(texts), 1 << GRAM_BITS), np.float32)
-    for row, text in zip(rows, texts):
-        characters = _folded_characters().take(np.frombuffer(f" {text or ''} ".encode("utf-32-le"), np.uint32))
-        grams = np.zeros(len(characters) + 1, np.uint32)
-        for further in range(LONGEST_GRAM):
-            grams = (grams[:-1] + characters[further:]) * _MULTIPLIER
-            row[(grams >> np.uint32(32 - GRAM_BITS)).astype(np.intp)] = 1
-    return rows
+def grams_of(text: str | None) -> np.ndarray:
+    """The ascending hashes of the n-grams that occur anywhere in a text."""
+    characters = _folded_characters().take(np.frombuffer(f" {text or ''} ".encode("utf-32-le"), np.uint32))
+    by_length = [characters * _MULTIPLIER]
+    for further in range(1, LONGEST_GRAM):
+        by_length.append((by_length[-1][:-1] + characters[further:]) * _MULTIPLIER)
+    grams = np.concatenate(by_length)
+    grams.sort()
+    return grams.compress(np.concatenate(([True], grams[1:] != grams[:-1])))
+
+
+def _blocks(size: int) -> Iterator[slice]:
+    return (slice(first, first + _BLOCK_GRAMS) for first in range(0, size, _BLOCK_GRAMS))
+
 
+class GramSets:
+    """A sparse matrix with a row for each of some sets of n-grams, and a column for each n-gram in any of them."""
 
-def _norms(rows: np.ndarray) -> np.ndarray:
-    return np.sqrt(rows.sum(axis=1, keepdims=True, dtype=np.float32))
+    def __init__(self, sets: Sequence[np.ndarray]) -> None:
+        coded = pa.array(np.concatenate(sets)).dictionary_encode()
+        self.sizes = np.array(list(map(len, sets)))
+        self._codes = coded.indices.to_numpy()
+        self._code_of_column = np.argsort(coded.dictionary.to_numpy())
+        self.grams = coded.dictionary.to_numpy()[self._code_of_column]
 
+    @classmethod
+    def of(cls, texts: Sequence[str | None]) -> GramSets:
+        return cls(list(map(grams_of, texts)))
 
-class Landmarks:
-    """The n-grams of the landmark texts, as packed bits over the n-grams that any of them has."""
+    @property
+    def norms(self) -> np.ndarray:
+        return np.sqrt(self.sizes)[:, None]
 
-    def __init__(self, packed: np.ndarray) -> None:
-        self.grams = np.flatnonzero(np.unpackbits(np.bitwise_or.reduce(packed)))
-        self._packed = np.stack([np.packbits(np.unpackbits(row)[self.grams]) for row in packed])
+    def presence(self, columns: np.ndarray) -> np.ndarray:
+        """Some columns as a dense matrix of 0 and 1."""
+        # The entries of all other columns land in a spare one.
+        width = len(columns) + 1
+        places = np.full(len(self.grams), len(columns))
+        places[self._code_of_column[columns]] = np.arange(len(columns))
+        cells = np.zeros(len(self.sizes) * width, np.float32)
+        cells[places.take(self._codes) + np.repeat(np.arange(0, len(cells), width), self.sizes)] = 1
+        return cells.reshape(-1, width)[:, :-1]
 
-    def features(self) -> np.ndarray:
-        """The landmarks as unit vectors, whose inner products are their kernel."""
-        rows = np.unpackbits(self._packed, axis=1, count=len(self.grams)).astype(np.float32)
-        rows /= _norms(rows)
-        return rows
+    def shared_with(self, other: GramSets) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The n-grams that both have, in blocks: their :meth:`presence` here, and their columns in ``other``."""
+        theirs = np.searchsorted(other.grams, self.grams)
+        own = np.flatnonzero(other.grams.take(theirs, mode="clip") == self.grams)
+        return ((self.presence(own[block]), theirs[own[block]]) for block in _blocks(len(own)))
+
+    def kernel(self, other: GramSets) -> np.ndarray:
+        """The kernel of each set here with each set of ``other``."""
+        counts = np.zeros((len(self.sizes), len(other.sizes)))
+        for rows, columns in self.shared_with(other):
+            counts += rows @ other.presence(columns).T
+        return counts / self.norms / other.norms.T
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The learned ``languages``, and one column of n-gram ``weights`` for each.
-
-    The weights are the landmarks' n-grams times their dual coefficients. A batch of texts times
-    the weights thus equals its kernel with all landmarks times those coefficients.
-    """
+    """The learned ``languages``, and for each a column of ``dual`` coefficients of the ``landmarks``."""
 
     languages: tuple[str, ...]
-    weights: np.ndarray
+    landmarks: GramSets
+    dual: np.ndarray
+
+    @cached_property
+    def _weights(self) -> np.ndarray:
+        """The landmarks' n-grams times their coefficients, which saves computing the kernel with each."""
+        columns, scaled = np.arange(len(self.landmarks.grams)), (self.dual / self.landmarks.norms).astype(np.float32)
+        return np.vstack([self.landmarks.presence(columns[block]).T @ scaled for block in _blocks(len(columns))])
+
+    def outputs(self, texts: GramSets) -> np.ndarray:
+        """The value of each language's regression for each text."""
+        if len(self.landmarks.grams) * len(self.languages) > MAX_WEIGHTS:
+            return texts.kernel(self.landmarks) @ self.dual
+        sums = np.zeros((len(texts.sizes), len(self.languages)))
+        for rows, columns in texts.shared_with(self.landmarks):
+            sums += rows @ self._weights[columns]
+        return sums / texts.norms
 
     def predict(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         texts = batch["text"].to_pylist()
         best, shares = np.zeros(len(texts), int), np.zeros(len(texts))
         for first in range(0, len(texts) if self.languages else 0, _BATCH_ROWS):
-            rows, part = presence(texts[first : first + _BATCH_ROWS]), slice(first, first + _BATCH_ROWS)
-            outputs = (rows @ self.weights / _norms(rows)).astype(np.float64)
+            part = slice(first, first + _BATCH_ROWS)
+            own = GramSets.of(texts[part])
+            # A text with more n-grams than any landmark is far from them all by its size, not by its language.
+            outputs = self.outputs(own) * np.maximum(own.norms / self.landmarks.norms.max(), 1)
             best[part] = outputs.argmax(axis=1)
             shares[part] = 1 / np.exp(SHARPNESS * (outputs - outputs.max(axis=1, keepdims=True))).sum(axis=1)
         has_letter = batch["has_letter"].to_numpy(zero_copy_only=False)
@@ -106,45 +155,42 @@ def fit_language_model(
 
     The languages share the ``landmarks`` equally. Rows with a null id or language, or without a
     letter, teach nothing; a repeated row counts once. Without other rows the model knows no language.
+    Landmarks with more than ``MAX_LANDMARK_GRAMS`` n-grams in all are refused.
     """
     labels = docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "CAST(lang AS STRING) AS label")
     sample = sample_by_label(docs, labels, docs_per_language).rows.where(HAS_LETTER).select("label", "rank", "text")
-    firsts = sample.selectExpr("*", "row_number() OVER (PARTITION BY label ORDER BY rank) AS turn")
+    order = f"length(text) > {LANDMARK_CHARACTERS}, rank"
+    firsts = sample.selectExpr("*", f"row_number() OVER (PARTITION BY label ORDER BY {order}) AS turn")
 
-    def pack_grams(batches: Batches) -> Batches:
-        for batch in slices(batches, max_rows=_BATCH_ROWS):
-            bits = np.packbits(presence(batch["text"].to_pylist()) > 0, axis=1)
-            yield batch.select(["turn", "label"]).append_column("bits", pa.array(map(bytes, bits), pa.binary()))
+    def pack_grams(batch: pa.RecordBatch) -> pa.RecordBatch:
+        grams = [grams_of(text).tobytes() for text in batch["text"].to_pylist()]
+        return batch.select(["turn", "label"]).append_column("grams", pa.array(grams, pa.binary()))
 
     languages = tuple(sorted(row.label for row in sample.select("label").distinct().collect()))
     if not languages:
-        return LanguageModel((), np.zeros((1 << GRAM_BITS, 0), np.float32))
+        return LanguageModel((), GramSets.of([""]), np.zeros((1, 0)))
     chosen = firsts.where(F.col("turn") <= max(landmarks // len(languages), 1))
-    packed = sorted(map_batches(chosen, pack_grams, "turn int, label string, bits binary").collect())
-    basis = Landmarks(np.stack([np.frombuffer(row.bits, np.uint8) for row in packed]))
-    shared = docs.sparkSession.sparkContext.broadcast(basis)
+    packed = sorted(map_slices(chosen, pack_grams, "turn int, label string, grams binary").collect())
+    basis = GramSets([np.frombuffer(row.grams, np.uint32) for row in packed])
+    if basis.sizes.sum() > MAX_LANDMARK_GRAMS:
+        raise ValueError(f"the landmarks have {basis.sizes.sum()} n-grams; at most {MAX_LANDMARK_GRAMS} are broadcast")
+    shared, rank = docs.sparkSession.sparkContext.broadcast(basis), len(packed)
 
     def normal_equations(batches: Batches) -> Batches:
-        features = shared.value.features()
-        sums = np.zeros((len(features), len(features) + len(languages)))
+        sums = np.zeros((rank, rank + len(languages)))
         for batch in slices(batches, max_rows=_BATCH_ROWS):
-            rows = presence(batch["text"].to_pylist())
-            kernel = (rows[:, shared.value.grams] @ features.T / _norms(rows)).astype(np.float64)
+            kernel = GramSets.of(batch["text"].to_pylist()).kernel(shared.value)
             targets = np.equal.outer(batch["label"].to_numpy(zero_copy_only=False), np.array(languages, object))
             sums += kernel.T @ np.hstack([kernel, targets])
         yield pa.record_batch({"sums": [sums.tobytes()]})
 
     parts = map_batches(sample.coalesce(_FIT_TASKS), normal_equations, "sums binary").collect()
-    features = basis.features()
-    sums = sum(np.frombuffer(part.sums) for part in parts).reshape(len(features), -1)
+    sums = sum(np.frombuffer(part.sums) for part in parts).reshape(rank, -1)
     # Whitening by the landmarks' own kernel leaves a plain ridge problem, and drops repeated landmarks.
-    values, vectors = np.linalg.eigh((features @ features.T).astype(np.float64))
+    values, vectors = np.linalg.eigh(basis.kernel(basis))
     whiten = vectors[:, values > 1e-4] / np.sqrt(values[values > 1e-4])
-    gram, moments = whiten.T @ sums[:, : len(features)] @ whiten, whiten.T @ sums[:, len(features) :]
-    dual = whiten @ np.linalg.solve(gram + penalty * np.eye(len(gram)), moments)
-    weights = np.zeros((1 << GRAM_BITS, len(languages)), np.float32)
-    weights[basis.grams] = features.T @ dual.astype(np.float32)
-    return LanguageModel(languages, weights)
+    gram, moments = whiten.T @ sums[:, :rank] @ whiten, whiten.T @ sums[:, rank:]
+    return LanguageModel(languages, basis, whiten @ np.linalg.solve(gram + penalty * np.eye(len(gram)), moments))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -152,6 +198,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A null text, one without a letter, and any text under a model without languages is ``und`` with
     score 0. A tie goes to the first language by name. Repeated rows and null ids each keep their row.
+    A very long text counts whole. An empty table gives no rows, and other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     texts = spread(texts_of(docs)).selectExpr("doc_id", "make_valid_utf8(text) AS text", f"{HAS_LETTER} AS has_letter")
