@@ -13,7 +13,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +27,6 @@ SHARD_BYTES = 1 << 26
 MAX_INDEX_BYTES = 1 << 34
 
 _HOST_AND_PATH = "(?s)://([^/?#]*)([^?#]*)"
-_SPARK_HASH_SEED = 42
 _ENTRY_BYTES = 16
 
 
@@ -104,44 +102,49 @@ class RuleIndex:
         )
         return cls(build_tables(entries, lambda shard: shard), shards, max_labels, path_lengths)
 
-    def keys(self, host: str, path: str) -> list[str]:
-        """Every rule that would fit a URL: the longest first, and of equals the one with the longer host."""
-        labels = host.rsplit(".", self.max_labels)
-        hosts = [".".join(labels[-count:]) for count in range(min(len(labels), self.max_labels), 0, -1)]
-        paths = [path[:length] for length in self.path_lengths if length <= len(path)]
-        return sorted((suffix + prefix for suffix in hosts for prefix in paths), key=len, reverse=True)
+    def with_keys(self, parts: DataFrame) -> DataFrame:
+        """Add as ``keys`` every rule that would fit a host and path, longer hosts first, and their ``digests``."""
+        suffix = f"(host, dropped) -> substring_index(host, '.', dropped - {self.max_labels})"
+        hosts = f"array_distinct(transform(array_repeat(host, {self.max_labels}), {suffix}))"
+        lengths = f"CAST(array({', '.join(map(str, self.path_lengths))}) AS array<int>)"
+        rules = f"transform(filter({lengths}, n -> n <= length(path)), n -> suffix || left(path, n))"
+        keyed = parts.withColumn("keys", F.expr(f"flatten(transform({hosts}, suffix -> {rules}))"))
+        return keyed.withColumn("digests", F.expr("transform(keys, key -> xxhash64(key))"))
 
     def judge(self, batches: Batches, default: str) -> Batches:
-        """Add ``rule`` and ``verdict`` to batches with a ``host`` and a ``path``."""
+        """Replace the columns of :meth:`with_keys` by the deciding ``rule`` and the ``verdict``."""
         arrays = {own["digest"][0].as_py() % self.shards: DigestArray(own) for own in open_tables(self.files)}
         for batch in slices(batches, "path"):
-            per_url = list(map(self.keys, batch["host"].to_pylist(), batch["path"].to_pylist()))
-            owners = np.repeat(np.arange(len(batch)), list(map(len, per_url)))
-            flat = [key for keys in per_url for key in keys]
-            digests = np.array([xxhash.xxh64_intdigest(key.encode(), _SPARK_HASH_SEED) for key in flat], np.uint64)
-            digests, keys = digests.view(np.int64), pa.array(flat, pa.string())
-            best, blocks = np.full(len(batch), len(flat)), np.full(len(flat) + 1, default == BLOCK)
+            keys, digests = batch["keys"].flatten(), batch["digests"].flatten().to_numpy()
+            owners = np.repeat(np.arange(len(batch)), batch["keys"].value_lengths().to_numpy())
+            is_rule, blocks = np.zeros(len(keys), bool), np.full(len(keys) + 1, default == BLOCK)
+            shards = digests % self.shards
             for shard, array in arrays.items():
-                own = np.flatnonzero(digests % self.shards == shard)
+                own = np.flatnonzero(shards == shard)
                 found, found_blocks = array.probe(keys.take(own), digests[own])
-                blocks[own[found]] = found_blocks
-                np.minimum.at(best, owners[own[found]], own[found])
-            rules = keys.take(pa.array(best, mask=best == len(flat)))
+                is_rule[own[found]], blocks[own[found]] = True, found_blocks
+            fitting = np.flatnonzero(is_rule)
+            longest_first = fitting[np.argsort(-pc.utf8_length(keys.take(fitting)).to_numpy(), kind="stable")]
+            decided, firsts = np.unique(owners[longest_first], return_index=True)
+            best = np.full(len(batch), len(keys))
+            best[decided] = longest_first[firsts]
+            rules = keys.take(pa.array(best, mask=best == len(keys)))
             verdicts = pc.if_else(pa.array(blocks[best]), BLOCK, ALLOW)
-            yield batch.append_column("rule", rules).append_column("verdict", verdicts)
+            judged = batch.drop_columns(["keys", "digests"])
+            yield judged.append_column("rule", rules).append_column("verdict", verdicts)
 
 
 def judge_urls(pages: DataFrame, index: RuleIndex, default: str = ALLOW) -> DataFrame:
     """Give each ``page_id`` and ``url`` its ``host``, ``path``, deciding ``rule`` and ``verdict``.
 
     A rule fits its host and all subdomains, if the URL's path starts with the rule's. The longest
-    wins. Where none fits, as for a null URL, the rule is null and the verdict is ``default``. Every
-    row is judged by itself, also a repeated one, a very long one or one with a null id. An empty table
-    gives no rows, and other columns are ignored.
+    wins, and of equals the one with the longer host. Where none fits, as for a null URL, the rule is null
+    and the verdict is ``default``. Every row is judged by itself, also a repeated one, a very long one or
+    one with a null id. An empty table gives no rows, and other columns are ignored.
     """
     if default not in (ALLOW, BLOCK):
         raise ValueError(f"default must be {ALLOW!r} or {BLOCK!r}, got {default!r}")
     host, path = host_and_path(F.col("url"))
     parts = pages.select(F.col("page_id").cast("long"), host.alias("host"), path.alias("path"))
     schema = "page_id long, host string, path string, rule string, verdict string"
-    return map_batches(parts, lambda batches: index.judge(batches, default), schema)
+    return map_batches(index.with_keys(parts), lambda batches: index.judge(batches, default), schema)
