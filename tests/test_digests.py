@@ -74,3 +74,24 @@ def test_a_touched_file_keeps_its_ids_and_sides_and_a_corrected_one_gets_new_ids
         runs.append(sorted(rows_of(preparation.prepare_meter_training(spark, str(tmp_path), store.root))))
     assert runs[0] == runs[1]
     assert [[(trip[0], trip[3]) for trip in trips] for trips in runs[1:]] == [[(2, 1), (3, 1)], [(5, 2), (6, 2)]]
+
+
+@pytest.mark.parametrize("chosen", [None, "3"])
+def test_many_subfolders_are_listed_in_few_tasks_and_the_setting_is_left_as_it_was(spark, tmp_path, chosen):
+    context = spark.sparkContext
+    count, tracker = 40 + 4 * context.defaultParallelism, context.statusTracker()
+    write_files(tmp_path, {f"{n}/trips.csv": "line" for n in range(count)})
+    session = spark.newSession()
+    if chosen:
+        session.conf.set(files.LISTING_TASKS_SETTING, chosen)
+    context.setLocalProperty("spark.jobGroup.id", str(tmp_path))
+    try:
+        opened = [read(session, str(tmp_path)) for read in (files.list_files, files.read_pieces)]
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(str(tmp_path)))
+    tasks = [tracker.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds]
+    assert tasks == [int(chosen or context.defaultParallelism)] * 2
+    assert [rows.count() for rows in opened] == [count, count]
+    assert session.conf.get(files.LISTING_TASKS_SETTING, None) == chosen

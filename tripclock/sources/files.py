@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from functools import cache, partial
 from pathlib import Path
 
@@ -21,6 +23,10 @@ HANDED_FOLDER_SETTING = "spark.tripclock.sharedFolder"
 DELIVERED = ["path", "size", "modified"]
 # Up to this many files are picked from a folder by their paths.
 PICKED_FILES = 1000
+# The most tasks in which Spark lists the subfolders of a folder.
+LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+_listing = threading.Lock()
 
 
 @cache
@@ -111,9 +117,27 @@ class WorkingFolder:
         files._hadoop.delete(files._path(self._path), True)
 
 
+@contextmanager
+def _listing_in_few_tasks(spark: SparkSession) -> Iterator[None]:
+    """Have a folder that is opened meanwhile listed in one task per core, unless the session names a number.
+
+    Spark's default is a task for each subfolder, whose report to the driver is many times a file's entry.
+    """
+    with _listing:
+        if spark.conf.get(LISTING_TASKS_SETTING, None) is not None:
+            yield
+            return
+        spark.conf.set(LISTING_TASKS_SETTING, spark.sparkContext.defaultParallelism)
+        try:
+            yield
+        finally:
+            spark.conf.unset(LISTING_TASKS_SETTING)
+
+
 def list_files(spark: SparkSession, path: str) -> DataFrame:
     """The ``path``, ``size`` and ``modified`` time of each file that Spark would read under ``path``, unread."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    with _listing_in_few_tasks(spark):
+        listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     return listing.selectExpr("_metadata.file_path AS path", "length AS size", "modificationTime AS modified")
 
 
@@ -152,7 +176,8 @@ def with_origin(text: DataFrame) -> DataFrame:
 
 def read_pieces(spark: SparkSession, folder: str, separator: str | None = None) -> DataFrame:
     """The text of the files anywhere under ``folder``, :func:`with_origin`, cut at any line end or at ``separator``."""
-    return with_origin(spark.read.text(folder, lineSep=separator, recursiveFileLookup=True))
+    with _listing_in_few_tasks(spark):
+        return with_origin(spark.read.text(folder, lineSep=separator, recursiveFileLookup=True))
 
 
 def among(files: DataFrame) -> Column:
