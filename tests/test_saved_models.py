@@ -4,6 +4,8 @@ import random
 from datetime import datetime
 
 import pytest
+from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import functions as F
 
 from tests.support import datasets
 from tests.support.assertions import assert_rows, rows_of
@@ -109,6 +111,28 @@ def test_the_test_trips_teach_the_forest_nothing(spark, tmp_path):
     assert predictions[0] == predictions[1] != []
 
 
+@pytest.fixture
+def grown_on(monkeypatch) -> list[list[int]]:
+    """The trips in each task of every forest that is grown, when a task may have 20."""
+    sizes, fit = [], RandomForestRegressor.fit
+
+    def counting(learner, trips):
+        sizes.append([size for _, size in trips.groupBy(F.spark_partition_id()).count().collect()])
+        return fit(learner, trips)
+
+    monkeypatch.setattr(RandomForestRegressor, "fit", counting)
+    monkeypatch.setattr("tripclock.operators.forest.TRIPS_PER_TASK", 20, raising=False)
+    return sizes
+
+
+def test_a_large_partition_is_dealt_out_whole_and_grows_the_same_forest_every_time(spark, grown_on):
+    draw = random.Random(5)
+    trips = cleaning.clean_trips(input_table(spark, "meter_trips", [random_trip(draw, n) for n in range(400)]))
+    first, second = (fit_forest(trips.coalesce(1), trees=3, depth=3) for _ in range(2))
+    assert max(grown_on[0]) <= 20 and sum(grown_on[0]) == first.training_trips == trips.count()
+    assert rows_of(first.score(trips).select("prediction")) == rows_of(second.score(trips).select("prediction"))
+
+
 @pytest.mark.parametrize("count", [0, 1, 200])
 def test_a_reloaded_forest_scores_a_stream_like_a_batch_even_in_unseen_months(spark, store, tmp_path, count):
     draw = random.Random(4)

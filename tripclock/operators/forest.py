@@ -33,6 +33,8 @@ FEATURES = {**{name: name for name in INPUTS}, **{name: f"least({sql}, 360)" for
 TREES, DEPTH = 20, 8
 # A split chooses among this many values of each of this many features, and leaves at least so many trips on each side.
 BINS, FEATURES_PER_SPLIT, LEAF_TRIPS = 64, 5, 5
+# MLlib keeps about 200 bytes for each trip, many times its size in a file, and a task reads all of its own per level.
+TRIPS_PER_TASK = 400_000
 
 _VECTOR = "_forest_features"
 
@@ -77,11 +79,24 @@ class DurationForest:
         return cls(trees, record["training_trips"], *record["range"])
 
 
+def _in_bounded_tasks(training: DataFrame, count: int, fullest: int) -> DataFrame:
+    """The ``count`` trips, dealt out evenly if the ``fullest`` partition has too many for a task."""
+    if fullest <= TRIPS_PER_TASK:
+        return training
+    tasks = max(1 + count // TRIPS_PER_TASK, training.sparkSession.sparkContext.defaultParallelism)
+    # A tree draws its trips by their places, which must not depend on the order in which they arrive.
+    return training.repartition(tasks).sortWithinPartitions(*training.columns)
+
+
 @scoped
 def fit_forest(trips: DataFrame, trees: int = TREES, depth: int = DEPTH, seed: int = SEED) -> DurationForest:
     """Grow ``trees`` of at most ``depth`` levels on all prepared trips whose inputs are complete."""
     training = cached(complete_trips(trips).where(f"{DURATION} IS NOT NULL").select(DURATION, *INPUTS))
-    count, shortest, longest = training.selectExpr("count(*)", f"min({DURATION})", f"max({DURATION})").first()
+    figures = ("count(*) AS trips", f"min({DURATION}) AS shortest", f"max({DURATION}) AS longest")
+    partitions = training.groupBy(F.spark_partition_id()).agg(*map(F.expr, figures))
+    totals = partitions.selectExpr("nvl(sum(trips), 0)", "nvl(max(trips), 0)", "min(shortest)", "max(longest)")
+    count, fullest, shortest, longest = totals.first()
+    training = _in_bounded_tasks(training, count, fullest)
     learner = RandomForestRegressor(
         featuresCol=_VECTOR,
         labelCol=DURATION,
