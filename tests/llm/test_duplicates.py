@@ -170,6 +170,24 @@ def test_the_simhash_search_finds_the_share_that_it_is_sized_for_at_every_length
     assert np.mean([hit for (_, percent), own in found.items() for hit in own if percent == 80]) >= 0.9
 
 
+def test_no_link_at_the_threshold_is_missed_unless_less_recall_is_asked_for(spark):
+    draw, texts = random.Random(7), []
+    for size in (5, 10, 40, 300) * 50:
+        base = words(draw, size)
+        texts += [base, with_edits(draw, base, size // 5)]
+    # Every fifth word differs, which leaves the fewest runs intact.
+    for size in (10, 40, 300) * 20:
+        base = words(draw, size)
+        texts += [base, [f"{word}x" if n % 5 == 2 else word for n, word in enumerate(base)]]
+    # Too few words for any anchor, and a shift that spoils the comparison word by word.
+    chant = ["a", "b", "c"] * 1500
+    texts += [chant, with_edits(draw, ["d", *chant], 800)]
+    variants = list(range(1, len(texts), 2))
+    assert removed_documents(spark, texts) == variants
+    by_simhash = set(removed_documents(spark, texts[:400], recall=0.9))
+    assert by_simhash <= set(variants) and len(by_simhash) >= 0.9 * 200
+
+
 def test_tables_follow_from_similarity_and_recall_and_a_pair_is_made_in_its_smallest_bucket(spark):
     def index(threshold: str, recall: float) -> SimHashIndex:
         return SimHashIndex.for_recall(EditSimilarity(Decimal(threshold)), recall)

@@ -62,6 +62,15 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
         assert ids.tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 2]
 
 
+def test_line_dedup_drops_every_line_that_just_meets_the_threshold(spark):
+    draw = random.Random(2)
+    firsts = [prose(draw, 40).split() for _ in range(100)]
+    variants = [[f"{word}x" if n % 5 == 2 else word for n, word in enumerate(line)] for line in firsts]
+    docs = documents(spark, enumerate(map(" ".join, firsts + variants)))
+    kept = corpus_pipeline.remove_repeated_lines(spark, docs, "")
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(100))
+
+
 @pytest.mark.parametrize("texts", [[], ["no language is known", "123"]], ids=["empty", "no languages"])
 def test_tables_that_teach_nothing(spark, tmp_path, texts):
     folder = write_tables(spark, tmp_path, [(n, text, None, None, None) for n, text in enumerate(texts)], [])

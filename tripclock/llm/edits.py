@@ -40,6 +40,12 @@ def _is_within(first: str, second: str, allowed: str) -> str:
     return f"levenshtein({', '.join(spelled)}, {allowed}) >= 0"
 
 
+def _may_be_within(first: str, second: str, allowed: str) -> str:
+    """Like :func:`_is_within`, without the search for each word's place. Colliding hashes only lower the distance."""
+    spelled = (f"array_join(transform({own}, word -> char(hash(word) & 127)), '')" for own in (first, second))
+    return f"levenshtein({', '.join(spelled)}, {allowed}) >= 0"
+
+
 def _anchors(first: str, second: str) -> str:
     """The places ``x`` and ``y`` of the runs that occur exactly once in each list, by rising ``x``."""
 
@@ -112,7 +118,8 @@ class EditSimilarity:
             WHEN {unshared} > allowed THEN false
             WHEN {longer} <= {PIECE_WORDS} THEN {_short_distance(a, b)} <= allowed
             WHEN {aligns} THEN true
-            WHEN {self.exact} OR {longer} <= {EXACT_WORDS} THEN {_is_within(a, b, "allowed")}
+            WHEN NOT {self.exact} AND {longer} > {EXACT_WORDS} THEN false
+            WHEN {_may_be_within(a, b, "allowed")} THEN {_is_within(a, b, "allowed")}
             ELSE false END"""
         both = f"named_struct('x', {first}, 'y', {second})"
         return _let("pair", both, _let("allowed", self.allowed(longer), decision))

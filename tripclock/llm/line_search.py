@@ -21,13 +21,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripclock.llm.edits import PIECE_WORDS, EditSimilarity
-from tripclock.operators.prefilter import prefiltered
+from tripclock.llm.linking import Table
 from tripclock.sources.scratch import materialize, scoped
 
 STRETCH_WORDS = 3
 MAX_BLOCKS = 20
 # Longer shingles are rarer, but an edit spoils more of them. This affects the work but not the result.
 MAX_SHINGLE_WORDS = 4
+# Shingles are hashed to this many bits more than their number has. A collision only adds a candidate.
+SPARE_BITS = 8
 # Each word flips one bit of its line's parity bitmap, which has this many 64-bit parts.
 PARITY_PARTS = 8
 # Lines of up to this many words carry a sketch, with one character for each word's hash.
@@ -103,7 +105,7 @@ class SimHashIndex:
         return comb(self.blocks, 2)
 
     def with_blocks(self, lines: DataFrame) -> DataFrame:
-        """Add each line's ``blocks``, from the ``hashes`` of its words. A stretch is a word and its two neighbours."""
+        """Add each line's ``blocks``, from its ``words``. A stretch is a word and its two neighbours."""
         # The generator keeps the optimiser from building the shifted arrays once for every word.
         neighbours = "struct(array(0L) || hashes AS before, slice(hashes || array(0L), 2, size(hashes)) AS after)"
         # Each bit goes to the majority, so it differs from the middle word's where both neighbours do.
@@ -111,7 +113,8 @@ class SimHashIndex:
         first = f"slice(stretches, 1, {self.blocks})"
         chosen = f"IF(array_distinct({first}) = {first}, {first}, slice(array_distinct(stretches), 1, {self.blocks}))"
         return (
-            lines.selectExpr("*", f"inline_outer(array({neighbours}))")
+            lines.selectExpr("*", "transform(words, word -> xxhash64(word)) AS hashes")
+            .selectExpr("*", f"inline_outer(array({neighbours}))")
             .withColumn("stretches", F.expr(f"sort_array(transform(hashes, (own, n) -> hash({majority})))"))
             .selectExpr(*lines.columns, f"{chosen} AS blocks")
         )
@@ -154,26 +157,40 @@ class ShingleIndex:
         """Shingles may overhang the ends of the line, so that every word is in equally many."""
         return f"({n_words} + {self.size - 1})"
 
+    def with_blocks(self, lines: DataFrame) -> DataFrame:
+        """Add each line's ``blocks``, the hashes of all its ``words``. Shingles are then made without the text."""
+        return lines.withColumn("blocks", F.expr("transform(words, word -> hash(word))"))
+
+    def _shingles(self, lines: DataFrame, bits: int) -> DataFrame:
+        run = ", ".join(f"get(blocks, start + {step})" for step in range(self.size))
+        starts = lines.selectExpr("*", f"explode_outer(sequence({1 - self.size}, size(blocks) - 1)) AS start")
+        shingle = f"shiftrightunsigned(xxhash64({run}), {64 - bits})"
+        return starts.selectExpr("node", "size(blocks) AS n_words", f"{shingle} AS shingle")
+
     @scoped
-    def rarest_shingles(self, words: DataFrame) -> DataFrame:
+    def rarest_shingles(self, lines: DataFrame, n_words: int) -> DataFrame:
         """For each ``node`` that may have a similar line, the ``rarest`` shingles, of which it shares one with each.
 
         ``n_shared`` counts its shingles that occur more than once in the corpus. The others come first
-        in the order but can't be shared, so a line with enough of them needs no bucket at all.
+        in the order but can't be shared, so a line with enough of them needs no bucket at all. The
+        lines' total of ``n_words`` affects the work but not the links.
         """
-        run = ", ".join(f"get(words, start + {step})" for step in range(self.size))
-        starts = words.selectExpr("*", f"explode_outer(sequence({1 - self.size}, size(words) - 1)) AS start")
-        shingles = starts.selectExpr("node", "size(words) AS n_words", f"xxhash64({run}) AS shingle")
-        repeated = materialize(shingles.groupBy("shingle").count().where("count > 1"))
+        bits = min(max(n_words.bit_length() + SPARE_BITS, 32), 64)
+        repeated = Table.of(self._shingles(lines, bits).groupBy("shingle").count().where("count > 1"))
+        may_repeat = repeated.filter(["shingle"])
         most_unshared = self.similarity.allowed(f"{self.size}L * n_words")
+        wanted = f"{most_unshared} + 1 - ({self._n_shingles('n_words')} - n_shared)"
+        # The filter alone rules out most lines, whose shingles then needn't be shuffled to meet their counts.
+        passing = may_repeat.passed(self._shingles(lines, bits)).groupBy("node", "n_words")
+        hopeful = Table.of(passing.agg(F.expr("count(*) AS n_shared")).where(f"{wanted} > 0").select("node"))
         return materialize(
-            prefiltered(shingles, repeated, ["shingle"])
-            .join(repeated, "shingle")
+            may_repeat.passed(self._shingles(hopeful.filter(["node"]).passed(lines), bits))
+            .join(repeated.rows, "shingle")
             .groupBy("node", "n_words")
             .agg(F.collect_list(F.struct("count", "shingle")).alias("shared"))
-            .withColumn("wanted", F.expr(f"{most_unshared} + 1 - ({self._n_shingles('n_words')} - size(shared))"))
-            .where("wanted > 0")
-            .selectExpr("node", "size(shared) AS n_shared", "wanted", "sort_array(shared).shingle AS ordered")
+            .withColumn("n_shared", F.size("shared"))
+            .where(f"{wanted} > 0")
+            .selectExpr("node", "n_shared", f"{wanted} AS wanted", "sort_array(shared).shingle AS ordered")
             .selectExpr("node", "n_shared", "slice(array_distinct(ordered), 1, wanted) AS rarest")
         )
 

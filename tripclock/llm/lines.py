@@ -1,9 +1,10 @@
 """Removing lines that repeat across a corpus, exactly or nearly, in DataFrame code alone.
 
 A line is normalised to its lower-case words and fingerprinted where it is read. Equal lines merge in
-an aggregate. The distinct ones meet on pairs of their SimHash blocks (:mod:`line_search`). Only for
-those that met another are the words read again, and they are linked if their edit distance confirms
-the match (:mod:`edits`). Of each connected group, the first occurrence stays.
+an aggregate. The distinct ones meet on their rarest shingles, which misses no similar pair, or on
+request on pairs of their SimHash blocks (:mod:`line_search`). Only for those that met another are the
+words read again, and they are linked if their edit distance confirms the match (:mod:`edits`). Of each
+connected group, the first occurrence stays.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from tripclock.llm.linking import Confirm, Table, bucket_members, link_similar
 from tripclock.llm.salting import DRAWN_SALTS, per_salt, salted
 from tripclock.llm.tasks import spread, texts_of
 from tripclock.operators.prefilter import KeyFilter
-from tripclock.sources.scratch import materialize, scoped
+from tripclock.sources.scratch import materialize, materialize_measured, scoped
 
 # A document's rows are told apart by `version`, should its id come with different texts.
 _DOCUMENT = ["doc_id", "version"]
@@ -36,16 +37,16 @@ def _lines_of(texts: DataFrame) -> DataFrame:
     return texts.selectExpr(*_DOCUMENT, r"posexplode(split(text, '\n')) AS (line_no, line)")
 
 
-def fingerprint_lines(texts: DataFrame, index: SimHashIndex) -> DataFrame:
-    """For each line with words: its place, a 128-bit digest of them, and its SimHash ``blocks``."""
+def fingerprint_lines(texts: DataFrame, index: ShingleIndex | SimHashIndex) -> DataFrame:
+    """For each line with words: its place, a 128-bit digest of them, and the ``blocks`` that ``index`` needs."""
     # The generator keeps the optimiser from cutting a line into words once more for the filter.
-    hashed = (
+    digested = (
         _lines_of(texts)
         .selectExpr(*_PLACE, f"inline_outer(array(named_struct('words', {_WORDS})))")
         .where("size(words) > 0")
-        .selectExpr(*_PLACE, "xxhash64(1, words) AS digest_high", "transform(words, word -> xxhash64(word)) AS hashes")
+        .selectExpr("*", "xxhash64(1, words) AS digest_high", "xxhash64(2, words) AS digest_low")
     )
-    return index.with_blocks(hashed.withColumn("digest_low", F.xxhash64("hashes"))).drop("hashes")
+    return index.with_blocks(digested).drop("words")
 
 
 def _merged_copies(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -105,16 +106,16 @@ def _variants_by_simhash(texts: DataFrame, distinct: DataFrame, index: SimHashIn
 
 
 @scoped
-def _variants_by_shingles(texts: DataFrame, distinct: DataFrame, index: ShingleIndex) -> DataFrame:
+def _variants_by_shingles(texts: DataFrame, distinct: DataFrame, index: ShingleIndex, n_words: int) -> DataFrame:
     """Like :func:`_variants_by_simhash`, with no link missing."""
-    nodes = Table.of(distinct.drop("blocks"))
-    normal = _normal_lines(texts, nodes)
-    words = normal.selectExpr("node", "split(line, ' ') AS words")
-    rarest = index.rarest_shingles(words)
+    rarest = index.rarest_shingles(distinct, n_words)
     members = bucket_members(rarest.selectExpr("node", "struct(rarest) AS signature"), index)
-    described = outlines(members.filter(["node"]).passed(words)).join(rarest, "node").join(nodes.rows, "node")
+    nodes = Table.of(members.filter(["node"]).passed(distinct).drop("blocks"))
+    normal = _normal_lines(texts, nodes)
+    described = outlines(normal.selectExpr("node", "split(line, ' ') AS words")).join(nodes.rows, "node")
+    described = described.join(rarest.select("node", "n_shared"), "node")
     signatures = described.selectExpr("node", "struct(n_shared, outline) AS signature", _ECCENTRICITY)
-    signatures = Table.of(signatures, members.size)
+    signatures = Table.of(signatures, nodes.size)
     index = replace(index, keys=1 + members.size // max(signatures.size, 1))
     components = link_similar(members, signatures.rows, index, _confirmation(normal, index.similarity))
     return _later_variants(components, nodes.rows)
@@ -123,11 +124,12 @@ def _variants_by_shingles(texts: DataFrame, distinct: DataFrame, index: ShingleI
 @scoped
 def _removed_lines(texts: DataFrame, similarity: EditSimilarity, recall: float) -> DataFrame:
     """For each document that loses any, the numbers of its ``removed`` lines."""
-    index = SimHashIndex(similarity, 0) if similarity.exact else SimHashIndex.for_recall(similarity, recall)
-    lines = materialize(fingerprint_lines(texts, index).withColumn("node", F.monotonically_increasing_id()))
+    index = ShingleIndex(similarity) if similarity.exact else SimHashIndex.for_recall(similarity, recall)
+    lines = fingerprint_lines(texts, index).withColumn("node", F.monotonically_increasing_id())
+    lines, (n_blocks,) = materialize_measured(lines, "nvl(sum(size(blocks)), 0)")
     distinct, copies = _merged_copies(lines)
     if similarity.exact:
-        variants = _variants_by_shingles(texts, distinct, ShingleIndex(similarity))
+        variants = _variants_by_shingles(texts, distinct, index, n_blocks)
     else:
         variants = _variants_by_simhash(texts, distinct, index)
     removed = F.expr("sort_array(collect_set(line_no)) AS removed")
@@ -135,14 +137,14 @@ def _removed_lines(texts: DataFrame, similarity: EditSimilarity, recall: float)
 
 
 @scoped
-def deduplicate_lines(docs: DataFrame, min_similarity: float = 0.8, recall: float = 0.9) -> DataFrame:
+def deduplicate_lines(docs: DataFrame, min_similarity: float = 0.8, recall: float = 1) -> DataFrame:
     """Keep the first of each group of similar lines, in order of ``doc_id`` and then of position.
 
     Lines end at line feeds and are compared as their lower-case runs of letters and digits. Lines with
-    the same 128-bit digest of those are equal, and are all found. Others are linked only if their edit
-    distance in real words is at most ``1 - min_similarity`` of the longer. The search is sized to find
-    the share ``recall`` of the pairs exactly at that limit, and finds more similar ones more often. A
-    ``recall`` of 1 takes the exact search instead, at several times the cost.
+    the same 128-bit digest of those are equal, and are all found. Others are linked if their edit
+    distance in real words is at most ``1 - min_similarity`` of the longer, and no such link is missed.
+    A ``recall`` below 1 asks for the SimHash search instead. That is sized to find this share of the
+    pairs exactly at the limit, and finds more similar ones more often.
 
     Returns per row ``doc_id``, the remaining ``text``, ``n_lines``, and the ``removed_lines`` counted
     from 0, followed by the other columns of ``docs`` whose names don't clash with these. Lines
