@@ -133,6 +133,17 @@ def test_a_large_partition_is_dealt_out_whole_and_grows_the_same_forest_every_ti
     assert rows_of(first.score(trips).select("prediction")) == rows_of(second.score(trips).select("prediction"))
 
 
+def test_a_forest_that_was_grown_in_bounded_tasks_is_evaluated_once_saved(spark, store, tmp_path, grown_on):
+    draw = random.Random(6)
+    held_out = next(n for n in range(400, 10**6) if datasets.bucket_of(n) < 5)
+    trips = [*(random_trip(draw, n) for n in range(400) if datasets.bucket_of(n) >= 5), meter_trip(held_out)]
+    folder = datasets.write(tmp_path / "input", {"meter_trips": trips}).folder
+    training.train_duration_forest(spark, folder, store.root, trees=3, depth=3)
+    assert max(grown_on[0]) <= 20 and sum(grown_on[0]) == load_model(store, "forest").training_trips > 200
+    errors = training.evaluate_saved_models(spark, folder, store.root, ["forest"])
+    assert_rows(errors.select("model", "format", "n"), [("forest", "forest", 1)])
+
+
 @pytest.mark.parametrize("count", [0, 1, 200])
 def test_a_reloaded_forest_scores_a_stream_like_a_batch_even_in_unseen_months(spark, store, tmp_path, count):
     draw = random.Random(4)
