@@ -17,7 +17,7 @@ from tests.support.assertions import assert_rows, rows_of
 from tests.support.tables import table
 from tripclock.llm import edits, lines, linking, minhash
 from tripclock.llm.edits import EditSimilarity
-from tripclock.llm.line_search import SimHashIndex
+from tripclock.llm.line_search import ShingleIndex, SimHashIndex, outlines
 
 
 def edited(draw: random.Random, text: str, changes: int) -> str:
@@ -224,6 +224,49 @@ def test_the_decision_on_a_pair_is_that_of_its_edit_distance(spark, monkeypatch,
     assert sum(found) >= (1 if exact_words else 0.75) * sum(wanted)
 
 
+def stuffed(keywords: list[str], times: int) -> list[str]:
+    """A line of keyword spam, made up for the tests."""
+    return [word for word in keywords for _ in range(times)]
+
+
+def test_outlines_tell_repetitive_lines_apart_but_keep_the_similar_ones(spark):
+    draw, index = random.Random(8), ShingleIndex(EditSimilarity(Decimal("0.8"), exact=True))
+    texts = [stuffed(["buy", *words(draw, 7)], 20) for _ in range(12)]
+    texts += [with_edits(draw, text, 32) for text in texts]
+    described = outlines(table(spark, "node long, words array<string>", enumerate(texts)))
+    signature = "named_struct('n_shared', outline.n_words, 'outline', outline)"
+    left, right = (described.selectExpr(f"node AS {end}", f"{signature} AS {end}_signature") for end in "ab")
+    near = left.crossJoin(right).where(f"a < b AND {index.is_near('a_signature', 'b_signature')}")
+    assert_rows(near.select("a", "b"), [(n, n + 12) for n in range(12)])
+
+
+def test_repetitive_lines_stay_out_of_the_bucket_of_their_commonest_shingle(spark):
+    draw, index = random.Random(9), ShingleIndex(EditSimilarity(Decimal("0.8"), exact=True))
+    texts = [stuffed([own[0], "buy", *own[1:]], 20) for own in (words(draw, 7) for _ in range(30))]
+    hashed = index.with_blocks(table(spark, "node long, words array<string>", enumerate(texts)))
+    rarest = index.rarest_shingles(hashed, sum(map(len, texts)))
+    sizes = rarest.selectExpr("explode(rarest) AS bucket").groupBy("bucket").count()
+    assert rarest.count() == 30 and sizes.agg(F.max("count")).first()[0] < 5
+
+
+def test_long_repetitive_lines_are_told_apart_without_their_full_distance(spark, monkeypatch):
+    monkeypatch.setattr(edits, "_may_be_within", lambda *_: "boolean(raise_error('the full distance was taken'))")
+    base = stuffed(list("abcde"), 1000)
+    others = [stuffed(list("abcxy"), 1000), base + ["a"] * 1251, ["a"] * 2001 + base[2001:], ["a"] * 2000 + base[2000:]]
+    pairs = table(spark, "n int, a array<string>, b array<string>", [(n, base, own) for n, own in enumerate(others)])
+    decided = pairs.selectExpr("n", EditSimilarity(Decimal("0.8"), exact=True).holds("a", "b"))
+    assert_rows(decided, [(0, False), (1, False), (2, False), (3, True)])
+
+
+def test_repetitive_lines_are_linked_up_to_the_threshold_and_no_further(spark):
+    draw, texts = random.Random(10), []
+    for times in (5, 40, 600):
+        for surplus in (0, 1):
+            base = stuffed(words(draw, 5), times)
+            texts += [base, base[times + surplus :] + ["x"] * surplus]
+    assert removed_documents(spark, texts) == [1, 5, 9]
+
+
 def test_very_long_lines_are_aligned_on_their_anchors_in_seconds(spark):
     draw = random.Random(6)
     shifted, moved, swapped = (words(draw, size) for size in (200_000, 30_000, 30_000))

@@ -18,6 +18,8 @@ PIECE_WORDS = 127
 ANCHOR_WORDS = 4
 # Up to this many words, the full distance decides a pair that its anchors don't align well enough.
 EXACT_WORDS = 4096
+# Lines have their common words counted one by one if they are this many times as long as the list of those.
+REPETITIONS = 8
 
 # A moved passage has anchors far off the others. Each try leaves out those beyond another share of the allowed shift.
 _SHIFT_DIVISORS = "array(1, 4, 16, 64)"
@@ -46,6 +48,18 @@ def _may_be_within(first: str, second: str, allowed: str) -> str:
     return f"levenshtein({', '.join(spelled)}, {allowed}) >= 0"
 
 
+def _has_too_few_in_common(first: str, second: str, longer: str, allowed: str) -> str:
+    """Whether the words that both lists have occur too seldom to leave all but ``allowed`` of the ``longer`` intact.
+
+    Repetitive lines have no anchors and few different words, so only the full distance would tell them apart.
+    """
+    counts = ", ".join(f"size({own}) - size(array_remove({own}, word))" for own in (first, second))
+    intact = f"aggregate(common, 0, (total, word) -> total + least({counts}))"
+    is_quick = f"size(common) <= least({PIECE_WORDS}, {longer} div {REPETITIONS})"
+    verdict = f"IF({is_quick}, {longer} - {intact} > {allowed}, false)"
+    return _let("common", f"array_intersect({first}, {second})", verdict)
+
+
 def _anchors(first: str, second: str) -> str:
     """The places ``x`` and ``y`` of the runs that occur exactly once in each list, by rising ``x``."""
 
@@ -117,6 +131,7 @@ class EditSimilarity:
         decision = f"""CASE WHEN {replaced} <= allowed THEN true
             WHEN {unshared} > allowed THEN false
             WHEN {longer} <= {PIECE_WORDS} THEN {_short_distance(a, b)} <= allowed
+            WHEN {_has_too_few_in_common(a, b, longer, "allowed")} THEN false
             WHEN {aligns} THEN true
             WHEN NOT {self.exact} AND {longer} > {EXACT_WORDS} THEN false
             WHEN {_may_be_within(a, b, "allowed")} THEN {_is_within(a, b, "allowed")}

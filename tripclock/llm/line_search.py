@@ -30,7 +30,9 @@ MAX_BLOCKS = 20
 MAX_SHINGLE_WORDS = 4
 # Shingles are hashed to this many bits more than their number has. A collision only adds a candidate.
 SPARE_BITS = 8
-# Each word flips one bit of its line's parity bitmap, which has this many 64-bit parts.
+# The bits above these hold how common a shingle is, so that shingles are put in order as plain numbers.
+MAX_SHINGLE_BITS = 56
+# Each occurrence of a word flips one bit of its line's parity bitmap, which has this many 64-bit parts.
 PARITY_PARTS = 8
 # Lines of up to this many words carry a sketch, with one character for each word's hash.
 SKETCH_WORDS = 2048
@@ -48,9 +50,13 @@ def outlines(words: DataFrame) -> DataFrame:
         f"bit_xor(IF(shiftright(bit, 6) = {part}, shiftleft(1L, bit & 63), 0L)) AS {name}"
         for part, name in enumerate(_PARITY)
     )
+    # A word's occurrences are numbered. Otherwise they would cancel out, and all repetitive lines would look alike.
     parities = (
         words.selectExpr("node", "explode_outer(words) AS word")
-        .selectExpr("node", f"int(xxhash64(word) & {64 * PARITY_PARTS - 1}) AS bit")
+        .groupBy("node", F.xxhash64("word").alias("word"))
+        .count()
+        .selectExpr("node", "word", "explode(sequence(1, int(count))) AS occurrence")
+        .selectExpr("node", f"int(xxhash64(word, occurrence) & {64 * PARITY_PARTS - 1}) AS bit")
         .groupBy("node")
         .agg(F.expr("count(*) AS n_words"), *map(F.expr, parts))
     )
@@ -172,10 +178,11 @@ class ShingleIndex:
         """For each ``node`` that may have a similar line, the ``rarest`` shingles, of which it shares one with each.
 
         ``n_shared`` counts its shingles that occur more than once in the corpus. The others come first
-        in the order but can't be shared, so a line with enough of them needs no bucket at all. The
-        lines' total of ``n_words`` affects the work but not the links.
+        in the order but can't be shared, so a line with enough of them needs no bucket at all. A shingle
+        takes a place in the order for each time that the line has it, so a repetitive line stays out of
+        its most crowded buckets too. The lines' total of ``n_words`` affects the work but not the links.
         """
-        bits = min(max(n_words.bit_length() + SPARE_BITS, 32), 64)
+        bits = min(max(n_words.bit_length() + SPARE_BITS, 32), MAX_SHINGLE_BITS)
         repeated = Table.of(self._shingles(lines, bits).groupBy("shingle").count().where("count > 1"))
         may_repeat = repeated.filter(["shingle"])
         most_unshared = self.similarity.allowed(f"{self.size}L * n_words")
@@ -183,15 +190,18 @@ class ShingleIndex:
         # The filter alone rules out most lines, whose shingles then needn't be shuffled to meet their counts.
         passing = may_repeat.passed(self._shingles(lines, bits)).groupBy("node", "n_words")
         hopeful = Table.of(passing.agg(F.expr("count(*) AS n_shared")).where(f"{wanted} > 0").select("node"))
+        rank = f"shiftleft(least(bigint(3 * log2(count)), 127), {MAX_SHINGLE_BITS}) | shingle"
+        # A line's shingles come from all tasks, so collecting them before the shuffle would only make many short lists.
         return materialize(
             may_repeat.passed(self._shingles(hopeful.filter(["node"]).passed(lines), bits))
             .join(repeated.rows, "shingle")
+            .selectExpr("node", "n_words", f"{rank} AS rank")
+            .repartition("node")
             .groupBy("node", "n_words")
-            .agg(F.collect_list(F.struct("count", "shingle")).alias("shared"))
+            .agg(F.collect_list("rank").alias("shared"))
             .withColumn("n_shared", F.size("shared"))
             .where(f"{wanted} > 0")
-            .selectExpr("node", "n_shared", f"{wanted} AS wanted", "sort_array(shared).shingle AS ordered")
-            .selectExpr("node", "n_shared", "slice(array_distinct(ordered), 1, wanted) AS rarest")
+            .selectExpr("node", "n_shared", f"array_distinct(slice(sort_array(shared), 1, {wanted})) AS rarest")
         )
 
     def keyed(self, signatures: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tripclock.functions.sqltext import quoted
 from tripclock.llm.edits import EditSimilarity
 from tripclock.llm.line_search import ShingleIndex, SimHashIndex, outlines
-from tripclock.llm.linking import Confirm, Table, bucket_members, link_similar
+from tripclock.llm.linking import Confirm, Table, bucket_members, distinct_buckets, link_similar
 from tripclock.llm.salting import DRAWN_SALTS, per_salt, salted
 from tripclock.llm.tasks import spread, texts_of
 from tripclock.operators.prefilter import KeyFilter
@@ -73,6 +73,11 @@ def _normal_lines(texts: DataFrame, nodes: Table) -> DataFrame:
     return materialize(own.selectExpr("node", f"array_join({_WORDS}, ' ') AS line"))
 
 
+def _outlines_of(normal: DataFrame) -> DataFrame:
+    # One shuffle of whole lines spares that of their single words.
+    return outlines(normal.repartition("node").selectExpr("node", "split(line, ' ') AS words"))
+
+
 def _confirmation(normal: DataFrame, similarity: EditSimilarity) -> Confirm:
     def confirm(pairs: Table) -> DataFrame:
         ends = Table(pairs.rows.selectExpr("explode(array(a, b)) AS node"), 2 * pairs.size)
@@ -98,9 +103,9 @@ def _variants_by_simhash(texts: DataFrame, distinct: DataFrame, index: SimHashIn
     members = bucket_members(distinct.selectExpr("node", "struct(blocks) AS signature"), index)
     nodes = Table.of(members.filter(["node"]).passed(distinct))
     normal = _normal_lines(texts, nodes)
-    described = outlines(normal.selectExpr("node", "split(line, ' ') AS words")).join(nodes.rows, "node")
+    described = _outlines_of(normal).join(nodes.rows, "node")
     signatures = described.selectExpr("node", "struct(blocks, outline) AS signature", _ECCENTRICITY)
-    signatures = Table.of(signatures, nodes.size)
+    signatures = Table.of(signatures)
     components = link_similar(members, signatures.rows, index, _confirmation(normal, index.similarity))
     return _later_variants(components, nodes.rows)
 
@@ -109,13 +114,14 @@ def _variants_by_simhash(texts: DataFrame, distinct: DataFrame, index: SimHashIn
 def _variants_by_shingles(texts: DataFrame, distinct: DataFrame, index: ShingleIndex, n_words: int) -> DataFrame:
     """Like :func:`_variants_by_simhash`, with no link missing."""
     rarest = index.rarest_shingles(distinct, n_words)
-    members = bucket_members(rarest.selectExpr("node", "struct(rarest) AS signature"), index)
+    # These shingles are all known to repeat, so looking for crowded buckets first would drop next to nothing.
+    members = distinct_buckets(index.keyed(rarest.selectExpr("node", "struct(rarest) AS signature")).drop("signature"))
     nodes = Table.of(members.filter(["node"]).passed(distinct).drop("blocks"))
     normal = _normal_lines(texts, nodes)
-    described = outlines(normal.selectExpr("node", "split(line, ' ') AS words")).join(nodes.rows, "node")
+    described = _outlines_of(normal).join(nodes.rows, "node")
     described = described.join(rarest.select("node", "n_shared"), "node")
     signatures = described.selectExpr("node", "struct(n_shared, outline) AS signature", _ECCENTRICITY)
-    signatures = Table.of(signatures, nodes.size)
+    signatures = Table.of(signatures)
     index = replace(index, keys=1 + members.size // max(signatures.size, 1))
     components = link_similar(members, signatures.rows, index, _confirmation(normal, index.similarity))
     return _later_variants(components, nodes.rows)

@@ -102,22 +102,30 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges
 
 
-def bucket_members(signatures: DataFrame, index: Index) -> Table:
-    """The ``bucket`` and ``node`` of all members of buckets that have several.
+def distinct_buckets(members: DataFrame) -> Table:
+    """The ``bucket`` and ``node`` of the ``members`` of buckets that have several. They are read twice.
 
     Near copies meet in many buckets. Of those with the very same members, mostly just the first is listed.
     """
+    with Workspace() as workspace:
+        # A sum, unlike an exclusive or, keeps a node that is in a bucket twice.
+        sums = ", ".join(f"sum(shiftright(xxhash64({seed}, node), 24))" for seed in range(3))
+        crews = members.groupBy("bucket").agg(F.expr(f"array({sums}) AS crew"), F.expr("count(*) AS size"))
+        firsts = Table.of(crews.where("size > 1").groupBy("crew").agg(F.min("bucket").alias("bucket")).drop("crew"))
+        listed = Table.of(firsts.filter(["bucket"]).passed(members))
+        workspace.keep(listed.rows)
+    return listed
+
+
+def bucket_members(signatures: DataFrame, index: Index) -> Table:
+    """The :func:`distinct_buckets` of ``signatures``, most of whose keys no other signature has."""
     with Workspace() as workspace:
         # Nearly all buckets have one member. Counting alone finds the rest, so that few nodes are shuffled.
         # The signatures are dealt out in small tasks, since each turns into many keys that a task must hold.
         dealt = signatures.select("signature").repartition(1 + signatures.count() // SIGNATURES_PER_TASK)
         crowded = Table.of(index.keyed(dealt).groupBy("bucket").count().where("count > 1").drop("count"))
         members = Table.of(crowded.filter(["bucket"]).passed(index.keyed(signatures).select("node", "bucket")))
-        # A sum, unlike an exclusive or, keeps a node that is in a bucket twice.
-        sums = ", ".join(f"sum(shiftright(xxhash64({seed}, node), 24))" for seed in range(3))
-        crews = members.rows.groupBy("bucket").agg(F.expr(f"array({sums}) AS crew"), F.expr("count(*) AS size"))
-        firsts = Table.of(crews.where("size > 1").groupBy("crew").agg(F.min("bucket").alias("bucket")).drop("crew"))
-        members = Table.of(firsts.filter(["bucket"]).passed(members.rows))
+        members = distinct_buckets(members.rows)
         workspace.keep(members.rows)
     return members
 
