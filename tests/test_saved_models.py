@@ -21,6 +21,7 @@ from tripclock.plans import backtest, training
 from tripclock.plans import common_sql as sql
 from tripclock.sources.exports import read_export
 from tripclock.sources.inputs import SCHEMAS
+from tripclock.sources.scratch import cached
 from tripclock.sources.store import Store
 from tripclock.streaming import plumbing
 from tripclock.streaming.trips import ARRIVED_PREDICTIONS, score_arriving_trips
@@ -133,6 +134,19 @@ def test_a_large_partition_is_dealt_out_whole_and_grows_the_same_forest_every_ti
     assert rows_of(first.score(trips).select("prediction")) == rows_of(second.score(trips).select("prediction"))
 
 
+def test_no_cached_partition_holds_more_trips_than_a_task_may_have(spark, monkeypatch, grown_on):
+    draw, sizes = random.Random(7), []
+
+    def counting(rows):
+        sizes.extend(size for _, size in cached(rows).groupBy(F.spark_partition_id()).count().collect())
+        return rows
+
+    monkeypatch.setattr("tripclock.operators.forest.cached", counting)
+    trips = cleaning.clean_trips(input_table(spark, "meter_trips", [random_trip(draw, n) for n in range(400)]))
+    grown = fit_forest(trips.coalesce(1), trees=3, depth=3)
+    assert max(sizes) <= 20 and sum(sizes) == sum(grown_on[0]) == grown.training_trips == trips.count()
+
+
 def test_a_forest_that_was_grown_in_bounded_tasks_is_evaluated_once_saved(spark, store, tmp_path, grown_on):
     draw = random.Random(6)
     held_out = next(n for n in range(400, 10**6) if datasets.bucket_of(n) < 5)

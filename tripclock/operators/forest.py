@@ -91,12 +91,13 @@ def _in_bounded_tasks(training: DataFrame, count: int, fullest: int) -> DataFram
 @scoped
 def fit_forest(trips: DataFrame, trees: int = TREES, depth: int = DEPTH, seed: int = SEED) -> DurationForest:
     """Grow ``trees`` of at most ``depth`` levels on all prepared trips whose inputs are complete."""
-    training = cached(complete_trips(trips).where(f"{DURATION} IS NOT NULL").select(DURATION, *INPUTS))
+    training = complete_trips(trips).where(f"{DURATION} IS NOT NULL").select(DURATION, *INPUTS)
     figures = ("count(*) AS trips", f"min({DURATION}) AS shortest", f"max({DURATION}) AS longest")
     partitions = training.groupBy(F.spark_partition_id()).agg(*map(F.expr, figures))
     totals = partitions.selectExpr("nvl(sum(trips), 0)", "nvl(max(trips), 0)", "min(shortest)", "max(longest)")
     count, fullest, shortest, longest = totals.first()
-    training = _in_bounded_tasks(training, count, fullest)
+    # A task reads a cached partition whole, so the trips are cached only once none has too many.
+    training = cached(_in_bounded_tasks(training, count, fullest))
     learner = RandomForestRegressor(
         featuresCol=_VECTOR,
         labelCol=DURATION,
