@@ -249,6 +249,23 @@ def test_repetitive_lines_stay_out_of_the_bucket_of_their_commonest_shingle(spar
     assert rarest.count() == 30 and sizes.agg(F.max("count")).first()[0] < 5
 
 
+def test_lines_that_meet_in_many_buckets_are_not_looked_at_closely_in_each(spark, monkeypatch):
+    draw, looks = random.Random(11), spark.sparkContext.accumulator(0)
+
+    def look(first: str, second: str) -> bool:
+        looks.add(1)
+        return True
+
+    spark.udf.register("look", look, "boolean")
+    monkeypatch.setattr(ShingleIndex, "is_likely", lambda _, a, b: f"look({a}.outline.sketch, {b}.outline.sketch)")
+    # Nearly the same passages in other orders: the lines share many buckets, and only their order tells them apart.
+    passages = [words(draw, 10) for _ in range(16)]
+    texts = [sum(draw.sample(passages[:n] + passages[n + 1 :], 15), []) for n in range(16)]
+    texts.append(with_edits(draw, texts[3], 30))
+    assert removed_documents(spark, texts) == [16]
+    assert 0 < looks.value <= 2 * len(list(combinations(texts, 2)))
+
+
 def test_long_repetitive_lines_are_told_apart_without_their_full_distance(spark, monkeypatch):
     monkeypatch.setattr(edits, "_may_be_within", lambda *_: "boolean(raise_error('the full distance was taken'))")
     base = stuffed(list("abcde"), 1000)

@@ -197,8 +197,9 @@ class ShingleIndex:
             .join(repeated.rows, "shingle")
             .selectExpr("node", "n_words", f"{rank} AS rank")
             .repartition("node")
-            .groupBy("node", "n_words")
-            .agg(F.collect_list("rank").alias("shared"))
+            # With a single number as the key, Spark groups the rows by a radix sort.
+            .groupBy("node")
+            .agg(F.max("n_words").alias("n_words"), F.collect_list("rank").alias("shared"))
             .withColumn("n_shared", F.size("shared"))
             .where(f"{wanted} > 0")
             .selectExpr("node", "n_shared", f"array_distinct(slice(sort_array(shared), 1, {wanted})) AS rarest")
@@ -216,6 +217,6 @@ class ShingleIndex:
     def is_likely(self, a: str, b: str) -> str:
         return _sketches_agree(f"{a}.outline", f"{b}.outline", self.similarity)
 
-    def first_shared_bucket(self, a: str, b: str) -> str:
-        # A line's buckets are too many to carry along, so a pair counts wherever it meets and is merged afterwards.
-        return "bucket"
+    def first_shared_bucket(self, a: str, b: str) -> None:
+        # A line's buckets are too many for its signature.
+        return None

@@ -24,6 +24,8 @@ COMPARISONS_PER_KEY = 5
 # The working tables are mostly far smaller than the corpus. Each is spread over as many tasks as it fills.
 ROWS_PER_TASK = 100_000
 SIGNATURES_PER_TASK = 30_000
+# Members whose signatures don't tell their buckets carry this many along. This affects the work but not the result.
+CARRIED_BUCKETS = 16
 
 _BOTH = ("a_signature", "b_signature")
 
@@ -43,8 +45,8 @@ class Index(Protocol):
     def is_likely(self, a: str, b: str) -> str:
         """A closer and costlier look at two near signatures, which is taken in their first bucket only."""
 
-    def first_shared_bucket(self, a: str, b: str) -> str:
-        """The smallest key that both have, or else just ``bucket``."""
+    def first_shared_bucket(self, a: str, b: str) -> str | None:
+        """The smallest key that both have, or None if the signatures don't tell."""
 
 
 class Table(NamedTuple):
@@ -166,7 +168,16 @@ def _pivot_pairs(undecided: DataFrame, signatures: DataFrame, index: Index) -> D
 
 def _remaining_pairs(undecided: DataFrame, signatures: DataFrame, index: Index) -> DataFrame:
     """The near pairs of different components, each from one bucket. A large bucket is split into tiles."""
-    tiled = undecided.join(signatures.select("node", "signature"), "node").selectExpr(
+    signatures, first = signatures.select("node", "signature"), index.first_shared_bucket(*_BOTH)
+    if first is None:
+        # Two components meet in every bucket that holds both, so a pair needs just one that it is known to share.
+        # Keys rise with how common they are, which makes the largest the likeliest to be shared.
+        largest = F.expr(f"slice(sort_array(collect_list(bucket), false), 1, {CARRIED_BUCKETS}) AS buckets")
+        carrying = signatures.join(undecided.groupBy("node").agg(largest), "node")
+        signature = F.col("signature").withField("buckets", F.col("buckets"))
+        signatures = carrying.select("node", signature.alias("signature"))
+        first = "nvl(array_max(array_intersect(a_signature.buckets, b_signature.buckets)), bucket)"
+    tiled = undecided.join(signatures, "node").selectExpr(
         "*", f"ceil(outsiders / {TILE_ROWS}) AS tile_rows", f"ceil(members / {TILE_COLUMNS}) AS tile_columns"
     )
     left = tiled.where("outside").selectExpr(
@@ -187,7 +198,7 @@ def _remaining_pairs(undecided: DataFrame, signatures: DataFrame, index: Index)
         "explode(sequence(0L, tile_rows - 1)) AS tile_row",
     )
     wanted = f"""a_label <> b_label AND (a < b OR NOT outside) AND {index.is_near(*_BOTH)}
-        AND bucket = {index.first_shared_bucket(*_BOTH)} AND {index.is_likely(*_BOTH)}"""
+        AND bucket = {first} AND {index.is_likely(*_BOTH)}"""
     return left.join(right, ["bucket", "tile_row", "tile_column"]).where(wanted).select("a", "b").distinct()
 
 
