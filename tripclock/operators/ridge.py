run_study_with_options: share the input passes among its runs

Symptom: Each of the three runs listed, read and cleaned both sources by itself, so comparing three sets of options cost three whole studies.
Evidence: On 2.5M meter and 0.4M contest trips it read 16,200,060 rows, in 6 meter scans, 3 contest scans and 6 file listings, with 31 stages, 15 exchanges and 27.0 CPU seconds.
Fix: The runs share one listing and one training pass per source, and one pass that keeps the trips that any of them holds out; each run still saves its own models and errors.
Effect: at 1 GB of input CPU 343 -> 383 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 3.76 -> 1.46 GB, longest task 5 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 1041 -> 871 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 22.59 -> 8.72 GB, longest task 6 -> 14 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 362 -> 289 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 3.76 -> 1.46 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -8,7 +8,7 @@ is a plain expression.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import Any
 
@@ -27,6 +27,9 @@ from tripclock.sources.store import Store
 PENALTY = 0.3
 FORMAT = "weights"
 
+# Prepared trips, or a function that takes their cells from a pass that several fits share.
+TrainingTrips = DataFrame | Callable[[], Cells]
+
 
 @dataclass(frozen=True)
 class DurationModel:
@@ -131,9 +134,9 @@ def fit_cells(cells: Cells, penalty: float = PENALTY, extras: Sequence[Indicator
     return DurationModel(encoding, {INTERCEPT: intercept, **weights}, scales, penalty, moments.n)
 
 
-def fit_duration_model(trips: DataFrame, penalty: float = PENALTY) -> DurationModel:
+def fit_duration_model(trips: TrainingTrips, penalty: float = PENALTY) -> DurationModel:
     """Fit the model on prepared trips, skipping those with a null or non-finite input."""
-    return fit_cells(training_cells(trips), penalty)
+    return fit_cells(trips() if callable(trips) else training_cells(trips), penalty)
 
 
 def weights_table(spark: SparkSession, models: Mapping[str, DurationModel]) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import asdict
 from functools import partial
 
@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripclock.operators import cleaning, splitting
 from tripclock.operators.metrics import compare_models
-from tripclock.operators.ridge import PENALTY, DurationModel, model_name
+from tripclock.operators.ridge import PENALTY, DurationModel, TrainingTrips, model_name
 from tripclock.operators.tables import union_labeled
 from tripclock.plans import preparation
 from tripclock.plans.options import StudyOptions
+from tripclock.plans.shared_passes import SharedPasses
 from tripclock.plans.steps import run_together
 from tripclock.plans.training import train_and_save
 from tripclock.sources import inputs
@@ -94,23 +95,26 @@ def run_study(
     share: float = splitting.HOLDOUT_SHARE,
     cap: int = cleaning.DURATION_CAP,
     penalty: float = PENALTY,
+    *,
+    passes: SharedPasses | None = None,
 ) -> DataFrame:
     """Train and compare both models on the typed tables, with a chosen seed, holdout share, cap and penalty.
 
     The models are saved with those options, beside ``holdout_errors``. They are reused only as long
-    as the options and the input files stay the same.
+    as the options and the input files stay the same. Several runs of one job can share their ``passes``.
     """
     store, options = Store(spark, output_dir), StudyOptions(seed, share, cap, penalty)
-    meter, holdout = splitting.sides(options.split(inputs.meter_trips(spark, data_dir)))
-    training = {"meter": meter, "contest": cleaning.labeled_trips(inputs.contest_train(spark, data_dir), cap)}
+    records = {"meter": inputs.meter_trips(spark, data_dir), "contest": inputs.contest_train(spark, data_dir)}
+    passes = passes or SharedPasses([options])
 
     def branch(source: str) -> tuple[str, DurationModel]:
-        label = _label(spark, data_dir, _TYPED_INPUTS[source], "typed", options)
-        return label, _model(store, source, training[source], label, options)
+        label = _label(spark, data_dir, _TYPED_INPUTS[source], "typed", options, passes.listing_digest)
+        return label, _model(store, source, partial(passes.cells, source, records[source], options), label, options)
 
     branches = run_together(spark, {source: partial(branch, source) for source in inputs.SOURCES})
     label = "-".join(label for label, _ in branches.values())
     if not store.has(HOLDOUT_ERRORS, label):
+        _, holdout = splitting.sides(options.split(passes.holdout_candidates(records["meter"])))
         store.save_table(HOLDOUT_ERRORS, compare_models(holdout, _models(branches)), label=label)
     return store.table(HOLDOUT_ERRORS)
 
@@ -118,22 +122,29 @@ def run_study(
 @scoped
 def run_study_with_options(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the study with three sets of options, each in a subfolder of its name, and compare their errors."""
-    store = Store(spark, output_dir)
+    store, passes = Store(spark, output_dir), SharedPasses(COMPARED_RUNS.values())
     runs = {
-        name: partial(run_study, spark, data_dir, store.path(name), **asdict(options))
+        name: partial(run_study, spark, data_dir, store.path(name), **asdict(options), passes=passes)
         for name, options in COMPARED_RUNS.items()
     }
     return union_labeled(run_together(spark, runs), "run").select("run", "model", "training_trips", "n", "rmse")
 
 
-def _label(spark: SparkSession, data_dir: str, name: str, run: str, options: StudyOptions) -> str:
+def _label(
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    run: str,
+    options: StudyOptions,
+    digest: Callable[[SparkSession, str], str] = listing_digest,
+) -> str:
     """A digest of everything that a result made from the input ``name`` depends on."""
-    files = listing_digest(spark, inputs.source_path(spark, data_dir, name))
+    files = digest(spark, inputs.source_path(spark, data_dir, name))
     quoting = spark.conf.get(inputs.QUOTING_SETTING, "false")
     return hashlib.sha256(repr((files, quoting, run, options)).encode()).hexdigest()[:16]
 
 
-def _model(store: Store, source: str, trips: DataFrame, label: str, options: StudyOptions) -> DurationModel:
+def _model(store: Store, source: str, trips: TrainingTrips, label: str, options: StudyOptions) -> DurationModel:
     if store.has(model_name(source), label):
         return DurationModel.load(store, model_name(source))
     return train_and_save(store, source, trips, label, options)

@@ -17,7 +17,7 @@ from tripclock.operators import cleaning, forest, mllib, splitting
 from tripclock.operators.encoding import Encoding, complete_trips
 from tripclock.operators.metrics import compare_models, error_metrics
 from tripclock.operators.pairing import count_copies
-from tripclock.operators.ridge import DurationModel, fit_duration_model, model_name, weights_table
+from tripclock.operators.ridge import DurationModel, TrainingTrips, fit_duration_model, model_name, weights_table
 from tripclock.operators.saved_models import Model, load_model, model_format
 from tripclock.operators.tables import fill_groups, local_table, names_table, union_labeled
 from tripclock.plans import prepared
@@ -34,7 +34,7 @@ _HAS_LEAKED = "(meter_copies + contest_copies > 0)"
 
 
 def train_and_save(
-    store: Store, source: str, trips: DataFrame, label: str | None = None, options: StudyOptions = StudyOptions()
+    store: Store, source: str, trips: TrainingTrips, label: str | None = None, options: StudyOptions = StudyOptions()
 ) -> DurationModel:
     """Fit a model on prepared trips, replace the source's saved model and return it as reloaded."""
     fit_duration_model(trips, options.penalty).save(store, model_name(source), label, asdict(options))
